@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricrank.operators.skew import hot_key_test
-from metricrank.runtime import cut_lineage
+from metricrank.runtime import cut_lineage, parallelism
 
 
 def _total_before(weight: str, by: Sequence[str], order: Sequence[str]) -> str:
@@ -33,12 +33,11 @@ def with_offset(
     if by and hot_key_test(rows, by) is None:
         return rows.selectExpr("*", f"{_total_before(weight, by, order)} AS {name}")
     pieces = [*by, "_range"]
-    # Range bounds are sampled, so both readers below must see one stored assignment.
-    ranged = cut_lineage(
-        rows.repartitionByRange(*by, *map(F.asc_nulls_last, order)).selectExpr(
-            "*", "spark_partition_id() AS _range"
-        )
+    ranges = rows.repartitionByRange(
+        parallelism(rows.sparkSession), *by, *map(F.asc_nulls_last, order)
     )
+    # Range bounds are sampled, so both readers below must see one stored assignment.
+    ranged = cut_lineage(ranges.selectExpr("*", "spark_partition_id() AS _range"))
     # Only the first group of a range can continue an earlier one: at most one row per partition.
     carried = (
         ranged.groupBy(*pieces)

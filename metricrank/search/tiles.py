@@ -110,7 +110,8 @@ class Tiles:
 
         def scan_block(block, members):
             batches = iter(block.to_batches(max_chunksize=10_000) if len(block) else [])
-            found = [batch.cast(result) for batch in kernel(batches, Tile.of(members, rank))]
+            tile = Tile.of(members.rename_columns(["tile", "block", "id", "features"]), rank)
+            found = [batch.cast(result) for batch in kernel(batches, tile)]
             return pa.Table.from_batches(found, result)
 
         probes = cut_lineage(probes)
@@ -124,8 +125,8 @@ class Tiles:
         copies = lookup(self.members, demand, ["tile"], table_bytes=demand_bytes).selectExpr(
             "tile AS member_tile",
             "explode(sequence(0L, n_blocks - 1)) AS member_block",
-            "id",
-            "features",
+            "id AS member_id",
+            "features AS member_features",
         )
         n_tasks = parallelism(spark)
         left = blocks.repartition(n_tasks, "tile", "block").groupBy("tile", "block")
