@@ -15,11 +15,11 @@ from metricrank.evaluation.ranks import heldout_ranks
 from metricrank.factors import Factors
 from metricrank.functions.vectors import squared_distance
 from metricrank.operators.interactions import count_rows, pair_counts
-from metricrank.operators.skew import lookup, salted_join, settle
-from metricrank.operators.splits import entries_of_sets, tally_pairs
+from metricrank.operators.skew import lookup, settle
+from metricrank.operators.splits import entries_of_sets, holdout_entries
 from metricrank.search.tiles import Catalog
 
-_MEAN_GAIN = "sum(n_rows / log2(item_rank + 2)) / sum(n_rows)"
+_GAIN = "(1D / log2(item_rank + 2))"
 
 
 def _side_by_side(*figures: DataFrame) -> DataFrame:
@@ -32,7 +32,9 @@ def _side_by_side(*figures: DataFrame) -> DataFrame:
 
 def user_rank_scores(ranks: DataFrame, key: str = "user_id") -> DataFrame:
     """``(key, n_rows, score)``: the mean gain of each user's held-out rows."""
-    return ranks.groupBy(key).agg(F.expr("sum(n_rows) AS n_rows"), F.expr(f"{_MEAN_GAIN} AS score"))
+    return ranks.groupBy(key).agg(
+        F.expr("sum(n_rows) AS n_rows"), F.expr(f"sum(n_rows * {_GAIN}) / sum(n_rows) AS score")
+    )
 
 
 def evaluate(entries: DataFrame, factors: Factors, catalog: Catalog | None = None) -> DataFrame:
@@ -51,7 +53,8 @@ def evaluate_sets(sets: DataFrame, factors: Factors) -> DataFrame:
     vectors = lookup(
         sets.select("set_id", "user_id"), factors.users.select("user_id", "features"), ["user_id"]
     )
-    ranks = heldout_ranks(entries_of_sets(sets, "set_id"), factors.with_users(vectors), "set_id")
+    entries = entries_of_sets(sets, "set_id")
+    ranks = heldout_ranks(entries, factors.with_users(vectors), "set_id", rank_seen=True)
     return _side_by_side(
         sets.selectExpr("count(*) AS n_sets"),
         user_rank_scores(ranks, "set_id").selectExpr("count(*) AS n_scored", "avg(score) AS score"),
@@ -66,7 +69,7 @@ def train_rank_loss(rows: DataFrame, factors: Factors, catalog: Catalog | None =
     """
     entries = pair_counts(rows).selectExpr("*", "n_rows AS n_seen", "n_rows AS n_held_out")
     row_loss = "IF(item_rank = 0, 0D, (distance - nearest_rival) * log2(item_rank + 2))"
-    return heldout_ranks(entries, factors, catalog=catalog).selectExpr(
+    return heldout_ranks(entries, factors, catalog=catalog, rank_seen=True).selectExpr(
         "coalesce(sum(n_rows), 0L) AS n_rows", f"sum(n_rows * {row_loss}) / sum(n_rows) AS loss"
     )
 
@@ -110,19 +113,27 @@ def score_by_activity(ranks: DataFrame, train: DataFrame) -> DataFrame:
     ``(user_band, item_band, n_rows, n_users, mean_rank, mean_gain)``.
     """
     power_of_ten = "bigint(rpad('1', length(string(n_rows)), '0'))"
-    for side in ("item", "user"):
-        bands = count_rows(train, f"{side}_id").selectExpr(
-            f"{side}_id", f"{power_of_ten} AS {side}_band"
+    user_bands, item_bands = (
+        count_rows(train, f"{side}_id").selectExpr(f"{side}_id", f"{power_of_ten} AS {side}_band")
+        for side in ("user", "item")
+    )
+    per_user = (
+        lookup(ranks, settle(item_bands), ["item_id"], "left")
+        .groupBy("user_id", F.expr("coalesce(item_band, 0L) AS item_band"))
+        .agg(
+            F.expr("sum(n_rows) AS n_rows"),
+            F.expr("sum(n_rows * double(item_rank)) AS total_rank"),
+            F.expr(f"sum(n_rows * {_GAIN}) AS total_gain"),
         )
-        ranks = lookup(settle(ranks) if side == "item" else ranks, settle(bands), [f"{side}_id"], "left")
+    )
     return (
-        ranks.fillna(0, ["user_band", "item_band"])
+        per_user.join(user_bands, "user_id")
         .groupBy("user_band", "item_band")
         .agg(
             F.expr("sum(n_rows) AS n_rows"),
-            F.expr("count(DISTINCT user_id) AS n_users"),
-            F.expr("sum(n_rows * double(item_rank)) / sum(n_rows) AS mean_rank"),
-            F.expr(f"{_MEAN_GAIN} AS mean_gain"),
+            F.expr("count(*) AS n_users"),
+            F.expr("sum(total_rank) / sum(n_rows) AS mean_rank"),
+            F.expr("sum(total_gain) / sum(n_rows) AS mean_gain"),
         )
     )
 
@@ -142,7 +153,7 @@ def popularity_factors(train: DataFrame, factors: Factors) -> Factors:
 
 def popularity_baseline(train: DataFrame, valid: DataFrame, factors: Factors) -> DataFrame:
     """One row ``(n_users, model_score, popularity_score)`` over the same held-out rows."""
-    entries = tally_pairs(train, valid)
+    entries = holdout_entries(train, valid)
     return _side_by_side(
         evaluate(entries, factors).selectExpr("n_users", "score AS model_score"),
         evaluate(entries, popularity_factors(train, factors)).selectExpr(
@@ -166,20 +177,19 @@ def compare_models(entries: DataFrame, factors: Factors, new_users: DataFrame) -
         "AS (contestant, features)"
     )
     contested = (
-        salted_join(settle(entries), both.select("user_id"), ["user_id"], "semi")
+        lookup(entries, both.select("user_id"), ["user_id"], "semi")
         .selectExpr("*", "explode(array(false, true)) AS is_new")
         .selectExpr("*", "struct(user_id, is_new) AS contestant")
     )
     ranks = heldout_ranks(contested, factors.with_users(contestants), "contestant")
     # Decimal sums are exact in any order, so equal vectors get exactly equal scores.
-    gain = "CAST(n_rows / log2(item_rank + 2) AS DECIMAL(34, 18))"
-    scores = ranks.groupBy(F.expr("contestant.user_id AS user_id")).agg(
-        *(
-            F.expr(
-                f"double(sum({gain}) FILTER (WHERE {which})) / sum(n_rows) FILTER (WHERE {which}) "
-                f"AS {name}"
-            )
-            for name, which in (("old_score", "NOT contestant.is_new"), ("new_score", "contestant.is_new"))
+    gain = f"CAST(n_rows * {_GAIN} AS DECIMAL(34, 18))"
+    scores = (
+        ranks.select("contestant.*", "n_rows", F.expr(f"{gain} AS gain"))
+        .groupBy("user_id")
+        .agg(
+            F.expr("double(sum(IF(is_new, 0, gain))) / sum(IF(is_new, 0, n_rows)) AS old_score"),
+            F.expr("double(sum(IF(is_new, gain, 0))) / sum(IF(is_new, n_rows, 0)) AS new_score"),
         )
     )
     moved = both.selectExpr("user_id", f"{squared_distance('old', 'new', factors.rank)} AS moved")

@@ -1,15 +1,16 @@
 """The rank of each held-out item among the items that its user has nothing to do with.
 
-The input is *entries* ``(user_id, item_id, n_seen, n_held_out)``, one row per pair, as from
-``splits.tally_pairs``. A pair is ranked if it is held out, both vectors exist, and its user has
-seen something. Its *rivals* are the catalogue items outside all of the user's entries that lie no
-farther from the user than it does. The rank counts them, so it starts at 0 and ties count against
-the item.
+The input is *entries* ``(user_id, item_id, n_seen, n_held_out)``, as ``splits`` builds them. At
+most one entry of a pair has held-out rows. A pair is ranked if it is held out and not seen, both
+vectors exist, and its user has seen something. Its *rivals* are the catalogue items outside all of
+the user's entries that lie no farther from the user than it does. The rank counts them, so it
+starts at 0 and ties count against the item.
 """
 
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from metricrank.factors import Factors
 from metricrank.functions.draws import keyed_hash, pick
 from metricrank.functions.vectors import squared_distance
-from metricrank.operators.numbering import with_offset
+from metricrank.operators.numbering import with_position
 from metricrank.operators.skew import lookup, row_bytes, salted_join, settle
 from metricrank.runtime import cut_lineage
 from metricrank.search import kernels
@@ -33,23 +34,30 @@ from metricrank.search.tiles import (
 
 
 def heldout_ranks(
-    entries: DataFrame, factors: Factors, key: str = "user_id", catalog: Catalog | None = None
+    entries: DataFrame,
+    factors: Factors,
+    key: str = "user_id",
+    catalog: Catalog | None = None,
+    rank_seen: bool = False,
 ) -> DataFrame:
     """``(key, item_id, n_rows, distance, item_rank, nearest_rival)`` with exact ranks.
 
-    ``key`` is the column that links the entries to ``factors.users``. ``nearest_rival`` is a
-    distance, and null at rank 0. Calls that rank against the same items can share a ``catalog``.
+    ``nearest_rival`` is a distance, and null at rank 0. ``key`` is the column that links the
+    entries to ``factors.users``. Calls that rank against the same items can share a ``catalog``.
+    With ``rank_seen``, a held-out pair is ranked even if it is seen too.
     """
     catalog = catalog or Catalog.of(factors)
     pairs = entries.selectExpr(f"{key} AS key", "bigint(item_id) AS id", "n_seen", "n_held_out")
     queries = factors.users.selectExpr(f"{key} AS key", "features")
     if catalog.is_shared:
-        counted = _count_rivals(catalog, _probes_with_own_targets(queries, pairs, catalog))
+        probes = _probes_with_own_targets(queries, pairs, catalog)
+        counted = _count_rivals(catalog, probes, skip_excluded=not rank_seen)
     else:
         pairs = settle(pairs)
-        probes = catalog.probes(queries, pairs.select("key", "id"))
+        targets = _measured_targets(queries, pairs, catalog, rank_seen)
+        probes = catalog.probes(queries, pairs.select("key", "id")).join(targets, "key")
         counted = (
-            _count_rivals(catalog, probes.join(_measured_targets(queries, pairs, catalog), "key"))
+            _count_rivals(catalog, probes)
             .groupBy("key", "id", "n_rows", "distance")
             .agg(F.expr("sum(n_rivals) AS n_rivals"), F.expr("min(nearest) AS nearest"))
         )
@@ -70,7 +78,7 @@ def sampled_heldout_ranks(
     shuffled = factors.items.selectExpr(
         "bigint(item_id) AS id", "features", f"{keyed_hash(seed, 'deal', 'item_id')} AS draw"
     )
-    dealt = with_offset(shuffled, "position", by=[], order=["draw", "id"])
+    dealt = with_position(shuffled, "position", by=[], order=["draw", "id"])
     members = cut_lineage(dealt.selectExpr(f"position % {n_panels} AS tile", "id", "features"))
     panels = Tiles(members, factors.rank, n_items)
 
@@ -92,33 +100,43 @@ def sampled_heldout_ranks(
     )
 
 
-def _count_rivals(tiles: Tiles, probes: DataFrame) -> DataFrame:
-    return tiles.scan(probes, kernels.count_rivals, f"{columns_ddl(probes, 'key')}, {RIVAL_COLUMNS}")
+def _count_rivals(tiles: Tiles, probes: DataFrame, skip_excluded: bool = False) -> DataFrame:
+    kernel = partial(kernels.count_rivals, skip_excluded=skip_excluded)
+    return tiles.scan(probes, kernel, f"{columns_ddl(probes, 'key')}, {RIVAL_COLUMNS}")
 
 
 def _probes_with_own_targets(queries: DataFrame, pairs: DataFrame, catalog: Catalog) -> DataFrame:
-    """Probes for a catalogue of one tile, in which the kernel finds the targets by itself."""
+    """Probes that exclude their seen items, for one tile in which the kernel finds the targets."""
+    target = "struct(id, bigint(n_held_out) AS n_rows)"
     # An item without a vector is not listed, but its row still shows that the user saw something.
     located = catalog.locate(pairs, "left").selectExpr(
-        "key", "0L AS tile", "IF(tile IS NULL, NULL, id) AS id", "n_seen", "n_held_out"
+        "key",
+        "0L AS tile",
+        "n_seen",
+        "IF(tile IS NOT NULL AND n_seen > 0, id, NULL) AS id",
+        f"IF(tile IS NOT NULL AND n_held_out > 0, {target}, NULL) AS target",
     )
-    target = "IF(n_held_out > 0 AND id IS NOT NULL, struct(id, bigint(n_held_out) AS n_rows), NULL)"
     probes = gather_probes(
         queries.selectExpr("*", "0L AS tile"),
         located,
-        f"collect_list({target}) AS targets",
+        "collect_list(target) AS targets",
         "max(n_seen) > 0 AS has_seen",
     )
     return probes.where("has_seen AND size(targets) > 0").drop("has_seen")
 
 
-def _measured_targets(queries: DataFrame, pairs: DataFrame, tiles: Tiles) -> DataFrame:
+def _measured_targets(
+    queries: DataFrame, pairs: DataFrame, tiles: Tiles, rank_seen: bool = False
+) -> DataFrame:
     """``(key, targets)`` with the distances worked out, for ranking against any tile.
 
     A key's targets are hashed into pieces, so that no list is larger than a tile may be.
     """
-    ranked = queries.join(pairs.where("n_seen > 0").select("key").distinct(), "key", "semi")
-    targets = salted_join(pairs.where("n_held_out > 0"), ranked, ["key"])
+    seen, targets = pairs.where("n_seen > 0"), pairs.where("n_held_out > 0")
+    if not rank_seen:
+        targets = settle(targets.join(seen.select("key", "id").distinct(), ["key", "id"], "anti"))
+    ranked = queries.join(seen.select("key").distinct(), "key", "semi")
+    targets = salted_join(targets, ranked, ["key"])
     items = tiles.members.selectExpr("id", "features AS item_vector")
     targets = lookup(targets, items, ["id"], table_bytes=tiles.size * row_bytes(tiles.rank + 1))
     distance = squared_distance("features", "item_vector", tiles.rank)

@@ -8,13 +8,6 @@ from __future__ import annotations
 
 from metricrank.functions.vectors import is_finite
 
-_INTEGER_CHARACTERS = "-+0-9"
-_DECIMAL_CHARACTERS = "-+0-9.eE"
-
-
-def _made_of(text: str, characters: str) -> str:
-    return rf"{text} RLIKE r'\A[{characters}]++\z'"
-
 
 def pipe_fields(line: str, limit: int = -1) -> str:
     """The ``|``-separated fields of a line, empty ones included. Quotes mean nothing."""
@@ -22,19 +15,26 @@ def pipe_fields(line: str, limit: int = -1) -> str:
 
 
 def to_id(text: str) -> str:
-    """An optional sign and ASCII digits that fit a signed 64-bit integer."""
-    return f"IF({_made_of(text, _INTEGER_CHARACTERS)}, try_cast({text} AS BIGINT), NULL)"
+    """An optional sign and ASCII digits that fit a signed 64-bit integer.
+
+    Trimming is the only leniency of an integer cast, so checking both ends is enough. That spares
+    the raw usage files a regular expression per field.
+    """
+    unpadded = f"left({text}, 1) BETWEEN '+' AND '9' AND substring({text}, -1) BETWEEN '0' AND '9'"
+    return f"IF({unpadded}, try_cast({text} AS BIGINT), NULL)"
 
 
 def to_ids(text: str) -> str:
     """A non-empty, comma-separated list of ids."""
-    ids = f"try_cast(split({text}, ',') AS ARRAY<BIGINT>)"
-    sound = f"{_made_of(text, _INTEGER_CHARACTERS + ',')} AND forall({ids}, x -> x IS NOT NULL)"
-    return f"IF({sound}, {ids}, NULL)"
+    return _to_list(text, "-+0-9", "BIGINT", "x IS NOT NULL")
 
 
 def to_numbers(text: str) -> str:
     """A non-empty, comma-separated list of finite decimals, each with an optional exponent."""
-    numbers = f"try_cast(split({text}, ',') AS ARRAY<DOUBLE>)"
-    finite = f"forall({numbers}, x -> {is_finite('x')})"
-    return f"IF({_made_of(text, _DECIMAL_CHARACTERS + ',')} AND {finite}, {numbers}, NULL)"
+    return _to_list(text, "-+0-9.eE", "DOUBLE", is_finite("x"))
+
+
+def _to_list(text: str, characters: str, kind: str, holds_for_x: str) -> str:
+    values = f"try_cast(split({text}, ',') AS ARRAY<{kind}>)"
+    if_sound = f"get(filter(array({values}), list -> forall(list, x -> {holds_for_x})), 0)"
+    return rf"IF({text} RLIKE r'\A[{characters},]++\z', {if_sound}, NULL)"

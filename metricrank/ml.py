@@ -23,7 +23,7 @@ from metricrank.evaluation.metrics import evaluate
 from metricrank.factors import Factors
 from metricrank.operators.embeddings import pair_distances
 from metricrank.operators.interactions import interactions
-from metricrank.operators.splits import tally_pairs
+from metricrank.operators.splits import holdout_entries
 from metricrank.runtime import run_folder
 from metricrank.serving import item_audiences, recommend_top_k
 from metricrank.settings import Settings
@@ -135,7 +135,7 @@ class MetricModel(Model, _ColumnParams, MLReadable, MLWritable):
 
     def score(self, train: DataFrame, valid: DataFrame) -> float | None:
         """How highly the new pairs of ``valid`` rank, from 0 to 1. None if there are none."""
-        entries = tally_pairs(self._interactions(train), self._interactions(valid))
+        entries = holdout_entries(self._interactions(train), self._interactions(valid))
         return evaluate(entries, self.factors).first().score
 
     def write(self) -> MLWriter:
@@ -146,7 +146,8 @@ class MetricModel(Model, _ColumnParams, MLReadable, MLWritable):
         return _ModelReader()
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        scored = pair_distances(dataset.select(F.struct("*").alias("row"), *self._ids()), self.factors)
+        pairs = dataset.select(F.struct("*").alias("row"), *self._ids())
+        scored = pair_distances(pairs, self.factors)
         return scored.select("row.*", F.col("distance").alias(self.getOrDefault("distanceCol")))
 
 

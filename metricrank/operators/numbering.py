@@ -1,38 +1,87 @@
-"""Positions and running totals within groups of any size."""
+"""Positions and running totals within groups of any size.
+
+Ordinary groups are numbered by a window. Only the rows of hot groups take a longer way, on which
+no task sees a whole group.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricrank.operators.skew import hot_key_test
+from metricrank.operators.skew import hot_key_test, repeat_rows
 from metricrank.runtime import cut_lineage, parallelism
 
 
+def with_position(rows: DataFrame, name: str, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's position in its group, from 0. An empty ``by`` numbers the whole table.
+
+    The ``order`` columns ascend with nulls last, and must tell the rows of a group apart.
+    """
+
+    def number_hot(hot: DataFrame) -> DataFrame:
+        return _total_by_ranges(hot, name, by, order, weight="1")
+
+    return _number(rows, name, by, order, number_hot) if by else number_hot(rows)
+
+
+def with_position_of_copies(
+    rows: DataFrame, name: str, by: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """As ``with_position``, for rows that repeat and have no other columns than those named."""
+
+    def number_hot(hot: DataFrame) -> DataFrame:
+        counted = cut_lineage(hot.groupBy(*by, *order).agg(F.expr("count(*) AS _copies")))
+        runs = _total_by_ranges(counted, "_before", by, order, weight="_copies")
+        copies = repeat_rows(cut_lineage(runs), "_copies")
+        return copies.selectExpr(*rows.columns, f"_before + copy_no - 1 AS {name}")
+
+    return _number(rows, name, by, order, number_hot)
+
+
+def first_places(rows: DataFrame, by: Sequence[str], order: Sequence[str], k: int) -> DataFrame:
+    """The first ``k`` rows of each group, numbered from 1 in ``place``.
+
+    Spark applies the limit in every task before the shuffle, so a hot group stays small.
+    """
+    window = f"PARTITION BY {', '.join(by)} ORDER BY {', '.join(order)}"
+    return rows.selectExpr("*", f"row_number() OVER ({window}) AS place").where(f"place <= {k}")
+
+
+def _window(by: Sequence[str], order: Sequence[str]) -> str:
+    return f"PARTITION BY {', '.join(by)} ORDER BY {', '.join(f'{c} NULLS LAST' for c in order)}"
+
+
 def _total_before(weight: str, by: Sequence[str], order: Sequence[str]) -> str:
-    window = (
-        f"PARTITION BY {', '.join(by)} ORDER BY {', '.join(f'{c} NULLS LAST' for c in order)} "
-        "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
-    )
-    return f"sum({weight}) OVER ({window}) - {weight}"
+    return f"sum({weight}) OVER ({_window(by, order)} ROWS UNBOUNDED PRECEDING) - {weight}"
 
 
-def with_offset(
-    rows: DataFrame, name: str, by: Sequence[str], order: Sequence[str], weight: str = "1"
+def _number(
+    rows: DataFrame,
+    name: str,
+    by: Sequence[str],
+    order: Sequence[str],
+    number_hot: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Add the total ``weight`` of the rows that come before each row in its group.
+    position = f"row_number() OVER ({_window(by, order)}) - 1L AS {name}"
+    is_hot = hot_key_test(rows, by)
+    if is_hot is None:
+        return rows.selectExpr("*", position)
+    ordinary = rows.where(f"NOT {is_hot}").selectExpr("*", position)
+    return ordinary.unionByName(number_hot(rows.where(is_hot)))
+
 
-    With the default weight this is the row's position, from 0. The ``order`` columns ascend with
-    nulls last, and must tell the rows of a group apart. An empty ``by`` numbers the whole table.
+def _total_by_ranges(
+    rows: DataFrame, name: str, by: Sequence[str], order: Sequence[str], weight: str
+) -> DataFrame:
+    """Add the total ``weight`` of the rows that come before each row in its group.
 
-    If a group is too large for one task, the table is cut into ranges. Each range is numbered by
-    itself, and then shifted by the totals of its group's earlier ranges.
+    The rows are cut into ranges. Each range is summed by itself, and then shifted by the totals of
+    its group's earlier ranges.
     """
-    if by and hot_key_test(rows, by) is None:
-        return rows.selectExpr("*", f"{_total_before(weight, by, order)} AS {name}")
-    pieces = [*by, "_range"]
+    piece = [*by, "_range"]
     ranges = rows.repartitionByRange(
         parallelism(rows.sparkSession), *by, *map(F.asc_nulls_last, order)
     )
@@ -40,27 +89,16 @@ def with_offset(
     ranged = cut_lineage(ranges.selectExpr("*", "spark_partition_id() AS _range"))
     # Only the first group of a range can continue an earlier one: at most one row per partition.
     carried = (
-        ranged.groupBy(*pieces)
+        ranged.groupBy(*piece)
         .agg(F.expr(f"sum({weight}) AS _total"))
         .selectExpr(
-            "_range AS _continued_range",
-            f"struct({', '.join(pieces)}) AS _continued_piece",
+            f"struct({', '.join(piece)}) AS _continued",
             f"{_total_before('_total', by or ['true'], ['_range'])} AS _carried",
         )
         .where("_carried != 0")
     )
-    continues = f"_range = _continued_range AND struct({', '.join(pieces)}) = _continued_piece"
     return (
-        ranged.selectExpr("*", f"{_total_before(weight, pieces, order)} AS _within")
-        .join(F.broadcast(carried), F.expr(continues), "left")
+        ranged.selectExpr("*", f"{_total_before(weight, piece, order)} AS _within")
+        .join(F.broadcast(carried), F.expr(f"struct({', '.join(piece)}) = _continued"), "left")
         .selectExpr(*rows.columns, f"_within + coalesce(_carried, 0) AS {name}")
     )
-
-
-def first_places(rows: DataFrame, by: Sequence[str], order: Sequence[str], k: int) -> DataFrame:
-    """The first ``k`` rows of each group, numbered from 1 in ``place``.
-
-    Spark applies the limit in every task before the shuffle, so a hot group stays small.
-    """
-    window = f"PARTITION BY {', '.join(by)} ORDER BY {', '.join(order)}"
-    return rows.selectExpr("*", f"row_number() OVER ({window}) AS place").where(f"place <= {k}")

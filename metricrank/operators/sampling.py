@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from metricrank.functions.draws import keyed_hash, pick, slot_word
 from metricrank.functions.vectors import array
-from metricrank.operators.interactions import PAIR, count_rows, pair_counts
-from metricrank.operators.numbering import with_offset
-from metricrank.operators.skew import lookup, repeat_rows, row_bytes, salted_join, settle
+from metricrank.operators.interactions import PAIR, count_rows
+from metricrank.operators.numbering import with_position, with_position_of_copies
+from metricrank.operators.skew import lookup, row_bytes, salted_join, settle
 from metricrank.runtime import cut_lineage, parallelism
 
 _LEAST_SAMPLES_PER_TASK = 20_000
@@ -24,8 +24,7 @@ _LEAST_SAMPLES_PER_TASK = 20_000
 
 def numbered_histories(rows: DataFrame) -> DataFrame:
     """Every row with its ``position``, from 0, in its user's history ordered by item."""
-    runs = with_offset(settle(pair_counts(rows)), "n_before", ["user_id"], ["item_id"], "n_rows")
-    return repeat_rows(runs, "n_rows").selectExpr(*PAIR, "n_before + copy_no - 1 AS position")
+    return with_position_of_copies(rows.select(*PAIR), "position", ["user_id"], ["item_id"])
 
 
 @dataclass(frozen=True)
@@ -51,7 +50,7 @@ class Strata:
             "*", f"pmod(user_id, {n_strata}) AS stratum"
         )
         seated = cut_lineage(
-            with_offset(users, "number", ["stratum"], ["user_id"]).selectExpr(
+            with_position(users, "number", ["stratum"], ["user_id"]).selectExpr(
                 f"number * {n_strata} + stratum AS seat", "user_id", "n_rows"
             )
         )

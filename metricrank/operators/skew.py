@@ -122,16 +122,17 @@ def lookup(
     return salted_join(rows, table, keys, how)
 
 
-def repeat_rows(counted: DataFrame, count: str) -> DataFrame:
+def repeat_rows(counted: DataFrame, count: str, may_be_hot: bool = True) -> DataFrame:
     """Turn each row into ``count`` rows, numbered from 1 in ``copy_no``.
 
-    A large count is first cut into runs, which different tasks expand.
+    A large count is first cut into runs, which different tasks expand. That reads ``counted``
+    twice, and is skipped for a caller that has found no hot key.
     """
     spark = counted.sparkSession
     run = group_rows(spark)
     kept = [name for name in counted.columns if name != count]
     runs = counted.selectExpr("*", f"explode(sequence(1L, {count}, {run}L)) AS _first")
-    if not reads_little(counted):
+    if may_be_hot:
         long_runs = runs.where(f"{count} > {run}").repartition(parallelism(spark), *kept, "_first")
         runs = runs.where(f"{count} <= {run}").unionByName(long_runs)
     return runs.selectExpr(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from metricrank.functions.draws import keyed_hash, uniform
 from metricrank.functions.vectors import double
 from metricrank.operators.interactions import PAIR, item_list, pair_counts
-from metricrank.operators.skew import lookup, repeat_rows, salted_join, settle
+from metricrank.operators.skew import hot_key_test, lookup, repeat_rows, salted_join, settle
 
 TRAIN_FRACTION = 0.8
 
@@ -24,14 +24,30 @@ def holdout_split(
     if not 0 <= train_fraction <= 1:
         raise ValueError(f"train_fraction must be from 0 to 1, not {train_fraction}")
     draw = uniform(keyed_hash(seed, "split", str(repeat), "user_id", "item_id", "copy_no"))
-    return repeat_rows(pair_counts(rows), "n_rows").selectExpr(
+    copies = repeat_rows(pair_counts(rows), "n_rows", _has_hot_pair(rows))
+    return copies.selectExpr(
         "*", f"IF({draw} < {double(train_fraction)}, 'train', 'valid') AS split_name"
     )
 
 
+def _has_hot_pair(rows: DataFrame) -> bool:
+    return hot_key_test(rows, PAIR) is not None
+
+
 def drop_seen(valid: DataFrame, train: DataFrame) -> DataFrame:
     """The validation rows whose pair does not occur in training, with all their copies."""
-    return salted_join(valid, train.select(*PAIR).distinct(), PAIR, "anti")
+    new_pairs = tally_pairs(train, valid).where("n_held_out > 0").drop("n_seen")
+    return repeat_rows(new_pairs, "n_held_out", _has_hot_pair(valid)).drop("copy_no")
+
+
+def holdout_entries(train: DataFrame, valid: DataFrame) -> DataFrame:
+    """Both sides as ``(user_id, item_id, n_seen, n_held_out)``, for a single evaluation.
+
+    Training rows are passed on as they are, which spares the large side a shuffle. Entries that
+    are evaluated repeatedly are better stored in the compact form of ``tally_pairs``.
+    """
+    seen = train.selectExpr(*PAIR, "1L AS n_seen", "0L AS n_held_out")
+    return seen.union(pair_counts(valid).selectExpr(*PAIR, "0L", "n_rows"))
 
 
 def tally_pairs(train: DataFrame, valid: DataFrame) -> DataFrame:

@@ -29,9 +29,31 @@ def popular_items(rows: DataFrame, min_item: int = MIN_SUPPORT) -> DataFrame:
     return count_rows(rows, "item_id").where(f"n_rows >= {min_item}")
 
 
-def _rows_among(rows: DataFrame, users: DataFrame, items: DataFrame) -> DataFrame:
-    kept = lookup(rows, items.select("item_id"), ["item_id"], "semi")
-    return lookup(kept, users.select("user_id"), ["user_id"], "semi").select(*rows.columns)
+class SupportFilter:
+    """The active users and popular items of some interactions, counted once for several uses."""
+
+    def __init__(self, rows: DataFrame, min_user: int = MIN_SUPPORT, min_item: int = MIN_SUPPORT):
+        self._rows = rows
+        self._users = settle(active_users(rows, min_user).select("user_id"))
+        self._items = settle(popular_items(rows, min_item).select("item_id"))
+
+    def kept_rows(self) -> DataFrame:
+        """The rows whose user and item both qualify."""
+        kept = lookup(self._rows, self._items, ["item_id"], "semi")
+        return lookup(kept, self._users, ["user_id"], "semi").select(*self._rows.columns)
+
+    def report(self, kept_rows: DataFrame) -> DataFrame:
+        """The figures of ``support_report``, given ``kept_rows()`` or a stored copy of them."""
+        counted = {
+            "n_users": self._users,
+            "n_items": self._items,
+            "rows_before": self._rows,
+            "rows_after": kept_rows,
+        }
+        tagged = [table.selectExpr(f"{n} AS figure") for n, table in enumerate(counted.values())]
+        return reduce(DataFrame.union, tagged).selectExpr(
+            *(f"count_if(figure = {n}) AS {name}" for n, name in enumerate(counted))
+        )
 
 
 def filter_min_support(
@@ -42,25 +64,15 @@ def filter_min_support(
     Both counts are taken once, before anything is dropped, so a kept id can end up below its
     threshold. ``support_core`` goes on until that no longer happens.
     """
-    users, items = settle(active_users(rows, min_user)), settle(popular_items(rows, min_item))
-    return _rows_among(rows, users, items)
+    return SupportFilter(rows, min_user, min_item).kept_rows()
 
 
 def support_report(
     rows: DataFrame, min_user: int = MIN_SUPPORT, min_item: int = MIN_SUPPORT
 ) -> DataFrame:
     """One row: ``n_users`` and ``n_items`` that qualify, ``rows_before`` and ``rows_after``."""
-    users, items = settle(active_users(rows, min_user)), settle(popular_items(rows, min_item))
-    counted = {
-        "n_users": users,
-        "n_items": items,
-        "rows_before": rows,
-        "rows_after": _rows_among(rows, users, items),
-    }
-    tagged = [table.selectExpr(f"{n} AS figure") for n, table in enumerate(counted.values())]
-    return reduce(DataFrame.union, tagged).selectExpr(
-        *(f"count_if(figure = {n}) AS {name}" for n, name in enumerate(counted))
-    )
+    support = SupportFilter(rows, min_user, min_item)
+    return support.report(support.kept_rows())
 
 
 def support_threshold_sweep(rows: DataFrame, thresholds: Sequence[int]) -> DataFrame:

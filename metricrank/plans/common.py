@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from metricrank.operators.interactions import interactions
-from metricrank.operators.splits import tally_pairs
 from metricrank.settings import Settings
 from metricrank.sources.tables import STORED_RANK, read_table
 
@@ -24,9 +23,9 @@ def holdout_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return interactions(read_table(spark, data_dir, "usage_holdout"))
 
 
-def holdout_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The evaluation entries of the two usage tables."""
-    return tally_pairs(logged_rows(spark, data_dir), holdout_rows(spark, data_dir))
+def both_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The training and the validation interactions."""
+    return logged_rows(spark, data_dir), holdout_rows(spark, data_dir)
 
 
 def unpack_usage_files(spark: SparkSession, data_dir: str, folder: str) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from metricrank.evaluation import distances, metrics, ranks
+from metricrank.operators.splits import holdout_entries
 from metricrank.operators.updates import latest_updates
 from metricrank.plans.common import (
     HOLDOUT_SQL,
@@ -12,9 +13,8 @@ from metricrank.plans.common import (
     LOG_SQL,
     SEED,
     STORED_SETS_SQL,
+    both_sides,
     distance_sql,
-    holdout_entries,
-    holdout_rows,
     logged_rows,
     unpack_checkpoint,
 )
@@ -26,8 +26,12 @@ LIST_LENGTHS = (1, 5, 10, 20, 50, 100)
 PERCENTS = (1, 5, 25, 50, 75, 95, 99)
 
 
+def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return holdout_entries(*both_sides(spark, data_dir))
+
+
 def _ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ranks.heldout_ranks(holdout_entries(spark, data_dir), read_factors(spark, data_dir))
+    return ranks.heldout_ranks(_entries(spark, data_dir), read_factors(spark, data_dir))
 
 
 def _ranks_sql(name: str, users: str, distance: str, items: str = "item_factors") -> str:
@@ -67,7 +71,7 @@ HELDOUT_RANKS_SQL = f"WITH {_RANKED_SQL} SELECT * FROM model_ranks"
 
 def sampled_heldout_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out ranks estimated from 200 items each, for when exact ranks cost too much."""
-    entries, factors = holdout_entries(spark, data_dir), read_factors(spark, data_dir)
+    entries, factors = _entries(spark, data_dir), read_factors(spark, data_dir)
     return ranks.sampled_heldout_ranks(entries, factors, seed=SEED)
 
 
@@ -81,7 +85,7 @@ USER_RANK_SCORES_SQL = f"WITH {_RANKED_SQL} SELECT * FROM model_scores"
 
 def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """One score for the model: how highly each user's held-out items rank in the catalogue."""
-    return metrics.evaluate(holdout_entries(spark, data_dir), read_factors(spark, data_dir))
+    return metrics.evaluate(_entries(spark, data_dir), read_factors(spark, data_dir))
 
 
 EVALUATE_MODEL_SQL = f"""WITH {_RANKED_SQL}
@@ -123,9 +127,7 @@ GROUP BY ALL"""
 
 def popularity_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's score beside that of ranking by plain popularity, which it ought to beat."""
-    return metrics.popularity_baseline(
-        logged_rows(spark, data_dir), holdout_rows(spark, data_dir), read_factors(spark, data_dir)
-    )
+    return metrics.popularity_baseline(*both_sides(spark, data_dir), read_factors(spark, data_dir))
 
 
 POPULARITY_BASELINE_SQL = f"""WITH {_RANKED_SQL},
@@ -140,7 +142,7 @@ FROM model_scores m JOIN popularity_scores p USING (user_id)"""
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's score under their stored vector and their latest update, before merging it."""
     latest = latest_updates(read_table(spark, data_dir, "factor_updates"), STORED_RANK)
-    entries, factors = holdout_entries(spark, data_dir), read_factors(spark, data_dir)
+    entries, factors = _entries(spark, data_dir), read_factors(spark, data_dir)
     return metrics.compare_models(entries, factors, latest)
 
 

@@ -9,7 +9,7 @@ from metricrank.plans.common import (
     HOLDOUT_SQL,
     LOG_SQL,
     SEED,
-    holdout_rows,
+    both_sides,
     logged_rows,
     unpack_usage_files,
 )
@@ -130,7 +130,8 @@ FROM log GROUP BY user_id"""
 
 def drop_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation rows whose pair the log lacks, since a known pair tests nothing."""
-    return splits.drop_seen(holdout_rows(spark, data_dir), logged_rows(spark, data_dir))
+    train, valid = both_sides(spark, data_dir)
+    return splits.drop_seen(valid, train)
 
 
 DROP_SEEN_SQL = f"""WITH {LOG_SQL}, {HOLDOUT_SQL}
@@ -139,7 +140,7 @@ SELECT user_id, item_id FROM holdout ANTI JOIN log USING (user_id, item_id)"""
 
 def build_eval_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each user's seen items and new held-out items, and return the stored sets."""
-    sets = splits.eval_sets(logged_rows(spark, data_dir), holdout_rows(spark, data_dir))
+    sets = splits.eval_sets(*both_sides(spark, data_dir))
     return snapshot_eval_sets(sets, run_folder(spark, "eval-sets"))
 
 

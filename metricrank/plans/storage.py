@@ -198,9 +198,8 @@ FROM user_factors u FULL JOIN latest l USING (user_id), {DIMS_SQL}"""
 
 def merge_usage_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a stored table of pair counts from the log, one weekly load at a time."""
-    folder = run_folder(spark, "usage-counts")
-    counts = UsageCounts(spark, f"{folder}/counts")
-    for week, load in weekly_loads(read_table(spark, data_dir, "usage_log"), f"{folder}/loads"):
+    counts = UsageCounts(spark, run_folder(spark, "usage-counts"))
+    for week, load in weekly_loads(read_table(spark, data_dir, "usage_log")):
         counts.merge(week, load)
     return counts.read()
 

@@ -7,12 +7,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from metricrank.factors import Factors
+from metricrank.operators.skew import settle
+from metricrank.operators.splits import tally_pairs
 from metricrank.operators.support import filter_min_support
 from metricrank.plans.common import (
     EACH_COORDINATE,
     SEED,
     SETTINGS,
-    holdout_entries,
+    both_sides,
     logged_rows,
     unpack_usage_files,
 )
@@ -30,7 +32,7 @@ BATCHES_BEFORE_STOP = 8
 
 
 def _supported_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return filter_min_support(logged_rows(spark, data_dir))
+    return settle(filter_min_support(logged_rows(spark, data_dir)))
 
 
 def fit_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +44,7 @@ def fit_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training loss and validation score of a run, before each epoch and at its end."""
     folder = run_folder(spark, "history")
-    entries = publish(holdout_entries(spark, data_dir), f"{folder}/eval_sets")
+    entries = publish(tally_pairs(*both_sides(spark, data_dir)), f"{folder}/eval_sets")
     rows = _supported_rows(spark, data_dir)
     _, history = experiments.fit_with_history(rows, entries, SETTINGS, folder)
     return experiments.history_table(spark, history)
@@ -98,7 +100,7 @@ def config_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     swept = experiments.config_sweep(
         read_table(spark, data_dir, "run_configs"),
         _supported_rows(spark, data_dir),
-        holdout_entries(spark, data_dir),
+        tally_pairs(*both_sides(spark, data_dir)),
         ONE_EPOCH,
         run_folder(spark, "config-sweep"),
     )

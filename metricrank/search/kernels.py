@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -49,6 +50,10 @@ class Tile(NamedTuple):
         features = members["features"].combine_chunks()
         return cls(members["id"].to_numpy(), coordinate_rows(features, rank))
 
+    def find(self, ids: pa.Array) -> np.ndarray:
+        """The position of each id in the tile, or -1 if it is no member."""
+        return pc.index_in(ids, pa.array(self.ids)).fill_null(-1).to_numpy().astype(np.intp)
+
 
 class _Block(NamedTuple):
     """A few consecutive probes, and the (probe, member) positions that they exclude."""
@@ -62,10 +67,8 @@ def _blocks(probes: pa.RecordBatch, tile: Tile) -> Iterator[_Block]:
     if not len(tile.ids):
         return
     vectors = coordinate_rows(probes["features"], len(tile.coordinates))
-    excluded = probes["excluded"].flatten().to_numpy()
-    members = np.searchsorted(tile.ids, excluded).clip(max=len(tile.ids) - 1)
-    in_tile = tile.ids[members] == excluded
-    owners, members = _owners(probes["excluded"])[in_tile], members[in_tile]
+    members = tile.find(probes["excluded"].flatten())
+    owners, members = _owners(probes["excluded"])[members >= 0], members[members >= 0]
     size = max(1, _BLOCK_PAIRS // len(tile.ids))
     for first in range(0, len(probes), size):
         own = slice(*np.searchsorted(owners, [first, first + size]))
@@ -185,38 +188,44 @@ def nearest_probes(batches: Batches, tile: Tile, k: int) -> Batches:
         yield pa.record_batch({"key": keys, "id": tile.ids[members], "distance": distances})
 
 
-def count_rivals(batches: Batches, tile: Tile) -> Batches:
+def _count_at_most(ascending: np.ndarray, rows: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """How many values of a sorted row are within a limit: one binary search per limit, in step."""
+    width = ascending.shape[1]
+    counts = np.zeros(limits.shape, dtype=np.intp)
+    for bit in reversed(range(width.bit_length())):
+        trial = np.minimum(counts + (1 << bit), width)
+        counts = np.where(ascending[rows, trial - 1] <= limits, trial, counts)
+    return counts
+
+
+def count_rivals(batches: Batches, tile: Tile, skip_excluded: bool = False) -> Batches:
     """``(key, id, n_rows, distance, n_rivals, nearest)`` for each entry of a probe's ``targets``.
 
-    ``n_rivals`` counts the members that are not excluded and no farther than the target, and
-    ``nearest`` is the distance of the nearest of them. A target is ``(id, n_rows)`` of a member,
-    or ``(id, n_rows, distance)`` if it may lie in another tile.
+    A rival is a member that is neither excluded nor a target, and no farther than this target.
+    ``nearest`` is the distance of the nearest rival. A target is ``(id, n_rows)`` of a member, or
+    ``(id, n_rows, distance)`` if it may lie in another tile. With ``skip_excluded``, a target that
+    its probe excludes gives no row.
     """
     for probes in batches:
         targets, owners = probes["targets"].flatten(), _owners(probes["targets"])
-        if targets.type.get_field_index("distance") >= 0:
+        members = tile.find(targets.field("id"))
+        if "distance" in targets.type.names:
             distances = targets.field("distance").to_numpy()
         else:
             vectors = coordinate_rows(probes["features"], len(tile.coordinates))
-            members = np.searchsorted(tile.ids, targets.field("id").to_numpy())
             distances = _squared_distances(vectors[:, owners], tile.coordinates[:, members])
-        bounds = np.searchsorted(owners, np.arange(len(probes) + 1))
-        n_rivals = np.zeros(len(targets), dtype=np.int64)
-        nearest = np.full(len(probes), np.inf)
+        n_rivals, nearest = np.zeros(len(targets), dtype=np.int64), np.full(len(probes), np.inf)
+        is_excluded = np.zeros(len(targets), dtype=bool)
         for block, screen, slack in _screened_blocks(probes, tile):
-            ascending = np.sort(screen, axis=1)
-            rows, members = _pairs_where(screen <= (ascending[:, 0] + 2 * slack)[:, None])
-            closest = _squared_distances(block.vectors[:, rows], tile.coordinates[:, members])
-            np.minimum.at(nearest, rows + block.first, closest)
-            for row, estimates in enumerate(ascending):
-                own = slice(bounds[block.first + row], bounds[block.first + row + 1])
-                counts = estimates.searchsorted(distances[own] + slack[row], "right")
-                if (counts != estimates.searchsorted(distances[own] - slack[row], "right")).any():
-                    exact = _squared_distances(block.vectors[:, row], tile.coordinates)
-                    exact = np.sort(exact[~np.isnan(screen[row])])
-                    counts = exact.searchsorted(distances[own], "right")
-                n_rivals[own] = counts
-        yield pa.record_batch(
+            own = np.arange(*np.searchsorted(owners, [block.first, block.first + len(screen)]))
+            in_tile = own[members[own] >= 0]
+            cells = owners[in_tile] - block.first, members[in_tile]
+            is_excluded[in_tile] = np.isnan(screen[cells])
+            screen[cells] = np.nan
+            n_rivals[own], nearest[block.first : block.first + len(screen)] = _rivals_in_block(
+                block, screen, slack, tile, owners[own] - block.first, distances[own]
+            )
+        counted = pa.record_batch(
             {
                 "key": probes["key"].take(owners),
                 "id": targets.field("id"),
@@ -226,6 +235,32 @@ def count_rivals(batches: Batches, tile: Tile) -> Batches:
                 "nearest": pa.array(nearest[owners], mask=n_rivals == 0),
             }
         )
+        yield counted.filter(~is_excluded) if skip_excluded else counted
+
+
+def _rivals_in_block(
+    block: _Block,
+    screen: np.ndarray,
+    slack: np.ndarray,
+    tile: Tile,
+    rows: np.ndarray,
+    limits: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray]:
+    """The number of open members within each row's limits, and each probe's least distance."""
+    ascending = np.sort(screen, axis=1)
+    fewest, most = _count_at_most(ascending, rows, limits + np.outer([-1, 1], slack[rows]))
+    in_doubt = fewest != most
+    if in_doubt.any():
+        redone, again = np.unique(rows[in_doubt], return_inverse=True)
+        exact = _squared_distances(block.vectors[:, redone, None], tile.coordinates)
+        exact[np.isnan(screen[redone])] = np.nan
+        most[in_doubt] = _count_at_most(np.sort(exact, axis=1), again, limits[in_doubt])
+
+    near_rows, members = _pairs_where(screen <= (ascending[:, 0] + 2 * slack)[:, None])
+    least = np.full(len(screen), np.inf)
+    distances = _squared_distances(block.vectors[:, near_rows], tile.coordinates[:, members])
+    np.minimum.at(least, near_rows, distances)
+    return most, least
 
 
 def summarise_distances(batches: Batches, tile: Tile, stride: int) -> Batches:
@@ -243,7 +278,8 @@ def summarise_distances(batches: Batches, tile: Tile, stride: int) -> Batches:
             n_others = distances.size - len(excluded)
             offset = np.random.default_rng(abs(probes["key"][block.first].as_py())).integers(stride)
             others = np.sort(distances, axis=None)[offset:n_others:stride]
-            for flag, points, n_pairs in ((True, excluded, len(excluded)), (False, others, n_others)):
+            kinds = (True, excluded, len(excluded)), (False, others, n_others)
+            for flag, points, n_pairs in kinds:
                 is_count = np.arange(len(points) + 1) == len(points)
                 yield pa.record_batch(
                     {

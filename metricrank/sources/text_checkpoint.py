@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from metricrank.functions.text import pipe_fields, to_id, to_ids, to_numbers
 from metricrank.operators.columns import with_computed
-from metricrank.operators.numbering import with_offset
+from metricrank.operators.numbering import with_position
 from metricrank.runtime import cut_lineage
 from metricrank.sources.versions import VersionedFolder, publish
 
@@ -37,7 +37,7 @@ SLOT = ["block_no", "block_index"]
 def with_slots(users: DataFrame, n_blocks: int = N_BLOCKS) -> DataFrame:
     """Add ``block_no`` and ``block_index`` to a table with one row per user."""
     blocked = users.selectExpr("*", f"int(pmod(user_id, {n_blocks})) AS block_no")
-    return with_offset(blocked, "block_index", by=["block_no"], order=["user_id"])
+    return with_position(blocked, "block_index", by=["block_no"], order=["user_id"])
 
 
 def write_text_checkpoint(

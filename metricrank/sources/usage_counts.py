@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,6 @@ from pyspark.sql import functions as F
 from metricrank.functions.dates import utc_week
 from metricrank.operators.interactions import HAS_BOTH_IDS, PAIR
 from metricrank.sources.merged import MergedTable
-from metricrank.sources.versions import VersionedFolder
 
 _SCHEMA = (
     "user_id BIGINT, item_id BIGINT, n_rows BIGINT, first_used TIMESTAMP, last_used TIMESTAMP, "
@@ -31,7 +31,7 @@ class UsageCounts:
     """Per pair: its rows, its first and last use, and the number of loads that held it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = MergedTable(spark, path, _SCHEMA, _combine, max_parts=4)
+        self._table = MergedTable(spark, path, _SCHEMA, _combine)
 
     def done_loads(self) -> list[str]:
         """The names of the loads that are in the table."""
@@ -60,13 +60,12 @@ class UsageCounts:
         return self._table.read()
 
 
-def weekly_loads(usage: DataFrame, staging: str) -> Iterator[tuple[str, DataFrame]]:
+def weekly_loads(usage: DataFrame) -> Iterator[tuple[str, DataFrame]]:
     """Cut a usage log into the UTC weeks of ``arrived_at``, oldest first, named by their Monday.
 
-    The log is scanned once and laid out by week in ``staging``, so a load reads only its own rows.
+    A load is a plain range of times, so its scan skips the parts of the log that lie outside it.
     """
-    dated = usage.selectExpr(*PAIR, "used_at", f"string({utc_week('arrived_at')}) AS week")
-    with VersionedFolder(usage.sparkSession, staging).replace() as version:
-        staged = version.write("usage", dated, partition_by="week")
-    for week in sorted(version.partitions("usage")):
-        yield week, staged.where(f"week = '{week}'")
+    weeks = usage.selectExpr(f"{utc_week('arrived_at')} AS monday").distinct().collect()
+    for monday in sorted(week.monday for week in weeks):
+        start, end = (f"TIMESTAMP '{monday + timedelta(days)} 00:00:00Z'" for days in (0, 7))
+        yield str(monday), usage.where(f"arrived_at >= {start} AND arrived_at < {end}")

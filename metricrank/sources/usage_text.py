@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricrank.functions.text import pipe_fields, to_id
+from metricrank.functions.text import to_id
 from metricrank.operators.columns import with_computed
 from metricrank.sources.versions import publish
 
@@ -18,13 +18,19 @@ def with_file_name(text: DataFrame) -> DataFrame:
 def parse_usage_lines(lines: DataFrame) -> DataFrame:
     """Add ``user_id``, ``item_id`` and a ``verdict`` on the ``line`` column.
 
-    The verdict is the first that applies of 'short', 'bad_user', 'bad_item' and 'good'.
+    The verdict is the first that applies of 'short', 'bad_user', 'bad_item' and 'good'. Only the
+    ids of a good line mean anything.
     """
+    two_fields, three_fields = (f"substring_index(line, '|', {n})" for n in (2, 3))
     parsed = with_computed(
-        lines.selectExpr("*", f"{pipe_fields('line', limit=4)} AS _fields"),
-        _is_short="size(_fields) < 3",
-        user_id=to_id("get(_fields, 1)"),
-        item_id=to_id("get(_fields, 2)"),
+        lines.selectExpr(
+            "*",
+            f"substring_index({two_fields}, '|', -1) AS _user",
+            f"substring_index({three_fields}, '|', -1) AS _item",
+        ),
+        _is_short=f"{two_fields} = line",
+        user_id=to_id("_user"),
+        item_id=to_id("_item"),
     )
     return parsed.selectExpr(
         *lines.columns,
@@ -35,21 +41,40 @@ def parse_usage_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def storable_lines(parsed: DataFrame) -> DataFrame:
+    """Parsed lines in a compact form for storage, in which only the bad ones keep their text."""
+    kept = (f"IF(verdict = 'good', NULL, {name}) AS {name}" for name in ("file_name", "line"))
+    return parsed.selectExpr("user_id", "item_id", *kept, "verdict")
+
+
+def good_rows(parsed: DataFrame) -> DataFrame:
+    """``(user_id, item_id)`` for every good line."""
+    return parsed.where("verdict = 'good'").select("user_id", "item_id")
+
+
+def bad_lines(parsed: DataFrame) -> DataFrame:
+    """``(file_name, line, verdict)`` for every bad line."""
+    return parsed.where("verdict != 'good'").select("file_name", "line", "verdict")
+
+
+def read_usage_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The parsed lines of the text files at ``path``."""
+    return parse_usage_lines(with_file_name(spark.read.text(path)))
+
+
 def read_interactions(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
     """``(user_id, item_id)`` for every good line of the text files at ``path``, repeats included.
 
     With a ``quarantine`` folder, bad lines are published there unchanged, as
     ``(file_name, line, verdict)``. Without one the read is strict: any bad line fails the job.
     """
-    parsed = parse_usage_lines(with_file_name(spark.read.text(path)))
-    if quarantine is None:
-        complaint = "concat('unreadable usage line (', verdict, ') in ', file_name, ': ', line)"
-        good = parsed.where(f"assert_true(verdict = 'good', {complaint}) IS NULL")
-    else:
-        bad = parsed.where("verdict != 'good'")
-        publish(bad.select("file_name", "line", "verdict"), quarantine)
-        good = parsed.where("verdict = 'good'")
-    return good.select("user_id", "item_id")
+    parsed = read_usage_lines(spark, path)
+    if quarantine is not None:
+        publish(bad_lines(parsed), quarantine)
+        return good_rows(parsed)
+    complaint = "concat('unreadable usage line (', verdict, ') in ', file_name, ': ', line)"
+    checked = parsed.where(f"assert_true(verdict = 'good', {complaint}) IS NULL")
+    return checked.select("user_id", "item_id")
 
 
 def validate_usage_files(lines: DataFrame) -> DataFrame:

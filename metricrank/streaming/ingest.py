@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from metricrank.sources.usage_text import parse_usage_lines, with_file_name
+from metricrank.sources.usage_text import (
+    bad_lines,
+    good_rows,
+    parse_usage_lines,
+    storable_lines,
+    with_file_name,
+)
 from metricrank.streaming.jobs import StreamJob
 
 _SCHEMA = "user_id BIGINT, item_id BIGINT, file_name STRING, line STRING, verdict STRING"
@@ -24,22 +30,16 @@ class UsageIngest(StreamJob):
 
     def result(self) -> DataFrame:
         """``(user_id, item_id)``, one row per good line."""
-        return self._stored().where("verdict = 'good'").select("user_id", "item_id")
+        return good_rows(self._stored())
 
     def quarantine(self) -> DataFrame:
         """``(file_name, line, verdict)``, one row per bad line."""
-        return self._stored().where("verdict != 'good'").select("file_name", "line", "verdict")
+        return bad_lines(self._stored())
 
     def _stored(self) -> DataFrame:
         return self.spark.read.schema(_SCHEMA).parquet(f"{self.folder}/table")
 
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        rows = parse_usage_lines(stream).selectExpr(
-            "user_id",
-            "item_id",
-            "IF(verdict = 'good', NULL, file_name) AS file_name",
-            "IF(verdict = 'good', NULL, line) AS line",
-            "verdict",
-        )
+        rows = storable_lines(parse_usage_lines(stream))
         writer = rows.writeStream.format("parquet").partitionBy("verdict")
         return writer.option("path", f"{self.folder}/table")

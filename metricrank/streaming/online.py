@@ -12,8 +12,7 @@ from metricrank.factors import Factors
 from metricrank.functions.dates import utc_day
 from metricrank.operators.embeddings import init_embeddings
 from metricrank.operators.interactions import HAS_BOTH_IDS, PAIR, by_side, count_rows
-from metricrank.operators.numbering import with_offset
-from metricrank.operators.skew import repeat_rows, settle
+from metricrank.operators.numbering import with_position_of_copies
 from metricrank.runtime import cut_lineage, small_table
 from metricrank.search.tiles import Catalog
 from metricrank.settings import Settings
@@ -23,17 +22,13 @@ from metricrank.streaming.jobs import StreamJob, is_merged
 from metricrank.training.step import apply_terms, drawn_terms
 
 _BEFORE_ANY_DAY = -(2**31) + 1
-_INBOX = "day INT, user_id BIGINT, item_id BIGINT, n_rows BIGINT"
+_INBOX = "day INT, user_id BIGINT, item_id BIGINT"
 _MODEL_TABLES = {
     "state": "side STRING, id BIGINT, features ARRAY<DOUBLE>, grad_sq_sum DOUBLE",
     "counts": "side STRING, id BIGINT, n_rows BIGINT",
 }
 
 
-def _sum_rows(counts: DataFrame, *keys: str) -> DataFrame:
-    return counts.groupBy(*keys).agg(F.expr("sum(n_rows) AS n_rows"))
-
-
 class OnlineTraining(StreamJob):
     """Takes one step per UTC date of ``arrived_at``, with every row of that date as a sample.
 
@@ -57,7 +52,7 @@ class OnlineTraining(StreamJob):
             rows = batch.where(HAS_BOTH_IDS).selectExpr(day, *PAIR)
             days = {row.day for row in rows.select("day").distinct().collect()}
             days = sorted(days.union(self._waiting_days()))
-            self._inbox.merge(count_rows(rows, "day", *PAIR), batch_id=batch_id, days=days)
+            self._inbox.merge(rows, batch_id=batch_id, days=days)
         self._train(self._waiting_days()[:-1])
 
     def flush(self) -> None:
@@ -90,15 +85,16 @@ class OnlineTraining(StreamJob):
         last = self._last_trained_day()
         return [day for day in self._inbox.progress().get("days", []) if day > last]
 
-    def _still_waiting(self, counts: DataFrame) -> DataFrame:
-        return _sum_rows(counts.where(f"day > {self._last_trained_day()}"), "day", *PAIR)
+    def _still_waiting(self, rows: DataFrame) -> DataFrame:
+        return rows.where(f"day > {self._last_trained_day()}")
 
     def _train(self, days: list[int]) -> None:
         if not days:
             return
-        settings, state, n_ids = self._settings, self._stored("state"), Counter(self._facts()["n_ids"])
+        settings, state = self._settings, self._stored("state")
         samples, newcomers = self._lay_out(days, state)
-        n_new = {(row.day, row.side): row.n_rows for row in count_rows(newcomers, "day", "side").collect()}
+        n_new = {(day, side): n for day, side, n in count_rows(newcomers, "day", "side").collect()}
+        n_ids = Counter(self._facts()["n_ids"])
         for n_done, day in enumerate(days, start=1):
             n_ids.update({side: n_new.get((day, side), 0) for side in ("user", "item")})
             state = state.unionByName(newcomers.where(f"day = {day}").drop("day"))
@@ -113,12 +109,9 @@ class OnlineTraining(StreamJob):
 
     def _lay_out(self, days: list[int], state: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Store, by day, the numbered samples and the starting vectors of the ids that are new."""
-        counts = settle(self._inbox.read().where(f"day BETWEEN {days[0]} AND {days[-1]}"))
-        runs = with_offset(counts, "n_before", ["day"], PAIR, "n_rows")
-        samples = repeat_rows(runs, "n_rows").selectExpr(
-            "day", "n_before + copy_no AS sample_id", *PAIR
-        )
-        first_days = by_side(counts, "day").groupBy("side", "id").agg(F.expr("min(day) AS day"))
+        rows = self._inbox.read().where(f"day BETWEEN {days[0]} AND {days[-1]}")
+        samples = with_position_of_copies(rows, "sample_id", ["day"], PAIR)
+        first_days = by_side(rows, "day").groupBy("side", "id").agg(F.expr("min(day) AS day"))
         unknown = first_days.join(state, ["side", "id"], "anti")
         newcomers = init_embeddings(unknown, self._settings.rank, self._settings.seed)
         with self._batches.replace() as version:
@@ -130,7 +123,12 @@ class OnlineTraining(StreamJob):
     def _save(self, state: DataFrame, samples: DataFrame, day: int, n_ids: Counter) -> DataFrame:
         """Commit the state, the counts and the date together, and return the stored state."""
         since_last_save = samples.where(f"day > {self._last_trained_day()} AND day <= {day}")
-        counts = self._stored("counts").union(by_side(since_last_save, "1L"))
+        counts = (
+            self._stored("counts")
+            .union(by_side(since_last_save, "1L"))
+            .groupBy("side", "id")
+            .agg(F.expr("sum(n_rows) AS n_rows"))
+        )
         with self._model.replace({"last_day": day, "n_ids": dict(n_ids)}) as version:
-            version.write("counts", _sum_rows(counts, "side", "id"))
+            version.write("counts", counts)
             return version.write("state", state)

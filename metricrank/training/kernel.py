@@ -120,7 +120,7 @@ def mine_terms(
     for samples in _coalesced(batches, _SAMPLES_PER_SUM):
         ids = samples["sample_id"].to_numpy()
         users = coordinate_rows(samples["features"], settings.rank)
-        positives = np.searchsorted(catalog.ids, samples["item_id"].to_numpy())
+        positives = catalog.find(samples["item_id"])
         chunks = (slice(first, first + chunk_size) for first in range(0, len(samples), chunk_size))
         found = [_hardest(ids[c], users[:, c], positives[c], catalog, settings, step) for c in chunks]
         n_impostors, negatives, p, q = (np.concatenate(part, axis=-1) for part in zip(*found))

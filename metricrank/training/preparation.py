@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricrank.operators.interactions import PAIR
+from metricrank.operators.skew import settle
 from metricrank.operators.splits import TRAIN_FRACTION, eval_entries, holdout_split
-from metricrank.operators.support import MIN_SUPPORT, filter_min_support, support_report
-from metricrank.sources.usage_text import read_interactions
-from metricrank.sources.versions import Version, VersionedFolder, read_published
+from metricrank.operators.support import MIN_SUPPORT, SupportFilter
+from metricrank.sources.usage_text import bad_lines, good_rows, read_usage_lines, storable_lines
+from metricrank.sources.versions import Version, VersionedFolder, publish
 
 _log = logging.getLogger(__name__)
 
@@ -91,16 +92,14 @@ def prepare_training_data(
     Bad lines are published in its sub-folder ``quarantine``. The report holds their number,
     ``n_bad``, and the figures of ``support_report``.
     """
-    quarantine = f"{folder}/quarantine"
     # The filter passes over its input several times, so the text is parsed once, up front.
-    parsed = VersionedFolder(spark, f"{folder}/parsed")
-    rows = parsed.publish(read_interactions(spark, input_dir, quarantine))
-    report = {
-        "n_bad": read_published(spark, quarantine).count(),
-        **support_report(rows, min_user, min_item).first().asDict(),
-    }
+    staging = VersionedFolder(spark, f"{folder}/parsed")
+    parsed = staging.publish(storable_lines(read_usage_lines(spark, input_dir)))
+    n_bad = publish(bad_lines(parsed), f"{folder}/quarantine").count()
+    support = SupportFilter(good_rows(parsed), min_user, min_item)
+    kept = settle(support.kept_rows())
+    report = {"n_bad": n_bad, **support.report(kept).first().asDict()}
     _log.info("read %s: %s", input_dir, report)
-    kept = filter_min_support(rows, min_user, min_item)
     split = StoredSplit.store(kept, folder, seed, train_fraction, report=report)
-    parsed.discard_own()
+    staging.discard_own()
     return split

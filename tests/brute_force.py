@@ -185,7 +185,7 @@ def fit_daily(pairs_by_day, settings):
     state = {}
     for day, pairs in sorted(pairs_by_day.items()):
         state = starting_state(pairs, settings) | state
-        samples = [(n, *pair) for n, pair in enumerate(sorted(pairs), start=1)]
+        samples = [(n, *pair) for n, pair in enumerate(sorted(pairs))]
         state = step(state, with_draws(samples, state, settings, day), settings)
     return state
 

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from metricrank.operators.numbering import first_places, with_offset
+from metricrank.operators.numbering import first_places, with_position, with_position_of_copies
 from metricrank.operators.skew import hot_key_test, lookup, measured_bytes, repeat_rows, salted_join
 from metricrank.runtime import small_table
 from tests.helpers import sorted_rows
@@ -74,24 +74,32 @@ def test_a_large_count_is_expanded_by_several_tasks(cramped):
 
 
 @pytest.mark.parametrize("by", [["key"], []])
-def test_offsets_equal_a_running_total(session, by):
+def test_positions_equal_a_running_count(session, by):
     rng = random.Random(1)
-    rows = [
-        (rng.choice([None, 1, 2, 2, 2, 3]), rng.choice([None, 0.5, 1.5]), n, rng.randrange(1, 5))
-        for n in range(900)
+    keys = [None, 1, 1, 2, 2, 2, 2, *range(10, 14)]
+    rows = [(rng.choice(keys), rng.choice([None, 0.5, 1.5]), n) for n in range(1100)]
+    counts, expected = Counter(), {}
+    for key, _, n in sorted(rows, key=lambda row: (row[1] or 9, row[2])):
+        expected[n] = counts[key if by else 0]
+        counts[key if by else 0] += 1
+    table = small_table(session, rows, "key INT, score DOUBLE, n INT")
+    numbered = with_position(table, "position", by, ["score", "n"])
+    assert sorted_rows(numbered.select("n", "position")) == sorted(expected.items())
+
+
+def test_copies_get_consecutive_positions(session):
+    values = {1: [3] * 500 + list(range(200)) * 2, 2: [5, 5, 4], None: [7] * 150}
+    rows = [(key, value) for key, own in values.items() for value in own]
+    table = small_table(session, rows, "key INT, value INT")
+    numbered = with_position_of_copies(table, "position", ["key"], ["value"])
+    assert sorted_rows(numbered) == [
+        (key, value, n) for key, own in values.items() for n, value in enumerate(sorted(own))
     ]
-    totals, expected = Counter(), {}
-    for key, _, n, weight in sorted(rows, key=lambda row: (row[1] or 9, row[2])):
-        expected[n] = totals[key if by else 0]
-        totals[key if by else 0] += weight
-    table = small_table(session, rows, "key INT, score DOUBLE, n INT, weight INT")
-    numbered = with_offset(table, "before", by, ["score", "n"], "weight")
-    assert sorted_rows(numbered.select("n", "before")) == sorted(expected.items())
 
 
 def test_one_huge_group_is_numbered_by_several_tasks(cramped):
     rows = cramped.range(4000, numPartitions=8).selectExpr("7 AS key", "id")
-    assert largest_task(with_offset(rows, "position", ["key"], ["id"])) < 2000
+    assert largest_task(with_position(rows, "position", ["key"], ["id"])) < 2000
 
 
 def test_first_places_are_limited_before_the_shuffle(spark):
