@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from metricrank.operators.interactions import pair_counts
+from metricrank.operators.splits import eval_sets
 from metricrank.operators.updates import rejected_updates, update_verdicts
 from metricrank.plans.common import (
     DIMS_SQL,
@@ -16,11 +17,13 @@ from metricrank.plans.common import (
     PARSED_LINES_SQL,
     STORED_SETS_SQL,
     VECTORS_SQL,
+    both_sides,
     id_sql,
     logged_rows,
     unpack_checkpoint,
     unpack_usage_files,
 )
+from metricrank.plans.preparation import BUILD_EVAL_SETS_SQL
 from metricrank.runtime import cut_lineage, run_folder
 from metricrank.sources import snapshots, text_checkpoint, usage_text
 from metricrank.sources.tables import STORED_RANK, read_factors, read_table
@@ -120,37 +123,66 @@ FROM (SELECT *, row_number() OVER (PARTITION BY block_no ORDER BY user_id) - 1 A
      {DIMS_SQL}"""
 
 
-def restore_text_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover each user's vector and sum from a stopped run's checkpoint, and log what is lost."""
+def write_text_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the logged rows in a text checkpoint's format, and count each pair as it reads back."""
+    path, rows = run_folder(spark, "text-rows"), logged_rows(spark, data_dir)
+    folder = text_checkpoint.write_text_checkpoint(spark, path, rows=rows)
+    return pair_counts(text_checkpoint.read_training_rows(spark, folder))
+
+
+WRITE_TEXT_TRAINING_ROWS_SQL = SNAPSHOT_INTERACTIONS_SQL
+
+
+def write_text_eval_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the evaluation sets in a text checkpoint's format, and return them as they read back."""
+    path, sets = run_folder(spark, "text-sets"), eval_sets(*both_sides(spark, data_dir))
+    folder = text_checkpoint.write_text_checkpoint(spark, path, sets=sets)
+    return text_checkpoint.read_eval_sets(spark, folder).drop("set_id")
+
+
+WRITE_TEXT_EVAL_SETS_SQL = BUILD_EVAL_SETS_SQL
+
+
+def _restore(spark: SparkSession, data_dir: str) -> text_checkpoint.RestoredCheckpoint:
     parts = (ROWS_FOLDER, VECTORS_FOLDER, SUMS_FOLDER)
     folder = unpack_checkpoint(spark, data_dir, run_folder(spark, "restore"), *parts)
-    restored = text_checkpoint.restore_text_checkpoint(spark, folder, STORED_RANK)
-    _log.warning("restored %s: %s", folder, restored.damage.first().asDict())
+    return text_checkpoint.restore_text_checkpoint(spark, folder, STORED_RANK)
+
+
+def restore_text_checkpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover each user's vector and sum from a stopped run's checkpoint, and log what is lost."""
+    restored = _restore(spark, data_dir)
+    _log.warning("restored a text checkpoint: %s", restored.damage.first().asDict())
     per_dim = restored.users.selectExpr("*", f"explode(sequence(0, {STORED_RANK - 1})) AS dim")
     return per_dim.selectExpr("user_id", "dim", "features[dim] AS value", "grad_sq_sum", "complete")
 
 
-RESTORE_TEXT_CHECKPOINT_SQL = rf"""WITH users AS (
+_SLOTS_SQL = rf"""training_rows AS (
+    SELECT {id_sql("fields[1]")} AS user_id
+    FROM (SELECT string_split(line, ',') AS fields FROM checkpoint_lines WHERE folder = 'Usage')
+    WHERE len(fields) = 2 AND user_id IS NOT NULL AND {id_sql("fields[2]")} IS NOT NULL),
+users AS (
     SELECT user_id, (user_id % 256 + 256) % 256 AS block_no,
            row_number() OVER (PARTITION BY block_no ORDER BY user_id) - 1 AS block_index
-    FROM (SELECT DISTINCT {id_sql("fields[1]")} AS user_id
-          FROM (SELECT string_split(line, ',') AS fields FROM checkpoint_lines
-                WHERE folder = 'Usage')
-          WHERE len(fields) = 2 AND {id_sql("fields[2]")} IS NOT NULL)
-    WHERE user_id IS NOT NULL),
+    FROM (SELECT DISTINCT user_id FROM training_rows)),
 parsed AS (
-    SELECT folder, {id_sql("fields[1]")} AS block_no, {id_sql("fields[2]")} AS block_index,
+    SELECT folder, line, {id_sql("fields[1]")} AS block_no, {id_sql("fields[2]")} AS block_index,
            list_transform(string_split(fields[3], ','), lambda x:
                CASE WHEN regexp_full_match(x, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
                          AND isfinite(try_cast(x AS DOUBLE))
                     THEN try_cast(x AS DOUBLE) END) AS numbers
-    FROM (SELECT DISTINCT folder, string_split(line, '|') AS fields FROM checkpoint_lines)
+    FROM (SELECT *, string_split(line, '|') AS fields FROM checkpoint_lines)
     WHERE len(fields) = 3),
+sound AS (
+    FROM parsed
+    WHERE block_no IS NOT NULL AND block_index IS NOT NULL AND list_count(numbers) = len(numbers)
+      AND len(numbers) = CASE folder WHEN 'userFactors' THEN 10 WHEN 'userGrads' THEN 1 END),
 slots AS (
-    SELECT folder, block_no, block_index, any_value(numbers) AS numbers FROM parsed
-    WHERE list_count(numbers) = len(numbers)
-      AND len(numbers) = CASE folder WHEN 'userFactors' THEN 10 WHEN 'userGrads' THEN 1 END
-    GROUP BY ALL HAVING count(*) = 1)
+    SELECT folder, block_no, block_index,
+           CASE WHEN count(DISTINCT line) = 1 THEN any_value(numbers) END AS numbers
+    FROM sound GROUP BY ALL)"""
+
+RESTORE_TEXT_CHECKPOINT_SQL = f"""WITH {_SLOTS_SQL}
 SELECT user_id, dim, v.numbers[dim + 1] AS value, g.numbers[1] AS grad_sq_sum,
        v.numbers IS NOT NULL AND g.numbers IS NOT NULL AS complete
 FROM users
@@ -158,6 +190,23 @@ LEFT JOIN (FROM slots WHERE folder = 'userFactors') v USING (block_no, block_ind
 LEFT JOIN (FROM slots WHERE folder = 'userGrads') g USING (block_no, block_index), {DIMS_SQL}"""
 
 
+def text_checkpoint_damage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of a stopped run's checkpoint is usable, to choose between restoring and retraining."""
+    return _restore(spark, data_dir).damage
+
+
+TEXT_CHECKPOINT_DAMAGE_SQL = f"""WITH {_SLOTS_SQL},
+per_slot AS (
+    SELECT block_no, block_index, count(numbers) AS n_parts, count(numbers) < count(*) AS conflicts
+    FROM slots GROUP BY ALL)
+SELECT count(user_id) AS n_users, count(user_id) FILTER (n_parts = 2) AS n_complete,
+       (SELECT count(*) FROM checkpoint_lines WHERE folder IN ('Usage', 'userFactors', 'userGrads'))
+       - (SELECT count(*) FROM training_rows) - (SELECT count(*) FROM sound) AS n_skipped_lines,
+       count(*) FILTER (conflicts) AS n_conflicting_slots,
+       count(*) FILTER (user_id IS NULL) AS n_slots_without_user
+FROM users FULL JOIN per_slot USING (block_no, block_index)"""
+
+
 def validate_factor_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict on every incoming vector update. The rejected ones are quarantined."""
     updates = read_table(spark, data_dir, "factor_updates")

@@ -23,7 +23,7 @@ _PRIME_4 = np.uint64(0x85EBCA77C2B2AE63)
 _PRIME_5 = np.uint64(0x27D4EB2F165667C5)
 _SPARK_HASH_SEED = 42
 
-_SLOTS_PER_CHUNK = 2**14
+_SLOTS_PER_CHUNK = 2**15
 _SAMPLES_PER_SUM = 2**17
 
 
