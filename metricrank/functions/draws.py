@@ -6,7 +6,7 @@ same on any cluster and in any input order.
 
 A training sample has numbered *slots*: slot 0 is its used item and slot ``n + 1`` is candidate
 ``n``. Each slot has numbered 64-bit *words*. Word 0 picks the candidate. Each later word is cut
-into four 16-bit lanes, which decide the dropout of four coordinates.
+into five 12-bit lanes, which decide the dropout of five coordinates.
 """
 
 from __future__ import annotations
@@ -14,8 +14,8 @@ from __future__ import annotations
 from metricrank.functions.vectors import array, double
 
 FRACTION_BITS = 52
-LANE_BITS = 16
-LANES_PER_WORD = 4
+LANE_BITS = 12
+LANES_PER_WORD = 5
 WORDS_PER_SLOT = 2**32
 
 
@@ -42,12 +42,12 @@ def normal(first_bits: str, second_bits: str, mean: float, deviation: float) ->
 
 
 def slot_word(seed: int, step: int, slot: str, word: int) -> str:
-    """One word of one slot of the sample that the ``sample_id`` column names."""
-    return f"xxhash64({seed}L, {step}L, bigint(sample_id), ({slot}) * {WORDS_PER_SLOT}L + {word})"
+    """One word of one slot of the sample that ``sample_id``, a number or a struct, names."""
+    return f"xxhash64({seed}L, {step}L, sample_id, ({slot}) * {WORDS_PER_SLOT}L + {word})"
 
 
 def lane_threshold(drop_rate: float) -> int:
-    """The lane value below which a coordinate is dropped."""
+    """The lane value below which a coordinate is dropped. It meets the rate to within 0.013%."""
     return round(drop_rate * 2**LANE_BITS)
 
 

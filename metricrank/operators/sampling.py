@@ -9,17 +9,35 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricrank.functions.draws import keyed_hash, pick, slot_word
 from metricrank.functions.vectors import array
 from metricrank.operators.interactions import PAIR, count_rows
 from metricrank.operators.numbering import with_position, with_position_of_copies
-from metricrank.operators.skew import lookup, row_bytes, salted_join, settle
+from metricrank.operators.skew import cut_into_runs, lookup, row_bytes, salted_join, settle
 from metricrank.runtime import cut_lineage, parallelism
 
 _LEAST_SAMPLES_PER_TASK = 20_000
+_LONGEST_RUN = 1024
+
+
+def _n_tasks(spark: SparkSession, n_samples: int) -> int:
+    return max(1, min(math.ceil(n_samples / _LEAST_SAMPLES_PER_TASK), parallelism(spark)))
+
+
+def pack_samples(samples: DataFrame, batch_size: int) -> DataFrame:
+    """Samples ``(step, user_id, item_id)`` as runs, which add ``first_copy`` and ``n_copies``.
+
+    A sample is then identified by its step, its pair and its number among the pair's copies. The
+    runs of a step, of about ``batch_size`` samples, are dealt to as many tasks as they keep busy.
+    """
+    spark = samples.sparkSession
+    runs = cut_into_runs(count_rows(samples, "step", *PAIR), "n_rows", _LONGEST_RUN)
+    per_step, n_partitions = _n_tasks(spark, batch_size), parallelism(spark)
+    task = f"bigint(step) * {per_step} + pmod(hash(user_id, item_id, first_copy), {per_step})"
+    return runs.repartitionById(n_partitions, F.expr(f"int(pmod({task}, {n_partitions}))"))
 
 
 def numbered_histories(rows: DataFrame) -> DataFrame:
@@ -74,23 +92,20 @@ class Strata:
         uniform position in their history. So heavy users are drawn no more often than light ones.
         """
         spark = self.users.sparkSession
-        batch_size = len(self.sizes) * n_samples
-        n_tasks = min(math.ceil(batch_size / _LEAST_SAMPLES_PER_TASK), parallelism(spark))
-        stratum_no = f"int(id DIV {n_samples} % {max(1, len(self.sizes))})"
+        n_strata_in_use = max(1, len(self.sizes))
+        n_draws = len(self.sizes) * n_samples * len(steps)
+        nth_stratum = f"int(id DIV {n_samples} % {n_strata_in_use})"
         identity = ("step", "stratum", "sample_no")
+        number = pick(keyed_hash(seed, "user", *identity), "n_users")
         seats = (
-            spark.range(0, batch_size * len(steps), numPartitions=max(1, n_tasks * len(steps)))
+            spark.range(0, n_draws, numPartitions=_n_tasks(spark, n_draws))
             .selectExpr(
-                f"int({steps.start} + id DIV {max(1, batch_size)}) AS step",
-                f"int({array(map(str, self.sizes))}[{stratum_no}]) AS stratum",
+                f"int({steps.start} + id DIV {n_strata_in_use * n_samples}) AS step",
+                f"int({array(map(str, self.sizes))}[{nth_stratum}]) AS stratum",
                 f"int(id % {n_samples}) AS sample_no",
-                f"bigint({array(map(str, self.sizes.values()))}[{stratum_no}]) AS n_users",
-            )
-            .selectExpr(
-                *identity,
-                f"{pick(keyed_hash(seed, 'user', *identity), 'n_users')} * {self.n_strata} + stratum"
-                " AS seat",
+                f"bigint({array(map(str, self.sizes.values()))}[{nth_stratum}]) AS n_users",
             )
+            .selectExpr(*identity, f"{number} * {self.n_strata} + stratum AS seat")
         )
         drawn = lookup(seats, self.users, ["seat"], table_bytes=self.n_users * row_bytes(3))
         position = pick(keyed_hash(seed, "row", *identity), "n_rows")

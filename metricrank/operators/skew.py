@@ -122,19 +122,30 @@ def lookup(
     return salted_join(rows, table, keys, how)
 
 
+def cut_into_runs(counted: DataFrame, count: str, length: int) -> DataFrame:
+    """Replace a row's ``count`` of copies by runs ``(first_copy, n_copies)`` of a bounded length."""
+    return (
+        counted.selectExpr("*", f"explode(sequence(1L, {count}, {length}L)) AS first_copy")
+        .selectExpr("*", f"least({length}L, {count} - first_copy + 1) AS n_copies")
+        .drop(count)
+    )
+
+
+def expand_runs(runs: DataFrame) -> DataFrame:
+    """One row for each copy of a run, with its number in ``copy_no``."""
+    each_copy = "explode(sequence(first_copy, first_copy + n_copies - 1)) AS copy_no"
+    return runs.selectExpr("* EXCEPT (first_copy, n_copies)", each_copy)
+
+
 def repeat_rows(counted: DataFrame, count: str, may_be_hot: bool = True) -> DataFrame:
     """Turn each row into ``count`` rows, numbered from 1 in ``copy_no``.
 
-    A large count is first cut into runs, which different tasks expand. That reads ``counted``
-    twice, and is skipped for a caller that has found no hot key.
+    The runs of a large count are expanded by different tasks. That reads ``counted`` twice, and is
+    skipped for a caller that has found no hot key.
     """
     spark = counted.sparkSession
-    run = group_rows(spark)
-    kept = [name for name in counted.columns if name != count]
-    runs = counted.selectExpr("*", f"explode(sequence(1L, {count}, {run}L)) AS _first")
+    runs = cut_into_runs(counted, count, group_rows(spark))
     if may_be_hot:
-        long_runs = runs.where(f"{count} > {run}").repartition(parallelism(spark), *kept, "_first")
-        runs = runs.where(f"{count} <= {run}").unionByName(long_runs)
-    return runs.selectExpr(
-        *kept, f"explode(sequence(_first, least(_first + {run - 1}, {count}))) AS copy_no"
-    )
+        later_runs = runs.where("first_copy > 1").repartition(parallelism(spark), *runs.columns)
+        runs = runs.where("first_copy = 1").union(later_runs)
+    return expand_runs(runs)

@@ -15,7 +15,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -52,7 +51,11 @@ class Tile(NamedTuple):
 
     def find(self, ids: pa.Array) -> np.ndarray:
         """The position of each id in the tile, or -1 if it is no member."""
-        return pc.index_in(ids, pa.array(self.ids)).fill_null(-1).to_numpy().astype(np.intp)
+        wanted = ids.to_numpy()
+        if not len(self.ids):
+            return np.full(len(wanted), -1)
+        positions = np.searchsorted(self.ids, wanted)
+        return np.where(self.ids.take(positions, mode="clip") == wanted, positions, -1)
 
 
 class _Block(NamedTuple):

@@ -12,7 +12,7 @@ from metricrank.factors import Factors
 from metricrank.functions.dates import utc_day
 from metricrank.operators.embeddings import init_embeddings
 from metricrank.operators.interactions import HAS_BOTH_IDS, PAIR, by_side, count_rows
-from metricrank.operators.numbering import with_position_of_copies
+from metricrank.operators.sampling import pack_samples
 from metricrank.runtime import cut_lineage, small_table
 from metricrank.search.tiles import Catalog
 from metricrank.settings import Settings
@@ -100,7 +100,7 @@ class OnlineTraining(StreamJob):
             state = state.unionByName(newcomers.where(f"day = {day}").drop("day"))
             factors = Factors.from_stacked(state, settings.rank)
             catalog = Catalog.of(factors, n_ids["item"])
-            own = samples.where(f"day = {day}")
+            own = samples.where(f"step = {day}")
             terms = drawn_terms(own, factors, catalog, n_ids["user"], settings, step=day)
             state = apply_terms(state, terms, settings)
             is_due = day == days[-1] or n_done % settings.checkpoint_interval == 0
@@ -108,24 +108,24 @@ class OnlineTraining(StreamJob):
         self._batches.discard_own()
 
     def _lay_out(self, days: list[int], state: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Store, by day, the numbered samples and the starting vectors of the ids that are new."""
+        """Store, by day, the samples and the starting vectors of the ids that are new."""
         rows = self._inbox.read().where(f"day BETWEEN {days[0]} AND {days[-1]}")
-        samples = with_position_of_copies(rows, "sample_id", ["day"], PAIR)
+        samples = pack_samples(rows.withColumnRenamed("day", "step"), rows.count() // len(days))
         first_days = by_side(rows, "day").groupBy("side", "id").agg(F.expr("min(day) AS day"))
         unknown = first_days.join(state, ["side", "id"], "anti")
         newcomers = init_embeddings(unknown, self._settings.rank, self._settings.seed)
         with self._batches.replace() as version:
             return (
-                version.write("samples", samples, partition_by="day"),
+                version.write("samples", samples, partition_by="step"),
                 version.write("newcomers", newcomers, partition_by="day"),
             )
 
     def _save(self, state: DataFrame, samples: DataFrame, day: int, n_ids: Counter) -> DataFrame:
         """Commit the state, the counts and the date together, and return the stored state."""
-        since_last_save = samples.where(f"day > {self._last_trained_day()} AND day <= {day}")
+        since_last_save = samples.where(f"step > {self._last_trained_day()} AND step <= {day}")
         counts = (
             self._stored("counts")
-            .union(by_side(since_last_save, "1L"))
+            .union(by_side(since_last_save, "n_copies"))
             .groupBy("side", "id")
             .agg(F.expr("sum(n_rows) AS n_rows"))
         )

@@ -11,7 +11,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-from metricrank.functions.draws import FRACTION_BITS, LANES_PER_WORD, WORDS_PER_SLOT, lane_threshold
+from metricrank.functions.draws import (
+    FRACTION_BITS,
+    LANE_BITS,
+    LANES_PER_WORD,
+    WORDS_PER_SLOT,
+    lane_threshold,
+)
 from metricrank.search.kernels import Batches, Tile, coordinate_rows
 from metricrank.settings import Settings
 
@@ -24,16 +30,18 @@ _PRIME_5 = np.uint64(0x27D4EB2F165667C5)
 _SPARK_HASH_SEED = 42
 
 _SLOTS_PER_CHUNK = 2**15
-_SAMPLES_PER_SUM = 2**17
 
 
 def _rotate(bits: np.ndarray, by: int) -> np.ndarray:
     return (bits << by) | (bits >> (64 - by))
 
 
-def xxhash64(*keys: int | np.ndarray) -> np.ndarray:
-    """Spark's ``xxhash64`` of BIGINT arguments, as unsigned bits. The arguments broadcast."""
-    bits = np.array([_SPARK_HASH_SEED], dtype=np.uint64)
+def xxhash64(*keys: int | np.ndarray, prefix: int | np.ndarray = _SPARK_HASH_SEED) -> np.ndarray:
+    """Spark's ``xxhash64`` of BIGINT arguments, as unsigned bits. The arguments broadcast.
+
+    ``prefix`` is the hash of any arguments that come before these.
+    """
+    bits = np.array(prefix, dtype=np.uint64, ndmin=1)
     for key in keys:
         mixed = _rotate(np.array(key, np.int64, ndmin=1).view(np.uint64) * _PRIME_2, 31) * _PRIME_1
         # Rotating both operands before they broadcast spares the work on the large result.
@@ -50,44 +58,50 @@ def xxhash64(*keys: int | np.ndarray) -> np.ndarray:
 
 
 def _hardest(
-    sample_ids: np.ndarray,
-    users: np.ndarray,
-    positives: np.ndarray,
-    catalog: Tile,
-    settings: Settings,
-    step: int,
+    hashes: np.ndarray, users: np.ndarray, positives: np.ndarray, catalog: Tile, settings: Settings
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Per sample: the number of impostors, the position of the hardest, and ``p`` and ``q``.
 
-    Arrays have one row per slot and one column per sample.
+    The last two axes of the arrays in here are the slots and the samples.
     """
-    n_slots, n_samples = settings.n_candidates + 1, len(sample_ids)
     n_words = 1 + -(-settings.rank // LANES_PER_WORD)
-    numbers = np.arange(n_words)[:, None] + np.arange(n_slots) * WORDS_PER_SLOT
-    words = xxhash64(settings.seed, step, sample_ids, numbers[:, :, None])
+    numbers = np.arange(n_words)[:, None] + np.arange(settings.n_candidates + 1) * WORDS_PER_SLOT
+    words = xxhash64(numbers[:, :, None], prefix=hashes)
 
     fractions = (words[0] >> (64 - FRACTION_BITS)).view(np.int64) + 0.5
-    items = (fractions * (2.0**-FRACTION_BITS * len(catalog.ids))).astype(np.int64)
+    items = (fractions * (2.0**-FRACTION_BITS * len(catalog.ids))).astype(np.intp)
     items[0] = positives
-    kept = words[1:].view("<u2") >= lane_threshold(settings.drop_rate)
 
-    gaps = np.empty((settings.rank, n_slots, n_samples))
-    distances, squares = np.zeros(items.shape), np.empty(items.shape)
+    gaps = np.empty((settings.rank, *items.shape))
+    distances, threshold = np.zeros(items.shape), lane_threshold(settings.drop_rate)
     for dim, gap in enumerate(gaps):
-        word, lane = divmod(dim, LANES_PER_WORD)
+        bits, shift = words[1 + dim // LANES_PER_WORD], dim % LANES_PER_WORD * LANE_BITS
         catalog.coordinates[dim].take(items, out=gap, mode="wrap")
         np.subtract(users[dim], gap, out=gap)
-        gap *= kept[word, :, lane::LANES_PER_WORD]
-        distances += np.square(gap, out=squares)
+        gap *= (bits & ((2**LANE_BITS - 1) << shift)) >= (threshold << shift)
+        distances += np.square(gap)
 
     violations = settings.margin + distances[0] - distances
-    is_impostor = (violations >= 0) & (items != positives)
-    slots, samples = np.where(is_impostor, violations, -1.0).argmax(axis=0), np.arange(n_samples)
-    return is_impostor.sum(axis=0), items[slots, samples], gaps[:, 0].copy(), gaps[:, slots, samples]
+    violations[items == positives] = -1.0
+    slots, samples = violations.argmax(axis=0), np.arange(len(positives))
+    n_impostors = (violations >= 0).sum(axis=0)
+    return n_impostors, items[slots, samples], gaps[:, 0], gaps[:, slots, samples]
+
 
+def _chunks_of_samples(runs: pa.RecordBatch, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For ``size`` samples at a time: the row of their run, and their copy number."""
+    n_copies = runs["n_copies"].to_numpy()
+    starts, total = np.cumsum(n_copies) - n_copies, n_copies.sum()
+    shifts = runs["first_copy"].to_numpy() - starts
+    for first in range(0, total, size):
+        samples = np.arange(first, min(first + size, total))
+        rows = np.searchsorted(starts, samples, "right") - 1
+        yield rows, samples + shifts[rows]
 
-def _sum_by(groups: np.ndarray, vectors: np.ndarray, n_groups: int) -> np.ndarray:
-    return np.array([np.bincount(groups, row, n_groups) for row in vectors], dtype=np.float64)
+
+def _add_columns(sums: np.ndarray, columns: np.ndarray, vectors: np.ndarray) -> None:
+    cells = np.arange(len(sums))[:, None] * sums.shape[1] + columns
+    np.add.at(sums.reshape(-1), cells.ravel(), vectors.ravel())
 
 
 def _terms(side: str, ids: np.ndarray, gradients: np.ndarray) -> pa.RecordBatch:
@@ -96,42 +110,33 @@ def _terms(side: str, ids: np.ndarray, gradients: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"side": pa.repeat(side, len(ids)), "id": ids, "gradient": lists})
 
 
-def _coalesced(batches: Batches, n_rows: int) -> Iterator[pa.RecordBatch]:
-    pending = []
-    for batch in batches:
-        pending.append(batch)
-        if sum(map(len, pending)) >= n_rows:
-            yield pa.concat_batches(pending)
-            pending = []
-    if any(map(len, pending)):
-        yield pa.concat_batches(pending)
-
-
 def mine_terms(
     batches: Batches, catalog: Tile, settings: Settings, step: int, grid: float
 ) -> Batches:
-    """Partial sums ``(side, id, gradient)`` for samples ``(sample_id, user_id, item_id, features)``.
+    """Partial sums ``(side, id, gradient)`` for runs of samples with their user's ``features``.
 
     Every sample's item must be in the catalogue.
     """
-    n_items = len(catalog.ids)
+    n_items, seed = len(catalog.ids), settings.seed
     item_sums, has_term = np.zeros((settings.rank, n_items)), np.zeros(n_items, dtype=bool)
     chunk_size = max(1, _SLOTS_PER_CHUNK // (settings.n_candidates + 1))
-    for samples in _coalesced(batches, _SAMPLES_PER_SUM):
-        ids = samples["sample_id"].to_numpy()
-        users = coordinate_rows(samples["features"], settings.rank)
-        positives = catalog.find(samples["item_id"])
-        chunks = (slice(first, first + chunk_size) for first in range(0, len(samples), chunk_size))
-        found = [_hardest(ids[c], users[:, c], positives[c], catalog, settings, step) for c in chunks]
-        n_impostors, negatives, p, q = (np.concatenate(part, axis=-1) for part in zip(*found))
-
-        active = np.flatnonzero(n_impostors)
-        weights = np.log2(n_items * n_impostors[active] // settings.n_candidates + 3)
-        pull, push = (np.rint(gap.take(active, 1) * (2 * weights / grid)) * grid for gap in (p, q))
-        positives, negatives = positives[active], negatives[active]
-        item_sums += _sum_by(negatives, push, n_items) - _sum_by(positives, pull, n_items)
-        has_term[positives] = has_term[negatives] = True
-        owners = samples["user_id"].take(active).dictionary_encode()
-        user_ids, groups = owners.dictionary.to_numpy(), owners.indices.to_numpy().astype(np.intp)
-        yield _terms("user", user_ids, _sum_by(groups, pull - push, len(user_ids)))
+    for runs in batches:
+        user_ids, item_ids = runs["user_id"].to_numpy(), runs["item_id"].to_numpy()
+        users = coordinate_rows(runs["features"], settings.rank)
+        used, pair_hashes = catalog.find(runs["item_id"]), xxhash64(seed, step, user_ids, item_ids)
+        distinct_users, user_columns = np.unique(user_ids, return_inverse=True)
+        user_sums = np.zeros((settings.rank, len(distinct_users)))
+        for rows, copies in _chunks_of_samples(runs, chunk_size):
+            hashes, positives = xxhash64(copies, prefix=pair_hashes[rows]), used[rows]
+            n_impostors, negatives, p, q = _hardest(
+                hashes, users.take(rows, axis=1), positives, catalog, settings
+            )
+            learns = n_impostors > 0
+            weights = learns * np.log2(n_items * n_impostors // settings.n_candidates + 3)
+            pull, push = (np.rint(gap * (2 * weights / grid)) * grid for gap in (p, q))
+            _add_columns(user_sums, user_columns[rows], pull - push)
+            _add_columns(item_sums, positives, -pull)
+            _add_columns(item_sums, negatives, push)
+            has_term[positives[learns]] = has_term[negatives[learns]] = True
+        yield _terms("user", distinct_users, user_sums)
     yield _terms("item", catalog.ids[has_term], item_sums[:, has_term])

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from metricrank.factors import Factors
 from metricrank.functions.draws import dropped_positions
 from metricrank.operators.adagrad import adagrad_update
-from metricrank.operators.interactions import item_catalog
+from metricrank.operators.interactions import PAIR, item_catalog
 from metricrank.operators.sampling import sample_negatives
-from metricrank.operators.skew import lookup, row_bytes
+from metricrank.operators.skew import expand_runs, lookup, row_bytes
 from metricrank.operators.triplets import (
     gradient_terms,
     hardest_negatives,
@@ -42,14 +42,14 @@ def logged_terms(
 
 
 def drawn_terms(
-    samples: DataFrame,
+    runs: DataFrame,
     factors: Factors,
     catalog: Catalog,
     n_users: int,
     settings: Settings,
     step: int,
 ) -> DataFrame:
-    """The gradient terms of samples ``(sample_id, user_id, item_id)``, with fresh draws.
+    """The gradient terms of one step of ``pack_samples``, with fresh candidates and dropout.
 
     If the catalogue is broadcast, each task draws and judges its own candidates. Otherwise they
     become rows and are joined to the item vectors. Both ways give the same terms. These lie on a
@@ -57,11 +57,11 @@ def drawn_terms(
     """
     rank, seed = settings.rank, settings.seed
     grid = 2.0 ** (math.floor(math.log2(min(1.0, settings.max_sq_norm)) / 2) - _GRID_BITS)
-    samples = samples.select("sample_id", "user_id", "item_id")
+    runs = runs.select(*PAIR, "first_copy", "n_copies")
     if catalog.is_shared:
         users = factors.users.select("user_id", "features")
         return catalog.scan(
-            lookup(samples, users, ["user_id"], table_bytes=n_users * row_bytes(rank + 1)),
+            lookup(runs, users, ["user_id"], table_bytes=n_users * row_bytes(rank + 1)),
             partial(mine_terms, settings=settings, step=step, grid=grid),
             "side STRING, id BIGINT, gradient ARRAY<DOUBLE>",
         )
@@ -70,6 +70,7 @@ def drawn_terms(
         dropped = dropped_positions(seed, step, slot, rank, settings.drop_rate)
         return rows.selectExpr("*", f"{dropped} AS dropped")
 
+    samples = expand_runs(runs).selectExpr("struct(user_id, item_id, copy_no) AS sample_id", *PAIR)
     indexed, n_items = item_catalog(factors.items)
     candidates = sample_negatives(samples, indexed, n_items, settings.n_candidates, seed, step)
     samples, candidates = with_dropout(samples, "0"), with_dropout(candidates, "draw_no + 1")

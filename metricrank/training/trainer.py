@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from metricrank.factors import Factors
 from metricrank.operators.embeddings import init_embeddings
 from metricrank.operators.interactions import PAIR
-from metricrank.operators.sampling import Strata, numbered_histories
+from metricrank.operators.sampling import Strata, numbered_histories, pack_samples
 from metricrank.operators.skew import lookup, row_bytes
 from metricrank.runtime import cut_lineage
 from metricrank.search.tiles import Catalog
@@ -68,16 +68,15 @@ class TrainingSet:
         return self.user_ids().union(items)
 
     def batches(self, settings: Settings, steps: range) -> DataFrame:
-        """``(step, sample_id, user_id, item_id)``: the samples of some steps.
+        """The samples of some steps, as from ``pack_samples``.
 
         They do not depend on the model, so one pass over the rows serves a whole epoch.
         """
         n_samples = settings.stratum_samples(self.strata.n_users)
         draws = self.strata.draw(n_samples, settings.seed, steps)
         size = self.strata.n_rows * row_bytes(3)
-        return lookup(draws, self.histories, ["user_id", "position"], table_bytes=size).selectExpr(
-            "step", f"stratum * {n_samples}L + sample_no AS sample_id", *PAIR
-        )
+        samples = lookup(draws, self.histories, ["user_id", "position"], table_bytes=size)
+        return pack_samples(samples, len(self.strata.sizes) * n_samples)
 
 
 class _Run:

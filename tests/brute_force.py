@@ -137,30 +137,28 @@ def starting_state(pairs, settings):
     return {key: (np.array([coordinate(*key, d) for d in range(settings.rank)]), 0.0) for key in ids}
 
 
-def with_draws(samples, state, settings, step_no):
-    """A batch for ``step`` from ``(sample_id, user, item)``."""
+def with_draws(pairs, state, settings, step_no):
+    """A batch for ``step``, with one sample per pair."""
     catalog = sorted(key for side, key in state if side == "item")
 
-    def dropped(sample_id, slot):
+    def dropped(sample, slot):
         def lane(dim):
-            word = spark_hash(settings.seed, step_no, sample_id, slot * 2**32 + 1 + dim // 4)
-            return word >> 16 * (dim % 4) & 0xFFFF
+            word = spark_hash(settings.seed, step_no, *sample, slot * 2**32 + 1 + dim // 5)
+            return word >> 12 * (dim % 5) & 0xFFF
 
-        return [d for d in range(settings.rank) if lane(d) < round(settings.drop_rate * 2**16)]
+        return [d for d in range(settings.rank) if lane(d) < round(settings.drop_rate * 2**12)]
 
-    def candidate(sample_id, slot):
-        share = uniform(settings.seed, step_no, sample_id, slot * 2**32)
-        return catalog[int(share * len(catalog))], dropped(sample_id, slot)
+    def candidate(sample, slot):
+        share = uniform(settings.seed, step_no, *sample, slot * 2**32)
+        return catalog[int(share * len(catalog))], dropped(sample, slot)
 
     slots = range(1, settings.n_candidates + 1)
-    return [
-        (user, item, dropped(n, 0), [candidate(n, slot) for slot in slots])
-        for n, user, item in samples
-    ]
+    samples = [(*pair, n + 1) for pair, total in Counter(pairs).items() for n in range(total)]
+    return [(*s[:2], dropped(s, 0), [candidate(s, slot) for slot in slots]) for s in samples]
 
 
 def sample_positives(pairs, settings, step_no):
-    """``(sample_id, user, item)`` of one batch."""
+    """``(stratum, sample_no, user, item)`` of one batch."""
     histories = items_by_user(sorted(pairs))
     n_samples = settings.stratum_samples(len(histories))
     samples = []
@@ -169,15 +167,15 @@ def sample_positives(pairs, settings, step_no):
             user = users[int(uniform(settings.seed, "user", step_no, stratum, n) * len(users))]
             share = uniform(settings.seed, "row", step_no, stratum, n)
             item = histories[user][int(share * len(histories[user]))]
-            samples.append((stratum * n_samples + n, user, item))
+            samples.append((stratum, n, user, item))
     return samples
 
 
 def fit(pairs, settings, start=None, frozen_side=None):
     state = starting_state(pairs, settings) | (start or {})
     for step_no in range(settings.epochs * settings.batches_per_epoch):
-        batch = with_draws(sample_positives(pairs, settings, step_no), state, settings, step_no)
-        state = step(state, batch, settings, frozen_side)
+        drawn = [sample[2:] for sample in sample_positives(pairs, settings, step_no)]
+        state = step(state, with_draws(drawn, state, settings, step_no), settings, frozen_side)
     return state
 
 
@@ -185,8 +183,7 @@ def fit_daily(pairs_by_day, settings):
     state = {}
     for day, pairs in sorted(pairs_by_day.items()):
         state = starting_state(pairs, settings) | state
-        samples = [(n, *pair) for n, pair in enumerate(sorted(pairs))]
-        state = step(state, with_draws(samples, state, settings, day), settings)
+        state = step(state, with_draws(pairs, state, settings, day), settings)
     return state
 
 
