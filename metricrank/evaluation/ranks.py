@@ -17,20 +17,14 @@ from pyspark.sql import functions as F
 
 from metricrank.factors import Factors
 from metricrank.functions.draws import keyed_hash, pick
-from metricrank.functions.vectors import squared_distance
-from metricrank.operators.numbering import with_position
-from metricrank.operators.skew import lookup, row_bytes, salted_join, settle
-from metricrank.runtime import cut_lineage
+from metricrank.operators.numbering import number_table
+from metricrank.operators.skew import settle
 from metricrank.search import kernels
 from metricrank.search.exact import RIVAL_COLUMNS
-from metricrank.search.tiles import (
-    Catalog,
-    Tiles,
-    columns_ddl,
-    gather_probes,
-    tile_capacity,
-    user_queries,
-)
+from metricrank.search.tiles import Catalog, Tiles, columns_ddl, gather_probes, tile_capacity
+
+_TARGET = "struct(id, bigint(n_held_out) AS n_rows)"
+_TARGET_WITH_VECTOR = "struct(id, bigint(n_held_out) AS n_rows, features)"
 
 
 def heldout_ranks(
@@ -47,17 +41,15 @@ def heldout_ranks(
     With ``rank_seen``, a held-out pair is ranked even if it is seen too.
     """
     catalog = catalog or Catalog.of(factors)
-    pairs = entries.selectExpr(f"{key} AS key", "bigint(item_id) AS id", "n_seen", "n_held_out")
-    queries = factors.users.selectExpr(f"{key} AS key", "features")
+    queries, pairs = _keyed(entries, factors, key)
     if catalog.is_shared:
-        probes = _probes_with_own_targets(queries, pairs, catalog)
+        probes = _whole_probes(queries, pairs, catalog, with_vectors=False)
         counted = _count_rivals(catalog, probes, skip_excluded=not rank_seen)
     else:
         pairs = settle(pairs)
-        targets = _measured_targets(queries, pairs, catalog, rank_seen)
-        probes = catalog.probes(queries, pairs.select("key", "id")).join(targets, "key")
+        probes = catalog.probes(queries, pairs.select("key", "id"))
         counted = (
-            _count_rivals(catalog, probes)
+            _count_rivals(catalog, probes.join(_target_lists(pairs, catalog, rank_seen), "key"))
             .groupBy("key", "id", "n_rows", "distance")
             .agg(F.expr("sum(n_rivals) AS n_rivals"), F.expr("min(nearest) AS nearest"))
         )
@@ -73,25 +65,26 @@ def sampled_heldout_ranks(
     The rivals in it are scaled up to the whole catalogue, so the cost per user does not grow
     with the catalogue, and a true rank of 0 stays 0.
     """
-    n_items = factors.items.count()
-    n_panels = max(1, math.ceil(n_items / n_drawn))
     shuffled = factors.items.selectExpr(
         "bigint(item_id) AS id", "features", f"{keyed_hash(seed, 'deal', 'item_id')} AS draw"
     )
-    dealt = with_position(shuffled, "position", by=[], order=["draw", "id"])
-    members = cut_lineage(dealt.selectExpr(f"position % {n_panels} AS tile", "id", "features"))
-    panels = Tiles(members, factors.rank, n_items)
+    deck, n_items = number_table(shuffled, "position", ["draw", "id"])
+    n_panels = max(1, math.ceil(n_items / n_drawn))
+    panels = Tiles(deck.selectExpr("*", f"position % {n_panels} AS tile"), factors.rank, n_items)
 
     own_panel = pick(keyed_hash(seed, "panel", "key"), n_panels)
-    queries = user_queries(factors.users)
-    pairs = settle(
-        entries.selectExpr("user_id AS key", "bigint(item_id) AS id", "n_seen", "n_held_out")
-    )
-    probes = gather_probes(
-        queries.selectExpr("*", f"{own_panel} AS tile"),
-        panels.locate(pairs.select("key", "id")).where(f"tile = {own_panel}"),
-    )
-    counted = _count_rivals(panels, probes.join(_measured_targets(queries, pairs, panels), "key"))
+    queries, pairs = _keyed(entries, factors, "user_id")
+    if panels.is_shared:
+        probes = _whole_probes(queries, pairs, panels, with_vectors=True)
+        probes = probes.withColumn("tile", F.expr(own_panel))
+        counted = _count_rivals(panels, probes, skip_excluded=True)
+    else:
+        pairs = settle(pairs)
+        probes = gather_probes(
+            queries.selectExpr("*", f"{own_panel} AS tile"),
+            panels.locate(pairs.select("key", "id")).where(f"tile = {own_panel}"),
+        )
+        counted = _count_rivals(panels, probes.join(_target_lists(pairs, panels), "key"))
     panel_size = f"({n_items + n_panels - 1} - {own_panel}) DIV {n_panels}"
     return counted.selectExpr(
         "key AS user_id",
@@ -100,16 +93,28 @@ def sampled_heldout_ranks(
     )
 
 
+def _keyed(entries: DataFrame, factors: Factors, key: str) -> tuple[DataFrame, DataFrame]:
+    return (
+        factors.users.selectExpr(f"{key} AS key", "features"),
+        entries.selectExpr(f"{key} AS key", "bigint(item_id) AS id", "n_seen", "n_held_out"),
+    )
+
+
 def _count_rivals(tiles: Tiles, probes: DataFrame, skip_excluded: bool = False) -> DataFrame:
     kernel = partial(kernels.count_rivals, skip_excluded=skip_excluded)
     return tiles.scan(probes, kernel, f"{columns_ddl(probes, 'key')}, {RIVAL_COLUMNS}")
 
 
-def _probes_with_own_targets(queries: DataFrame, pairs: DataFrame, catalog: Catalog) -> DataFrame:
-    """Probes that exclude their seen items, for one tile in which the kernel finds the targets."""
-    target = "struct(id, bigint(n_held_out) AS n_rows)"
+def _whole_probes(
+    queries: DataFrame, pairs: DataFrame, shared: Tiles, with_vectors: bool
+) -> DataFrame:
+    """One probe per key, which excludes its seen items and lists its targets, in one shuffle.
+
+    Both lists hold distinct items of a catalogue that was small enough to broadcast.
+    """
+    target = _TARGET_WITH_VECTOR if with_vectors else _TARGET
     # An item without a vector is not listed, but its row still shows that the user saw something.
-    located = catalog.locate(pairs, "left").selectExpr(
+    located = shared.locate(pairs, "left", with_vectors).selectExpr(
         "key",
         "0L AS tile",
         "n_seen",
@@ -125,26 +130,19 @@ def _probes_with_own_targets(queries: DataFrame, pairs: DataFrame, catalog: Cata
     return probes.where("has_seen AND size(targets) > 0").drop("has_seen")
 
 
-def _measured_targets(
-    queries: DataFrame, pairs: DataFrame, tiles: Tiles, rank_seen: bool = False
-) -> DataFrame:
-    """``(key, targets)`` with the distances worked out, for ranking against any tile.
+def _target_lists(pairs: DataFrame, tiles: Tiles, rank_seen: bool = False) -> DataFrame:
+    """``(key, targets)`` with the targets' vectors, for ranking against any tile.
 
     A key's targets are hashed into pieces, so that no list is larger than a tile may be.
     """
     seen, targets = pairs.where("n_seen > 0"), pairs.where("n_held_out > 0")
     if not rank_seen:
         targets = settle(targets.join(seen.select("key", "id").distinct(), ["key", "id"], "anti"))
-    ranked = queries.join(seen.select("key").distinct(), "key", "semi")
-    targets = salted_join(targets, ranked, ["key"])
-    items = tiles.members.selectExpr("id", "features AS item_vector")
-    targets = lookup(targets, items, ["id"], table_bytes=tiles.size * row_bytes(tiles.rank + 1))
-    distance = squared_distance("features", "item_vector", tiles.rank)
-    target = f"struct(id, bigint(n_held_out) AS n_rows, {distance} AS distance)"
-    n_pieces = max(1, math.ceil(tiles.size / tile_capacity(pairs, tiles.rank)))
+    n_pieces = math.ceil(tiles.size / tile_capacity(pairs, tiles.rank))
     return (
-        targets.selectExpr("key", f"pmod(xxhash64(id), {n_pieces}) AS piece", f"{target} AS target")
-        .groupBy("key", "piece")
-        .agg(F.expr("collect_list(target) AS targets"))
-        .drop("piece")
+        tiles.locate(targets, with_vectors=True)
+        .groupBy("key", F.expr(f"pmod(xxhash64(id), {n_pieces})"))
+        .agg(F.expr(f"collect_list({_TARGET_WITH_VECTOR}) AS targets"))
+        .select("key", "targets")
+        .join(seen.select("key").distinct(), "key", "semi")
     )

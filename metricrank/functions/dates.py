@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 MICROS_PER_HOUR = 3_600_000_000
-_MICROS_PER_DAY = 24 * MICROS_PER_HOUR
+MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 
 def utc_day(timestamp: str) -> str:
     """The number of days from 1970-01-01 to a timestamp's UTC date."""
     micros = f"unix_micros({timestamp})"
-    return f"int(({micros} - pmod({micros}, {_MICROS_PER_DAY})) DIV {_MICROS_PER_DAY})"
+    return f"int(({micros} - pmod({micros}, {MICROS_PER_DAY})) DIV {MICROS_PER_DAY})"
 
 
 def utc_date(timestamp: str) -> str:
@@ -17,6 +17,6 @@ def utc_date(timestamp: str) -> str:
     return f"date_from_unix_date({utc_day(timestamp)})"
 
 
-def utc_week(timestamp: str) -> str:
-    """The Monday that starts a timestamp's UTC calendar week."""
-    return f"trunc({utc_date(timestamp)}, 'WEEK')"
+def utc_monday(timestamp: str) -> str:
+    """The ``utc_day`` of the Monday that starts a timestamp's week. Day 0 was a Thursday."""
+    return f"({utc_day(timestamp)} - pmod({utc_day(timestamp)} + 3, 7))"

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricrank.operators.numbering import with_position
-from metricrank.runtime import cut_lineage
+from metricrank.operators.numbering import number_table
 
 PAIR = ["user_id", "item_id"]
 HAS_BOTH_IDS = "user_id IS NOT NULL AND item_id IS NOT NULL"
@@ -58,8 +57,7 @@ def user_histories(rows: DataFrame) -> DataFrame:
 
 def item_catalog(rows: DataFrame) -> tuple[DataFrame, int]:
     """The distinct items as ``(item_id, item_idx)``, numbered from 0 by id, and their number."""
-    items = cut_lineage(rows.select("item_id").distinct())
-    return with_position(items, "item_idx", by=[], order=["item_id"]), items.count()
+    return number_table(rows.select("item_id").distinct(), "item_idx", ["item_id"])
 
 
 def approx_item_reach(rows: DataFrame, sketch_bits: int = 14) -> DataFrame:

@@ -1,30 +1,51 @@
-"""Positions and running totals within groups of any size.
+"""Positions within groups of any size.
 
-Ordinary groups are numbered by a window. Only the rows of hot groups take a longer way, on which
-no task sees a whole group.
+Ordinary groups are numbered by a window. Whole tables and hot groups are sorted into ranges
+instead, so that no task sees all of their rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricrank.operators.skew import hot_key_test, repeat_rows
+from metricrank.functions.vectors import array
+from metricrank.operators.skew import hot_key_test, reads_little, repeat_rows
 from metricrank.runtime import cut_lineage, parallelism
 
+# monotonically_increasing_id is the partition's number times this, plus the row's number in it.
+_IDS_PER_PARTITION = 2**33
 
-def with_position(rows: DataFrame, name: str, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add each row's position in its group, from 0. An empty ``by`` numbers the whole table.
 
-    The ``order`` columns ascend with nulls last, and must tell the rows of a group apart.
+def number_table(rows: DataFrame, name: str, order: Sequence[str]) -> tuple[DataFrame, int]:
+    """The rows with their position in the whole table, from 0, and the number of rows.
+
+    The ``order`` columns ascend with nulls last, and must tell all rows apart.
     """
+    spark = rows.sparkSession
+    n_ranges = spark.sparkContext.defaultParallelism if reads_little(rows) else parallelism(spark)
+    ascending = [F.asc_nulls_last(column) for column in order]
+    # Range bounds are sampled, so the sizes and the result must come from one stored assignment.
+    ranged = cut_lineage(
+        rows.repartitionByRange(n_ranges, *ascending)
+        .sortWithinPartitions(*ascending)
+        .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id")
+    )
+    sizes = dict(ranged.groupBy("_range").count().collect())
+    *starts, total = accumulate((sizes.get(n, 0) for n in range(n_ranges)), initial=0)
+    position = f"{array(f'{start}L' for start in starts)}[_range] + _id % {_IDS_PER_PARTITION}"
+    return ranged.selectExpr(*rows.columns, f"{position} AS {name}"), total
 
-    def number_hot(hot: DataFrame) -> DataFrame:
-        return _total_by_ranges(hot, name, by, order, weight="1")
 
-    return _number(rows, name, by, order, number_hot) if by else number_hot(rows)
+def with_position(rows: DataFrame, name: str, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's position in its group, from 0.
+
+    The ``order`` columns ascend with nulls last, and must tell the rows of a group apart.
+    """
+    return _number(rows, name, by, order, lambda hot: _number_hot_groups(hot, name, by, order))
 
 
 def with_position_of_copies(
@@ -33,10 +54,8 @@ def with_position_of_copies(
     """As ``with_position``, for rows that repeat and have no other columns than those named."""
 
     def number_hot(hot: DataFrame) -> DataFrame:
-        counted = cut_lineage(hot.groupBy(*by, *order).agg(F.expr("count(*) AS _copies")))
-        runs = _total_by_ranges(counted, "_before", by, order, weight="_copies")
-        copies = repeat_rows(cut_lineage(runs), "_copies")
-        return copies.selectExpr(*rows.columns, f"_before + copy_no - 1 AS {name}")
+        copies = repeat_rows(cut_lineage(hot.groupBy(*by, *order).count()), "count")
+        return _number_hot_groups(copies, name, by, [*order, "copy_no"]).drop("copy_no")
 
     return _number(rows, name, by, order, number_hot)
 
@@ -46,16 +65,12 @@ def first_places(rows: DataFrame, by: Sequence[str], order: Sequence[str], k: in
 
     Spark applies the limit in every task before the shuffle, so a hot group stays small.
     """
-    window = f"PARTITION BY {', '.join(by)} ORDER BY {', '.join(order)}"
-    return rows.selectExpr("*", f"row_number() OVER ({window}) AS place").where(f"place <= {k}")
-
+    return rows.selectExpr("*", f"{_row_number(by, order)} AS place").where(f"place <= {k}")
 
-def _window(by: Sequence[str], order: Sequence[str]) -> str:
-    return f"PARTITION BY {', '.join(by)} ORDER BY {', '.join(f'{c} NULLS LAST' for c in order)}"
 
-
-def _total_before(weight: str, by: Sequence[str], order: Sequence[str]) -> str:
-    return f"sum({weight}) OVER ({_window(by, order)} ROWS UNBOUNDED PRECEDING) - {weight}"
+def _row_number(by: Sequence[str], order: Sequence[str]) -> str:
+    ordering = ", ".join(f"{column} NULLS LAST" for column in order)
+    return f"row_number() OVER (PARTITION BY {', '.join(by)} ORDER BY {ordering})"
 
 
 def _number(
@@ -65,7 +80,7 @@ def _number(
     order: Sequence[str],
     number_hot: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    position = f"row_number() OVER ({_window(by, order)}) - 1L AS {name}"
+    position = f"{_row_number(by, order)} - 1L AS {name}"
     is_hot = hot_key_test(rows, by)
     if is_hot is None:
         return rows.selectExpr("*", position)
@@ -73,32 +88,13 @@ def _number(
     return ordinary.unionByName(number_hot(rows.where(is_hot)))
 
 
-def _total_by_ranges(
-    rows: DataFrame, name: str, by: Sequence[str], order: Sequence[str], weight: str
+def _number_hot_groups(
+    hot: DataFrame, name: str, by: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """Add the total ``weight`` of the rows that come before each row in its group.
-
-    The rows are cut into ranges. Each range is summed by itself, and then shifted by the totals of
-    its group's earlier ranges.
-    """
-    piece = [*by, "_range"]
-    ranges = rows.repartitionByRange(
-        parallelism(rows.sparkSession), *by, *map(F.asc_nulls_last, order)
-    )
-    # Range bounds are sampled, so both readers below must see one stored assignment.
-    ranged = cut_lineage(ranges.selectExpr("*", "spark_partition_id() AS _range"))
-    # Only the first group of a range can continue an earlier one: at most one row per partition.
-    carried = (
-        ranged.groupBy(*piece)
-        .agg(F.expr(f"sum({weight}) AS _total"))
-        .selectExpr(
-            f"struct({', '.join(piece)}) AS _continued",
-            f"{_total_before('_total', by or ['true'], ['_range'])} AS _carried",
-        )
-        .where("_carried != 0")
-    )
-    return (
-        ranged.selectExpr("*", f"{_total_before(weight, piece, order)} AS _within")
-        .join(F.broadcast(carried), F.expr(f"struct({', '.join(piece)}) = _continued"), "left")
-        .selectExpr(*rows.columns, f"_within + coalesce(_carried, 0) AS {name}")
+    numbered, _ = number_table(hot, "_overall", [*by, *order])
+    grouped = numbered.selectExpr("*", f"struct({', '.join(by)}) AS _group")
+    # One row per hot key, of which hot_key_test names a thousand at most.
+    firsts = grouped.groupBy("_group").agg(F.expr("min(_overall) AS _first"))
+    return grouped.join(F.broadcast(firsts), "_group").selectExpr(
+        *hot.columns, f"_overall - _first AS {name}"
     )

@@ -17,14 +17,18 @@ from metricrank.functions.vectors import array
 from metricrank.operators.interactions import PAIR, count_rows
 from metricrank.operators.numbering import with_position, with_position_of_copies
 from metricrank.operators.skew import cut_into_runs, lookup, row_bytes, salted_join, settle
-from metricrank.runtime import cut_lineage, parallelism
+from metricrank.runtime import cut_lineage
 
 _LEAST_SAMPLES_PER_TASK = 20_000
+_MOST_SAMPLES_PER_TASK = 4_000_000
 _LONGEST_RUN = 1024
 
 
 def _n_tasks(spark: SparkSession, n_samples: int) -> int:
-    return max(1, min(math.ceil(n_samples / _LEAST_SAMPLES_PER_TASK), parallelism(spark)))
+    """As many tasks as there are cores, unless they would be very short or very long."""
+    fewest = math.ceil(n_samples / _MOST_SAMPLES_PER_TASK)
+    most = math.ceil(n_samples / _LEAST_SAMPLES_PER_TASK)
+    return max(1, fewest, min(most, spark.sparkContext.defaultParallelism))
 
 
 def pack_samples(samples: DataFrame, batch_size: int) -> DataFrame:
@@ -35,7 +39,8 @@ def pack_samples(samples: DataFrame, batch_size: int) -> DataFrame:
     """
     spark = samples.sparkSession
     runs = cut_into_runs(count_rows(samples, "step", *PAIR), "n_rows", _LONGEST_RUN)
-    per_step, n_partitions = _n_tasks(spark, batch_size), parallelism(spark)
+    per_step = _n_tasks(spark, batch_size)
+    n_partitions = max(per_step, spark.sparkContext.defaultParallelism)
     task = f"bigint(step) * {per_step} + pmod(hash(user_id, item_id, first_copy), {per_step})"
     return runs.repartitionById(n_partitions, F.expr(f"int(pmod({task}, {n_partitions}))"))
 

@@ -22,18 +22,20 @@ def _optimized_plan(rows: DataFrame):
     return rows._jdf.queryExecution().optimizedPlan()
 
 
-def _spark_broadcast_threshold(rows: DataFrame) -> int:
-    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def _small_bytes(rows: DataFrame) -> int:
+    """The size, by Spark's statistics, up to which Spark itself would broadcast a table."""
+    spark = rows.sparkSession
+    return min(spark._jconf.autoBroadcastJoinThreshold(), broadcast_bytes(spark))
 
 
 def _spark_would_broadcast(table: DataFrame) -> bool:
-    return _optimized_plan(table).stats().sizeInBytes() <= _spark_broadcast_threshold(table)
+    return _optimized_plan(table).stats().sizeInBytes() <= _small_bytes(table)
 
 
 def reads_little(rows: DataFrame) -> bool:
     """Whether every source of these rows is small by Spark's statistics. Runs no job."""
     sources = _optimized_plan(rows).collectLeaves()
-    threshold = _spark_broadcast_threshold(rows)
+    threshold = _small_bytes(rows)
     return all(sources.apply(n).stats().sizeInBytes() <= threshold for n in range(sources.size()))
 
 
@@ -123,7 +125,7 @@ def lookup(
 
 
 def cut_into_runs(counted: DataFrame, count: str, length: int) -> DataFrame:
-    """Replace a row's ``count`` of copies by runs ``(first_copy, n_copies)`` of a bounded length."""
+    """Replace a row's ``count`` of copies by runs ``(first_copy, n_copies)`` of bounded length."""
     return (
         counted.selectExpr("*", f"explode(sequence(1L, {count}, {length}L)) AS first_copy")
         .selectExpr("*", f"least({length}L, {count} - first_copy + 1) AS n_copies")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from metricrank.functions.draws import keyed_hash
 from metricrank.operators.skew import hot_key_test, lookup, row_bytes
-from metricrank.runtime import cut_lineage
+from metricrank.runtime import cut_lineage, parallelism
 from metricrank.search import kernels
 from metricrank.search.exact import LIST_COLUMNS, RIVAL_COLUMNS, nearest
 from metricrank.search.tiles import Catalog, Tiles, columns_ddl, gather_probes, tile_capacity
@@ -44,7 +44,7 @@ def approx_nearest(
     if not 0 < recall <= 1:
         raise ValueError(f"recall must be above 0 and at most 1, not {recall}")
     pivots = _choose_pivots(catalog, seed)
-    listed = _with_excluded_lists(queries, excluded)
+    listed = _with_excluded_lists(queries, excluded, catalog)
     probes = cut_lineage(_in_cells(listed, pivots, 1, ["key", "features", "excluded"]))
     reach = _reach_for_recall(probes, catalog, pivots, k, recall, seed)
     lists = cut_lineage(
@@ -71,15 +71,20 @@ def _choose_pivots(catalog: Catalog, seed: int) -> Catalog:
     return Catalog(drawn.groupBy("features").agg(F.expr("min(id) AS id")), catalog.rank, n_cells)
 
 
-def _with_excluded_lists(queries: DataFrame, excluded: DataFrame | None) -> DataFrame:
-    """Each query with its exclusions in one list. Those with too many are left to exact search."""
+def _with_excluded_lists(
+    queries: DataFrame, excluded: DataFrame | None, catalog: Catalog
+) -> DataFrame:
+    """Each query with its excluded members in one list, which a broadcast catalogue keeps short.
+
+    With a larger catalogue, queries that exclude too many are left to the exact search.
+    """
     if excluded is None:
-        return queries
-    is_hot = hot_key_test(excluded, ["key"])
+        return queries.repartition(parallelism(queries.sparkSession), "key")
+    is_hot = None if catalog.is_shared else hot_key_test(excluded, ["key"])
     if is_hot is not None:
         queries, excluded = queries.where(f"NOT {is_hot}"), excluded.where(f"NOT {is_hot}")
-    visits, pairs = (rows.selectExpr("*", "0L AS tile") for rows in (queries, excluded))
-    return gather_probes(visits, pairs).drop("tile")
+    pairs = catalog.locate(excluded).selectExpr("key", "0L AS tile", "id")
+    return gather_probes(queries.selectExpr("*", "0L AS tile"), pairs).drop("tile")
 
 
 def _in_cells(vectors: DataFrame, pivots: Catalog, reach: int, carried: Sequence[str]) -> DataFrame:

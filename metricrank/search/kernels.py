@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -31,7 +32,7 @@ def coordinate_rows(features: pa.ListArray, rank: int) -> np.ndarray:
     return np.ascontiguousarray(values.reshape(-1, rank).T, dtype=np.float64)
 
 
-def _owners(lists: pa.ListArray) -> np.ndarray:
+def list_owners(lists: pa.ListArray) -> np.ndarray:
     """The row that each element of a list column belongs to."""
     return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
 
@@ -71,7 +72,7 @@ def _blocks(probes: pa.RecordBatch, tile: Tile) -> Iterator[_Block]:
         return
     vectors = coordinate_rows(probes["features"], len(tile.coordinates))
     members = tile.find(probes["excluded"].flatten())
-    owners, members = _owners(probes["excluded"])[members >= 0], members[members >= 0]
+    owners, members = list_owners(probes["excluded"])[members >= 0], members[members >= 0]
     size = max(1, _BLOCK_PAIRS // len(tile.ids))
     for first in range(0, len(probes), size):
         own = slice(*np.searchsorted(owners, [first, first + size]))
@@ -140,7 +141,7 @@ def all_distances(batches: Batches, tile: Tile) -> Batches:
 def nearest_members(
     batches: Batches, tile: Tile, k: int, carried: Sequence[str] = ("key",), full_only: bool = False
 ) -> Batches:
-    """The ``carried`` columns with ``(place, id, distance)`` for each probe's ``k`` nearest members.
+    """The ``carried`` columns and ``(place, id, distance)`` of each probe's ``k`` nearest members.
 
     The lesser id wins a tie. With ``full_only``, a probe that finds fewer gets no rows.
     """
@@ -201,34 +202,46 @@ def _count_at_most(ascending: np.ndarray, rows: np.ndarray, limits: np.ndarray)
     return counts
 
 
+def _is_excluded(probes: pa.RecordBatch, owners: np.ndarray, ids: pa.Array) -> np.ndarray:
+    """Whether each id is in the ``excluded`` list of the probe that owns it."""
+    coded = pa.concat_arrays([ids, probes["excluded"].flatten()]).dictionary_encode()
+    all_owners = np.concatenate([owners, list_owners(probes["excluded"])])
+    pairs = pa.array(all_owners * len(coded.dictionary) + coded.indices.to_numpy())
+    return pc.is_in(pairs[: len(ids)], pairs[len(ids) :]).to_numpy(zero_copy_only=False)
+
+
 def count_rivals(batches: Batches, tile: Tile, skip_excluded: bool = False) -> Batches:
     """``(key, id, n_rows, distance, n_rivals, nearest)`` for each entry of a probe's ``targets``.
 
     A rival is a member that is neither excluded nor a target, and no farther than this target.
     ``nearest`` is the distance of the nearest rival. A target is ``(id, n_rows)`` of a member, or
-    ``(id, n_rows, distance)`` if it may lie in another tile. With ``skip_excluded``, a target that
+    ``(id, n_rows, features)`` if it may lie in another tile. With ``skip_excluded``, a target that
     its probe excludes gives no row.
     """
+    rank = len(tile.coordinates)
     for probes in batches:
-        targets, owners = probes["targets"].flatten(), _owners(probes["targets"])
+        targets, owners = probes["targets"].flatten(), list_owners(probes["targets"])
+        if skip_excluded:
+            wanted = ~_is_excluded(probes, owners, targets.field("id"))
+            targets, owners = targets.filter(wanted), owners[wanted]
         members = tile.find(targets.field("id"))
-        if "distance" in targets.type.names:
-            distances = targets.field("distance").to_numpy()
+        if "features" in targets.type.names:
+            target_vectors = coordinate_rows(targets.field("features"), rank)
         else:
-            vectors = coordinate_rows(probes["features"], len(tile.coordinates))
-            distances = _squared_distances(vectors[:, owners], tile.coordinates[:, members])
+            target_vectors = tile.coordinates[:, members]
+        own_vectors = coordinate_rows(probes["features"], rank)[:, owners]
+        distances = _squared_distances(own_vectors, target_vectors)
+
         n_rivals, nearest = np.zeros(len(targets), dtype=np.int64), np.full(len(probes), np.inf)
-        is_excluded = np.zeros(len(targets), dtype=bool)
         for block, screen, slack in _screened_blocks(probes, tile):
-            own = np.arange(*np.searchsorted(owners, [block.first, block.first + len(screen)]))
-            in_tile = own[members[own] >= 0]
-            cells = owners[in_tile] - block.first, members[in_tile]
-            is_excluded[in_tile] = np.isnan(screen[cells])
-            screen[cells] = np.nan
-            n_rivals[own], nearest[block.first : block.first + len(screen)] = _rivals_in_block(
-                block, screen, slack, tile, owners[own] - block.first, distances[own]
+            span = slice(block.first, block.first + len(screen))
+            own = slice(*np.searchsorted(owners, [span.start, span.stop]))
+            rows, in_tile = owners[own] - block.first, members[own] >= 0
+            screen[rows[in_tile], members[own][in_tile]] = np.nan
+            n_rivals[own], nearest[span] = _rivals_in_block(
+                block, screen, slack, tile, rows, distances[own]
             )
-        counted = pa.record_batch(
+        yield pa.record_batch(
             {
                 "key": probes["key"].take(owners),
                 "id": targets.field("id"),
@@ -238,7 +251,6 @@ def count_rivals(batches: Batches, tile: Tile, skip_excluded: bool = False) -> B
                 "nearest": pa.array(nearest[owners], mask=n_rivals == 0),
             }
         )
-        yield counted.filter(~is_excluded) if skip_excluded else counted
 
 
 def _rivals_in_block(

@@ -72,10 +72,11 @@ class Tiles:
         else:
             self.size = members.count() if size is None else size
 
-    def locate(self, pairs: DataFrame, how: str = "inner") -> DataFrame:
-        """Add the ``tile`` of each row's ``id``."""
-        places = self.members.select("id", "tile")
-        return lookup(pairs, places, ["id"], how, table_bytes=self.size * row_bytes(2))
+    def locate(self, pairs: DataFrame, how: str = "inner", with_vectors: bool = False) -> DataFrame:
+        """Add the ``tile`` of each row's ``id``, and on request its ``features``."""
+        members = self.members if with_vectors else self.members.drop("features")
+        n_numbers = 1 + (self.rank if with_vectors else 1)
+        return lookup(pairs, members, ["id"], how, self.size * row_bytes(n_numbers))
 
     def scan(
         self, probes: DataFrame, kernel: Kernel, schema: str, rows_per_probe: int = 1

@@ -6,6 +6,7 @@ import math
 from dataclasses import dataclass
 
 _LARGEST_COUNT = 2**31 - 1
+_GRID_BITS = 24
 
 
 class InvalidSettings(ValueError):
@@ -57,6 +58,11 @@ class Settings:
         self._require("margin", 0 <= self.margin < math.inf, "finite and at least 0")
         self._require("drop_rate", 0 <= self.drop_rate <= 1, "from 0 to 1")
 
+    @property
+    def gradient_grid(self) -> float:
+        """A power of two, tiny beside the vectors, whose multiples add up exactly in any order."""
+        return 2.0 ** (math.floor(math.log2(min(1.0, self.max_sq_norm)) / 2) - _GRID_BITS)
+
     def stratum_samples(self, n_users: int) -> int:
         """Samples per stratum and batch for a training set with this many users."""
         return self.samples_per_stratum or max(100, math.ceil(n_users / self.n_strata))

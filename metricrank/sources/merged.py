@@ -12,12 +12,12 @@ from metricrank.sources.versions import VersionedFolder
 
 
 class MergedTable:
-    """A keyed table whose rows are updated and inserted load by load.
+    """A table whose rows are updated and inserted load by load.
 
-    ``combine`` reduces any rows of the table's schema to one row per key, and must give the same
-    result when it is applied in stages. A load is stored beside the earlier ones, so it costs only
-    its own size. After ``max_parts`` loads, all are combined into one. The caller's progress is
-    committed together with the rows, so a stop can neither lose nor double a load.
+    ``combine`` turns the rows of several loads into the table's rows, usually one per key, and
+    must give the same result when it is applied in stages. A load is stored beside the earlier
+    ones, so it costs only its own size. After ``max_parts`` loads, all are combined into one. The
+    caller's progress is committed with the rows, so a stop can neither lose nor double a load.
     """
 
     def __init__(
@@ -39,7 +39,7 @@ class MergedTable:
         return self._state()[1]
 
     def read(self) -> DataFrame:
-        """The current rows, one per key."""
+        """The current rows."""
         parts, _ = self._state()
         if not parts:
             return small_table(self._spark, [], self._schema)
@@ -47,7 +47,7 @@ class MergedTable:
         return rows if len(parts) == 1 else self._combine(rows)
 
     def merge(self, rows: DataFrame, **progress: Any) -> None:
-        """Update and insert ``rows``, which hold one row per key, and record ``progress``."""
+        """Update and insert ``rows``, which are combined among themselves, and record ``progress``."""
         parts, _ = self._state()
         if len(parts) >= self._max_parts:
             rows, parts = self._combine(self._read_parts(parts).unionByName(rows)), []

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricrank.functions.dates import utc_week
+from metricrank.functions.dates import MICROS_PER_DAY, utc_monday
 from metricrank.operators.interactions import HAS_BOTH_IDS, PAIR
 from metricrank.sources.merged import MergedTable
 
@@ -65,7 +64,7 @@ def weekly_loads(usage: DataFrame) -> Iterator[tuple[str, DataFrame]]:
 
     A load is a plain range of times, so its scan skips the parts of the log that lie outside it.
     """
-    weeks = usage.selectExpr(f"{utc_week('arrived_at')} AS monday").distinct().collect()
-    for monday in sorted(week.monday for week in weeks):
-        start, end = (f"TIMESTAMP '{monday + timedelta(days)} 00:00:00Z'" for days in (0, 7))
-        yield str(monday), usage.where(f"arrived_at >= {start} AND arrived_at < {end}")
+    mondays = usage.selectExpr(f"{utc_monday('arrived_at')} AS day").distinct()
+    for day, name in sorted(mondays.selectExpr("*", "string(date_from_unix_date(day))").collect()):
+        start, end = (f"timestamp_micros({(day + n) * MICROS_PER_DAY}L)" for n in (0, 7))
+        yield name, usage.where(f"arrived_at >= {start} AND arrived_at < {end}")

@@ -7,9 +7,11 @@ and gives the same terms, but the candidates of a sample never become rows.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 
 from metricrank.functions.draws import (
     FRACTION_BITS,
@@ -18,7 +20,7 @@ from metricrank.functions.draws import (
     WORDS_PER_SLOT,
     lane_threshold,
 )
-from metricrank.search.kernels import Batches, Tile, coordinate_rows
+from metricrank.search.kernels import Batches, Tile, coordinate_rows, list_owners
 from metricrank.settings import Settings
 
 # The five primes of the XXH64 hash, and the seed that Spark's xxhash64 starts from.
@@ -36,7 +38,7 @@ def _rotate(bits: np.ndarray, by: int) -> np.ndarray:
     return (bits << by) | (bits >> (64 - by))
 
 
-def xxhash64(*keys: int | np.ndarray, prefix: int | np.ndarray = _SPARK_HASH_SEED) -> np.ndarray:
+def xxhash64(*keys: ArrayLike, prefix: ArrayLike = _SPARK_HASH_SEED) -> np.ndarray:
     """Spark's ``xxhash64`` of BIGINT arguments, as unsigned bits. The arguments broadcast.
 
     ``prefix`` is the hash of any arguments that come before these.
@@ -104,39 +106,83 @@ def _add_columns(sums: np.ndarray, columns: np.ndarray, vectors: np.ndarray) ->
     np.add.at(sums.reshape(-1), cells.ravel(), vectors.ravel())
 
 
+def _vector_column(vectors: np.ndarray) -> pa.ListArray:
+    offsets = np.arange(vectors.shape[1] + 1, dtype=np.int32) * len(vectors)
+    return pa.ListArray.from_arrays(offsets, vectors.T.ravel())
+
+
 def _terms(side: str, ids: np.ndarray, gradients: np.ndarray) -> pa.RecordBatch:
-    offsets = np.arange(len(ids) + 1, dtype=np.int32) * len(gradients)
-    lists = pa.ListArray.from_arrays(offsets, gradients.T.ravel())
-    return pa.record_batch({"side": pa.repeat(side, len(ids)), "id": ids, "gradient": lists})
+    return pa.record_batch(
+        {"side": pa.repeat(side, len(ids)), "id": ids, "gradient": _vector_column(gradients)}
+    )
+
 
+class _Forces(NamedTuple):
+    """The samples of a chunk that have an impostor: their runs, items, ``2wp`` and ``2wq``."""
 
-def mine_terms(
-    batches: Batches, catalog: Tile, settings: Settings, step: int, grid: float
-) -> Batches:
+    runs: np.ndarray
+    positives: np.ndarray
+    negatives: np.ndarray
+    pull: np.ndarray
+    push: np.ndarray
+
+
+def _forces(
+    runs: pa.RecordBatch, users: np.ndarray, catalog: Tile, settings: Settings, step: int
+) -> Iterator[_Forces]:
+    """Judge the samples of some runs, given the vector of each run's user."""
+    used, grid = catalog.find(runs["item_id"]), settings.gradient_grid
+    pair_hashes = xxhash64(settings.seed, step, runs["user_id"], runs["item_id"])
+    chunk_size = max(1, _SLOTS_PER_CHUNK // (settings.n_candidates + 1))
+    for rows, copies in _chunks_of_samples(runs, chunk_size):
+        hashes = xxhash64(copies, prefix=pair_hashes[rows])
+        n_impostors, negatives, p, q = _hardest(
+            hashes, users.take(rows, axis=1), used[rows], catalog, settings
+        )
+        found = np.flatnonzero(n_impostors)
+        weights = np.log2(len(catalog.ids) * n_impostors[found] // settings.n_candidates + 3)
+        pull, push = (np.rint(gap.take(found, 1) * (2 * weights / grid)) * grid for gap in (p, q))
+        yield _Forces(rows[found], used[rows[found]], negatives[found], pull, push)
+
+
+def mine_terms(batches: Batches, catalog: Tile, settings: Settings, step: int) -> Batches:
     """Partial sums ``(side, id, gradient)`` for runs of samples with their user's ``features``.
 
     Every sample's item must be in the catalogue.
     """
-    n_items, seed = len(catalog.ids), settings.seed
-    item_sums, has_term = np.zeros((settings.rank, n_items)), np.zeros(n_items, dtype=bool)
-    chunk_size = max(1, _SLOTS_PER_CHUNK // (settings.n_candidates + 1))
+    item_sums = np.zeros(catalog.coordinates.shape)
+    has_term = np.zeros(len(catalog.ids), dtype=bool)
     for runs in batches:
-        user_ids, item_ids = runs["user_id"].to_numpy(), runs["item_id"].to_numpy()
         users = coordinate_rows(runs["features"], settings.rank)
-        used, pair_hashes = catalog.find(runs["item_id"]), xxhash64(seed, step, user_ids, item_ids)
-        distinct_users, user_columns = np.unique(user_ids, return_inverse=True)
-        user_sums = np.zeros((settings.rank, len(distinct_users)))
-        for rows, copies in _chunks_of_samples(runs, chunk_size):
-            hashes, positives = xxhash64(copies, prefix=pair_hashes[rows]), used[rows]
-            n_impostors, negatives, p, q = _hardest(
-                hashes, users.take(rows, axis=1), positives, catalog, settings
-            )
-            learns = n_impostors > 0
-            weights = learns * np.log2(n_items * n_impostors // settings.n_candidates + 3)
-            pull, push = (np.rint(gap * (2 * weights / grid)) * grid for gap in (p, q))
-            _add_columns(user_sums, user_columns[rows], pull - push)
-            _add_columns(item_sums, positives, -pull)
-            _add_columns(item_sums, negatives, push)
-            has_term[positives[learns]] = has_term[negatives[learns]] = True
-        yield _terms("user", distinct_users, user_sums)
+        user_ids, owners = np.unique(runs["user_id"].to_numpy(), return_inverse=True)
+        user_sums = np.zeros((settings.rank, len(user_ids)))
+        for forces in _forces(runs, users, catalog, settings, step):
+            _add_columns(user_sums, owners[forces.runs], forces.pull - forces.push)
+            _add_columns(item_sums, forces.positives, -forces.pull)
+            _add_columns(item_sums, forces.negatives, forces.push)
+            has_term[forces.positives] = has_term[forces.negatives] = True
+        yield _terms("user", user_ids, user_sums)
     yield _terms("item", catalog.ids[has_term], item_sums[:, has_term])
+
+
+def train_users_alone(batches: Batches, catalog: Tile, settings: Settings) -> Batches:
+    """Take users ``(user_id, features, runs)`` through all of their steps against fixed items.
+
+    The update is that of ``adagrad_update``. Yields ``(user_id, features, grad_sq_sum)``.
+    """
+    for users in batches:
+        vectors, sums = coordinate_rows(users["features"], settings.rank), np.zeros(len(users))
+        runs = pa.RecordBatch.from_struct_array(users["runs"].flatten())
+        owners = list_owners(users["runs"])
+        for step in range(settings.epochs * settings.batches_per_epoch):
+            now = np.flatnonzero(runs["step"].to_numpy() == step)
+            gradients = np.zeros(vectors.shape)
+            for forces in _forces(runs.take(now), vectors[:, owners[now]], catalog, settings, step):
+                _add_columns(gradients, owners[now[forces.runs]], forces.pull - forces.push)
+            sums += sum(np.square(gradients))
+            vectors = vectors - settings.step_size / np.sqrt(np.where(sums, sums, 1)) * gradients
+            lengths = np.sqrt(np.maximum(sum(np.square(vectors)), settings.max_sq_norm))
+            vectors *= np.sqrt(settings.max_sq_norm) / lengths
+        yield pa.record_batch(
+            {"user_id": users["user_id"], "features": _vector_column(vectors), "grad_sq_sum": sums}
+        )

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -24,8 +23,6 @@ from metricrank.search.tiles import Catalog
 from metricrank.settings import Settings
 from metricrank.training.kernel import mine_terms
 
-_GRID_BITS = 24
-
 
 def logged_terms(
     samples: DataFrame,
@@ -56,13 +53,12 @@ def drawn_terms(
     fine binary grid, so their sums, and with them the model, do not depend on the order of rows.
     """
     rank, seed = settings.rank, settings.seed
-    grid = 2.0 ** (math.floor(math.log2(min(1.0, settings.max_sq_norm)) / 2) - _GRID_BITS)
     runs = runs.select(*PAIR, "first_copy", "n_copies")
     if catalog.is_shared:
         users = factors.users.select("user_id", "features")
         return catalog.scan(
             lookup(runs, users, ["user_id"], table_bytes=n_users * row_bytes(rank + 1)),
-            partial(mine_terms, settings=settings, step=step, grid=grid),
+            partial(mine_terms, settings=settings, step=step),
             "side STRING, id BIGINT, gradient ARRAY<DOUBLE>",
         )
 
@@ -74,7 +70,7 @@ def drawn_terms(
     indexed, n_items = item_catalog(factors.items)
     candidates = sample_negatives(samples, indexed, n_items, settings.n_candidates, seed, step)
     samples, candidates = with_dropout(samples, "0"), with_dropout(candidates, "draw_no + 1")
-    return logged_terms(samples, candidates, factors, n_items, settings, grid)
+    return logged_terms(samples, candidates, factors, n_items, settings, settings.gradient_grid)
 
 
 def apply_terms(state: DataFrame, terms: DataFrame, settings: Settings) -> DataFrame:

@@ -4,19 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from metricrank.factors import Factors
 from metricrank.operators.embeddings import init_embeddings
 from metricrank.operators.interactions import PAIR
 from metricrank.operators.sampling import Strata, numbered_histories, pack_samples
 from metricrank.operators.skew import lookup, row_bytes
-from metricrank.runtime import cut_lineage
+from metricrank.runtime import cut_lineage, group_rows
 from metricrank.search.tiles import Catalog
 from metricrank.settings import Settings
 from metricrank.sources.versions import VersionedFolder
 from metricrank.training.checkpoints import Checkpoints
+from metricrank.training.kernel import train_users_alone
 from metricrank.training.step import apply_terms, drawn_terms
 
 EpochListener = Callable[[int, Factors], None]
@@ -201,12 +204,32 @@ def fold_in_users(rows: DataFrame, stored: Factors, settings: Settings, folder:
     """Learn ``(user_id, features, grad_sq_sum, n_rows)`` for the users that a model lacks.
 
     They train on their rows with items that the model has. Candidates come from all of its items,
-    whose vectors stay as they are.
+    whose vectors stay as they are. Users then do not affect each other, so each takes all of their
+    steps in one task, unless the catalogue or one user's share of the samples is too large.
     """
     _require_rank(stored, settings)
     known_items = lookup(rows, stored.items.select("item_id"), ["item_id"], "semi")
     taken = lookup(known_items, stored.users.select("user_id"), ["user_id"], "anti")
     data = TrainingSet.store(taken, folder, settings.n_strata)
     start = init_embeddings(data.user_ids(), settings.rank, settings.seed)
-    learned = _Run(data, settings, f"{folder}/fold_in", fixed_items=stored.items).start(start)
-    return learned.users.join(data.strata.users.select("user_id", "n_rows"), "user_id")
+    catalog, steps = Catalog.of(stored), range(settings.epochs * settings.batches_per_epoch)
+    per_stratum = len(steps) * settings.stratum_samples(data.strata.n_users)
+    most_per_user = per_stratum / min(data.strata.sizes.values(), default=1)
+    if catalog.is_shared and most_per_user <= group_rows(rows.sparkSession):
+        users = _train_each_alone(start, data.batches(settings, steps), catalog, settings)
+    else:
+        users = _Run(data, settings, f"{folder}/steps", fixed_items=stored.items).start(start).users
+    return users.join(data.strata.users.select("user_id", "n_rows"), "user_id")
+
+
+def _train_each_alone(
+    start: DataFrame, batches: DataFrame, catalog: Catalog, settings: Settings
+) -> DataFrame:
+    users = (
+        start.selectExpr("id AS user_id", "features")
+        .unionByName(batches.selectExpr("user_id", "struct(*) AS run"), allowMissingColumns=True)
+        .groupBy("user_id")
+        .agg(F.expr("any_value(features, true) AS features"), F.expr("collect_list(run) AS runs"))
+    )
+    schema = "user_id BIGINT, features ARRAY<DOUBLE>, grad_sq_sum DOUBLE"
+    return catalog.scan(users, partial(train_users_alone, settings=settings), schema)

@@ -5,7 +5,12 @@ from collections import Counter
 
 import pytest
 
-from metricrank.operators.numbering import first_places, with_position, with_position_of_copies
+from metricrank.operators.numbering import (
+    first_places,
+    number_table,
+    with_position,
+    with_position_of_copies,
+)
 from metricrank.operators.skew import hot_key_test, lookup, measured_bytes, repeat_rows, salted_join
 from metricrank.runtime import small_table
 from tests.helpers import sorted_rows
@@ -83,7 +88,11 @@ def test_positions_equal_a_running_count(session, by):
         expected[n] = counts[key if by else 0]
         counts[key if by else 0] += 1
     table = small_table(session, rows, "key INT, score DOUBLE, n INT")
-    numbered = with_position(table, "position", by, ["score", "n"])
+    if by:
+        numbered = with_position(table, "position", by, ["score", "n"])
+    else:
+        numbered, total = number_table(table, "position", ["score", "n"])
+        assert total == len(rows)
     assert sorted_rows(numbered.select("n", "position")) == sorted(expected.items())
 
 
