@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 
 from metricrank.evaluation.ranks import heldout_ranks
 from metricrank.factors import Factors
+from metricrank.functions.sums import stable_sum
 from metricrank.functions.vectors import squared_distance
 from metricrank.operators.interactions import count_rows, pair_counts
 from metricrank.operators.skew import lookup, settle
 from metricrank.operators.splits import entries_of_sets, holdout_entries
 from metricrank.search.tiles import Catalog
 
-_GAIN = "(1D / log2(item_rank + 2))"
+_TOTAL_GAIN = stable_sum("n_rows / log2(item_rank + 2)")
+_MEAN_SCORE = f"{stable_sum('score')} / count(*) AS score"
 
 
 def _side_by_side(*figures: DataFrame) -> DataFrame:
@@ -33,7 +35,7 @@ def _side_by_side(*figures: DataFrame) -> DataFrame:
 def user_rank_scores(ranks: DataFrame, key: str = "user_id") -> DataFrame:
     """``(key, n_rows, score)``: the mean gain of each user's held-out rows."""
     return ranks.groupBy(key).agg(
-        F.expr("sum(n_rows) AS n_rows"), F.expr(f"sum(n_rows * {_GAIN}) / sum(n_rows) AS score")
+        F.expr("sum(n_rows) AS n_rows"), F.expr(f"{_TOTAL_GAIN} / sum(n_rows) AS score")
     )
 
 
@@ -43,7 +45,7 @@ def evaluate(entries: DataFrame, factors: Factors, catalog: Catalog | None = Non
     The score lies in (0, 1], higher is better, and it is null if nobody can be scored.
     """
     return user_rank_scores(heldout_ranks(entries, factors, catalog=catalog)).selectExpr(
-        "count(*) AS n_users", "coalesce(sum(n_rows), 0L) AS n_rows", "avg(score) AS score"
+        "count(*) AS n_users", "coalesce(sum(n_rows), 0L) AS n_rows", _MEAN_SCORE
     )
 
 
@@ -57,7 +59,7 @@ def evaluate_sets(sets: DataFrame, factors: Factors) -> DataFrame:
     ranks = heldout_ranks(entries, factors.with_users(vectors), "set_id", rank_seen=True)
     return _side_by_side(
         sets.selectExpr("count(*) AS n_sets"),
-        user_rank_scores(ranks, "set_id").selectExpr("count(*) AS n_scored", "avg(score) AS score"),
+        user_rank_scores(ranks, "set_id").selectExpr("count(*) AS n_scored", _MEAN_SCORE),
     )
 
 
@@ -69,8 +71,9 @@ def train_rank_loss(rows: DataFrame, factors: Factors, catalog: Catalog | None =
     """
     entries = pair_counts(rows).selectExpr("*", "n_rows AS n_seen", "n_rows AS n_held_out")
     row_loss = "IF(item_rank = 0, 0D, (distance - nearest_rival) * log2(item_rank + 2))"
-    return heldout_ranks(entries, factors, catalog=catalog, rank_seen=True).selectExpr(
-        "coalesce(sum(n_rows), 0L) AS n_rows", f"sum(n_rows * {row_loss}) / sum(n_rows) AS loss"
+    ranks = heldout_ranks(entries, factors, catalog=catalog, rank_seen=True)
+    return ranks.selectExpr("n_rows", f"n_rows * {row_loss} AS loss").selectExpr(
+        "coalesce(sum(n_rows), 0L) AS n_rows", f"{stable_sum('loss')} / sum(n_rows) AS loss"
     )
 
 
@@ -123,7 +126,7 @@ def score_by_activity(ranks: DataFrame, train: DataFrame) -> DataFrame:
         .agg(
             F.expr("sum(n_rows) AS n_rows"),
             F.expr("sum(n_rows * double(item_rank)) AS total_rank"),
-            F.expr(f"sum(n_rows * {_GAIN}) AS total_gain"),
+            F.expr(f"{_TOTAL_GAIN} AS total_gain"),
         )
     )
     return (
@@ -182,14 +185,12 @@ def compare_models(entries: DataFrame, factors: Factors, new_users: DataFrame) -
         .selectExpr("*", "struct(user_id, is_new) AS contestant")
     )
     ranks = heldout_ranks(contested, factors.with_users(contestants), "contestant")
-    # Decimal sums are exact in any order, so equal vectors get exactly equal scores.
-    gain = f"CAST(n_rows * {_GAIN} AS DECIMAL(34, 18))"
     scores = (
-        ranks.select("contestant.*", "n_rows", F.expr(f"{gain} AS gain"))
-        .groupBy("user_id")
+        user_rank_scores(ranks, "contestant")
+        .groupBy(F.expr("contestant.user_id AS user_id"))
         .agg(
-            F.expr("double(sum(IF(is_new, 0, gain))) / sum(IF(is_new, 0, n_rows)) AS old_score"),
-            F.expr("double(sum(IF(is_new, gain, 0))) / sum(IF(is_new, n_rows, 0)) AS new_score"),
+            F.expr("max(score) FILTER (WHERE NOT contestant.is_new) AS old_score"),
+            F.expr("max(score) FILTER (WHERE contestant.is_new) AS new_score"),
         )
     )
     moved = both.selectExpr("user_id", f"{squared_distance('old', 'new', factors.rank)} AS moved")

@@ -11,7 +11,7 @@ into five 12-bit lanes, which decide the dropout of five coordinates.
 
 from __future__ import annotations
 
-from metricrank.functions.vectors import array, double
+from metricrank.functions.vectors import double, vector_of
 
 FRACTION_BITS = 52
 LANE_BITS = 12
@@ -41,7 +41,7 @@ def normal(first_bits: str, second_bits: str, mean: float, deviation: float) ->
     return f"({double(mean)} + {double(deviation)} * {standard})"
 
 
-def slot_word(seed: int, step: int, slot: str, word: int) -> str:
+def slot_word(seed: int, step: int, slot: str, word: str | int) -> str:
     """One word of one slot of the sample that ``sample_id``, a number or a struct, names."""
     return f"xxhash64({seed}L, {step}L, sample_id, ({slot}) * {WORDS_PER_SLOT}L + {word})"
 
@@ -53,11 +53,10 @@ def lane_threshold(drop_rate: float) -> int:
 
 def dropped_positions(seed: int, step: int, slot: str, rank: int, drop_rate: float) -> str:
     """The coordinates that dropout zeroes in one slot of a sample, as ``array<int>``."""
-    positions = []
-    for dim in range(rank):
-        word, lane = divmod(dim, LANES_PER_WORD)
-        bits = f"shiftrightunsigned({slot_word(seed, step, slot, word + 1)}, {lane * LANE_BITS})"
-        positions.append(
-            f"IF(({bits} & {2**LANE_BITS - 1}) < {lane_threshold(drop_rate)}, {dim}, NULL)"
-        )
-    return f"array_compact({array(positions)})"
+
+    def position_if_dropped(dim: str) -> str:
+        word = slot_word(seed, step, slot, f"1 + {dim} DIV {LANES_PER_WORD}")
+        bits = f"shiftrightunsigned({word}, {dim} % {LANES_PER_WORD} * {LANE_BITS})"
+        return f"IF(({bits} & {2**LANE_BITS - 1}) < {lane_threshold(drop_rate)}, {dim}, NULL)"
+
+    return f"array_compact({vector_of(position_if_dropped, rank)})"

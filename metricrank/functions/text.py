@@ -1,7 +1,7 @@
 """Strict reading of numbers in text. Whatever does not fit becomes null.
 
 A cast alone is too lenient: it trims white space and accepts words such as ``NaN``. So the
-characters are checked first, and the cast judges their arrangement and the range.
+characters are checked first, and the cast checks their arrangement and the range.
 """
 
 from __future__ import annotations

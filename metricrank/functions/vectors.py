@@ -1,13 +1,19 @@
 """Vector arithmetic on ``array<double>`` columns.
 
-A vector is handled as the list of its coordinates' expressions. Written out like this the
-arithmetic stays in generated code, whereas ``zip_with`` and ``aggregate`` are interpreted. Sums run
-in coordinate order, as they do in the NumPy kernels, so both give the same bits and the same ties.
+A *term* is a function from a coordinate's index, as SQL, to an expression. For short vectors the
+terms are written out, which keeps them in generated code. For long ones that code would grow too
+large, and they become a loop. Sums run in coordinate order either way, as they do in the NumPy
+kernels, so all give the same bits and the same ties.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable
+
+Term = Callable[[str], str]
+
+# Beyond this, the widest stage of a training step outgrows what the JVM compiles to machine code.
+_LONGEST_WRITTEN_OUT = 10
 
 
 def double(number: float) -> str:
@@ -15,36 +21,31 @@ def double(number: float) -> str:
     return f"{float(number)!r}D"
 
 
-def coordinates(vector: str, rank: int) -> list[str]:
-    """The coordinates of an array column."""
-    return [f"{vector}[{dim}]" for dim in range(rank)]
-
-
 def array(elements: Iterable[str]) -> str:
     """An array of the given elements."""
     return f"array({', '.join(elements)})"
 
 
-def difference(left: Sequence[str], right: Sequence[str]) -> list[str]:
-    """The coordinates of ``left - right``."""
-    return [f"({a} - {b})" for a, b in zip(left, right, strict=True)]
+def vector_of(term: Term, rank: int) -> str:
+    """The vector whose coordinates the term gives."""
+    if rank > _LONGEST_WRITTEN_OUT:
+        return f"transform(sequence(0, {rank - 1}), _dim -> {term('_dim')})"
+    return array(term(str(dim)) for dim in range(rank))
 
 
-def scaled(vector: Sequence[str], factor: str) -> list[str]:
-    """The coordinates of ``vector * factor``."""
-    return [f"({value} * {factor})" for value in vector]
+def sum_of(term: Term, rank: int) -> str:
+    """The sum of the term over all coordinates."""
+    if rank > _LONGEST_WRITTEN_OUT:
+        return f"aggregate(sequence(0, {rank - 1}), 0D, (_sum, _dim) -> _sum + {term('_dim')})"
+    return f"({' + '.join(term(str(dim)) for dim in range(rank))})"
 
 
-def zeroed(vector: Sequence[str], positions: str) -> list[str]:
-    """The coordinates, with 0 at the positions that an ``array<int>`` column lists."""
-    return [
-        f"IF(array_contains({positions}, {dim}), 0D, {value})" for dim, value in enumerate(vector)
-    ]
+def per_coordinate(aggregate: str, vector: str, rank: int) -> str:
+    """An aggregate function applied to each coordinate of a group's vectors, as a vector.
 
-
-def sum_of_squares(vector: Sequence[str]) -> str:
-    """The squared length of a list of coordinates. ``pow(x, 2)`` is exactly ``x * x``."""
-    return f"({' + '.join(f'pow({value}, 2D)' for value in vector)})"
+    Aggregating numbers instead of arrays lets Spark combine them in a hash table, without a sort.
+    """
+    return array(f"{aggregate}({vector}[{dim}])" for dim in range(rank))
 
 
 def require_rank(result: str, rank: int, *vectors: str) -> str:
@@ -53,15 +54,20 @@ def require_rank(result: str, rank: int, *vectors: str) -> str:
     return f"IF({wrong}, raise_error('expected a vector of {rank} coordinates'), {result})"
 
 
+def scaled(vector: str, factor: str, rank: int) -> str:
+    """An array column times a number."""
+    return vector_of(lambda dim: f"{vector}[{dim}] * {factor}", rank)
+
+
 def squared_length(vector: str, rank: int) -> str:
-    """The squared Euclidean length of an array column."""
-    return require_rank(sum_of_squares(coordinates(vector, rank)), rank, vector)
+    """The squared Euclidean length of an array column. ``pow(x, 2)`` is exactly ``x * x``."""
+    return sum_of(lambda dim: f"pow({vector}[{dim}], 2D)", rank)
 
 
 def squared_distance(left: str, right: str, rank: int) -> str:
     """The squared Euclidean distance between two array columns, null if either is null."""
-    gap = difference(coordinates(left, rank), coordinates(right, rank))
-    return require_rank(sum_of_squares(gap), rank, left, right)
+    total = sum_of(lambda dim: f"pow({left}[{dim}] - {right}[{dim}], 2D)", rank)
+    return require_rank(total, rank, left, right)
 
 
 def clip_factor(sq_norm: str, max_sq_norm: float) -> str:

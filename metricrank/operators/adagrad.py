@@ -20,22 +20,20 @@ def adagrad_accumulate(state: DataFrame, terms: DataFrame, rank: int) -> DataFra
     The gradient is summed first, and then its squared length is added to the sum.
     """
     checked_sum = V.require_rank("grad_sq_sum", rank, "features")
-    # Only the state's row of an id has features. Aggregating numbers, not arrays, avoids a sort.
-    features = V.array(f"max({value})" for value in V.coordinates("features", rank))
-    gradient = V.array(f"coalesce(sum({value}), 0D)" for value in V.coordinates("gradient", rank))
+    # Only the state's row of an id has features, so their maximum just picks that row.
+    features = V.per_coordinate("max", "features", rank)
+    added = f"IF(has_gradient, {V.squared_length('gradient', rank)}, 0D)"
     return (
         state.unionByName(terms, allowMissingColumns=True)
         .groupBy("side", "id")
         .agg(
             F.expr(f"{features} AS features"),
-            F.expr(f"{gradient} AS gradient"),
+            F.expr(f"{V.per_coordinate('sum', 'gradient', rank)} AS gradient"),
             F.expr("bool_or(gradient IS NOT NULL) AS has_gradient"),
             F.expr(f"max({checked_sum}) AS old_sum"),
         )
         .where("old_sum IS NOT NULL")
-        .selectExpr(
-            "*", f"old_sum + {V.sum_of_squares(V.coordinates('gradient', rank))} AS new_sum"
-        )
+        .selectExpr("*", f"old_sum + {added} AS new_sum")
     )
 
 
@@ -47,16 +45,14 @@ def adagrad_update(
     A vector whose sum is 0 does not move. Every user is clipped, but only the items with a term.
     """
     rate = f"IF(new_sum > 0, {V.double(step_size)} / sqrt(new_sum), 0D)"
-    moved = V.array(f"features[{dim}] - rate * gradient[{dim}]" for dim in range(rank))
+    moved = V.vector_of(lambda dim: f"features[{dim}] - rate * gradient[{dim}]", rank)
     shrink = f"IF(side = 'user' OR has_gradient, {V.clip_factor('sq_norm', max_sq_norm)}, 1D)"
     stepped = (
         adagrad_accumulate(state, terms, rank)
         .selectExpr("*", f"{rate} AS rate")
-        .selectExpr("side", "id", "has_gradient", "new_sum", f"{moved} AS moved")
-        .selectExpr("*", f"{V.sum_of_squares(V.coordinates('moved', rank))} AS sq_norm")
+        .selectExpr("*", f"IF(has_gradient, {moved}, features) AS moved")
+        .selectExpr("*", f"{V.squared_length('moved', rank)} AS sq_norm")
         .selectExpr("*", f"{shrink} AS shrink")
     )
-    clipped = V.array(V.scaled(V.coordinates("moved", rank), "shrink"))
-    return with_computed(stepped, features=clipped).selectExpr(
-        "side", "id", "features", "new_sum AS grad_sq_sum"
-    )
+    clipped = with_computed(stepped, features=V.scaled("moved", "shrink", rank))
+    return clipped.selectExpr("side", "id", "features", "new_sum AS grad_sq_sum")

@@ -32,34 +32,37 @@ def init_embeddings(ids: DataFrame, rank: int, seed: int) -> DataFrame:
     return with_computed(ids, features=features, grad_sq_sum="0D")
 
 
+def _checked_sq_norm(rank: int) -> str:
+    return V.require_rank(V.squared_length("features", rank), rank, "features")
+
+
 def embedding_norms(vectors: DataFrame, rank: int) -> DataFrame:
     """Add each vector's squared length, ``sq_norm``, and its length, ``norm``."""
-    measured = vectors.selectExpr("*", f"{V.squared_length('features', rank)} AS sq_norm")
+    measured = vectors.selectExpr("*", f"{_checked_sq_norm(rank)} AS sq_norm")
     return measured.selectExpr("*", "sqrt(sq_norm) AS norm")
 
 
 def normalize_embeddings(vectors: DataFrame, rank: int) -> DataFrame:
     """Scale every vector to length 1. A zero vector stays zero."""
-    measured = vectors.selectExpr("*", f"sqrt({V.squared_length('features', rank)}) AS _norm")
-    unit = V.array(f"{value} / _norm" for value in V.coordinates("features", rank))
-    return with_computed(measured, features=f"IF(_norm = 0, features, {unit})").select(
-        *vectors.columns
-    )
+    measured = vectors.selectExpr("*", f"sqrt({_checked_sq_norm(rank)}) AS _norm")
+    unit = V.vector_of(lambda dim: f"features[{dim}] / _norm", rank)
+    scaled = with_computed(measured, features=f"IF(_norm = 0, features, {unit})")
+    return scaled.select(*vectors.columns)
 
 
 def clip_embeddings(vectors: DataFrame, rank: int, max_sq_norm: float) -> DataFrame:
     """Shorten the vectors whose squared length exceeds the bound, and flag them as ``clipped``."""
-    measured = vectors.selectExpr("*", f"{V.squared_length('features', rank)} AS _sq_norm")
+    measured = vectors.selectExpr("*", f"{_checked_sq_norm(rank)} AS _sq_norm")
     return with_computed(
         measured.selectExpr("*", f"{V.clip_factor('_sq_norm', max_sq_norm)} AS _factor"),
-        features=V.array(V.scaled(V.coordinates("features", rank), "_factor")),
+        features=V.scaled("features", "_factor", rank),
         clipped=f"_sq_norm > {V.double(max_sq_norm)}",
     ).select(*vectors.columns, "clipped")
 
 
 def scale_embeddings(vectors: DataFrame, rank: int, weight: float) -> DataFrame:
     """Multiply every vector by a number."""
-    product = V.array(V.scaled(V.coordinates("features", rank), V.double(weight)))
+    product = V.scaled("features", V.double(weight), rank)
     return vectors.withColumn("features", F.expr(V.require_rank(product, rank, "features")))
 
 
@@ -72,21 +75,21 @@ def combine_embeddings(
     ``right - left``.
     """
     joined = left.selectExpr(key, "features AS a").join(right.selectExpr(key, "features AS b"), key)
-    sums = []
-    for name, (left_weight, right_weight) in weights.items():
-        total = V.array(
-            f"a[{dim}] * {V.double(left_weight)} + b[{dim}] * {V.double(right_weight)}"
-            for dim in range(rank)
-        )
-        sums.append(f"{V.require_rank(total, rank, 'a', 'b')} AS {name}")
-    return joined.selectExpr(key, *sums)
+
+    def weighted_sum(left_weight: float, right_weight: float) -> str:
+        wa, wb = V.double(left_weight), V.double(right_weight)
+        total = V.vector_of(lambda dim: f"a[{dim}] * {wa} + b[{dim}] * {wb}", rank)
+        return V.require_rank(total, rank, "a", "b")
+
+    return joined.selectExpr(key, *(f"{weighted_sum(*w)} AS {name}" for name, w in weights.items()))
 
 
 def embedding_centroids(vectors: DataFrame, by: Sequence[str], rank: int) -> DataFrame:
     """The mean vector of each group, with the group's size as ``n_rows``."""
-    first, *others = V.coordinates("features", rank)
-    mean = V.array(f"avg({value})" for value in [V.require_rank(first, rank, "features"), *others])
-    return vectors.groupBy(*by).agg(F.expr(f"{mean} AS features"), F.expr("count(*) AS n_rows"))
+    return vectors.groupBy(*by).agg(
+        F.expr(f"{V.per_coordinate('avg', 'features', rank)} AS features"),
+        F.expr(f"count({V.require_rank('1', rank, 'features')}) AS n_rows"),
+    )
 
 
 def dropout_embeddings(
@@ -98,11 +101,10 @@ def dropout_embeddings(
     """
     if not 0 <= rate <= 1:
         raise ValueError(f"rate must be from 0 to 1, not {rate}")
-    flags = V.array(
-        f"{uniform(keyed_hash(seed, 'dropout', key, str(dim)))} < {V.double(rate)}"
-        for dim in range(rank)
+    flags = V.vector_of(
+        lambda dim: f"{uniform(keyed_hash(seed, 'dropout', key, dim))} < {V.double(rate)}", rank
     )
-    kept = V.array(f"IF(dropped[{dim}], 0D, features[{dim}])" for dim in range(rank))
+    kept = V.vector_of(lambda dim: f"IF(dropped[{dim}], 0D, features[{dim}])", rank)
     return vectors.selectExpr("*", f"{flags} AS dropped").withColumn(
         "features", F.expr(V.require_rank(kept, rank, "features"))
     )

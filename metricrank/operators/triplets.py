@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from metricrank.factors import Factors
 from metricrank.functions import vectors as V
+from metricrank.functions.sums import on_grid
 from metricrank.operators.columns import with_computed
 from metricrank.operators.skew import lookup, salted_join
 
@@ -28,20 +29,16 @@ def triplet_margins(
     rank = factors.rank
     users = factors.users.selectExpr("user_id", "features AS user_vector")
     items = factors.items.selectExpr("item_id", "features AS item_vector")
-    gap = V.difference(V.coordinates("user_vector", rank), V.coordinates("item_vector", rank))
-    masked_gap = V.require_rank(
-        V.array(V.zeroed(gap, "dropped")), rank, "user_vector", "item_vector"
+    gap = V.vector_of(
+        lambda d: f"IF(array_contains(dropped, {d}), 0D, user_vector[{d}] - item_vector[{d}])", rank
     )
+    masked_gap = V.require_rank(gap, rank, "user_vector", "item_vector")
 
-    positives = with_computed(
-        lookup(lookup(samples, users, ["user_id"]), items, ["item_id"]), p=masked_gap
-    ).selectExpr(
-        "sample_id",
-        "user_id",
-        "item_id",
-        "user_vector",
-        "p",
-        f"{V.sum_of_squares(V.coordinates('p', rank))} AS pos_distance",
+    with_vectors = lookup(lookup(samples, users, ["user_id"]), items, ["item_id"])
+    positives = (
+        with_computed(with_vectors, p=masked_gap)
+        .select("sample_id", "user_id", "item_id", "user_vector", "p")
+        .selectExpr("*", f"{V.squared_length('p', rank)} AS pos_distance")
     )
     # Both sides grow with the batch. The merge also leaves the rows grouped for hardest_negatives.
     paired = salted_join(
@@ -52,7 +49,7 @@ def triplet_margins(
     negatives = lookup(paired, items.withColumnRenamed("item_id", "neg_id"), ["neg_id"])
     return (
         with_computed(negatives, q=masked_gap)
-        .selectExpr("*", f"{V.sum_of_squares(V.coordinates('q', rank))} AS neg_distance")
+        .selectExpr("*", f"{V.squared_length('q', rank)} AS neg_distance")
         .selectExpr("*", f"{V.double(margin)} + pos_distance - neg_distance AS violation")
         .drop("dropped", "user_vector", "item_vector")
     )
@@ -110,18 +107,16 @@ def gradient_terms(weighted: DataFrame, rank: int, grid: float | None = None) ->
         "q",
     )
 
-    def part(gap: str) -> list[str]:
-        values = V.scaled(V.coordinates(gap, rank), f"({gap}_share * weight)")
-        if grid is None:
-            return values
-        return [f"(rint({value} * {V.double(1 / grid)}) * {V.double(grid)})" for value in values]
+    def part(gap: str, dim: str) -> str:
+        value = f"{gap}[{dim}] * ({gap}_share * weight)"
+        return value if grid is None else on_grid(value, grid)
 
-    gradient = V.array(f"{a} + {b}" for a, b in zip(part("p"), part("q")))
+    gradient = V.vector_of(lambda dim: f"{part('p', dim)} + {part('q', dim)}", rank)
     return forces.selectExpr("side", "id", f"{gradient} AS gradient")
 
 
 def _summed(terms: DataFrame, side: str, rank: int) -> DataFrame:
-    total = V.array(f"sum({value})" for value in V.coordinates("gradient", rank))
+    total = V.per_coordinate("sum", "gradient", rank)
     return (
         terms.where(f"side = '{side}'")
         .groupBy(F.expr(f"id AS {side}_id"))

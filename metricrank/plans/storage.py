@@ -134,7 +134,7 @@ WRITE_TEXT_TRAINING_ROWS_SQL = SNAPSHOT_INTERACTIONS_SQL
 
 
 def write_text_eval_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the evaluation sets in a text checkpoint's format, and return them as they read back."""
+    """Write the evaluation sets in a text checkpoint's format, and return them as read back."""
     path, sets = run_folder(spark, "text-sets"), eval_sets(*both_sides(spark, data_dir))
     folder = text_checkpoint.write_text_checkpoint(spark, path, sets=sets)
     return text_checkpoint.read_eval_sets(spark, folder).drop("set_id")
@@ -191,7 +191,7 @@ LEFT JOIN (FROM slots WHERE folder = 'userGrads') g USING (block_no, block_index
 
 
 def text_checkpoint_damage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of a stopped run's checkpoint is usable, to choose between restoring and retraining."""
+    """How much of a stopped run's checkpoint is usable: whether to restore or to retrain."""
     return _restore(spark, data_dir).damage
 
 

@@ -24,8 +24,8 @@ from metricrank.search import kernels
 from metricrank.search.exact import LIST_COLUMNS, RIVAL_COLUMNS, nearest
 from metricrank.search.tiles import Catalog, Tiles, columns_ddl, gather_probes, tile_capacity
 
-# Balances the cost of finding a cell against the cost of searching it, at a typical reach of 9.
-_CELLS_PER_ROOT = 3
+# Balances the cost of finding a cell against the cost of searching it, at a reach of about 20.
+_CELLS_PER_ROOT = 4
 _CALIBRATION_QUERIES = 500
 
 

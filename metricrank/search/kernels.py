@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 Batches = Iterator[pa.RecordBatch]
 
 _BLOCK_PAIRS = 2**17
+_LEAST_BLOCK_PROBES = 8
 _RELATIVE_SLACK = 1e-14
 _LARGEST_SCREENED_NORM = 1e300
 
@@ -73,7 +74,7 @@ def _blocks(probes: pa.RecordBatch, tile: Tile) -> Iterator[_Block]:
     vectors = coordinate_rows(probes["features"], len(tile.coordinates))
     members = tile.find(probes["excluded"].flatten())
     owners, members = list_owners(probes["excluded"])[members >= 0], members[members >= 0]
-    size = max(1, _BLOCK_PAIRS // len(tile.ids))
+    size = max(_LEAST_BLOCK_PROBES, _BLOCK_PAIRS // len(tile.ids))
     for first in range(0, len(probes), size):
         own = slice(*np.searchsorted(owners, [first, first + size]))
         yield _Block(first, vectors[:, first : first + size], (owners[own] - first, members[own]))

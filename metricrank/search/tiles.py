@@ -116,10 +116,12 @@ class Tiles:
             return pa.Table.from_batches(found, result)
 
         probes = cut_lineage(probes)
-        demand = cut_lineage(
-            probes.groupBy("tile").agg(F.expr(f"ceil(count(*) / {block_size}) AS n_blocks"))
-        )
-        demand_bytes = demand.count() * row_bytes(2)
+        visited = cut_lineage(probes.groupBy("tile").count())
+        n_visited, n_tasks = visited.count(), parallelism(spark)
+        # A few large tiles are cut into more blocks than memory asks for, to keep every task busy.
+        least_blocks = f"least(count, {math.ceil(2 * n_tasks / max(1, n_visited))})"
+        n_blocks = f"greatest(ceil(count / {block_size}), {least_blocks}) AS n_blocks"
+        demand, demand_bytes = visited.selectExpr("tile", n_blocks), n_visited * row_bytes(2)
         blocks = lookup(probes, demand, ["tile"], table_bytes=demand_bytes).selectExpr(
             *probes.columns, "pmod(xxhash64(key), n_blocks) AS block"
         )
@@ -129,7 +131,6 @@ class Tiles:
             "id AS member_id",
             "features AS member_features",
         )
-        n_tasks = parallelism(spark)
         left = blocks.repartition(n_tasks, "tile", "block").groupBy("tile", "block")
         right = copies.repartition(n_tasks, "member_tile", "member_block")
         return left.cogroup(right.groupBy("member_tile", "member_block")).applyInArrow(

@@ -47,7 +47,7 @@ class MergedTable:
         return rows if len(parts) == 1 else self._combine(rows)
 
     def merge(self, rows: DataFrame, **progress: Any) -> None:
-        """Update and insert ``rows``, which are combined among themselves, and record ``progress``."""
+        """Update and insert ``rows``, which are already combined, and record ``progress``."""
         parts, _ = self._state()
         if len(parts) >= self._max_parts:
             rows, parts = self._combine(self._read_parts(parts).unionByName(rows)), []

@@ -95,4 +95,5 @@ def check_configs(configs: DataFrame, defaults: Settings = Settings()) -> DataFr
         for batch in batches:
             yield pa.RecordBatch.from_pylist([check(**row) for row in batch.to_pylist()], _CHECKED)
 
-    return configs.select("config_id", "body").mapInArrow(check_batches, from_arrow_schema(_CHECKED))
+    entries = configs.select("config_id", "body")
+    return entries.mapInArrow(check_batches, from_arrow_schema(_CHECKED))

@@ -123,7 +123,7 @@ class VersionedFolder:
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
-    """Make ``rows`` the table at ``path``, in place of any older one, and return the stored copy."""
+    """Make ``rows`` the table at ``path``, replacing any older one, and return the stored copy."""
     return VersionedFolder(rows.sparkSession, path).publish(rows)
 
 

@@ -101,7 +101,7 @@ def _run_trial(data: TrainingSet, entries: DataFrame, settings: Settings, folder
     return _Trial(factors, scores[0], scores[settings.epochs])
 
 
-def _side_by_side(spark: SparkSession, run: Callable, arguments: Iterable, n_at_once: int) -> list:
+def _run_at_once(spark: SparkSession, run: Callable, arguments: Iterable, n_at_once: int) -> list:
     """Run several trainings at once, so that one keeps the cluster busy between another's steps."""
     with ThreadPoolExecutor(n_at_once) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(run), each) for each in arguments]
@@ -129,7 +129,7 @@ def repeated_holdout(
 
     return small_table(
         spark,
-        _side_by_side(spark, run, range(n_repeats), n_at_once),
+        _run_at_once(spark, run, range(n_repeats), n_at_once),
         "repeat_no INT, n_rows BIGINT, n_train BIGINT, start_score DOUBLE, final_score DOUBLE",
     )
 
@@ -165,10 +165,10 @@ def config_sweep(
         def run(config_id: int) -> _Trial:
             return _run_trial(data, entries, valid[config_id], f"{folder}/config_{config_id}")
 
-        trials = dict(zip(valid, _side_by_side(spark, run, valid, n_at_once)))
+        trials = dict(zip(valid, _run_at_once(spark, run, valid, n_at_once)))
         best = max(trials, key=lambda config_id: (trials[config_id].final_score or 0, -config_id))
         save_model(trials[best].factors, f"{folder}/best_model", valid[best])
-        scores = [(n, trial.start_score, trial.final_score, n == best) for n, trial in trials.items()]
+        scores = [(key, t.start_score, t.final_score, key == best) for key, t in trials.items()]
     columns = "config_id BIGINT, start_score DOUBLE, final_score DOUBLE, is_best BOOLEAN"
     scored = checked.join(small_table(spark, scores, columns), "config_id", "left")
     return scored.fillna(False, ["is_best"])

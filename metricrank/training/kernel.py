@@ -130,7 +130,7 @@ class _Forces(NamedTuple):
 def _forces(
     runs: pa.RecordBatch, users: np.ndarray, catalog: Tile, settings: Settings, step: int
 ) -> Iterator[_Forces]:
-    """Judge the samples of some runs, given the vector of each run's user."""
+    """The forces of the samples of some runs, given the vector of each run's user."""
     used, grid = catalog.find(runs["item_id"]), settings.gradient_grid
     pair_hashes = xxhash64(settings.seed, step, runs["user_id"], runs["item_id"])
     chunk_size = max(1, _SLOTS_PER_CHUNK // (settings.n_candidates + 1))

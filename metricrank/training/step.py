@@ -48,7 +48,7 @@ def drawn_terms(
 ) -> DataFrame:
     """The gradient terms of one step of ``pack_samples``, with fresh candidates and dropout.
 
-    If the catalogue is broadcast, each task draws and judges its own candidates. Otherwise they
+    If the catalogue is broadcast, each task draws and measures its own candidates. Otherwise they
     become rows and are joined to the item vectors. Both ways give the same terms. These lie on a
     fine binary grid, so their sums, and with them the model, do not depend on the order of rows.
     """

@@ -134,7 +134,8 @@ def starting_state(pairs, settings):
         return 0.08 + 0.03 * math.sqrt(-2 * math.log(radius)) * math.cos(2 * math.pi * angle)
 
     ids = {("user", user) for user, _ in pairs} | {("item", item) for _, item in pairs}
-    return {key: (np.array([coordinate(*key, d) for d in range(settings.rank)]), 0.0) for key in ids}
+    dims = range(settings.rank)
+    return {key: (np.array([coordinate(*key, dim) for dim in dims]), 0.0) for key in ids}
 
 
 def with_draws(pairs, state, settings, step_no):

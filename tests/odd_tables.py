@@ -119,11 +119,12 @@ def odd_rows():
     requests = [(rng.randrange(6), *pair, _time(rng)) for pair in _pairs(rng, 400)]
     requests += [(9, HOT_USER, item, _time(rng)) for item in ITEMS + list(range(1000, 1150))]
     holdout = _pairs(rng, 500) + [(256, 100), (512, 100), (9999, 100), *[(3, 3000)] * 120]
+    stored_users = USERS[:38] + USERS[46:]
     tables = {
         "usage_log": _usage_log(rng),
         "usage_holdout": [(*pair, rng.choice([None, _time(rng)])) for pair in holdout],
         "usage_lines": _usage_lines(rng),
-        "user_factors": [(u, _vector(rng), rng.choice([0, 1 / 3])) for u in USERS[:38] + USERS[46:]],
+        "user_factors": [(u, _vector(rng), rng.choice([0, 1 / 3])) for u in stored_users],
         "item_factors": [(i, _vector(rng), rng.choice([0, 4.0])) for i in ITEMS[:-3] + [3000]],
         "factor_updates": _factor_updates(rng),
         "batch_samples": [

@@ -1,9 +1,12 @@
 """Ranks, score and loss on a case worked by hand, which includes ties and repeats."""
 
+import math
+
 import pytest
 
 from metricrank.evaluation import metrics
 from metricrank.evaluation.ranks import heldout_ranks
+from metricrank.functions.sums import stable_sum
 from metricrank.operators.splits import tally_pairs
 from tests.helpers import factors_of, pairs_table, sorted_rows
 
@@ -38,3 +41,10 @@ def test_a_user_who_saw_only_items_without_a_vector_is_ranked(spark):
     entries = entries_of(spark, train=[(1, 99)], valid=[(1, 13), (2, 13)])
     ranks = heldout_ranks(entries, factors_of(spark, USERS, ITEMS))
     assert sorted_rows(ranks) == [(1, 13, 1, 0.125, 0, None)]
+
+
+def test_stable_sums_have_the_same_bits_in_any_order(spark):
+    numbers = spark.range(1, 20_000).selectExpr("1000D / id AS x")
+    totals = {numbers.repartition(n).selectExpr(stable_sum("x")).first()[0] for n in (1, 3, 7)}
+    assert len(totals) == 1
+    assert totals.pop() == pytest.approx(math.fsum(1000 / n for n in range(1, 20_000)), rel=1e-15)

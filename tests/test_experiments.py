@@ -88,7 +88,8 @@ def test_the_command_line_prints_the_figures(spark, usage_files, settings_file,
 
 
 def test_the_sweep_saves_the_best_model_with_its_settings(spark, odd_dir, pairs, folder):
-    rows, valid = pairs_table(spark, pairs), pairs_table(spark, read_pairs(odd_dir, "usage_holdout"))
+    rows = pairs_table(spark, pairs)
+    valid = pairs_table(spark, read_pairs(odd_dir, "usage_holdout"))
     configs = read_table(spark, odd_dir, "run_configs")
     swept = config_sweep(configs, rows, tally_pairs(rows, valid), BRIEF, folder)
     assert sorted_rows(swept.select("config_id", "rank", "is_best")) == [
@@ -117,4 +118,5 @@ def test_the_estimator_works_in_a_saved_pipeline(spark, pairs, folder):
         listed = sorted_rows(lists.select("user_id", "item_id"))
         assert listed and set(listed).isdisjoint(pairs)
     later = pairs_table(spark, [(0, 1000)]).toDF("who", "app")
-    assert model.score(usage, later) == pytest.approx(brute_force.score(pairs, [(0, 1000)], users, items))
+    score = brute_force.score(pairs, [(0, 1000)], users, items)
+    assert model.score(usage, later) == pytest.approx(score)

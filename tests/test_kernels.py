@@ -27,12 +27,13 @@ class Case:
         self.tile = kernels.Tile.of(pa.table({"id": range(len(members)), "features": members}), 3)
         self.targets = [sorted(own & set(range(len(members)))) for own in excluded[: len(queries)]]
         target = pa.struct([("id", pa.int64()), ("n_rows", pa.int64())])
+        targets = [[(member, 1) for member in own] for own in self.targets]
         self.probes = pa.record_batch(
             {
                 "key": range(len(queries)),
                 "features": queries,
                 "excluded": pa.array(map(list, excluded[: len(queries)]), pa.list_(pa.int64())),
-                "targets": pa.array([[(n, 1) for n in own] for own in self.targets], pa.list_(target)),
+                "targets": pa.array(targets, pa.list_(target)),
             }
         )
 
@@ -46,12 +47,11 @@ class Case:
 @quick
 @given(VECTORS, VECTORS, EXCLUDED, st.integers(1, 5))
 def test_nearest_members(queries, members, excluded, k):
-    case = Case(queries, members, excluded)
-    assert case.run(kernels.nearest_members, k=k) == [
-        (key, place, member, distance)
-        for key, distances in case.distances.items()
-        for place, (distance, member) in enumerate(brute_force.nearest(distances, excluded[key], k), 1)
-    ]
+    case, expected = Case(queries, members, excluded), []
+    for key, distances in case.distances.items():
+        nearest = brute_force.nearest(distances, excluded[key], k)
+        expected += [(key, place, member, d) for place, (d, member) in enumerate(nearest, start=1)]
+    assert case.run(kernels.nearest_members, k=k) == expected
 
 
 @quick
@@ -73,7 +73,8 @@ def test_count_rivals(queries, members, excluded):
         others = [d for member, d in distances.items() if member not in excluded[key]]
         for target in case.targets[key]:
             rivals = [d for d in others if d <= distances[target]]
-            expected.append((key, target, 1, distances[target], len(rivals), min(rivals, default=None)))
+            nearest = min(rivals, default=None)
+            expected.append((key, target, 1, distances[target], len(rivals), nearest))
     assert case.run(kernels.count_rivals) == expected
 
 

@@ -14,7 +14,8 @@ from metricrank.sources.settings_xml import parse_settings, read_settings, write
         ("<c><a><b><eta>\n 1e-1 </eta></b></a><ETA>x</ETA></c>", {"step_size": 0.1}),
         ("<c><negNum>+07</negNum><!-- <negNum>1</negNum> --></c>", {"n_candidates": 7}),
         ("<c xmlns='urn:x'><margin>0</margin><drop>1</drop></c>", {"margin": 0, "drop_rate": 1}),
-        ("<?xml version='1.0' encoding='UTF-8'?><é><l><![CDATA[.5]]></l></é>", {"max_sq_norm": 0.5}),
+        ("<?xml version='1.0' encoding='UTF-8'?><é><l>.5</l></é>", {"max_sq_norm": 0.5}),
+        ("<c><l><![CDATA[2]]></l></c>", {"max_sq_norm": 2}),
     ],
 )
 def test_valid_documents(body, expected):

@@ -45,7 +45,8 @@ def test_a_writer_removes_only_what_it_wrote_itself(spark, tmp_path):
     writer = VersionedFolder(spark, str(tmp_path))
     for n in (2, 3, 4):
         writer.publish(pairs_table(spark, [(n, n)]))
-    assert sorted(name[:9] for name in os.listdir(tmp_path)) == ["notes.txt", "v00000000", "v00000003"]
+    remaining = sorted(name[:9] for name in os.listdir(tmp_path))
+    assert remaining == ["notes.txt", "v00000000", "v00000003"]
     assert sorted_rows(earlier_run) == [(1, 1)]
 
 
@@ -69,7 +70,7 @@ def test_merging_a_feed_again_changes_no_vector(spark, odd_dir, folder):
     updates = read_table(spark, odd_dir, "factor_updates")
     once, twice = (snapshots.upsert_user_factors(updates, target, quarantine, 10) for _ in range(2))
     assert sorted_rows(once.drop("outcome")) == sorted_rows(twice.drop("outcome"))
-    verdicts = {row.verdict for row in read_published(spark, quarantine).select("verdict").collect()}
+    verdicts = {row.verdict for row in read_published(spark, quarantine).collect()}
     assert verdicts == {"no_user", "no_vector", "wrong_length", "not_finite", "bad_sum"}
 
 

@@ -57,8 +57,8 @@ def test_many_small_batches_give_what_one_large_batch_does(spark, odd_dir, folde
     for batch_id, batch in enumerate(deliveries_by_hash(updates, "update_id", 10)):
         cut.process(batch, batch_id)
     assert sorted_rows(cut.result()) == sorted_rows(whole.result())
-    rejected = [sorted_rows(job.quarantine().select("update_id", "verdict")) for job in (whole, cut)]
-    assert rejected[0] and rejected[0] == rejected[1]
+    rejected = [job.quarantine().select("update_id", "verdict") for job in (whole, cut)]
+    assert sorted_rows(rejected[0]) == sorted_rows(rejected[1]) != []
 
 
 @pytest.fixture(scope="module")

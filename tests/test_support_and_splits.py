@@ -21,7 +21,8 @@ def test_filter_counts_once_and_counts_repeats(spark):
 def test_core_follows_a_chain_of_removals_to_its_end(spark):
     chain = [(user, item) for user in range(6) for item in (user, user + 1)]
     anchor = [(50, 6), (50, 6)]
-    assert sorted_rows(support.support_core(pairs_table(spark, chain + anchor), 2, 2)) == [(50, 6, 2)]
+    core = support.support_core(pairs_table(spark, chain + anchor), 2, 2)
+    assert sorted_rows(core) == [(50, 6, 2)]
 
 
 def test_counting_users_reads_only_the_id_columns(spark, odd_dir):
@@ -49,4 +50,5 @@ def test_sets_hold_new_pairs_of_trained_users_and_items(session):
     train, valid = pairs_table(session, TRAIN), pairs_table(session, VALID)
     sets = splits.eval_sets(train, valid)
     assert sorted_rows(sets) == [(1, [10, 10, 14], [11]), (2, [11, 13], [10, 12, 12])]
-    assert sorted_rows(splits.entries_of_sets(sets)) == sorted_rows(splits.eval_entries(train, valid))
+    entries = splits.eval_entries(train, valid)
+    assert sorted_rows(entries) == sorted_rows(splits.entries_of_sets(sets))

@@ -35,7 +35,8 @@ def test_bad_lines_go_to_the_quarantine_unchanged(spark, tmp_path):
 
 
 def test_a_strict_read_passes_good_files(spark, tmp_path):
-    assert sorted_rows(read_interactions(spark, write_lines(tmp_path / "in", GOOD_LINES))) == GOOD_PAIRS
+    files = write_lines(tmp_path / "in", GOOD_LINES)
+    assert sorted_rows(read_interactions(spark, files)) == GOOD_PAIRS
 
 
 @pytest.mark.parametrize("bad_line", BAD_LINES)
@@ -46,7 +47,8 @@ def test_a_strict_read_fails_even_if_only_rows_are_counted(spark, tmp_path, bad_
 
 
 def test_a_whole_checkpoint_reads_back(spark, folder):
-    users = factors_of(spark, {-1: [4.2e-4, 1], 511: [0.1, -2], 256: [0, 1e9]}, {0: [0, 0]}, 2 / 3).users
+    vectors = {-1: [4.2e-4, 1], 511: [0.1, -2], 256: [0, 1e9]}
+    users = factors_of(spark, vectors, {0: [0, 0]}, sums=2 / 3).users
     rows = pairs_table(spark, [(-1, 7), (-1, 7), (256, 8), (511, 9)])
     sets = small_table(
         spark, [(-1, [7, 7], [9, 8])], "user_id BIGINT, seen ARRAY<BIGINT>, held_out ARRAY<BIGINT>"
@@ -55,21 +57,21 @@ def test_a_whole_checkpoint_reads_back(spark, folder):
     written = text_checkpoint.write_text_checkpoint(
         spark, folder, text_checkpoint.with_slots(users), rows, sets
     )
-    assert lines_in(f"{written}/userFactors") == ["0|0|0.0,1.0E9", "255|0|4.2E-4,1.0", "255|1|0.1,-2.0"]
+    vector_lines = ["0|0|0.0,1.0E9", "255|0|4.2E-4,1.0", "255|1|0.1,-2.0"]
+    assert lines_in(f"{written}/userFactors") == vector_lines
     assert lines_in(f"{written}/userGrads") == ["0|0|0.666667", "255|0|0.666667", "255|1|0.666667"]
     assert lines_in(f"{written}/valid") == ["-1|7,7|9,8"]
     assert sorted_rows(text_checkpoint.read_training_rows(spark, written)) == sorted_rows(rows)
-    assert sorted_rows(text_checkpoint.read_eval_sets(spark, written).drop("set_id")) == sorted_rows(sets)
+    sets_read_back = text_checkpoint.read_eval_sets(spark, written).drop("set_id")
+    assert sorted_rows(sets_read_back) == sorted_rows(sets)
     restored = text_checkpoint.restore_text_checkpoint(spark, written, rank=2).users
     assert sorted_rows(restored) == [(key, v, 0.666667, True) for key, v, _ in sorted_rows(users)]
 
 
 def test_restoring_reports_the_damage(spark, tmp_path):
     write_lines(tmp_path / "Usage", ["1,7", "2,7", "3,7", "257,7", "4,"])
-    write_lines(
-        tmp_path / "userFactors",
-        ["1|0|1.0,2.0", "1|0|1.0,2.0", "1|1|3.0,4.0", "2|0|5.0", "3|0|1,1", "3|0|1.0,1.0", "9|0|1,1"],
-    )
+    sound = ["1|0|1.0,2.0", "1|0|1.0,2.0", "1|1|3.0,4.0"]
+    write_lines(tmp_path / "userFactors", [*sound, "2|0|5.0", "3|0|1,1", "3|0|1.0,1.0", "9|0|1,1"])
     write_lines(tmp_path / "userGrads", ["1|0|0.500000", "1|1|1.0", "1|1|2.0", "2|0|7.0", "3|"])
     restored = text_checkpoint.restore_text_checkpoint(spark, str(tmp_path), rank=2)
     assert sorted_rows(restored.users) == [

@@ -63,6 +63,12 @@ def test_fit_gives_the_same_model_beyond_the_size_limits(cramped, fitted, pairs,
     assert_same_state(state_of(factors.stacked()), fitted, 1e-9)
 
 
+def test_long_vectors_train_like_short_ones(session, pairs, folder):
+    settings = replace(SHORT, rank=70, max_sq_norm=0.5, epochs=1, batches_per_epoch=1)
+    factors = trainer.fit(pairs_table(session, pairs), settings, folder)
+    assert_same_state(state_of(factors.stacked()), brute_force.fit(pairs, settings), GRID_TOLERANCE)
+
+
 def test_a_stopped_fit_on_reordered_rows_resumes_to_the_same_bits(spark, fitted, pairs, folder):
     def stop_after_first_epoch(epoch, factors):
         if epoch == 1:
@@ -92,9 +98,9 @@ def test_warm_start_continues_adds_and_leaves_idle_ids(spark, pairs, folder):
     continued = {key: before[key] for key in before.keys() & trained.keys()}
     expected = before | brute_force.fit(pairs, settings, start=continued)
     assert_same_state(state_of(result), expected, GRID_TOLERANCE)
+    origins = {(True, True): "continued", (False, True): "new", (True, False): "idle"}
     for row in result.collect():
-        key = row.side, row.id
-        assert row.origin == ("continued" if key in continued else "new" if key in trained else "idle")
+        assert row.origin == origins[(row.side, row.id) in before, (row.side, row.id) in trained]
         assert row.origin != "idle" or (row.features, row.grad_sq_sum) == ([1.0] * 5, 2.0)
 
 
@@ -112,8 +118,9 @@ def test_fold_in_trains_only_the_missing_users(session, pairs, folder):
 
 
 def test_a_model_of_another_rank_is_refused(spark, pairs, folder):
+    stored = stored_model(spark, pairs)
     with pytest.raises(ValueError, match="rank 5"):
-        trainer.warm_start(pairs_table(spark, pairs), stored_model(spark, pairs), Settings(), folder)
+        trainer.warm_start(pairs_table(spark, pairs), stored, Settings(), folder)
 
 
 def test_logged_batches_restart_from_the_last_complete_checkpoint(session, odd_dir, folder):
@@ -136,9 +143,11 @@ def test_planted_clusters_are_learned(spark, folder):
     planted = [(u, i) for u in range(200) for i in range(u % 4, 100, 4) if rng.random() < 0.6]
     train, valid = [p for n, p in enumerate(planted) if n % 5], planted[::5]
     settings = Settings(epochs=1, batches_per_epoch=6, step_size=0.2)
-    users, items = sides_of(state_of(trainer.fit(pairs_table(spark, train), settings, folder).stacked()))
+    factors = trainer.fit(pairs_table(spark, train), settings, folder)
+    users, items = sides_of(state_of(factors.stacked()))
     untrained = sides_of(brute_force.starting_state(train, settings))
-    assert brute_force.score(train, valid, users, items) > 1.5 * brute_force.score(train, valid, *untrained)
+    start_score = brute_force.score(train, valid, *untrained)
+    assert brute_force.score(train, valid, users, items) > 1.5 * start_score
     own, others = [], []
     for user, distances in brute_force.all_distances(users, items).items():
         for item, distance in distances.items():

@@ -80,7 +80,8 @@ def test_history_measures_the_same_run(rows_of, score_of, untrained, log):
     assert [(row["epoch"], row["n_rows"]) for row in history] == [(n, len(train)) for n in range(3)]
     for row, state in zip(history[::2], (untrained, state_of_coordinates(rows_of("fit_model")))):
         assert row["valid_score"] == pytest.approx(score_of(state), rel=1e-9)
-        assert row["train_loss"] == pytest.approx(brute_force.loss(train, *sides_of(state)), rel=1e-9)
+        loss = brute_force.loss(train, *sides_of(state))
+        assert row["train_loss"] == pytest.approx(loss, rel=1e-9)
     assert history[2]["train_loss"] <= history[0]["train_loss"] / 2
 
 

@@ -38,7 +38,7 @@ def weighted_hardest(batch, model):
 
 def test_hardest_negatives_and_their_weights(spark):
     hardest = weighted_hardest(batch_tables(spark), factors_of(spark, USERS, ITEMS))
-    # In turn: the first draw wins a tie, an item of the user's own competes, a violation of 0 counts.
+    # In turn: the first draw wins a tie, the user's own item competes, a violation of 0 counts.
     assert sorted_rows(hardest.select("sample_id", "n_impostors", "neg_id", "weight")) == [
         (0, 2, 12, pytest.approx(2.584962501)),
         (1, 2, 13, pytest.approx(2.584962501)),
