@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricrank.runtime import broadcast_bytes, cut_lineage, group_rows, parallelism
+from metricrank.runtime import broadcast_bytes, group_rows, parallelism, scratch_table
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _MOST_SALTED_KEYS = 1000
@@ -40,8 +40,8 @@ def reads_little(rows: DataFrame) -> bool:
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Checkpoint a result that will be read repeatedly, unless it is cheaper to compute again."""
-    return rows if reads_little(rows) else cut_lineage(rows)
+    """Store a result that will be read repeatedly, unless it is cheaper to compute again."""
+    return rows if reads_little(rows) else scratch_table(rows)
 
 
 def row_bytes(n_numbers: int) -> int:
@@ -121,7 +121,8 @@ def lookup(
         table_bytes = measured_bytes(table)
     if table_bytes <= broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)
-    return salted_join(rows, table, keys, how)
+    # The hint keeps Spark from broadcasting a table that only looks small because it is compressed.
+    return salted_join(rows, table.hint("merge"), keys, how)
 
 
 def cut_into_runs(counted: DataFrame, count: str, length: int) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from metricrank.sources.files import Files
+
 BROADCAST_BYTES = "spark.metricrank.broadcastBytes"
 GROUP_ROWS = "spark.metricrank.groupRows"
 
@@ -59,6 +61,18 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """As ``cut_lineage``, for many rows: slower to start, but compressed and read by column.
+
+    The table is removed when the application ends.
+    """
+    spark = rows.sparkSession
+    path = run_folder(spark, "scratch")
+    rows.write.parquet(path)
+    Files(spark, path).remove_at_exit(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
     """A few rows of figures as a DataFrame, which needs no Python workers to be read."""
     schema = StructType.fromDDL(columns)

@@ -29,7 +29,7 @@ class Settings:
         n_strata: Users are grouped by id modulo this number, and each group is sampled equally.
         samples_per_stratum: Samples per group and batch. None gives about one per user.
         seed: Decides every random draw.
-        checkpoint_interval: Batches between two checkpoints that a run can restart from.
+        checkpoint_interval: The most batches between two checkpoints that a run can restart from.
     """
 
     rank: int = 10
@@ -58,6 +58,11 @@ class Settings:
         self._require("margin", 0 <= self.margin < math.inf, "finite and at least 0")
         self._require("drop_rate", 0 <= self.drop_rate <= 1, "from 0 to 1")
 
+    @property
+    def n_steps(self) -> int:
+        """The number of steps of a whole run."""
+        return self.epochs * self.batches_per_epoch
+
     @property
     def gradient_grid(self) -> float:
         """A power of two, tiny beside the vectors, whose multiples add up exactly in any order."""

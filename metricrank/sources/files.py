@@ -44,3 +44,7 @@ class Files:
     def remove(self, folder: str) -> None:
         """Remove a folder. Callers pass only folders that they have just made themselves."""
         self._system.delete(self._path(folder), True)
+
+    def remove_at_exit(self, folder: str) -> None:
+        """As ``remove``, but only when the application ends."""
+        self._system.deleteOnExit(self._path(folder))

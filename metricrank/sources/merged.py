@@ -49,9 +49,11 @@ class MergedTable:
     def merge(self, rows: DataFrame, **progress: Any) -> None:
         """Update and insert ``rows``, which are already combined, and record ``progress``."""
         parts, _ = self._state()
-        if len(parts) >= self._max_parts:
-            rows, parts = self._combine(self._read_parts(parts).unionByName(rows)), []
-        facts = {"earlier_parts": parts, "progress": progress}
+        compacts = len(parts) >= self._max_parts
+        if compacts:
+            rows = self._combine(self._read_parts(parts).unionByName(rows))
+        facts = {"earlier_parts": [] if compacts else parts, "progress": progress}
+        # Compacted parts stay until the next merge, so that a reader who has begun can finish.
         with self._folder.replace(facts, keep=parts) as version:
             version.write("rows", rows)
 

@@ -78,7 +78,10 @@ def _comma_separated(values: str) -> str:
 
 
 def _read_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.text(f"{folder}/{name}").selectExpr(f"'{name}' AS folder", "value AS line")
+    """The lines of one part of the checkpoint that lies in ``folder``, or is current there."""
+    current = VersionedFolder(spark, folder).latest()
+    text = spark.read.text(f"{current.path if current else folder}/{name}")
+    return text.selectExpr(f"'{name}' AS folder", "value AS line")
 
 
 def parse_eval_sets(lines: DataFrame, quarantine: str | None = None) -> DataFrame:

@@ -106,10 +106,12 @@ class VersionedFolder:
         self.discard_own(keep)
         self._written.append(version)
 
-    def publish(self, rows: DataFrame, facts: dict | None = None) -> DataFrame:
+    def publish(
+        self, rows: DataFrame, facts: dict | None = None, partition_by: str | None = None
+    ) -> DataFrame:
         """Replace the content with one table, and return the stored copy."""
         with self.replace(facts) as version:
-            return version.write(_ONLY_TABLE, rows)
+            return version.write(_ONLY_TABLE, rows, partition_by)
 
     def discard_own(self, keep: Sequence[str] = ()) -> None:
         """Remove the versions that this instance wrote, except those named in ``keep``."""

@@ -19,6 +19,7 @@ from metricrank.settings import Settings
 from metricrank.sources.merged import MergedTable
 from metricrank.sources.versions import VersionedFolder
 from metricrank.streaming.jobs import StreamJob, is_merged
+from metricrank.training.checkpoints import is_large
 from metricrank.training.step import apply_terms, drawn_terms
 
 _BEFORE_ANY_DAY = -(2**31) + 1
@@ -104,7 +105,10 @@ class OnlineTraining(StreamJob):
             terms = drawn_terms(own, factors, catalog, n_ids["user"], settings, step=day)
             state = apply_terms(state, terms, settings)
             is_due = day == days[-1] or n_done % settings.checkpoint_interval == 0
-            state = self._save(state, samples, day, n_ids) if is_due else cut_lineage(state)
+            if is_due or is_large(self.spark, n_ids["user"], settings.rank):
+                state = self._save(state, samples, day, n_ids)
+            else:
+                state = cut_lineage(state)
         self._batches.discard_own()
 
     def _lay_out(self, days: list[int], state: DataFrame) -> tuple[DataFrame, DataFrame]:

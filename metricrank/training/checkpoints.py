@@ -6,10 +6,21 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from metricrank.operators.skew import row_bytes
+from metricrank.runtime import broadcast_bytes
 from metricrank.settings import Settings
 from metricrank.sources.versions import VersionedFolder
 
 
+def is_large(spark: SparkSession, n_users: int, rank: int) -> bool:
+    """Whether a state has too many users to broadcast.
+
+    Such a state is saved after every step, since that costs no more than cutting its lineage, and
+    with its sides apart, so that fetching the items does not scan the users.
+    """
+    return n_users * row_bytes(rank + 1) > broadcast_bytes(spark)
+
+
 @dataclass(frozen=True)
 class Checkpoint:
     """All that a run needs to go on.
@@ -33,10 +44,14 @@ class Checkpoints:
     def __init__(self, spark: SparkSession, run_folder: str):
         self._folder = VersionedFolder(spark, f"{run_folder}/checkpoints")
 
-    def save(self, state: DataFrame, n_steps: int, settings: Settings, source: str) -> DataFrame:
-        """Store the state together with the progress, and return the stored copy."""
-        facts = {"n_steps": n_steps, "settings": asdict(settings), "source": source}
-        return self._folder.publish(state, facts)
+    def save(self, checkpoint: Checkpoint, sides_apart: bool = False) -> DataFrame:
+        """Store the state together with the progress, and return the stored state."""
+        facts = {
+            "n_steps": checkpoint.n_steps,
+            "settings": asdict(checkpoint.settings),
+            "source": checkpoint.source,
+        }
+        return self._folder.publish(checkpoint.state, facts, "side" if sides_apart else None)
 
     def latest(self) -> Checkpoint:
         """The newest complete checkpoint. A half-written one is ignored."""

@@ -174,7 +174,7 @@ def train_users_alone(batches: Batches, catalog: Tile, settings: Settings) -> Ba
         vectors, sums = coordinate_rows(users["features"], settings.rank), np.zeros(len(users))
         runs = pa.RecordBatch.from_struct_array(users["runs"].flatten())
         owners = list_owners(users["runs"])
-        for step in range(settings.epochs * settings.batches_per_epoch):
+        for step in range(settings.n_steps):
             now = np.flatnonzero(runs["step"].to_numpy() == step)
             gradients = np.zeros(vectors.shape)
             for forces in _forces(runs.take(now), vectors[:, owners[now]], catalog, settings, step):

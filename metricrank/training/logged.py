@@ -32,7 +32,7 @@ def train_on_logged_batches(
         assigned = salted_join(candidates, stored.select("sample_id", "batch_no"), ["sample_id"])
         batches.write("candidates", assigned, partition_by="batch_no")
     checkpoints = Checkpoints(spark, folder)
-    state = checkpoints.save(start.stacked(), 0, settings, batches.path)
+    state = checkpoints.save(Checkpoint(start.stacked(), 0, settings, batches.path))
     return _advance(Checkpoint(state, 0, settings, batches.path), checkpoints, folder, stop_after)
 
 
@@ -58,7 +58,7 @@ def _advance(
         terms = logged_terms(samples.where(own), candidates.where(own), factors, n_items, settings)
         state = apply_terms(state, terms, settings)
         if step % settings.checkpoint_interval == 0:
-            state = checkpoints.save(state, step + 1, settings, start.source)
+            state = checkpoints.save(Checkpoint(state, step + 1, settings, start.source))
         else:
             state = between.publish(state)
     return Factors.from_stacked(state, settings.rank)

@@ -18,7 +18,7 @@ from metricrank.runtime import cut_lineage, group_rows
 from metricrank.search.tiles import Catalog
 from metricrank.settings import Settings
 from metricrank.sources.versions import VersionedFolder
-from metricrank.training.checkpoints import Checkpoints
+from metricrank.training.checkpoints import Checkpoint, Checkpoints, is_large
 from metricrank.training.kernel import train_users_alone
 from metricrank.training.step import apply_terms, drawn_terms
 
@@ -73,7 +73,7 @@ class TrainingSet:
     def batches(self, settings: Settings, steps: range) -> DataFrame:
         """The samples of some steps, as from ``pack_samples``.
 
-        They do not depend on the model, so one pass over the rows serves a whole epoch.
+        They do not depend on the model, so one pass over the rows serves many steps.
         """
         n_samples = settings.stratum_samples(self.strata.n_users)
         draws = self.strata.draw(n_samples, settings.seed, steps)
@@ -82,6 +82,33 @@ class TrainingSet:
         return pack_samples(samples, len(self.strata.sizes) * n_samples)
 
 
+class _DrawnBatches:
+    """A run's batches, drawn ahead and stored by step.
+
+    Drawing joins all training rows, so it is done for at least an epoch at a time, and for as many
+    steps as have about as many samples as there are rows.
+    """
+
+    def __init__(self, data: TrainingSet, settings: Settings, path: str):
+        self._data, self._settings = data, settings
+        self._folder = VersionedFolder(data.histories.sparkSession, path)
+        self._steps = range(0)
+        self._stored: DataFrame | None = None
+
+    def of_step(self, step: int) -> DataFrame:
+        if step not in self._steps:
+            settings, strata = self._settings, self._data.strata
+            batch_size = settings.n_strata * settings.stratum_samples(strata.n_users)
+            n_ahead = max(settings.batches_per_epoch, strata.n_rows // batch_size)
+            self._steps = range(step, min(step + n_ahead, settings.n_steps))
+            drawn = self._data.batches(settings, self._steps)
+            self._stored = self._folder.publish(drawn, partition_by="step")
+        return self._stored.where(f"step = {step}")
+
+    def discard(self) -> None:
+        self._folder.discard_own()
+
+
 class _Run:
     """The steps of one run, from a checkpointed state to the end."""
 
@@ -99,7 +126,8 @@ class _Run:
         self._data, self._settings, self._fixed_items = data, settings, fixed_items
         self._on_epoch = on_epoch or (lambda epoch, factors: None)
         self._checkpoints = Checkpoints(spark, folder)
-        self._batches = VersionedFolder(spark, f"{folder}/batches")
+        self._is_large = is_large(spark, data.strata.n_users, settings.rank)
+        self._batches = _DrawnBatches(data, settings, f"{folder}/batches")
         self._catalog: Catalog | None = None
 
     def start(self, state: DataFrame) -> Factors:
@@ -112,19 +140,17 @@ class _Run:
             if len(steps) == per_epoch:
                 self._on_epoch(epoch, self._factors(state))
             state = self._train(state, steps)
-        self._batches.discard_own()
+        self._batches.discard()
         self._on_epoch(self._settings.epochs, self._factors(state))
         return self._factors(state)
 
     def _train(self, state: DataFrame, steps: range) -> DataFrame:
         settings = self._settings
-        with self._batches.replace() as version:
-            batches = version.write("samples", self._data.batches(settings, steps), "step")
         for step in steps:
-            state = self._step(state, batches.where(f"step = {step}"), step)
+            state = self._step(state, self._batches.of_step(step), step)
             n_batches = step % settings.batches_per_epoch + 1
             is_due = step == steps[-1] or n_batches % settings.checkpoint_interval == 0
-            state = self._save(state, step + 1) if is_due else cut_lineage(state)
+            state = self._save(state, step + 1) if is_due or self._is_large else cut_lineage(state)
         return state
 
     def _step(self, state: DataFrame, samples: DataFrame, step: int) -> DataFrame:
@@ -141,7 +167,8 @@ class _Run:
         return factors if self._fixed_items is None else replace(factors, items=self._fixed_items)
 
     def _save(self, state: DataFrame, n_steps: int) -> DataFrame:
-        return self._checkpoints.save(state, n_steps, self._settings, self._data.path)
+        checkpoint = Checkpoint(state, n_steps, self._settings, self._data.path)
+        return self._checkpoints.save(checkpoint, sides_apart=self._is_large)
 
 
 def fit(
@@ -212,7 +239,7 @@ def fold_in_users(rows: DataFrame, stored: Factors, settings: Settings, folder:
     taken = lookup(known_items, stored.users.select("user_id"), ["user_id"], "anti")
     data = TrainingSet.store(taken, folder, settings.n_strata)
     start = init_embeddings(data.user_ids(), settings.rank, settings.seed)
-    catalog, steps = Catalog.of(stored), range(settings.epochs * settings.batches_per_epoch)
+    catalog, steps = Catalog.of(stored), range(settings.n_steps)
     per_stratum = len(steps) * settings.stratum_samples(data.strata.n_users)
     most_per_user = per_stratum / min(data.strata.sizes.values(), default=1)
     if catalog.is_shared and most_per_user <= group_rows(rows.sparkSession):

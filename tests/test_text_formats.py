@@ -61,7 +61,7 @@ def test_a_whole_checkpoint_reads_back(spark, folder):
     assert lines_in(f"{written}/userFactors") == vector_lines
     assert lines_in(f"{written}/userGrads") == ["0|0|0.666667", "255|0|0.666667", "255|1|0.666667"]
     assert lines_in(f"{written}/valid") == ["-1|7,7|9,8"]
-    assert sorted_rows(text_checkpoint.read_training_rows(spark, written)) == sorted_rows(rows)
+    assert sorted_rows(text_checkpoint.read_training_rows(spark, folder)) == sorted_rows(rows)
     sets_read_back = text_checkpoint.read_eval_sets(spark, written).drop("set_id")
     assert sorted_rows(sets_read_back) == sorted_rows(sets)
     restored = text_checkpoint.restore_text_checkpoint(spark, written, rank=2).users

@@ -5,10 +5,13 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from metricrank import Settings
+from metricrank.operators.skew import row_bytes
+from metricrank.runtime import BROADCAST_BYTES
 from metricrank.sources.tables import read_factors, read_table
-from metricrank.training import logged, trainer
+from metricrank.training import logged, step, trainer
 from metricrank.training.checkpoints import Checkpoints
 from tests import brute_force
 from tests.helpers import (
@@ -63,6 +66,34 @@ def test_fit_gives_the_same_model_beyond_the_size_limits(cramped, fitted, pairs,
     assert_same_state(state_of(factors.stacked()), fitted, 1e-9)
 
 
+def test_fit_gives_the_same_bits_when_only_the_items_can_be_broadcast(spark, pairs, folder):
+    items = {item for _, item in pairs}
+    crowd = [(user, 7) for user in range(10_000, 10_000 + len(items))]
+    session = spark.newSession()
+    session.conf.set(BROADCAST_BYTES, str(row_bytes(SHORT.rank + 1) * len(items)))
+    settings = replace(SHORT, epochs=1)
+    roomy, tight = (
+        trainer.fit(pairs_table(each, pairs + crowd), settings, f"{folder}/{n}")
+        for n, each in enumerate((spark, session))
+    )
+    assert all("/side=" in path for path in tight.items.inputFiles())
+    assert_same_state(state_of(tight.stacked()), state_of(roomy.stacked()))
+
+
+def test_tasks_that_die_halfway_change_nothing(spark, fitted, pairs, folder, monkeypatch):
+    mine_terms = step.mine_terms
+
+    def die_in_first_attempt(*arguments, **options):
+        for terms in mine_terms(*arguments, **options):
+            yield terms
+            if TaskContext.get().attemptNumber() == 0:
+                os._exit(1)
+
+    monkeypatch.setattr(step, "mine_terms", die_in_first_attempt)
+    factors = trainer.fit(pairs_table(spark, pairs), SHORT, folder)
+    assert_same_state(state_of(factors.stacked()), fitted)
+
+
 def test_long_vectors_train_like_short_ones(session, pairs, folder):
     settings = replace(SHORT, rank=70, max_sq_norm=0.5, epochs=1, batches_per_epoch=1)
     factors = trainer.fit(pairs_table(session, pairs), settings, folder)
