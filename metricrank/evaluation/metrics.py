@@ -146,7 +146,8 @@ def popularity_factors(train: DataFrame, factors: Factors) -> Factors:
 
     Everything lies on a line. Users sit at 0, and an item lies the nearer the more rows it has.
     """
-    items = factors.items.select("item_id").join(count_rows(train, "item_id"), "item_id", "left")
+    counts = settle(count_rows(train, "item_id"))
+    items = factors.items.select("item_id").join(counts, "item_id", "left")
     return Factors(
         factors.users.selectExpr("user_id", "array(0D) AS features"),
         items.selectExpr("item_id", "array(1D / (1 + coalesce(n_rows, 0))) AS features"),

@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 from metricrank.operators.numbering import number_table
 
 PAIR = ["user_id", "item_id"]
-HAS_BOTH_IDS = "user_id IS NOT NULL AND item_id IS NOT NULL"
 
 
-def interactions(usage: DataFrame) -> DataFrame:
-    """The ``(user_id, item_id)`` of every usage row that has both ids."""
-    return usage.where(HAS_BOTH_IDS).selectExpr(
-        "bigint(user_id) AS user_id", "bigint(item_id) AS item_id"
+def interactions(usage: DataFrame, *also: str) -> DataFrame:
+    """``(user_id, item_id)`` and the expressions in ``also``, for the rows with both ids."""
+    return usage.where("user_id IS NOT NULL AND item_id IS NOT NULL").selectExpr(
+        "bigint(user_id) AS user_id", "bigint(item_id) AS item_id", *also
     )
 
 

@@ -24,7 +24,7 @@ from metricrank.sources.settings_xml import write_settings
 from metricrank.sources.snapshots import save_model
 from metricrank.sources.tables import read_factors, read_table
 from metricrank.sources.versions import publish
-from metricrank.training import experiments, logged, trainer
+from metricrank.training import experiments, logged, refresh, trainer
 
 ONE_EPOCH = replace(SETTINGS, epochs=1)
 N_REPEATS = 3
@@ -62,7 +62,7 @@ def warm_start_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the stored model with one epoch on the log, and save the result as a new model."""
     folder = run_folder(spark, "warm-start")
     stored = read_factors(spark, data_dir)
-    state = trainer.warm_start(_supported_rows(spark, data_dir), stored, ONE_EPOCH, folder)
+    state = refresh.warm_start(_supported_rows(spark, data_dir), stored, ONE_EPOCH, folder)
     save_model(Factors.from_stacked(state, stored.rank), f"{folder}/model", ONE_EPOCH)
     return state.selectExpr("side", "id", EACH_COORDINATE, "grad_sq_sum", "origin")
 
@@ -70,7 +70,7 @@ def warm_start_training(spark: SparkSession, data_dir: str) -> DataFrame:
 def fold_in_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn vectors for the logged users that the model lacks, leaving its items as they are."""
     rows, stored = logged_rows(spark, data_dir), read_factors(spark, data_dir)
-    users = trainer.fold_in_users(rows, stored, SETTINGS, run_folder(spark, "fold-in"))
+    users = refresh.fold_in_users(rows, stored, SETTINGS, run_folder(spark, "fold-in"))
     return users.selectExpr("user_id", EACH_COORDINATE, "n_rows")
 
 

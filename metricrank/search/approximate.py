@@ -17,11 +17,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricrank.functions.draws import keyed_hash
+from metricrank.functions.draws import keyed_hash, uniform
+from metricrank.functions.vectors import double
 from metricrank.operators.skew import hot_key_test, lookup, row_bytes
 from metricrank.runtime import cut_lineage, parallelism
 from metricrank.search import kernels
-from metricrank.search.exact import LIST_COLUMNS, RIVAL_COLUMNS, nearest
+from metricrank.search.exact import LIST_COLUMNS, RIVAL_COLUMNS, merge_lists, nearest
 from metricrank.search.tiles import Catalog, Tiles, columns_ddl, gather_probes, tile_capacity
 
 # Balances the cost of finding a cell against the cost of searching it, at a reach of about 20.
@@ -47,27 +48,21 @@ def approx_nearest(
     listed = _with_excluded_lists(queries, excluded, catalog)
     probes = cut_lineage(_in_cells(listed, pivots, 1, ["key", "features", "excluded"]))
     reach = _reach_for_recall(probes, catalog, pivots, k, recall, seed)
-    lists = cut_lineage(
-        _fill_cells(catalog, pivots, reach).scan(
-            probes,
-            partial(kernels.nearest_members, k=k, full_only=True),
-            f"{columns_ddl(queries, 'key')}, {LIST_COLUMNS}",
-        )
-    )
-    unanswered = cut_lineage(queries.join(lists.where("place = 1"), "key", "anti"))
+    lists = cut_lineage(_search_cells(probes, catalog, pivots, reach, k))
+    unanswered = cut_lineage(queries.join(lists.where(f"place = {k}"), "key", "anti"))
     if unanswered.isEmpty():
         return lists
-    return lists.unionByName(nearest(unanswered, catalog, k, excluded))
-
-
-def _sample(rows: DataFrame, key: str, size: int, seed: int, purpose: str) -> DataFrame:
-    return rows.orderBy(F.expr(keyed_hash(seed, purpose, key))).limit(size)
+    answered = lists.join(unanswered, "key", "anti")
+    return answered.unionByName(nearest(unanswered, catalog, k, excluded))
 
 
 def _choose_pivots(catalog: Catalog, seed: int) -> Catalog:
     wanted = math.ceil(_CELLS_PER_ROOT * math.sqrt(catalog.size))
     n_cells = min(wanted, tile_capacity(catalog.members, catalog.rank))
-    drawn = _sample(catalog.members, "id", n_cells, seed, "pivot")
+    draw = uniform(keyed_hash(seed, "pivot", "id"))
+    # Thinned out first, because a limit gathers that many rows from every partition.
+    thinned = catalog.members.where(f"{draw} < {double(2 * n_cells / max(1, catalog.size))}")
+    drawn = thinned.orderBy(F.expr(draw), "id").limit(n_cells)
     return Catalog(drawn.groupBy("features").agg(F.expr("min(id) AS id")), catalog.rank, n_cells)
 
 
@@ -101,8 +96,10 @@ def _reach_for_recall(
     probes: DataFrame, catalog: Catalog, pivots: Catalog, k: int, recall: float, seed: int
 ) -> int:
     """How many pivots a true neighbour has to pass, at most, to get to its query's cell."""
-    sample = _sample(probes, "key", _CALIBRATION_QUERIES, seed, "calibration").selectExpr(
-        "struct(key AS query, tile AS cell) AS key", "features", "excluded"
+    sample = (
+        probes.orderBy(F.expr(keyed_hash(seed, "calibration", "key")))
+        .limit(_CALIBRATION_QUERIES)
+        .selectExpr("struct(key AS query, tile AS cell) AS key", "features", "excluded")
     )
     truth = nearest(sample, catalog, k).selectExpr("id", "key.cell AS cell")
     neighbours = catalog.members.join(F.broadcast(truth), "id").selectExpr(
@@ -115,13 +112,38 @@ def _reach_for_recall(
     return 1 + math.ceil(passed.selectExpr(f"percentile(n_rivals, {recall})").first()[0] or 0)
 
 
-def _fill_cells(catalog: Catalog, pivots: Catalog, reach: int) -> Tiles:
-    """The members of every cell. An overfull cell is left empty, so its queries search exactly."""
+def _search_cells(
+    probes: DataFrame, catalog: Catalog, pivots: Catalog, reach: int, k: int
+) -> DataFrame:
+    """Each probe's ``k`` nearest members of its cell, or fewer if the cell has no more."""
     vectors = catalog.members.selectExpr("id AS key", "features")
     members = _in_cells(vectors, pivots, reach, ["key", "features"]).withColumnRenamed("key", "id")
     size, capacity = catalog.size * reach, tile_capacity(members, catalog.rank)
-    if size > capacity:
-        members = cut_lineage(members)
-        overfull = members.groupBy("tile").count().where(f"count > {capacity}").select("tile")
-        members = lookup(members, overfull, ["tile"], "anti", pivots.size * row_bytes(1))
-    return Tiles(members, catalog.rank, size)
+
+    def search(probes: DataFrame, members: DataFrame) -> DataFrame:
+        return Tiles(members, catalog.rank, size).scan(
+            probes,
+            partial(kernels.nearest_members, k=k),
+            f"{columns_ddl(probes, 'key')}, {LIST_COLUMNS}",
+        )
+
+    if size <= capacity:
+        return search(probes, members)
+    members = cut_lineage(members)
+    overfull = cut_lineage(members.groupBy("tile").count().where(f"count > {capacity}"))
+    if overfull.isEmpty():
+        return search(probes, members)
+
+    # An overfull cell is hashed into several tiles. Its probes visit them all, and merge the lists.
+    pieces = overfull.selectExpr("tile", f"ceil(2 * count / {capacity}) AS n_pieces")
+
+    def in_pieces(rows: DataFrame, piece: str) -> DataFrame:
+        sized = lookup(rows, pieces, ["tile"], "left", pivots.size * row_bytes(2))
+        placed = sized.fillna(1, ["n_pieces"]).selectExpr("*", f"{piece} AS piece")
+        return placed.withColumn("tile", F.xxhash64("tile", "piece")).select(*rows.columns)
+
+    found = search(
+        in_pieces(probes, "explode(sequence(0L, n_pieces - 1))"),
+        in_pieces(members, "pmod(xxhash64(id), n_pieces)"),
+    )
+    return merge_lists(found, k)

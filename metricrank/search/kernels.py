@@ -140,11 +140,11 @@ def all_distances(batches: Batches, tile: Tile) -> Batches:
 
 
 def nearest_members(
-    batches: Batches, tile: Tile, k: int, carried: Sequence[str] = ("key",), full_only: bool = False
+    batches: Batches, tile: Tile, k: int, carried: Sequence[str] = ("key",)
 ) -> Batches:
     """The ``carried`` columns and ``(place, id, distance)`` of each probe's ``k`` nearest members.
 
-    The lesser id wins a tie. With ``full_only``, a probe that finds fewer gets no rows.
+    The lesser id wins a tie.
     """
     last = min(k, len(tile.ids)) - 1
     for probes in batches:
@@ -157,11 +157,10 @@ def nearest_members(
             found.append((rows[kept] + block.first, places, members[kept], distances[kept]))
         if found:
             rows, places, members, distances = map(np.concatenate, zip(*found))
-            lists = pa.record_batch(
+            yield pa.record_batch(
                 {name: probes[name].take(rows) for name in carried}
                 | {"place": places, "id": tile.ids[members], "distance": distances}
             )
-            yield lists.filter(np.bincount(rows)[rows] == k) if full_only else lists
 
 
 def nearest_probes(batches: Batches, tile: Tile, k: int) -> Batches:

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from metricrank.factors import Factors
 from metricrank.operators.interactions import interactions
-from metricrank.operators.skew import lookup, row_bytes
+from metricrank.operators.skew import lookup, reads_little, row_bytes
 from metricrank.runtime import broadcast_bytes, cut_lineage, group_rows, parallelism
 from metricrank.search.kernels import Batches, Tile
 
@@ -47,6 +47,19 @@ def _split_by_tile(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple]:
         yield tile, rows.slice(first, size)
 
 
+def _collect_within(rows: DataFrame, limit: int, size: int | None) -> tuple[pa.Table | None, int]:
+    """The rows if there are at most ``limit`` of them, and their number."""
+    if size is None and reads_little(rows):
+        head = rows.limit(limit + 1).toArrow()
+        if len(head) <= limit:
+            return head, len(head)
+    size = rows.count() if size is None else size
+    if size > limit:
+        return None, size
+    collected = rows.toArrow()
+    return collected, len(collected)
+
+
 class Tiles:
     """Members ``(tile, id, features)``, of which no tile holds more than ``tile_capacity``.
 
@@ -58,19 +71,13 @@ class Tiles:
     def __init__(self, members: DataFrame, rank: int, size: int | None = None):
         self.members = members.select("tile", "id", "features")
         self.rank = rank
-        capacity = tile_capacity(members, rank)
-        self.is_shared = False
-        if size is None or size <= capacity:
-            head = (self.members.limit(capacity + 1) if size is None else self.members).toArrow()
-            self.is_shared = len(head) <= capacity
+        collected, self.size = _collect_within(self.members, tile_capacity(members, rank), size)
+        self.is_shared = collected is not None
         if self.is_shared:
-            tiles = _split_by_tile(head.sort_by("tile"))
+            tiles = _split_by_tile(collected.sort_by("tile"))
             self._shared = members.sparkSession.sparkContext.broadcast(
                 {number: tuple(Tile.of(rows, rank)) for number, rows in tiles}
             )
-            self.size = len(head)
-        else:
-            self.size = members.count() if size is None else size
 
     def locate(self, pairs: DataFrame, how: str = "inner", with_vectors: bool = False) -> DataFrame:
         """Add the ``tile`` of each row's ``id``, and on request its ``features``."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metricrank.functions.dates import MICROS_PER_DAY, utc_monday
-from metricrank.operators.interactions import HAS_BOTH_IDS, PAIR
+from metricrank.operators.interactions import PAIR, interactions
 from metricrank.sources.merged import MergedTable
 
 _SCHEMA = (
@@ -42,7 +42,7 @@ class UsageCounts:
         if name in done:
             return False
         counts = (
-            usage.where(HAS_BOTH_IDS)
+            interactions(usage, "used_at")
             .groupBy(*PAIR)
             .agg(
                 F.expr("count(*) AS n_rows"),

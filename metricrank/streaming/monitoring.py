@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from metricrank.factors import Factors
 from metricrank.functions.dates import MICROS_PER_HOUR, utc_date
 from metricrank.operators.embeddings import pair_distances
-from metricrank.operators.interactions import HAS_BOTH_IDS, PAIR, by_side, count_rows
+from metricrank.operators.interactions import by_side, count_rows, interactions
 from metricrank.operators.numbering import first_places
 from metricrank.operators.support import MIN_SUPPORT
 from metricrank.streaming.jobs import MergingJob
@@ -32,7 +32,7 @@ class SupportCounts(MergingJob):
         return super().result().selectExpr("side", "id", "n_rows", qualified_at)
 
     def _summarise(self, batch: DataFrame) -> DataFrame:
-        rows = by_side(batch.where(HAS_BOTH_IDS), "arrived_at")
+        rows = by_side(interactions(batch, "arrived_at"), "arrived_at")
         earliest = (
             first_places(rows, ["id", "side"], ["arrived_at"], self._min_support)
             .groupBy("id", "side")
@@ -69,8 +69,8 @@ class DailyFit(MergingJob):
 
     def _summarise(self, batch: DataFrame) -> DataFrame:
         delay = "unix_micros(arrived_at) - unix_micros(used_at)"
-        rows = batch.where(f"{HAS_BOTH_IDS} AND used_at IS NOT NULL").selectExpr(
-            *PAIR,
+        rows = interactions(
+            batch.where("used_at IS NOT NULL"),
             f"{utc_date('used_at')} AS use_date",
             f"{delay} > {self._late_after_micros} AS is_late",
         )

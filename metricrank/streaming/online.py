@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from metricrank.factors import Factors
 from metricrank.functions.dates import utc_day
 from metricrank.operators.embeddings import init_embeddings
-from metricrank.operators.interactions import HAS_BOTH_IDS, PAIR, by_side, count_rows
+from metricrank.operators.interactions import by_side, count_rows, interactions
 from metricrank.operators.sampling import pack_samples
 from metricrank.runtime import cut_lineage, small_table
 from metricrank.search.tiles import Catalog
@@ -50,7 +50,7 @@ class OnlineTraining(StreamJob):
         """Put one micro-batch in the inbox, unless it is there, and train on the complete dates."""
         if not is_merged(self._inbox, batch_id):
             day = f"greatest({utc_day('arrived_at')}, {self._last_trained_day() + 1}) AS day"
-            rows = batch.where(HAS_BOTH_IDS).selectExpr(day, *PAIR)
+            rows = interactions(batch, day)
             days = {row.day for row in rows.select("day").distinct().collect()}
             days = sorted(days.union(self._waiting_days()))
             self._inbox.merge(rows, batch_id=batch_id, days=days)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from metricrank.factors import Factors
 from metricrank.operators.embeddings import pair_distances
-from metricrank.operators.interactions import HAS_BOTH_IDS, PAIR
+from metricrank.operators.interactions import interactions
 from metricrank.streaming.jobs import MergingJob
 
 
@@ -24,7 +24,7 @@ class BestItems(MergingJob):
         self._factors = factors
 
     def _summarise(self, batch: DataFrame) -> DataFrame:
-        asked = batch.where(HAS_BOTH_IDS).selectExpr("request_id", *PAIR, "1L AS n_rows")
+        asked = interactions(batch, "request_id", "1L AS n_rows")
         return self._combine(pair_distances(asked, self._factors).where("distance IS NOT NULL"))
 
     def _combine(self, summaries: DataFrame) -> DataFrame:

@@ -17,8 +17,9 @@ from metricrank.settings import Settings
 from metricrank.sources.settings_xml import ELEMENTS, check_configs, read_settings
 from metricrank.sources.snapshots import save_model
 from metricrank.sources.versions import publish
+from metricrank.training.data import TrainingSet
 from metricrank.training.preparation import StoredSplit, prepare_training_data
-from metricrank.training.trainer import TrainingSet, fit
+from metricrank.training.trainer import fit
 
 _log = logging.getLogger(__name__)
 

@@ -3,23 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from metricrank.factors import Factors
 from metricrank.operators.embeddings import init_embeddings
-from metricrank.operators.interactions import PAIR
-from metricrank.operators.sampling import Strata, numbered_histories, pack_samples
-from metricrank.operators.skew import lookup, row_bytes
-from metricrank.runtime import cut_lineage, group_rows
+from metricrank.runtime import cut_lineage
 from metricrank.search.tiles import Catalog
 from metricrank.settings import Settings
-from metricrank.sources.versions import VersionedFolder
 from metricrank.training.checkpoints import Checkpoint, Checkpoints, is_large
-from metricrank.training.kernel import train_users_alone
+from metricrank.training.data import DrawnBatches, TrainingSet
 from metricrank.training.step import apply_terms, drawn_terms
 
 EpochListener = Callable[[int, Factors], None]
@@ -29,89 +23,12 @@ That model is read from a checkpoint which the run goes on to replace, so it mus
 """
 
 
-@dataclass(frozen=True)
-class TrainingSet:
-    """Training rows that are stored and numbered for sampling. Several runs can share them.
+class Run:
+    """The steps of one run over a state ``(side, id, features, grad_sq_sum)``.
 
-    Attributes:
-        histories: ``(user_id, item_id, position)``, one stored row per interaction.
-        strata: The users, numbered for drawing.
-        path: Where ``histories`` is stored.
+    With ``fixed_items`` the state holds users only, who are trained against those item vectors.
     """
 
-    histories: DataFrame
-    strata: Strata
-    path: str
-
-    @classmethod
-    def store(cls, rows: DataFrame, folder: str, n_strata: int) -> TrainingSet:
-        """Write interactions to ``folder``, so that every step draws from the same rows."""
-        with VersionedFolder(rows.sparkSession, f"{folder}/training_rows").replace() as version:
-            histories = version.write("rows", numbered_histories(rows))
-        return cls(histories, Strata.of(histories, n_strata), f"{version.path}/rows")
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str, n_strata: int) -> TrainingSet:
-        """The training set whose ``path`` this is."""
-        histories = spark.read.parquet(path)
-        return cls(histories, Strata.of(histories, n_strata), path)
-
-    @property
-    def rows(self) -> DataFrame:
-        """The stored interactions."""
-        return self.histories.select(*PAIR)
-
-    def user_ids(self) -> DataFrame:
-        """``(side, id)`` of every user."""
-        return self.strata.users.selectExpr("'user' AS side", "user_id AS id")
-
-    def ids(self) -> DataFrame:
-        """``(side, id)`` of every user and item."""
-        items = self.histories.select("item_id").distinct().selectExpr("'item'", "item_id")
-        return self.user_ids().union(items)
-
-    def batches(self, settings: Settings, steps: range) -> DataFrame:
-        """The samples of some steps, as from ``pack_samples``.
-
-        They do not depend on the model, so one pass over the rows serves many steps.
-        """
-        n_samples = settings.stratum_samples(self.strata.n_users)
-        draws = self.strata.draw(n_samples, settings.seed, steps)
-        size = self.strata.n_rows * row_bytes(3)
-        samples = lookup(draws, self.histories, ["user_id", "position"], table_bytes=size)
-        return pack_samples(samples, len(self.strata.sizes) * n_samples)
-
-
-class _DrawnBatches:
-    """A run's batches, drawn ahead and stored by step.
-
-    Drawing joins all training rows, so it is done for at least an epoch at a time, and for as many
-    steps as have about as many samples as there are rows.
-    """
-
-    def __init__(self, data: TrainingSet, settings: Settings, path: str):
-        self._data, self._settings = data, settings
-        self._folder = VersionedFolder(data.histories.sparkSession, path)
-        self._steps = range(0)
-        self._stored: DataFrame | None = None
-
-    def of_step(self, step: int) -> DataFrame:
-        if step not in self._steps:
-            settings, strata = self._settings, self._data.strata
-            batch_size = settings.n_strata * settings.stratum_samples(strata.n_users)
-            n_ahead = max(settings.batches_per_epoch, strata.n_rows // batch_size)
-            self._steps = range(step, min(step + n_ahead, settings.n_steps))
-            drawn = self._data.batches(settings, self._steps)
-            self._stored = self._folder.publish(drawn, partition_by="step")
-        return self._stored.where(f"step = {step}")
-
-    def discard(self) -> None:
-        self._folder.discard_own()
-
-
-class _Run:
-    """The steps of one run, from a checkpointed state to the end."""
-
     def __init__(
         self,
         data: TrainingSet,
@@ -127,13 +44,15 @@ class _Run:
         self._on_epoch = on_epoch or (lambda epoch, factors: None)
         self._checkpoints = Checkpoints(spark, folder)
         self._is_large = is_large(spark, data.strata.n_users, settings.rank)
-        self._batches = _DrawnBatches(data, settings, f"{folder}/batches")
+        self._batches = DrawnBatches(data, settings, f"{folder}/batches")
         self._catalog: Catalog | None = None
 
     def start(self, state: DataFrame) -> Factors:
+        """Checkpoint the starting state, and train it to the end."""
         return self.finish(self._save(state, 0), 0)
 
     def finish(self, state: DataFrame, n_steps: int) -> Factors:
+        """Train a checkpointed state, which has been through ``n_steps`` steps, to the end."""
         per_epoch = self._settings.batches_per_epoch
         for epoch in range(n_steps // per_epoch, self._settings.epochs):
             steps = range(max(n_steps, epoch * per_epoch), (epoch + 1) * per_epoch)
@@ -184,79 +103,12 @@ def fit(
     is_stored = isinstance(rows, TrainingSet)
     data = rows if is_stored else TrainingSet.store(rows, folder, settings.n_strata)
     start = init_embeddings(data.ids(), settings.rank, settings.seed)
-    return _Run(data, settings, folder, on_epoch).start(start)
+    return Run(data, settings, folder, on_epoch).start(start)
 
 
 def resume_fit(spark: SparkSession, folder: str, on_epoch: EpochListener | None = None) -> Factors:
     """Finish a stopped ``fit`` from its folder alone. The result is that of an unbroken run."""
     checkpoint = Checkpoints(spark, folder).latest()
     data = TrainingSet.load(spark, checkpoint.source, checkpoint.settings.n_strata)
-    run = _Run(data, checkpoint.settings, folder, on_epoch)
+    run = Run(data, checkpoint.settings, folder, on_epoch)
     return run.finish(checkpoint.state, checkpoint.n_steps)
-
-
-def _require_rank(stored: Factors, settings: Settings) -> None:
-    if stored.rank != settings.rank:
-        raise ValueError(f"the model has rank {stored.rank}, but the settings say {settings.rank}")
-
-
-def warm_start(rows: DataFrame, stored: Factors, settings: Settings, folder: str) -> DataFrame:
-    """Go on training a stored model on new interactions.
-
-    Returns ``(side, id, features, grad_sq_sum, origin)``. An id is 'continued' from its stored
-    vector and sum, 'new', or 'idle': absent from the rows, and passed on exactly as it was.
-    """
-    _require_rank(stored, settings)
-    data = TrainingSet.store(rows, folder, settings.n_strata)
-    fresh = init_embeddings(data.ids(), settings.rank, settings.seed)
-    fresh, old = (
-        table.selectExpr("side", "id", f"struct(features, grad_sq_sum) AS {name}")
-        for name, table in (("fresh", fresh), ("old", stored.stacked()))
-    )
-    start = fresh.join(old, ["side", "id"], "left").selectExpr(
-        "side", "id", "inline(array(coalesce(old, fresh)))"
-    )
-    trained = _Run(data, settings, folder).start(start).stacked()
-    return trained.join(old, ["side", "id"], "full").selectExpr(
-        "side",
-        "id",
-        "coalesce(features, old.features) AS features",
-        "coalesce(grad_sq_sum, old.grad_sq_sum) AS grad_sq_sum",
-        """CASE WHEN features IS NULL THEN 'idle' WHEN old IS NULL THEN 'new'
-           ELSE 'continued' END AS origin""",
-    )
-
-
-def fold_in_users(rows: DataFrame, stored: Factors, settings: Settings, folder: str) -> DataFrame:
-    """Learn ``(user_id, features, grad_sq_sum, n_rows)`` for the users that a model lacks.
-
-    They train on their rows with items that the model has. Candidates come from all of its items,
-    whose vectors stay as they are. Users then do not affect each other, so each takes all of their
-    steps in one task, unless the catalogue or one user's share of the samples is too large.
-    """
-    _require_rank(stored, settings)
-    known_items = lookup(rows, stored.items.select("item_id"), ["item_id"], "semi")
-    taken = lookup(known_items, stored.users.select("user_id"), ["user_id"], "anti")
-    data = TrainingSet.store(taken, folder, settings.n_strata)
-    start = init_embeddings(data.user_ids(), settings.rank, settings.seed)
-    catalog, steps = Catalog.of(stored), range(settings.n_steps)
-    per_stratum = len(steps) * settings.stratum_samples(data.strata.n_users)
-    most_per_user = per_stratum / min(data.strata.sizes.values(), default=1)
-    if catalog.is_shared and most_per_user <= group_rows(rows.sparkSession):
-        users = _train_each_alone(start, data.batches(settings, steps), catalog, settings)
-    else:
-        users = _Run(data, settings, f"{folder}/steps", fixed_items=stored.items).start(start).users
-    return users.join(data.strata.users.select("user_id", "n_rows"), "user_id")
-
-
-def _train_each_alone(
-    start: DataFrame, batches: DataFrame, catalog: Catalog, settings: Settings
-) -> DataFrame:
-    users = (
-        start.selectExpr("id AS user_id", "features")
-        .unionByName(batches.selectExpr("user_id", "struct(*) AS run"), allowMissingColumns=True)
-        .groupBy("user_id")
-        .agg(F.expr("any_value(features, true) AS features"), F.expr("collect_list(run) AS runs"))
-    )
-    schema = "user_id BIGINT, features ARRAY<DOUBLE>, grad_sq_sum DOUBLE"
-    return catalog.scan(users, partial(train_users_alone, settings=settings), schema)

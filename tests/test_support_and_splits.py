@@ -18,6 +18,15 @@ def test_filter_counts_once_and_counts_repeats(spark):
     assert sorted_rows(support.support_report(rows, 2, 2)) == [(2, 2, 5, 3)]
 
 
+@pytest.mark.parametrize(("threshold", "n_kept"), [(10, 59_935), (25, 49_439)])
+def test_filter_on_purchases(spark, data_dir, threshold, n_kept):
+    orders, lines = (spark.read.parquet(f"{data_dir}/{n}.parquet") for n in ("orders", "lineitem"))
+    purchases = orders.join(lines, orders.o_orderkey == lines.l_orderkey).selectExpr(
+        "o_custkey AS user_id", "l_partkey AS item_id"
+    )
+    assert support.filter_min_support(purchases, threshold, threshold).count() == n_kept
+
+
 def test_core_follows_a_chain_of_removals_to_its_end(spark):
     chain = [(user, item) for user in range(6) for item in (user, user + 1)]
     anchor = [(50, 6), (50, 6)]

@@ -11,7 +11,7 @@ from metricrank import Settings
 from metricrank.operators.skew import row_bytes
 from metricrank.runtime import BROADCAST_BYTES
 from metricrank.sources.tables import read_factors, read_table
-from metricrank.training import logged, step, trainer
+from metricrank.training import logged, refresh, step, trainer
 from metricrank.training.checkpoints import Checkpoints
 from tests import brute_force
 from tests.helpers import (
@@ -125,7 +125,7 @@ def stored_model(spark, pairs):
 def test_warm_start_continues_adds_and_leaves_idle_ids(spark, pairs, folder):
     stored, settings = stored_model(spark, pairs), replace(SHORT, epochs=1)
     before, trained = state_of(stored.stacked()), brute_force.starting_state(pairs, settings)
-    result = trainer.warm_start(pairs_table(spark, pairs), stored, settings, folder)
+    result = refresh.warm_start(pairs_table(spark, pairs), stored, settings, folder)
     continued = {key: before[key] for key in before.keys() & trained.keys()}
     expected = before | brute_force.fit(pairs, settings, start=continued)
     assert_same_state(state_of(result), expected, GRID_TOLERANCE)
@@ -141,7 +141,7 @@ def test_fold_in_trains_only_the_missing_users(session, pairs, folder):
     taken = [(u, i) for u, i in pairs if ("user", u) not in before and ("item", i) in before]
     items = {key: value for key, value in before.items() if key[0] == "item"}
     expected = brute_force.fit(taken, SHORT, start=items, frozen_side="item")
-    users = trainer.fold_in_users(pairs_table(session, pairs), stored, SHORT, folder)
+    users = refresh.fold_in_users(pairs_table(session, pairs), stored, SHORT, folder)
     learned = state_of(users.selectExpr("*", "'user' AS side", "user_id AS id"))
     assert_same_state(learned | items, expected, GRID_TOLERANCE)
     histories = brute_force.items_by_user(taken)
@@ -151,7 +151,7 @@ def test_fold_in_trains_only_the_missing_users(session, pairs, folder):
 def test_a_model_of_another_rank_is_refused(spark, pairs, folder):
     stored = stored_model(spark, pairs)
     with pytest.raises(ValueError, match="rank 5"):
-        trainer.warm_start(pairs_table(spark, pairs), stored, Settings(), folder)
+        refresh.warm_start(pairs_table(spark, pairs), stored, Settings(), folder)
 
 
 def test_logged_batches_restart_from_the_last_complete_checkpoint(session, odd_dir, folder):
