@@ -6,15 +6,14 @@ Support is a number of rows, so repeats of one pair each count.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricrank.operators.interactions import by_side, count_rows, pair_counts
 from metricrank.operators.skew import lookup, row_bytes, settle
-from metricrank.runtime import run_folder
-from metricrank.sources.versions import VersionedFolder, publish
+from metricrank.runtime import run_folder, scratch_table
+from metricrank.sources.versions import VersionedFolder
 
 MIN_SUPPORT = 10
 
@@ -33,26 +32,28 @@ class SupportFilter:
     """The active users and popular items of some interactions, counted once for several uses."""
 
     def __init__(self, rows: DataFrame, min_user: int = MIN_SUPPORT, min_item: int = MIN_SUPPORT):
-        self._rows = rows
-        self._users = settle(active_users(rows, min_user).select("user_id"))
+        self._rows, self._is_active = rows, f"n_rows >= {min_user}"
         self._items = settle(popular_items(rows, min_item).select("item_id"))
+        flagged = lookup(rows, self._items.selectExpr("*", "true AS popular"), ["item_id"], "left")
+        self._users = settle(
+            flagged.groupBy("user_id").agg(
+                F.expr("count(*) AS n_rows"), F.expr("count(popular) AS n_popular")
+            )
+        )
 
     def kept_rows(self) -> DataFrame:
         """The rows whose user and item both qualify."""
+        active = self._users.where(self._is_active).select("user_id")
         kept = lookup(self._rows, self._items, ["item_id"], "semi")
-        return lookup(kept, self._users, ["user_id"], "semi").select(*self._rows.columns)
-
-    def report(self, kept_rows: DataFrame) -> DataFrame:
-        """The figures of ``support_report``, given ``kept_rows()`` or a stored copy of them."""
-        counted = {
-            "n_users": self._users,
-            "n_items": self._items,
-            "rows_before": self._rows,
-            "rows_after": kept_rows,
-        }
-        tagged = [table.selectExpr(f"{n} AS figure") for n, table in enumerate(counted.values())]
-        return reduce(DataFrame.union, tagged).selectExpr(
-            *(f"count_if(figure = {n}) AS {name}" for n, name in enumerate(counted))
+        return lookup(kept, active, ["user_id"], "semi").select(*self._rows.columns)
+
+    def report(self) -> DataFrame:
+        """The figures of ``support_report``, which follow from the counts alone."""
+        return self._users.unionByName(self._items, allowMissingColumns=True).selectExpr(
+            f"count_if({self._is_active}) AS n_users",
+            "count(item_id) AS n_items",
+            "coalesce(sum(n_rows), 0L) AS rows_before",
+            f"coalesce(sum(n_popular) FILTER (WHERE {self._is_active}), 0L) AS rows_after",
         )
 
 
@@ -71,8 +72,7 @@ def support_report(
     rows: DataFrame, min_user: int = MIN_SUPPORT, min_item: int = MIN_SUPPORT
 ) -> DataFrame:
     """One row: ``n_users`` and ``n_items`` that qualify, ``rows_before`` and ``rows_after``."""
-    support = SupportFilter(rows, min_user, min_item)
-    return support.report(support.kept_rows())
+    return SupportFilter(rows, min_user, min_item).report()
 
 
 def support_threshold_sweep(rows: DataFrame, thresholds: Sequence[int]) -> DataFrame:
@@ -124,31 +124,32 @@ def support_core(
 ) -> DataFrame:
     """``(user_id, item_id, n_rows)`` of the largest subset in which every id has its support.
 
-    Ids below their threshold are removed until none is left. The pairs are written once. Each
-    pass scans them and rewrites only the list of removed ids.
+    Ids below their threshold are removed until none is left. The pairs are written once. A pass
+    shuffles only the pairs of the ids that it removes, to take them off their partners' support.
     """
     spark = rows.sparkSession
-    folder = run_folder(spark, "support-core")
-    pairs = publish(pair_counts(rows), f"{folder}/pairs")
-    removals = VersionedFolder(spark, f"{folder}/removed")
-    core, removed, n_removed = pairs, None, 0
+    is_weak = f"n_rows < IF(side = 'user', {min_user}, {min_item})"
+    pairs = scratch_table(pair_counts(rows))
+    passes = VersionedFolder(spark, run_folder(spark, "support-core"))
+    changes = by_side(pairs, "n_rows", "true AS remains")
     while True:
-        weak = (
-            by_side(core, "n_rows")
-            .groupBy("side", "id")
-            .agg(F.expr("sum(n_rows) AS support"))
-            .where(f"support < IF(side = 'user', {min_user}, {min_item})")
-            .drop("support")
+        support = passes.publish(
+            changes.groupBy("side", "id")
+            .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("bool_or(remains) AS remains"))
+            .where("remains")
         )
-        removed = removals.publish(weak if removed is None else removed.union(weak))
-        n_before, n_removed = n_removed, removed.count()
-        core = _without(pairs, removed, n_removed)
-        if n_removed == n_before:
-            return core
-
-
-def _without(pairs: DataFrame, removed: DataFrame, n_removed: int) -> DataFrame:
-    for side in ("item", "user"):
-        ids = removed.where(f"side = '{side}'").selectExpr(f"id AS {side}_id")
-        pairs = lookup(pairs, ids, [f"{side}_id"], "anti", n_removed * row_bytes(1))
-    return pairs.select("user_id", "item_id", "n_rows")
+        n_ids, n_weak = support.selectExpr("count(*)", f"count_if({is_weak})").first()
+        if not n_weak:
+            core = _pairs_of(_pairs_of(pairs, "item", support, n_ids), "user", support, n_ids)
+            return core.select(*pairs.columns)
+        changes = support.where(f"NOT {is_weak}")
+        for side, partner in (("user", "item"), ("item", "user")):
+            lost = _pairs_of(pairs, side, support.where(is_weak), n_weak)
+            loss = lost.selectExpr(f"'{partner}'", f"{partner}_id", "-n_rows", "false")
+            changes = changes.union(loss)
+
+
+def _pairs_of(pairs: DataFrame, side: str, ids: DataFrame, n_ids: int) -> DataFrame:
+    """The pairs whose user, or whose item, is among ``(side, id)``."""
+    own = ids.where(f"side = '{side}'").selectExpr(f"id AS {side}_id")
+    return lookup(pairs, own, [f"{side}_id"], "semi", n_ids * row_bytes(1))

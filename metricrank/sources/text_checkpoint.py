@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from metricrank.functions.text import pipe_fields, to_id, to_ids, to_numbers
 from metricrank.operators.columns import with_computed
 from metricrank.operators.numbering import with_position
-from metricrank.runtime import cut_lineage
+from metricrank.runtime import cut_lineage, small_table
+from metricrank.sources.files import Files
 from metricrank.sources.versions import VersionedFolder, publish
 
 # The sub-folder names and the block count that the format prescribes.
@@ -77,10 +78,12 @@ def _comma_separated(values: str) -> str:
     return f"array_join(CAST({values} AS ARRAY<STRING>), ',')"
 
 
-def _read_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def _read_lines(spark: SparkSession, folder: str, name: str, optional: bool = False) -> DataFrame:
     """The lines of one part of the checkpoint that lies in ``folder``, or is current there."""
     current = VersionedFolder(spark, folder).latest()
-    text = spark.read.text(f"{current.path if current else folder}/{name}")
+    path = f"{current.path if current else folder}/{name}"
+    is_lost = optional and not Files(spark, path).exists(path)
+    text = small_table(spark, [], "value STRING") if is_lost else spark.read.text(path)
     return text.selectExpr(f"'{name}' AS folder", "value AS line")
 
 
@@ -133,7 +136,8 @@ def read_slots(spark: SparkSession, folder: str, rank: int) -> DataFrame:
     Identical lines count once. A part whose lines differ cannot be trusted: it is null, and
     ``has_conflict`` is set. Malformed lines are counted in the ``n_lines`` of a null slot.
     """
-    vectors, sums = (_read_lines(spark, folder, name) for name in (VECTORS_FOLDER, SUMS_FOLDER))
+    vectors = _read_lines(spark, folder, VECTORS_FOLDER, optional=True)
+    sums = _read_lines(spark, folder, SUMS_FOLDER, optional=True)
     well_formed = (
         "block_no IS NOT NULL AND block_index IS NOT NULL "
         f"AND array_size(numbers) = IF(is_vector, {rank}, 1)"

@@ -97,9 +97,9 @@ def prepare_training_data(
     parsed = staging.publish(storable_lines(read_usage_lines(spark, input_dir)))
     n_bad = publish(bad_lines(parsed), f"{folder}/quarantine").count()
     support = SupportFilter(good_rows(parsed), min_user, min_item)
-    kept = settle(support.kept_rows())
-    report = {"n_bad": n_bad, **support.report(kept).first().asDict()}
+    report = {"n_bad": n_bad, **support.report().first().asDict()}
     _log.info("read %s: %s", input_dir, report)
+    kept = settle(support.kept_rows())
     split = StoredSplit.store(kept, folder, seed, train_fraction, report=report)
     staging.discard_own()
     return split

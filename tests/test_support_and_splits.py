@@ -27,10 +27,10 @@ def test_filter_on_purchases(spark, data_dir, threshold, n_kept):
     assert support.filter_min_support(purchases, threshold, threshold).count() == n_kept
 
 
-def test_core_follows_a_chain_of_removals_to_its_end(spark):
+def test_core_follows_a_chain_of_removals_to_its_end(session):
     chain = [(user, item) for user in range(6) for item in (user, user + 1)]
     anchor = [(50, 6), (50, 6)]
-    core = support.support_core(pairs_table(spark, chain + anchor), 2, 2)
+    core = support.support_core(pairs_table(session, chain + anchor), 2, 2)
     assert sorted_rows(core) == [(50, 6, 2)]
 
 

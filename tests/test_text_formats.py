@@ -87,3 +87,10 @@ def test_restoring_reports_the_damage(spark, tmp_path):
         "n_conflicting_slots": 2,
         "n_slots_without_user": 1,
     }
+
+
+def test_a_run_that_stopped_before_writing_its_sums_keeps_its_vectors(spark, tmp_path):
+    write_lines(tmp_path / "Usage", ["1,7"])
+    write_lines(tmp_path / "userFactors", ["1|0|1.0,2.0"])
+    restored = text_checkpoint.restore_text_checkpoint(spark, str(tmp_path), rank=2)
+    assert sorted_rows(restored.users) == [(1, [1.0, 2.0], None, False)]
