@@ -176,23 +176,13 @@ def compare_models(entries: DataFrame, factors: Factors, new_users: DataFrame) -
             new_users.selectExpr("user_id", "features AS new"), "user_id"
         )
     )
-    contestants = both.selectExpr(
-        "stack(2, struct(user_id, false AS is_new), old, struct(user_id, true AS is_new), new) "
-        "AS (contestant, features)"
-    )
-    contested = (
-        lookup(entries, both.select("user_id"), ["user_id"], "semi")
-        .selectExpr("*", "explode(array(false, true)) AS is_new")
-        .selectExpr("*", "struct(user_id, is_new) AS contestant")
-    )
-    ranks = heldout_ranks(contested, factors.with_users(contestants), "contestant")
-    scores = (
-        user_rank_scores(ranks, "contestant")
-        .groupBy(F.expr("contestant.user_id AS user_id"))
-        .agg(
-            F.expr("max(score) FILTER (WHERE NOT contestant.is_new) AS old_score"),
-            F.expr("max(score) FILTER (WHERE contestant.is_new) AS new_score"),
-        )
-    )
+    contested = lookup(entries, both.select("user_id"), ["user_id"], "semi")
+    catalog = Catalog.of(factors)
+
+    def scores(which: str) -> DataFrame:
+        model = factors.with_users(both.selectExpr("user_id", f"{which} AS features"))
+        ranks = heldout_ranks(contested, model, catalog=catalog)
+        return user_rank_scores(ranks).selectExpr("user_id", f"score AS {which}_score")
+
     moved = both.selectExpr("user_id", f"{squared_distance('old', 'new', factors.rank)} AS moved")
-    return scores.join(moved, "user_id")
+    return scores("old").join(scores("new"), "user_id").join(moved, "user_id")

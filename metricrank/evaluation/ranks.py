@@ -116,16 +116,12 @@ def _whole_probes(
     # An item without a vector is not listed, but its row still shows that the user saw something.
     located = shared.locate(pairs, "left", with_vectors).selectExpr(
         "key",
-        "0L AS tile",
         "n_seen",
         "IF(tile IS NOT NULL AND n_seen > 0, id, NULL) AS id",
         f"IF(tile IS NOT NULL AND n_held_out > 0, {target}, NULL) AS target",
     )
     probes = gather_probes(
-        queries.selectExpr("*", "0L AS tile"),
-        located,
-        "collect_list(target) AS targets",
-        "max(n_seen) > 0 AS has_seen",
+        queries, located, "collect_list(target) AS targets", "max(n_seen) > 0 AS has_seen"
     )
     return probes.where("has_seen AND size(targets) > 0").drop("has_seen")
 

@@ -78,8 +78,7 @@ def _with_excluded_lists(
     is_hot = None if catalog.is_shared else hot_key_test(excluded, ["key"])
     if is_hot is not None:
         queries, excluded = queries.where(f"NOT {is_hot}"), excluded.where(f"NOT {is_hot}")
-    pairs = catalog.locate(excluded).selectExpr("key", "0L AS tile", "id")
-    return gather_probes(queries.selectExpr("*", "0L AS tile"), pairs).drop("tile")
+    return gather_probes(queries, catalog.locate(excluded))
 
 
 def _in_cells(vectors: DataFrame, pivots: Catalog, reach: int, carried: Sequence[str]) -> DataFrame:

@@ -148,11 +148,12 @@ class Tiles:
 def gather_probes(visits: DataFrame, pairs: DataFrame, *aggregates: str) -> DataFrame:
     """Give each visit ``(key, tile, features)`` the ``excluded`` ids of its ``(key, tile, id)``.
 
-    Repeats collapse before the shuffle, so a list is never longer than its tile.
+    Repeats collapse before the shuffle, so a list is never longer than its tile. Visits without a
+    ``tile`` get one list per key. That is faster, as Spark can radix-sort a single number.
     """
     return (
         visits.unionByName(pairs, allowMissingColumns=True)
-        .groupBy("key", "tile")
+        .groupBy(*(name for name in ("key", "tile") if name in visits.columns))
         .agg(
             F.expr("any_value(features, true) AS features"),
             F.expr("collect_set(id) AS excluded"),
@@ -165,7 +166,8 @@ def gather_probes(visits: DataFrame, pairs: DataFrame, *aggregates: str) -> Data
 class Catalog(Tiles):
     """Vectors ``(id, features)``, all of which every probe is compared with.
 
-    They form one broadcast tile if they fit, and are otherwise hashed into as many as needed.
+    If they fit, they form one broadcast tile, which probes need not name. Otherwise they are hashed
+    into as many tiles as it takes.
     """
 
     def __init__(self, vectors: DataFrame, rank: int, size: int | None = None):
@@ -189,7 +191,8 @@ class Catalog(Tiles):
 
         Exclusions are either pairs ``(key, id)`` or a short list in a column ``excluded``.
         """
-        visits = vectors.selectExpr("*", f"explode(sequence(0L, {self.n_tiles - 1}L)) AS tile")
+        each_tile = f"explode(sequence(0L, {self.n_tiles - 1}L)) AS tile"
+        visits = vectors if self.is_shared else vectors.selectExpr("*", each_tile)
         if excluded is not None:
             return gather_probes(visits, self.locate(excluded))
         if "excluded" in vectors.columns:
@@ -198,7 +201,7 @@ class Catalog(Tiles):
 
     def _scan_shared(self, probes: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
         shared, empty = self._shared, _empty_tile(self.rank)
-        return probes.drop("tile").mapInArrow(
+        return probes.mapInArrow(
             lambda batches: kernel(batches, Tile(*shared.value.get(0, empty))), schema
         )
 

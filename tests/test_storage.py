@@ -90,12 +90,18 @@ def test_loads_count_once_across_repeats_and_stops(spark, folder):
     assert sorted_rows(summary) == [(12, 4, 9, 6)]
 
 
-def test_runs_get_new_folders_below_the_shared_one(spark):
-    first, second = run_folder(spark, "job"), run_folder(spark, "job")
-    assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
+def cluster_session(conf):
+    """Just enough of a session on a cluster to look up the shared folder."""
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    return SimpleNamespace(conf=conf, sparkContext=context)
+
+
+def test_runs_get_new_folders_below_the_shared_one():
+    session = cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
+    first, second = run_folder(session, "job"), run_folder(session, "job")
+    assert first != second and first.startswith("hdfs:///shared/metricrank/job-")
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+        shared_folder(cluster_session({}))
