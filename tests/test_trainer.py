@@ -114,6 +114,25 @@ def test_a_stopped_fit_on_reordered_rows_resumes_to_the_same_bits(spark, fitted,
     assert_same_state(state_of(resumed.stacked()), fitted)
 
 
+def test_a_fit_that_crashed_within_an_epoch_redoes_only_unsaved_steps(
+    spark, pairs, folder, monkeypatch
+):
+    settings, taken = replace(SHORT, epochs=1, batches_per_epoch=4), []
+
+    def crash_in_fourth_step(*arguments):
+        taken.append(arguments[-1])
+        if len(taken) == 4:
+            raise Stop
+        return step.drawn_terms(*arguments)
+
+    monkeypatch.setattr(trainer, "drawn_terms", crash_in_fourth_step)
+    with pytest.raises(Stop):
+        trainer.fit(pairs_table(spark, pairs), settings, folder)
+    resumed = trainer.resume_fit(spark, folder)
+    assert taken == [0, 1, 2, 3, 2, 3]
+    assert_same_state(state_of(resumed.stacked()), brute_force.fit(pairs, settings), GRID_TOLERANCE)
+
+
 def stored_model(spark, pairs):
     """A model that lacks some ids of the rows, and has others that are idle and too long."""
     users, items = sides_of(brute_force.starting_state(pairs, replace(SHORT, seed=9)))
