@@ -35,7 +35,8 @@ def number_table(rows: DataFrame, name: str, order: Sequence[str]) -> tuple[Data
         .selectExpr("*", "spark_partition_id() AS _range", "monotonically_increasing_id() AS _id")
     )
     sizes = dict(ranged.groupBy("_range").count().collect())
-    *starts, total = accumulate((sizes.get(n, 0) for n in range(n_ranges)), initial=0)
+    used = range(max(sizes, default=0) + 1)
+    *starts, total = accumulate((sizes.get(n, 0) for n in used), initial=0)
     position = f"{array(f'{start}L' for start in starts)}[_range] + _id % {_IDS_PER_PARTITION}"
     return ranged.selectExpr(*rows.columns, f"{position} AS {name}"), total
 
