@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricrank.functions.vectors import array
-from metricrank.operators.skew import hot_key_test, reads_little, repeat_rows
+from metricrank.operators.skew import HotKeys, lookup, reads_little, repeat_rows
 from metricrank.runtime import cut_lineage, parallelism
 
 # monotonically_increasing_id is the partition's number times this, plus the row's number in it.
@@ -82,11 +82,14 @@ def _number(
     number_hot: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     position = f"{_row_number(by, order)} - 1L AS {name}"
-    is_hot = hot_key_test(rows, by)
-    if is_hot is None:
+    hot = HotKeys.of(rows, by)
+    if hot is None:
         return rows.selectExpr("*", position)
-    ordinary = rows.where(f"NOT {is_hot}").selectExpr("*", position)
-    return ordinary.unionByName(number_hot(rows.where(is_hot)))
+    ordinary, crowded = (
+        hot.mark(rows).where(f"_n_salts IS {test}").select(*rows.columns)
+        for test in ("NULL", "NOT NULL")
+    )
+    return ordinary.selectExpr("*", position).unionByName(number_hot(crowded))
 
 
 def _number_hot_groups(
@@ -94,8 +97,7 @@ def _number_hot_groups(
 ) -> DataFrame:
     numbered, _ = number_table(hot, "_overall", [*by, *order])
     grouped = numbered.selectExpr("*", f"struct({', '.join(by)}) AS _group")
-    # One row per hot key, of which hot_key_test names a thousand at most.
     firsts = grouped.groupBy("_group").agg(F.expr("min(_overall) AS _first"))
-    return grouped.join(F.broadcast(firsts), "_group").selectExpr(
+    return lookup(grouped, firsts, ["_group"]).selectExpr(
         *hot.columns, f"_overall - _first AS {name}"
     )

@@ -7,6 +7,7 @@ is not the case when one of them is an aggregate. These helpers do not rely on i
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,28 +15,17 @@ from pyspark.sql import functions as F
 from metricrank.runtime import broadcast_bytes, group_rows, parallelism, scratch_table
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-_MOST_SALTED_KEYS = 1000
 _ROW_OVERHEAD_BYTES = 16
 
 
-def _optimized_plan(rows: DataFrame):
-    return rows._jdf.queryExecution().optimizedPlan()
-
+def reads_little(rows: DataFrame) -> bool:
+    """Whether every source of these rows is small on disk. Runs no job.
 
-def _small_bytes(rows: DataFrame) -> int:
-    """The size, by Spark's statistics, up to which Spark itself would broadcast a table."""
+    Compressed sizes say how cheap it is to read rows again, but not how many there are.
+    """
     spark = rows.sparkSession
-    return min(spark._jconf.autoBroadcastJoinThreshold(), broadcast_bytes(spark))
-
-
-def _spark_would_broadcast(table: DataFrame) -> bool:
-    return _optimized_plan(table).stats().sizeInBytes() <= _small_bytes(table)
-
-
-def reads_little(rows: DataFrame) -> bool:
-    """Whether every source of these rows is small by Spark's statistics. Runs no job."""
-    sources = _optimized_plan(rows).collectLeaves()
-    threshold = _small_bytes(rows)
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    threshold = min(spark._jconf.autoBroadcastJoinThreshold(), broadcast_bytes(spark))
     return all(sources.apply(n).stats().sizeInBytes() <= threshold for n in range(sources.size()))
 
 
@@ -60,30 +50,54 @@ def measured_bytes(table: DataFrame) -> int:
     return table.selectExpr(f"sum({' + '.join(parts)})").first()[0] or 0
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> str | None:
-    """A SQL condition for the keys with too many rows for one task, or None if there are none.
-
-    They are estimated from a sample. A wrong guess changes the balance, never a result. A key
-    beyond the thousand heaviest holds less than a thousandth of the rows and is left unsplit.
-    """
-    if reads_little(rows):
-        return None
-    types = dict(rows.dtypes)
-    fingerprint = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
-    limit = group_rows(rows.sparkSession)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / limit)
-    heaviest = (
-        rows.selectExpr(f"{fingerprint} AS fingerprint")
-        .sample(fraction, seed=0)
-        .groupBy("fingerprint")
-        .count()
-        .where(f"count > {fraction * limit}")
-        .orderBy(F.desc("count"))
-        .take(_MOST_SALTED_KEYS)
-    )
-    if not heaviest:
-        return None
-    return f"{fingerprint} IN ({', '.join(f'{row.fingerprint}L' for row in heaviest)})"
+@dataclass(frozen=True)
+class HotKeys:
+    """The keys with too many rows for one task, as a stored table ``(_fingerprint, _n_salts)``."""
+
+    fingerprint: str
+    table: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+        """All hot keys of the rows, or None if there are none.
+
+        They are estimated from a sample. A wrong guess changes the balance, never a result.
+        """
+        spark, types = rows.sparkSession, dict(rows.dtypes)
+        fingerprint = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
+        limit = min(group_rows(spark), _SAMPLED_ROWS_PER_HOT_KEY)
+        n_salts = f"int(least(ceil(count / {limit}), {parallelism(spark)})) AS _n_salts"
+        hot = (
+            rows.selectExpr(f"{fingerprint} AS _fingerprint")
+            .sample(limit / group_rows(spark), seed=0)
+            .groupBy("_fingerprint")
+            .count()
+            .where(f"count > {limit}")
+            .selectExpr("_fingerprint", n_salts)
+        )
+        if hot.isEmpty():
+            return None
+        table = scratch_table(hot)
+        return cls(fingerprint, table, table.count())
+
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add ``_n_salts``: the number of tasks that a hot key needs, and null for other keys."""
+        marked = rows.selectExpr("*", f"{self.fingerprint} AS _fingerprint")
+        if self.size * row_bytes(2) <= broadcast_bytes(rows.sparkSession):
+            joined = marked.join(F.broadcast(self.table), "_fingerprint", "left")
+        else:
+            n_salts = str(parallelism(rows.sparkSession))
+            joined = _spread(marked, self.table.hint("merge"), ["_fingerprint"], "left", n_salts)
+        return joined.drop("_fingerprint")
+
+
+def _spread(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, n_salts: str
+) -> DataFrame:
+    salted = rows.selectExpr("*", f"spark_partition_id() % {n_salts} AS _salt")
+    repeated = table.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS _salt")
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def salted_join(
@@ -95,13 +109,12 @@ def salted_join(
     identical copies, and a retried task sends its rows where the first attempt did. The table's
     rows for the hot keys are repeated for every salt. ``how`` is inner, left, semi or anti.
     """
-    is_hot = hot_key_test(rows, keys)
-    if is_hot is None:
-        return rows.join(table, list(keys), how)
-    n_salts = f"IF({is_hot}, {parallelism(rows.sparkSession)}, 1)"
-    salted = rows.selectExpr("*", f"spark_partition_id() % {n_salts} AS _salt")
-    repeated = table.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS _salt")
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    hot = HotKeys.of(rows, keys)
+    # The hint keeps Spark from broadcasting a table that only looks small because it is compressed.
+    if hot is None:
+        return rows.join(table.hint("merge"), list(keys), how)
+    marked = hot.mark(table).hint("merge")
+    return _spread(hot.mark(rows), marked, keys, how, "coalesce(_n_salts, 1)").drop("_n_salts")
 
 
 def lookup(
@@ -116,13 +129,10 @@ def lookup(
     A caller that knows the table's size passes ``table_bytes`` and saves the job that measures it.
     """
     if table_bytes is None:
-        if _spark_would_broadcast(table):
-            return rows.join(F.broadcast(table), list(keys), how)
         table_bytes = measured_bytes(table)
     if table_bytes <= broadcast_bytes(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)
-    # The hint keeps Spark from broadcasting a table that only looks small because it is compressed.
-    return salted_join(rows, table.hint("merge"), keys, how)
+    return salted_join(rows, table, keys, how)
 
 
 def cut_into_runs(counted: DataFrame, count: str, length: int) -> DataFrame:

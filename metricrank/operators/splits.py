@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from metricrank.functions.draws import keyed_hash, uniform
 from metricrank.functions.vectors import double
 from metricrank.operators.interactions import PAIR, item_list, pair_counts
-from metricrank.operators.skew import hot_key_test, lookup, repeat_rows, salted_join, settle
+from metricrank.operators.skew import HotKeys, lookup, repeat_rows, salted_join, settle
 
 TRAIN_FRACTION = 0.8
 
@@ -31,7 +31,7 @@ def holdout_split(
 
 
 def _has_hot_pair(rows: DataFrame) -> bool:
-    return hot_key_test(rows, PAIR) is not None
+    return HotKeys.of(rows, PAIR) is not None
 
 
 def drop_seen(valid: DataFrame, train: DataFrame) -> DataFrame:

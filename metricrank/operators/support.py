@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from metricrank.operators.interactions import by_side, count_rows, pair_counts
 from metricrank.operators.skew import lookup, row_bytes, settle
-from metricrank.runtime import run_folder, scratch_table
+from metricrank.runtime import cut_lineage, run_folder, scratch_table
 from metricrank.sources.versions import VersionedFolder
 
 MIN_SUPPORT = 10
@@ -33,9 +33,9 @@ class SupportFilter:
 
     def __init__(self, rows: DataFrame, min_user: int = MIN_SUPPORT, min_item: int = MIN_SUPPORT):
         self._rows, self._is_active = rows, f"n_rows >= {min_user}"
-        self._items = settle(popular_items(rows, min_item).select("item_id"))
+        self._items = cut_lineage(popular_items(rows, min_item).select("item_id"))
         flagged = lookup(rows, self._items.selectExpr("*", "true AS popular"), ["item_id"], "left")
-        self._users = settle(
+        self._users = cut_lineage(
             flagged.groupBy("user_id").agg(
                 F.expr("count(*) AS n_rows"), F.expr("count(popular) AS n_popular")
             )

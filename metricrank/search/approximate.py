@@ -1,17 +1,19 @@
 """Approximate nearest neighbours, with the recall measured on the data instead of assumed.
 
-A sample of the members serves as *pivots*, each with a *cell*. A query looks only in the cell of
-its nearest pivot, and a member is copied to the cells of its ``reach`` nearest pivots. With about
-``sqrt(n)`` cells a query meets about ``sqrt(n)`` members, and one task writes its whole list.
+A sample of the members serves as *pivots*, each with a *cell* of a few dozen members. A query looks
+only in the cell of its nearest pivot, and a member is copied to the cells of its ``reach`` nearest
+pivots, so one task writes a query's whole list. Finding the nearest of many pivots is the same
+problem on a smaller catalogue, and is solved the same way. The work so grows as ``n log n``.
 
 ``reach`` is the least that gives a sample of the queries the wanted share of their true
-neighbours. Any query that its cell cannot give a full list is searched exactly.
+neighbours. Any query that its cell cannot give a full list is searched exactly. The lists depend
+on the data and the seed alone, not on size limits or partitioning.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from metricrank.functions.draws import keyed_hash, uniform
 from metricrank.functions.vectors import double
-from metricrank.operators.skew import hot_key_test, lookup, row_bytes
+from metricrank.operators.skew import lookup, row_bytes
 from metricrank.runtime import cut_lineage, parallelism
 from metricrank.search import kernels
 from metricrank.search.exact import LIST_COLUMNS, RIVAL_COLUMNS, merge_lists, nearest
@@ -27,28 +29,58 @@ from metricrank.search.tiles import Catalog, Tiles, columns_ddl, gather_probes,
 
 # Balances the cost of finding a cell against the cost of searching it, at a reach of about 20.
 _CELLS_PER_ROOT = 4
-_CALIBRATION_QUERIES = 500
+_MOST_MEMBERS_PER_PIVOT = 32
+_PIVOT_RECALL = 0.99
+
+
+@dataclass(frozen=True)
+class Accuracy:
+    """How close to exact a search has to come.
+
+    Attributes:
+        recall: The share of all list entries that should be the exact ones.
+        recall_error: The standard error with which that is met. It sizes the sample of queries
+            that are searched exactly to measure it.
+        flat_pivots: The most pivots that a vector is compared with one by one.
+        seed: Decides the pivots and the sample.
+    """
+
+    recall: float
+    recall_error: float = 0.01
+    flat_pivots: int = 4096
+    seed: int = 42
+
+    def __post_init__(self) -> None:
+        if not (0 < self.recall <= 1 and 0 < self.recall_error < 1):
+            raise ValueError("recall and recall_error must be above 0 and at most 1")
+        if self.flat_pivots < 2 * _CELLS_PER_ROOT**2:
+            raise ValueError(f"flat_pivots must be at least {2 * _CELLS_PER_ROOT**2}")
+
+    @property
+    def n_sampled_queries(self) -> int:
+        """Enough queries even if every list is either all right or all wrong."""
+        variance = max(self.recall * (1 - self.recall), self.recall_error)
+        return math.ceil(variance / self.recall_error**2)
 
 
 def approx_nearest(
     queries: DataFrame,
     catalog: Catalog,
     k: int,
-    recall: float,
-    seed: int,
+    accuracy: Accuracy,
     excluded: DataFrame | None = None,
 ) -> DataFrame:
-    """Like ``exact.nearest``, with about the share ``recall`` of all entries the exact ones.
+    """Like ``exact.nearest``, with about the wanted share of all entries the exact ones.
 
     Distances are true, no list is short, and no excluded pair is listed. Keys are integers.
     """
-    if not 0 < recall <= 1:
-        raise ValueError(f"recall must be above 0 and at most 1, not {recall}")
-    pivots = _choose_pivots(catalog, seed)
-    listed = _with_excluded_lists(queries, excluded, catalog)
-    probes = cut_lineage(_in_cells(listed, pivots, 1, ["key", "features", "excluded"]))
-    reach = _reach_for_recall(probes, catalog, pivots, k, recall, seed)
-    lists = cut_lineage(_search_cells(probes, catalog, pivots, reach, k))
+    pivots = _choose_pivots(catalog, accuracy.seed)
+    spread = queries.repartition(parallelism(queries.sparkSession), "key")
+    homed = cut_lineage(_in_cells(spread, pivots, 1, accuracy))
+    reach = _reach_for_recall(homed, catalog, pivots, k, accuracy, excluded)
+    vectors = catalog.members.selectExpr("id AS key", "features")
+    members = _in_cells(vectors, pivots, reach, accuracy).withColumnRenamed("key", "id")
+    lists = cut_lineage(_search_cells(homed, members, catalog, reach, k, excluded))
     unanswered = cut_lineage(queries.join(lists.where(f"place = {k}"), "key", "anti"))
     if unanswered.isEmpty():
         return lists
@@ -57,92 +89,98 @@ def approx_nearest(
 
 
 def _choose_pivots(catalog: Catalog, seed: int) -> Catalog:
-    wanted = math.ceil(_CELLS_PER_ROOT * math.sqrt(catalog.size))
-    n_cells = min(wanted, tile_capacity(catalog.members, catalog.rank))
-    draw = uniform(keyed_hash(seed, "pivot", "id"))
-    # Thinned out first, because a limit gathers that many rows from every partition.
-    thinned = catalog.members.where(f"{draw} < {double(2 * n_cells / max(1, catalog.size))}")
-    drawn = thinned.orderBy(F.expr(draw), "id").limit(n_cells)
-    return Catalog(drawn.groupBy("features").agg(F.expr("min(id) AS id")), catalog.rank, n_cells)
-
-
-def _with_excluded_lists(
-    queries: DataFrame, excluded: DataFrame | None, catalog: Catalog
-) -> DataFrame:
-    """Each query with its excluded members in one list, which a broadcast catalogue keeps short.
-
-    With a larger catalogue, queries that exclude too many are left to the exact search.
-    """
-    if excluded is None:
-        return queries.repartition(parallelism(queries.sparkSession), "key")
-    is_hot = None if catalog.is_shared else hot_key_test(excluded, ["key"])
-    if is_hot is not None:
-        queries, excluded = queries.where(f"NOT {is_hot}"), excluded.where(f"NOT {is_hot}")
-    return gather_probes(queries, catalog.locate(excluded))
-
-
-def _in_cells(vectors: DataFrame, pivots: Catalog, reach: int, carried: Sequence[str]) -> DataFrame:
-    """The ``carried`` columns once for each of the ``reach`` nearest cells, named in ``tile``."""
-    probes = pivots.probes(vectors)
-    return pivots.scan(
-        probes,
-        partial(kernels.nearest_members, k=reach, carried=carried),
-        f"{columns_ddl(probes, *carried)}, {LIST_COLUMNS}",
-    ).selectExpr(*carried, "id AS tile")
+    share = max(_CELLS_PER_ROOT / math.sqrt(max(1, catalog.size)), 1 / _MOST_MEMBERS_PER_PIVOT)
+    # The size is part of the draw, so that the pivots of pivots are drawn afresh.
+    draw = uniform(keyed_hash(seed, "pivot", str(catalog.size), "id"))
+    drawn = catalog.members.where(f"{draw} < {double(share)}")
+    distinct = drawn.groupBy("features").agg(F.expr("min(id) AS id"))
+    if catalog.is_shared:
+        return Catalog(distinct, catalog.rank, catalog.size)
+    return Catalog(cut_lineage(distinct), catalog.rank)
+
+
+def _in_cells(vectors: DataFrame, pivots: Catalog, reach: int, accuracy: Accuracy) -> DataFrame:
+    """Every row once for each of its ``reach`` nearest pivots, whose id is in ``cell``."""
+    if pivots.size <= accuracy.flat_pivots:
+        whole = vectors.selectExpr("struct(*) AS key", "features")
+        return nearest(whole, pivots, reach).selectExpr("key.*", "id AS cell")
+    bare = vectors.select("key", "features")
+    cells = approx_nearest(bare, pivots, reach, replace(accuracy, recall=_PIVOT_RECALL))
+    return vectors.join(cells.selectExpr("key", "id AS cell"), "key")
 
 
 def _reach_for_recall(
-    probes: DataFrame, catalog: Catalog, pivots: Catalog, k: int, recall: float, seed: int
+    homed: DataFrame,
+    catalog: Catalog,
+    pivots: Catalog,
+    k: int,
+    accuracy: Accuracy,
+    excluded: DataFrame | None,
 ) -> int:
     """How many pivots a true neighbour has to pass, at most, to get to its query's cell."""
-    sample = (
-        probes.orderBy(F.expr(keyed_hash(seed, "calibration", "key")))
-        .limit(_CALIBRATION_QUERIES)
-        .selectExpr("struct(key AS query, tile AS cell) AS key", "features", "excluded")
+    order = F.expr(keyed_hash(accuracy.seed, "calibration", "key"))
+    sample = homed.orderBy(order, "key").limit(accuracy.n_sampled_queries)
+    homes = pivots.members.selectExpr("id AS cell", "features AS home")
+    # Both broadcasts are bounded by the size of the sample.
+    truth = nearest(sample.drop("cell"), catalog, k, excluded).join(
+        F.broadcast(sample.select("key", "cell").join(homes, "cell")), "key"
     )
-    truth = nearest(sample, catalog, k).selectExpr("id", "key.cell AS cell")
     neighbours = catalog.members.join(F.broadcast(truth), "id").selectExpr(
-        "id AS key",
+        "struct(key, id) AS key",
         "features",
         "array(cell) AS excluded",
-        "array(struct(cell AS id, 1L AS n_rows)) AS targets",
+        "array(struct(cell AS id, 1L AS n_rows, home AS features)) AS targets",
     )
-    passed = pivots.scan(neighbours, kernels.count_rivals, f"key BIGINT, {RIVAL_COLUMNS}")
-    return 1 + math.ceil(passed.selectExpr(f"percentile(n_rivals, {recall})").first()[0] or 0)
+    schema = f"{columns_ddl(neighbours, 'key')}, {RIVAL_COLUMNS}"
+    passed = pivots.scan(pivots.probes(neighbours), kernels.count_rivals, schema)
+    passed = passed.groupBy("key").agg(F.expr("sum(n_rivals) AS n_rivals"))
+    share = min(1, accuracy.recall / (1 if pivots.size <= accuracy.flat_pivots else _PIVOT_RECALL))
+    return 1 + math.ceil(passed.selectExpr(f"percentile(n_rivals, {share})").first()[0] or 0)
 
 
 def _search_cells(
-    probes: DataFrame, catalog: Catalog, pivots: Catalog, reach: int, k: int
+    homed: DataFrame,
+    members: DataFrame,
+    catalog: Catalog,
+    reach: int,
+    k: int,
+    excluded: DataFrame | None,
 ) -> DataFrame:
-    """Each probe's ``k`` nearest members of its cell, or fewer if the cell has no more."""
-    vectors = catalog.members.selectExpr("id AS key", "features")
-    members = _in_cells(vectors, pivots, reach, ["key", "features"]).withColumnRenamed("key", "id")
-    size, capacity = catalog.size * reach, tile_capacity(members, catalog.rank)
+    """Each query's ``k`` nearest members of its cell, or fewer if the cell has no more.
 
-    def search(probes: DataFrame, members: DataFrame) -> DataFrame:
-        return Tiles(members, catalog.rank, size).scan(
-            probes,
-            partial(kernels.nearest_members, k=k),
-            f"{columns_ddl(probes, 'key')}, {LIST_COLUMNS}",
-        )
-
-    if size <= capacity:
-        return search(probes, members)
-    members = cut_lineage(members)
-    overfull = cut_lineage(members.groupBy("tile").count().where(f"count > {capacity}"))
-    if overfull.isEmpty():
-        return search(probes, members)
-
-    # An overfull cell is hashed into several tiles. Its probes visit them all, and merge the lists.
-    pieces = overfull.selectExpr("tile", f"ceil(2 * count / {capacity}) AS n_pieces")
-
-    def in_pieces(rows: DataFrame, piece: str) -> DataFrame:
-        sized = lookup(rows, pieces, ["tile"], "left", pivots.size * row_bytes(2))
-        placed = sized.fillna(1, ["n_pieces"]).selectExpr("*", f"{piece} AS piece")
-        return placed.withColumn("tile", F.xxhash64("tile", "piece")).select(*rows.columns)
-
-    found = search(
-        in_pieces(probes, "explode(sequence(0L, n_pieces - 1))"),
-        in_pieces(members, "pmod(xxhash64(id), n_pieces)"),
+    Exclusions stay flat rows until they are cut down to one tile, however many a query has.
+    """
+    size, capacity = catalog.size * reach, tile_capacity(members, catalog.rank)
+    if size > capacity or excluded is not None:
+        members = cut_lineage(members)
+    pieces = _overfull_cells(members, capacity) if size > capacity else None
+    members = _in_tiles(members, pieces, "pmod(xxhash64(id), n_pieces)")
+    probes = _in_tiles(homed, pieces, "explode(sequence(0L, n_pieces - 1))").drop("cell")
+    if excluded is not None:
+        at_home = lookup(excluded, homed.select("key", "cell"), ["key"])
+        tiles = members.select("cell", "id", "tile")
+        pairs = lookup(at_home, tiles, ["cell", "id"], table_bytes=size * row_bytes(3))
+        probes = gather_probes(probes, pairs.drop("cell"))
+    elif "excluded" not in probes.columns:
+        probes = probes.selectExpr("*", "CAST(array() AS ARRAY<BIGINT>) AS excluded")
+    found = Tiles(members, catalog.rank, size).scan(
+        probes,
+        partial(kernels.nearest_members, k=k),
+        f"{columns_ddl(probes, 'key')}, {LIST_COLUMNS}",
     )
-    return merge_lists(found, k)
+    return found if pieces is None else merge_lists(found, k)
+
+
+def _overfull_cells(members: DataFrame, capacity: int) -> DataFrame | None:
+    overfull = members.groupBy("cell").count().where(f"count > {capacity}")
+    pieces = cut_lineage(overfull.selectExpr("cell", f"ceil(2 * count / {capacity}) AS n_pieces"))
+    return None if pieces.isEmpty() else pieces
+
+
+def _in_tiles(rows: DataFrame, pieces: DataFrame | None, piece: str) -> DataFrame:
+    """Add the ``tile``. An overfull cell is hashed into several, and its queries visit them all."""
+    if pieces is None:
+        return rows.selectExpr("*", "cell AS tile")
+    sized = lookup(rows, pieces, ["cell"], "left").fillna(1, ["n_pieces"])
+    placed = sized.selectExpr("*", f"{piece} AS piece")
+    return placed.selectExpr(*rows.columns, "xxhash64(cell, piece) AS tile")

@@ -11,8 +11,9 @@ from metricrank.operators.numbering import (
     with_position,
     with_position_of_copies,
 )
-from metricrank.operators.skew import hot_key_test, lookup, measured_bytes, repeat_rows, salted_join
-from metricrank.runtime import small_table
+from metricrank.operators.skew import HotKeys, lookup, measured_bytes, repeat_rows, salted_join
+from metricrank.operators.splits import eval_entries
+from metricrank.runtime import BROADCAST_BYTES, GROUP_ROWS, small_table
 from tests.helpers import sorted_rows
 
 
@@ -55,13 +56,35 @@ def test_salted_join_spreads_identical_rows(cramped):
 
 
 def test_even_keys_are_not_salted(cramped):
-    assert hot_key_test(names_table(cramped), ["key"]) is None
+    assert HotKeys.of(names_table(cramped), ["key"]) is None
 
 
 def test_lookup_broadcasts_only_what_was_measured_to_fit(cramped):
     rows, table = skewed_rows(cramped), names_table(cramped)
-    assert "BroadcastExchange" in plan_of(lookup(rows, table.where("key < 9"), ["key"]))
-    assert "BroadcastExchange" not in plan_of(lookup(rows, table, ["key"]))
+    assert "BroadcastHashJoin [key" in plan_of(lookup(rows, table.where("key < 9"), ["key"]))
+    assert "BroadcastHashJoin [key" not in plan_of(lookup(rows, table, ["key"]))
+
+
+@pytest.mark.parametrize("limit", ["1500", "1000000"])
+def test_thousands_of_hot_keys_are_all_split(spark, limit):
+    session = spark.newSession()
+    session.conf.set(GROUP_ROWS, "20")
+    session.conf.set(BROADCAST_BYTES, limit)
+    rows = session.range(2000 * 48, numPartitions=8).selectExpr("id % 2000 AS key")
+    marked = HotKeys.of(rows, ["key"]).mark(rows)
+    assert sorted_rows(marked.groupBy("_n_salts").count()) == [(3, 2000 * 48)]
+    joined = salted_join(rows, session.range(2000).selectExpr("id AS key", "-id AS name"), ["key"])
+    assert tuple(joined.selectExpr("count(*)", "max(abs(key + name))").first()) == (2000 * 48, 0)
+
+
+def test_compression_hides_neither_a_hot_key_nor_a_large_table(spark, folder):
+    spark.range(700_000).selectExpr("7L AS key", "repeat('x', 300) AS name").write.parquet(
+        f"{folder}/table"
+    )
+    table = spark.read.parquet(f"{folder}/table")
+    assert HotKeys.of(table, ["key"]).size == 1
+    rows = spark.range(10).selectExpr("id AS key")
+    assert "BroadcastExchange" not in plan_of(lookup(rows, table, ["key"], "left"))
 
 
 def test_measured_size_counts_the_length_of_arrays(spark):
@@ -111,5 +134,13 @@ def test_one_huge_group_is_numbered_by_several_tasks(cramped):
     assert largest_task(with_position(rows, "position", ["key"], ["id"])) < 2000
 
 
+def test_the_evaluation_set_of_a_huge_user_is_spread_over_tasks(cramped):
+    user = "IF(id % 3 = 0, -1, id % 200) AS user_id"
+    train = cramped.range(3000, numPartitions=8).selectExpr(user, "id AS item_id")
+    entries = eval_entries(train, train.selectExpr("user_id", "(item_id + 1) % 3000 AS item_id"))
+    own = entries.where("user_id = -1")
+    assert own.count() == 2000 and largest_task(own) < 1500
+
+
 def test_first_places_are_limited_before_the_shuffle(spark):
     assert "Partial" in plan_of(first_places(skewed_rows(spark), ["key"], ["payload"], 3))
