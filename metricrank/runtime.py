@@ -61,14 +61,35 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
+class RollingCut:
+    """Cuts the lineage of one result after another, and keeps only the newest on disk."""
+
+    def __init__(self) -> None:
+        self._newest: DataFrame | None = None
+
+    def cut(self, rows: DataFrame) -> DataFrame:
+        """As ``cut_lineage``. The result before this one can no longer be read."""
+        stored = cut_lineage(rows)
+        self.discard()
+        self._newest = stored
+        return stored
+
+    def discard(self) -> None:
+        """Remove the newest result too."""
+        if self._newest is not None:
+            folder = self._newest._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+            Files(self._newest.sparkSession, folder).remove(folder)
+            self._newest = None
+
+
+def scratch_table(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """As ``cut_lineage``, for many rows: slower to start, but compressed and read by column.
 
     The table is removed when the application ends.
     """
     spark = rows.sparkSession
     path = run_folder(spark, "scratch")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     Files(spark, path).remove_at_exit(path)
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -32,14 +32,21 @@ class Files:
 
     def create(self, path: str, content: bytes) -> None:
         """Write a new small file, which appears under its name only once it is whole."""
-        draft = self._path(f"{path}.draft")
-        stream = self._system.create(draft, False)
+        stream = self._system.create(self._path(f"{path}.draft"), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if not self._system.rename(draft, self._path(path)):
-            raise OSError(f"could not create {path}")
+        self.rename(f"{path}.draft", path)
+
+    def rename(self, source: str, target: str) -> None:
+        """Give a file or folder a name that is not in use."""
+        if not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not rename {source} to {target}")
+
+    def qualified(self, path: str) -> str:
+        """The path with its scheme, and absolute."""
+        return self._system.makeQualified(self._path(path)).toString()
 
     def remove(self, folder: str) -> None:
         """Remove a folder. Callers pass only folders that they have just made themselves."""

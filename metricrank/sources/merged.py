@@ -1,23 +1,23 @@
-"""A stored table that takes in changes without being rewritten each time."""
+"""A stored table whose rows are updated and inserted without rewriting all of it."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metricrank.runtime import small_table
+from metricrank.runtime import RollingCut, parallelism, small_table
 from metricrank.sources.versions import VersionedFolder
 
 
 class MergedTable:
-    """A table whose rows are updated and inserted load by load.
+    """A table that is hashed into buckets by its ``keys``, and takes in changes load by load.
 
-    ``combine`` turns the rows of several loads into the table's rows, usually one per key, and
-    must give the same result when it is applied in stages. A load is stored beside the earlier
-    ones, so it costs only its own size. After ``max_parts`` loads, all are combined into one. The
-    caller's progress is committed with the rows, so a stop can neither lose nor double a load.
+    ``combine`` turns the stored and the new rows of some keys into the rows to store, usually one
+    per key. A merge rewrites only the buckets that its load touches, and a manifest says which
+    version holds each bucket. The caller's progress is committed with it, so a stop can neither
+    lose nor double a load. The first merge fixes ``n_buckets``, by default one per task.
     """
 
     def __init__(
@@ -25,44 +25,47 @@ class MergedTable:
         spark: SparkSession,
         path: str,
         schema: str,
+        keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
-        max_parts: int = 8,
+        n_buckets: int | None = None,
     ):
         self._spark = spark
         self._folder = VersionedFolder(spark, path)
-        self._schema = schema
-        self._combine = combine
-        self._max_parts = max_parts
+        self._schema, self._keys, self._combine = schema, keys, combine
+        self._n_buckets = n_buckets or parallelism(spark)
 
     def progress(self) -> dict[str, Any]:
         """What the last completed merge recorded, or nothing for an empty table."""
-        return self._state()[1]
+        return self._facts()["progress"]
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        parts, _ = self._state()
-        if not parts:
-            return small_table(self._spark, [], self._schema)
-        rows = self._read_parts(parts)
-        return rows if len(parts) == 1 else self._combine(rows)
+        """The stored rows."""
+        return self._read(self._facts()["holders"].items())
 
     def merge(self, rows: DataFrame, **progress: Any) -> None:
-        """Update and insert ``rows``, which are already combined, and record ``progress``."""
-        parts, _ = self._state()
-        compacts = len(parts) >= self._max_parts
-        if compacts:
-            rows = self._combine(self._read_parts(parts).unionByName(rows))
-        facts = {"earlier_parts": [] if compacts else parts, "progress": progress}
-        # Compacted parts stay until the next merge, so that a reader who has begun can finish.
-        with self._folder.replace(facts, keep=parts) as version:
-            version.write("rows", rows)
+        """Update and insert ``rows``, and record ``progress``."""
+        facts, held_load = self._facts(), RollingCut()
+        holders = facts["holders"]
+        bucket = f"pmod(hash({', '.join(self._keys)}), {facts['n_buckets']}) AS bucket"
+        load = held_load.cut(rows.to(self._read([]).schema))
+        touched = {str(row.bucket) for row in load.selectExpr(bucket).distinct().collect()}
+        stored = self._read(entry for entry in holders.items() if entry[0] in touched)
+        merged = self._combine(stored.unionByName(load)).selectExpr("*", bucket)
+        # Replaced buckets stay until the next merge, so that a reader who has begun can finish.
+        with self._folder.replace(facts | {"progress": progress}, holders.values()) as version:
+            version.write("rows", merged, partition_by="bucket")
+            untouched = {number: name for number, name in holders.items() if number not in touched}
+            rewritten = dict.fromkeys(version.partitions("rows"), version.name)
+            version.facts["holders"] = untouched | rewritten
+        held_load.discard()
 
-    def _state(self) -> tuple[list[str], dict[str, Any]]:
+    def _facts(self) -> dict[str, Any]:
         version = self._folder.latest()
-        if version is None:
-            return [], {}
-        return [*version.facts["earlier_parts"], version.name], version.facts["progress"]
+        empty = {"n_buckets": self._n_buckets, "holders": {}, "progress": {}}
+        return version.facts if version else empty
 
-    def _read_parts(self, parts: Sequence[str]) -> DataFrame:
-        paths = [f"{self._folder.path}/{name}/rows" for name in parts]
+    def _read(self, holders: Iterable[tuple[str, str]]) -> DataFrame:
+        paths = [f"{self._folder.path}/{name}/rows/bucket={number}" for number, name in holders]
+        if not paths:
+            return small_table(self._spark, [], self._schema)
         return self._spark.read.schema(self._schema).parquet(*paths)

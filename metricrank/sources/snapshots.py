@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
+from metricrank.evaluation.metrics import Progress
 from metricrank.factors import Factors
 from metricrank.operators.updates import latest_updates, rejected_updates, upsert_users
 from metricrank.settings import Settings
@@ -22,9 +24,15 @@ def snapshot_eval_sets(sets: DataFrame, path: str) -> DataFrame:
     return publish(sets.select("user_id", "seen", "held_out"), path)
 
 
-def save_model(factors: Factors, path: str, settings: Settings | None = None) -> Factors:
+def save_model(
+    factors: Factors, path: str, settings: Settings | None = None, history: Sequence[Progress] = ()
+) -> Factors:
     """Store both sides with their optimiser sums, without loss, and return the stored model."""
-    facts = {"rank": factors.rank, "settings": settings and asdict(settings)}
+    facts = {
+        "rank": factors.rank,
+        "settings": settings and asdict(settings),
+        "history": [asdict(progress) for progress in history],
+    }
     with VersionedFolder(factors.users.sparkSession, path).replace(facts) as version:
         users = version.write("users", factors.users.select("user_id", "features", "grad_sq_sum"))
         items = version.write("items", factors.items.select("item_id", "features", "grad_sq_sum"))
@@ -39,6 +47,12 @@ def load_model(spark: SparkSession, path: str) -> tuple[Factors, Settings | None
     return factors, settings and Settings(**settings)
 
 
+def load_history(spark: SparkSession, path: str) -> list[Progress]:
+    """The figures of each epoch that were saved with the model at ``path``."""
+    facts = VersionedFolder(spark, path).current().facts
+    return [Progress(**epoch) for epoch in facts.get("history", [])]
+
+
 def upsert_user_factors(updates: DataFrame, target: str, quarantine: str, rank: int) -> DataFrame:
     """Merge a feed of updates into the user vectors published at ``target``.
 

@@ -23,7 +23,7 @@ from metricrank.operators.columns import with_computed
 from metricrank.operators.numbering import with_position
 from metricrank.runtime import cut_lineage, small_table
 from metricrank.sources.files import Files
-from metricrank.sources.versions import VersionedFolder, publish
+from metricrank.sources.versions import publish, replace_subfolders
 
 # The sub-folder names and the block count that the format prescribes.
 ROWS_FOLDER = "Usage"
@@ -48,7 +48,7 @@ def write_text_checkpoint(
     rows: DataFrame | None = None,
     sets: DataFrame | None = None,
 ) -> str:
-    """Write the given parts as the current checkpoint at ``path``, and return their folder.
+    """Write the given parts into ``path``, each in place of an older one, and return ``path``.
 
     ``slotted_users`` are user vectors that went through ``with_slots``, ``rows`` are training
     rows and ``sets`` are ``(user_id, seen, held_out)``.
@@ -68,10 +68,10 @@ def write_text_checkpoint(
         lines[SETS_FOLDER] = sets.selectExpr(
             f"concat_ws('|', user_id, {_comma_separated('seen')}, {_comma_separated('held_out')})"
         )
-    with VersionedFolder(spark, path).replace() as version:
+    with replace_subfolders(spark, path) as staging:
         for name, text in lines.items():
-            text.write.text(f"{version.path}/{name}")
-    return version.path
+            text.write.text(f"{staging}/{name}")
+    return path
 
 
 def _comma_separated(values: str) -> str:
@@ -79,9 +79,8 @@ def _comma_separated(values: str) -> str:
 
 
 def _read_lines(spark: SparkSession, folder: str, name: str, optional: bool = False) -> DataFrame:
-    """The lines of one part of the checkpoint that lies in ``folder``, or is current there."""
-    current = VersionedFolder(spark, folder).latest()
-    path = f"{current.path if current else folder}/{name}"
+    """The lines of one part of the checkpoint that lies in ``folder``."""
+    path = f"{folder}/{name}"
     is_lost = optional and not Files(spark, path).exists(path)
     text = small_table(spark, [], "value STRING") if is_lost else spark.read.text(path)
     return text.selectExpr(f"'{name}' AS folder", "value AS line")

@@ -7,8 +7,9 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricrank.functions.dates import MICROS_PER_DAY, utc_monday
+from metricrank.functions.dates import utc_monday
 from metricrank.operators.interactions import PAIR, interactions
+from metricrank.runtime import scratch_table
 from metricrank.sources.merged import MergedTable
 
 _SCHEMA = (
@@ -30,7 +31,7 @@ class UsageCounts:
     """Per pair: its rows, its first and last use, and the number of loads that held it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = MergedTable(spark, path, _SCHEMA, _combine)
+        self._table = MergedTable(spark, path, _SCHEMA, PAIR, _combine)
 
     def done_loads(self) -> list[str]:
         """The names of the loads that are in the table."""
@@ -62,9 +63,9 @@ class UsageCounts:
 def weekly_loads(usage: DataFrame) -> Iterator[tuple[str, DataFrame]]:
     """Cut a usage log into the UTC weeks of ``arrived_at``, oldest first, named by their Monday.
 
-    A load is a plain range of times, so its scan skips the parts of the log that lie outside it.
+    The log is laid out by week in one pass, so that a load reads only its own rows.
     """
-    mondays = usage.selectExpr(f"{utc_monday('arrived_at')} AS day").distinct()
-    for day, name in sorted(mondays.selectExpr("*", "string(date_from_unix_date(day))").collect()):
-        start, end = (f"timestamp_micros({(day + n) * MICROS_PER_DAY}L)" for n in (0, 7))
-        yield name, usage.where(f"arrived_at >= {start} AND arrived_at < {end}")
+    monday = f"string(date_from_unix_date({utc_monday('arrived_at')})) AS monday"
+    by_week = scratch_table(usage.selectExpr("*", monday), partition_by="monday")
+    for (name,) in sorted(by_week.select("monday").distinct().collect()):
+        yield name, by_week.where(F.col("monday") == name).drop("monday")

@@ -3,6 +3,8 @@
 Overwriting a folder deletes the old data before the new data exists, which loses both if the job
 stops or was reading that folder. Here every write goes to a new sub-folder, and a manifest written
 last makes it the current version. Readers see the newest complete version and nothing else.
+
+Only what this run wrote itself is ever removed, and only after its replacement is complete.
 """
 
 from __future__ import annotations
@@ -10,7 +12,8 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
@@ -18,12 +21,35 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from metricrank.runtime import parallelism
 from metricrank.sources.files import Files
 
 _MANIFEST = "_manifest.json"
 _VERSION_NAME = re.compile(r"v(\d{8})-[0-9a-f]{8}")
 _ONLY_TABLE = "rows"
 
+# What this run has written: the versions in each versioned folder, and the files in each plain one.
+_own_versions: defaultdict[str, set[str]] = defaultdict(set)
+_own_files: dict[str, set[str]] = {}
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """A layout in which a table can be joined on ``key`` without being shuffled."""
+
+    key: str
+    order: tuple[str, ...]
+
+
+@contextmanager
+def _passing_table_name(spark: SparkSession) -> Iterator[str]:
+    """Spark knows of buckets only through its catalog. An external table's files outlive it."""
+    name = f"metricrank_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
 
 @dataclass
 class Version:
@@ -33,28 +59,49 @@ class Version:
     path: str
     facts: dict[str, Any] = field(default_factory=dict)
     schemas: dict[str, Any] = field(default_factory=dict)
+    clustering: dict[str, str] = field(default_factory=dict)
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> Version:
         """The complete version in the sub-folder ``path``, current or not."""
         manifest = json.loads(Files(spark, path).read(f"{path}/{_MANIFEST}"))
-        return cls(spark, path, manifest["facts"], manifest["schemas"])
+        return cls(spark, path, **manifest)
 
     @property
     def name(self) -> str:
         """The name of the sub-folder that holds this version."""
         return self.path.rpartition("/")[2]
 
-    def write(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Store a table and return the stored copy."""
-        rows.write.parquet(f"{self.path}/{table}", partitionBy=partition_by)
+    def write(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        buckets: Buckets | None = None,
+    ) -> DataFrame:
+        """Store a table, either partitioned or in one bucket per task, and return the stored copy."""
+        path = f"{self.path}/{table}"
+        if buckets is None:
+            rows.write.parquet(path, partitionBy=partition_by)
+        else:
+            n, key = parallelism(self.spark), buckets.key
+            writer = rows.repartition(n, key).write.bucketBy(n, key).sortBy(*buckets.order)
+            with _passing_table_name(self.spark) as name:
+                writer.saveAsTable(name, "parquet", path=Files(self.spark, path).qualified(path))
+            self.clustering[table] = f"CLUSTERED BY ({key}) INTO {n} BUCKETS"
         self.schemas[table] = rows.schema.jsonValue()
         return self.read(table)
 
     def read(self, table: str = _ONLY_TABLE) -> DataFrame:
         """A stored table."""
-        schema = StructType.fromJson(self.schemas[table])
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{table}")
+        path, schema = f"{self.path}/{table}", StructType.fromJson(self.schemas[table])
+        if table not in self.clustering:
+            return self.spark.read.schema(schema).parquet(path)
+        layout = f"({schema.toNullable().toDDL()}) USING parquet {self.clustering[table]}"
+        location = {"path": Files(self.spark, path).qualified(path)}
+        with _passing_table_name(self.spark) as name:
+            self.spark.sql(f"CREATE TABLE {name} {layout} LOCATION :path", location)
+            return self.spark.table(name)
 
     def partitions(self, table: str) -> list[str]:
         """The values of the column that a table is partitioned by, as its folders spell them."""
@@ -65,16 +112,15 @@ class Version:
 class VersionedFolder:
     """A folder whose content is replaced as a whole, by one writer at a time.
 
-    When an instance supersedes a version that it wrote itself, it removes that version. Versions
-    of other runs are never removed: something may still be reading them, so they are left to the
-    folder's retention policy.
+    A superseded version is removed if this run wrote it. Versions of other runs never are:
+    something may still be reading them, so they are left to the folder's retention policy.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self._files = Files(spark, path)
-        self._written: list[Version] = []
+        self._own = _own_versions[self._files.qualified(self.path)]
 
     def latest(self) -> Version | None:
         """The newest complete version. Half-written ones are passed over."""
@@ -91,7 +137,7 @@ class VersionedFolder:
         return version
 
     @contextmanager
-    def replace(self, facts: dict | None = None, keep: Sequence[str] = ()) -> Iterator[Version]:
+    def replace(self, facts: dict | None = None, keep: Collection[str] = ()) -> Iterator[Version]:
         """Open a new version, which becomes current if the block ends without an error.
 
         ``keep`` names earlier versions that the new one builds on.
@@ -101,29 +147,54 @@ class VersionedFolder:
         path = f"{self.path}/v{number:08d}-{uuid.uuid4().hex[:8]}"
         version = Version(self.spark, path, dict(facts or {}))
         yield version
-        manifest = json.dumps({"facts": version.facts, "schemas": version.schemas})
-        self._files.create(f"{version.path}/{_MANIFEST}", manifest.encode())
+        manifest = {name: getattr(version, name) for name in ("facts", "schemas", "clustering")}
+        self._files.create(f"{version.path}/{_MANIFEST}", json.dumps(manifest).encode())
         self.discard_own(keep)
-        self._written.append(version)
+        self._own.add(version.name)
 
     def publish(
-        self, rows: DataFrame, facts: dict | None = None, partition_by: str | None = None
+        self,
+        rows: DataFrame,
+        facts: dict | None = None,
+        partition_by: str | None = None,
+        buckets: Buckets | None = None,
     ) -> DataFrame:
         """Replace the content with one table, and return the stored copy."""
         with self.replace(facts) as version:
-            return version.write(_ONLY_TABLE, rows, partition_by)
+            return version.write(_ONLY_TABLE, rows, partition_by, buckets)
 
-    def discard_own(self, keep: Sequence[str] = ()) -> None:
-        """Remove the versions that this instance wrote, except those named in ``keep``."""
-        for version in self._written:
-            if version.name not in keep:
-                self._files.remove(version.path)
-        self._written = [version for version in self._written if version.name in keep]
+    def discard_own(self, keep: Collection[str] = ()) -> None:
+        """Remove the versions that this run wrote, except those named in ``keep``."""
+        for name in self._own.difference(keep):
+            self._files.remove(f"{self.path}/{name}")
+            self._own.remove(name)
 
     def _names(self) -> list[str]:
         return sorted(filter(_VERSION_NAME.fullmatch, self._files.names(self.path)))
 
 
+@contextmanager
+def replace_subfolders(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Yield a new folder, whose sub-folders then take the place of their namesakes in ``parent``.
+
+    This is for formats that prescribe their folder names. Nothing is touched until the block has
+    ended without an error. An older folder is then removed if it holds just what this run wrote.
+    Any other is kept whole, as ``_superseded-...``, a name that readers pass over.
+    """
+    files, mark = Files(spark, parent), uuid.uuid4().hex[:8]
+    staging = f"{parent}/_staging-{mark}"
+    yield staging
+    for name in files.names(staging):
+        target = files.qualified(f"{parent}/{name}")
+        if _own_files.pop(target, None) == set(files.names(target)):
+            files.remove(target)
+        elif files.exists(target):
+            files.rename(target, f"{parent}/_superseded-{mark}-{name}")
+        files.rename(f"{staging}/{name}", target)
+        _own_files[target] = set(files.names(target))
+    files.remove(staging)
+
+
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Make ``rows`` the table at ``path``, replacing any older one, and return the stored copy."""
     return VersionedFolder(rows.sparkSession, path).publish(rows)

@@ -48,10 +48,11 @@ class MergingJob(StreamJob):
     """
 
     schema: str
+    keys: tuple[str, ...]
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._table = MergedTable(spark, f"{folder}/table", self.schema, self._combine)
+        self._table = MergedTable(spark, f"{folder}/table", self.schema, self.keys, self._combine)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Merge one micro-batch, unless it was merged before."""

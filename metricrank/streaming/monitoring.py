@@ -21,6 +21,7 @@ class SupportCounts(MergingJob):
     """
 
     schema = "side STRING, id BIGINT, n_rows BIGINT, earliest ARRAY<TIMESTAMP>"
+    keys = ("side", "id")
 
     def __init__(self, spark: SparkSession, folder: str, min_support: int = MIN_SUPPORT):
         super().__init__(spark, folder)
@@ -54,6 +55,7 @@ class DailyFit(MergingJob):
     """
 
     schema = "use_date DATE, n_rows BIGINT, n_late BIGINT, n_scored BIGINT, total DOUBLE"
+    keys = ("use_date",)
 
     def __init__(
         self, spark: SparkSession, folder: str, factors: Factors, late_after_hours: int = 24

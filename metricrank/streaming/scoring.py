@@ -18,6 +18,7 @@ class BestItems(MergingJob):
     """
 
     schema = "request_id BIGINT, user_id BIGINT, item_id BIGINT, distance DOUBLE, n_rows BIGINT"
+    keys = ("request_id", "user_id")
 
     def __init__(self, spark: SparkSession, folder: str, factors: Factors):
         super().__init__(spark, folder)

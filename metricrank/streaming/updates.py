@@ -14,12 +14,14 @@ class LatestVectors(MergingJob):
     """Stores each user's newest sound update. An older one that comes later never replaces it."""
 
     schema = SCHEMAS["factor_updates"]
+    keys = ("user_id",)
 
     def __init__(self, spark: SparkSession, folder: str, rank: int):
         super().__init__(spark, folder)
         self._rank = rank
+        judged = f"{self.schema}, verdict STRING"
         self._rejected = MergedTable(
-            spark, f"{folder}/quarantine", f"{self.schema}, verdict STRING", DataFrame.distinct
+            spark, f"{folder}/quarantine", judged, ["update_id"], lambda rows: rows.distinct()
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

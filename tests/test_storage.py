@@ -1,6 +1,7 @@
 """Stored tables are replaced whole, and a stop in the middle of a write loses nothing."""
 
 import os
+import shutil
 from datetime import datetime, timezone
 from types import SimpleNamespace
 
@@ -10,9 +11,10 @@ from pyspark.errors import PySparkException
 from metricrank import Settings
 from metricrank.runtime import run_folder, shared_folder, small_table
 from metricrank.sources import snapshots
+from metricrank.sources.merged import MergedTable
 from metricrank.sources.tables import SCHEMAS, read_table
 from metricrank.sources.usage_counts import UsageCounts
-from metricrank.sources.versions import VersionedFolder, publish, read_published
+from metricrank.sources.versions import publish, read_published
 from tests.helpers import factors_of, pairs_table, sorted_rows
 
 
@@ -39,13 +41,20 @@ def test_a_failed_write_leaves_the_old_table_current(spark, folder):
     assert sorted_rows(read_published(spark, folder)) == [(1, 2)]
 
 
-def test_a_writer_removes_only_what_it_wrote_itself(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("not the library's")
-    earlier_run = publish(pairs_table(spark, [(1, 1)]), str(tmp_path))
-    writer = VersionedFolder(spark, str(tmp_path))
+def test_replacing_leaves_only_the_new_rows_on_disk(spark, folder):
+    for n in (1, 2, 3):
+        snapshots.snapshot_interactions(pairs_table(spark, [(n, n)]), folder)
+    assert sorted_rows(spark.read.parquet(folder, recursiveFileLookup=True)) == [(3, 3)]
+
+
+def test_a_run_removes_only_what_it_wrote_itself(spark, tmp_path):
+    publish(pairs_table(spark, [(1, 1)]), f"{tmp_path}/elsewhere")
+    target = shutil.copytree(tmp_path / "elsewhere", tmp_path / "left_by_another_run")
+    (target / "notes.txt").write_text("not the library's")
+    earlier_run = read_published(spark, str(target))
     for n in (2, 3, 4):
-        writer.publish(pairs_table(spark, [(n, n)]))
-    remaining = sorted(name[:9] for name in os.listdir(tmp_path))
+        publish(pairs_table(spark, [(n, n)]), str(target))
+    remaining = sorted(name[:9] for name in os.listdir(target))
     assert remaining == ["notes.txt", "v00000000", "v00000003"]
     assert sorted_rows(earlier_run) == [(1, 1)]
 
@@ -62,14 +71,16 @@ def test_a_model_loads_without_loss_and_without_the_one_before(spark, folder):
     loaded, settings = snapshots.load_model(spark, folder)
     assert (loaded.rank, settings) == (2, Settings(rank=2))
     assert sorted_rows(loaded.stacked()) == sorted_rows(model.stacked())
+    assert len(os.listdir(folder)) == 1
 
 
 def test_merging_a_feed_again_changes_no_vector(spark, odd_dir, folder):
     target, quarantine = f"{folder}/users", f"{folder}/quarantine"
     publish(read_table(spark, odd_dir, "user_factors"), target)
     updates = read_table(spark, odd_dir, "factor_updates")
-    once, twice = (snapshots.upsert_user_factors(updates, target, quarantine, 10) for _ in range(2))
-    assert sorted_rows(once.drop("outcome")) == sorted_rows(twice.drop("outcome"))
+    merges = (snapshots.upsert_user_factors(updates, target, quarantine, 10) for _ in range(2))
+    once, twice = (sorted_rows(merged.drop("outcome")) for merged in merges)
+    assert once == twice
     verdicts = {row.verdict for row in read_published(spark, quarantine).collect()}
     assert verdicts == {"no_user", "no_vector", "wrong_length", "not_finite", "bad_sum"}
 
@@ -90,6 +101,22 @@ def test_loads_count_once_across_repeats_and_stops(spark, folder):
     assert sorted_rows(summary) == [(12, 4, 9, 6)]
 
 
+def test_a_merge_stores_one_row_per_key_and_rewrites_only_touched_buckets(spark, folder):
+    def add_up(rows):
+        return rows.groupBy("user_id").sum("item_id").toDF("user_id", "item_id")
+
+    table = MergedTable(spark, folder, "user_id BIGINT, item_id BIGINT", ["user_id"], add_up, 16)
+    table.merge(pairs_table(spark, [(user, 1) for user in range(200)]))
+    before = set(table.read().inputFiles())
+    for _ in range(3):
+        table.merge(pairs_table(spark, [(7, 10)]))
+    after = set(table.read().inputFiles())
+    assert (len(before), len(before - after), len(after - before)) == (16, 1, 1)
+    stored = sorted_rows(spark.read.parquet(*after))
+    assert stored == [(user, 31 if user == 7 else 1) for user in range(200)]
+    assert len(os.listdir(folder)) == 3
+
+
 def cluster_session(conf):
     """Just enough of a session on a cluster to look up the shared folder."""
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

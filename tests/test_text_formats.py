@@ -58,9 +58,9 @@ def test_a_whole_checkpoint_reads_back(spark, folder):
         spark, folder, text_checkpoint.with_slots(users), rows, sets
     )
     vector_lines = ["0|0|0.0,1.0E9", "255|0|4.2E-4,1.0", "255|1|0.1,-2.0"]
-    assert lines_in(f"{written}/userFactors") == vector_lines
-    assert lines_in(f"{written}/userGrads") == ["0|0|0.666667", "255|0|0.666667", "255|1|0.666667"]
-    assert lines_in(f"{written}/valid") == ["-1|7,7|9,8"]
+    assert lines_in(f"{folder}/userFactors") == vector_lines
+    assert lines_in(f"{folder}/userGrads") == ["0|0|0.666667", "255|0|0.666667", "255|1|0.666667"]
+    assert lines_in(f"{folder}/valid") == ["-1|7,7|9,8"]
     assert sorted_rows(text_checkpoint.read_training_rows(spark, folder)) == sorted_rows(rows)
     sets_read_back = text_checkpoint.read_eval_sets(spark, written).drop("set_id")
     assert sorted_rows(sets_read_back) == sorted_rows(sets)
@@ -68,6 +68,22 @@ def test_a_whole_checkpoint_reads_back(spark, folder):
     assert sorted_rows(restored) == [(key, v, 0.666667, True) for key, v, _ in sorted_rows(users)]
 
 
+def test_text_folders_are_replaced_without_deleting_foreign_files(spark, tmp_path):
+    write_lines(tmp_path / "Usage", ["9,9"])
+    for pair in ((1, 1), (2, 2)):
+        text_checkpoint.write_text_checkpoint(spark, str(tmp_path), rows=pairs_table(spark, [pair]))
+    current, superseded = sorted(tmp_path.iterdir())
+    assert (current.name, lines_in(str(current))) == ("Usage", ["2,2"])
+    assert [part.read_text().strip() for part in superseded.iterdir()] == ["9,9"]
+
+
+def test_malformed_evaluation_sets_are_quarantined(spark, folder):
+    lines = small_table(spark, [("1|2|3",), ("1|2",), ("x|2|3",), ("1|2",)], "line STRING")
+    sets = text_checkpoint.parse_eval_sets(lines, quarantine=folder)
+    assert sorted_rows(sets.drop("set_id")) == [(1, [2], [3])]
+    assert sorted_rows(read_published(spark, folder)) == [("1|2",), ("x|2|3",)]
+
+
 def test_restoring_reports_the_damage(spark, tmp_path):
     write_lines(tmp_path / "Usage", ["1,7", "2,7", "3,7", "257,7", "4,"])
     sound = ["1|0|1.0,2.0", "1|0|1.0,2.0", "1|1|3.0,4.0"]
