@@ -6,6 +6,8 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from metricrank.operators.skew import lookup, row_bytes
+
 
 @dataclass(frozen=True)
 class Factors:
@@ -15,6 +17,8 @@ class Factors:
         users: ``(user_id, features, grad_sq_sum)``, one row per user.
         items: ``(item_id, features, grad_sq_sum)``, one row per item.
         rank: The length of every vector.
+        n_users: The number of users, if it is known. That spares joins from measuring the table.
+        n_items: The same for items.
 
     ``grad_sq_sum`` is the optimiser's running sum of squared gradient lengths. Only training and
     saving need it.
@@ -23,9 +27,13 @@ class Factors:
     users: DataFrame
     items: DataFrame
     rank: int
+    n_users: int | None = None
+    n_items: int | None = None
 
     @classmethod
-    def from_stacked(cls, stacked: DataFrame, rank: int) -> Factors:
+    def from_stacked(
+        cls, stacked: DataFrame, rank: int, n_users: int | None = None, n_items: int | None = None
+    ) -> Factors:
         """Split a ``(side, id, features, grad_sq_sum)`` table into its two sides."""
         users, items = (
             stacked.where(f"side = '{side}'").selectExpr(
@@ -33,7 +41,7 @@ class Factors:
             )
             for side in ("user", "item")
         )
-        return cls(users, items, rank)
+        return cls(users, items, rank, n_users, n_items)
 
     def stacked(self) -> DataFrame:
         """Both sides in one ``(side, id, features, grad_sq_sum)`` table."""
@@ -45,4 +53,13 @@ class Factors:
 
     def with_users(self, users: DataFrame) -> Factors:
         """The same items with other user vectors."""
-        return replace(self, users=users)
+        return replace(self, users=users, n_users=None)
+
+    def join_vectors(
+        self, rows: DataFrame, side: str, name: str, key: str | None = None, how: str = "inner"
+    ) -> DataFrame:
+        """Add the vector of each row's ``key``, by default the side's id, as the column ``name``."""
+        table, size = (self.users, self.n_users) if side == "user" else (self.items, self.n_items)
+        key = key or f"{side}_id"
+        vectors = table.selectExpr(f"{side}_id AS {key}", f"features AS {name}")
+        return lookup(rows, vectors, [key], how, size and size * row_bytes(self.rank + 1))

@@ -1,8 +1,8 @@
 """The optimiser: AdaGrad with one sum per vector, followed by clipping.
 
 The *state* is ``(side, id, features, grad_sq_sum)``, and *terms* are ``(side, id, gradient)`` with
-any number of rows per id. One grouping sums the terms and meets them with the state, so a step is
-one shuffle, and the terms of a hot id are added up before it.
+any number of rows per id. Only the terms are shuffled, after those of a hot id have been added up.
+Their sums are broadcast to a small state, and meet a large one in the buckets that it is stored in.
 """
 
 from __future__ import annotations
@@ -13,32 +13,46 @@ from pyspark.sql import functions as F
 from metricrank.functions import vectors as V
 from metricrank.operators.columns import with_computed
 
+_SIDES = ("user", "item")
 
-def adagrad_accumulate(state: DataFrame, terms: DataFrame, rank: int) -> DataFrame:
+
+def adagrad_accumulate(
+    state: DataFrame, terms: DataFrame, rank: int, is_small: bool = False
+) -> DataFrame:
     """``(side, id, features, gradient, has_gradient, old_sum, new_sum)`` for every stored id.
 
-    The gradient is summed first, and then its squared length is added to the sum.
+    The gradient is summed first, and then its squared length is added to the sum. ``is_small`` says
+    that the ids of the terms are known to be few enough to broadcast.
     """
-    checked_sum = V.require_rank("grad_sq_sum", rank, "features")
-    # Only the state's row of an id has features, so their maximum just picks that row.
-    features = V.per_coordinate("max", "features", rank)
+
+    def total(side: str) -> str:
+        own = f"IF(side = '{side}', gradient, NULL)"
+        return f"IF(count({own}) > 0, {V.per_coordinate('sum', own, rank)}, NULL) AS of_{side}"
+
+    # Both sides of an id share a row, so that the join needs no other key than the buckets have.
+    sums = terms.groupBy("id").agg(*(F.expr(total(side)) for side in _SIDES))
     added = f"IF(has_gradient, {V.squared_length('gradient', rank)}, 0D)"
     return (
-        state.unionByName(terms, allowMissingColumns=True)
-        .groupBy("side", "id")
-        .agg(
-            F.expr(f"{features} AS features"),
-            F.expr(f"{V.per_coordinate('sum', 'gradient', rank)} AS gradient"),
-            F.expr("bool_or(gradient IS NOT NULL) AS has_gradient"),
-            F.expr(f"max({checked_sum}) AS old_sum"),
+        state.join(sums.hint("broadcast" if is_small else "merge"), "id", "left")
+        .selectExpr(
+            "side",
+            "id",
+            "features",
+            "IF(side = 'user', of_user, of_item) AS gradient",
+            "gradient IS NOT NULL AS has_gradient",
+            f"{V.require_rank('grad_sq_sum', rank, 'features')} AS old_sum",
         )
-        .where("old_sum IS NOT NULL")
         .selectExpr("*", f"old_sum + {added} AS new_sum")
     )
 
 
 def adagrad_update(
-    state: DataFrame, terms: DataFrame, rank: int, step_size: float, max_sq_norm: float
+    state: DataFrame,
+    terms: DataFrame,
+    rank: int,
+    step_size: float,
+    max_sq_norm: float,
+    is_small: bool = False,
 ) -> DataFrame:
     """The state after one step: ``v - step_size * gradient / sqrt(new_sum)``, then clipped.
 
@@ -48,7 +62,7 @@ def adagrad_update(
     moved = V.vector_of(lambda dim: f"features[{dim}] - rate * gradient[{dim}]", rank)
     shrink = f"IF(side = 'user' OR has_gradient, {V.clip_factor('sq_norm', max_sq_norm)}, 1D)"
     stepped = (
-        adagrad_accumulate(state, terms, rank)
+        adagrad_accumulate(state, terms, rank, is_small)
         .selectExpr("*", f"{rate} AS rate")
         .selectExpr("*", f"IF(has_gradient, {moved}, features) AS moved")
         .selectExpr("*", f"{V.squared_length('moved', rank)} AS sq_norm")

@@ -15,7 +15,6 @@ from metricrank.functions import vectors as V
 from metricrank.functions.draws import keyed_hash, normal, uniform
 from metricrank.operators.columns import with_computed
 from metricrank.operators.interactions import by_side
-from metricrank.operators.skew import lookup
 
 # The normal distribution of a starting coordinate.
 START_MEAN = 0.08
@@ -42,21 +41,32 @@ def embedding_norms(vectors: DataFrame, rank: int) -> DataFrame:
     return measured.selectExpr("*", "sqrt(sq_norm) AS norm")
 
 
+def _with_direction(vectors: DataFrame, rank: int) -> DataFrame:
+    """Add ``_ray``, the vector over its largest coordinate, and that ray's ``_length``.
+
+    Its squares can neither overflow nor all vanish, as those of the vector itself can.
+    """
+    largest = "greatest(array_max(features), -array_min(features))"
+    measured = vectors.selectExpr("*", f"{V.require_rank(largest, rank, 'features')} AS _largest")
+    ray = V.vector_of(lambda dim: f"features[{dim}] / IF(_largest = 0, 1D, _largest)", rank)
+    length = f"sqrt({V.squared_length('_ray', rank)}) AS _length"
+    return with_computed(measured, _ray=ray).selectExpr("*", length)
+
+
 def normalize_embeddings(vectors: DataFrame, rank: int) -> DataFrame:
     """Scale every vector to length 1. A zero vector stays zero."""
-    measured = vectors.selectExpr("*", f"sqrt({_checked_sq_norm(rank)}) AS _norm")
-    unit = V.vector_of(lambda dim: f"features[{dim}] / _norm", rank)
-    scaled = with_computed(measured, features=f"IF(_norm = 0, features, {unit})")
-    return scaled.select(*vectors.columns)
+    unit = V.vector_of(lambda dim: f"_ray[{dim}] / greatest(_length, 1D)", rank)
+    return with_computed(_with_direction(vectors, rank), features=unit).select(*vectors.columns)
 
 
 def clip_embeddings(vectors: DataFrame, rank: int, max_sq_norm: float) -> DataFrame:
     """Shorten the vectors whose squared length exceeds the bound, and flag them as ``clipped``."""
-    measured = vectors.selectExpr("*", f"{_checked_sq_norm(rank)} AS _sq_norm")
+    bound = V.double(max_sq_norm)
+    too_long = F.expr(f"{V.squared_length('features', rank)} > {bound}")
+    shortened = V.scaled("_ray", f"(sqrt({bound}) / _length)", rank)
     return with_computed(
-        measured.selectExpr("*", f"{V.clip_factor('_sq_norm', max_sq_norm)} AS _factor"),
-        features=V.scaled("features", "_factor", rank),
-        clipped=f"_sq_norm > {V.double(max_sq_norm)}",
+        _with_direction(vectors, rank).withColumn("clipped", too_long),
+        features=f"IF(clipped, {shortened}, features)",
     ).select(*vectors.columns, "clipped")
 
 
@@ -112,10 +122,9 @@ def dropout_embeddings(
 
 def pair_distances(pairs: DataFrame, factors: Factors) -> DataFrame:
     """Add the squared ``distance`` of each user-item pair, null if either vector is missing."""
-    items = factors.items.selectExpr("item_id", "features AS _item_vector")
-    users = factors.users.selectExpr("user_id", "features AS _user_vector")
     # Users are the side that may need a shuffle, so they are joined while the rows are narrow.
-    joined = lookup(lookup(pairs, users, ["user_id"], "left"), items, ["item_id"], "left")
+    with_users = factors.join_vectors(pairs, "user", "_user_vector", how="left")
+    joined = factors.join_vectors(with_users, "item", "_item_vector", how="left")
     distance = V.squared_distance("_user_vector", "_item_vector", factors.rank)
     return joined.select(*pairs.columns, F.expr(f"{distance} AS distance"))
 

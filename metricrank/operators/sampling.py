@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricrank.functions.draws import keyed_hash, pick, slot_word
+from metricrank.functions.draws import keyed_hash, pick
 from metricrank.functions.vectors import array
 from metricrank.operators.interactions import PAIR, count_rows
 from metricrank.operators.numbering import with_position, with_position_of_copies
@@ -145,7 +145,7 @@ def sample_negatives(
 
     Nothing is rejected, so a draw can repeat or be an item that the user has used.
     """
-    item_idx = pick(slot_word(seed, step, "draw_no + 1", 0), n_items)
+    item_idx = pick(keyed_hash(seed, "candidate", str(step), "sample_id", "draw_no"), n_items)
     draws = samples.selectExpr(
         "sample_id", f"explode(sequence(0, {n_candidates - 1})) AS draw_no"
     ).selectExpr("*", f"{item_idx} AS item_idx")

@@ -8,14 +8,16 @@ and that item's. Those differences are called ``p`` for the used item and ``q``
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricrank.factors import Factors
 from metricrank.functions import vectors as V
-from metricrank.functions.sums import on_grid
 from metricrank.operators.columns import with_computed
-from metricrank.operators.skew import lookup, salted_join
+from metricrank.operators.skew import row_bytes, salted_join
+from metricrank.runtime import broadcast_bytes, scratch_table
 
 
 def triplet_margins(
@@ -27,26 +29,30 @@ def triplet_margins(
     lack their sample or one of the three vectors are left out.
     """
     rank = factors.rank
-    users = factors.users.selectExpr("user_id", "features AS user_vector")
-    items = factors.items.selectExpr("item_id", "features AS item_vector")
+    factors = replace(factors, n_items=factors.n_items or factors.items.count())
     gap = V.vector_of(
         lambda d: f"IF(array_contains(dropped, {d}), 0D, user_vector[{d}] - item_vector[{d}])", rank
     )
     masked_gap = V.require_rank(gap, rank, "user_vector", "item_vector")
 
-    with_vectors = lookup(lookup(samples, users, ["user_id"]), items, ["item_id"])
+    with_users = factors.join_vectors(samples, "user", "user_vector")
+    with_vectors = factors.join_vectors(with_users, "item", "item_vector")
     positives = (
         with_computed(with_vectors, p=masked_gap)
         .select("sample_id", "user_id", "item_id", "user_vector", "p")
         .selectExpr("*", f"{V.squared_length('p', rank)} AS pos_distance")
     )
-    # Both sides grow with the batch. The merge also leaves the rows grouped for hardest_negatives.
-    paired = salted_join(
-        candidates.select("sample_id", "draw_no", "neg_id", "dropped"),
-        positives.hint("merge"),
-        ["sample_id"],
-    )
-    negatives = lookup(paired, items.withColumnRenamed("item_id", "neg_id"), ["neg_id"])
+    narrow = candidates.select("sample_id", "draw_no", "neg_id", "dropped")
+
+    def with_items(rows: DataFrame) -> DataFrame:
+        return factors.join_vectors(rows, "item", "item_vector", key="neg_id")
+
+    # Candidates are shuffled as narrow as they can be: a broadcast catalogue is joined last, and a
+    # larger one first. Either way the rows end up grouped by sample, for hardest_negatives.
+    if factors.n_items * row_bytes(rank + 1) <= broadcast_bytes(samples.sparkSession):
+        negatives = with_items(salted_join(narrow, positives, ["sample_id"]))
+    else:
+        negatives = salted_join(scratch_table(with_items(narrow)), positives, ["sample_id"])
     return (
         with_computed(negatives, q=masked_gap)
         .selectExpr("*", f"{V.squared_length('q', rank)} AS neg_distance")
@@ -91,11 +97,10 @@ def rank_weights(counted: DataFrame, n_items: int, n_candidates: int) -> DataFra
     ).selectExpr("*", "log2(est_rank + 2) AS weight")
 
 
-def gradient_terms(weighted: DataFrame, rank: int, grid: float | None = None) -> DataFrame:
+def gradient_terms(weighted: DataFrame, rank: int) -> DataFrame:
     """Three rows ``(side, id, gradient)`` per sample: the gradient of ``weight * violation``.
 
-    The user gets ``2w(p - q)``, the used item ``-2wp`` and the hardest negative ``2wq``. With a
-    ``grid``, a power of two, terms become multiples of it and then add up exactly in any order.
+    The user gets ``2w(p - q)``, the used item ``-2wp`` and the hardest negative ``2wq``.
     """
     forces = weighted.selectExpr(
         "weight",
@@ -108,8 +113,7 @@ def gradient_terms(weighted: DataFrame, rank: int, grid: float | None = None) ->
     )
 
     def part(gap: str, dim: str) -> str:
-        value = f"{gap}[{dim}] * ({gap}_share * weight)"
-        return value if grid is None else on_grid(value, grid)
+        return f"{gap}[{dim}] * ({gap}_share * weight)"
 
     gradient = V.vector_of(lambda dim: f"{part('p', dim)} + {part('q', dim)}", rank)
     return forces.selectExpr("side", "id", f"{gradient} AS gradient")

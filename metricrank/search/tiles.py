@@ -79,6 +79,11 @@ class Tiles:
                 {number: tuple(Tile.of(rows, rank)) for number, rows in tiles}
             )
 
+    def release(self) -> None:
+        """Free the broadcast copy. No result of ``scan`` may be computed afterwards."""
+        if self.is_shared:
+            self._shared.destroy()
+
     def locate(self, pairs: DataFrame, how: str = "inner", with_vectors: bool = False) -> DataFrame:
         """Add the ``tile`` of each row's ``id``, and on request its ``features``."""
         members = self.members if with_vectors else self.members.drop("features")
@@ -181,10 +186,10 @@ class Catalog(Tiles):
             )
 
     @classmethod
-    def of(cls, factors: Factors, size: int | None = None) -> Catalog:
+    def of(cls, factors: Factors) -> Catalog:
         """The catalogue of a model's items."""
         items = factors.items.selectExpr("bigint(item_id) AS id", "features")
-        return cls(items, factors.rank, size)
+        return cls(items, factors.rank, factors.n_items)
 
     def probes(self, vectors: DataFrame, excluded: DataFrame | None = None) -> DataFrame:
         """One probe per tile for each ``(key, features)``.

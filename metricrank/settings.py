@@ -65,7 +65,10 @@ class Settings:
 
     @property
     def gradient_grid(self) -> float:
-        """A power of two, tiny beside the vectors, whose multiples add up exactly in any order."""
+        """A power of two, tiny beside the vectors, whose multiples add up exactly in any order.
+
+        That holds while a sum is below 2^53 times the grid, which is 2^29 at the default length.
+        """
         return 2.0 ** (math.floor(math.log2(min(1.0, self.max_sq_norm)) / 2) - _GRID_BITS)
 
     def stratum_samples(self, n_users: int) -> int:

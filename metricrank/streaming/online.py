@@ -13,17 +13,16 @@ from metricrank.functions.dates import utc_day
 from metricrank.operators.embeddings import init_embeddings
 from metricrank.operators.interactions import by_side, count_rows, interactions
 from metricrank.operators.sampling import pack_samples
-from metricrank.runtime import cut_lineage, small_table
-from metricrank.search.tiles import Catalog
+from metricrank.runtime import RollingCut, small_table
 from metricrank.settings import Settings
 from metricrank.sources.merged import MergedTable
 from metricrank.sources.versions import VersionedFolder
 from metricrank.streaming.jobs import StreamJob, is_merged
 from metricrank.training.checkpoints import is_large
-from metricrank.training.step import apply_terms, drawn_terms
+from metricrank.training.step import Candidates, apply_terms, drawn_terms
 
 _BEFORE_ANY_DAY = -(2**31) + 1
-_INBOX = "day INT, user_id BIGINT, item_id BIGINT"
+_INBOX = "day INT, user_id BIGINT, item_id BIGINT, delivery BIGINT"
 _MODEL_TABLES = {
     "state": "side STRING, id BIGINT, features ARRAY<DOUBLE>, grad_sq_sum DOUBLE",
     "counts": "side STRING, id BIGINT, n_rows BIGINT",
@@ -42,7 +41,9 @@ class OnlineTraining(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = Settings()):
         super().__init__(spark, folder)
         self._settings = settings
-        self._inbox = MergedTable(spark, f"{folder}/inbox", _INBOX, self._still_waiting)
+        self._inbox = MergedTable(
+            spark, f"{folder}/inbox", _INBOX, ["delivery"], self._still_waiting
+        )
         self._model = VersionedFolder(spark, f"{folder}/model")
         self._batches = VersionedFolder(spark, f"{folder}/batches")
 
@@ -50,7 +51,7 @@ class OnlineTraining(StreamJob):
         """Put one micro-batch in the inbox, unless it is there, and train on the complete dates."""
         if not is_merged(self._inbox, batch_id):
             day = f"greatest({utc_day('arrived_at')}, {self._last_trained_day() + 1}) AS day"
-            rows = interactions(batch, day)
+            rows = interactions(batch, day, f"{batch_id}L AS delivery")
             days = {row.day for row in rows.select("day").distinct().collect()}
             days = sorted(days.union(self._waiting_days()))
             self._inbox.merge(rows, batch_id=batch_id, days=days)
@@ -96,19 +97,22 @@ class OnlineTraining(StreamJob):
         samples, newcomers = self._lay_out(days, state)
         n_new = {(day, side): n for day, side, n in count_rows(newcomers, "day", "side").collect()}
         n_ids = Counter(self._facts()["n_ids"])
+        between_saves = RollingCut()
         for n_done, day in enumerate(days, start=1):
             n_ids.update({side: n_new.get((day, side), 0) for side in ("user", "item")})
+            large = is_large(self.spark, n_ids.total(), settings.rank)
             state = state.unionByName(newcomers.where(f"day = {day}").drop("day"))
-            factors = Factors.from_stacked(state, settings.rank)
-            catalog = Catalog.of(factors, n_ids["item"])
+            factors = Factors.from_stacked(state, settings.rank, n_ids["user"], n_ids["item"])
+            candidates = Candidates(factors)
             own = samples.where(f"step = {day}")
-            terms = drawn_terms(own, factors, catalog, n_ids["user"], settings, step=day)
-            state = apply_terms(state, terms, settings)
-            is_due = day == days[-1] or n_done % settings.checkpoint_interval == 0
-            if is_due or is_large(self.spark, n_ids["user"], settings.rank):
+            terms = drawn_terms(own, factors, candidates, settings, step=day)
+            state = apply_terms(state, terms, settings, is_small=not large)
+            if large or day == days[-1] or n_done % settings.checkpoint_interval == 0:
                 state = self._save(state, samples, day, n_ids)
+                between_saves.discard()
             else:
-                state = cut_lineage(state)
+                state = between_saves.cut(state)
+            candidates.release()
         self._batches.discard_own()
 
     def _lay_out(self, days: list[int], state: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -9,16 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from metricrank.operators.skew import row_bytes
 from metricrank.runtime import broadcast_bytes
 from metricrank.settings import Settings
-from metricrank.sources.versions import VersionedFolder
+from metricrank.sources.versions import Buckets, VersionedFolder
 
 
-def is_large(spark: SparkSession, n_users: int, rank: int) -> bool:
-    """Whether a state has too many users to broadcast.
+def is_large(spark: SparkSession, n_ids: int, rank: int) -> bool:
+    """Whether a state has too many users and items to broadcast.
 
-    Such a state is saved after every step, since that costs no more than cutting its lineage, and
-    with its sides apart, so that fetching the items does not scan the users.
+    Such a state is saved after every step, in buckets by id, so that no step has to shuffle it.
     """
-    return n_users * row_bytes(rank + 1) > broadcast_bytes(spark)
+    return n_ids * row_bytes(rank + 1) > broadcast_bytes(spark)
+
+
+# Sorted by side first, so that reading the items skips the pages of the users.
+STATE_BUCKETS = Buckets(key="id", order=("side", "id"))
 
 
 @dataclass(frozen=True)
@@ -44,14 +47,15 @@ class Checkpoints:
     def __init__(self, spark: SparkSession, run_folder: str):
         self._folder = VersionedFolder(spark, f"{run_folder}/checkpoints")
 
-    def save(self, checkpoint: Checkpoint, sides_apart: bool = False) -> DataFrame:
+    def save(self, checkpoint: Checkpoint, in_buckets: bool = False) -> DataFrame:
         """Store the state together with the progress, and return the stored state."""
         facts = {
             "n_steps": checkpoint.n_steps,
             "settings": asdict(checkpoint.settings),
             "source": checkpoint.source,
         }
-        return self._folder.publish(checkpoint.state, facts, "side" if sides_apart else None)
+        buckets = STATE_BUCKETS if in_buckets else None
+        return self._folder.publish(checkpoint.state, facts, buckets=buckets)
 
     def latest(self) -> Checkpoint:
         """The newest complete checkpoint. A half-written one is ignored."""

@@ -49,10 +49,13 @@ class TrainingSet:
         """``(side, id)`` of every user."""
         return self.strata.users.selectExpr("'user' AS side", "user_id AS id")
 
+    def item_ids(self) -> DataFrame:
+        """``(side, id)`` of every item."""
+        return self.histories.selectExpr("'item' AS side", "item_id AS id").distinct()
+
     def ids(self) -> DataFrame:
         """``(side, id)`` of every user and item."""
-        items = self.histories.select("item_id").distinct().selectExpr("'item'", "item_id")
-        return self.user_ids().union(items)
+        return self.user_ids().union(self.item_ids())
 
     def batches(self, settings: Settings, steps: range) -> DataFrame:
         """The samples of some steps, as from ``pack_samples``.

@@ -5,12 +5,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import astuple, dataclass, replace
+from dataclasses import dataclass, replace
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from metricrank.evaluation.metrics import Progress, evaluate, measure_progress
+from metricrank.evaluation.metrics import evaluate
 from metricrank.factors import Factors
 from metricrank.runtime import cut_lineage, small_table
 from metricrank.settings import Settings
@@ -18,6 +18,7 @@ from metricrank.sources.settings_xml import ELEMENTS, check_configs, read_settin
 from metricrank.sources.snapshots import save_model
 from metricrank.sources.versions import publish
 from metricrank.training.data import TrainingSet
+from metricrank.training.history import fit_with_history
 from metricrank.training.preparation import StoredSplit, prepare_training_data
 from metricrank.training.trainer import fit
 
@@ -32,32 +33,6 @@ _EXPERIMENT_COLUMNS = (
 )
 
 
-def fit_with_history(
-    rows: DataFrame, entries: DataFrame, settings: Settings, folder: str
-) -> tuple[Factors, list[Progress]]:
-    """Train, and measure and log the model before each epoch and after the last.
-
-    The evaluation ``entries`` never affect the vectors.
-    """
-    data = TrainingSet.store(rows, folder, settings.n_strata)
-    history = []
-
-    def measure(epoch: int, factors: Factors) -> None:
-        history.append(measure_progress(data.rows, entries, factors))
-        _log.info("after %d of %d epochs: %s", epoch, settings.epochs, history[-1])
-
-    return fit(data, settings, folder, measure), history
-
-
-def history_table(spark: SparkSession, history: list[Progress]) -> DataFrame:
-    """``(epoch, n_rows, train_loss, n_users, valid_score)``. Epoch 0 is the untrained model."""
-    return small_table(
-        spark,
-        [(epoch, *astuple(progress)) for epoch, progress in enumerate(history)],
-        "epoch INT, n_rows BIGINT, train_loss DOUBLE, n_users BIGINT, valid_score DOUBLE",
-    )
-
-
 def run_experiment(
     spark: SparkSession,
     settings_file: str,
@@ -76,8 +51,7 @@ def run_experiment(
     settings = read_settings(spark, settings_file, replace(defaults, seed=seed, epochs=epochs))
     split = prepare_training_data(spark, input_dir, checkpoint_dir, seed)
     factors, history = fit_with_history(split.train, split.entries, settings, checkpoint_dir)
-    save_model(factors, f"{checkpoint_dir}/model", settings)
-    publish(history_table(spark, history), f"{checkpoint_dir}/history")
+    save_model(factors, f"{checkpoint_dir}/model", settings, history)
     start, final = history[0], history[-1]
     counts = [split.report[n] for n in ("n_bad", "n_users", "n_items", "rows_before", "rows_after")]
     figures = (*counts, start.n_rows, start.train_loss, start.valid_score, final.valid_score)

@@ -1,188 +1,147 @@
-"""A batch's gradient terms, computed inside tasks against a broadcast catalogue.
+"""What a task does with its share of a batch: the operators of ``triplets`` in one pass.
 
-This is ``sample_negatives`` and the operators of ``triplets`` in one pass. It makes the same draws
-and gives the same terms, but the candidates of a sample never become rows.
+A *run* is ``(user_id, item_id, draw_key, first_copy, n_copies)``: the samples of one pair.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from numpy.typing import ArrayLike
-
-from metricrank.functions.draws import (
-    FRACTION_BITS,
-    LANE_BITS,
-    LANES_PER_WORD,
-    WORDS_PER_SLOT,
-    lane_threshold,
-)
-from metricrank.search.kernels import Batches, Tile, coordinate_rows, list_owners
-from metricrank.settings import Settings
 
-# The five primes of the XXH64 hash, and the seed that Spark's xxhash64 starts from.
-_PRIME_1 = np.uint64(0x9E3779B185EBCA87)
-_PRIME_2 = np.uint64(0xC2B2AE3D27D4EB4F)
-_PRIME_3 = np.uint64(0x165667B19E3779F9)
-_PRIME_4 = np.uint64(0x85EBCA77C2B2AE63)
-_PRIME_5 = np.uint64(0x27D4EB2F165667C5)
-_SPARK_HASH_SEED = 42
+from metricrank.search.kernels import Batches, Tile, coordinate_rows
+from metricrank.settings import Settings
+from metricrank.training.draws import candidate_positions, kept_coordinates, slot_words
 
 _SLOTS_PER_CHUNK = 2**15
 
 
-def _rotate(bits: np.ndarray, by: int) -> np.ndarray:
-    return (bits << by) | (bits >> (64 - by))
+class _Chunk(NamedTuple):
+    """Some samples: their input rows, and for every slot its word and its position in a tile."""
 
+    rows: np.ndarray
+    words: np.ndarray
+    items: np.ndarray
 
-def xxhash64(*keys: ArrayLike, prefix: ArrayLike = _SPARK_HASH_SEED) -> np.ndarray:
-    """Spark's ``xxhash64`` of BIGINT arguments, as unsigned bits. The arguments broadcast.
 
-    ``prefix`` is the hash of any arguments that come before these.
-    """
-    bits = np.array(prefix, dtype=np.uint64, ndmin=1)
-    for key in keys:
-        mixed = _rotate(np.array(key, np.int64, ndmin=1).view(np.uint64) * _PRIME_2, 31) * _PRIME_1
-        # Rotating both operands before they broadcast spares the work on the large result.
-        bits = _rotate(bits + _PRIME_5 + np.uint64(8), 27) ^ _rotate(mixed, 27)
-        bits *= _PRIME_1
-        bits += _PRIME_4
-        shifted = bits >> 33
-        bits ^= shifted
-        bits *= _PRIME_2
-        bits ^= np.right_shift(bits, 29, out=shifted)
-        bits *= _PRIME_3
-        bits ^= np.right_shift(bits, 32, out=shifted)
-    return bits
-
-
-def _hardest(
-    hashes: np.ndarray, users: np.ndarray, positives: np.ndarray, catalog: Tile, settings: Settings
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per sample: the number of impostors, the position of the hardest, and ``p`` and ``q``.
-
-    The last two axes of the arrays in here are the slots and the samples.
+def mine_terms(batches: Batches, catalog: Tile, settings: Settings) -> Batches:
+    """Partial sums ``(side, id, gradient)`` for runs with their user's ``features``.
+
+    Every run's item must be in the catalogue. The candidates never become rows.
     """
-    n_words = 1 + -(-settings.rank // LANES_PER_WORD)
-    numbers = np.arange(n_words)[:, None] + np.arange(settings.n_candidates + 1) * WORDS_PER_SLOT
-    words = xxhash64(numbers[:, :, None], prefix=hashes)
-
-    fractions = (words[0] >> (64 - FRACTION_BITS)).view(np.int64) + 0.5
-    items = (fractions * (2.0**-FRACTION_BITS * len(catalog.ids))).astype(np.intp)
-    items[0] = positives
-
-    gaps = np.empty((settings.rank, *items.shape))
-    distances, threshold = np.zeros(items.shape), lane_threshold(settings.drop_rate)
-    for dim, gap in enumerate(gaps):
-        bits, shift = words[1 + dim // LANES_PER_WORD], dim % LANES_PER_WORD * LANE_BITS
-        catalog.coordinates[dim].take(items, out=gap, mode="wrap")
-        np.subtract(users[dim], gap, out=gap)
-        gap *= (bits & ((2**LANE_BITS - 1) << shift)) >= (threshold << shift)
-        distances += np.square(gap)
-
-    violations = settings.margin + distances[0] - distances
-    violations[items == positives] = -1.0
-    slots, samples = violations.argmax(axis=0), np.arange(len(positives))
-    n_impostors = (violations >= 0).sum(axis=0)
-    return n_impostors, items[slots, samples], gaps[:, 0], gaps[:, slots, samples]
-
-
-def _chunks_of_samples(runs: pa.RecordBatch, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For ``size`` samples at a time: the row of their run, and their copy number."""
-    n_copies = runs["n_copies"].to_numpy()
+
+    def chunks(runs: pa.RecordBatch) -> Iterator[_Chunk]:
+        used = catalog.find(runs["item_id"])
+        for rows, _, words in _expand(runs, settings):
+            items = candidate_positions(words, len(catalog.ids))
+            items[0] = used[rows]
+            yield _Chunk(rows, words, items)
+
+    sums = _Sums(catalog, len(catalog.ids), settings)
+    for runs in batches:
+        yield sums.add(runs, chunks(runs))
+    yield sums.item_terms()
+
+
+def list_candidates(batches: Batches, n_items: int, settings: Settings) -> Batches:
+    """``(user_id, item_id, copy_no, slot, item_idx)`` for every candidate of some runs."""
+    for runs in batches:
+        for rows, copies, words in _expand(runs, settings):
+            repeated = np.repeat(rows, settings.n_candidates)
+            yield pa.record_batch(
+                {
+                    "user_id": runs["user_id"].take(repeated),
+                    "item_id": runs["item_id"].take(repeated),
+                    "copy_no": np.repeat(copies, settings.n_candidates),
+                    "slot": np.tile(np.arange(1, len(words), dtype=np.int32), len(rows)),
+                    "item_idx": candidate_positions(words[1:], n_items).T.ravel(),
+                }
+            )
+
+
+def mine_joined_terms(batches: Batches, n_items: int, settings: Settings) -> Batches:
+    """As ``mine_terms``, for single samples that bring their ``slots``: ``(slot, id, features)``."""
+    for samples in batches:
+        slots, rows = samples["slots"].flatten(), np.arange(len(samples))
+        ids, firsts, positions = np.unique(slots.field("id"), return_index=True, return_inverse=True)
+        tile = Tile(ids, coordinate_rows(slots.field("features").take(firsts), settings.rank))
+        words = slot_words(samples["draw_key"].to_numpy(), samples["copy_no"].to_numpy(), settings)
+        items = np.empty(words.shape, np.intp)
+        items[slots.field("slot").to_numpy(), np.repeat(rows, len(words))] = positions
+        sums = _Sums(tile, n_items, settings)
+        yield sums.add(samples, [_Chunk(rows, words, items)])
+        yield sums.item_terms()
+
+
+def _expand(
+    runs: pa.RecordBatch, settings: Settings
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For a few samples at a time: the row of their run, their copy number and their words."""
+    size = max(1, _SLOTS_PER_CHUNK // (settings.n_candidates + 1))
+    keys, n_copies = runs["draw_key"].to_numpy(), runs["n_copies"].to_numpy()
     starts, total = np.cumsum(n_copies) - n_copies, n_copies.sum()
     shifts = runs["first_copy"].to_numpy() - starts
     for first in range(0, total, size):
         samples = np.arange(first, min(first + size, total))
         rows = np.searchsorted(starts, samples, "right") - 1
-        yield rows, samples + shifts[rows]
-
-
-def _add_columns(sums: np.ndarray, columns: np.ndarray, vectors: np.ndarray) -> None:
-    cells = np.arange(len(sums))[:, None] * sums.shape[1] + columns
-    np.add.at(sums.reshape(-1), cells.ravel(), vectors.ravel())
+        copies = samples + shifts[rows]
+        yield rows, copies, slot_words(keys[rows], copies, settings)
 
 
-def _vector_column(vectors: np.ndarray) -> pa.ListArray:
-    offsets = np.arange(vectors.shape[1] + 1, dtype=np.int32) * len(vectors)
-    return pa.ListArray.from_arrays(offsets, vectors.T.ravel())
+class _Sums:
+    """Adds up gradient terms: those of users per input batch, those of a tile's items over all."""
 
+    def __init__(self, tile: Tile, n_items: int, settings: Settings):
+        self._tile, self._n_items, self._settings = tile, n_items, settings
+        self._item_sums = np.zeros(tile.coordinates.shape)
+        self._has_term = np.zeros(len(tile.ids), dtype=bool)
 
-def _terms(side: str, ids: np.ndarray, gradients: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch(
-        {"side": pa.repeat(side, len(ids)), "id": ids, "gradient": _vector_column(gradients)}
-    )
-
-
-class _Forces(NamedTuple):
-    """The samples of a chunk that have an impostor: their runs, items, ``2wp`` and ``2wq``."""
-
-    runs: np.ndarray
-    positives: np.ndarray
-    negatives: np.ndarray
-    pull: np.ndarray
-    push: np.ndarray
-
-
-def _forces(
-    runs: pa.RecordBatch, users: np.ndarray, catalog: Tile, settings: Settings, step: int
-) -> Iterator[_Forces]:
-    """The forces of the samples of some runs, given the vector of each run's user."""
-    used, grid = catalog.find(runs["item_id"]), settings.gradient_grid
-    pair_hashes = xxhash64(settings.seed, step, runs["user_id"], runs["item_id"])
-    chunk_size = max(1, _SLOTS_PER_CHUNK // (settings.n_candidates + 1))
-    for rows, copies in _chunks_of_samples(runs, chunk_size):
-        hashes = xxhash64(copies, prefix=pair_hashes[rows])
-        n_impostors, negatives, p, q = _hardest(
-            hashes, users.take(rows, axis=1), used[rows], catalog, settings
-        )
-        found = np.flatnonzero(n_impostors)
-        weights = np.log2(len(catalog.ids) * n_impostors[found] // settings.n_candidates + 3)
-        pull, push = (np.rint(gap.take(found, 1) * (2 * weights / grid)) * grid for gap in (p, q))
-        yield _Forces(rows[found], used[rows[found]], negatives[found], pull, push)
-
-
-def mine_terms(batches: Batches, catalog: Tile, settings: Settings, step: int) -> Batches:
-    """Partial sums ``(side, id, gradient)`` for runs of samples with their user's ``features``.
-
-    Every sample's item must be in the catalogue.
-    """
-    item_sums = np.zeros(catalog.coordinates.shape)
-    has_term = np.zeros(len(catalog.ids), dtype=bool)
-    for runs in batches:
-        users = coordinate_rows(runs["features"], settings.rank)
-        user_ids, owners = np.unique(runs["user_id"].to_numpy(), return_inverse=True)
+    def add(self, batch: pa.RecordBatch, chunks: Iterable[_Chunk]) -> pa.RecordBatch:
+        """Take in the samples of one input batch, and return the terms of its users."""
+        settings, grid = self._settings, self._settings.gradient_grid
+        users = coordinate_rows(batch["features"], settings.rank)
+        user_ids, owners = np.unique(batch["user_id"].to_numpy(), return_inverse=True)
         user_sums = np.zeros((settings.rank, len(user_ids)))
-        for forces in _forces(runs, users, catalog, settings, step):
-            _add_columns(user_sums, owners[forces.runs], forces.pull - forces.push)
-            _add_columns(item_sums, forces.positives, -forces.pull)
-            _add_columns(item_sums, forces.negatives, forces.push)
-            has_term[forces.positives] = has_term[forces.negatives] = True
-        yield _terms("user", user_ids, user_sums)
-    yield _terms("item", catalog.ids[has_term], item_sums[:, has_term])
+        for chunk in chunks:
+            n_impostors, hardest, p, q = self._hardest(chunk, users.take(chunk.rows, axis=1))
+            found = np.flatnonzero(n_impostors)
+            weights = np.log2(self._n_items * n_impostors[found] // settings.n_candidates + 3)
+            pull, push = (np.rint(g.take(found, 1) * (2 * weights / grid)) * grid for g in (p, q))
+            positives, negatives = chunk.items[0, found], hardest[found]
+            _add_columns(user_sums, owners[chunk.rows[found]], pull - push)
+            _add_columns(self._item_sums, positives, -pull)
+            _add_columns(self._item_sums, negatives, push)
+            self._has_term[positives] = self._has_term[negatives] = True
+        return _terms("user", user_ids, user_sums)
+
+    def item_terms(self) -> pa.RecordBatch:
+        """The terms of the items so far."""
+        return _terms("item", self._tile.ids[self._has_term], self._item_sums[:, self._has_term])
+
+    def _hardest(self, chunk: _Chunk, users: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Per sample: the number of impostors, the position of the hardest, and ``p`` and ``q``."""
+        items = chunk.items
+        gaps, distances = np.empty((len(users), *items.shape)), np.zeros(items.shape)
+        for dim, kept in enumerate(kept_coordinates(chunk.words, self._settings)):
+            gap = self._tile.coordinates[dim].take(items, out=gaps[dim], mode="wrap")
+            np.subtract(users[dim], gap, out=gap)
+            gap *= kept
+            distances += np.square(gap)
+        violations = self._settings.margin + distances[0] - distances
+        violations[items == items[0]] = -1.0
+        slots, samples = violations.argmax(axis=0), np.arange(items.shape[1])
+        n_impostors = (violations >= 0).sum(axis=0)
+        return n_impostors, items[slots, samples], gaps[:, 0], gaps[:, slots, samples]
 
 
-def train_users_alone(batches: Batches, catalog: Tile, settings: Settings) -> Batches:
-    """Take users ``(user_id, features, runs)`` through all of their steps against fixed items.
+def _add_columns(sums: np.ndarray, columns: np.ndarray, vectors: np.ndarray) -> None:
+    cells = np.arange(len(sums))[:, None] * sums.shape[1] + columns
+    np.add.at(sums.reshape(-1), cells.ravel(), vectors.ravel())
 
-    The update is that of ``adagrad_update``. Yields ``(user_id, features, grad_sq_sum)``.
-    """
-    for users in batches:
-        vectors, sums = coordinate_rows(users["features"], settings.rank), np.zeros(len(users))
-        runs = pa.RecordBatch.from_struct_array(users["runs"].flatten())
-        owners = list_owners(users["runs"])
-        for step in range(settings.n_steps):
-            now = np.flatnonzero(runs["step"].to_numpy() == step)
-            gradients = np.zeros(vectors.shape)
-            for forces in _forces(runs.take(now), vectors[:, owners[now]], catalog, settings, step):
-                _add_columns(gradients, owners[now[forces.runs]], forces.pull - forces.push)
-            sums += sum(np.square(gradients))
-            vectors = vectors - settings.step_size / np.sqrt(np.where(sums, sums, 1)) * gradients
-            lengths = np.sqrt(np.maximum(sum(np.square(vectors)), settings.max_sq_norm))
-            vectors *= np.sqrt(settings.max_sq_norm) / lengths
-        yield pa.record_batch(
-            {"user_id": users["user_id"], "features": _vector_column(vectors), "grad_sq_sum": sums}
-        )
+
+def _terms(side: str, ids: np.ndarray, gradients: np.ndarray) -> pa.RecordBatch:
+    offsets = np.arange(len(ids) + 1, dtype=np.int32) * len(gradients)
+    column = pa.ListArray.from_arrays(offsets, gradients.T.ravel())
+    return pa.record_batch({"side": pa.repeat(side, len(ids)), "id": ids, "gradient": column})

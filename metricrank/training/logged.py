@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metricrank.factors import Factors
 from metricrank.operators.skew import salted_join
+from metricrank.runtime import RollingCut
 from metricrank.settings import Settings
 from metricrank.sources.versions import Version, VersionedFolder
-from metricrank.training.checkpoints import Checkpoint, Checkpoints
+from metricrank.training.checkpoints import Checkpoint, Checkpoints, is_large
 from metricrank.training.step import apply_terms, logged_terms
 
 
@@ -33,32 +34,31 @@ def train_on_logged_batches(
         batches.write("candidates", assigned, partition_by="batch_no")
     checkpoints = Checkpoints(spark, folder)
     state = checkpoints.save(Checkpoint(start.stacked(), 0, settings, batches.path))
-    return _advance(Checkpoint(state, 0, settings, batches.path), checkpoints, folder, stop_after)
+    return _advance(Checkpoint(state, 0, settings, batches.path), checkpoints, stop_after)
 
 
 def resume_logged_batches(spark: SparkSession, folder: str) -> Factors:
     """Finish a stopped run from its folder alone. Batches after its last checkpoint are redone."""
     checkpoints = Checkpoints(spark, folder)
-    return _advance(checkpoints.latest(), checkpoints, folder, stop_after=None)
+    return _advance(checkpoints.latest(), checkpoints, stop_after=None)
 
 
-def _advance(
-    start: Checkpoint, checkpoints: Checkpoints, folder: str, stop_after: int | None
-) -> Factors:
+def _advance(start: Checkpoint, checkpoints: Checkpoints, stop_after: int | None) -> Factors:
     state, settings = start.state, start.settings
     batches = Version.at(state.sparkSession, start.source)
     samples, candidates = batches.read("samples"), batches.read("candidates")
     batch_numbers = sorted(map(int, batches.partitions("samples")))[:stop_after]
-    # A written table, unlike a checkpointed plan, tells the next step's joins its true size.
-    between = VersionedFolder(state.sparkSession, f"{folder}/between_checkpoints")
-    n_items = state.where("side = 'item'").count()
+    n_users, n_items = state.selectExpr("count_if(side = 'user')", "count_if(side = 'item')").first()
+    large = is_large(state.sparkSession, n_users + n_items, settings.rank)
+    between_checkpoints = RollingCut()
     for step in range(start.n_steps, len(batch_numbers)):
         own = f"batch_no = {batch_numbers[step]}"
-        factors = Factors.from_stacked(state, settings.rank)
+        factors = Factors.from_stacked(state, settings.rank, n_users, n_items)
         terms = logged_terms(samples.where(own), candidates.where(own), factors, n_items, settings)
-        state = apply_terms(state, terms, settings)
-        if step % settings.checkpoint_interval == 0:
-            state = checkpoints.save(Checkpoint(state, step + 1, settings, start.source))
+        state = apply_terms(state, terms, settings, is_small=not large)
+        if large or step % settings.checkpoint_interval == 0:
+            state = checkpoints.save(Checkpoint(state, step + 1, settings, start.source), large)
+            between_checkpoints.discard()
         else:
-            state = between.publish(state)
-    return Factors.from_stacked(state, settings.rank)
+            state = between_checkpoints.cut(state)
+    return Factors.from_stacked(state, settings.rank, n_users, n_items)

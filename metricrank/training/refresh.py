@@ -2,20 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from metricrank.factors import Factors
 from metricrank.operators.embeddings import init_embeddings
 from metricrank.operators.skew import lookup, settle
-from metricrank.runtime import group_rows
-from metricrank.search.tiles import Catalog
 from metricrank.settings import Settings
 from metricrank.training.data import TrainingSet
-from metricrank.training.kernel import train_users_alone
-from metricrank.training.trainer import Run
+from metricrank.training.trainer import Run, fit
 
 
 def _require_rank(stored: Factors, settings: Settings) -> None:
@@ -30,16 +24,8 @@ def warm_start(rows: DataFrame, stored: Factors, settings: Settings, folder: str
     vector and sum, 'new', or 'idle': absent from the rows, and passed on exactly as it was.
     """
     _require_rank(stored, settings)
-    data = TrainingSet.store(rows, folder, settings.n_strata)
-    fresh = init_embeddings(data.ids(), settings.rank, settings.seed)
-    fresh, old = (
-        table.selectExpr("side", "id", f"struct(features, grad_sq_sum) AS {name}")
-        for name, table in (("fresh", fresh), ("old", stored.stacked()))
-    )
-    start = fresh.join(old, ["side", "id"], "left").selectExpr(
-        "side", "id", "inline(array(coalesce(old, fresh)))"
-    )
-    trained = Run(data, settings, folder).start(start).stacked()
+    trained = fit(rows, settings, folder, start=stored.stacked()).stacked()
+    old = stored.stacked().selectExpr("side", "id", "struct(features, grad_sq_sum) AS old")
     return trained.join(old, ["side", "id"], "full").selectExpr(
         "side",
         "id",
@@ -54,32 +40,12 @@ def fold_in_users(rows: DataFrame, stored: Factors, settings: Settings, folder:
     """Learn ``(user_id, features, grad_sq_sum, n_rows)`` for the users that a model lacks.
 
     They train on their rows with items that the model has. Candidates come from all of its items,
-    whose vectors stay as they are. Users then do not affect each other, so each takes all of their
-    steps in one task, unless the catalogue or one user's share of the samples is too large.
+    whose vectors stay as they are.
     """
     _require_rank(stored, settings)
     known_items = lookup(rows, stored.items.select("item_id"), ["item_id"], "semi")
     taken = lookup(known_items, stored.users.select("user_id"), ["user_id"], "anti")
     data = TrainingSet.store(settle(taken), folder, settings.n_strata)
     start = init_embeddings(data.user_ids(), settings.rank, settings.seed)
-    catalog, steps = Catalog.of(stored), range(settings.n_steps)
-    per_stratum = len(steps) * settings.stratum_samples(data.strata.n_users)
-    most_per_user = per_stratum / min(data.strata.sizes.values(), default=1)
-    if catalog.is_shared and most_per_user <= group_rows(rows.sparkSession):
-        users = _train_each_alone(start, data.batches(settings, steps), catalog, settings)
-    else:
-        users = Run(data, settings, f"{folder}/steps", fixed_items=stored.items).start(start).users
+    users = Run(data, settings, folder, fixed_items=stored.items).start(start).users
     return users.join(data.strata.users.select("user_id", "n_rows"), "user_id")
-
-
-def _train_each_alone(
-    start: DataFrame, batches: DataFrame, catalog: Catalog, settings: Settings
-) -> DataFrame:
-    users = (
-        start.selectExpr("id AS user_id", "features")
-        .unionByName(batches.selectExpr("user_id", "struct(*) AS run"), allowMissingColumns=True)
-        .groupBy("user_id")
-        .agg(F.expr("any_value(features, true) AS features"), F.expr("collect_list(run) AS runs"))
-    )
-    schema = "user_id BIGINT, features ARRAY<DOUBLE>, grad_sq_sum DOUBLE"
-    return catalog.scan(users, partial(train_users_alone, settings=settings), schema)

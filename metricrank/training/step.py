@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from metricrank.factors import Factors
-from metricrank.functions.draws import dropped_positions
 from metricrank.operators.adagrad import adagrad_update
 from metricrank.operators.interactions import PAIR, item_catalog
-from metricrank.operators.sampling import sample_negatives
-from metricrank.operators.skew import expand_runs, lookup, row_bytes
+from metricrank.operators.skew import expand_runs
 from metricrank.operators.triplets import (
     gradient_terms,
     hardest_negatives,
@@ -19,60 +19,97 @@ from metricrank.operators.triplets import (
     rank_weights,
     triplet_margins,
 )
-from metricrank.search.tiles import Catalog
+from metricrank.search.tiles import Catalog, tile_capacity
 from metricrank.settings import Settings
-from metricrank.training.kernel import mine_terms
+from metricrank.training.draws import draw_key
+from metricrank.training.kernel import list_candidates, mine_joined_terms, mine_terms
+
+_SAMPLE = (*PAIR, "copy_no")
+_TERMS = "side STRING, id BIGINT, gradient ARRAY<DOUBLE>"
+
+
+class Candidates:
+    """The items that steps draw from: broadcast if they fit, and otherwise numbered once."""
+
+    def __init__(self, factors: Factors):
+        self.catalog = self.index = None
+        if factors.n_items <= tile_capacity(factors.items, factors.rank):
+            self.catalog = Catalog.of(factors)
+        else:
+            self.index, _ = item_catalog(factors.items)
+
+    def follow(self, factors: Factors) -> None:
+        """Take over new vectors of the same items."""
+        if self.catalog:
+            self.catalog.release()
+            self.catalog = Catalog.of(factors)
+
+    def release(self) -> None:
+        """Free the broadcast, once every step that drew from it has been stored."""
+        if self.catalog:
+            self.catalog.release()
 
 
 def logged_terms(
-    samples: DataFrame,
-    candidates: DataFrame,
-    factors: Factors,
-    n_items: int,
-    settings: Settings,
-    grid: float | None = None,
+    samples: DataFrame, candidates: DataFrame, factors: Factors, n_items: int, settings: Settings
 ) -> DataFrame:
     """The gradient terms of a batch whose candidates and dropout are given."""
-    margins = triplet_margins(samples, candidates, factors, settings.margin)
+    sized = replace(factors, n_items=n_items)
+    margins = triplet_margins(samples, candidates, sized, settings.margin)
     weighted = rank_weights(hardest_negatives(impostors(margins)), n_items, settings.n_candidates)
-    return gradient_terms(weighted, factors.rank, grid)
+    return gradient_terms(weighted, factors.rank)
 
 
 def drawn_terms(
-    runs: DataFrame,
-    factors: Factors,
-    catalog: Catalog,
-    n_users: int,
-    settings: Settings,
-    step: int,
+    runs: DataFrame, factors: Factors, candidates: Candidates, settings: Settings, step: int
 ) -> DataFrame:
     """The gradient terms of one step of ``pack_samples``, with fresh candidates and dropout.
 
     If the catalogue is broadcast, each task draws and measures its own candidates. Otherwise they
-    become rows and are joined to the item vectors. Both ways give the same terms. These lie on a
-    fine binary grid, so their sums, and with them the model, do not depend on the order of rows.
+    fetch their vectors by a join first. Both ways give the same terms. These lie on a fine binary
+    grid, so their sums, and with them the model, do not depend on the order of rows.
     """
-    rank, seed = settings.rank, settings.seed
-    runs = runs.select(*PAIR, "first_copy", "n_copies")
-    if catalog.is_shared:
-        users = factors.users.select("user_id", "features")
-        return catalog.scan(
-            lookup(runs, users, ["user_id"], table_bytes=n_users * row_bytes(rank + 1)),
-            partial(mine_terms, settings=settings, step=step),
-            "side STRING, id BIGINT, gradient ARRAY<DOUBLE>",
-        )
-
-    def with_dropout(rows: DataFrame, slot: str) -> DataFrame:
-        dropped = dropped_positions(seed, step, slot, rank, settings.drop_rate)
-        return rows.selectExpr("*", f"{dropped} AS dropped")
+    runs = runs.selectExpr(
+        *(f"bigint({name}) AS {name}" for name in PAIR),
+        "first_copy",
+        "n_copies",
+        draw_key(settings.seed, step),
+    )
+    with_users = factors.join_vectors(runs, "user", "features")
+    if candidates.catalog:
+        return candidates.catalog.scan(with_users, partial(mine_terms, settings=settings), _TERMS)
 
-    samples = expand_runs(runs).selectExpr("struct(user_id, item_id, copy_no) AS sample_id", *PAIR)
-    indexed, n_items = item_catalog(factors.items)
-    candidates = sample_negatives(samples, indexed, n_items, settings.n_candidates, seed, step)
-    samples, candidates = with_dropout(samples, "0"), with_dropout(candidates, "draw_no + 1")
-    return logged_terms(samples, candidates, factors, n_items, settings, settings.gradient_grid)
+    sizes = {"n_items": factors.n_items, "settings": settings}
+    drawn = runs.mapInArrow(
+        partial(list_candidates, **sizes),
+        "user_id BIGINT, item_id BIGINT, copy_no BIGINT, slot INT, item_idx BIGINT",
+    )
+    # Positions are drawn uniformly, so none of them is a hot key.
+    placed = candidates.index.join(factors.items.hint("merge"), "item_id")
+    placed = placed.selectExpr("item_idx", "bigint(item_id) AS id", "features").hint("merge")
+    negatives = drawn.join(placed, "item_idx").selectExpr(
+        *_SAMPLE, "struct(slot, id, features) AS entry"
+    )
+    positives = expand_runs(factors.join_vectors(with_users, "item", "used")).selectExpr(
+        *_SAMPLE, "draw_key", "features", "struct(0 AS slot, item_id AS id, used AS features) entry"
+    )
+    return (
+        positives.unionByName(negatives, allowMissingColumns=True)
+        .repartition(*_SAMPLE)
+        .groupBy(*_SAMPLE)
+        .agg(
+            F.expr("max(draw_key) AS draw_key"),
+            F.expr("any_value(features, true) AS features"),
+            F.expr("collect_list(entry) AS slots"),
+        )
+        .mapInArrow(partial(mine_joined_terms, **sizes), _TERMS)
+    )
 
 
-def apply_terms(state: DataFrame, terms: DataFrame, settings: Settings) -> DataFrame:
+def apply_terms(
+    state: DataFrame, terms: DataFrame, settings: Settings, is_small: bool = False
+) -> DataFrame:
     """The state after the optimiser's step. Terms of ids outside the state are ignored."""
-    return adagrad_update(state, terms, settings.rank, settings.step_size, settings.max_sq_norm)
+    return adagrad_update(
+        state, terms, settings.rank, settings.step_size, settings.max_sq_norm, is_small
+    )

@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metricrank.factors import Factors
 from metricrank.operators.embeddings import init_embeddings
-from metricrank.runtime import cut_lineage
-from metricrank.search.tiles import Catalog
+from metricrank.runtime import RollingCut
 from metricrank.settings import Settings
 from metricrank.training.checkpoints import Checkpoint, Checkpoints, is_large
 from metricrank.training.data import DrawnBatches, TrainingSet
-from metricrank.training.step import apply_terms, drawn_terms
+from metricrank.training.step import Candidates, apply_terms, drawn_terms
 
 EpochListener = Callable[[int, Factors], None]
 """Gets the number of finished epochs and the model, before each epoch and after the last one.
@@ -43,51 +42,59 @@ class Run:
         self._data, self._settings, self._fixed_items = data, settings, fixed_items
         self._on_epoch = on_epoch or (lambda epoch, factors: None)
         self._checkpoints = Checkpoints(spark, folder)
-        self._is_large = is_large(spark, data.strata.n_users, settings.rank)
+        self._n_items = (data.item_ids() if fixed_items is None else fixed_items).count()
+        self._is_large = is_large(spark, data.strata.n_users + self._n_items, settings.rank)
         self._batches = DrawnBatches(data, settings, f"{folder}/batches")
-        self._catalog: Catalog | None = None
-
-    def start(self, state: DataFrame) -> Factors:
-        """Checkpoint the starting state, and train it to the end."""
-        return self.finish(self._save(state, 0), 0)
-
-    def finish(self, state: DataFrame, n_steps: int) -> Factors:
-        """Train a checkpointed state, which has been through ``n_steps`` steps, to the end."""
-        per_epoch = self._settings.batches_per_epoch
-        for epoch in range(n_steps // per_epoch, self._settings.epochs):
-            steps = range(max(n_steps, epoch * per_epoch), (epoch + 1) * per_epoch)
-            if len(steps) == per_epoch:
+        self._between_checkpoints = RollingCut()
+        self._candidates: Candidates | None = None
+
+    def start(self, state: DataFrame, stop_after: int | None = None) -> Factors:
+        """Checkpoint the starting state, and train it."""
+        return self.finish(self._save(state, 0), 0, stop_after)
+
+    def finish(self, state: DataFrame, n_steps: int, stop_after: int | None = None) -> Factors:
+        """Train a checkpointed state, which has been through ``n_steps`` steps, to the end.
+
+        ``stop_after`` ends the run once it has taken that many steps in all, as a time limit would.
+        """
+        settings = self._settings
+        end = settings.n_steps if stop_after is None else min(stop_after, settings.n_steps)
+        for step in range(n_steps, end):
+            epoch, batch = divmod(step, settings.batches_per_epoch)
+            if batch == 0:
                 self._on_epoch(epoch, self._factors(state))
-            state = self._train(state, steps)
+            state = self._step(state, step)
+            ends_epoch = batch == settings.batches_per_epoch - 1
+            if ends_epoch or batch % settings.checkpoint_interval == 0 or self._is_large:
+                state = self._save(state, step + 1)
+            else:
+                state = self._between_checkpoints.cut(state)
         self._batches.discard()
-        self._on_epoch(self._settings.epochs, self._factors(state))
+        if self._candidates:
+            self._candidates.release()
+        if end == settings.n_steps:
+            self._on_epoch(settings.epochs, self._factors(state))
         return self._factors(state)
 
-    def _train(self, state: DataFrame, steps: range) -> DataFrame:
-        settings = self._settings
-        for step in steps:
-            state = self._step(state, self._batches.of_step(step), step)
-            n_batches = step % settings.batches_per_epoch + 1
-            is_due = step == steps[-1] or n_batches % settings.checkpoint_interval == 0
-            state = self._save(state, step + 1) if is_due or self._is_large else cut_lineage(state)
-        return state
-
-    def _step(self, state: DataFrame, samples: DataFrame, step: int) -> DataFrame:
-        factors, n_users = self._factors(state), self._data.strata.n_users
-        if self._catalog is None:
-            self._catalog = Catalog.of(factors)
+    def _step(self, state: DataFrame, step: int) -> DataFrame:
+        factors, samples = self._factors(state), self._batches.of_step(step)
+        if self._candidates is None:
+            self._candidates = Candidates(factors)
         elif self._fixed_items is None:
-            self._catalog = Catalog.of(factors, self._catalog.size)
-        terms = drawn_terms(samples, factors, self._catalog, n_users, self._settings, step)
-        return apply_terms(state, terms, self._settings)
+            self._candidates.follow(factors)
+        terms = drawn_terms(samples, factors, self._candidates, self._settings, step)
+        return apply_terms(state, terms, self._settings, is_small=not self._is_large)
 
     def _factors(self, state: DataFrame) -> Factors:
-        factors = Factors.from_stacked(state, self._settings.rank)
+        sizes = self._data.strata.n_users, self._n_items
+        factors = Factors.from_stacked(state, self._settings.rank, *sizes)
         return factors if self._fixed_items is None else replace(factors, items=self._fixed_items)
 
     def _save(self, state: DataFrame, n_steps: int) -> DataFrame:
         checkpoint = Checkpoint(state, n_steps, self._settings, self._data.path)
-        return self._checkpoints.save(checkpoint, sides_apart=self._is_large)
+        stored = self._checkpoints.save(checkpoint, in_buckets=self._is_large)
+        self._between_checkpoints.discard()
+        return stored
 
 
 def fit(
@@ -95,20 +102,35 @@ def fit(
     settings: Settings,
     folder: str,
     on_epoch: EpochListener | None = None,
+    start: DataFrame | None = None,
+    stop_after: int | None = None,
 ) -> Factors:
-    """Learn a vector for every user and item of the interactions, from random starting vectors.
+    """Learn a vector for every user and item of the interactions.
 
-    ``folder`` receives the training rows and the checkpoints. The result is read from the last.
+    Ids start from their vector and sum in the state ``start``, and otherwise at random. ``folder``
+    receives the training rows and the checkpoints, which fall at the start of each epoch, after
+    its first batch and every ``checkpoint_interval`` from there. The result is read from the last.
     """
     is_stored = isinstance(rows, TrainingSet)
     data = rows if is_stored else TrainingSet.store(rows, folder, settings.n_strata)
-    start = init_embeddings(data.ids(), settings.rank, settings.seed)
-    return Run(data, settings, folder, on_epoch).start(start)
-
-
-def resume_fit(spark: SparkSession, folder: str, on_epoch: EpochListener | None = None) -> Factors:
+    state = init_embeddings(data.ids(), settings.rank, settings.seed)
+    if start is not None:
+        own = "struct(features, grad_sq_sum)"
+        given = start.selectExpr("side", "id", f"{own} AS given")
+        state = state.join(given, ["side", "id"], "left").selectExpr(
+            "side", "id", f"inline(array(coalesce(given, {own})))"
+        )
+    return Run(data, settings, folder, on_epoch).start(state, stop_after)
+
+
+def resume_fit(
+    spark: SparkSession,
+    folder: str,
+    on_epoch: EpochListener | None = None,
+    stop_after: int | None = None,
+) -> Factors:
     """Finish a stopped ``fit`` from its folder alone. The result is that of an unbroken run."""
     checkpoint = Checkpoints(spark, folder).latest()
     data = TrainingSet.load(spark, checkpoint.source, checkpoint.settings.n_strata)
     run = Run(data, checkpoint.settings, folder, on_epoch)
-    return run.finish(checkpoint.state, checkpoint.n_steps)
+    return run.finish(checkpoint.state, checkpoint.n_steps, stop_after)

@@ -121,6 +121,14 @@ def spark_hash(*keys):
     return bits
 
 
+def split_mix(seed, n):
+    """The ``n``-th output of the SplitMix64 generator."""
+    bits = (seed + n * 0x9E3779B97F4A7C15) % 2**64
+    bits = (bits ^ bits >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+    bits = (bits ^ bits >> 27) * 0x94D049BB133111EB % 2**64
+    return bits ^ bits >> 31
+
+
 def uniform(*keys):
     return ((spark_hash(*keys) >> 12) + 0.5) / 2**52
 
@@ -142,16 +150,18 @@ def with_draws(pairs, state, settings, step_no):
     """A batch for ``step``, with one sample per pair."""
     catalog = sorted(key for side, key in state if side == "item")
 
-    def dropped(sample, slot):
-        def lane(dim):
-            word = spark_hash(settings.seed, step_no, *sample, slot * 2**32 + 1 + dim // 5)
-            return word >> 12 * (dim % 5) & 0xFFF
+    def word(sample, slot):
+        user, item, copy_no = sample
+        key = spark_hash(settings.seed, "slots", step_no, user, item)
+        return split_mix(split_mix(key, copy_no), slot + 1)
 
-        return [d for d in range(settings.rank) if lane(d) < round(settings.drop_rate * 2**12)]
+    def dropped(sample, slot):
+        bits, dims = word(sample, slot), range(settings.rank)
+        draws = [bits * pow(0xF1357AEA2E62A9C5, dim + 1, 2**64) % 2**64 for dim in dims]
+        return [dim for dim in dims if draws[dim] < settings.drop_rate * 2**64]
 
     def candidate(sample, slot):
-        share = uniform(settings.seed, step_no, *sample, slot * 2**32)
-        return catalog[int(share * len(catalog))], dropped(sample, slot)
+        return catalog[word(sample, slot) * len(catalog) >> 64], dropped(sample, slot)
 
     slots = range(1, settings.n_candidates + 1)
     samples = [(*pair, n + 1) for pair, total in Counter(pairs).items() for n in range(total)]

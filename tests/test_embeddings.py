@@ -26,6 +26,14 @@ def test_norms(spark):
     assert column(measured, "norm") == [5, 2, 0]
 
 
+def test_extreme_vectors_keep_their_direction(spark):
+    vectors = table_of(spark, [[3e200, -4e200], [3e-200, 4e-200]])
+    unit = column(embeddings.normalize_embeddings(vectors, 2))
+    np.testing.assert_allclose(unit, [[0.6, -0.8], [0.6, 0.8]])
+    clipped = column(embeddings.clip_embeddings(vectors, 2, 4))
+    np.testing.assert_allclose(clipped, [[1.2, -1.6], [3e-200, 4e-200]])
+
+
 def test_normalising_leaves_a_zero_vector(spark):
     unit = embeddings.normalize_embeddings(table_of(spark, VECTORS), 2)
     assert column(unit) == [[0.6, 0.8], [1, 0], [0, 0]]

@@ -2,11 +2,13 @@
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from metricrank import Settings
 from metricrank.search import kernels
-from metricrank.training.kernel import xxhash64
+from metricrank.training import draws
 from tests import brute_force
 
 # Values that tie, nearly tie, cancel in a matrix product, or overflow when they are squared.
@@ -78,7 +80,14 @@ def test_count_rivals(queries, members, excluded):
     assert case.run(kernels.count_rivals) == expected
 
 
-def test_the_numpy_hash_is_sparks(spark):
-    keys = [0, 1, -1, 2**63 - 1, -(2**63), 123456789]
-    in_spark = spark.sql(f"SELECT {', '.join(f'xxhash64(-5L, {key}L)' for key in keys)}").first()
-    assert xxhash64(-5, np.array(keys)).view(np.int64).tolist() == list(in_spark)
+@pytest.mark.parametrize("rate", [0, 0.0001, 0.05, 0.5, 1])
+def test_dropout_meets_its_rate_in_each_coordinate_independently(rate):
+    dropout, n = Settings(drop_rate=rate), np.arange(100_000)
+    words = draws.slot_words(n // 1000, n % 1000, dropout)
+    dropped = ~np.array(list(draws.kept_coordinates(words, dropout))).reshape(dropout.rank, -1)
+    first_item = draws.candidate_positions(words, 10).ravel() == 0
+    events = [(row, rate) for row in dropped] + [(dropped[0] & first_item, rate / 10)]
+    events += [(dropped[0] & row, rate**2) for row in dropped[1:]]
+    for happened, chance in events:
+        expected = chance * words.size
+        assert abs(happened.sum() - expected) <= 5 * np.sqrt(expected * (1 - chance)) + (rate > 0)

@@ -1,17 +1,20 @@
 """Whole runs equal a plain Python replay of the same draws, and survive being stopped."""
 
 import os
-from dataclasses import replace
+from dataclasses import astuple, replace
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from pyspark import TaskContext
 
-from metricrank import Settings
+from metricrank import Settings, runtime
 from metricrank.operators.skew import row_bytes
+from metricrank.operators.splits import tally_pairs
 from metricrank.runtime import BROADCAST_BYTES
 from metricrank.sources.tables import read_factors, read_table
-from metricrank.training import logged, refresh, step, trainer
+from metricrank.sources.versions import read_published
+from metricrank.training import history, logged, refresh, step, trainer
 from metricrank.training.checkpoints import Checkpoints
 from tests import brute_force
 from tests.helpers import (
@@ -63,7 +66,7 @@ def test_fit_equals_the_replay(fitted, pairs):
 
 def test_fit_gives_the_same_model_beyond_the_size_limits(cramped, fitted, pairs, folder):
     factors = trainer.fit(pairs_table(cramped, pairs), SHORT, folder)
-    assert_same_state(state_of(factors.stacked()), fitted, 1e-9)
+    assert_same_state(state_of(factors.stacked()), fitted)
 
 
 def test_fit_gives_the_same_bits_when_only_the_items_can_be_broadcast(spark, pairs, folder):
@@ -76,10 +79,70 @@ def test_fit_gives_the_same_bits_when_only_the_items_can_be_broadcast(spark, pai
         trainer.fit(pairs_table(each, pairs + crowd), settings, f"{folder}/{n}")
         for n, each in enumerate((spark, session))
     )
-    assert all("/side=" in path for path in tight.items.inputFiles())
     assert_same_state(state_of(tight.stacked()), state_of(roomy.stacked()))
 
 
+def test_a_step_does_not_shuffle_the_state(session, pairs, folder, monkeypatch):
+    def spine(plan):
+        """The operators from the top of a plan down to its first source, which is the state."""
+        children = plan.children()
+        return [plan.nodeName(), *(spine(children.head()) if children.size() else [])]
+
+    def inspect(*arguments, **options):
+        stepped = step.apply_terms(*arguments, **options)
+        raise Stop(*spine(stepped._jdf.queryExecution().executedPlan().initialPlan()))
+
+    monkeypatch.setattr(trainer, "apply_terms", inspect)
+    with pytest.raises(Stop) as stopped:
+        trainer.fit(pairs_table(session, pairs), SHORT, folder)
+    operators = stopped.value.args
+    assert operators[-1].startswith("Scan parquet") and "Exchange" not in operators
+
+
+def test_a_run_leaves_only_its_last_checkpoint(spark, pairs, folder, monkeypatch):
+    cuts = []
+
+    def cut_lineage(rows):
+        cuts.append(rows.checkpoint())
+        return cuts[-1]
+
+    monkeypatch.setattr(runtime, "cut_lineage", cut_lineage)
+    settings = replace(SHORT, epochs=1, batches_per_epoch=4, checkpoint_interval=9)
+    trainer.fit(pairs_table(spark, pairs), settings, folder)
+    paths = [cut._jdf.queryExecution().logical().rdd().getCheckpointFile().get() for cut in cuts]
+    assert len(paths) == 2 and not any(os.path.exists(urlparse(path).path) for path in paths)
+    assert len(os.listdir(f"{folder}/checkpoints")) == 1 and not os.listdir(f"{folder}/batches")
+
+
+def test_repeated_stops_change_neither_vectors_nor_history(spark, fitted, pairs, odd_dir, folder):
+    rows, valid = pairs_table(spark, pairs), read_pairs(odd_dir, "usage_holdout")
+    entries = tally_pairs(rows, pairs_table(spark, valid))
+    history.fit_with_history(rows, entries, SHORT, folder, stop_after=1)
+    assert read_published(spark, f"{folder}/history").count() == 1
+    history.resume_with_history(spark, folder, stop_after=2)
+    factors, epochs = history.resume_with_history(spark, folder)
+    assert_same_state(state_of(factors.stacked()), fitted)
+    states = [brute_force.fit(pairs, replace(SHORT, epochs=n)) for n in range(2)] + [fitted]
+    stored = sorted_rows(read_published(spark, f"{folder}/history"))
+    assert stored == [(n, *astuple(progress)) for n, progress in enumerate(epochs)]
+    for progress, state in zip(epochs, states, strict=True):
+        vectors = sides_of(state)
+        assert progress.train_loss == pytest.approx(brute_force.loss(pairs, *vectors), rel=1e-5)
+        assert progress.valid_score == pytest.approx(brute_force.score(pairs, valid, *vectors))
+
+
+def test_an_epochs_figures_are_stored_before_its_updates(spark, pairs, folder, monkeypatch):
+    def stop(*arguments):
+        raise Stop
+
+    monkeypatch.setattr(trainer, "drawn_terms", stop)
+    rows = pairs_table(spark, pairs)
+    with pytest.raises(Stop):
+        history.fit_with_history(rows, tally_pairs(rows, rows), SHORT, folder)
+    (figures,) = read_published(spark, f"{folder}/history").collect()
+    assert (figures.epoch, figures.n_rows, figures.valid_score) == (0, len(pairs), None)
+
+
 def test_tasks_that_die_halfway_change_nothing(spark, fitted, pairs, folder, monkeypatch):
     mine_terms = step.mine_terms
 
@@ -117,7 +180,7 @@ def test_a_stopped_fit_on_reordered_rows_resumes_to_the_same_bits(spark, fitted,
 def test_a_fit_that_crashed_within_an_epoch_redoes_only_unsaved_steps(
     spark, pairs, folder, monkeypatch
 ):
-    settings, taken = replace(SHORT, epochs=1, batches_per_epoch=4), []
+    settings, taken = replace(SHORT, epochs=1, batches_per_epoch=4, checkpoint_interval=3), []
 
     def crash_in_fourth_step(*arguments):
         taken.append(arguments[-1])
@@ -129,7 +192,7 @@ def test_a_fit_that_crashed_within_an_epoch_redoes_only_unsaved_steps(
     with pytest.raises(Stop):
         trainer.fit(pairs_table(spark, pairs), settings, folder)
     resumed = trainer.resume_fit(spark, folder)
-    assert taken == [0, 1, 2, 3, 2, 3]
+    assert taken == [0, 1, 2, 3, 1, 2, 3]
     assert_same_state(state_of(resumed.stacked()), brute_force.fit(pairs, settings), GRID_TOLERANCE)
 
 
