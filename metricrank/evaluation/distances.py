@@ -2,49 +2,68 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricrank.factors import Factors
+from metricrank.functions.draws import keyed_hash, pick
 from metricrank.functions.vectors import array, double
-from metricrank.search import kernels
-from metricrank.search.tiles import Catalog, used_pairs, user_queries
+from metricrank.operators.embeddings import pair_distances
+from metricrank.operators.interactions import PAIR, interactions
+from metricrank.operators.numbering import number_table
+from metricrank.operators.skew import lookup, row_bytes
+from metricrank.runtime import scratch_table
 
-_LEAST_SUMMARY_POINTS = 200_000
-_LONGEST_STRIDE = 1024
-_SKETCH_ACCURACY = 2000
+_FAILURE_CHANCE = 1e-6
+# The share of the tolerance that goes to sampling. The rest is the quantile sketch's.
+_SAMPLING_SHARE = 0.8
 
 
-def distance_quantiles(rows: DataFrame, factors: Factors, percents: Sequence[int]) -> DataFrame:
+def distance_quantiles(
+    rows: DataFrame,
+    factors: Factors,
+    percents: Sequence[int],
+    tolerance: float = 0.005,
+    seed: int = 42,
+) -> DataFrame:
     """``(kind, pct, n_pairs, distance)`` over all user-item pairs, 'used' and 'unused'.
 
-    Every distance is computed, but tasks pass on only evenly spaced order statistics, which a
-    quantile sketch merges. ``n_pairs`` is exact, and a percentile is off by about 0.1 at most.
+    ``n_pairs`` is exact, and the share of distances below a percentile is off by ``tolerance`` at
+    most. All used pairs are measured. Unused ones are estimated from a few items for every user,
+    as many as the Dvoretzky-Kiefer-Wolfowitz bound asks for, so the work is not users times items.
     """
-    catalog = Catalog.of(factors)
-    least_unused = factors.users.count() * catalog.size - rows.count()
-    stride = max(1, min(least_unused // _LEAST_SUMMARY_POINTS, _LONGEST_STRIDE))
-    summary = catalog.scan(
-        catalog.probes(user_queries(factors.users), used_pairs(rows)),
-        partial(kernels.summarise_distances, stride=stride),
-        "is_excluded BOOLEAN, distance DOUBLE, n_pairs BIGINT",
-        rows_per_probe=catalog.size // catalog.n_tiles // stride,
-    )
+    n_users, n_items = factors.users.count(), factors.items.count()
+    factors = replace(factors, n_users=n_users, n_items=n_items)
+    pairs = pair_distances(interactions(rows).distinct(), factors)
+    used = scratch_table(pairs.where("distance IS NOT NULL"))
+    n_used = used.count()
+    n_unused = n_users * n_items - n_used
+    n_wanted = math.log(2 / _FAILURE_CHANCE) / (2 * (_SAMPLING_SHARE * tolerance) ** 2)
+    per_user = min(n_items, math.ceil(n_items * n_wanted / max(1, n_unused)))
+    drawn = _draw_items(factors, max(1, per_user), seed).join(used.hint("merge"), list(PAIR), "anti")
+
     shares = array(double(percent / 100) for percent in percents)
+    accuracy = math.ceil(2 / ((1 - _SAMPLING_SHARE) * tolerance))
     return (
-        summary.groupBy("is_excluded")
-        .agg(
-            F.expr("sum(n_pairs) AS n_pairs"),
-            F.expr(f"percentile_approx(distance, {shares}, {_SKETCH_ACCURACY}) AS quantiles"),
-        )
+        used.selectExpr("'used' AS kind", f"{n_used}L AS n_pairs", "distance")
+        .union(pair_distances(drawn, factors).selectExpr("'unused'", f"{n_unused}L", "distance"))
+        .groupBy("kind", "n_pairs")
+        .agg(F.expr(f"percentile_approx(distance, {shares}, {accuracy}) AS quantiles"))
         .selectExpr("*", "posexplode(quantiles) AS (position, distance)")
-        .selectExpr(
-            "IF(is_excluded, 'used', 'unused') AS kind",
-            f"{array(map(str, percents))}[position] AS pct",
-            "n_pairs",
-            "distance",
-        )
+        .selectExpr("kind", f"{array(map(str, percents))}[position] AS pct", "n_pairs", "distance")
+    )
+
+
+def _draw_items(factors: Factors, per_user: int, seed: int) -> DataFrame:
+    """Distinct items for every user: a stretch of the shuffled catalogue, from a random start."""
+    shuffled = factors.items.selectExpr("item_id", f"{keyed_hash(seed, 'deal', 'item_id')} AS draw")
+    catalog, n_items = number_table(shuffled, "item_idx", ["draw", "item_id"])
+    first = pick(keyed_hash(seed, "stretch", "user_id"), n_items)
+    draws = factors.users.selectExpr("user_id", f"explode(sequence(1, {per_user})) AS n").selectExpr(
+        "user_id", f"({first} + n) % {max(1, n_items)} AS item_idx"
     )
+    return lookup(draws, catalog, ["item_idx"], table_bytes=n_items * row_bytes(3)).select(*PAIR)

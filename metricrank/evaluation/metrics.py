@@ -17,7 +17,8 @@ from metricrank.functions.sums import stable_sum
 from metricrank.functions.vectors import squared_distance
 from metricrank.operators.interactions import count_rows, pair_counts
 from metricrank.operators.skew import lookup, settle
-from metricrank.operators.splits import entries_of_sets, holdout_entries
+from metricrank.operators.splits import entries_of_sets, holdout_entries, tally_pairs
+from metricrank.runtime import scratch_table
 from metricrank.search.tiles import Catalog
 
 _TOTAL_GAIN = stable_sum("n_rows / log2(item_rank + 2)")
@@ -49,14 +50,12 @@ def evaluate(entries: DataFrame, factors: Factors, catalog: Catalog | None = Non
     )
 
 
-def evaluate_sets(sets: DataFrame, factors: Factors) -> DataFrame:
+def evaluate_sets(sets: DataFrame, factors: Factors, catalog: Catalog | None = None) -> DataFrame:
     """One row ``(n_sets, n_scored, score)`` for sets ``(set_id, user_id, seen, held_out)``."""
     sets = settle(sets)
-    vectors = lookup(
-        sets.select("set_id", "user_id"), factors.users.select("user_id", "features"), ["user_id"]
-    )
+    vectors = factors.join_vectors(sets.select("set_id", "user_id"), "user", "features")
     entries = entries_of_sets(sets, "set_id")
-    ranks = heldout_ranks(entries, factors.with_users(vectors), "set_id", rank_seen=True)
+    ranks = heldout_ranks(entries, factors.with_users(vectors), "set_id", catalog, rank_seen=True)
     return _side_by_side(
         sets.selectExpr("count(*) AS n_sets"),
         user_rank_scores(ranks, "set_id").selectExpr("count(*) AS n_scored", _MEAN_SCORE),
@@ -69,7 +68,11 @@ def train_rank_loss(rows: DataFrame, factors: Factors, catalog: Catalog | None =
     A row's loss is how much nearer than its item the nearest unused item lies, times
     ``log2(rank + 2)``. There is no margin and no dropout.
     """
-    entries = pair_counts(rows).selectExpr("*", "n_rows AS n_seen", "n_rows AS n_held_out")
+    return _loss_of_counts(pair_counts(rows), factors, catalog)
+
+
+def _loss_of_counts(counts: DataFrame, factors: Factors, catalog: Catalog | None) -> DataFrame:
+    entries = counts.selectExpr("*", "n_rows AS n_seen", "n_rows AS n_held_out")
     row_loss = "IF(item_rank = 0, 0D, (distance - nearest_rival) * log2(item_rank + 2))"
     ranks = heldout_ranks(entries, factors, catalog=catalog, rank_seen=True)
     return ranks.selectExpr("n_rows", f"n_rows * {row_loss} AS loss").selectExpr(
@@ -87,12 +90,19 @@ class Progress:
     valid_score: float | None
 
 
-def measure_progress(rows: DataFrame, entries: DataFrame, factors: Factors) -> Progress:
-    """``train_rank_loss`` over the training rows and ``evaluate`` over the entries."""
+def measure_progress(counts: DataFrame, validation: DataFrame, factors: Factors) -> Progress:
+    """The loss over the training rows' ``pair_counts``, and the score on ``validation``.
+
+    That is either entries, as for ``evaluate``, or sets, as for ``evaluate_sets``.
+    """
     catalog = Catalog.of(factors)
-    loss = train_rank_loss(rows, factors, catalog)
-    score = evaluate(entries, factors, catalog).drop("n_rows")
-    return Progress(*_side_by_side(loss, score).first())
+    if "set_id" in validation.columns:
+        score = evaluate_sets(validation, factors, catalog).drop("n_sets")
+    else:
+        score = evaluate(validation, factors, catalog).drop("n_rows")
+    progress = Progress(*_side_by_side(_loss_of_counts(counts, factors, catalog), score).first())
+    catalog.release()
+    return progress
 
 
 def recall_at_k(ranks: DataFrame, ks: Sequence[int]) -> DataFrame:
@@ -141,28 +151,46 @@ def score_by_activity(ranks: DataFrame, train: DataFrame) -> DataFrame:
     )
 
 
-def popularity_factors(train: DataFrame, factors: Factors) -> Factors:
-    """Ranking by popularity, written as a model of the same users and items.
+def popularity_ranks(train: DataFrame, valid: DataFrame, factors: Factors) -> DataFrame:
+    """``(user_id, n_rows, item_rank)`` of the held-out rows, ranking the items by training rows.
 
-    Everything lies on a line. Users sit at 0, and an item lies the nearer the more rows it has.
+    That order is the same for everyone. So an item's rivals are counted once, and each user's own
+    items are subtracted. Both windows run over distinct row counts, of which a table of ``n`` rows
+    has fewer than ``sqrt(2n)``.
     """
-    counts = settle(count_rows(train, "item_id"))
-    items = factors.items.select("item_id").join(counts, "item_id", "left")
-    return Factors(
-        factors.users.selectExpr("user_id", "array(0D) AS features"),
-        items.selectExpr("item_id", "array(1D / (1 + coalesce(n_rows, 0))) AS features"),
-        rank=1,
+    counts = factors.items.select("item_id").join(count_rows(train, "item_id"), "item_id", "left")
+    counts = scratch_table(counts.fillna(0, ["n_rows"]))
+    levels = counts.groupBy("n_rows").count()
+    levels = levels.selectExpr("n_rows", "sum(count) OVER (ORDER BY n_rows DESC) AS n_as_popular")
+    places = lookup(counts, levels, ["n_rows"]).select("item_id", "n_as_popular")
+    own = "sum(n_items) OVER (PARTITION BY user_id ORDER BY n_as_popular NULLS LAST)"
+    return (
+        lookup(tally_pairs(train, valid), places, ["item_id"], "left")
+        .groupBy("user_id", "n_as_popular")
+        .agg(
+            F.expr("count(*) AS n_items"),
+            F.expr("sum(n_seen) AS n_seen"),
+            F.expr("sum(n_held_out) AS n_rows"),
+        )
+        .selectExpr(
+            "user_id",
+            "n_rows",
+            f"n_as_popular - {own} AS item_rank",
+            "max(n_seen) OVER (PARTITION BY user_id) > 0 AS is_trained",
+        )
+        .where("is_trained AND n_rows > 0 AND item_rank IS NOT NULL")
+        .join(factors.users.select("user_id").hint("merge"), "user_id", "semi")
+        .drop("is_trained")
     )
 
 
 def popularity_baseline(train: DataFrame, valid: DataFrame, factors: Factors) -> DataFrame:
     """One row ``(n_users, model_score, popularity_score)`` over the same held-out rows."""
-    entries = holdout_entries(train, valid)
+    by_model = evaluate(holdout_entries(train, valid), factors)
+    by_popularity = user_rank_scores(popularity_ranks(train, valid, factors))
     return _side_by_side(
-        evaluate(entries, factors).selectExpr("n_users", "score AS model_score"),
-        evaluate(entries, popularity_factors(train, factors)).selectExpr(
-            "score AS popularity_score"
-        ),
+        by_model.selectExpr("n_users", "score AS model_score"),
+        by_popularity.selectExpr(_MEAN_SCORE).toDF("popularity_score"),
     )
 
 

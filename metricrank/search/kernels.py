@@ -276,30 +276,3 @@ def _rivals_in_block(
     distances = _squared_distances(block.vectors[:, near_rows], tile.coordinates[:, members])
     np.minimum.at(least, near_rows, distances)
     return most, least
-
-
-def summarise_distances(batches: Batches, tile: Tile, stride: int) -> Batches:
-    """``(is_excluded, distance, n_pairs)``: a summary of all distances that keeps their quantiles.
-
-    Excluded pairs are listed in full. The others are sorted block by block, and every
-    ``stride``-th is kept, from an offset that favours none. Rows without a distance carry the
-    exact number of pairs.
-    """
-    for probes in batches:
-        for block in _blocks(probes, tile):
-            distances = _exact(block, tile)
-            excluded = distances[block.excluded]
-            distances[block.excluded] = np.nan
-            n_others = distances.size - len(excluded)
-            offset = np.random.default_rng(abs(probes["key"][block.first].as_py())).integers(stride)
-            others = np.sort(distances, axis=None)[offset:n_others:stride]
-            kinds = (True, excluded, len(excluded)), (False, others, n_others)
-            for flag, points, n_pairs in kinds:
-                is_count = np.arange(len(points) + 1) == len(points)
-                yield pa.record_batch(
-                    {
-                        "is_excluded": np.full(len(is_count), flag),
-                        "distance": pa.array(np.append(points, 0.0), mask=is_count),
-                        "n_pairs": is_count * n_pairs,
-                    }
-                )
