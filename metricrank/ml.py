@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.ml import Estimator, Model
@@ -19,15 +21,18 @@ from pyspark.ml.util import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricrank.evaluation.metrics import evaluate
+from metricrank.evaluation.metrics import Progress, evaluate
 from metricrank.factors import Factors
 from metricrank.operators.embeddings import pair_distances
 from metricrank.operators.interactions import interactions
-from metricrank.operators.splits import holdout_entries
+from metricrank.operators.splits import holdout_entries, tally_pairs
 from metricrank.runtime import run_folder
 from metricrank.serving import item_audiences, recommend_top_k
 from metricrank.settings import Settings
-from metricrank.sources.snapshots import load_model, save_model
+from metricrank.sources.files import Files
+from metricrank.sources.snapshots import load_history, load_model, save_model
+from metricrank.sources.versions import replace_subfolders
+from metricrank.training.history import fit_with_history
 from metricrank.training.trainer import fit
 
 _SETTING_OF_PARAM = {
@@ -55,6 +60,20 @@ def _param(name: str, kind: type, meaning: str) -> Param:
     return Param(Params._dummy(), name, meaning, _CONVERTERS[kind])
 
 
+def _with_accessors(cls: type[Params]) -> type[Params]:
+    """Give each parameter that a class declares the usual pair, such as getRank and setRank."""
+
+    def add(name: str) -> None:
+        title = name[0].upper() + name[1:]
+        setattr(cls, f"get{title}", lambda self: self.getOrDefault(name))
+        setattr(cls, f"set{title}", lambda self, value: self._set(**{name: value}))
+
+    for param in [value for value in vars(cls).values() if isinstance(value, Param)]:
+        add(param.name)
+    return cls
+
+
+@_with_accessors
 class _ColumnParams(Params):
     userCol = _param("userCol", str, "column of integer user ids")
     itemCol = _param("itemCol", str, "column of integer item ids")
@@ -74,10 +93,13 @@ class _ColumnParams(Params):
         return None if usage is None else interactions(usage.select(*self._ids()))
 
 
+@_with_accessors
 class MetricLearner(Estimator, _ColumnParams, DefaultParamsReadable, DefaultParamsWritable):
     """Learns user and item vectors from a DataFrame with one row per use.
 
-    Parameters are given by keyword. ``Settings`` explains them and holds their defaults.
+    Parameters are given by keyword or by their setters. ``Settings`` explains them and holds their
+    defaults. With ``validationIndicatorCol``, the rows that it marks are not trained on, and the
+    model's ``history`` has the loss and their score before each epoch and after the last.
     """
 
     rank = _param("rank", int, "coordinates per vector")
@@ -92,12 +114,13 @@ class MetricLearner(Estimator, _ColumnParams, DefaultParamsReadable, DefaultPara
     samplesPerStratum = _param("samplesPerStratum", int, "samples per group and batch")
     seed = _param("seed", int, "decides every random draw")
     checkpointInterval = _param("checkpointInterval", int, "batches between checkpoints")
-    checkpointDir = _param("checkpointDir", str, "folder of the run, by default a new shared one")
+    checkpointDir = _param("checkpointDir", str, "folder in which each fit gets a sub-folder")
+    validationIndicatorCol = _param("validationIndicatorCol", str, "true for validation rows")
 
     def __init__(self, **params: Any):
         super().__init__()
         defaults = {param: getattr(Settings, name) for param, name in _SETTING_OF_PARAM.items()}
-        self._setDefault(checkpointDir=None, **defaults)
+        self._setDefault(checkpointDir=None, validationIndicatorCol=None, **defaults)
         self.setParams(**params)
 
     def setParams(self, **params: Any) -> MetricLearner:
@@ -111,19 +134,28 @@ class MetricLearner(Estimator, _ColumnParams, DefaultParamsReadable, DefaultPara
         )
 
     def _fit(self, dataset: DataFrame) -> MetricModel:
-        settings = self.settings()
-        folder = self.getOrDefault("checkpointDir") or run_folder(dataset.sparkSession, "fit")
-        factors = fit(self._interactions(dataset), settings, folder)
-        return self._copyValues(MetricModel(factors, settings))
+        settings, parent = self.settings(), self.getCheckpointDir()
+        spark, indicator = dataset.sparkSession, self.getValidationIndicatorCol()
+        folder = f"{parent}/fit-{uuid.uuid4().hex}" if parent else run_folder(spark, "fit")
+        if indicator is None:
+            factors, history = fit(self._interactions(dataset), settings, folder), []
+        else:
+            held_out = F.col(indicator).eqNullSafe(True)
+            train, valid = (self._interactions(dataset.where(c)) for c in (~held_out, held_out))
+            factors, history = fit_with_history(train, tally_pairs(train, valid), settings, folder)
+        return self._copyValues(MetricModel(factors, settings, history))
 
 
 class MetricModel(Model, _ColumnParams, MLReadable, MLWritable):
     """A trained model. ``transform`` adds the distance of each pair, null for an unknown id."""
 
-    def __init__(self, factors: Factors, settings: Settings | None = None):
+    def __init__(
+        self, factors: Factors, settings: Settings | None = None, history: Sequence[Progress] = ()
+    ):
         super().__init__()
         self.factors = factors
         self.settings = settings
+        self.history = list(history)
 
     def recommendForAllUsers(self, numItems: int, used: DataFrame | None = None) -> DataFrame:
         """``(user_id, place, item_id, distance)``, without the pairs in ``used``."""
@@ -156,15 +188,28 @@ class _ModelWriter(MLWriter):
         super().__init__()
         self._model = model
 
+    def save(self, path: str) -> None:
+        """Unlike Spark's writers, this deletes nothing first: the model may be read from there."""
+        if not self.shouldOverwrite and Files(self.sparkSession, path).names(path):
+            raise FileExistsError(f"{path} is in use; save with write().overwrite()")
+        self.saveImpl(path)
+
     def saveImpl(self, path: str) -> None:
-        save_model(self._model.factors, f"{path}/vectors", self._model.settings)
-        DefaultParamsWriter.saveMetadata(self._model, path, self.sparkSession)
+        model = self._model
+        stored = save_model(model.factors, f"{path}/vectors", model.settings, model.history)
+        source = model.factors.items.inputFiles()[:1]
+        # If the files that the model was loaded from have just been retired, it moves to the new.
+        if source and not Files(self.sparkSession, source[0]).exists(source[0]):
+            model.factors = stored
+        with replace_subfolders(self.sparkSession, path) as staging:
+            DefaultParamsWriter.saveMetadata(model, staging, self.sparkSession)
 
 
 class _ModelReader(MLReader):
     def load(self, path: str) -> MetricModel:
         metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
-        model = MetricModel(*load_model(self.sparkSession, f"{path}/vectors"))
+        spark, vectors = self.sparkSession, f"{path}/vectors"
+        model = MetricModel(*load_model(spark, vectors), load_history(spark, vectors))
         model._resetUid(metadata["uid"])
         DefaultParamsReader.getAndSetParams(model, metadata)
         return model

@@ -8,7 +8,7 @@ from pyspark.ml import Pipeline, PipelineModel
 
 from metricrank import InvalidSettings, Settings
 from metricrank.__main__ import main
-from metricrank.ml import MetricLearner
+from metricrank.ml import MetricLearner, MetricModel
 from metricrank.operators.splits import tally_pairs
 from metricrank.sources.snapshots import load_model
 from metricrank.sources.tables import read_table
@@ -120,3 +120,22 @@ def test_the_estimator_works_in_a_saved_pipeline(spark, pairs, folder):
     later = pairs_table(spark, [(0, 1000)]).toDF("who", "app")
     score = brute_force.score(pairs, [(0, 1000)], users, items)
     assert model.score(usage, later) == pytest.approx(score)
+
+
+def test_a_validated_model_survives_being_saved_over_its_own_path(spark, pairs, folder):
+    usage = pairs_table(spark, pairs).selectExpr("*", "hash(user_id, item_id) % 5 = 0 AS later")
+    learner = MetricLearner().setRank(3).setMaxIter(1).setBatchesPerEpoch(1)
+    fitted = learner.setValidationIndicatorCol("later").fit(usage)
+    train, valid = (usage.where(side).drop("later") for side in ("NOT later", "later"))
+    assert learner.getRank() == 3
+    assert [epoch.n_rows for epoch in fitted.history] == [train.count()] * 2
+    assert fitted.history[-1].valid_score == fitted.score(train, valid)
+
+    fitted.save(folder)
+    with pytest.raises(FileExistsError):
+        fitted.save(folder)
+    loaded = MetricModel.load(folder).setDistanceCol("gap")
+    loaded.write().overwrite().save(folder)
+    for model in (loaded, MetricModel.load(folder)):
+        assert (model.history, model.getDistanceCol()) == (fitted.history, "gap")
+        assert sorted_rows(model.factors.stacked()) == sorted_rows(fitted.factors.stacked())
