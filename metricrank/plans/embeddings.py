@@ -80,6 +80,16 @@ SELECT side, id, dim, features[dim + 1] / sqrt(greatest(sq_norm, 1)) AS value,
 FROM measured, {DIMS_SQL}"""
 
 
+def scale_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model shrunk to half its size, which changes no ranking."""
+    halved = embeddings.scale_embeddings(read_factors(spark, data_dir).stacked(), STORED_RANK, 0.5)
+    return halved.selectExpr("side", "id", EACH_COORDINATE)
+
+
+SCALE_EMBEDDINGS_SQL = f"""WITH {VECTORS_SQL}
+SELECT side, id, dim, features[dim + 1] * 0.5 AS value FROM vectors, {DIMS_SQL}"""
+
+
 def combine_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored user vector blended 3:1 with its latest update, and the shift between them."""
     latest = latest_updates(read_table(spark, data_dir, "factor_updates"), STORED_RANK)

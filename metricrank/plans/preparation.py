@@ -153,6 +153,20 @@ JOIN (SELECT user_id, list(item_id ORDER BY item_id) AS held_out
       GROUP BY user_id) USING (user_id)"""
 
 
+def eval_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The evaluation sets with a row per user and item, a form that holds histories of any size."""
+    return splits.eval_entries(*both_sides(spark, data_dir))
+
+
+EVAL_ENTRIES_SQL = f"""
+SELECT user_id, item_id, count(*) FILTER (is_seen) AS n_seen,
+       count(*) FILTER (NOT is_seen) AS n_held_out
+FROM (WITH sets AS ({BUILD_EVAL_SETS_SQL})
+      SELECT user_id, unnest(seen) AS item_id, true AS is_seen FROM sets
+      UNION ALL SELECT user_id, unnest(held_out), false FROM sets)
+GROUP BY ALL"""
+
+
 def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the raw usage files into a stored split, and show where each pair's rows went."""
     folder = run_folder(spark, "training-data")

@@ -16,19 +16,23 @@ from metricrank.plans.common import (
     SETTINGS,
     both_sides,
     logged_rows,
+    unpack_checkpoint,
     unpack_usage_files,
 )
 from metricrank.runtime import run_folder
 from metricrank.serving import recommend_top_k
 from metricrank.sources.settings_xml import write_settings
-from metricrank.sources.snapshots import save_model
+from metricrank.sources.snapshots import load_history, load_model, save_model
 from metricrank.sources.tables import read_factors, read_table
+from metricrank.sources.text_checkpoint import ROWS_FOLDER, SETS_FOLDER, SUMS_FOLDER, VECTORS_FOLDER
 from metricrank.sources.versions import publish
-from metricrank.training import experiments, logged, refresh, trainer
+from metricrank.training import experiments, history, logged, recovery, refresh, trainer
+from metricrank.training.checkpoints import Checkpoints
 
 ONE_EPOCH = replace(SETTINGS, epochs=1)
 N_REPEATS = 3
 BATCHES_BEFORE_STOP = 8
+STEPS_BEFORE_STOP = 18
 
 
 def _supported_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,11 +47,41 @@ def fit_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training loss and validation score of a run, before each epoch and at its end."""
-    folder = run_folder(spark, "history")
-    entries = publish(tally_pairs(*both_sides(spark, data_dir)), f"{folder}/eval_sets")
-    rows = _supported_rows(spark, data_dir)
-    _, history = experiments.fit_with_history(rows, entries, SETTINGS, folder)
-    return experiments.history_table(spark, history)
+    rows, entries = _supported_rows(spark, data_dir), tally_pairs(*both_sides(spark, data_dir))
+    _, epochs = history.fit_with_history(rows, entries, SETTINGS, run_folder(spark, "history"))
+    return history.history_table(spark, epochs)
+
+
+def resume_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop a run shortly before its end, and finish it from its folder as if it had not stopped."""
+    folder = run_folder(spark, "resume-fit")
+    rows, entries = _supported_rows(spark, data_dir), tally_pairs(*both_sides(spark, data_dir))
+    history.fit_with_history(rows, entries, SETTINGS, folder, stop_after=STEPS_BEFORE_STOP)
+    resumed_after = Checkpoints(spark, folder).latest().n_steps
+    factors, epochs = history.resume_with_history(spark, folder)
+    model = save_model(factors, f"{folder}/model", SETTINGS, epochs)
+    return model.stacked().selectExpr(
+        "side", "id", EACH_COORDINATE, "grad_sq_sum", f"{resumed_after} AS resumed_after"
+    )
+
+
+def recover_text_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a stopped run's text checkpoint into a whole model again, and report on each epoch."""
+    folder = run_folder(spark, "recover")
+    parts = (ROWS_FOLDER, SETS_FOLDER, VECTORS_FOLDER, SUMS_FOLDER)
+    checkpoint = unpack_checkpoint(spark, data_dir, folder, *parts)
+    n_restored = recovery.recover_text_run(spark, checkpoint, SETTINGS, folder)
+    model, _ = load_model(spark, f"{folder}/model")
+    return history.history_table(spark, load_history(spark, f"{folder}/model")).selectExpr(
+        "epoch",
+        "n_rows",
+        f"{model.items.count()}L AS n_items",
+        f"{n_restored}L AS n_restored",
+        f"{model.users.count() - n_restored}L AS n_fresh",
+        "train_loss",
+        "n_users AS n_scored",
+        "valid_score",
+    )
 
 
 def train_and_recommend(spark: SparkSession, data_dir: str) -> DataFrame:

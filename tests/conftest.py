@@ -52,6 +52,8 @@ def session(request):
 @pytest.fixture(scope="session")
 def data_dir():
     """The supplied tables, at a size at which there is something to learn."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

@@ -140,7 +140,7 @@ def odd_rows():
     return tables
 
 
-def _write(folder, tables):
+def write_tables(folder, tables):
     for name, columns in SCHEMAS.items():
         fields = (column.split() for column in columns.split(", "))
         schema = pa.schema([(column, _TYPES[kind]) for column, kind in fields])
@@ -150,8 +150,8 @@ def _write(folder, tables):
 
 
 def write_odd_tables(folder):
-    return _write(folder, odd_rows())
+    return write_tables(folder, odd_rows())
 
 
 def write_empty_tables(folder):
-    return _write(folder, {"run_configs": [(1, "<c/>")]})
+    return write_tables(folder, {"run_configs": [(1, "<c/>")]})

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from metricrank import Settings
-from metricrank.plans import preparation, streams, training
+from metricrank.plans import preparation, storage, streams, training
 from tests import brute_force
 from tests.helpers import (
     assert_same_state,
@@ -23,6 +23,8 @@ JOBS = (
     streams.stream_online_training,
     training.run_experiment,
     training.resume_training,
+    training.resume_fit,
+    training.recover_text_run,
     training.repeated_holdout,
     training.config_sweep,
     training.training_history,
@@ -85,6 +87,23 @@ def test_history_measures_the_same_run(rows_of, score_of, untrained, log):
     assert history[2]["train_loss"] <= history[0]["train_loss"] / 2
 
 
+def test_a_resumed_run_ends_with_the_bits_of_an_unbroken_one(rows_of):
+    resumed = rows_of("resume_fit")
+    assert {row["resumed_after"] for row in resumed} == {16}
+    assert_same_state(state_of_coordinates(resumed), state_of_coordinates(rows_of("fit_model")))
+
+
+def test_a_text_checkpoint_is_trained_into_a_whole_model(spark, rows_of, data_dir):
+    first, _, last = sorted(rows_of("recover_text_run"), key=lambda row: row["epoch"])
+    lines = read_rows(data_dir, "checkpoint_lines")
+    pairs = [row["line"].split(",") for row in lines if row["folder"] == "Usage"]
+    users, items = map(set, zip(*pairs))
+    n_complete = storage.text_checkpoint_damage(spark, data_dir).first().n_complete
+    assert (last["epoch"], last["n_rows"], last["n_items"]) == (2, len(pairs), len(items))
+    assert (last["n_restored"], last["n_fresh"]) == (n_complete, len(users) - n_complete)
+    assert first["train_loss"] > 1 and last["valid_score"] >= 1.25 * first["valid_score"]
+
+
 def test_trained_lists_predict_the_holdout(rows_of, log, data_dir):
     users, items = sides_of(state_of_coordinates(rows_of("fit_model")))
     used, later = brute_force.items_by_user(log), set(read_pairs(data_dir, "usage_holdout"))
@@ -171,6 +190,7 @@ def test_without_rows_there_is_no_model_and_no_score(spark, empty_dir):
         "run_experiment": [(0, 0, 0, 0, 0, 0, None, None, None)],
         "repeated_holdout": [(n, 0, 0, None, None) for n in range(3)],
         "training_history": [(n, 0, None, 0, None) for n in range(3)],
+        "recover_text_run": [(n, 0, 0, 0, 0, None, 0, None) for n in range(3)],
         "config_sweep": [(1, True, 1.0, 20, 1.0, 10, 0.05, 0.05, None, None, True)],
     }
     for job in JOBS:
