@@ -8,24 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# The increment and the two multipliers of the SplitMix64 generator.
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-_MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
-
 _SLICE_BYTES = 2**20
 
 
-def scramble(values: np.ndarray) -> np.ndarray:
-    """A one-to-one map of unsigned 64-bit numbers in which every bit depends on all others."""
-    mixed = values >> np.uint64(30)
-    mixed ^= values
-    mixed *= _MULTIPLIERS[0]
-    mixed ^= mixed >> np.uint64(27)
-    mixed *= _MULTIPLIERS[1]
-    mixed ^= mixed >> np.uint64(31)
-    return mixed
-
-
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where rows of these lengths start when laid end to end, and where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)

@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricrank.llm.arrays import find, offsets_of, row_numbers, scramble, slices, starts_run
+from metricrank.functions.bits import scramble
+from metricrank.llm.arrays import find, offsets_of, row_numbers, slices, starts_run
 from metricrank.llm.frames import id_and_text
 from metricrank.llm.varints import pack, pack_sorted, unpack, unpack_sorted
 from metricrank.llm.words import NON_ALPHANUMERIC, extend_grams, split_words

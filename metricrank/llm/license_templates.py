@@ -50,7 +50,8 @@ IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MER
 FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED."""
 
 _APACHE = """Licensed under the Apache License, Version 2.0 <<beginOptional>>(the "License"); you
-may not use this <<var;name="work";words=2>> except in compliance with the License.<<endOptional>>"""
+may not use this <<var;name="work";words=2>> except in compliance with the
+License.<<endOptional>>"""
 
 _MPL = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.
 <<beginOptional>>If a copy of the MPL was not distributed with this file, You can obtain one

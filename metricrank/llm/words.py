@@ -9,7 +9,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from metricrank.llm.arrays import GOLDEN, flat_bytes, offsets_of, ranges, scramble
+from metricrank.functions.bits import GOLDEN, scramble
+from metricrank.llm.arrays import flat_bytes, offsets_of, ranges
 
 # Two sets of separators: ASCII white space, and all of ASCII but letters and digits.
 WHITE_SPACE = b" \t\n\v\f\r"
