@@ -6,12 +6,13 @@ With the *hazard* ``-ln(1 - p)``, which is the softplus of a logit, that product
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 _START_BIAS, _START_LEAK, _START_WEIGHT = -7.0, -4.0, 0.5
 _HIGHEST_LEAK = -2.0
+_SHOWN_SENTENCES = 0.3
 _STEP_SIZE, _MOMENTUM, _SMOOTHING = 0.3, 0.9, 0.99
 
 
@@ -56,19 +57,31 @@ def loss_gradient(bags: Bags, parameters: np.ndarray) -> np.ndarray:
 
 
 def fit_noisy_or(
-    bags: Bags, n_features: int, sparsity: float, steps: int
+    bags: Bags, n_features: int, penalty: float, steps: int
 ) -> tuple[np.ndarray, float, float]:
-    """Feature weights, the sentence bias and the leak, by projected Adam with an L1 penalty.
+    """Feature weights, the sentence bias and the leak, by projected Adam with an elastic net.
 
     Weights are not negative: no word makes an offending sentence harmless. The leak is one more
     instance in every bag. It takes the blame for labels that no sentence explains, which the bias
     would otherwise spread over all sentences until every long document looked positive.
+
+    One sentence is enough to explain a label, so a plain fit learns only the commonest insults.
+    Each step therefore blanks most sentences of the positive bags, a different choice every time.
+    The penalty is phased in, so that rare features are not zeroed before they have had an effect.
     """
     parameters = np.append(np.full(n_features, _START_WEIGHT), [_START_BIAS, _START_LEAK])
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
+    chance_shown = np.where(bags.labels[bags.bag_of_sentence], _SHOWN_SENTENCES, 1)
+    rng = np.random.default_rng(0)
     for step in range(1, steps + 1):
-        gradient = loss_gradient(bags, parameters)
-        gradient[:-2] += sparsity
+        shown = (rng.random(len(chance_shown)) < chance_shown)[bags.sentence_of_entry]
+        thinned = replace(
+            bags,
+            sentence_of_entry=bags.sentence_of_entry[shown],
+            feature_of_entry=bags.feature_of_entry[shown],
+        )
+        gradient = loss_gradient(thinned, parameters)
+        gradient[:-2] += penalty * min(1, 3 * step / steps) * (1 + parameters[:-2] / 2)
         mean += (1 - _MOMENTUM) * (gradient - mean)
         square += (1 - _SMOOTHING) * (gradient**2 - square)
         scale = np.sqrt(square / (1 - _SMOOTHING**step)) + 1e-8

@@ -25,8 +25,8 @@ from metricrank.runtime import scratch_table
 
 _STEM_BYTES = range(3, 9)
 _SENTENCE_ENDS = np.frombuffer(b".!?\n", np.uint8)
-# The G statistic that chance exceeds once in a thousand times.
-_LEAST_EVIDENCE = 10.83
+# The G statistic that chance exceeds once in twenty times.
+_LEAST_EVIDENCE = 3.84
 _SCORES = (
     "doc_id BIGINT, score DOUBLE, n_sentences BIGINT, "
     "offending ARRAY<STRUCT<start: BIGINT, end: BIGINT, score: DOUBLE>>"
@@ -92,7 +92,7 @@ def train_toxicity(
     max_examples: int = 30_000,
     max_features: int = 2_000,
     max_entries: int = 1_000_000,
-    sparsity: float = 0.1,
+    penalty: float = 0.2,
     steps: int = 600,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -124,7 +124,7 @@ def train_toxicity(
     )
     features = _select_features(examples, max_features)
     bags = _bags(examples, features, max_entries)
-    weights, bias, leak = fit_noisy_or(bags, len(features), sparsity, steps)
+    weights, bias, leak = fit_noisy_or(bags, len(features), penalty, steps)
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias, leak)
 
 
