@@ -25,6 +25,7 @@ from tests.helpers import (
     read_rows,
     read_state,
     sides_of,
+    sorted_rows,
     state_of,
 )
 
