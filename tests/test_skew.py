@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from contextlib import contextmanager
 
 import pytest
 
@@ -31,14 +32,20 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-def largest_task(frame):
-    """The most rows that one task produces. Spark would merge such small tasks if it were let."""
-    conf = frame.sparkSession.conf
-    conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+@contextmanager
+def small_tasks_kept_apart(spark):
+    """Spark would merge such small tasks if it were let."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        return max(Counter(frame.selectExpr("spark_partition_id()").collect()).values())
+        yield
     finally:
-        conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def largest_task(frame):
+    """The most rows that one task produces."""
+    with small_tasks_kept_apart(frame.sparkSession):
+        return max(Counter(frame.selectExpr("spark_partition_id()").collect()).values())
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
@@ -137,8 +144,9 @@ def test_one_huge_group_is_numbered_by_several_tasks(cramped):
 def test_the_evaluation_set_of_a_huge_user_is_spread_over_tasks(cramped):
     user = "IF(id % 3 = 0, -1, id % 200) AS user_id"
     train = cramped.range(3000, numPartitions=8).selectExpr(user, "id AS item_id")
-    entries = eval_entries(train, train.selectExpr("user_id", "(item_id + 1) % 3000 AS item_id"))
-    own = entries.where("user_id = -1")
+    valid = train.selectExpr("user_id", "(item_id + 1) % 3000 AS item_id")
+    with small_tasks_kept_apart(cramped):
+        own = eval_entries(train, valid).where("user_id = -1")
     assert own.count() == 2000 and largest_task(own) < 1500
 
 
