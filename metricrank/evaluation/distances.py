@@ -44,7 +44,8 @@ def distance_quantiles(
     n_unused = n_users * n_items - n_used
     n_wanted = math.log(2 / _FAILURE_CHANCE) / (2 * (_SAMPLING_SHARE * tolerance) ** 2)
     per_user = min(n_items, math.ceil(n_items * n_wanted / max(1, n_unused)))
-    drawn = _draw_items(factors, max(1, per_user), seed).join(used.hint("merge"), list(PAIR), "anti")
+    drawn = _draw_items(factors, max(1, per_user), seed)
+    drawn = drawn.join(used.hint("merge"), list(PAIR), "anti")
 
     shares = array(double(percent / 100) for percent in percents)
     accuracy = math.ceil(2 / ((1 - _SAMPLING_SHARE) * tolerance))
@@ -63,7 +64,6 @@ def _draw_items(factors: Factors, per_user: int, seed: int) -> DataFrame:
     shuffled = factors.items.selectExpr("item_id", f"{keyed_hash(seed, 'deal', 'item_id')} AS draw")
     catalog, n_items = number_table(shuffled, "item_idx", ["draw", "item_id"])
     first = pick(keyed_hash(seed, "stretch", "user_id"), n_items)
-    draws = factors.users.selectExpr("user_id", f"explode(sequence(1, {per_user})) AS n").selectExpr(
-        "user_id", f"({first} + n) % {max(1, n_items)} AS item_idx"
-    )
+    draws = factors.users.selectExpr("user_id", f"explode(sequence(1, {per_user})) AS n")
+    draws = draws.selectExpr("user_id", f"({first} + n) % {max(1, n_items)} AS item_idx")
     return lookup(draws, catalog, ["item_idx"], table_bytes=n_items * row_bytes(3)).select(*PAIR)

@@ -58,7 +58,7 @@ class Factors:
     def join_vectors(
         self, rows: DataFrame, side: str, name: str, key: str | None = None, how: str = "inner"
     ) -> DataFrame:
-        """Add the vector of each row's ``key``, by default the side's id, as the column ``name``."""
+        """Add the vector of each row's ``key``, by default the side's id, as column ``name``."""
         table, size = (self.users, self.n_users) if side == "user" else (self.items, self.n_items)
         key = key or f"{side}_id"
         vectors = table.selectExpr(f"{side}_id AS {key}", f"features AS {name}")

@@ -79,7 +79,7 @@ class Version:
         partition_by: str | None = None,
         buckets: Buckets | None = None,
     ) -> DataFrame:
-        """Store a table, either partitioned or in one bucket per task, and return the stored copy."""
+        """Store a table, partitioned or in one bucket per task, and return the stored copy."""
         path = f"{self.path}/{table}"
         if buckets is None:
             rows.write.parquet(path, partitionBy=partition_by)

@@ -62,14 +62,14 @@ def list_candidates(batches: Batches, n_items: int, settings: Settings) -> Batch
 
 
 def mine_joined_terms(batches: Batches, n_items: int, settings: Settings) -> Batches:
-    """As ``mine_terms``, for single samples that bring their ``slots``: ``(slot, id, features)``."""
+    """As ``mine_terms``, for samples that bring their ``slots``: ``(slot, id, features)``."""
     for samples in batches:
         slots, rows = samples["slots"].flatten(), np.arange(len(samples))
-        ids, firsts, positions = np.unique(slots.field("id"), return_index=True, return_inverse=True)
+        ids, firsts, places = np.unique(slots.field("id"), return_index=True, return_inverse=True)
         tile = Tile(ids, coordinate_rows(slots.field("features").take(firsts), settings.rank))
         words = slot_words(samples["draw_key"].to_numpy(), samples["copy_no"].to_numpy(), settings)
         items = np.empty(words.shape, np.intp)
-        items[slots.field("slot").to_numpy(), np.repeat(rows, len(words))] = positions
+        items[slots.field("slot").to_numpy(), np.repeat(rows, len(words))] = places
         sums = _Sums(tile, n_items, settings)
         yield sums.add(samples, [_Chunk(rows, words, items)])
         yield sums.item_terms()

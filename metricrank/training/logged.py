@@ -48,7 +48,8 @@ def _advance(start: Checkpoint, checkpoints: Checkpoints, stop_after: int | None
     batches = Version.at(state.sparkSession, start.source)
     samples, candidates = batches.read("samples"), batches.read("candidates")
     batch_numbers = sorted(map(int, batches.partitions("samples")))[:stop_after]
-    n_users, n_items = state.selectExpr("count_if(side = 'user')", "count_if(side = 'item')").first()
+    sizes = state.selectExpr("count_if(side = 'user')", "count_if(side = 'item')")
+    n_users, n_items = sizes.first()
     large = is_large(state.sparkSession, n_users + n_items, settings.rank)
     between_checkpoints = RollingCut()
     for step in range(start.n_steps, len(batch_numbers)):

@@ -61,11 +61,18 @@ NEIGHBOURS = {
     14: [(13, 4), (11, 16), (12, 16), (10, 25)],
 }
 EXPECTED = {
-    storage.validate_usage_files: [("a", 5, 2, 1, 1, 1, 2, False), ("b", 1, 1, 0, 0, 0, None, True)],
+    storage.validate_usage_files: [
+        ("a", 5, 2, 1, 1, 1, 2, False),
+        ("b", 1, 1, 0, 0, 0, None, True),
+    ],
     preparation.support_threshold_sweep: [
         (user, item, *KEPT.get((user, item), (0, 0, 0))) for user in LEVELS for item in LEVELS
     ],
-    preparation.user_histories: [(1, [10] * 10, 10), (2, [10, 13, 99], 3), (4, [10, 12, 13, 13], 4)],
+    preparation.user_histories: [
+        (1, [10] * 10, 10),
+        (2, [10, 13, 99], 3),
+        (4, [10, 12, 13, 13], 4),
+    ],
     preparation.drop_seen: [(1, 11), (1, 11), (1, 14), (2, 12), (3, 10)],
     preparation.eval_entries: [(2, 10, 1, 0), (2, 12, 0, 1), (2, 13, 1, 0), (2, 99, 1, 0)],
     embeddings.model_coverage: [("item", 4, 1, 1, 5, 2), ("user", 3, 1, 4, 3, 1)],
@@ -74,7 +81,7 @@ EXPECTED = {
     evaluation.popularity_baseline: [(2, (FIRST_SCORE + 0.5) / 2, 0.75)],
     evaluation.compare_models: [(1, FIRST_SCORE, 2 / 3, 25)],
     evaluation.evaluate_stored_sets: [(4, 2, (FIRST_SCORE + 0.5) / 2)],
-    serving.score_catalog: [(user, *entry) for user, own in UNUSED.items() for entry in own.items()],
+    serving.score_catalog: [(user, *entry) for user in UNUSED for entry in UNUSED[user].items()],
     serving.cold_start_recommendations: [(4, 1, 11, 0.75**2), (4, 2, 14, 3.25**2)],
     serving.recommendation_exposure: [
         (10, 1, 0, 3, 3),
