@@ -20,8 +20,9 @@ from metricrank.llm.superminhash import band_keys, shingle_sets, signatures
 from metricrank.llm.words import NON_ALPHANUMERIC, WHITE_SPACE, split_words
 from tests.llm.corpus import plain_words, spaced_words
 
-PIECES = ["a", "B", "é", "É", "\0", "😀", " ", "\t", "\n", "\x1c", "\xa0", ".", "'s", "7", "abcdefgh"]
-TEXTS = st.lists(st.lists(st.sampled_from(PIECES), max_size=30).map("".join), min_size=1, max_size=5)
+PIECES = [*"aBéÉ\0😀 \t\n\x1c\xa0.7", "'s", "abcdefgh"]
+TEXT = st.lists(st.sampled_from(PIECES), max_size=30).map("".join)
+TEXTS = st.lists(TEXT, min_size=1, max_size=5)
 quick = settings(deadline=None, max_examples=150, database=None)
 
 
@@ -51,7 +52,8 @@ def pairs_of_signatures(n_shared, n_own, n_pairs, size):
     elements = scramble(np.arange(n_pairs * (n_shared + 2 * n_own), dtype=np.uint64))
     elements, length = elements.reshape(n_pairs, -1), n_shared + n_own
     offsets = np.arange(n_pairs + 1) * length
-    return [signatures(e.ravel(), offsets, size) for e in (elements[:, :length], elements[:, n_own:])]
+    sides = elements[:, :length], elements[:, n_own:]
+    return [signatures(side.ravel(), offsets, size) for side in sides]
 
 
 def test_signatures_are_unbiased_and_vary_less_than_independent_min_hashes():
@@ -131,7 +133,7 @@ def test_encoding_with_the_word_cache_equals_the_tokenizer(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "_CACHED_WORDS", 200)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
     encoder = tokenizing.TextEncoder(tokenizer.to_str())
-    tricky = st.sampled_from([*PIECES, "¦", "æ", "́", "<|endoftext|>", "Σ", "İ", "\x85"])
+    tricky = st.sampled_from([*PIECES, *"¦æ\u0301Σİ\x85", "<|endoftext|>", "Ab", "z,"])
 
     @quick
     @given(st.lists(st.lists(tricky | st.text(max_size=3)).map("".join), min_size=1, max_size=4))

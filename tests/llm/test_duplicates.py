@@ -19,9 +19,10 @@ from tests.llm.corpus import docs_table, prose, spaced_words
 def test_every_row_learns_the_owner_of_its_text(session, trie_bytes):
     texts = ["hot" if n % 3 == 0 else prose(n % 170, 4) for n in range(600)]
     found = exact_duplicate_groups(docs_table(session, texts), trie_bytes=trie_bytes)
+    digests = {text: hashlib.sha256(text.encode()).hexdigest() for text in texts}
     assert sorted_rows(found) == [
-        (n, texts.index(t), texts.count(t), texts.index(t) == n, hashlib.sha256(t.encode()).hexdigest())
-        for n, t in enumerate(texts)
+        (n, texts.index(text), texts.count(text), texts.index(text) == n, digests[text])
+        for n, text in enumerate(texts)
     ]
 
 
@@ -45,8 +46,10 @@ def test_one_row_of_a_group_stays_whatever_its_ids_are(spark):
 
 
 def plain_groups(texts, width):
-    words = list(map(spaced_words, texts))
-    sets = [{tuple(w[n : n + width]) for n in range(max(len(w) - width + 1, bool(w)))} for w in words]
+    def shingles(words):
+        return {tuple(words[n : n + width]) for n in range(max(len(words) - width, 0) + 1) if words}
+
+    sets = [shingles(spaced_words(text)) for text in texts]
     labels = list(range(len(texts)))
     for (a, one), (b, other) in combinations(enumerate(sets), 2):
         if one and 100 * len(one & other) >= 80 * len(one | other):

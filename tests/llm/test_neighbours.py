@@ -44,7 +44,7 @@ def test_few_vectors_are_verified_when_neighbours_stand_out():
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    usable = [(1, [1, 0]), (3, [1e300, 0]), (2, [1e-300, 0]), (2, [0, 1]), (4, [-2, 0]), (4, [-2, 0])]
+    usable = [(1, [1, 0]), (3, [1e300, 0]), (2, [1e-300, 0]), (2, [0, 1])] + [(4, [-2, 0])] * 2
     broken = [None, [], [0, 0], [1, None], [1, float("nan")], [float("inf"), 1], [1, 0, 0]]
     table = vectors_table(spark, [*usable, *enumerate(broken, 10), (None, [1, 0])])
     table = table.selectExpr("*", "1 AS id", "2 AS vector", "3 AS score")

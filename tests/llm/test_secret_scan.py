@@ -44,8 +44,8 @@ def random_token(seed, alphabet, length):
 
 
 def test_known_patterns_are_placed_as_plain_matching_places_them(spark):
-    pieces = ["token", "API_KEY", "ſecret", "=", ": ", '"', " ", "\n", "é😀", "abc", "deadbeef" * 3]
-    pieces += ["AKIA", "ABCD2345" * 2, "token=token: abcdefg", "PassWd='"]
+    pieces = ["token", "API_KEY", "ſecret", "=", ": ", '"', " ", "\n", "é😀", "abc"]
+    pieces += ["deadbeef" * 3, "AKIA", "ABCD2345" * 2, "token=token: abcdefg", "PassWd='"]
     texts = [random_token(seed, pieces, 25) for seed in range(200)]
     texts += [None, "", "é token=abcdef " * 20_000]
     scanned = scan_secrets(docs_table(spark, texts).repartition(2))

@@ -34,7 +34,8 @@ def test_the_highest_bid_wins_and_slots_are_gapless(spark, folder):
         (*row, plain_shard(row[0], WEIGHTS)) for row in rows
     )
     sizes = Counter(row.shard for row in found)
-    assert sorted(row[2:] for row in found) == [(s, n) for s in sorted(sizes) for n in range(sizes[s])]
+    slots = [(shard, slot) for shard in sorted(sizes) for slot in range(sizes[shard])]
+    assert sorted(row[2:] for row in found) == slots
     shares = Counter(row.shard for row in found if row.text == "t")
     assert [shares[s] for s in WEIGHTS] == pytest.approx([500, 1500, 0, 2000], rel=0.12)
     assert not re.search("Python|Arrow|Pandas|RDD", plan_of(assigned))
