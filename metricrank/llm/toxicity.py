@@ -27,6 +27,8 @@ _STEM_BYTES = range(3, 9)
 _SENTENCE_ENDS = np.frombuffer(b".!?\n", np.uint8)
 # The G statistic that chance exceeds once in twenty times.
 _LEAST_EVIDENCE = 3.84
+# In a large sample even common words lean significantly, but by too little to mark a sentence.
+_LEAST_ODDS_RATIO = 3
 _SCORES = (
     "doc_id BIGINT, score DOUBLE, n_sentences BIGINT, "
     "offending ARRAY<STRUCT<start: BIGINT, end: BIGINT, score: DOUBLE>>"
@@ -184,11 +186,12 @@ def _select_features(examples: DataFrame, max_features: int) -> np.ndarray:
     def term(observed: str, share: float) -> str:
         return f"coalesce(2 * ({observed}) * ln(({observed}) / (n * {share!r}D)), 0)"
 
+    least_odds = _LEAST_ODDS_RATIO * base_rate / (1 - base_rate)
     chosen = (
         examples.mapInArrow(count, "feature BIGINT, n BIGINT, n_toxic BIGINT")
         .groupBy("feature")
         .agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
-        .where(f"feature != 0 AND n_toxic > n * {base_rate!r}D")
+        .where(f"feature != 0 AND n_toxic >= (n - n_toxic) * {least_odds!r}D")
         .selectExpr(
             "feature", f"{term('n_toxic', base_rate)} + {term('n - n_toxic', 1 - base_rate)} AS g"
         )
