@@ -47,25 +47,39 @@ def signatures(elements: np.ndarray, offsets: np.ndarray, size: int, seed: int =
     result = np.full((len(offsets) - 1, size), _UNSET)
     owner, unfinished = row_numbers(offsets), np.diff(offsets) > 0
     state = elements ^ scramble(np.array([seed]).astype(np.uint64))
-    orders = np.tile(np.arange(size, dtype=np.min_scalar_type(size)), len(elements))
-    base = np.arange(len(elements)) * size
-    for rank in range(size):
-        state += GOLDEN
-        bits = scramble(state)
-        spare = (bits >> np.uint64(_FRACTION_BITS)).view(np.int64)
-        swapped = base + rank + (spare * (size - rank) >> 64 - _FRACTION_BITS)
-        slot = orders[swapped]
-        orders[swapped] = orders[base + rank]
-        offer = bits & np.uint64(2**_FRACTION_BITS - 1) | np.uint64(rank << _FRACTION_BITS)
+
+    def still_open(owner: np.ndarray, slot: np.ndarray, offer: np.ndarray) -> np.ndarray:
         np.minimum.at(result.reshape(-1), owner * size + slot, offer)
         unfinished[unfinished] = result[unfinished].max(axis=1) == _UNSET
-        active = unfinished[owner]
-        owner, state, base = owner[active], state[active], base[active]
+        return unfinished[owner]
+
+    pick, offer = _draw(state, 0, size)
+    active = still_open(owner, pick, offer)
+    owner, state = owner[active], state[active]
+    # Only the small sets that go on need their permutations held in memory.
+    orders = np.tile(np.arange(size, dtype=np.min_scalar_type(size)), len(owner))
+    base = np.arange(len(owner)) * size
+    orders[base + pick[active]] = 0
+    for rank in range(1, size):
         if not len(owner):
             break
+        pick, offer = _draw(state, rank, size)
+        slot = orders[base + pick]
+        orders[base + pick] = orders[base + rank]
+        active = still_open(owner, slot, offer)
+        owner, state, base = owner[active], state[active], base[active]
     return result
 
 
+def _draw(state: np.ndarray, rank: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Advance each element's generator, for the place to swap with ``rank`` and for its offer."""
+    state += GOLDEN
+    bits = scramble(state)
+    spare = (bits >> np.uint64(_FRACTION_BITS)).view(np.int64)
+    offer = bits & np.uint64(2**_FRACTION_BITS - 1) | np.uint64(rank << _FRACTION_BITS)
+    return rank + (spare * (size - rank) >> 64 - _FRACTION_BITS), offer
+
+
 def band_keys(signature_rows: np.ndarray, bands: int) -> np.ndarray:
     """One signed 64-bit bucket key for each band of each signature."""
     n_sets, size = signature_rows.shape
