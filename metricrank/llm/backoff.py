@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricrank.functions.bits import scramble
@@ -126,15 +126,29 @@ def _blocks(texts: DataFrame, order: int, block_words: int) -> tuple[DataFrame,
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            n_words = len(split_words(batch["text"], NON_ALPHANUMERIC).starts)
-            yield pa.record_batch({"n_words": [n_words], "n_rows": [len(batch)]})
-
-    sizes = texts.select("text").mapInArrow(measure, "n_words BIGINT, n_rows BIGINT")
-    n_words, n_rows = (total or 0 for total in sizes.groupBy().sum().first())
+            n_words = split_words(batch["text"], NON_ALPHANUMERIC).counts
+            yield pa.record_batch({"draw": batch["draw"], "n_words": n_words})
+
+    draw = F.xxhash64("doc_id", "text")
+    totals = (
+        texts.select(draw.alias("draw"), "text")
+        .mapInArrow(measure, "draw BIGINT, n_words BIGINT")
+        .groupBy("draw", "n_words")
+        .count()
+        .selectExpr("sum(count * n_words)", "sum(count)", "max((count - 1) * (n_words + 1))")
+    )
+    n_words, n_rows, most_repeated = (total or 0 for total in totals.first())
     n_cores = texts.sparkSession.sparkContext.defaultParallelism
     n_blocks = max(math.ceil((n_words + n_rows) / block_words), n_cores)
-    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).cast("int")
-    return texts.withColumn("block", block), NgramLayout(order, n_words, n_blocks)
+
+    def dealt(by: Column) -> DataFrame:
+        return texts.withColumn("block", F.pmod(by, F.lit(n_blocks)).cast("int"))
+
+    layout = NgramLayout(order, n_words, n_blocks)
+    if most_repeated <= block_words:
+        return dealt(draw), layout
+    # Only their position tells identical rows apart, and it has to be stored to stay the same.
+    return scratch_table(dealt(F.xxhash64(F.monotonically_increasing_id()))), layout
 
 
 def _ngram_keys(texts: pa.Table, layout: NgramLayout) -> tuple[np.ndarray, list[np.ndarray]]:

@@ -50,3 +50,14 @@ def test_a_counted_model_scores_another_corpus(spark, trusted):
     found, counts = by_id(backoff_scores(docs_table(spark, TEXTS), model)), count(trusted, 3)
     for doc_id, text in enumerate(TEXTS):
         assert_scored(found[doc_id], text, counts, 3)
+
+
+def test_a_row_that_repeats_beyond_one_block_is_scored_by_several_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    texts = ["a b a c"] * 300
+    scores = leave_one_out_scores(docs_table(session, [(7, t) for t in texts]), block_words=100)
+    rows = scores.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert len(rows) == 300 and max(Counter(row.task for row in rows).values()) < 150
+    for row in set(rows):
+        assert_scored(row, texts[0], count(texts[1:], 3), 3)
