@@ -6,9 +6,12 @@ when a band of their signatures agrees. No bucket is ever expanded into pairs:
 1. Every member is compared with its bucket's leader. That is linear, and unites groups of near
    copies of any size.
 2. In buckets that still span several components, the members outside the largest component are
-   compared with all others, so that no link is lost.
+   compared with all others, so that no link is lost. Crowds that merely share some boilerplate
+   are first thinned by an exact bound.
 
 Both steps run in tiles of bounded size, which return only the links that join two components.
+Signatures, links and components stay in tables. Only plain ids are ever broadcast, when they are
+measured to fit, to spare the texts a shuffle.
 """
 
 from __future__ import annotations
@@ -24,15 +27,24 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricrank.llm.arrays import binary_rows, list_rows, offsets_of, python_rows, ranges, slices
+from metricrank.llm.arrays import (
+    binary_rows,
+    flat_bytes,
+    list_rows,
+    offsets_of,
+    python_rows,
+    ranges,
+    row_numbers,
+    slices,
+)
 from metricrank.llm.components import LINKS, LINKS_PER_TASK, connected_components
 from metricrank.llm.frames import id_and_text, wrapped
 from metricrank.llm.superminhash import band_keys, shingle_sets, signatures
-from metricrank.operators.skew import lookup
+from metricrank.operators.skew import lookup, salted_join
 from metricrank.runtime import scratch_table
 
 # A document weighs this many shingles more than it has, which bounds the documents in a tile.
-_DOCUMENT_WEIGHT = 200
+_DOCUMENT_WEIGHT = 800
 
 
 @dataclass(frozen=True)
@@ -58,6 +70,11 @@ class Similarity:
         if min(self.shingle_words, self.bands, self.band_rows, self.block_shingles) < 1:
             raise ValueError("shingle, band and block sizes must be positive")
 
+    @property
+    def fraction(self) -> Fraction:
+        """The threshold as a ratio of integers, so that a pair exactly on it is not rounded off."""
+        return Fraction(self.threshold).limit_denominator(10**6)
+
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -76,7 +93,7 @@ def near_duplicate_groups(
     texts = id_and_text(docs, id_col, text_col)
     signed = _sign(texts, similarity)
     components = _components(texts, signed, similarity).withColumnRenamed("node", "doc_id")
-    return lookup(signed, components, ["doc_id"], "left").selectExpr(
+    return salted_join(signed, components, ["doc_id"], "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(root, doc_id) AS component_id", "root IS NULL AS kept"
     )
 
@@ -120,28 +137,35 @@ def _sign(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _components(texts: DataFrame, signed: DataFrame, similarity: Similarity) -> DataFrame:
     """``(node, root)`` for the documents that are linked to one with a smaller id."""
     linkable = signed.where("doc_id IS NOT NULL AND n_shingles > 0")
-    classed = lookup(linkable, _leaders(linkable, "digest"), ["digest"], "left")
-    copies = classed.where("doc_id != leader").selectExpr("doc_id AS node", "leader AS root")
-    entries = classed.where("leader IS NULL OR doc_id = leader").selectExpr(
-        "doc_id",
+    classes = scratch_table(
+        linkable.groupBy("digest").agg(
+            F.min("doc_id").alias("root"),
+            *(F.any_value(name).alias(name) for name in ("n_shingles", "buckets")),
+        )
+    )
+    classed = salted_join(linkable, classes.select("digest", "root"), ["digest"])
+    copies = scratch_table(classed.where("doc_id != root").selectExpr("doc_id AS node", "root"))
+    entries = classes.selectExpr(
+        "root AS doc_id",
         f"least(n_shingles + {_DOCUMENT_WEIGHT}, {similarity.block_shingles}) AS weight",
         "explode(buckets) AS bucket",
     )
-    members = scratch_table(lookup(entries, _leaders(entries, "bucket"), ["bucket"]))
+    members = scratch_table(salted_join(entries, _leaders(entries), ["bucket"]))
     sets = _whole_sets(texts, members.select("doc_id").distinct(), similarity.shingle_words)
 
     def unite(known: DataFrame, groups: DataFrame) -> DataFrame:
-        confirmed = _confirm(_tiles(groups, similarity.block_shingles), sets, similarity.threshold)
+        confirmed = _confirm(_tiles(groups, similarity.block_shingles), sets, similarity.fraction)
         return connected_components(known.union(confirmed), similarity.links_per_task)
 
-    around_leaders = unite(copies, _leader_groups(members))
-    return unite(around_leaders, _open_buckets(members, around_leaders))
+    around_leaders = unite(copies, scratch_table(_leader_groups(members)))
+    still_open = scratch_table(_open_buckets(members, around_leaders))
+    return unite(around_leaders, _without_loners(still_open, sets, similarity))
 
 
-def _leaders(rows: DataFrame, key: str) -> DataFrame:
-    """The smallest id under each key that more than one id has."""
-    bounds = rows.groupBy(key).agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-    return scratch_table(bounds.where("leader < last").drop("last"))
+def _leaders(entries: DataFrame) -> DataFrame:
+    """The smallest id of each bucket that has more than one."""
+    ends = F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")
+    return scratch_table(entries.groupBy("bucket").agg(*ends).where("leader < last").drop("last"))
 
 
 def _whole_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -151,7 +175,8 @@ def _whole_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "shingles": sets})
 
     candidates = lookup(texts, wanted, ["doc_id"], "semi")
-    return scratch_table(candidates.mapInArrow(shingle, "doc_id BIGINT, shingles BINARY"))
+    sets = candidates.mapInArrow(shingle, "doc_id BIGINT, shingles BINARY")
+    return scratch_table(sets.distinct())
 
 
 def _leader_groups(members: DataFrame) -> DataFrame:
@@ -164,9 +189,10 @@ def _leader_groups(members: DataFrame) -> DataFrame:
 def _open_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
     """A group per bucket whose followers span several components. The largest need not probe."""
     followers = members.where("doc_id != leader")
-    placed = lookup(followers, components.withColumnRenamed("node", "doc_id"), ["doc_id"], "left")
-    placed = placed.selectExpr(
-        "bucket AS grp", "doc_id", "weight", "coalesce(root, doc_id) AS component"
+    placed = scratch_table(
+        salted_join(followers, components.toDF("doc_id", "root"), ["doc_id"], "left").selectExpr(
+            "bucket AS grp", "doc_id", "weight", "coalesce(root, doc_id) AS component"
+        )
     )
     parts = placed.groupBy("grp", "component").agg(
         F.expr("sum(weight) AS weight"), F.expr("sum(CAST(xxhash64(doc_id) AS DECIMAL(19))) AS ids")
@@ -178,21 +204,59 @@ def _open_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
     )
     # The same documents often meet in many bands, and need to be compared in one of them only.
     different = buckets.where("n_components > 1").dropDuplicates(["ids", "largest"])
-    return lookup(placed, scratch_table(different.select("grp", "largest")), ["grp"]).selectExpr(
+    different = scratch_table(different.select("grp", "largest"))
+    return salted_join(placed, different, ["grp"]).selectExpr(
         "grp", "doc_id", "weight", "component", "component != largest AS probes"
     )
 
 
+def _without_loners(groups: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Take out the members of crowded buckets that provably link with nobody there.
+
+    A common passage draws many unrelated documents into one bucket, whose tiles would grow with
+    the square of their number. But a document can overlap another only in shingles that someone
+    else in the crowds has too, and counting those takes one aggregation.
+    """
+    weights = groups.where("probes").groupBy("grp").agg(F.sum("weight").alias("weight"))
+    crowded = weights.where(f"weight > {similarity.block_shingles}")
+    if crowded.isEmpty():
+        return groups
+    marked = lookup(groups, scratch_table(crowded.selectExpr("grp", "true crowd")), ["grp"], "left")
+    in_crowds = lookup(sets, marked.where("crowd").select("doc_id").distinct(), ["doc_id"], "semi")
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "shingles"):
+            data, offsets = flat_bytes(batch["shingles"])
+            holders = batch["doc_id"].take(row_numbers(offsets // 8))
+            yield pa.record_batch({"doc_id": holders, "shingle": data.view(np.int64)})
+
+    private = (
+        in_crowds.mapInArrow(explode, "doc_id BIGINT, shingle BIGINT")
+        .groupBy("shingle")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_holders"))
+        .where("n_holders = 1")
+        .selectExpr("doc_id", "-1 AS n_shared", "NULL AS size")
+    )
+    least, scale = similarity.fraction.as_integer_ratio()
+    loners = scratch_table(
+        in_crowds.selectExpr("doc_id", "length(shingles) DIV 8 AS n_shared", "n_shared AS size")
+        .union(private)
+        .groupBy("doc_id")
+        .agg(F.expr(f"sum(n_shared) * {scale} < min(size) * {least} AS loner"))
+    )
+    judged = salted_join(marked, loners, ["doc_id"], "left")
+    return scratch_table(judged.where("(crowd AND loner) IS NOT TRUE").select(*groups.columns))
+
+
 def _tiles(groups: DataFrame, block_shingles: int) -> DataFrame:
     """Cut groups into blocks, and pair every block of probing members with every other block."""
-    groups = scratch_table(groups)
     blocks = groups.groupBy("grp").agg(
         F.expr(f"ceil(sum(IF(probes, weight, 0)) / {block_shingles}) AS n_probing"),
         F.expr(f"ceil(sum(IF(probes, 0, weight)) / {block_shingles}) AS n_passive"),
     )
     draw = "pmod(xxhash64(doc_id), IF(probes, n_probing, n_passive))"
     return (
-        lookup(groups, blocks, ["grp"])
+        salted_join(groups, scratch_table(blocks.where("n_probing > 0")), ["grp"])
         .selectExpr(
             "*",
             f"IF(probes, 0, n_probing) + {draw} AS block",
@@ -208,15 +272,14 @@ def _tiles(groups: DataFrame, block_shingles: int) -> DataFrame:
     )
 
 
-def _confirm(tiles: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+def _confirm(tiles: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
     """The stored links between components that comparing whole sets in each tile confirms."""
-    exact = Fraction(threshold).limit_denominator(10**6)
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links = []
         for _, rows in groupby(python_rows(batches, "shingles"), key=lambda row: row[0]):
             _, components, probes, shingles = zip(*rows)
-            links.extend(_spanning_links(np.array(components), np.array(probes), shingles, exact))
+            links += _spanning_links(np.array(components), np.array(probes), shingles, threshold)
         node, root = np.array(links, np.int64).reshape(-1, 2).T
         yield pa.record_batch({"node": node, "root": root})
 

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from metricrank.llm import near_duplicates
 from metricrank.llm.components import LINKS, connected_components
 from metricrank.llm.exact_duplicates import drop_exact_duplicates, exact_duplicate_groups
 from metricrank.llm.frames import ascii_lower
@@ -91,6 +92,21 @@ def test_small_tiles_and_salted_joins_lose_no_link(cramped):
     assert sorted_rows(found) == plain_groups(texts, 2)
 
 
+def test_a_crowd_that_only_shares_a_passage_is_not_compared_tile_by_tile(spark, monkeypatch):
+    n_members, tiles = [], near_duplicates._tiles
+
+    def counting(groups, block_shingles):
+        n_members.append(groups.count())
+        return tiles(groups, block_shingles)
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counting)
+    texts = [f"{prose(0, 70)} {prose(n, 24)}" for n in range(1, 300)]
+    texts.append(f"{texts[-1]} more")
+    found = near_duplicate_groups(docs_table(spark, texts), Similarity(block_shingles=3000))
+    assert sorted_rows(found) == plain_groups(texts, 5)
+    assert n_members[0] > 300 > 100 > n_members[1]
+
+
 def test_rows_that_share_an_id_are_one_document_and_rows_without_stand_alone(spark):
     rows = [(1, "a b"), (5, "a b"), (5, "c d"), (7, "c d"), (8, "e"), (8, "e"), (None, "a b")]
     found = near_duplicate_groups(docs_table(spark, rows)).drop("n_shingles")
