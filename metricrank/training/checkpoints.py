@@ -7,7 +7,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from metricrank.operators.skew import row_bytes
-from metricrank.runtime import broadcast_bytes
+from metricrank.runtime import RollingCut, broadcast_bytes
 from metricrank.settings import Settings
 from metricrank.sources.versions import Buckets, VersionedFolder
 
@@ -15,7 +15,7 @@ from metricrank.sources.versions import Buckets, VersionedFolder
 def is_large(spark: SparkSession, n_ids: int, rank: int) -> bool:
     """Whether a state has too many users and items to broadcast.
 
-    Such a state is saved after every step, in buckets by id, so that no step has to shuffle it.
+    Such a state is stored in buckets by id, so that no step has to shuffle it.
     """
     return n_ids * row_bytes(rank + 1) > broadcast_bytes(spark)
 
@@ -46,6 +46,8 @@ class Checkpoints:
 
     def __init__(self, spark: SparkSession, run_folder: str):
         self._folder = VersionedFolder(spark, f"{run_folder}/checkpoints")
+        self._held_in_buckets = VersionedFolder(spark, f"{run_folder}/between_checkpoints")
+        self._held = RollingCut()
 
     def save(self, checkpoint: Checkpoint, in_buckets: bool = False) -> DataFrame:
         """Store the state together with the progress, and return the stored state."""
@@ -55,7 +57,16 @@ class Checkpoints:
             "source": checkpoint.source,
         }
         buckets = STATE_BUCKETS if in_buckets else None
-        return self._folder.publish(checkpoint.state, facts, buckets=buckets)
+        stored = self._folder.publish(checkpoint.state, facts, buckets=buckets)
+        self._held_in_buckets.discard_own()
+        self._held.discard()
+        return stored
+
+    def hold(self, state: DataFrame, in_buckets: bool = False) -> DataFrame:
+        """Store a state between two checkpoints, until the next one is stored."""
+        if in_buckets:
+            return self._held_in_buckets.publish(state, buckets=STATE_BUCKETS)
+        return self._held.cut(state)
 
     def latest(self) -> Checkpoint:
         """The newest complete checkpoint. A half-written one is ignored."""

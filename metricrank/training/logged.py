@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metricrank.factors import Factors
 from metricrank.operators.skew import salted_join
-from metricrank.runtime import RollingCut
 from metricrank.settings import Settings
 from metricrank.sources.versions import Version, VersionedFolder
 from metricrank.training.checkpoints import Checkpoint, Checkpoints, is_large
@@ -51,15 +50,13 @@ def _advance(start: Checkpoint, checkpoints: Checkpoints, stop_after: int | None
     sizes = state.selectExpr("count_if(side = 'user')", "count_if(side = 'item')")
     n_users, n_items = sizes.first()
     large = is_large(state.sparkSession, n_users + n_items, settings.rank)
-    between_checkpoints = RollingCut()
     for step in range(start.n_steps, len(batch_numbers)):
         own = f"batch_no = {batch_numbers[step]}"
         factors = Factors.from_stacked(state, settings.rank, n_users, n_items)
         terms = logged_terms(samples.where(own), candidates.where(own), factors, n_items, settings)
         state = apply_terms(state, terms, settings, is_small=not large)
-        if large or step % settings.checkpoint_interval == 0:
+        if step % settings.checkpoint_interval == 0:
             state = checkpoints.save(Checkpoint(state, step + 1, settings, start.source), large)
-            between_checkpoints.discard()
         else:
-            state = between_checkpoints.cut(state)
+            state = checkpoints.hold(state, large)
     return Factors.from_stacked(state, settings.rank, n_users, n_items)

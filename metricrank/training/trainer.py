@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metricrank.factors import Factors
 from metricrank.operators.embeddings import init_embeddings
-from metricrank.runtime import RollingCut
 from metricrank.settings import Settings
 from metricrank.training.checkpoints import Checkpoint, Checkpoints, is_large
 from metricrank.training.data import DrawnBatches, TrainingSet
@@ -45,7 +44,6 @@ class Run:
         self._n_items = (data.item_ids() if fixed_items is None else fixed_items).count()
         self._is_large = is_large(spark, data.strata.n_users + self._n_items, settings.rank)
         self._batches = DrawnBatches(data, settings, f"{folder}/batches")
-        self._between_checkpoints = RollingCut()
         self._candidates: Candidates | None = None
 
     def start(self, state: DataFrame, stop_after: int | None = None) -> Factors:
@@ -65,10 +63,10 @@ class Run:
                 self._on_epoch(epoch, self._factors(state))
             state = self._step(state, step)
             ends_epoch = batch == settings.batches_per_epoch - 1
-            if ends_epoch or batch % settings.checkpoint_interval == 0 or self._is_large:
+            if ends_epoch or batch % settings.checkpoint_interval == 0:
                 state = self._save(state, step + 1)
             else:
-                state = self._between_checkpoints.cut(state)
+                state = self._checkpoints.hold(state, in_buckets=self._is_large)
         self._batches.discard()
         if self._candidates:
             self._candidates.release()
@@ -92,9 +90,7 @@ class Run:
 
     def _save(self, state: DataFrame, n_steps: int) -> DataFrame:
         checkpoint = Checkpoint(state, n_steps, self._settings, self._data.path)
-        stored = self._checkpoints.save(checkpoint, in_buckets=self._is_large)
-        self._between_checkpoints.discard()
-        return stored
+        return self._checkpoints.save(checkpoint, in_buckets=self._is_large)
 
 
 def fit(

@@ -7,6 +7,7 @@ import pytest
 from metricrank.evaluation import metrics
 from metricrank.evaluation.ranks import heldout_ranks
 from metricrank.functions.sums import stable_sum
+from metricrank.operators.interactions import pair_counts
 from metricrank.operators.splits import tally_pairs
 from tests.helpers import factors_of, pairs_table, sorted_rows
 
@@ -31,7 +32,8 @@ def test_ties_count_against_a_held_out_item(spark):
 
 def test_score_is_a_mean_over_users_and_loss_a_mean_over_rows(spark):
     model = factors_of(spark, USERS, ITEMS)
-    progress = metrics.measure_progress(pairs_table(spark, TRAIN), entries_of(spark), model)
+    counts = pair_counts(pairs_table(spark, TRAIN))
+    progress = metrics.measure_progress(counts, entries_of(spark), model)
     assert (progress.n_rows, progress.n_users) == (6, 2)
     assert progress.valid_score == pytest.approx(0.626976585, abs=1e-9)
     assert progress.train_loss == pytest.approx(0.435361518, abs=1e-9)
