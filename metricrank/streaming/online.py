@@ -13,12 +13,12 @@ from metricrank.functions.dates import utc_day
 from metricrank.operators.embeddings import init_embeddings
 from metricrank.operators.interactions import by_side, count_rows, interactions
 from metricrank.operators.sampling import pack_samples
-from metricrank.runtime import RollingCut, small_table
+from metricrank.runtime import RollingCut, parallelism, small_table
 from metricrank.settings import Settings
 from metricrank.sources.merged import MergedTable
 from metricrank.sources.versions import VersionedFolder
 from metricrank.streaming.jobs import StreamJob, is_merged
-from metricrank.training.checkpoints import is_large
+from metricrank.training.checkpoints import STATE_BUCKETS, is_large
 from metricrank.training.step import Candidates, apply_terms, drawn_terms
 
 _BEFORE_ANY_DAY = -(2**31) + 1
@@ -101,7 +101,11 @@ class OnlineTraining(StreamJob):
         for n_done, day in enumerate(days, start=1):
             n_ids.update({side: n_new.get((day, side), 0) for side in ("user", "item")})
             large = is_large(self.spark, n_ids.total(), settings.rank)
-            state = state.unionByName(newcomers.where(f"day = {day}").drop("day"))
+            joining = newcomers.where(f"day = {day}").drop("day")
+            if large:
+                # Dealt like the buckets of the state, which the union then keeps.
+                joining = joining.repartition(parallelism(self.spark), STATE_BUCKETS.key)
+            state = state.unionByName(joining)
             factors = Factors.from_stacked(state, settings.rank, n_ids["user"], n_ids["item"])
             candidates = Candidates(factors)
             own = samples.where(f"step = {day}")
@@ -139,4 +143,5 @@ class OnlineTraining(StreamJob):
         )
         with self._model.replace({"last_day": day, "n_ids": dict(n_ids)}) as version:
             version.write("counts", counts)
-            return version.write("state", state)
+            large = is_large(self.spark, n_ids.total(), self._settings.rank)
+            return version.write("state", state, buckets=STATE_BUCKETS if large else None)
