@@ -25,7 +25,7 @@ from metricrank.functions.bits import scramble
 from metricrank.llm.arrays import find, offsets_of, row_numbers, slices, starts_run
 from metricrank.llm.frames import id_and_text
 from metricrank.llm.varints import pack, pack_sorted, unpack, unpack_sorted
-from metricrank.llm.words import NON_ALPHANUMERIC, extend_grams, split_words
+from metricrank.llm.words import NON_ALPHANUMERIC, extend_grams, hashed_words, split_words
 from metricrank.runtime import scratch_table
 
 BLOCK_WORDS = 1_000_000
@@ -156,12 +156,7 @@ def _ngram_keys(texts: pa.Table, layout: NgramLayout) -> tuple[np.ndarray, list[
 
     The key is -1 where the text has too few words before that one.
     """
-    hashes, counts = [], []
-    for batch in slices(texts.to_batches()):
-        words = split_words(batch["text"], NON_ALPHANUMERIC)
-        hashes.append(words.hashes())
-        counts.append(words.counts)
-    word, offsets = np.concatenate(hashes), offsets_of(np.concatenate(counts))
+    word, offsets = hashed_words(texts["text"])
     place = _places(offsets)
     grams, keys = scramble(word), []
     for n_before in range(layout.order):

@@ -5,10 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from metricrank.llm.arrays import offsets_of, ranges, row_numbers, starts_run
-from metricrank.llm.words import NON_ALPHANUMERIC, Words, split_words
+from metricrank.llm.words import hashed_words
 
 TERM_SLOTS = 2**18
 # The customary saturation of term frequency and strength of length normalisation.
@@ -34,31 +35,32 @@ def slot_of(hashes: np.ndarray) -> np.ndarray:
     return (hashes % np.uint64(TERM_SLOTS)).view(np.int64)
 
 
-def term_frequencies(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def term_frequencies(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """The terms' hashes, and the text, term and frequency of every posting, ordered by text."""
-    hashes, _, numbers = words.vocabulary()
-    pairs = np.sort(row_numbers(words.offsets) << 32 | numbers)
+    pairs, hashes = pd.factorize(words)
+    pairs |= row_numbers(offsets) << 32
+    pairs.sort()
     firsts = np.flatnonzero(starts_run(pairs))
-    frequency, pairs = np.diff(firsts, append=len(pairs)), pairs[firsts]
-    return hashes, pairs >> 32, pairs & 0xFFFFFFFF, frequency
+    frequency, pairs = np.diff(firsts, append=len(pairs)).astype(np.int32), pairs[firsts]
+    return hashes, (pairs >> 32).astype(np.int32), pairs.astype(np.int32), frequency
 
 
 class Bm25Index:
     """The postings of some texts, which can be asked for the neighbours of any one of them."""
 
     def __init__(self, texts: pa.Array, statistics: TermStatistics):
-        words = split_words(texts, NON_ALPHANUMERIC)
-        hashes, text, term, frequency = term_frequencies(words)
+        words, offsets = hashed_words(texts)
+        hashes, text, term, frequency = term_frequencies(words, offsets)
         # A term of a single text leads to no neighbour.
         shared = np.bincount(term)[term] > 1
         text, term, frequency = text[shared], term[shared], frequency[shared]
-        relative_length = words.counts * (statistics.n_docs / max(statistics.n_words, 1))
+        relative_length = np.diff(offsets) * (statistics.n_docs / max(statistics.n_words, 1))
         damping = _K1 * (1 - _B + _B * relative_length)
         weight = statistics.idf(hashes)[term] * frequency * (_K1 + 1) / (frequency + damping[text])
         self._n_texts = len(texts)
         self._terms, self._term_weights = term, weight
         self._text_offsets = offsets_of(np.bincount(text, minlength=len(texts)))
-        by_term = np.sort(term << 32 | np.arange(len(term))) & 0xFFFFFFFF
+        by_term = np.sort(term.astype(np.int64) << 32 | np.arange(len(term))) & 0xFFFFFFFF
         self._postings, self._posting_weights = text[by_term], weight[by_term]
         self._term_offsets = offsets_of(np.bincount(term, minlength=len(hashes)))
 

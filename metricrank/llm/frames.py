@@ -1,4 +1,4 @@
-"""Column expressions that the corpus operators share."""
+"""Inputs and column expressions that the corpus operators share."""
 
 from __future__ import annotations
 
@@ -8,6 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _FRACTION_BITS = 52
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * 2**20
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """The same rows, after telling their session to hand Python a few megabytes at a time.
+
+    Spark's default suits narrow rows. With whole documents it costs an executor some hundred
+    megabytes outside the heap for every task. A size that the session has set itself is kept.
+    """
+    if docs.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    return docs
 
 
 def text_or_empty(text_col: str) -> Column:
@@ -17,7 +29,7 @@ def text_or_empty(text_col: str) -> Column:
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``(doc_id, text)`` and nothing else, so that no other column can clash with a working one."""
-    return docs.select(
+    return in_small_batches(docs).select(
         F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text")
     )
 

@@ -82,7 +82,8 @@ def pack_by_retrieval(
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            routes = _routes(split_words(batch["text"], NON_ALPHANUMERIC))
+            words = split_words(batch["text"], NON_ALPHANUMERIC)
+            routes = _routes(words, words.hashes())
             within = batch["draw"].to_numpy() * (offsets[routes + 1] - offsets[routes])
             shard = (offsets[routes] + within.astype(np.int64)) // packing.shard_bytes
             yield batch.add_column(0, "shard", pa.array(shard, pa.int32()))
@@ -153,10 +154,10 @@ def fill_windows(
                     room, seed, scores = packing.window, text if start < end else None, None
 
 
-def _routes(words: Words) -> np.ndarray:
+def _routes(words: Words, hashes: np.ndarray) -> np.ndarray:
     telling = np.flatnonzero(words.ends - words.starts >= _ROUTING_WORD_BYTES)
     lowest = np.full(len(words.counts), np.iinfo(np.uint64).max)
-    np.minimum.at(lowest, row_numbers(words.offsets)[telling], words.hashes()[telling])
+    np.minimum.at(lowest, row_numbers(words.offsets)[telling], hashes[telling])
     return slot_of(lowest)
 
 
@@ -168,9 +169,10 @@ def _measure_corpus(texts: DataFrame) -> tuple[TermStatistics, np.ndarray]:
         holders, n_docs, n_words, n_bytes = totals = np.zeros((len(names), TERM_SLOTS), np.int64)
         for batch in slices(batches):
             words = split_words(batch["text"], NON_ALPHANUMERIC)
-            hashes, _, term, _ = term_frequencies(words)
-            routes = _routes(words)
-            np.add.at(holders, slot_of(hashes), np.bincount(term))
+            hashes = words.hashes()
+            terms, _, term, _ = term_frequencies(hashes, words.offsets)
+            routes = _routes(words, hashes)
+            np.add.at(holders, slot_of(terms), np.bincount(term))
             np.add.at(n_docs, routes, 1)
             np.add.at(n_words, routes, words.counts)
             sizes = np.diff(words.text_starts, append=len(words.raw))
@@ -212,10 +214,10 @@ def _pack_part(
 ) -> pa.RecordBatch:
     doc_ids, copies, raw_texts = zip(*part)
     texts, copy = pa.array(raw_texts, pa.large_binary()), np.array(copies)
+    index = Bm25Index(texts, statistics)
     ids, offsets = encoder.encode(texts)
     ids, n_tokens = np.insert(ids, offsets[1:], packing.end_id), np.diff(offsets) + 1
-    pieces = fill_windows(Bm25Index(texts, statistics), n_tokens, copy, packing)
-    text, start, length = np.array(list(pieces)).T
+    text, start, length = np.array(list(fill_windows(index, n_tokens, copy, packing))).T
     sources, places = offsets_of(n_tokens)[text] + start, offsets_of(length)
     packed = np.concatenate([ids[first : first + n] for first, n in zip(sources, length)])
     return pa.record_batch(

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricrank.llm.arrays import find, list_rows, offsets_of, row_numbers, slices, starts_run
-from metricrank.llm.frames import id_and_text, open_unit, text_or_empty
+from metricrank.llm.frames import id_and_text, in_small_batches, open_unit, text_or_empty
 from metricrank.llm.noisy_or import Bags, fit_noisy_or, hazard, probability
 from metricrank.llm.words import NON_ALPHANUMERIC, split_words
 from metricrank.runtime import scratch_table
@@ -163,7 +163,7 @@ def drop_toxic(
         parts = slices([pa.record_batch({"text": texts})])
         return pa.concat_arrays([model.score(part["text"])["score"] for part in parts])
 
-    return docs.where(score(text_or_empty(text_col)) < threshold)
+    return in_small_batches(docs).where(score(text_or_empty(text_col)) < threshold)
 
 
 def _select_features(examples: DataFrame, max_features: int) -> np.ndarray:

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from metricrank.functions.bits import GOLDEN, scramble
-from metricrank.llm.arrays import flat_bytes, offsets_of, ranges
+from metricrank.llm.arrays import flat_bytes, offsets_of, ranges, slices
 
 # Two sets of separators: ASCII white space, and all of ASCII but letters and digits.
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -89,6 +89,16 @@ def split_words(
     return Words(raw, data, text_offsets[:-1], starts, ends, np.searchsorted(starts, text_offsets))
 
 
+def hashed_words(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of many texts' alphanumeric words, and their offsets, found slice by slice."""
+    hashes, counts = [], []
+    for batch in slices(pa.table({"text": texts}).to_batches()):
+        words = split_words(batch["text"], NON_ALPHANUMERIC)
+        hashes.append(words.hashes())
+        counts.append(words.counts)
+    return np.concatenate(hashes), offsets_of(np.concatenate(counts))
+
+
 def extend_grams(grams: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The hashes of word sequences after one more word is appended to each."""
     return scramble(grams * GOLDEN + words)
