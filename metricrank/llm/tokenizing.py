@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from itertools import chain
 
 import numpy as np
@@ -12,6 +13,7 @@ from metricrank.llm.arrays import find, offsets_of, ranges, slices
 from metricrank.llm.words import WHITE_SPACE, Words, split_words
 
 _PROBE = " Tokens,  don't\tspan\n\n(any) 12\vspaces.\r\nÉté \f x "
+_BARE_PROBE = "tokens , don't span (any) 12 spaces . Été x"
 _MARK = "\N{BROKEN BAR}"
 _WORDS_PER_CALL = 128
 _CACHED_WORDS = 1_500_000
@@ -22,16 +24,20 @@ class TextEncoder:
 
     Many tokenizers drop white space and encode the words between it independently. If a probe text
     shows that, every distinct word is encoded once and remembered, which is many times faster.
+    If it also shows that a word's capital and its closing stop or comma make no difference to the
+    rest of it, "Word," is remembered as "word" and ",", which leaves a third fewer to encode.
     """
 
     def __init__(self, tokenizer_json: str):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        separately = chain.from_iterable(self._ids(word) for word in _PROBE.split())
         self._mark = self._ids(_MARK)
-        self._by_word = self._ids(_PROBE) == list(separately) and bool(self._mark)
         self._forget()
+        expected = self._ids(_PROBE)
+        separately = chain.from_iterable(self._ids(word) for word in _PROBE.split())
+        self._by_word = expected == list(separately) and bool(self._mark)
+        self._by_bare_word = expected == self._ids(_BARE_PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The unsigned 32-bit ids of all texts, and the offsets of each text's ids."""
@@ -56,6 +62,7 @@ class TextEncoder:
         if len(self._hashes) > _CACHED_WORDS:
             self._forget()
         words = split_words(texts, WHITE_SPACE, fold_case=False)
+        words = _bare(words) if self._by_bare_word else words
         hashes, examples, numbers = words.vocabulary()
         order = np.argsort(hashes)
         entries = np.empty_like(order)
@@ -75,9 +82,10 @@ class TextEncoder:
         self._cached_ids = np.zeros(0, np.uint32)
 
     def _remember(self, words: Words, hashes: np.ndarray, examples: np.ndarray) -> np.ndarray:
-        starts = words.starts[examples]
-        spaced = words.data[ranges(starts, words.ends[examples] - starts + 1)].tobytes()
-        ids, lengths = self._encode_words(spaced.decode(errors="replace").split(" ")[:-1])
+        sizes = words.ends[examples] - words.starts[examples] + 1
+        spaced = words.data[ranges(words.starts[examples], sizes)]
+        spaced[np.cumsum(sizes) - 1] = ord(" ")
+        ids, lengths = self._encode_words(spaced.tobytes().decode(errors="replace").split(" ")[:-1])
         entries = len(self._hashes) + np.arange(len(hashes))
         places = np.searchsorted(self._hashes, hashes)
         self._hashes = np.insert(self._hashes, places, hashes)
@@ -95,3 +103,25 @@ class TextEncoder:
             return self._encode_each(words)
         lengths = np.diff(ends, prepend=0) - len(self._mark)
         return ids[ranges(ends - len(self._mark) - lengths, lengths)], lengths
+
+
+def _bare(words: Words) -> Words:
+    """Lower an opening capital, and split off a closing stop or comma, next to a letter a to z."""
+
+    def within(positions: np.ndarray, first: str, last: str) -> np.ndarray:
+        return words.data[positions] - ord(first) <= ord(last) - ord(first)
+
+    capitals = words.starts[within(words.starts, "A", "Z")]
+    data = words.data.copy()
+    data[capitals[within(capitals + 1, "a", "z")]] += ord("a") - ord("A")
+    last = data[words.ends - 1]
+    closed = np.flatnonzero((last == ord(".")) | (last == ord(",")))
+    closed = closed[within(words.ends[closed] - 2, "a", "z")]
+    cuts = words.ends[closed] - 1
+    return replace(
+        words,
+        data=data,
+        starts=np.insert(words.starts, closed + 1, cuts),
+        ends=np.insert(words.ends, closed, cuts),
+        offsets=words.offsets + np.searchsorted(closed, words.offsets),
+    )
