@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricrank.llm.arrays import python_rows
-from metricrank.llm.frames import text_or_empty, wrapped
+from metricrank.llm.frames import in_small_batches, text_or_empty, wrapped
 from metricrank.llm.radix_trie import RadixTrie
-from metricrank.operators.skew import lookup, repeat_rows
+from metricrank.operators.skew import repeat_rows, salted_join
 from metricrank.runtime import scratch_table
 
 Normalizer = Callable[[Column], Column]
@@ -54,7 +54,7 @@ def exact_duplicate_groups(
     owners = _owners(docs, doc_id, content, keep, trie_bytes)
     distinct = docs.groupBy(doc_id.alias("doc_id"), _digest(content).alias("key")).count()
     rows = repeat_rows(scratch_table(distinct), "count")
-    return lookup(rows, owners, ["key"]).selectExpr(
+    return salted_join(rows, owners, ["key"]).selectExpr(
         "doc_id",
         "keep_id",
         "group_size",
@@ -78,11 +78,14 @@ def drop_exact_duplicates(
     """
     content = _content(text_col, normalize)
     doc_id = F.col(id_col).cast("long")
-    copied = _owners(docs, doc_id, content, keep, trie_bytes).where("group_size > 1")
-    rows = lookup(wrapped(docs, doc_id=doc_id, key=_digest(content)), copied, ["key"], "left")
-    unique = rows.where("group_size IS NULL")
-    owning = rows.where("group_size > 1 AND doc_id <=> keep_id").dropDuplicates(["key"])
-    return unique.unionByName(owning).select("row.*")
+    owners = _owners(docs, doc_id, content, keep, trie_bytes)
+    rows = wrapped(docs, owner=F.struct(_digest(content).alias("key"), doc_id.alias("keep_id")))
+    # Keyed by text and id together, copies spread over all tasks. One shuffle serves both steps.
+    return (
+        rows.dropDuplicates(["owner"])
+        .join(owners.selectExpr("struct(key, keep_id) AS owner").hint("merge"), "owner")
+        .select("row.*")
+    )
 
 
 def _content(text_col: str, normalize: Normalizer | None) -> Column:
@@ -127,7 +130,8 @@ def _owners(
     hash_and_length = "unhex(format_string('%016x%08x', xxhash64(content), length(content)))"
     prefix = F.substring("key", 1, _PREFIX_BYTES)
     return scratch_table(
-        docs.select(content.alias("content"), doc_id.alias("doc_id"))
+        in_small_batches(docs)
+        .select(content.alias("content"), doc_id.alias("doc_id"))
         .selectExpr(f"concat({hash_and_length}, content) AS key", "doc_id")
         .mapInArrow(lambda batches: _to_batches(combine(batches)), _ENTRIES)
         .repartition(prefix)
