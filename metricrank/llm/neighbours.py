@@ -2,9 +2,9 @@
 
 Unit vectors are projected onto random lines, and each projection is kept as a sorted array. A
 vector *collides* with a query on a line if it lies in a window centred on the query. The windows
-widen step by step, which stands in for hashing again with larger buckets, and only their new parts
-are read. A vector that has collided on enough lines is verified exactly. The search ends when the
-k-th verified vector lies within the radius that the windows cover.
+widen step by step, which stands in for hashing again with larger buckets. A vector that has
+collided on enough lines is verified exactly. The search ends when the k-th verified vector lies
+within the radius that the windows cover.
 
 Every vector is indexed, in shards of bounded size. Queries visit all shards in bounded blocks.
 """
@@ -26,7 +26,12 @@ from metricrank.runtime import scratch_table
 
 # Half a window, in units of the search radius. This width tells near from far most sharply.
 _HALF_WINDOW = 1.15
-_FIRST_RADIUS, _GROWTH, _DIAMETER = 1 / 16, math.sqrt(2), 2.0
+# The steps shorten towards 1.4, the distance of unrelated vectors, where overshooting costs most.
+_RADII = (0.125, 0.25, 0.5, 0.75, 1.0, 1.2, 1.4)
+_DIAMETER = 2.0
+_PAGES = 255
+# Counting one entry of a sorted array costs as much as testing this many pages against windows.
+_TESTS_PER_COUNT = 20
 
 
 @dataclass(frozen=True)
@@ -122,52 +127,78 @@ def nearest_neighbours(
 
 
 class CollisionIndex:
-    """The sorted projections of one shard's vectors."""
+    """The sorted projections of one shard's vectors.
+
+    Each sorted array is cut into equal pages, and windows are rounded outwards to whole pages.
+    """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, search: CollisionSearch):
         self._ids, self._vectors, self._norms = ids, vectors, _norms(vectors)
         self._min_collisions = search.min_collisions
         shape = search.projections, vectors.shape[1]
         self._lines = np.random.default_rng(search.seed).standard_normal(shape)
+        projected = self._lines @ (vectors / self._norms[:, None]).T
+        order = np.argsort(projected, axis=1)
+        self._sorted = order.astype(np.min_scalar_type(len(ids))).ravel()
+        self._page_size = math.ceil(len(ids) / _PAGES)
+        self._pages = np.empty(order.shape, np.uint8)
+        np.put_along_axis(self._pages, order, np.arange(len(ids))[None] // self._page_size, axis=1)
         # Shifting each line into a lane of its own lets one binary search serve all of them.
         lane_width = 2 * (_norms(self._lines).max() + _HALF_WINDOW * _DIAMETER)
         self._lanes = lane_width * np.arange(search.projections)
-        projected = self._lines @ (vectors / self._norms[:, None]).T
-        order = np.argsort(projected, axis=1)
-        self._values = (np.take_along_axis(projected, order, 1) + self._lanes[:, None]).ravel()
-        self._members = order.astype(np.min_scalar_type(len(ids))).ravel()
+        lowest = np.take_along_axis(projected, order[:, :: self._page_size], axis=1)
+        self._page_values = lowest + self._lanes[:, None]
         self.n_verified = 0
 
     def nearest(self, query: np.ndarray, k: int, skip: int | None) -> tuple[np.ndarray, np.ndarray]:
         """The ids and cosines of the ``k`` nearest vectors found, without the id ``skip``."""
         norm = _norms(query[None])[0]
         centres = self._lines @ (query / norm) + self._lanes
-        lows = highs = np.searchsorted(self._values, centres)
+        windows = self._windows(centres, 0)[[0, 0]]
         collisions, unverified = np.zeros(len(self._ids), np.int64), self._ids != skip
-        ids, cosines = self._ids[:0], np.zeros(0)
-        radius = _FIRST_RADIUS
-        while True:
+        ids, cosines, kth_distance = self._ids[:0], np.zeros(0), _DIAMETER
+        for step in (*_RADII, _DIAMETER):
+            radius = min(step, kth_distance)
             if radius < _DIAMETER:
-                wider_lows = np.searchsorted(self._values, centres - _HALF_WINDOW * radius)
-                wider_highs = np.searchsorted(self._values, centres + _HALF_WINDOW * radius)
-                collisions += self._count(wider_lows, lows) + self._count(highs, wider_highs)
-                lows, highs = wider_lows, wider_highs
+                wider = self._windows(centres, radius)
+                collisions, windows = self._widen(collisions, windows, wider), wider
             else:
                 collisions[:] = self._min_collisions
             fresh = np.flatnonzero(unverified & (collisions >= self._min_collisions))
             unverified[fresh] = False
             self.n_verified += len(fresh)
-            # Summed row by row, as a matrix product may round equal rows differently.
-            exact = (self._vectors[fresh] * query).sum(axis=1) / (self._norms[fresh] * norm)
+            # Summed row by row, as a matrix product may give equal rows different last bits.
+            exact = np.einsum("ij,j->i", self._vectors[fresh], query) / (self._norms[fresh] * norm)
             ids, cosines = _best(np.append(ids, self._ids[fresh]), np.append(cosines, exact), k)
-            kth_distance = math.sqrt(max(2 - 2 * cosines[-1], 0)) if len(ids) == k else _DIAMETER
-            if min(kth_distance, _DIAMETER) <= radius:
-                return ids, cosines
-            radius = min(radius * _GROWTH, kth_distance)
-
-    def _count(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        parts = [self._members[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
-        return np.bincount(np.concatenate(parts), minlength=len(self._ids))
+            if len(ids) == k:
+                kth_distance = math.sqrt(max(2 - 2 * cosines[-1], 0))
+            if kth_distance <= radius:
+                break
+        return ids, cosines
+
+    def _windows(self, centres: np.ndarray, radius: float) -> np.ndarray:
+        """For every line the first page of its window, and in a second row the page after it."""
+        values, reach = self._page_values.ravel(), _HALF_WINDOW * radius
+        origins = np.arange(len(centres)) * self._page_values.shape[1]
+        firsts = np.maximum(np.searchsorted(values, centres - reach) - 1, origins)
+        return np.array([firsts, np.searchsorted(values, centres + reach, "right")]) - origins
+
+    def _widen(self, collisions: np.ndarray, old: np.ndarray, new: np.ndarray) -> np.ndarray:
+        """The collision counts once the windows have grown.
+
+        Only the new parts are read, unless it is cheaper to test every vector's pages afresh.
+        """
+        n_lines, n_vectors = self._pages.shape
+        bounds = np.minimum(np.array([new[0], old[1], old[0], new[1]]) * self._page_size, n_vectors)
+        starts, ends = (bounds + np.arange(n_lines) * n_vectors).reshape(2, -1)
+        if (ends - starts).sum() * _TESTS_PER_COUNT < self._pages.size:
+            parts = [self._sorted[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+            return collisions + np.bincount(np.concatenate(parts), minlength=n_vectors)
+        firsts, afters = new.astype(np.uint8)[:, :, None]
+        # Unsigned, so a page below its window wraps around to one far above it.
+        inside = self._pages - firsts
+        np.less(inside, afters - firsts, out=inside.view(bool))
+        return inside.sum(axis=0, dtype=np.min_scalar_type(n_lines))
 
 
 def _best(ids: np.ndarray, cosines: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

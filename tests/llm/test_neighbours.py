@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from metricrank.llm import neighbours
 from metricrank.llm.neighbours import CollisionIndex, CollisionSearch, nearest_neighbours
 from metricrank.runtime import small_table
 from tests.helpers import sorted_rows
@@ -43,6 +44,17 @@ def test_few_vectors_are_verified_when_neighbours_stand_out():
     assert index.n_verified < 50 * 50
 
 
+@pytest.mark.parametrize("n_vectors", [1, 7, 255, 256, 1000])
+def test_reading_the_new_parts_counts_what_testing_all_pages_does(n_vectors, monkeypatch):
+    vectors, outcomes = np.random.default_rng(3).normal(size=(n_vectors, 8)), []
+    for cost in (0, 10**9):
+        monkeypatch.setattr(neighbours, "_TESTS_PER_COUNT", cost)
+        index = CollisionIndex(np.arange(n_vectors), vectors, CollisionSearch())
+        lists = [index.nearest(query, 5, None)[0].tolist() for query in vectors[:20]]
+        outcomes.append((lists, index.n_verified))
+    assert outcomes[0] == outcomes[1]
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(1, [1, 0]), (3, [1e300, 0]), (2, [1e-300, 0]), (2, [0, 1])] + [(4, [-2, 0])] * 2
     broken = [None, [], [0, 0], [1, None], [1, float("nan")], [float("inf"), 1], [1, 0, 0]]
