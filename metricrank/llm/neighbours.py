@@ -27,7 +27,7 @@ from metricrank.runtime import scratch_table
 # Half a window, in units of the search radius. This width tells near from far most sharply.
 _HALF_WINDOW = 1.15
 # The steps shorten towards 1.4, the distance of unrelated vectors, where overshooting costs most.
-_RADII = (0.125, 0.25, 0.5, 0.75, 1.0, 1.2, 1.4)
+_RADII = (0.25, 0.625, 1.0, 1.2, 1.4)
 _DIAMETER = 2.0
 _PAGES = 255
 # Counting one entry of a sorted array costs as much as testing this many pages against windows.
@@ -202,6 +202,11 @@ class CollisionIndex:
 
 
 def _best(ids: np.ndarray, cosines: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` best distinct ids. Only the top scores are sorted, unless ids repeat among them."""
+    if len(ids) > k:
+        top = np.flatnonzero(cosines >= np.partition(cosines, -k)[-k])
+        if len(set(ids[top].tolist())) >= k:
+            ids, cosines = ids[top], cosines[top]
     order = np.lexsort((ids, -cosines))
     _, firsts = np.unique(ids[order], return_index=True)
     best = order[np.sort(firsts)[:k]]
