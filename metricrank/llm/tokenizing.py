@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import re
+import string
+from collections.abc import Iterable, Iterator
 from dataclasses import replace
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from metricrank.llm.arrays import find, offsets_of, ranges, slices
 from metricrank.llm.words import WHITE_SPACE, Words, split_words
@@ -17,6 +21,9 @@ _BARE_PROBE = "tokens , don't span (any) 12 spaces . Été x"
 _MARK = "\N{BROKEN BAR}"
 _WORDS_PER_CALL = 128
 _CACHED_WORDS = 1_500_000
+# The lower-case letters of ASCII and Latin-1.
+_PLAIN_LETTERS = string.ascii_lowercase + "ßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+_PLAIN_WORD = re.compile(f"[{_PLAIN_LETTERS}]+")
 
 
 class TextEncoder:
@@ -32,12 +39,13 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._mark = self._ids(_MARK)
+        self._mark = _ids(self._tokenizer, _MARK)
         self._forget()
-        expected = self._ids(_PROBE)
-        separately = chain.from_iterable(self._ids(word) for word in _PROBE.split())
+        expected = _ids(self._tokenizer, _PROBE)
+        separately = chain.from_iterable(_ids(self._tokenizer, word) for word in _PROBE.split())
         self._by_word = expected == list(separately) and bool(self._mark)
-        self._by_bare_word = expected == self._ids(_BARE_PROBE)
+        self._by_bare_word = expected == _ids(self._tokenizer, _BARE_PROBE)
+        self._plain = PlainWordEncoder.of(self._tokenizer)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The unsigned 32-bit ids of all texts, and the offsets of each text's ids."""
@@ -46,17 +54,9 @@ class TextEncoder:
         ids, lengths = (np.concatenate(arrays) for arrays in zip(*parts))
         return ids, offsets_of(lengths)
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [self._ids(text) for text in texts]
-        lengths = np.fromiter(map(len, ids), np.int64)
-        return np.fromiter(chain.from_iterable(ids), np.uint32), lengths
-
     def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         raw = texts.cast(pa.large_binary()).to_pylist()
-        return self._encode_each([text.decode(errors="replace") for text in raw])
+        return _encode_each(self._tokenizer, (text.decode(errors="replace") for text in raw))
 
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self._hashes) > _CACHED_WORDS:
@@ -95,16 +95,79 @@ class TextEncoder:
         return entries
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        if self._plain is None:
+            return self._encode_marked(words)
+        is_plain = np.fromiter(map(bool, map(_PLAIN_WORD.fullmatch, words)), bool, len(words))
+        marked = self._encode_marked(list(compress(words, ~is_plain)))
+        plain = self._plain.encode(list(compress(words, is_plain)))
+        ids, lengths = (np.concatenate(arrays) for arrays in zip(marked, plain))
+        places = np.argsort(np.argsort(is_plain, kind="stable"))
+        return ids[ranges(offsets_of(lengths)[places], lengths[places])], lengths[places]
+
+    def _encode_marked(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Encode many words per call, with a mark after each that shows where its ids end."""
-        calls = (words[n : n + _WORDS_PER_CALL] for n in range(0, len(words), _WORDS_PER_CALL))
-        ids, _ = self._encode_each([f" {_MARK} ".join([*call, ""]) for call in calls])
+        ids, _ = _encode_each(self._tokenizer, _calls(words, f" {_MARK} "))
         ends = np.flatnonzero(ids == self._mark[-1]) + 1
         if len(ends) != len(words):
-            return self._encode_each(words)
+            return _encode_each(self._tokenizer, words)
         lengths = np.diff(ends, prepend=0) - len(self._mark)
         return ids[ranges(ends - len(self._mark) - lengths, lengths)], lengths
 
 
+class PlainWordEncoder:
+    """A tokenizer's model alone, for words of lower-case letters.
+
+    Normalising and splitting would at most respell such a word letter by letter, yet they take
+    longer than the model does. Its own end-of-word tokens show where each word's ids end.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._model = Tokenizer(tokenizer.model)
+        self._model.pre_tokenizer = CharDelimiterSplit(" ")
+        self._spellings = {ord(" "): " "}
+        for letter in _PLAIN_LETTERS:
+            pieces = tokenizer.pre_tokenizer.pre_tokenize_str(letter)
+            self._spellings[ord(letter)] = "".join(piece for piece, _ in pieces)
+        vocabulary, suffix = self._model.get_vocab(), tokenizer.model.end_of_word_suffix
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+
+    @classmethod
+    def of(cls, tokenizer: Tokenizer) -> PlainWordEncoder | None:
+        """The encoder, if it agrees with the tokenizer on each letter and on a word of them all."""
+        added = tokenizer.get_added_tokens_decoder().values()
+        if any(_PLAIN_WORD.fullmatch(token.content.lower()) for token in added):
+            return None
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        if not suffix or tokenizer.pre_tokenizer is None:
+            return None
+        encoder, probes = cls(tokenizer), [*_PLAIN_LETTERS, _PLAIN_LETTERS]
+        agree = map(np.array_equal, encoder.encode(probes), _encode_each(tokenizer, probes))
+        return encoder if all(agree) else None
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and how many each word has."""
+        spelled = (call.translate(self._spellings) for call in _calls(words, " "))
+        ids, _ = _encode_each(self._model, spelled)
+        return ids, np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _encode_each(tokenizer: Tokenizer, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+    ids = [_ids(tokenizer, text) for text in texts]
+    lengths = np.fromiter(map(len, ids), np.int64)
+    return np.fromiter(chain.from_iterable(ids), np.uint32), lengths
+
+
+def _calls(words: list[str], ending: str) -> Iterator[str]:
+    """The words joined into texts of a good size for one call, with ``ending`` after each word."""
+    for first in range(0, len(words), _WORDS_PER_CALL):
+        yield ending.join(words[first : first + _WORDS_PER_CALL]) + ending
+
+
 def _bare(words: Words) -> Words:
     """Lower an opening capital, and split off a closing stop or comma, next to a letter a to z."""
 

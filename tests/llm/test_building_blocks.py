@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from metricrank.functions.bits import scramble
 from metricrank.llm import tokenizing, varints
@@ -143,3 +143,31 @@ def test_encoding_with_the_word_cache_equals_the_tokenizer(name, monkeypatch):
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
     check()
+
+
+def word_tokenizer():
+    return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def test_the_model_alone_encodes_plain_words_as_the_whole_tokenizer_does():
+    tokenizer = word_tokenizer()
+    encoder = tokenizing.PlainWordEncoder.of(tokenizer)
+
+    @quick
+    @given(st.lists(st.text(tokenizing._PLAIN_LETTERS, min_size=1)))
+    def check(words):
+        expected = [tokenizer.encode(word, add_special_tokens=False).ids for word in words] * 40
+        ids, lengths = encoder.encode(words * 40)
+        assert (ids.tolist(), lengths.tolist()) == (sum(expected, []), list(map(len, expected)))
+
+    check()
+
+
+def test_a_tokenizer_that_changes_plain_words_is_not_bypassed():
+    decomposing, extended = word_tokenizer(), word_tokenizer()
+    decomposing.normalizer = normalizers.NFD()
+    extended.add_tokens(["afé"])
+    for tokenizer in (decomposing, extended):
+        assert tokenizing.PlainWordEncoder.of(tokenizer) is None
+        ids, _ = tokenizing.TextEncoder(tokenizer.to_str()).encode(pa.array(["un café noir"]))
+        assert ids.tolist() == tokenizer.encode("un café noir", add_special_tokens=False).ids
