@@ -108,8 +108,7 @@ class OnlineTraining(StreamJob):
             state = state.unionByName(joining)
             factors = Factors.from_stacked(state, settings.rank, n_ids["user"], n_ids["item"])
             candidates = Candidates(factors)
-            own = samples.where(f"step = {day}")
-            terms = drawn_terms(own, factors, candidates, settings, step=day)
+            terms = drawn_terms(samples, factors, candidates, settings, step=day)
             state = apply_terms(state, terms, settings, is_small=not large)
             if large or day == days[-1] or n_done % settings.checkpoint_interval == 0:
                 state = self._save(state, samples, day, n_ids)

@@ -82,7 +82,8 @@ class DrawnBatches:
         self._steps = range(0)
         self._stored: DataFrame | None = None
 
-    def of_step(self, step: int) -> DataFrame:
+    def including(self, step: int) -> DataFrame:
+        """The stored batches of several steps, this one among them."""
         if step not in self._steps:
             settings, strata = self._settings, self._data.strata
             batch_size = settings.n_strata * settings.stratum_samples(strata.n_users)
@@ -90,7 +91,7 @@ class DrawnBatches:
             self._steps = range(step, min(step + n_ahead, settings.n_steps))
             drawn = self._data.batches(settings, self._steps)
             self._stored = self._folder.publish(drawn, partition_by="step")
-        return self._stored.where(f"step = {step}")
+        return self._stored
 
     def discard(self) -> None:
         self._folder.discard_own()

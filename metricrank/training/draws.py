@@ -19,9 +19,12 @@ from metricrank.settings import Settings
 _NEXT_DRAW = np.uint64(0xF1357AEA2E62A9C5)
 
 
-def draw_key(seed: int, step: int) -> str:
-    """The SQL for the key of a ``(user_id, item_id)`` pair in one step."""
-    return f"{keyed_hash(seed, 'slots', str(step), 'user_id', 'item_id')} AS draw_key"
+def draw_key(seed: int) -> str:
+    """The SQL for the key of a ``(step, user_id, item_id)`` row.
+
+    The step is read from its column: as a literal it would have every step compile its own code.
+    """
+    return f"{keyed_hash(seed, 'slots', 'step', 'user_id', 'item_id')} AS draw_key"
 
 
 def slot_words(keys: np.ndarray, copies: np.ndarray, settings: Settings) -> np.ndarray:

@@ -69,11 +69,11 @@ def drawn_terms(
     fetch their vectors by a join first. Both ways give the same terms. These lie on a fine binary
     grid, so their sums, and with them the model, do not depend on the order of rows.
     """
-    runs = runs.selectExpr(
+    runs = runs.where(f"step = {step}").selectExpr(
         *(f"bigint({name}) AS {name}" for name in PAIR),
         "first_copy",
         "n_copies",
-        draw_key(settings.seed, step),
+        draw_key(settings.seed),
     )
     with_users = factors.join_vectors(runs, "user", "features")
     if candidates.catalog:

@@ -75,7 +75,7 @@ class Run:
         return self._factors(state)
 
     def _step(self, state: DataFrame, step: int) -> DataFrame:
-        factors, samples = self._factors(state), self._batches.of_step(step)
+        factors, samples = self._factors(state), self._batches.including(step)
         if self._candidates is None:
             self._candidates = Candidates(factors)
         elif self._fixed_items is None:
