@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 import string
 from collections.abc import Iterable, Iterator
@@ -11,13 +12,41 @@ from itertools import chain, compress
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import CharDelimiterSplit
+from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit
 
 from metricrank.llm.arrays import find, offsets_of, ranges, slices
 from metricrank.llm.words import WHITE_SPACE, Words, split_words
 
-_PROBE = " Tokens,  don't\tspan\n\n(any) 12\vspaces.\r\nÉté \f x "
-_BARE_PROBE = "tokens , don't span (any) 12 spaces . Été x"
+# The steps, as a tokenizer file declares them, of a tokenizer that lower-cases, drops white space
+# and encodes runs of letters, single digits and runs of other signs independently of each other.
+_WORDWISE_STEPS = {
+    "normalizer": {
+        "type": "Sequence",
+        "normalizers": [
+            {"type": "NFC"},
+            {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+            {"type": "Lowercase"},
+        ],
+    },
+    "pre_tokenizer": {
+        "type": "Sequence",
+        "pretokenizers": [
+            {
+                "type": "Split",
+                "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+                "behavior": "Removed",
+                "invert": True,
+            },
+            {
+                "type": "ByteLevel",
+                "add_prefix_space": False,
+                "trim_offsets": True,
+                "use_regex": False,
+            },
+        ],
+    },
+}
+_BRACKETED = re.compile(r"<\S*>")
 _MARK = "\N{BROKEN BAR}"
 _WORDS_PER_CALL = 128
 _CACHED_WORDS = 1_500_000
@@ -29,10 +58,10 @@ _PLAIN_WORD = re.compile(f"[{_PLAIN_LETTERS}]+")
 class TextEncoder:
     """Encodes texts without special tokens, exactly as the tokenizer would one by one.
 
-    Many tokenizers drop white space and encode the words between it independently. If a probe text
-    shows that, every distinct word is encoded once and remembered, which is many times faster.
-    If it also shows that a word's capital and its closing stop or comma make no difference to the
-    rest of it, "Word," is remembered as "word" and ",", which leaves a third fewer to encode.
+    If the file declares steps that are known to treat every word by itself, each distinct word is
+    encoded once and remembered, which is many times faster. Those steps also ignore case and split
+    letters from signs, so "Word," is remembered as "word" and ",", which leaves a third fewer to
+    encode. Any other tokenizer is given the whole texts.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -41,15 +70,11 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._mark = _ids(self._tokenizer, _MARK)
         self._forget()
-        expected = _ids(self._tokenizer, _PROBE)
-        separately = chain.from_iterable(_ids(self._tokenizer, word) for word in _PROBE.split())
-        self._by_word = expected == list(separately) and bool(self._mark)
-        self._by_bare_word = expected == _ids(self._tokenizer, _BARE_PROBE)
         self._plain = PlainWordEncoder.of(self._tokenizer)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The unsigned 32-bit ids of all texts, and the offsets of each text's ids."""
-        encode = self._encode_by_word if self._by_word else self._encode_whole
+        encode = self._encode_by_word if self._plain else self._encode_whole
         parts = [encode(part["text"]) for part in slices([pa.record_batch({"text": texts})])]
         ids, lengths = (np.concatenate(arrays) for arrays in zip(*parts))
         return ids, offsets_of(lengths)
@@ -61,8 +86,7 @@ class TextEncoder:
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self._hashes) > _CACHED_WORDS:
             self._forget()
-        words = split_words(texts, WHITE_SPACE, fold_case=False)
-        words = _bare(words) if self._by_bare_word else words
+        words = _bare(split_words(texts, WHITE_SPACE, fold_case=False))
         hashes, examples, numbers = words.vocabulary()
         order = np.argsort(hashes)
         entries = np.empty_like(order)
@@ -95,8 +119,6 @@ class TextEncoder:
         return entries
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        if self._plain is None:
-            return self._encode_marked(words)
         is_plain = np.fromiter(map(bool, map(_PLAIN_WORD.fullmatch, words)), bool, len(words))
         marked = self._encode_marked(list(compress(words, ~is_plain)))
         plain = self._plain.encode(list(compress(words, is_plain)))
@@ -134,16 +156,17 @@ class PlainWordEncoder:
 
     @classmethod
     def of(cls, tokenizer: Tokenizer) -> PlainWordEncoder | None:
-        """The encoder, if it agrees with the tokenizer on each letter and on a word of them all."""
-        added = tokenizer.get_added_tokens_decoder().values()
-        if any(_PLAIN_WORD.fullmatch(token.content.lower()) for token in added):
-            return None
-        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
-        if not suffix or tokenizer.pre_tokenizer is None:
-            return None
-        encoder, probes = cls(tokenizer), [*_PLAIN_LETTERS, _PLAIN_LETTERS]
-        agree = map(np.array_equal, encoder.encode(probes), _encode_each(tokenizer, probes))
-        return encoder if all(agree) else None
+        """The encoder, if the tokenizer declares nothing that could join words or drop a letter."""
+        declared = json.loads(tokenizer.to_str())
+        model, suffix = declared["model"], declared["model"].get("end_of_word_suffix")
+        is_wordwise = (
+            all(declared[step] == expected for step, expected in _WORDWISE_STEPS.items())
+            and all(map(_stands_apart, declared["added_tokens"]))
+            and suffix
+            and not any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
+            and all({sign, sign + suffix} <= model["vocab"].keys() for sign in ByteLevel.alphabet())
+        )
+        return cls(tokenizer) if is_wordwise else None
 
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, and how many each word has."""
@@ -152,6 +175,12 @@ class PlainWordEncoder:
         return ids, np.diff(np.flatnonzero(self._ends_word[ids]), prepend=-1)
 
 
+def _stands_apart(added: dict) -> bool:
+    """Whether an added token is found as it is written, and only within one word."""
+    is_literal = not (added["normalized"] or added["single_word"])
+    return is_literal and bool(_BRACKETED.fullmatch(added["content"]))
+
+
 def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
     return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
