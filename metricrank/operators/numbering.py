@@ -85,10 +85,7 @@ def _number(
     hot = HotKeys.of(rows, by)
     if hot is None:
         return rows.selectExpr("*", position)
-    ordinary, crowded = (
-        hot.mark(rows).where(f"_n_salts IS {test}").select(*rows.columns)
-        for test in ("NULL", "NOT NULL")
-    )
+    ordinary, crowded = hot.split(rows)
     return ordinary.selectExpr("*", position).unionByName(number_hot(crowded))
 
 

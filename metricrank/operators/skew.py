@@ -11,8 +11,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-
-from metricrank.runtime import broadcast_bytes, group_rows, parallelism, scratch_table
+from pyspark.sql.types import StructType
+
+from metricrank.runtime import (
+    broadcast_bytes,
+    cut_lineage,
+    group_rows,
+    parallelism,
+    scratch_table,
+    store_counted,
+    store_observed,
+)
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _ROW_OVERHEAD_BYTES = 16
@@ -39,15 +48,22 @@ def row_bytes(n_numbers: int) -> int:
     return _ROW_OVERHEAD_BYTES + 8 * n_numbers
 
 
-def measured_bytes(table: DataFrame) -> int:
-    """The uncompressed size of a table of numbers, strings and arrays of numbers."""
-    parts = [f"{row_bytes(len(table.columns))}L"]
-    for name, kind in table.dtypes:
-        if kind.startswith("array"):
+def _bytes_of_row(schema: StructType, prefix: str = "") -> str:
+    parts = [f"{row_bytes(len(schema))}L"]
+    for field in schema:
+        name, kind = f"{prefix}`{field.name}`", field.dataType.typeName()
+        if kind == "array":
             parts.append(f"8L * coalesce(array_size({name}), 0)")
         elif kind in ("string", "binary"):
             parts.append(f"coalesce(octet_length({name}), 0)")
-    return table.selectExpr(f"sum({' + '.join(parts)})").first()[0] or 0
+        elif kind == "struct":
+            parts.append(_bytes_of_row(field.dataType, f"{name}."))
+    return " + ".join(parts)
+
+
+def measured_bytes(table: DataFrame) -> int:
+    """The uncompressed size of a table of numbers, strings, arrays of numbers and structs."""
+    return table.selectExpr(f"sum({_bytes_of_row(table.schema)})").first()[0] or 0
 
 
 @dataclass(frozen=True)
@@ -64,22 +80,31 @@ class HotKeys:
 
         They are estimated from a sample. A wrong guess changes the balance, never a result.
         """
-        spark, types = rows.sparkSession, dict(rows.dtypes)
-        fingerprint = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
+        spark, fingerprint = rows.sparkSession, _fingerprint(rows, keys)
         limit = min(group_rows(spark), _SAMPLED_ROWS_PER_HOT_KEY)
-        n_salts = f"int(least(ceil(count / {limit}), {parallelism(spark)})) AS _n_salts"
         hot = (
             rows.selectExpr(f"{fingerprint} AS _fingerprint")
             .sample(limit / group_rows(spark), seed=0)
             .groupBy("_fingerprint")
             .count()
             .where(f"count > {limit}")
-            .selectExpr("_fingerprint", n_salts)
+            .selectExpr("_fingerprint", _n_salts(rows, f"count / {limit}"))
         )
-        if hot.isEmpty():
-            return None
-        table = scratch_table(hot)
-        return cls(fingerprint, table, table.count())
+        return None if hot.isEmpty() else cls(fingerprint, *store_counted(hot, scratch_table))
+
+    @classmethod
+    def of_counts(cls, counts: DataFrame, keys: Sequence[str], size: int) -> HotKeys | None:
+        """As ``of``, without a job, from stored ``n_rows`` per key, of which ``size`` are hot."""
+        fingerprint, limit = _fingerprint(counts, keys), group_rows(counts.sparkSession)
+        hot = counts.where(f"n_rows > {limit}").selectExpr(
+            f"{fingerprint} AS _fingerprint", _n_salts(counts, f"n_rows / {limit}")
+        )
+        return cls(fingerprint, hot, size) if size else None
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the ordinary keys, and those of the hot ones."""
+        marked, tests = self.mark(rows), ("_n_salts IS NULL", "_n_salts IS NOT NULL")
+        return tuple(marked.where(test).select(*rows.columns) for test in tests)
 
     def mark(self, rows: DataFrame) -> DataFrame:
         """Add ``_n_salts``: the number of tasks that a hot key needs, and null for other keys."""
@@ -92,6 +117,15 @@ class HotKeys:
         return joined.drop("_fingerprint")
 
 
+def _fingerprint(rows: DataFrame, keys: Sequence[str]) -> str:
+    types = dict(rows.dtypes)
+    return f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
+
+
+def _n_salts(rows: DataFrame, n_tasks: str) -> str:
+    return f"int(least(ceil({n_tasks}), {parallelism(rows.sparkSession)})) AS _n_salts"
+
+
 def _spread(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, n_salts: str
 ) -> DataFrame:
@@ -109,7 +143,13 @@ def salted_join(
     identical copies, and a retried task sends its rows where the first attempt did. The table's
     rows for the hot keys are repeated for every salt. ``how`` is inner, left, semi or anti.
     """
-    hot = HotKeys.of(rows, keys)
+    return join_around(HotKeys.of(rows, keys), rows, table, keys, how)
+
+
+def join_around(
+    hot: HotKeys | None, rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """As ``salted_join``, for a caller that knows the hot keys of the rows."""
     # The hint keeps Spark from broadcasting a table that only looks small because it is compressed.
     if hot is None:
         return rows.join(table.hint("merge"), list(keys), how)
@@ -135,6 +175,14 @@ def lookup(
     return salted_join(rows, table, keys, how)
 
 
+def store_and_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """As ``lookup``, for a table that takes work to compute. It is measured while it is stored."""
+    stored, size = store_observed(table, cut_lineage, n_bytes=f"sum({_bytes_of_row(table.schema)})")
+    return lookup(rows, stored, keys, how, size["n_bytes"] or 0)
+
+
 def cut_into_runs(counted: DataFrame, count: str, length: int) -> DataFrame:
     """Replace a row's ``count`` of copies by runs ``(first_copy, n_copies)`` of bounded length."""
     return (

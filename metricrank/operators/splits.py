@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from metricrank.functions.draws import keyed_hash, uniform
 from metricrank.functions.vectors import double
 from metricrank.operators.interactions import PAIR, item_list, pair_counts
-from metricrank.operators.skew import HotKeys, lookup, repeat_rows, salted_join, settle
+from metricrank.operators.skew import HotKeys, repeat_rows, salted_join, settle, store_and_lookup
 
 TRAIN_FRACTION = 0.8
 
@@ -66,8 +66,8 @@ def tally_pairs(train: DataFrame, valid: DataFrame) -> DataFrame:
 
 
 def _tally_trained_items(train: DataFrame, valid: DataFrame) -> DataFrame:
-    trained = settle(train.select("item_id").distinct())
-    return tally_pairs(train, lookup(valid, trained, ["item_id"], "semi"))
+    trained = train.select("item_id").distinct()
+    return tally_pairs(train, store_and_lookup(valid, trained, ["item_id"], "semi"))
 
 
 def eval_entries(train: DataFrame, valid: DataFrame) -> DataFrame:

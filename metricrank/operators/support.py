@@ -11,8 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricrank.operators.interactions import by_side, count_rows, pair_counts
-from metricrank.operators.skew import lookup, row_bytes, settle
-from metricrank.runtime import cut_lineage, run_folder, scratch_table
+from metricrank.operators.skew import HotKeys, join_around, lookup, row_bytes, store_and_lookup
+from metricrank.runtime import (
+    broadcast_bytes,
+    cut_lineage,
+    group_rows,
+    run_folder,
+    scratch_table,
+    store_observed,
+)
 from metricrank.sources.versions import VersionedFolder
 
 MIN_SUPPORT = 10
@@ -29,33 +36,51 @@ def popular_items(rows: DataFrame, min_item: int = MIN_SUPPORT) -> DataFrame:
 
 
 class SupportFilter:
-    """The active users and popular items of some interactions, counted once for several uses."""
+    """The active users and popular items of some interactions, counted once for several uses.
+
+    One pass counts both sides. While its result is stored, it is also observed how many ids
+    qualify and how many are hot, so the joins are chosen without measuring or sampling anything.
+
+    Attributes:
+        figures: The ``n_users`` and ``n_items`` that qualify, and ``rows_before``.
+    """
 
     def __init__(self, rows: DataFrame, min_user: int = MIN_SUPPORT, min_item: int = MIN_SUPPORT):
-        self._rows, self._is_active = rows, f"n_rows >= {min_user}"
-        self._items = cut_lineage(popular_items(rows, min_item).select("item_id"))
-        flagged = lookup(rows, self._items.selectExpr("*", "true AS popular"), ["item_id"], "left")
-        self._users = cut_lineage(
-            flagged.groupBy("user_id").agg(
-                F.expr("count(*) AS n_rows"), F.expr("count(popular) AS n_popular")
-            )
+        self._rows, self._least = rows, {"user": max(1, min_user), "item": max(1, min_item)}
+        # A user and an item with the same id share a row, so that the key is a single number.
+        counts = (
+            rows.selectExpr("stack(2, user_id, true, item_id, false) AS (id, is_user)")
+            .groupBy("id")
+            .agg(F.expr("count_if(is_user) AS as_user"), F.expr("count_if(NOT is_user) AS as_item"))
         )
+        wanted, limit = {"rows_before": "coalesce(sum(as_user), 0L)"}, group_rows(rows.sparkSession)
+        for side, least in self._least.items():
+            wanted[f"n_{side}s"] = f"count_if(as_{side} >= {least})"
+            wanted[f"n_hot_{side}s"] = f"count_if(as_{side} > {limit})"
+        self._counts, self._seen = store_observed(counts, cut_lineage, **wanted)
+        self.figures = {name: self._seen[name] for name in ("n_users", "n_items", "rows_before")}
 
     def kept_rows(self) -> DataFrame:
         """The rows whose user and item both qualify."""
-        active = self._users.where(self._is_active).select("user_id")
-        kept = lookup(self._rows, self._items, ["item_id"], "semi")
-        return lookup(kept, active, ["user_id"], "semi").select(*self._rows.columns)
+        return self._keep(self._keep(self._rows, "item"), "user").select(*self._rows.columns)
 
     def report(self) -> DataFrame:
-        """The figures of ``support_report``, which follow from the counts alone."""
-        return self._users.unionByName(self._items, allowMissingColumns=True).selectExpr(
-            f"count_if({self._is_active}) AS n_users",
-            "count(item_id) AS n_items",
-            "coalesce(sum(n_rows), 0L) AS rows_before",
-            f"coalesce(sum(n_popular) FILTER (WHERE {self._is_active}), 0L) AS rows_after",
+        """The figures of ``support_report``. Only counts per user are shuffled for it."""
+        per_user = count_rows(self._keep(self._rows, "item"), "user_id")
+        return self._keep(per_user, "user").selectExpr(
+            *(f"{value}L AS {name}" for name, value in self.figures.items()),
+            "coalesce(sum(n_rows), 0L) AS rows_after",
         )
 
+    def _keep(self, rows: DataFrame, side: str) -> DataFrame:
+        key = [f"{side}_id"]
+        counts = self._counts.selectExpr(f"id AS {side}_id", f"as_{side} AS n_rows")
+        qualified = counts.where(f"n_rows >= {self._least[side]}").select(key)
+        if self._seen[f"n_{side}s"] * row_bytes(1) <= broadcast_bytes(rows.sparkSession):
+            return rows.join(F.broadcast(qualified), key, "semi")
+        hot = HotKeys.of_counts(counts, key, self._seen[f"n_hot_{side}s"])
+        return join_around(hot, rows, qualified, key, "semi")
+
 
 def filter_min_support(
     rows: DataFrame, min_user: int = MIN_SUPPORT, min_item: int = MIN_SUPPORT
@@ -87,7 +112,7 @@ def support_threshold_sweep(rows: DataFrame, thresholds: Sequence[int]) -> DataF
     levelled = rows
     for side in ("item", "user"):
         ids = count_rows(rows, f"{side}_id").selectExpr(f"{side}_id", f"{level} AS {side}_level")
-        levelled = lookup(levelled, settle(ids), [f"{side}_id"])
+        levelled = store_and_lookup(levelled, ids, [f"{side}_id"])
 
     by_partner_level = count_rows(
         by_side(levelled, "user_level", "item_level"), "side", "id", "user_level", "item_level"
@@ -133,12 +158,15 @@ def support_core(
     passes = VersionedFolder(spark, run_folder(spark, "support-core"))
     changes = by_side(pairs, "n_rows", "true AS remains")
     while True:
-        support = passes.publish(
+        summed = (
             changes.groupBy("side", "id")
             .agg(F.expr("sum(n_rows) AS n_rows"), F.expr("bool_or(remains) AS remains"))
             .where("remains")
         )
-        n_ids, n_weak = support.selectExpr("count(*)", f"count_if({is_weak})").first()
+        support, counted = store_observed(
+            summed, passes.publish, n_ids="count(*)", n_weak=f"count_if({is_weak})"
+        )
+        n_ids, n_weak = counted["n_ids"], counted["n_weak"]
         if not n_weak:
             core = _pairs_of(_pairs_of(pairs, "item", support, n_ids), "user", support, n_ids)
             return core.select(*pairs.columns)

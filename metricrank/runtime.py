@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,6 +19,8 @@ from metricrank.sources.files import Files
 BROADCAST_BYTES = "spark.metricrank.broadcastBytes"
 GROUP_ROWS = "spark.metricrank.groupRows"
 
+_SECONDS_TO_AWAIT_FIGURES = 10
+
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The most data, uncompressed, that may be sent whole to every executor."""
@@ -96,6 +101,33 @@ def scratch_table(rows: DataFrame, partition_by: str | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def store_observed(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame], **figures: str
+) -> tuple[DataFrame, dict[str, Any]]:
+    """The copy that ``store`` makes of the rows, and aggregates that are taken as they pass.
+
+    That spares the job which would read the copy again to count or measure it. The figures reach
+    the driver as an event, which a busy one may drop. Only then is the copy read after all.
+    """
+    observation = Observation()
+    aggregates = [F.expr(sql).alias(name) for name, sql in figures.items()]
+    stored = store(rows.observe(observation, *aggregates))
+    arrival, deadline = observation._jo.future(), time.monotonic() + _SECONDS_TO_AWAIT_FIGURES
+    while not arrival.isCompleted() and time.monotonic() < deadline:
+        time.sleep(0.002)
+    if arrival.isCompleted() and observation._jo.getRow().size():
+        return stored, observation.get
+    return stored, stored.select(aggregates).first().asDict()
+
+
+def store_counted(
+    rows: DataFrame, store: Callable[[DataFrame], DataFrame] = cut_lineage
+) -> tuple[DataFrame, int]:
+    """The copy that ``store`` makes of the rows, and their number, for the price of the copy."""
+    stored, figures = store_observed(rows, store, n_rows="count(*)")
+    return stored, figures["n_rows"]
+
+
 def small_table(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
     """A few rows of figures as a DataFrame, which needs no Python workers to be read."""
     schema = StructType.fromDDL(columns)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from metricrank.operators.interactions import PAIR
 from metricrank.operators.skew import settle
 from metricrank.operators.splits import TRAIN_FRACTION, eval_entries, holdout_split
 from metricrank.operators.support import MIN_SUPPORT, SupportFilter
+from metricrank.runtime import store_counted
 from metricrank.sources.usage_text import bad_lines, good_rows, read_usage_lines, storable_lines
 from metricrank.sources.versions import Version, VersionedFolder, publish
 
@@ -48,10 +50,14 @@ class StoredSplit:
         repeat: int = 0,
         report: dict[str, int] | None = None,
     ) -> StoredSplit:
-        """Split interactions and store all three tables together, in place of an earlier split."""
+        """Split interactions and store all three tables together, in place of an earlier split.
+
+        The ``report`` is stored too, and gains ``rows_after``, the number of rows that were split.
+        """
         with VersionedFolder(rows.sparkSession, f"{folder}/split").replace(report) as version:
             drawn = holdout_split(rows, seed, train_fraction, repeat).drop("copy_no")
-            split = version.write("rows", drawn, partition_by="split_name")
+            write = partial(version.write, "rows", partition_by="split_name")
+            split, version.facts["rows_after"] = store_counted(drawn, write)
             version.write("eval_sets", eval_entries(_side(split, "train"), _side(split, "valid")))
         return cls._of(version)
 
@@ -95,11 +101,10 @@ def prepare_training_data(
     # The filter passes over its input several times, so the text is parsed once, up front.
     staging = VersionedFolder(spark, f"{folder}/parsed")
     parsed = staging.publish(storable_lines(read_usage_lines(spark, input_dir)))
-    n_bad = publish(bad_lines(parsed), f"{folder}/quarantine").count()
+    _, n_bad = store_counted(bad_lines(parsed), partial(publish, path=f"{folder}/quarantine"))
     support = SupportFilter(good_rows(parsed), min_user, min_item)
-    report = {"n_bad": n_bad, **support.report().first().asDict()}
-    _log.info("read %s: %s", input_dir, report)
-    kept = settle(support.kept_rows())
+    report, kept = {"n_bad": n_bad, **support.figures}, settle(support.kept_rows())
     split = StoredSplit.store(kept, folder, seed, train_fraction, report=report)
+    _log.info("read %s: %s", input_dir, split.report)
     staging.discard_own()
     return split
