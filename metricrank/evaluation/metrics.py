@@ -11,15 +11,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from metricrank.evaluation.ranks import heldout_ranks
+from metricrank.evaluation.ranks import COUNTS_ONLY, heldout_ranks, training_ranks
 from metricrank.factors import Factors
 from metricrank.functions.sums import stable_sum
 from metricrank.functions.vectors import squared_distance
 from metricrank.operators.interactions import count_rows, pair_counts
-from metricrank.operators.skew import lookup, settle
+from metricrank.operators.skew import lookup, settle, store_and_lookup
 from metricrank.operators.splits import entries_of_sets, holdout_entries, tally_pairs
 from metricrank.runtime import scratch_table
-from metricrank.search.tiles import Catalog
+from metricrank.search.rivals import BallCatalog, Rivalry
+from metricrank.settings import Settings
 
 _TOTAL_GAIN = stable_sum("n_rows / log2(item_rank + 2)")
 _MEAN_SCORE = f"{stable_sum('score')} / count(*) AS score"
@@ -40,29 +41,34 @@ def user_rank_scores(ranks: DataFrame, key: str = "user_id") -> DataFrame:
     )
 
 
-def evaluate(entries: DataFrame, factors: Factors, catalog: Catalog | None = None) -> DataFrame:
+def evaluate(entries: DataFrame, factors: Factors, catalog: BallCatalog | None = None) -> DataFrame:
     """One row ``(n_users, n_rows, score)``, in which every user weighs the same.
 
     The score lies in (0, 1], higher is better, and it is null if nobody can be scored.
     """
-    return user_rank_scores(heldout_ranks(entries, factors, catalog=catalog)).selectExpr(
+    ranks = heldout_ranks(entries, factors, catalog=catalog, rivalry=COUNTS_ONLY)
+    return user_rank_scores(ranks).selectExpr(
         "count(*) AS n_users", "coalesce(sum(n_rows), 0L) AS n_rows", _MEAN_SCORE
     )
 
 
-def evaluate_sets(sets: DataFrame, factors: Factors, catalog: Catalog | None = None) -> DataFrame:
+def evaluate_sets(
+    sets: DataFrame, factors: Factors, catalog: BallCatalog | None = None
+) -> DataFrame:
     """One row ``(n_sets, n_scored, score)`` for sets ``(set_id, user_id, seen, held_out)``."""
     sets = settle(sets)
     vectors = factors.join_vectors(sets.select("set_id", "user_id"), "user", "features")
-    entries = entries_of_sets(sets, "set_id")
-    ranks = heldout_ranks(entries, factors.with_users(vectors), "set_id", catalog, rank_seen=True)
+    entries, model = entries_of_sets(sets, "set_id"), factors.with_users(vectors)
+    ranks = heldout_ranks(entries, model, "set_id", catalog, rank_seen=True, rivalry=COUNTS_ONLY)
     return _side_by_side(
         sets.selectExpr("count(*) AS n_sets"),
         user_rank_scores(ranks, "set_id").selectExpr("count(*) AS n_scored", _MEAN_SCORE),
     )
 
 
-def train_rank_loss(rows: DataFrame, factors: Factors, catalog: Catalog | None = None) -> DataFrame:
+def train_rank_loss(
+    rows: DataFrame, factors: Factors, catalog: BallCatalog | None = None
+) -> DataFrame:
     """One row ``(n_rows, loss)`` over the training rows that have both vectors. Lower is better.
 
     A row's loss is how much nearer than its item the nearest unused item lies, times
@@ -71,15 +77,33 @@ def train_rank_loss(rows: DataFrame, factors: Factors, catalog: Catalog | None =
     return _loss_of_counts(pair_counts(rows), factors, catalog)
 
 
-def _loss_of_counts(counts: DataFrame, factors: Factors, catalog: Catalog | None) -> DataFrame:
-    entries = counts.selectExpr("*", "n_rows AS n_seen", "n_rows AS n_held_out")
+def _loss_of_counts(counts: DataFrame, factors: Factors, catalog: BallCatalog | None) -> DataFrame:
     row_loss = "IF(item_rank = 0, 0D, (distance - nearest_rival) * log2(item_rank + 2))"
-    ranks = heldout_ranks(entries, factors, catalog=catalog, rank_seen=True)
+    ranks = training_ranks(counts, factors, catalog)
     return ranks.selectExpr("n_rows", f"n_rows * {row_loss} AS loss").selectExpr(
         "coalesce(sum(n_rows), 0L) AS n_rows", f"{stable_sum('loss')} / sum(n_rows) AS loss"
     )
 
 
+def exact_rank_weights(rows: DataFrame, factors: Factors, settings: Settings) -> DataFrame:
+    """``(user_id, item_id, n_rows, n_impostors, weight, step_chance)`` for each training pair.
+
+    ``n_impostors`` counts all unused items that break the pair's margin, which a step estimates
+    from a few candidates, and ``weight`` is what that count would weigh. ``step_chance`` is the
+    chance that the candidates include one of them. Where it is low, more candidates are needed.
+    """
+    catalog, rivalry = BallCatalog.of(factors), Rivalry(settings.margin, with_nearest=False)
+    missed = f"pow(1 - item_rank / {max(1, catalog.size)}, {settings.n_candidates})"
+    return training_ranks(pair_counts(rows), factors, catalog, rivalry).selectExpr(
+        "user_id",
+        "item_id",
+        "n_rows",
+        "item_rank AS n_impostors",
+        "IF(item_rank > 0, log2(item_rank + 3), 0D) AS weight",
+        f"1 - {missed} AS step_chance",
+    )
+
+
 @dataclass(frozen=True)
 class Progress:
     """The training loss and the validation score of a model, with what they are means of."""
@@ -95,7 +119,7 @@ def measure_progress(counts: DataFrame, validation: DataFrame, factors: Factors)
 
     That is either entries, as for ``evaluate``, or sets, as for ``evaluate_sets``.
     """
-    catalog = Catalog.of(factors)
+    catalog = BallCatalog.of(factors)
     if "set_id" in validation.columns:
         score = evaluate_sets(validation, factors, catalog).drop("n_sets")
     else:
@@ -131,7 +155,7 @@ def score_by_activity(ranks: DataFrame, train: DataFrame) -> DataFrame:
         for side in ("user", "item")
     )
     per_user = (
-        lookup(ranks, settle(item_bands), ["item_id"], "left")
+        store_and_lookup(ranks, item_bands, ["item_id"], "left")
         .groupBy("user_id", F.expr("coalesce(item_band, 0L) AS item_band"))
         .agg(
             F.expr("sum(n_rows) AS n_rows"),
@@ -205,11 +229,11 @@ def compare_models(entries: DataFrame, factors: Factors, new_users: DataFrame) -
         )
     )
     contested = lookup(entries, both.select("user_id"), ["user_id"], "semi")
-    catalog = Catalog.of(factors)
+    catalog = BallCatalog.of(factors)
 
     def scores(which: str) -> DataFrame:
         model = factors.with_users(both.selectExpr("user_id", f"{which} AS features"))
-        ranks = heldout_ranks(contested, model, catalog=catalog)
+        ranks = heldout_ranks(contested, model, catalog=catalog, rivalry=COUNTS_ONLY)
         return user_rank_scores(ranks).selectExpr("user_id", f"score AS {which}_score")
 
     moved = both.selectExpr("user_id", f"{squared_distance('old', 'new', factors.rank)} AS moved")

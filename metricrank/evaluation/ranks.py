@@ -18,11 +18,13 @@ from pyspark.sql import functions as F
 from metricrank.factors import Factors
 from metricrank.functions.draws import keyed_hash, pick
 from metricrank.operators.numbering import number_table
-from metricrank.operators.skew import settle
-from metricrank.search import kernels
-from metricrank.search.exact import RIVAL_COLUMNS
-from metricrank.search.tiles import Catalog, Tiles, columns_ddl, gather_probes, tile_capacity
+from metricrank.operators.skew import settle, store_and_lookup
+from metricrank.search.rivals import RIVAL_COLUMNS, BallCatalog, Rivalry, count_rivals
+from metricrank.search.tiles import Tiles, columns_ddl, gather_probes, tile_capacity
 
+COUNTS_ONLY = Rivalry(with_nearest=False)
+
+_TARGETS_PER_LIST = 4096
 _TARGET = "struct(id, bigint(n_held_out) AS n_rows)"
 _TARGET_WITH_VECTOR = "struct(id, bigint(n_held_out) AS n_rows, features)"
 
@@ -31,8 +33,9 @@ def heldout_ranks(
     entries: DataFrame,
     factors: Factors,
     key: str = "user_id",
-    catalog: Catalog | None = None,
+    catalog: BallCatalog | None = None,
     rank_seen: bool = False,
+    rivalry: Rivalry = Rivalry(),
 ) -> DataFrame:
     """``(key, item_id, n_rows, distance, item_rank, nearest_rival)`` with exact ranks.
 
@@ -40,22 +43,29 @@ def heldout_ranks(
     entries to ``factors.users``. Calls that rank against the same items can share a ``catalog``.
     With ``rank_seen``, a held-out pair is ranked even if it is seen too.
     """
-    catalog = catalog or Catalog.of(factors)
+    catalog = catalog or BallCatalog.of(factors)
     queries, pairs = _keyed(entries, factors, key)
     if catalog.is_shared:
         probes = _whole_probes(queries, pairs, catalog, with_vectors=False)
-        counted = _count_rivals(catalog, probes, skip_excluded=not rank_seen)
+        counted = _count_rivals(catalog, probes, rivalry, skip_excluded=not rank_seen)
     else:
         pairs = settle(pairs)
-        probes = catalog.probes(queries, pairs.select("key", "id"))
-        counted = (
-            _count_rivals(catalog, probes.join(_target_lists(pairs, catalog, rank_seen), "key"))
-            .groupBy("key", "id", "n_rows", "distance")
-            .agg(F.expr("sum(n_rivals) AS n_rivals"), F.expr("min(nearest) AS nearest"))
-        )
+        probes = queries.join(_target_lists(pairs, catalog, rank_seen).hint("merge"), "key")
+        counted = catalog.count_across_regions(probes, pairs.select("key", "id"), rivalry)
     return counted.toDF(key, "item_id", "n_rows", "distance", "item_rank", "nearest_rival")
 
 
+def training_ranks(
+    counts: DataFrame,
+    factors: Factors,
+    catalog: BallCatalog | None = None,
+    rivalry: Rivalry = Rivalry(),
+) -> DataFrame:
+    """As ``heldout_ranks``, for every pair of ``pair_counts`` among its user's unused items."""
+    entries = counts.selectExpr("*", "n_rows AS n_seen", "n_rows AS n_held_out")
+    return heldout_ranks(entries, factors, catalog=catalog, rank_seen=True, rivalry=rivalry)
+
+
 def sampled_heldout_ranks(
     entries: DataFrame, factors: Factors, n_drawn: int = 200, seed: int = 42
 ) -> DataFrame:
@@ -77,14 +87,15 @@ def sampled_heldout_ranks(
     if panels.is_shared:
         probes = _whole_probes(queries, pairs, panels, with_vectors=True)
         probes = probes.withColumn("tile", F.expr(own_panel))
-        counted = _count_rivals(panels, probes, skip_excluded=True)
+        counted = _count_rivals(panels, probes, COUNTS_ONLY, skip_excluded=True)
     else:
         pairs = settle(pairs)
         probes = gather_probes(
             queries.selectExpr("*", f"{own_panel} AS tile"),
             panels.locate(pairs.select("key", "id")).where(f"tile = {own_panel}"),
         )
-        counted = _count_rivals(panels, probes.join(_target_lists(pairs, panels), "key"))
+        probes = probes.join(_target_lists(pairs, panels), "key")
+        counted = _count_rivals(panels, probes, COUNTS_ONLY)
     panel_size = f"({n_items + n_panels - 1} - {own_panel}) DIV {n_panels}"
     return counted.selectExpr(
         "key AS user_id",
@@ -100,8 +111,10 @@ def _keyed(entries: DataFrame, factors: Factors, key: str) -> tuple[DataFrame, D
     )
 
 
-def _count_rivals(tiles: Tiles, probes: DataFrame, skip_excluded: bool = False) -> DataFrame:
-    kernel = partial(kernels.count_rivals, skip_excluded=skip_excluded)
+def _count_rivals(
+    tiles: Tiles, probes: DataFrame, rivalry: Rivalry, skip_excluded: bool = False
+) -> DataFrame:
+    kernel = partial(count_rivals, rivalry=rivalry, skip_excluded=skip_excluded)
     return tiles.scan(probes, kernel, f"{columns_ddl(probes, 'key')}, {RIVAL_COLUMNS}")
 
 
@@ -129,16 +142,17 @@ def _whole_probes(
 def _target_lists(pairs: DataFrame, tiles: Tiles, rank_seen: bool = False) -> DataFrame:
     """``(key, targets)`` with the targets' vectors, for ranking against any tile.
 
-    A key's targets are hashed into pieces, so that no list is larger than a tile may be.
+    A key with many targets has them hashed into several lists. Any other stays one probe.
     """
     seen, targets = pairs.where("n_seen > 0"), pairs.where("n_held_out > 0")
     if not rank_seen:
         targets = settle(targets.join(seen.select("key", "id").distinct(), ["key", "id"], "anti"))
-    n_pieces = math.ceil(tiles.size / tile_capacity(pairs, tiles.rank))
+    length = min(_TARGETS_PER_LIST, tile_capacity(pairs, tiles.rank))
+    n_lists = f"IF(max(n_seen) > 0, ceil(count_if(n_held_out > 0) / {length}), 0) AS n_lists"
+    keys = pairs.groupBy("key").agg(F.expr(n_lists)).where("n_lists > 0")
     return (
-        tiles.locate(targets, with_vectors=True)
-        .groupBy("key", F.expr(f"pmod(xxhash64(id), {n_pieces})"))
+        tiles.locate(store_and_lookup(targets, keys, ["key"]), with_vectors=True)
+        .groupBy("key", F.expr("pmod(xxhash64(id), n_lists)"))
         .agg(F.expr(f"collect_list({_TARGET_WITH_VECTOR}) AS targets"))
         .select("key", "targets")
-        .join(seen.select("key").distinct(), "key", "semi")
     )

@@ -12,6 +12,7 @@ from metricrank.plans.common import (
     LATEST_UPDATES_SQL,
     LOG_SQL,
     SEED,
+    SETTINGS,
     STORED_SETS_SQL,
     both_sides,
     distance_sql,
@@ -31,7 +32,8 @@ def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ranks.heldout_ranks(_entries(spark, data_dir), read_factors(spark, data_dir))
+    entries, factors = _entries(spark, data_dir), read_factors(spark, data_dir)
+    return ranks.heldout_ranks(entries, factors, rivalry=ranks.COUNTS_ONLY)
 
 
 def _ranks_sql(name: str, users: str, distance: str, items: str = "item_factors") -> str:
@@ -201,6 +203,27 @@ SELECT coalesce(sum(n_rows), 0)::BIGINT AS n_rows, sum(n_rows * loss) / sum(n_ro
 FROM losses"""
 
 
+def exact_rank_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many unused items break each logged pair's margin, and how likely a step finds one."""
+    rows, factors = logged_rows(spark, data_dir), read_factors(spark, data_dir)
+    return metrics.exact_rank_weights(rows, factors, SETTINGS)
+
+
+EXACT_RANK_WEIGHTS_SQL = f"""WITH {LOG_SQL},
+distances AS (
+    SELECT user_id, item_id, {_DISTANCE_SQL} AS distance FROM user_factors u, item_factors i),
+used AS (
+    SELECT user_id, item_id, distance, count(*) AS n_rows
+    FROM log JOIN distances USING (user_id, item_id) GROUP BY ALL)
+SELECT t.user_id, t.item_id, n_rows, count(r.item_id) AS n_impostors,
+       CASE WHEN n_impostors > 0 THEN log2(n_impostors + 3) ELSE 0 END AS weight,
+       1 - (1 - n_impostors / (SELECT count(*) FROM item_factors)) ** 20 AS step_chance
+FROM used t
+LEFT JOIN (FROM distances ANTI JOIN log USING (user_id, item_id)) r
+  ON r.user_id = t.user_id AND r.distance <= t.distance + 1
+GROUP BY t.user_id, t.item_id, n_rows"""
+
+
 def distance_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of the distances to used and to unused items, as a guide to the margin."""
     rows, factors = logged_rows(spark, data_dir), read_factors(spark, data_dir)

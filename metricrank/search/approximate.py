@@ -24,7 +24,8 @@ from metricrank.functions.vectors import double
 from metricrank.operators.skew import lookup, row_bytes
 from metricrank.runtime import cut_lineage, parallelism
 from metricrank.search import kernels
-from metricrank.search.exact import LIST_COLUMNS, RIVAL_COLUMNS, merge_lists, nearest
+from metricrank.search.exact import LIST_COLUMNS, merge_lists, nearest
+from metricrank.search.rivals import RIVAL_COLUMNS, count_rivals
 from metricrank.search.tiles import Catalog, Tiles, columns_ddl, gather_probes, tile_capacity
 
 # Balances the cost of finding a cell against the cost of searching it, at a reach of about 20.
@@ -132,7 +133,7 @@ def _reach_for_recall(
         "array(struct(cell AS id, 1L AS n_rows, home AS features)) AS targets",
     )
     schema = f"{columns_ddl(neighbours, 'key')}, {RIVAL_COLUMNS}"
-    passed = pivots.scan(pivots.probes(neighbours), kernels.count_rivals, schema)
+    passed = pivots.scan(pivots.probes(neighbours), count_rivals, schema)
     passed = passed.groupBy("key").agg(F.expr("sum(n_rivals) AS n_rivals"))
     share = min(1, accuracy.recall / (1 if pivots.size <= accuracy.flat_pivots else _PIVOT_RECALL))
     return 1 + math.ceil(passed.selectExpr(f"percentile(n_rivals, {share})").first()[0] or 0)

@@ -10,12 +10,12 @@ that is returned, or that could be tied, is summed again in coordinate order.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import itertools
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -38,6 +38,26 @@ def list_owners(lists: pa.ListArray) -> np.ndarray:
     return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
 
 
+def split_sorted(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[int, Batches]]:
+    """Each value of the integer column that the rows are sorted by, with its rows."""
+    pieces = (
+        (value, batch.slice(first, size))
+        for batch in batches
+        for value, first, size in zip(*np.unique(batch[column], True, return_counts=True))
+    )
+    for value, run in itertools.groupby(pieces, key=lambda piece: piece[0]):
+        yield int(value), (rows for _, rows in run)
+
+
+def bounded_slices(batches: Batches, column: str, pairs_per_element: int = 1) -> Batches:
+    """The batches, cut between rows so that the lists of a slice stand for few pairs together."""
+    for batch in batches:
+        lengths = batch[column].value_lengths().to_numpy()
+        n_pairs = pairs_per_element * (np.cumsum(lengths) - lengths)
+        _, firsts, sizes = np.unique(n_pairs // _BLOCK_PAIRS, True, return_counts=True)
+        yield from map(batch.slice, firsts, sizes)
+
+
 class Tile(NamedTuple):
     """Vectors held in memory: ascending ids, and a matrix with one row per coordinate."""
 
@@ -68,19 +88,24 @@ class _Block(NamedTuple):
     excluded: tuple[np.ndarray, np.ndarray]
 
 
+def block_size(n_members: int) -> int:
+    """How many probes are measured against this many members at a time."""
+    return max(_LEAST_BLOCK_PROBES, _BLOCK_PAIRS // n_members)
+
+
 def _blocks(probes: pa.RecordBatch, tile: Tile) -> Iterator[_Block]:
     if not len(tile.ids):
         return
     vectors = coordinate_rows(probes["features"], len(tile.coordinates))
     members = tile.find(probes["excluded"].flatten())
     owners, members = list_owners(probes["excluded"])[members >= 0], members[members >= 0]
-    size = max(_LEAST_BLOCK_PROBES, _BLOCK_PAIRS // len(tile.ids))
+    size = block_size(len(tile.ids))
     for first in range(0, len(probes), size):
         own = slice(*np.searchsorted(owners, [first, first + size]))
         yield _Block(first, vectors[:, first : first + size], (owners[own] - first, members[own]))
 
 
-def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Sum squared differences over the first axis, in order. The other axes broadcast."""
     total = np.square(left[0] - right[0])
     gap = np.empty_like(total)
@@ -89,29 +114,37 @@ def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return total
 
 
-def _exact(block: _Block, tile: Tile) -> np.ndarray:
-    return _squared_distances(block.vectors[:, :, None], tile.coordinates)
+class Screen:
+    """Estimates the squared distances to some vectors by one matrix product."""
+
+    def __init__(self, coordinates: np.ndarray):
+        self.coordinates = coordinates
+        norms = np.square(coordinates).sum(axis=0)
+        self._members = np.vstack([-2 * coordinates, norms, np.ones_like(norms)])
+        self._largest_norm = norms.max(initial=0)
+
+    def estimate(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A row of estimates for each vector, and the most that each row can be off."""
+        norms = np.square(vectors).sum(axis=0)
+        scale = norms + self._largest_norm
+        if not scale.max() < _LARGEST_SCREENED_NORM:
+            return squared_distances(vectors[:, :, None], self.coordinates), np.zeros_like(scale)
+        estimates = np.vstack([vectors, np.ones_like(norms), norms]).T @ self._members
+        return estimates, _RELATIVE_SLACK * len(self._members) * scale + np.finfo(float).tiny
 
 
 def _screened_blocks(
     probes: pa.RecordBatch, tile: Tile
 ) -> Iterator[tuple[_Block, np.ndarray, np.ndarray]]:
     """Each block with its estimated distances, NaN where excluded, and each probe's error bound."""
-    member_norms = np.square(tile.coordinates).sum(axis=0)
-    members = np.vstack([-2 * tile.coordinates, member_norms, np.ones_like(member_norms)])
+    members = Screen(tile.coordinates)
     for block in _blocks(probes, tile):
-        norms = np.square(block.vectors).sum(axis=0)
-        scale = norms + member_norms.max()
-        if scale.max() < _LARGEST_SCREENED_NORM:
-            screen = np.vstack([block.vectors, np.ones_like(norms), norms]).T @ members
-            slack = _RELATIVE_SLACK * len(members) * scale + np.finfo(float).tiny
-        else:
-            screen, slack = _exact(block, tile), np.zeros_like(scale)
+        screen, slack = members.estimate(block.vectors)
         screen[block.excluded] = np.nan
         yield block, screen, slack
 
 
-def _pairs_where(condition: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def pairs_where(condition: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.divmod(np.flatnonzero(condition), condition.shape[1])
 
 
@@ -129,7 +162,7 @@ def all_distances(batches: Batches, tile: Tile) -> Batches:
     """``(key, id, distance)`` for every member that a probe does not exclude."""
     for probes in batches:
         for block in _blocks(probes, tile):
-            distances = _exact(block, tile)
+            distances = squared_distances(block.vectors[:, :, None], tile.coordinates)
             wanted = np.ones(distances.shape, dtype=bool)
             wanted[block.excluded] = False
             rows = np.repeat(np.arange(len(wanted)) + block.first, wanted.sum(axis=1))
@@ -151,8 +184,8 @@ def nearest_members(
         found = []
         for block, screen, slack in _screened_blocks(probes, tile):
             limit = np.partition(screen, last, axis=1)[:, last] + 2 * slack
-            rows, members = _pairs_where(screen <= np.fmin(limit, np.inf)[:, None])
-            distances = _squared_distances(block.vectors[:, rows], tile.coordinates[:, members])
+            rows, members = pairs_where(screen <= np.fmin(limit, np.inf)[:, None])
+            distances = squared_distances(block.vectors[:, rows], tile.coordinates[:, members])
             kept, places = _first_k(rows, distances, members, k)
             found.append((rows[kept] + block.first, places, members[kept], distances[kept]))
         if found:
@@ -181,8 +214,8 @@ def nearest_probes(batches: Batches, tile: Tile, k: int) -> Batches:
     for probes in batches:
         keys = probes["key"].to_numpy()
         for block, screen, slack in _screened_blocks(probes, tile):
-            rows, members = _pairs_where(screen <= limits + slack.max())
-            distances = _squared_distances(block.vectors[:, rows], tile.coordinates[:, members])
+            rows, members = pairs_where(screen <= limits + slack.max())
+            distances = squared_distances(block.vectors[:, rows], tile.coordinates[:, members])
             found.append((keys[rows + block.first], members, distances))
             n_pending += len(rows) + 1
             if n_pending > k * len(limits):
@@ -192,87 +225,26 @@ def nearest_probes(batches: Batches, tile: Tile, k: int) -> Batches:
         yield pa.record_batch({"key": keys, "id": tile.ids[members], "distance": distances})
 
 
-def _count_at_most(ascending: np.ndarray, rows: np.ndarray, limits: np.ndarray) -> np.ndarray:
-    """How many values of a sorted row are within a limit: one binary search per limit, in step."""
-    width = ascending.shape[1]
-    counts = np.zeros(limits.shape, dtype=np.intp)
-    for bit in reversed(range(width.bit_length())):
-        trial = np.minimum(counts + (1 << bit), width)
-        counts = np.where(ascending[rows, trial - 1] <= limits, trial, counts)
-    return counts
-
+def nearest_excluded(batches: Batches, tile: Tile) -> Batches:
+    """``(key, place, id, nearest_id, distance)`` for list entries that bring ``excluded`` ids.
 
-def _is_excluded(probes: pa.RecordBatch, owners: np.ndarray, ids: pa.Array) -> np.ndarray:
-    """Whether each id is in the ``excluded`` list of the probe that owns it."""
-    coded = pa.concat_arrays([ids, probes["excluded"].flatten()]).dictionary_encode()
-    all_owners = np.concatenate([owners, list_owners(probes["excluded"])])
-    pairs = pa.array(all_owners * len(coded.dictionary) + coded.indices.to_numpy())
-    return pc.is_in(pairs[: len(ids)], pairs[len(ids) :]).to_numpy(zero_copy_only=False)
-
-
-def count_rivals(batches: Batches, tile: Tile, skip_excluded: bool = False) -> Batches:
-    """``(key, id, n_rows, distance, n_rivals, nearest)`` for each entry of a probe's ``targets``.
-
-    A rival is a member that is neither excluded nor a target, and no farther than this target.
-    ``nearest`` is the distance of the nearest rival. A target is ``(id, n_rows)`` of a member, or
-    ``(id, n_rows, features)`` if it may lie in another tile. With ``skip_excluded``, a target that
-    its probe excludes gives no row.
+    Of these members, ``nearest_id`` lies nearest to the listed one, and the lesser id wins a tie.
+    An entry brings its ``features`` too, unless it is a member itself.
     """
-    rank = len(tile.coordinates)
-    for probes in batches:
-        targets, owners = probes["targets"].flatten(), list_owners(probes["targets"])
-        if skip_excluded:
-            wanted = ~_is_excluded(probes, owners, targets.field("id"))
-            targets, owners = targets.filter(wanted), owners[wanted]
-        members = tile.find(targets.field("id"))
-        if "features" in targets.type.names:
-            target_vectors = coordinate_rows(targets.field("features"), rank)
+    for entries in bounded_slices(batches, "excluded"):
+        if "features" in entries.schema.names:
+            vectors = coordinate_rows(entries["features"], len(tile.coordinates))
         else:
-            target_vectors = tile.coordinates[:, members]
-        own_vectors = coordinate_rows(probes["features"], rank)[:, owners]
-        distances = _squared_distances(own_vectors, target_vectors)
-
-        n_rivals, nearest = np.zeros(len(targets), dtype=np.int64), np.full(len(probes), np.inf)
-        for block, screen, slack in _screened_blocks(probes, tile):
-            span = slice(block.first, block.first + len(screen))
-            own = slice(*np.searchsorted(owners, [span.start, span.stop]))
-            rows, in_tile = owners[own] - block.first, members[own] >= 0
-            screen[rows[in_tile], members[own][in_tile]] = np.nan
-            n_rivals[own], nearest[span] = _rivals_in_block(
-                block, screen, slack, tile, rows, distances[own]
-            )
+            vectors = tile.coordinates[:, tile.find(entries["id"])]
+        owners, members = list_owners(entries["excluded"]), tile.find(entries["excluded"].flatten())
+        distances = squared_distances(vectors.take(owners, 1), tile.coordinates.take(members, 1))
+        least, nearest = np.full(len(entries), np.inf), np.full(len(entries), len(tile.ids))
+        np.minimum.at(least, owners, distances)
+        is_least = distances == least[owners]
+        np.minimum.at(nearest, owners[is_least], members[is_least])
+        has_none = nearest == len(tile.ids)
         yield pa.record_batch(
-            {
-                "key": probes["key"].take(owners),
-                "id": targets.field("id"),
-                "n_rows": targets.field("n_rows"),
-                "distance": distances,
-                "n_rivals": n_rivals,
-                "nearest": pa.array(nearest[owners], mask=n_rivals == 0),
-            }
+            {name: entries[name] for name in ("key", "place", "id")}
+            | {"nearest_id": pa.array(tile.ids.take(nearest, mode="clip"), mask=has_none)}
+            | {"distance": pa.array(least, mask=has_none)}
         )
-
-
-def _rivals_in_block(
-    block: _Block,
-    screen: np.ndarray,
-    slack: np.ndarray,
-    tile: Tile,
-    rows: np.ndarray,
-    limits: np.ndarray,
-) -> tuple[np.ndarray, np.ndarray]:
-    """The number of open members within each row's limits, and each probe's least distance."""
-    ascending = np.sort(screen, axis=1)
-    fewest, most = _count_at_most(ascending, rows, limits + np.outer([-1, 1], slack[rows]))
-    in_doubt = fewest != most
-    if in_doubt.any():
-        redone, again = np.unique(rows[in_doubt], return_inverse=True)
-        exact = _squared_distances(block.vectors[:, redone, None], tile.coordinates)
-        exact[np.isnan(screen[redone])] = np.nan
-        most[in_doubt] = _count_at_most(np.sort(exact, axis=1), again, limits[in_doubt])
-
-    near_rows, members = _pairs_where(screen <= (ascending[:, 0] + 2 * slack)[:, None])
-    least = np.full(len(screen), np.inf)
-    distances = _squared_distances(block.vectors[:, near_rows], tile.coordinates[:, members])
-    np.minimum.at(least, near_rows, distances)
-    return most, least

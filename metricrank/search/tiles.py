@@ -7,9 +7,8 @@ and a task sees one tile and one block of its probes at a time.
 
 from __future__ import annotations
 
-import itertools
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +20,8 @@ from pyspark.sql.types import StructType
 from metricrank.factors import Factors
 from metricrank.operators.interactions import interactions
 from metricrank.operators.skew import lookup, reads_little, row_bytes
-from metricrank.runtime import broadcast_bytes, cut_lineage, group_rows, parallelism
-from metricrank.search.kernels import Batches, Tile
+from metricrank.runtime import broadcast_bytes, cut_lineage, group_rows, parallelism, store_counted
+from metricrank.search.kernels import Batches, Tile, split_sorted
 
 Kernel = Callable[[Batches, Tile], Batches]
 
@@ -40,13 +39,6 @@ def _empty_tile(rank: int) -> Tile:
     return Tile(np.empty(0, np.int64), np.empty((rank, 0)))
 
 
-def _split_by_tile(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple]:
-    """``(tile, rows)`` for each tile of rows that are sorted by tile."""
-    tiles, firsts, sizes = np.unique(rows["tile"].to_numpy(), return_index=True, return_counts=True)
-    for tile, first, size in zip(tiles.tolist(), firsts, sizes):
-        yield tile, rows.slice(first, size)
-
-
 def _collect_within(rows: DataFrame, limit: int, size: int | None) -> tuple[pa.Table | None, int]:
     """The rows if there are at most ``limit`` of them, and their number."""
     if size is None and reads_little(rows):
@@ -74,9 +66,9 @@ class Tiles:
         collected, self.size = _collect_within(self.members, tile_capacity(members, rank), size)
         self.is_shared = collected is not None
         if self.is_shared:
-            tiles = _split_by_tile(collected.sort_by("tile"))
+            tiles = split_sorted(collected.sort_by("tile").to_batches(), "tile")
             self._shared = members.sparkSession.sparkContext.broadcast(
-                {number: tuple(Tile.of(rows, rank)) for number, rows in tiles}
+                {tile: tuple(Tile.of(pa.Table.from_batches(rows), rank)) for tile, rows in tiles}
             )
 
     def release(self) -> None:
@@ -109,9 +101,8 @@ class Tiles:
         shared, empty = self._shared, _empty_tile(self.rank)
 
         def scan_each_tile(batches: Batches) -> Batches:
-            pieces = itertools.chain.from_iterable(map(_split_by_tile, batches))
-            for number, run in itertools.groupby(pieces, key=lambda piece: piece[0]):
-                yield from kernel((rows for _, rows in run), Tile(*shared.value.get(number, empty)))
+            for number, rows in split_sorted(batches, "tile"):
+                yield from kernel(rows, Tile(*shared.value.get(number, empty)))
 
         return probes.sortWithinPartitions("tile").mapInArrow(scan_each_tile, schema)
 
@@ -128,8 +119,8 @@ class Tiles:
             return pa.Table.from_batches(found, result)
 
         probes = cut_lineage(probes)
-        visited = cut_lineage(probes.groupBy("tile").count())
-        n_visited, n_tasks = visited.count(), parallelism(spark)
+        visited, n_visited = store_counted(probes.groupBy("tile").count())
+        n_tasks = parallelism(spark)
         # A few large tiles are cut into more blocks than memory asks for, to keep every task busy.
         least_blocks = f"least(count, {math.ceil(2 * n_tasks / max(1, n_visited))})"
         n_blocks = f"greatest(ceil(count / {block_size}), {least_blocks}) AS n_blocks"

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from metricrank import Settings
 from metricrank.search import kernels
+from metricrank.search.rivals import count_rivals
 from metricrank.training import draws
 from tests import brute_force
 
@@ -77,7 +78,7 @@ def test_count_rivals(queries, members, excluded):
             rivals = [d for d in others if d <= distances[target]]
             nearest = min(rivals, default=None)
             expected.append((key, target, 1, distances[target], len(rivals), nearest))
-    assert case.run(kernels.count_rivals) == expected
+    assert case.run(count_rivals) == expected
 
 
 @pytest.mark.parametrize("rate", [0, 0.0001, 0.05, 0.5, 1])
