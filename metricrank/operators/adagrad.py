@@ -53,17 +53,22 @@ def adagrad_update(
     step_size: float,
     max_sq_norm: float,
     is_small: bool = False,
+    only_changed: bool = False,
 ) -> DataFrame:
     """The state after one step: ``v - step_size * gradient / sqrt(new_sum)``, then clipped.
 
     A vector whose sum is 0 does not move. Every user is clipped, but only the items with a term.
+    With ``only_changed``, the ids that have no term and need no clipping are left out.
     """
+    accumulated = adagrad_accumulate(state, terms, rank, is_small)
+    if only_changed:
+        too_long = f"sqrt({V.squared_length('features', rank)}) > sqrt({V.double(max_sq_norm)})"
+        accumulated = accumulated.where(f"has_gradient OR side = 'user' AND {too_long}")
     rate = f"IF(new_sum > 0, {V.double(step_size)} / sqrt(new_sum), 0D)"
     moved = V.vector_of(lambda dim: f"features[{dim}] - rate * gradient[{dim}]", rank)
     shrink = f"IF(side = 'user' OR has_gradient, {V.clip_factor('sq_norm', max_sq_norm)}, 1D)"
     stepped = (
-        adagrad_accumulate(state, terms, rank, is_small)
-        .selectExpr("*", f"{rate} AS rate")
+        accumulated.selectExpr("*", f"{rate} AS rate")
         .selectExpr("*", f"IF(has_gradient, {moved}, features) AS moved")
         .selectExpr("*", f"{V.squared_length('moved', rank)} AS sq_norm")
         .selectExpr("*", f"{shrink} AS shrink")

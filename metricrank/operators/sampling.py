@@ -22,6 +22,7 @@ from metricrank.runtime import cut_lineage
 _LEAST_SAMPLES_PER_TASK = 20_000
 _MOST_SAMPLES_PER_TASK = 4_000_000
 _LONGEST_RUN = 1024
+_RUN_HASH = "hash(user_id, item_id, first_copy)"
 
 
 def _n_tasks(spark: SparkSession, n_samples: int) -> int:
@@ -41,10 +42,20 @@ def pack_samples(samples: DataFrame, batch_size: int) -> DataFrame:
     runs = cut_into_runs(count_rows(samples, "step", *PAIR), "n_rows", _LONGEST_RUN)
     per_step = _n_tasks(spark, batch_size)
     n_partitions = max(per_step, spark.sparkContext.defaultParallelism)
-    task = f"bigint(step) * {per_step} + pmod(hash(user_id, item_id, first_copy), {per_step})"
+    task = f"bigint(step) * {per_step} + pmod({_RUN_HASH}, {per_step})"
     return runs.repartitionById(n_partitions, F.expr(f"int(pmod({task}, {n_partitions}))"))
 
 
+def block_of_run(spark: SparkSession, batch_size: int, block_samples: int) -> tuple[str, int]:
+    """The SQL for the block of a step's run, and the number of blocks.
+
+    A block has up to about ``block_samples`` samples, all from one task of ``pack_samples``.
+    """
+    n_tasks = _n_tasks(spark, batch_size)
+    n_blocks = n_tasks * max(1, math.ceil(batch_size / (n_tasks * block_samples)))
+    return f"pmod({_RUN_HASH}, {n_blocks})", n_blocks
+
+
 def numbered_histories(rows: DataFrame) -> DataFrame:
     """Every row with its ``position``, from 0, in its user's history ordered by item."""
     return with_position_of_copies(rows.select(*PAIR), "position", ["user_id"], ["item_id"])

@@ -175,14 +175,30 @@ def adagrad_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.selectExpr("side", "id", EACH_COORDINATE, "grad_sq_sum")
 
 
-ADAGRAD_UPDATE_SQL = f"""WITH {_STEP_SQL},
+_UPDATED_SQL = f"""{_STEP_SQL},
 stepped AS (
     SELECT *, value - CASE WHEN new_sum > 0 THEN 0.05 * coalesce(gradient, 0) / sqrt(new_sum)
                            ELSE 0 END AS moved
-    FROM accumulated)
-SELECT side, id, dim,
-       CASE WHEN side = 'item' AND gradient IS NULL THEN moved
-            ELSE moved / sqrt(greatest(sum(moved * moved) OVER (PARTITION BY side, id), 1))
-       END AS value,
-       new_sum AS grad_sq_sum
-FROM stepped"""
+    FROM accumulated),
+updated AS (
+    SELECT side, id, dim,
+           CASE WHEN side = 'item' AND gradient IS NULL THEN moved
+                ELSE moved / sqrt(greatest(sum(moved * moved) OVER (PARTITION BY side, id), 1))
+           END AS value,
+           new_sum AS grad_sq_sum
+    FROM stepped)"""
+
+ADAGRAD_UPDATE_SQL = f"WITH {_UPDATED_SQL} SELECT * FROM updated"
+
+
+def adagrad_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vectors that this step changes, which are all that a large run stores of a step."""
+    changes = apply_terms(*_state_and_terms(spark, data_dir), SETTINGS, only_changed=True)
+    return changes.selectExpr("side", "id", EACH_COORDINATE, "grad_sq_sum")
+
+
+ADAGRAD_CHANGES_SQL = f"""WITH {_UPDATED_SQL}
+SELECT * FROM updated SEMI JOIN (
+    SELECT side, id FROM gradients
+    UNION SELECT side, id FROM vectors WHERE side = 'user' AND sqrt({sq_norm_sql("features")}) > 1
+) USING (side, id)"""

@@ -1,23 +1,51 @@
-"""A stored table whose rows are updated and inserted without rewriting all of it."""
+"""A stored table whose rows are updated and inserted at a cost that follows the load."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
-from typing import Any
+import re
+from collections.abc import Callable, Collection, Sequence
+from functools import partial
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from metricrank.runtime import RollingCut, parallelism, small_table
-from metricrank.sources.versions import VersionedFolder
+from metricrank.runtime import RollingCut, parallelism, small_table, store_counted
+from metricrank.sources.files import Files
+from metricrank.sources.versions import Buckets, Version, VersionedFolder, union_in_buckets
+
+# A merge rewrites stored rows only for at least one new row in this many.
+_STORED_PER_NEW_ROW = 32
+# How Spark names the file of a bucket.
+_BUCKET_FILE = re.compile(r"part-.*_(\d+)\..*parquet")
+
+
+class _Segment(NamedTuple):
+    """The bucket files that one merge wrote and that are still in use, with about ``n_rows``."""
+
+    version: str
+    files: list[str]
+    n_rows: float
+
+    def split(self, buckets: Collection[int]) -> list[_Segment]:
+        """The part in these buckets, and the rest."""
+        inside = {name for name in self.files if int(_BUCKET_FILE.fullmatch(name)[1]) in buckets}
+        parts = sorted(inside), sorted(set(self.files) - inside)
+        share = self.n_rows / len(self.files)
+        return [_Segment(self.version, files, share * len(files)) for files in parts]
 
 
 class MergedTable:
-    """A table that is hashed into buckets by its ``keys``, and takes in changes load by load.
+    """A table that is bucketed by its ``keys``, and takes in changes load by load.
 
     ``combine`` turns the stored and the new rows of some keys into the rows to store, usually one
-    per key. A merge rewrites only the buckets that its load touches, and a manifest says which
-    version holds each bucket. The caller's progress is committed with it, so a stop can neither
-    lose nor double a load. The first merge fixes ``n_buckets``, by default one per task.
+    per key, and must not mind in what portions it gets them. A merge shuffles only its load, and
+    rewrites only buckets that the load touches. A load that is tiny beside those is stored next to
+    them instead, where later loads join it until the rewrite pays. Until then, reading combines
+    both within each bucket.
+
+    The caller's progress is committed with the rows, so a stop can neither lose nor double a load.
+    The first merge fixes ``n_buckets``, by default one per task.
     """
 
     def __init__(
@@ -31,41 +59,77 @@ class MergedTable:
     ):
         self._spark = spark
         self._folder = VersionedFolder(spark, path)
-        self._schema, self._keys, self._combine = schema, keys, combine
+        self._empty = small_table(spark, [], schema)
+        self._keys, self._combine = tuple(keys), combine
         self._n_buckets = n_buckets or parallelism(spark)
 
     def progress(self) -> dict[str, Any]:
         """What the last completed merge recorded, or nothing for an empty table."""
         return self._facts()["progress"]
 
+    def done_loads(self) -> list[str]:
+        """The names that ``merge_once`` has taken loads under."""
+        return self.progress().get("loads", [])
+
     def read(self) -> DataFrame:
-        """The stored rows."""
-        return self._read(self._facts()["holders"].items())
+        """The rows of the table."""
+        segments = list(map(_Segment._make, self._facts()["segments"]))
+        names = [name for segment in segments for name in segment.files]
+        if len({_BUCKET_FILE.fullmatch(name)[1] for name in names}) < len(names):
+            return self._combined(list(map(self._bucketed, segments)))
+        root = self._folder.path
+        paths = [f"{root}/{own.version}/rows/{name}" for own in segments for name in own.files]
+        return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
 
     def merge(self, rows: DataFrame, **progress: Any) -> None:
         """Update and insert ``rows``, and record ``progress``."""
         facts, held_load = self._facts(), RollingCut()
-        holders = facts["holders"]
-        bucket = f"pmod(hash({', '.join(self._keys)}), {facts['n_buckets']}) AS bucket"
-        load = held_load.cut(rows.to(self._read([]).schema))
-        touched = {str(row.bucket) for row in load.selectExpr(bucket).distinct().collect()}
-        stored = self._read(entry for entry in holders.items() if entry[0] in touched)
-        merged = self._combine(stored.unionByName(load)).selectExpr("*", bucket)
+        segments, n_buckets = list(map(_Segment._make, facts["segments"])), facts["n_buckets"]
+        load = held_load.cut(rows.to(self._empty.schema))
+        touched = dict(load.groupBy(F.pmod(F.hash(*self._keys), n_buckets)).count().collect())
+        rewritten, kept = _choose_rewritten(segments, touched)
+        dealt = load.repartition(n_buckets, *self._keys)
+        merged = self._combined([*map(self._bucketed, rewritten), dealt])
         # Replaced buckets stay until the next merge, so that a reader who has begun can finish.
-        with self._folder.replace(facts | {"progress": progress}, holders.values()) as version:
-            version.write("rows", merged, partition_by="bucket")
-            untouched = {number: name for number, name in holders.items() if number not in touched}
-            rewritten = dict.fromkeys(version.partitions("rows"), version.name)
-            version.facts["holders"] = untouched | rewritten
+        in_use = [segment.version for segment in segments]
+        with self._folder.replace(facts | {"progress": progress}, in_use) as version:
+            buckets = Buckets(self._keys, self._keys, n_buckets)
+            _, n_rows = store_counted(merged, partial(version.write, "rows", buckets=buckets))
+            names = Files(self._spark, version.path).names(f"{version.path}/rows")
+            new = _Segment(version.name, sorted(filter(_BUCKET_FILE.fullmatch, names)), n_rows)
+            version.facts["segments"] = [segment for segment in (*kept, new) if segment.files]
         held_load.discard()
 
+    def merge_once(self, name: str, rows: DataFrame) -> bool:
+        """Merge a load, unless one of this name has been. Returns whether it was new."""
+        done = self.done_loads()
+        if name not in done:
+            self.merge(rows, loads=[*done, name])
+        return name not in done
+
     def _facts(self) -> dict[str, Any]:
         version = self._folder.latest()
-        empty = {"n_buckets": self._n_buckets, "holders": {}, "progress": {}}
+        empty = {"n_buckets": self._n_buckets, "segments": [], "progress": {}}
         return version.facts if version else empty
 
-    def _read(self, holders: Iterable[tuple[str, str]]) -> DataFrame:
-        paths = [f"{self._folder.path}/{name}/rows/bucket={number}" for number, name in holders]
-        if not paths:
-            return small_table(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+    def _bucketed(self, segment: _Segment) -> DataFrame:
+        rows = Version.at(self._spark, f"{self._folder.path}/{segment.version}").read()
+        return rows.where(F.col("_metadata.file_name").isin(segment.files))
+
+    def _combined(self, parts: list[DataFrame]) -> DataFrame:
+        return self._combine(union_in_buckets(parts)).select(self._empty.columns)
+
+
+def _choose_rewritten(
+    segments: list[_Segment], load: dict[int, int]
+) -> tuple[list[_Segment], list[_Segment]]:
+    """What a load with this many rows per bucket rewrites, from the newest back, and what stays."""
+    rewritten, kept, n_rows = [], list(segments), sum(load.values())
+    for place in reversed(range(len(segments))):
+        touched, rest = segments[place].split(load)
+        if touched.n_rows > _STORED_PER_NEW_ROW * n_rows:
+            break
+        if touched.files:
+            rewritten.append(touched)
+            kept[place], n_rows = rest, n_rows + touched.n_rows
+    return rewritten, kept

@@ -35,13 +35,10 @@ class UsageCounts:
 
     def done_loads(self) -> list[str]:
         """The names of the loads that are in the table."""
-        return self._table.progress().get("loads", [])
+        return self._table.done_loads()
 
     def merge(self, name: str, usage: DataFrame) -> bool:
         """Add a load of ``(user_id, item_id, used_at)``. Returns False if it was added before."""
-        done = self.done_loads()
-        if name in done:
-            return False
         counts = (
             interactions(usage, "used_at")
             .groupBy(*PAIR)
@@ -52,8 +49,7 @@ class UsageCounts:
                 F.expr("1L AS n_loads"),
             )
         )
-        self._table.merge(counts, loads=[*done, name])
-        return True
+        return self._table.merge_once(name, counts)
 
     def read(self) -> DataFrame:
         """``(user_id, item_id, n_rows, first_used, last_used, n_loads)``."""

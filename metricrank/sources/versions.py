@@ -13,9 +13,10 @@ import json
 import re
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,10 +36,24 @@ _own_files: dict[str, set[str]] = {}
 
 @dataclass(frozen=True)
 class Buckets:
-    """A layout in which a table can be joined on ``key`` without being shuffled."""
+    """A layout in which a table can be joined on its ``keys`` without being shuffled.
 
-    key: str
+    There are ``count`` buckets, by default one per task, each sorted by ``order``.
+    """
+
+    keys: tuple[str, ...]
     order: tuple[str, ...]
+    count: int | None = None
+
+
+def union_in_buckets(parts: Sequence[DataFrame]) -> DataFrame:
+    """The union, by name, of tables that are dealt into buckets alike. It is still dealt so.
+
+    Spark sees that only if no column is qualified by the name of its table, hence the renaming.
+    """
+    names = parts[0].columns
+    renamed = (part.select(names).toDF(*(f"_{name}" for name in names)) for part in parts)
+    return reduce(DataFrame.union, renamed).toDF(*names)
 
 
 @contextmanager
@@ -79,16 +94,16 @@ class Version:
         partition_by: str | None = None,
         buckets: Buckets | None = None,
     ) -> DataFrame:
-        """Store a table, partitioned or in one bucket per task, and return the stored copy."""
+        """Store a table, partitioned or in buckets, and return the stored copy."""
         path = f"{self.path}/{table}"
         if buckets is None:
             rows.write.parquet(path, partitionBy=partition_by)
         else:
-            n, key = parallelism(self.spark), buckets.key
-            writer = rows.repartition(n, key).write.bucketBy(n, key).sortBy(*buckets.order)
+            n, keys = buckets.count or parallelism(self.spark), buckets.keys
+            writer = rows.repartition(n, *keys).write.bucketBy(n, *keys).sortBy(*buckets.order)
             with _passing_table_name(self.spark) as name:
                 writer.saveAsTable(name, "parquet", path=Files(self.spark, path).qualified(path))
-            self.clustering[table] = f"CLUSTERED BY ({key}) INTO {n} BUCKETS"
+            self.clustering[table] = f"CLUSTERED BY ({', '.join(keys)}) INTO {n} BUCKETS"
         self.schemas[table] = rows.schema.jsonValue()
         return self.read(table)
 

@@ -18,11 +18,12 @@ from metricrank.settings import Settings
 from metricrank.sources.merged import MergedTable
 from metricrank.sources.versions import VersionedFolder
 from metricrank.streaming.jobs import StreamJob, is_merged
-from metricrank.training.checkpoints import STATE_BUCKETS, is_large
+from metricrank.training.checkpoints import is_large
+from metricrank.training.layers import STATE_BUCKETS
 from metricrank.training.step import Candidates, apply_terms, drawn_terms
 
 _BEFORE_ANY_DAY = -(2**31) + 1
-_INBOX = "day INT, user_id BIGINT, item_id BIGINT, delivery BIGINT"
+_INBOX = "day INT, user_id BIGINT, item_id BIGINT, delivery BIGINT, part INT"
 _MODEL_TABLES = {
     "state": "side STRING, id BIGINT, features ARRAY<DOUBLE>, grad_sq_sum DOUBLE",
     "counts": "side STRING, id BIGINT, n_rows BIGINT",
@@ -42,7 +43,7 @@ class OnlineTraining(StreamJob):
         super().__init__(spark, folder)
         self._settings = settings
         self._inbox = MergedTable(
-            spark, f"{folder}/inbox", _INBOX, ["delivery"], self._still_waiting
+            spark, f"{folder}/inbox", _INBOX, ["delivery", "part"], self._still_waiting
         )
         self._model = VersionedFolder(spark, f"{folder}/model")
         self._batches = VersionedFolder(spark, f"{folder}/batches")
@@ -51,7 +52,8 @@ class OnlineTraining(StreamJob):
         """Put one micro-batch in the inbox, unless it is there, and train on the complete dates."""
         if not is_merged(self._inbox, batch_id):
             day = f"greatest({utc_day('arrived_at')}, {self._last_trained_day() + 1}) AS day"
-            rows = interactions(batch, day, f"{batch_id}L AS delivery")
+            origin = f"{batch_id}L AS delivery", "spark_partition_id() AS part"
+            rows = interactions(batch, day, *origin)
             days = {row.day for row in rows.select("day").distinct().collect()}
             days = sorted(days.union(self._waiting_days()))
             self._inbox.merge(rows, batch_id=batch_id, days=days)
@@ -104,7 +106,7 @@ class OnlineTraining(StreamJob):
             joining = newcomers.where(f"day = {day}").drop("day")
             if large:
                 # Dealt like the buckets of the state, which the union then keeps.
-                joining = joining.repartition(parallelism(self.spark), STATE_BUCKETS.key)
+                joining = joining.repartition(parallelism(self.spark), *STATE_BUCKETS.keys)
             state = state.unionByName(joining)
             factors = Factors.from_stacked(state, settings.rank, n_ids["user"], n_ids["item"])
             candidates = Candidates(factors)

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from metricrank.operators.skew import row_bytes
 from metricrank.runtime import RollingCut, broadcast_bytes
 from metricrank.settings import Settings
-from metricrank.sources.versions import Buckets, VersionedFolder
+from metricrank.sources.versions import VersionedFolder
+from metricrank.training.layers import STATE_BUCKETS, StepLayers
 
 
 def is_large(spark: SparkSession, n_ids: int, rank: int) -> bool:
@@ -20,10 +21,6 @@ def is_large(spark: SparkSession, n_ids: int, rank: int) -> bool:
     return n_ids * row_bytes(rank + 1) > broadcast_bytes(spark)
 
 
-# Sorted by side first, so that reading the items skips the pages of the users.
-STATE_BUCKETS = Buckets(key="id", order=("side", "id"))
-
-
 @dataclass(frozen=True)
 class Checkpoint:
     """All that a run needs to go on.
@@ -46,7 +43,7 @@ class Checkpoints:
 
     def __init__(self, spark: SparkSession, run_folder: str):
         self._folder = VersionedFolder(spark, f"{run_folder}/checkpoints")
-        self._held_in_buckets = VersionedFolder(spark, f"{run_folder}/between_checkpoints")
+        self._layers = StepLayers(spark, f"{run_folder}/between_checkpoints")
         self._held = RollingCut()
 
     def save(self, checkpoint: Checkpoint, in_buckets: bool = False) -> DataFrame:
@@ -58,16 +55,18 @@ class Checkpoints:
         }
         buckets = STATE_BUCKETS if in_buckets else None
         stored = self._folder.publish(checkpoint.state, facts, buckets=buckets)
-        self._held_in_buckets.discard_own()
+        self._layers.discard()
         self._held.discard()
         return stored
 
-    def hold(self, state: DataFrame, in_buckets: bool = False) -> DataFrame:
-        """Store a state between two checkpoints, until the next one is stored."""
-        if in_buckets:
-            return self._held_in_buckets.publish(state, buckets=STATE_BUCKETS)
+    def hold(self, state: DataFrame) -> DataFrame:
+        """Store a small state between two checkpoints, until the next one is stored."""
         return self._held.cut(state)
 
+    def hold_changes(self, state: DataFrame, changes: DataFrame) -> DataFrame:
+        """As ``hold``, for a large state of which a step has changed only some rows."""
+        return self._layers.add(state, changes)
+
     def latest(self) -> Checkpoint:
         """The newest complete checkpoint. A half-written one is ignored."""
         version = self._folder.current()

@@ -5,10 +5,11 @@ A *run* is ``(user_id, item_id, draw_key, first_copy, n_copies)``: the samples o
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from metricrank.search.kernels import Batches, Tile, coordinate_rows
@@ -31,54 +32,53 @@ def mine_terms(batches: Batches, catalog: Tile, settings: Settings) -> Batches:
 
     Every run's item must be in the catalogue. The candidates never become rows.
     """
+    return _mine(batches, catalog, lambda positions: positions, len(catalog.ids), settings)
 
+
+def mine_fetched_terms(
+    batches: Batches, fetched: Tile, positions: np.ndarray, n_items: int, settings: Settings
+) -> Batches:
+    """As ``mine_terms``, with only the items at some ``positions`` of the catalogue at hand."""
+    index = pd.Index(positions)
+
+    def place(drawn: np.ndarray) -> np.ndarray:
+        return index.get_indexer(drawn.ravel()).reshape(drawn.shape)
+
+    return _mine(batches, fetched, place, n_items, settings)
+
+
+def needed_items(batches: Batches, n_items: int, settings: Settings) -> tuple[np.ndarray, ...]:
+    """The distinct positions of the candidates that some runs draw, and the ids of their items."""
+    drawn, used = [], []
+    for runs in batches:
+        used.append(runs["item_id"].to_numpy())
+        drawn += (candidate_positions(words[1:], n_items) for _, words in _expand(runs, settings))
+    positions = np.sort(np.concatenate(drawn, axis=None))
+    return positions[np.diff(positions, prepend=-1) > 0], np.unique(np.concatenate(used))
+
+
+def _mine(
+    batches: Batches,
+    tile: Tile,
+    place: Callable[[np.ndarray], np.ndarray],
+    n_items: int,
+    settings: Settings,
+) -> Batches:
     def chunks(runs: pa.RecordBatch) -> Iterator[_Chunk]:
-        used = catalog.find(runs["item_id"])
-        for rows, _, words in _expand(runs, settings):
-            items = candidate_positions(words, len(catalog.ids))
+        used = tile.find(runs["item_id"])
+        for rows, words in _expand(runs, settings):
+            items = place(candidate_positions(words, n_items))
             items[0] = used[rows]
             yield _Chunk(rows, words, items)
 
-    sums = _Sums(catalog, len(catalog.ids), settings)
+    sums = _Sums(tile, n_items, settings)
     for runs in batches:
         yield sums.add(runs, chunks(runs))
     yield sums.item_terms()
 
 
-def list_candidates(batches: Batches, n_items: int, settings: Settings) -> Batches:
-    """``(user_id, item_id, copy_no, slot, item_idx)`` for every candidate of some runs."""
-    for runs in batches:
-        for rows, copies, words in _expand(runs, settings):
-            repeated = np.repeat(rows, settings.n_candidates)
-            yield pa.record_batch(
-                {
-                    "user_id": runs["user_id"].take(repeated),
-                    "item_id": runs["item_id"].take(repeated),
-                    "copy_no": np.repeat(copies, settings.n_candidates),
-                    "slot": np.tile(np.arange(1, len(words), dtype=np.int32), len(rows)),
-                    "item_idx": candidate_positions(words[1:], n_items).T.ravel(),
-                }
-            )
-
-
-def mine_joined_terms(batches: Batches, n_items: int, settings: Settings) -> Batches:
-    """As ``mine_terms``, for samples that bring their ``slots``: ``(slot, id, features)``."""
-    for samples in batches:
-        slots, rows = samples["slots"].flatten(), np.arange(len(samples))
-        ids, firsts, places = np.unique(slots.field("id"), return_index=True, return_inverse=True)
-        tile = Tile(ids, coordinate_rows(slots.field("features").take(firsts), settings.rank))
-        words = slot_words(samples["draw_key"].to_numpy(), samples["copy_no"].to_numpy(), settings)
-        items = np.empty(words.shape, np.intp)
-        items[slots.field("slot").to_numpy(), np.repeat(rows, len(words))] = places
-        sums = _Sums(tile, n_items, settings)
-        yield sums.add(samples, [_Chunk(rows, words, items)])
-        yield sums.item_terms()
-
-
-def _expand(
-    runs: pa.RecordBatch, settings: Settings
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For a few samples at a time: the row of their run, their copy number and their words."""
+def _expand(runs: pa.RecordBatch, settings: Settings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For a few samples at a time: the row of their run, and their words."""
     size = max(1, _SLOTS_PER_CHUNK // (settings.n_candidates + 1))
     keys, n_copies = runs["draw_key"].to_numpy(), runs["n_copies"].to_numpy()
     starts, total = np.cumsum(n_copies) - n_copies, n_copies.sum()
@@ -86,8 +86,7 @@ def _expand(
     for first in range(0, total, size):
         samples = np.arange(first, min(first + size, total))
         rows = np.searchsorted(starts, samples, "right") - 1
-        copies = samples + shifts[rows]
-        yield rows, copies, slot_words(keys[rows], copies, settings)
+        yield rows, slot_words(keys[rows], samples + shifts[rows], settings)
 
 
 class _Sums:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from metricrank.factors import Factors
@@ -54,9 +56,11 @@ def _advance(start: Checkpoint, checkpoints: Checkpoints, stop_after: int | None
         own = f"batch_no = {batch_numbers[step]}"
         factors = Factors.from_stacked(state, settings.rank, n_users, n_items)
         terms = logged_terms(samples.where(own), candidates.where(own), factors, n_items, settings)
-        state = apply_terms(state, terms, settings, is_small=not large)
+        stepped = partial(apply_terms, state, terms, settings, is_small=not large)
         if step % settings.checkpoint_interval == 0:
-            state = checkpoints.save(Checkpoint(state, step + 1, settings, start.source), large)
+            state = checkpoints.save(Checkpoint(stepped(), step + 1, settings, start.source), large)
+        elif large:
+            state = checkpoints.hold_changes(state, stepped(only_changed=True))
         else:
-            state = checkpoints.hold(state, large)
+            state = checkpoints.hold(stepped())
     return Factors.from_stacked(state, settings.rank, n_users, n_items)

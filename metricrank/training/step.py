@@ -6,12 +6,11 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from metricrank.factors import Factors
 from metricrank.operators.adagrad import adagrad_update
-from metricrank.operators.interactions import PAIR, item_catalog
-from metricrank.operators.skew import expand_runs
+from metricrank.operators.interactions import PAIR
+from metricrank.operators.sampling import block_of_run
 from metricrank.operators.triplets import (
     gradient_terms,
     hardest_negatives,
@@ -22,21 +21,25 @@ from metricrank.operators.triplets import (
 from metricrank.search.tiles import Catalog, tile_capacity
 from metricrank.settings import Settings
 from metricrank.training.draws import draw_key
-from metricrank.training.kernel import list_candidates, mine_joined_terms, mine_terms
+from metricrank.training.kernel import mine_fetched_terms, mine_terms, needed_items
+from metricrank.training.pages import ItemPages
 
-_SAMPLE = (*PAIR, "copy_no")
 _TERMS = "side STRING, id BIGINT, gradient ARRAY<DOUBLE>"
 
 
 class Candidates:
-    """The items that steps draw from: broadcast if they fit, and otherwise numbered once."""
+    """The items that steps draw from: broadcast if they fit, and otherwise cut into pages once.
 
-    def __init__(self, factors: Factors):
-        self.catalog = self.index = None
+    A caller that knows the ``batch_size``, in samples, saves each step a job that counts them.
+    """
+
+    def __init__(self, factors: Factors, batch_size: int | None = None):
+        self.catalog = self.pages = None
+        self.batch_size = batch_size
         if factors.n_items <= tile_capacity(factors.items, factors.rank):
             self.catalog = Catalog.of(factors)
         else:
-            self.index, _ = item_catalog(factors.items)
+            self.pages = ItemPages(factors.items, factors.rank)
 
     def follow(self, factors: Factors) -> None:
         """Take over new vectors of the same items."""
@@ -65,9 +68,10 @@ def drawn_terms(
 ) -> DataFrame:
     """The gradient terms of one step of ``pack_samples``, with fresh candidates and dropout.
 
-    If the catalogue is broadcast, each task draws and measures its own candidates. Otherwise they
-    fetch their vectors by a join first. Both ways give the same terms. These lie on a fine binary
-    grid, so their sums, and with them the model, do not depend on the order of rows.
+    Each task draws and measures its own candidates. If the catalogue is not broadcast, a block of
+    samples draws them twice: once to fetch the distinct vectors that it needs, and once to use
+    them. Both ways give the same terms. These lie on a fine binary grid, so their sums, and with
+    them the model, do not depend on the order of rows.
     """
     runs = runs.where(f"step = {step}").selectExpr(
         *(f"bigint({name}) AS {name}" for name in PAIR),
@@ -79,37 +83,29 @@ def drawn_terms(
     if candidates.catalog:
         return candidates.catalog.scan(with_users, partial(mine_terms, settings=settings), _TERMS)
 
-    sizes = {"n_items": factors.n_items, "settings": settings}
-    drawn = runs.mapInArrow(
-        partial(list_candidates, **sizes),
-        "user_id BIGINT, item_id BIGINT, copy_no BIGINT, slot INT, item_idx BIGINT",
-    )
-    # Positions are drawn uniformly, so none of them is a hot key.
-    placed = candidates.index.join(factors.items.hint("merge"), "item_id")
-    placed = placed.selectExpr("item_idx", "bigint(item_id) AS id", "features").hint("merge")
-    negatives = drawn.join(placed, "item_idx").selectExpr(
-        *_SAMPLE, "struct(slot, id, features) AS entry"
+    spark, sizes = runs.sparkSession, {"n_items": factors.n_items, "settings": settings}
+    batch_size = candidates.batch_size or runs.selectExpr("sum(n_copies)").first()[0] or 1
+    block_samples = max(1, tile_capacity(runs, factors.rank) // (settings.n_candidates + 1))
+    block, n_blocks = block_of_run(spark, batch_size, block_samples)
+    fetched = candidates.pages.fetch(
+        runs.selectExpr("*", f"{block} AS block"), partial(needed_items, **sizes), factors.items
     )
-    positives = expand_runs(factors.join_vectors(with_users, "item", "used")).selectExpr(
-        *_SAMPLE, "draw_key", "features", "struct(0 AS slot, item_id AS id, used AS features) entry"
-    )
-    return (
-        positives.unionByName(negatives, allowMissingColumns=True)
-        .repartition(*_SAMPLE)
-        .groupBy(*_SAMPLE)
-        .agg(
-            F.expr("max(draw_key) AS draw_key"),
-            F.expr("any_value(features, true) AS features"),
-            F.expr("collect_list(entry) AS slots"),
-        )
-        .mapInArrow(partial(mine_joined_terms, **sizes), _TERMS)
+    return candidates.pages.scan(
+        with_users.selectExpr("*", f"{block} AS block"),
+        fetched,
+        n_blocks,
+        partial(mine_fetched_terms, **sizes),
+        _TERMS,
     )
 
 
 def apply_terms(
-    state: DataFrame, terms: DataFrame, settings: Settings, is_small: bool = False
+    state: DataFrame,
+    terms: DataFrame,
+    settings: Settings,
+    is_small: bool = False,
+    only_changed: bool = False,
 ) -> DataFrame:
-    """The state after the optimiser's step. Terms of ids outside the state are ignored."""
-    return adagrad_update(
-        state, terms, settings.rank, settings.step_size, settings.max_sq_norm, is_small
-    )
+    """The state after ``adagrad_update``. Terms of ids outside the state are ignored."""
+    optimiser = settings.rank, settings.step_size, settings.max_sq_norm
+    return adagrad_update(state, terms, *optimiser, is_small, only_changed)

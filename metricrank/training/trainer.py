@@ -42,7 +42,11 @@ class Run:
         self._on_epoch = on_epoch or (lambda epoch, factors: None)
         self._checkpoints = Checkpoints(spark, folder)
         self._n_items = (data.item_ids() if fixed_items is None else fixed_items).count()
-        self._is_large = is_large(spark, data.strata.n_users + self._n_items, settings.rank)
+        self._batch_size = len(data.strata.sizes) * settings.stratum_samples(data.strata.n_users)
+        n_ids = data.strata.n_users + self._n_items
+        self._is_large = is_large(spark, n_ids, settings.rank)
+        # A sample has terms for one user and two items.
+        self._has_few_terms = not is_large(spark, min(n_ids, 3 * self._batch_size), settings.rank)
         self._batches = DrawnBatches(data, settings, f"{folder}/batches")
         self._candidates: Candidates | None = None
 
@@ -61,12 +65,14 @@ class Run:
             epoch, batch = divmod(step, settings.batches_per_epoch)
             if batch == 0:
                 self._on_epoch(epoch, self._factors(state))
-            state = self._step(state, step)
             ends_epoch = batch == settings.batches_per_epoch - 1
             if ends_epoch or batch % settings.checkpoint_interval == 0:
-                state = self._save(state, step + 1)
+                state = self._save(self._step(state, step), step + 1)
+            elif self._is_large:
+                changes = self._step(state, step, only_changed=True)
+                state = self._checkpoints.hold_changes(state, changes)
             else:
-                state = self._checkpoints.hold(state, in_buckets=self._is_large)
+                state = self._checkpoints.hold(self._step(state, step))
         self._batches.discard()
         if self._candidates:
             self._candidates.release()
@@ -74,14 +80,14 @@ class Run:
             self._on_epoch(settings.epochs, self._factors(state))
         return self._factors(state)
 
-    def _step(self, state: DataFrame, step: int) -> DataFrame:
+    def _step(self, state: DataFrame, step: int, only_changed: bool = False) -> DataFrame:
         factors, samples = self._factors(state), self._batches.including(step)
         if self._candidates is None:
-            self._candidates = Candidates(factors)
+            self._candidates = Candidates(factors, self._batch_size)
         elif self._fixed_items is None:
             self._candidates.follow(factors)
         terms = drawn_terms(samples, factors, self._candidates, self._settings, step)
-        return apply_terms(state, terms, self._settings, is_small=not self._is_large)
+        return apply_terms(state, terms, self._settings, self._has_few_terms, only_changed)
 
     def _factors(self, state: DataFrame) -> Factors:
         sizes = self._data.strata.n_users, self._n_items

@@ -33,6 +33,19 @@ def sorted_rows(frame):
     return sorted(map(tuple, frame.collect()), key=lambda row: [(x is None, x) for x in row])
 
 
+def scans_below_a_shuffle(frame):
+    """The names of the sources of a plan whose rows pass through a shuffle."""
+
+    def visit(plan, is_below):
+        children = plan.children()
+        if is_below and not children.size():
+            yield plan.nodeName()
+        for n in range(children.size()):
+            yield from visit(children.apply(n), is_below or plan.nodeName() == "Exchange")
+
+    return list(visit(frame._jdf.queryExecution().executedPlan().initialPlan(), False))
+
+
 def state_of(stacked):
     """``{(side, id): (vector, sum)}`` of a stacked model."""
     return {(r.side, r.id): (np.array(r.features), r.grad_sq_sum) for r in stacked.collect()}

@@ -14,8 +14,8 @@ from metricrank.sources import snapshots
 from metricrank.sources.merged import MergedTable
 from metricrank.sources.tables import SCHEMAS, read_table
 from metricrank.sources.usage_counts import UsageCounts
-from metricrank.sources.versions import publish, read_published
-from tests.helpers import factors_of, pairs_table, sorted_rows
+from metricrank.sources.versions import Version, publish, read_published
+from tests.helpers import factors_of, pairs_table, scans_below_a_shuffle, sorted_rows
 
 
 def failing(rows):
@@ -117,6 +117,35 @@ def test_a_merge_stores_one_row_per_key_and_rewrites_only_touched_buckets(spark,
     assert len(os.listdir(folder)) == 3
 
 
+def test_small_loads_rewrite_little_of_a_large_table_and_shuffle_none_of_it(
+    spark, folder, monkeypatch
+):
+    def add_up(rows):
+        return rows.groupBy("id").sum("n").toDF("id", "n")
+
+    def write(version, table, rows, buckets):
+        dealt = rows.repartition(buckets.count, *buckets.keys)
+        shuffled.extend(scans_below_a_shuffle(dealt))
+        stored = original_write(version, table, rows, buckets=buckets)
+        written.append(stored.count())
+        return stored
+
+    shuffled, written, original_write = [], [], Version.write
+    monkeypatch.setattr(Version, "write", write)
+    table = MergedTable(spark, folder, "id BIGINT, n BIGINT", ["id"], add_up)
+    for ids in ((0, 200_000), (0, 100), (50, 150)):
+        table.merge(spark.range(*ids).selectExpr("id", "1L AS n"))
+    totals = table.read().groupBy("n").count()
+    assert sorted_rows(totals) == [(1, 199_850), (2, 100), (3, 50)]
+    assert scans_below_a_shuffle(table.read()) == []
+
+    table.merge(spark.range(195_000, 205_000).selectExpr("id", "1L AS n"))
+    stored = spark.read.parquet(*table.read().inputFiles())
+    assert sorted_rows(stored.groupBy("n").count()) == [(1, 199_850), (2, 5100), (3, 50)]
+    assert written == [200_000, 100, 150, 205_000]
+    assert shuffled == ["Scan ExistingRDD"] * 4
+
+
 def cluster_session(conf):
     """Just enough of a session on a cluster to look up the shared folder."""
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
