@@ -24,6 +24,7 @@ from metricrank.streaming.monitoring import DailyFit, SupportCounts
 from metricrank.streaming.online import OnlineTraining
 from metricrank.streaming.replay import deliveries_by_hash, deliveries_by_time, replay, replay_lines
 from metricrank.streaming.scoring import BestItems
+from metricrank.streaming.screening import UsageScreen
 from metricrank.streaming.updates import LatestVectors
 
 
@@ -40,6 +41,23 @@ SELECT user_id, item_id, count(*) AS n_rows FROM parsed
 WHERE user_id IS NOT NULL AND item_id IS NOT NULL GROUP BY ALL"""
 
 
+def stream_screen_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log without redelivered rows, and its late and incomplete ones from the quarantine."""
+    folder = run_folder(spark, "stream-screen")
+    deliveries = deliveries_by_time(read_table(spark, data_dir, "usage_log"), "arrived_at")
+    return replay(deliveries, f"{folder}/landing", UsageScreen(spark, folder)).outcomes()
+
+
+STREAM_SCREEN_USAGE_SQL = """
+SELECT user_id, item_id, used_at, arrived_at,
+       CASE WHEN user_id IS NULL OR item_id IS NULL OR used_at IS NULL THEN 'incomplete'
+            WHEN epoch_us(arrived_at) - epoch_us(used_at) > 86400000000 THEN 'late'
+            ELSE 'kept' END AS outcome
+FROM usage_log
+QUALIFY outcome != 'kept'
+     OR row_number() OVER (PARTITION BY user_id, item_id, used_at ORDER BY arrived_at) = 1"""
+
+
 def stream_support_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running row counts per user and item, with the time at which each reached ten."""
     folder = run_folder(spark, "stream-support")

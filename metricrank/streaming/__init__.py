@@ -1,5 +1,6 @@
 """Structured Streaming jobs. Each keeps its checkpoint and its output in one folder.
 
-No row is ever too late for these jobs, so they use no watermark, and their results do not depend
-on how the stream is cut into micro-batches or on where it is stopped and restarted.
+Their results do not depend on how the stream is cut into micro-batches or on where it is stopped
+and restarted. No row is ever dropped for coming late: only ``screening`` has a watermark, and uses
+it just to forget.
 """
