@@ -17,6 +17,11 @@ def interactions(usage: DataFrame, *also: str) -> DataFrame:
     )
 
 
+def timed_interactions(usage: DataFrame) -> DataFrame:
+    """``(user_id, item_id, used_at)`` for the rows that have all three."""
+    return interactions(usage.where("used_at IS NOT NULL"), "used_at")
+
+
 def count_rows(rows: DataFrame, *keys: str) -> DataFrame:
     """One row per key with its number of rows, ``n_rows``."""
     return rows.groupBy(*keys).agg(F.expr("count(*) AS n_rows"))

@@ -29,6 +29,11 @@ def rejected_updates(updates: DataFrame, rank: int) -> DataFrame:
     return with_verdict(updates, rank).where("verdict != 'ok'")
 
 
+def sound_updates(updates: DataFrame, rank: int) -> DataFrame:
+    """The rows that may reach the model."""
+    return with_verdict(updates, rank).where("verdict = 'ok'").drop("verdict")
+
+
 def update_verdicts(updates: DataFrame, rank: int) -> DataFrame:
     """One row per update: ``(update_id, user_id, verdict, n_copies)``."""
     return (
@@ -45,7 +50,7 @@ def newest_per_user(updates: DataFrame) -> DataFrame:
 
 def latest_updates(updates: DataFrame, rank: int) -> DataFrame:
     """Each user's newest sound update. An unsound row never hides an older sound one."""
-    return newest_per_user(with_verdict(updates, rank).where("verdict = 'ok'").drop("verdict"))
+    return newest_per_user(sound_updates(updates, rank))
 
 
 def upsert_users(users: DataFrame, latest: DataFrame) -> DataFrame:

@@ -66,11 +66,13 @@ VECTORS_SQL = """vectors AS (
     UNION ALL
     SELECT 'item', item_id, features, grad_sq_sum FROM item_factors)"""
 
-LATEST_UPDATES_SQL = f"""latest AS (
-    SELECT * FROM factor_updates
+SOUND_UPDATES_SQL = f"""SELECT * FROM factor_updates
     WHERE user_id IS NOT NULL AND len(features) = {STORED_RANK}
       AND len(list_filter(features, lambda x: isfinite(x))) = {STORED_RANK}
-      AND isfinite(grad_sq_sum) AND grad_sq_sum >= 0
+      AND isfinite(grad_sq_sum) AND grad_sq_sum >= 0"""
+
+LATEST_UPDATES_SQL = f"""latest AS (
+    {SOUND_UPDATES_SQL}
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY saved_at DESC, update_id DESC) = 1)"""
 
 
