@@ -21,7 +21,7 @@ _MOST_LEVELS = 16
 # Opening a leaf costs as much as measuring this many members, and smaller ones are not split.
 _LEAF_MEMBERS = 96
 # A split is undone unless it lowers the cost to this share.
-_USEFUL_SAVING = 0.75
+_USEFUL_SAVING = 0.7
 _LIMITS_AT_ONCE = 2**17
 _RELATIVE_ERROR = 1e-9
 # Lengths whose squares neither vanish nor overflow.
@@ -45,8 +45,8 @@ class Balls:
 
 @dataclass
 class _Node:
-    """A ball. Its ``cost`` is the work in its leaves, each weighted by its radius, since a limit
-    cuts a ball about as often as the ball is wide.
+    """A ball. Its ``cost`` is the work in its leaves, each weighted by its squared radius, which
+    stands for how often it has to be opened.
     """
 
     members: np.ndarray
@@ -62,7 +62,7 @@ def _grow(coordinates: np.ndarray, members: np.ndarray, n_levels: int) -> _Node:
     centre = own.mean(axis=1)
     gaps = squared_distances(own, centre)
     radius = np.sqrt(gaps.max())
-    leaf = _Node(members, centre, radius, (len(members) + _LEAF_MEMBERS) * radius)
+    leaf = _Node(members, centre, radius, (len(members) + _LEAF_MEMBERS) * gaps.max())
     if len(members) <= _LEAF_MEMBERS or not n_levels or not _SHORTEST < radius < _LONGEST:
         return leaf
     labels = nearest_centres(own, refine(own, _outposts(own, gaps), n_passes=2))
@@ -112,9 +112,14 @@ class BallTree:
         self.n_distances = 0
 
     def count_within(
-        self, vectors: np.ndarray, owners: np.ndarray, limits: np.ndarray
+        self, vectors: np.ndarray, owners: np.ndarray, limits: np.ndarray, on_limit: np.ndarray
     ) -> np.ndarray:
-        """For each squared limit, the members within it of its vector. ``owners`` ascends."""
+        """For each squared limit, the members within it of its vector. ``owners`` ascends.
+
+        ``on_limit`` names a member that is known to lie exactly on the limit, or is -1. Its tie
+        then needs no second look.
+        """
+        known_in = np.where(on_limit >= 0, self._leaf_of[on_limit], -1)
         counts, numbers = np.zeros(len(limits), np.int64), np.arange(len(limits))
         firsts = numbers[::_LIMITS_AT_ONCE]
         pending = [(self._root, numbers[first : first + _LIMITS_AT_ONCE]) for first in firsts]
@@ -123,7 +128,8 @@ class BallTree:
             is_new = np.diff(owners[asked], prepend=-1) > 0
             asking, rows = vectors[:, owners[asked[is_new]]], np.cumsum(is_new) - 1
             if not node.children:
-                counts[asked] += self._count_in_leaf(node, asking, rows, limits[asked])
+                n_known = known_in[asked] == node.members[0]
+                counts[asked] += self._count_in_leaf(node, asking, rows, limits[asked], n_known)
                 continue
             least, most = self._bounds(node, asking)
             inside = most[rows] <= limits[asked, None]
@@ -176,18 +182,32 @@ class BallTree:
             yield first, own, *screen.estimate(vectors[:, first : first + size])
 
     def _count_in_leaf(
-        self, leaf: _Node, vectors: np.ndarray, rows: np.ndarray, limits: np.ndarray
+        self,
+        leaf: _Node,
+        vectors: np.ndarray,
+        rows: np.ndarray,
+        limits: np.ndarray,
+        n_known: np.ndarray,
     ) -> np.ndarray:
+        """All estimates that may be within a limit, less the near ties that turn out not to be."""
         counts, members = np.empty(len(rows), np.int64), self._screens[leaf.members[0]].coordinates
         for first, own, estimates, slack in self._blocks(leaf, vectors, rows):
-            estimates.sort(axis=1)
-            local, limit = rows[own] - first, limits[own]
-            most = _count_at_most(estimates, local, limit + slack[local])
-            in_doubt = (most > 0) & (estimates[local, most - 1] > limit - slack[local])
-            if in_doubt.any():
-                redone, again = np.unique(local[in_doubt], return_inverse=True)
-                exact = squared_distances(vectors[:, first + redone, None], members)
-                most[in_doubt] = _count_at_most(np.sort(exact, axis=1), again, limit[in_doubt])
+            ascending, local, limit = np.sort(estimates, axis=1), rows[own] - first, limits[own]
+            low, high = limit - slack[local], limit + slack[local]
+            most = _count_at_most(ascending, local, high)
+            last_unknown = most - n_known[own] - 1
+            in_doubt = np.flatnonzero((last_unknown >= 0) & (ascending[local, last_unknown] > low))
+            if len(in_doubt) > len(vectors) * len(estimates):
+                # With more doubts per row than coordinates, measuring whole rows is cheaper.
+                exact = squared_distances(vectors[:, first : first + len(estimates), None], members)
+                most = _count_at_most(np.sort(exact, axis=1), local, limit)
+            elif len(in_doubt):
+                theirs = estimates[local[in_doubt]]
+                is_near = (theirs > low[in_doubt, None]) & (theirs <= high[in_doubt, None])
+                number, tied = pairs_where(is_near)
+                asked = in_doubt[number]
+                exact = squared_distances(vectors[:, first + local[asked]], members[:, tied])
+                np.subtract.at(most, asked[exact > limit[asked]], 1)
             counts[own] = most
         return counts
 

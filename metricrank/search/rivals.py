@@ -67,14 +67,16 @@ def count_rivals(
             wanted = ~_is_excluded(probes, owners, targets.field("id"))
             targets, owners = targets.filter(wanted), owners[wanted]
         fields = dict(zip(targets.type.names, targets.flatten()))
-        distances = _target_distances(fields, vectors, owners, tile)
+        members = tile.find(fields["id"])
+        distances = _target_distances(fields, vectors.take(owners, 1), members, tile)
         limits = distances + rivalry.margin
         n_rivals, nearest = np.zeros(len(targets), np.int64), np.full(len(probes), np.nan)
         if len(targets) and len(tile.ids):
             tree = tree or BallTree(tile.coordinates)
             holders, own = _own_members(probes, tile)
             to_own = squared_distances(vectors.take(holders, 1), tile.coordinates.take(own, 1))
-            n_rivals = tree.count_within(vectors, owners, limits)
+            on_limit = np.where(limits == distances, members, -1)
+            n_rivals = tree.count_within(vectors, owners, limits, on_limit)
             n_rivals -= _count_listed(holders, to_own, owners, limits)
             if rivalry.with_nearest:
                 np.fmin.at(nearest, owners[n_rivals > 0], limits[n_rivals > 0])
@@ -92,15 +94,15 @@ def count_rivals(
 
 
 def _target_distances(
-    targets: dict[str, pa.Array], vectors: np.ndarray, owners: np.ndarray, tile: Tile
+    targets: dict[str, pa.Array], vectors: np.ndarray, members: np.ndarray, tile: Tile
 ) -> np.ndarray:
     if "distance" in targets:
         return targets["distance"].to_numpy()
     if "features" in targets:
         theirs = coordinate_rows(targets["features"], len(vectors))
     else:
-        theirs = tile.coordinates.take(tile.find(targets["id"]), 1)
-    return squared_distances(vectors.take(owners, 1), theirs)
+        theirs = tile.coordinates.take(members, 1)
+    return squared_distances(vectors, theirs)
 
 
 def _is_excluded(probes: pa.RecordBatch, owners: np.ndarray, ids: pa.Array) -> np.ndarray:

@@ -34,7 +34,8 @@ def search_and_compare(members, probes, targets):
     limits = np.concatenate([own[chosen] for own, chosen in zip(distances, targets)])
     tree = BallTree(members.T.copy())
     expected = [(distances[owner] <= limit).sum() for owner, limit in zip(owners, limits)]
-    assert tree.count_within(probes.T, owners, limits).tolist() == expected
+    on_limit = np.where(np.arange(len(limits)) % 3, np.concatenate(targets), -1)
+    assert tree.count_within(probes.T, owners, limits, on_limit).tolist() == expected
     nearest = tree.nearest(probes.T, np.full(len(probes), np.inf), owners, np.concatenate(targets))
     others = (np.delete(own, chosen) for own, chosen in zip(distances, targets))
     assert nearest.tolist() == [own.min(initial=np.inf) for own in others]
