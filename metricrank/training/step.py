@@ -11,6 +11,7 @@ from metricrank.factors import Factors
 from metricrank.operators.adagrad import adagrad_update
 from metricrank.operators.interactions import PAIR
 from metricrank.operators.sampling import block_of_run
+from metricrank.operators.skew import row_bytes
 from metricrank.operators.triplets import (
     gradient_terms,
     hardest_negatives,
@@ -18,12 +19,15 @@ from metricrank.operators.triplets import (
     rank_weights,
     triplet_margins,
 )
+from metricrank.runtime import group_rows
 from metricrank.search.tiles import Catalog, tile_capacity
 from metricrank.settings import Settings
 from metricrank.training.draws import draw_key
 from metricrank.training.kernel import mine_fetched_terms, mine_terms, needed_items
 from metricrank.training.pages import ItemPages
 
+# The most that the fetched vectors of one block take, if no item is drawn twice.
+_BLOCK_BYTES = 64 * 2**20
 _TERMS = "side STRING, id BIGINT, gradient ARRAY<DOUBLE>"
 
 
@@ -85,7 +89,8 @@ def drawn_terms(
 
     spark, sizes = runs.sparkSession, {"n_items": factors.n_items, "settings": settings}
     batch_size = candidates.batch_size or runs.selectExpr("sum(n_copies)").first()[0] or 1
-    block_samples = max(1, tile_capacity(runs, factors.rank) // (settings.n_candidates + 1))
+    sample_bytes = (settings.n_candidates + 1) * row_bytes(factors.rank)
+    block_samples = max(1, min(_BLOCK_BYTES // sample_bytes, group_rows(spark)))
     block, n_blocks = block_of_run(spark, batch_size, block_samples)
     fetched = candidates.pages.fetch(
         runs.selectExpr("*", f"{block} AS block"), partial(needed_items, **sizes), factors.items

@@ -10,7 +10,7 @@ import pytest
 from metricrank import Settings
 from metricrank.operators.sampling import pack_samples
 from metricrank.operators.skew import row_bytes
-from metricrank.runtime import BROADCAST_BYTES
+from metricrank.runtime import BROADCAST_BYTES, GROUP_ROWS
 from metricrank.training import pages, step, trainer
 from metricrank.training.checkpoints import Checkpoints
 from metricrank.training.kernel import needed_items
@@ -83,7 +83,9 @@ def test_fetched_vectors_give_the_terms_of_a_broadcast_catalogue(spark):
         terms = step.drawn_terms(runs, factors, step.Candidates(factors), SETTINGS, 0)
         return terms.selectExpr("side", "id", "posexplode(gradient)").groupBy("side", "id", "pos")
 
-    shared, fetched = (summed_terms(each).sum("col") for each in (spark, session_for(spark, 299)))
+    in_blocks = session_for(spark, 20)
+    in_blocks.conf.set(GROUP_ROWS, "250")
+    shared, fetched = (summed_terms(each).sum("col") for each in (spark, in_blocks))
     assert sorted_rows(fetched) == sorted_rows(shared)
 
 
