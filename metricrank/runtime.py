@@ -5,7 +5,9 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 import pyarrow as pa
@@ -20,6 +22,7 @@ BROADCAST_BYTES = "spark.metricrank.broadcastBytes"
 GROUP_ROWS = "spark.metricrank.groupRows"
 
 _SECONDS_TO_AWAIT_FIGURES = 10
+_scoped_tables: ContextVar[list[str]] = ContextVar("scoped_tables")
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -92,15 +95,29 @@ class RollingCut:
 def scratch_table(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """As ``cut_lineage``, for many rows: slower to start, but compressed and read by column.
 
-    The table is removed when the application ends.
+    The table is removed when its ``scratch_scope`` ends, or else when the application does.
     """
     spark = rows.sparkSession
     path = run_folder(spark, "scratch")
     rows.write.parquet(path, partitionBy=partition_by)
     Files(spark, path).remove_at_exit(path)
+    _scoped_tables.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that this thread makes in a block that stores its result."""
+    made: list[str] = []
+    outer = _scoped_tables.set(made)
+    try:
+        yield
+    finally:
+        _scoped_tables.reset(outer)
+        for path in made:
+            Files(spark, path).remove(path)
+
+
 def store_observed(
     rows: DataFrame, store: Callable[[DataFrame], DataFrame], **figures: str
 ) -> tuple[DataFrame, dict[str, Any]]:
