@@ -2,6 +2,7 @@
 
 A document is a bag of sentences and is positive if any of them is: ``1 - prod(1 - p_sentence)``.
 With the *hazard* ``-ln(1 - p)``, which is the softplus of a logit, that product becomes a sum.
+A sentence's hazard is counted from that of one without evidence, so length alone adds nothing.
 """
 
 from __future__ import annotations
@@ -10,8 +11,9 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-_START_BIAS, _START_LEAK, _START_WEIGHT = -7.0, -4.0, 0.5
-_HIGHEST_LEAK = -2.0
+_START_LEAK, _START_WEIGHT = -4.0, 0.5
+# With a higher bias, faint evidence in many sentences would add up like one clear insult.
+_HIGHEST_BIAS, _HIGHEST_LEAK = -7.0, -2.0
 _SHOWN_SENTENCES = 0.3
 _STEP_SIZE, _MOMENTUM, _SMOOTHING = 0.3, 0.9, 0.99
 
@@ -20,11 +22,10 @@ _STEP_SIZE, _MOMENTUM, _SMOOTHING = 0.3, 0.9, 0.99
 class Bags:
     """Labelled documents, reduced to the features that occur in their sentences.
 
-    Only sentences with a feature are listed. ``n_blank`` counts each document's others.
+    Only sentences with a feature are listed. The others have no hazard.
     """
 
     labels: np.ndarray
-    n_blank: np.ndarray
     bag_of_sentence: np.ndarray
     sentence_of_entry: np.ndarray
     feature_of_entry: np.ndarray
@@ -35,6 +36,11 @@ def hazard(logits: np.ndarray | float) -> np.ndarray:
     return np.logaddexp(0, logits)
 
 
+def sentence_hazards(evidence: np.ndarray, bias: float) -> np.ndarray:
+    """The hazards of sentences with these sums of weights, for fitting and for scoring alike."""
+    return hazard(bias + evidence) - hazard(bias)
+
+
 def probability(hazards: np.ndarray) -> np.ndarray:
     """The chance that at least one of the events with this total hazard happens."""
     return -np.expm1(-hazards)
@@ -44,15 +50,14 @@ def loss_gradient(bags: Bags, parameters: np.ndarray) -> np.ndarray:
     """The gradient of the bags' summed log loss. ``parameters`` is weights, bias and leak."""
     weights, bias, leak = parameters[:-2], parameters[-2], parameters[-1]
     n_sentences, n_bags = len(bags.bag_of_sentence), len(bags.labels)
-    logits = bias + np.bincount(bags.sentence_of_entry, weights[bags.feature_of_entry], n_sentences)
-    hazards = hazard(logits)
-    listed = np.bincount(bags.bag_of_sentence, hazards, n_bags)
-    total = listed + bags.n_blank * hazard(bias) + hazard(leak)
-    by_bag = 1 - bags.labels / probability(total)
-    by_sentence = by_bag[bags.bag_of_sentence] * probability(hazards)
+    evidence = np.bincount(bags.sentence_of_entry, weights[bags.feature_of_entry], n_sentences)
+    listed = np.bincount(bags.bag_of_sentence, sentence_hazards(evidence, bias), n_bags)
+    by_bag = 1 - bags.labels / probability(listed + hazard(leak))
+    by_hazard = by_bag[bags.bag_of_sentence]
+    by_sentence = by_hazard / (1 + np.exp(-bias - evidence))
     by_entry = by_sentence[bags.sentence_of_entry]
     by_weight = np.bincount(bags.feature_of_entry, by_entry, len(weights))
-    by_bias = by_sentence.sum() + (by_bag * bags.n_blank).sum() * probability(hazard(bias))
+    by_bias = by_sentence.sum() - by_hazard.sum() * probability(hazard(bias))
     return np.append(by_weight, [by_bias, by_bag.sum() * probability(hazard(leak))])
 
 
@@ -62,14 +67,14 @@ def fit_noisy_or(
     """Feature weights, the sentence bias and the leak, by projected Adam with an elastic net.
 
     Weights are not negative: no word makes an offending sentence harmless. The leak is one more
-    instance in every bag. It takes the blame for labels that no sentence explains, which the bias
-    would otherwise spread over all sentences until every long document looked positive.
+    instance in every bag. It takes the blame for labels that no sentence explains, which would
+    otherwise be spread over common words until every long document looked positive.
 
     One sentence is enough to explain a label, so a plain fit learns only the commonest insults.
     Each step therefore blanks most sentences of the positive bags, a different choice every time.
     The penalty is phased in, so that rare features are not zeroed before they have had an effect.
     """
-    parameters = np.append(np.full(n_features, _START_WEIGHT), [_START_BIAS, _START_LEAK])
+    parameters = np.append(np.full(n_features, _START_WEIGHT), [_HIGHEST_BIAS, _START_LEAK])
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     chance_shown = np.where(bags.labels[bags.bag_of_sentence], _SHOWN_SENTENCES, 1)
     rng = np.random.default_rng(0)
@@ -87,5 +92,5 @@ def fit_noisy_or(
         scale = np.sqrt(square / (1 - _SMOOTHING**step)) + 1e-8
         parameters -= _STEP_SIZE * (1 - step / steps) * mean / (1 - _MOMENTUM**step) / scale
         parameters[:-2] = np.maximum(parameters[:-2], 0)
-        parameters[-1] = min(parameters[-1], _HIGHEST_LEAK)
+        parameters[-2:] = np.minimum(parameters[-2:], [_HIGHEST_BIAS, _HIGHEST_LEAK])
     return parameters[:-2], float(parameters[-2]), float(parameters[-1])

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from metricrank.llm.arrays import find, list_rows, offsets_of, row_numbers, slices, starts_run
 from metricrank.llm.frames import id_and_text, in_small_batches, open_unit, text_or_empty
-from metricrank.llm.noisy_or import Bags, fit_noisy_or, hazard, probability
+from metricrank.llm.noisy_or import Bags, fit_noisy_or, hazard, probability, sentence_hazards
 from metricrank.llm.words import NON_ALPHANUMERIC, split_words
 from metricrank.runtime import scratch_table
 
@@ -68,8 +68,7 @@ class ToxicityModel:
         by_word = np.append(self.weights, 0)[find(self.features, parsed.features.ravel())]
         by_word = by_word.reshape(parsed.features.shape).sum(axis=1)
         evidence = np.add.reduceat(by_word[parsed.word_numbers], parsed.word_offsets[:-1])
-        # A sentence without evidence adds nothing, so that length alone never makes a text toxic.
-        hazards = np.where(evidence > 0, hazard(self.bias + evidence), 0)
+        hazards = sentence_hazards(evidence, self.bias)
         text = row_numbers(parsed.offsets)
         total = np.bincount(text, hazards, len(texts)) + hazard(self.leak)
         flagged = np.flatnonzero(probability(hazards) >= sentence_threshold)
@@ -92,7 +91,6 @@ def train_toxicity(
     labels: DataFrame,
     *,
     max_examples: int = 30_000,
-    max_features: int = 2_000,
     max_entries: int = 1_000_000,
     penalty: float = 0.2,
     steps: int = 600,
@@ -103,9 +101,9 @@ def train_toxicity(
     """Learn a model from the documents that ``labels`` marks with 0 or 1.
 
     The sample is bounded: the ``max_examples`` labelled ids of lowest hash, with whole texts.
-    Spark picks the ``max_features`` features that lean most clearly to toxic documents and reduces
-    the sample to their occurrences. Those are fitted in one process, after whole documents have
-    been left out at random if there are more than ``max_entries`` occurrences.
+    Spark finds all features that lean significantly to its toxic documents and reduces the sample
+    to their occurrences. Those are fitted in one process, where the penalty chooses among them,
+    after whole documents have been left out at random if there are more than ``max_entries``.
 
     Labels with a null id or value are ignored. Repeated ids and equal texts count once, as toxic
     if any of their labels is. Without examples of both kinds the model finds nothing toxic.
@@ -124,7 +122,7 @@ def train_toxicity(
         .groupBy("text")
         .agg(F.max("label").alias("label"))
     )
-    features = _select_features(examples, max_features)
+    features = _select_features(examples)
     bags = _bags(examples, features, max_entries)
     weights, bias, leak = fit_noisy_or(bags, len(features), penalty, steps)
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias, leak)
@@ -166,8 +164,8 @@ def drop_toxic(
     return in_small_batches(docs).where(score(text_or_empty(text_col)) < threshold)
 
 
-def _select_features(examples: DataFrame, max_features: int) -> np.ndarray:
-    """The sorted features whose documents are toxic most clearly more often than the others."""
+def _select_features(examples: DataFrame) -> np.ndarray:
+    """The sorted features whose documents are toxic clearly more often than the others."""
     base_rate = examples.selectExpr("avg(int(label))").first()[0]
     if base_rate in (None, 0, 1):
         return np.zeros(0, np.int64)
@@ -196,10 +194,9 @@ def _select_features(examples: DataFrame, max_features: int) -> np.ndarray:
             "feature", f"{term('n_toxic', base_rate)} + {term('n - n_toxic', 1 - base_rate)} AS g"
         )
         .where(f"g >= {_LEAST_EVIDENCE}")
-        .orderBy(F.desc("g"), "feature")
-        .take(max_features)
+        .select("feature")
     )
-    return np.sort(np.array([row.feature for row in chosen], np.int64))
+    return np.sort(chosen.toArrow()["feature"].to_numpy())
 
 
 def _bags(examples: DataFrame, features: np.ndarray, max_entries: int) -> Bags:
@@ -209,31 +206,29 @@ def _bags(examples: DataFrame, features: np.ndarray, max_entries: int) -> Bags:
             known = find(features, parsed.features.ravel()).reshape(parsed.features.shape)
             word, kind = np.nonzero((known >= 0)[parsed.word_numbers])
             offsets = np.searchsorted(word, parsed.words.offsets)
+            opens = starts_run(row_numbers(parsed.word_offsets)[word])
+            numbers = known[parsed.word_numbers[word], kind].astype(np.int32)
             yield pa.record_batch(
                 {
                     "draw": batch["draw"],
                     "label": batch["label"],
-                    "n_sentences": np.diff(parsed.offsets),
-                    "sentences": list_rows(row_numbers(parsed.word_offsets)[word], offsets),
-                    "features": list_rows(known[parsed.word_numbers[word], kind], offsets),
+                    "opens_sentence": list_rows(opens, offsets),
+                    "features": list_rows(numbers, offsets),
                 }
             )
 
     reduced = scratch_table(
         examples.withColumn("draw", open_unit(F.xxhash64("text"))).mapInArrow(
-            reduce,
-            "draw DOUBLE, label BOOLEAN, n_sentences BIGINT, "
-            "sentences ARRAY<BIGINT>, features ARRAY<BIGINT>",
+            reduce, "draw DOUBLE, label BOOLEAN, opens_sentence ARRAY<BOOLEAN>, features ARRAY<INT>"
         )
     )
     n_entries = reduced.selectExpr("sum(size(features))").first()[0] or 1
     table = reduced.where(F.col("draw") < max_entries / n_entries).toArrow().sort_by("draw")
-    sentences, entries = (table[name].combine_chunks() for name in ("sentences", "features"))
+    marks, entries = (table[name].combine_chunks() for name in ("opens_sentence", "features"))
     bag = row_numbers(offsets_of(np.asarray(entries.value_lengths())))
-    opens = starts_run(bag, np.asarray(sentences.flatten()))
+    opens = np.asarray(marks.flatten())
     return Bags(
         labels=np.asarray(table["label"], float),
-        n_blank=np.asarray(table["n_sentences"]) - np.bincount(bag[opens], minlength=len(table)),
         bag_of_sentence=bag[opens],
         sentence_of_entry=np.cumsum(opens) - 1,
         feature_of_entry=np.asarray(entries.flatten()),

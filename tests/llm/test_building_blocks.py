@@ -116,11 +116,11 @@ def test_union_find_gives_the_smallest_reachable_node(links):
 
 
 def test_the_noisy_or_gradient_matches_finite_differences():
-    bags = Bags(*map(np.array, ([1.0, 0.0, 1.0], [3, 0, 7], [0, 0, 1], [0, 0, 1, 2], [0, 1, 1, 0])))
+    bags = Bags(*map(np.array, ([1.0, 0.0, 1.0], [0, 0, 1], [0, 0, 1, 2], [0, 1, 1, 0])))
 
     def loss(first, second, bias, leak):
         listed = [hazard(bias + first + second) + hazard(bias + second), hazard(bias + first), 0]
-        chance = probability(listed + bags.n_blank * hazard(bias) + hazard(leak))
+        chance = probability(listed - np.array([2, 1, 0]) * hazard(bias) + hazard(leak))
         return -np.log(np.where(bags.labels, chance, 1 - chance)).sum()
 
     point = np.array([1.0, 2.5, -3.0, -2.0])

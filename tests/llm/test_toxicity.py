@@ -1,11 +1,15 @@
 """Toxicity on a made-up language, whose insults share the stem "grok" or are the word "zib"."""
 
+import math
 import random
+import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from metricrank.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
+from metricrank.llm.toxicity import ToxicityModel, drop_toxic, score_toxicity, train_toxicity
+from metricrank.llm.words import NON_ALPHANUMERIC, split_words
 from metricrank.runtime import small_table
 from tests.helpers import sorted_rows
 from tests.llm.corpus import VOCABULARY, by_id, docs_table, prose
@@ -64,6 +68,30 @@ def test_offending_sentences_are_located_and_combined_by_noisy_or(spark, model):
     assert 1 >= row.score >= 1 - np.prod([1 - span.score for span in row.offending])
 
 
+def test_scores_and_spans_are_those_of_a_plain_product_over_sentences():
+    def sigmoid(logit):
+        return 1 / (1 + math.exp(-logit))
+
+    def weight(word):
+        return {"zib": 9, "w1": 4, "é": 0.5}.get(word.lower(), 0) + 6 * (word[:4].lower() == "grok")
+
+    known = split_words(pa.array(["zib w1 é grok"]), NON_ALPHANUMERIC)
+    hashes = np.append(known.hashes()[:3], known.chunk_hashes(known.starts[3:], 4)).view(np.int64)
+    model = ToxicityModel(np.sort(hashes), np.array([9, 4, 0.5, 6])[np.argsort(hashes)], -7.5, -4)
+    pieces = ["Zib ", "w1 ", "w1 ", "é ", "groks ", "gro ", "😀 ", "plain, ", ". ", "!", "\n", "? "]
+    texts = ["".join(random.Random(n).choices(pieces, k=n % 15)) for n in range(300)]
+    for text, row in zip(texts, pa.table(model.score(pa.array(texts))).to_pylist(), strict=True):
+        harmless, spans = 1 - sigmoid(model.leak), []
+        for sentence in re.finditer(r"[^.!?\n]+", text):
+            words = list(re.compile(r"[^ ,]+").finditer(text, *sentence.span()))
+            logit = model.bias + sum(weight(word[0]) for word in words)
+            own = sigmoid(-logit) / sigmoid(-model.bias)
+            harmless *= own
+            spans += [(words[0].start(), words[-1].end())] if own <= 0.5 else []
+        assert row["score"] == pytest.approx(1 - harmless)
+        assert [(span["start"], span["end"]) for span in row["offending"]] == spans
+
+
 def test_only_toxic_rows_are_dropped_even_at_the_end_of_a_long_text(spark, model):
     long = "Plain words here. " * 100_000
     docs = docs_table(spark, [None, "", long, f"{long} zib", (None, "fine"), (None, "zib")])
