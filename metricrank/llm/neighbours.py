@@ -6,32 +6,36 @@ widen step by step, which stands in for hashing again with larger buckets. A vec
 collided on enough lines is verified exactly. The search ends when the k-th verified vector lies
 within the radius that the windows cover.
 
-Every vector is indexed, in shards of bounded size. Queries visit all shards in bounded blocks.
+Every vector is indexed, in shards of bounded size. Queries visit all shards in bounded blocks. A
+shard reports its best vectors after each step, and the step at which the search ends is found from
+all reports together. So the answers are those of one large index, however it is sharded.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from metricrank.operators.numbering import first_places
 from metricrank.operators.skew import lookup
-from metricrank.runtime import scratch_table
+from metricrank.runtime import parallelism, scratch_table
 
 # Half a window, in units of the search radius. This width tells near from far most sharply.
 _HALF_WINDOW = 1.15
 # The steps shorten towards 1.4, the distance of unrelated vectors, where overshooting costs most.
-_RADII = (0.25, 0.625, 1.0, 1.2, 1.4)
+_RADII = (0.125, 0.25, 0.375, 0.5, 0.7, 0.9, 1.0, 1.06, 1.12, 1.2, 1.3, 1.4)
 _DIAMETER = 2.0
-_PAGES = 255
-# Counting one entry of a sorted array costs as much as testing this many pages against windows.
-_TESTS_PER_COUNT = 20
+_LEAST_BLOCK_QUERIES = 500
+_REPORTS = "query_id BIGINT, radius DOUBLE, vec_id BIGINT, score DOUBLE"
 
 
 @dataclass(frozen=True)
@@ -39,7 +43,8 @@ class CollisionSearch:
     """Accuracy and size settings.
 
     A true neighbour is missed with at most ``miss_chance``. More ``projections`` leave fewer
-    vectors to verify. A task holds ``shard_vectors`` vectors and ``block_queries`` queries.
+    vectors to verify. A task holds ``shard_vectors`` vectors and ``block_queries`` queries,
+    which change no answer.
     """
 
     projections: int = 128
@@ -85,51 +90,63 @@ def nearest_neighbours(
     if k < 1:
         raise ValueError("k must be at least 1")
     asked, indexed = (_usable(rows, id_col, vector_col) for rows in (queries, vectors))
+    n_tasks = parallelism(vectors.sparkSession)
+    # With few shards, queries are cut into more blocks than memory asks for, to keep tasks busy.
+    least_blocks = f"least(ceil(n_queries / {_LEAST_BLOCK_QUERIES}), ceil({n_tasks} / n_shards))"
     grid = scratch_table(
-        _cuts(indexed, search.shard_vectors, "n_shards").join(
-            _cuts(asked, search.block_queries, "n_blocks"), "dims"
+        _counted(indexed, "n_vectors")
+        .join(_counted(asked, "n_queries"), "dims")
+        .selectExpr(
+            "dims",
+            f"ceil(n_vectors / {search.shard_vectors}) AS n_shards",
+            f"greatest(ceil(n_queries / {search.block_queries}), {least_blocks}) AS n_blocks",
         )
     )
+    cell, step = ["dims", "shard", "block"], ["query_id", "radius"]
 
-    def cells(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return lookup(rows, grid, ["dims"]).selectExpr(
+    def cells(rows: DataFrame, own: str, other: str) -> GroupedData:
+        placed = lookup(rows, grid, ["dims"]).selectExpr(
             "id",
             "vector",
             "dims",
             f"pmod(xxhash64(id, vector), n_{own}s) AS {own}",
             f"explode(sequence(0L, n_{other}s - 1)) AS {other}",
         )
+        return placed.repartition(n_tasks, *cell).groupBy(cell)
+
+    report_type = pa.struct(to_arrow_schema(StructType.fromDDL(_REPORTS)))
 
     def answer(block: pa.Table, shard: pa.Table) -> pa.Table:
-        query_ids, found, scores = [], [], []
+        reports = []
         if len(block) and len(shard):
             index = CollisionIndex(shard["id"].to_numpy(), _matrix(shard), search)
             for query_id, query in zip(block["id"].to_pylist(), _matrix(block)):
-                ids, cosines = index.nearest(query, k, query_id if skip_own_id else None)
-                query_ids += [query_id] * len(ids)
-                found += ids.tolist()
-                scores += cosines.tolist()
-        types = {"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}
-        return pa.table([query_ids, found, scores], schema=pa.schema(types))
-
-    cell = ["dims", "shard", "block"]
-    candidates = (
+                for radius, *best in index.widen(query, k, query_id if skip_own_id else None):
+                    reports += ((query_id, radius, *found) for found in zip(*best))
+        return pa.Table.from_struct_array(pa.array(reports, report_type))
+
+    reports = (
         cells(asked, "block", "shard")
-        .groupBy(cell)
-        .cogroup(cells(indexed, "shard", "block").groupBy(cell))
-        .applyInArrow(answer, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
-        .groupBy("query_id", "vec_id")
+        .cogroup(cells(indexed, "shard", "block"))
+        .applyInArrow(answer, _REPORTS)
+        .groupBy(*step, "vec_id")
         .agg(F.max("score").alias("score"))
     )
-    return first_places(candidates, ["query_id"], ["score DESC", "vec_id"], k).selectExpr(
-        "query_id", "place AS rank", "vec_id", "score"
+    ends = f"place = {k} AND 2 - 2 * score <= radius * radius"
+    last_radius = f"min(IF({ends}, radius, {_DIAMETER}D)) OVER (PARTITION BY query_id)"
+    return (
+        first_places(reports, step, ["score DESC", "vec_id"], k)
+        .selectExpr("*", f"{last_radius} AS last_radius")
+        .where("radius = last_radius")
+        .selectExpr("query_id", "place AS rank", "vec_id", "score")
     )
 
 
 class CollisionIndex:
     """The sorted projections of one shard's vectors.
 
-    Each sorted array is cut into equal pages, and windows are rounded outwards to whole pages.
+    ``n_read`` counts the entries of the sorted arrays that queries have read, and ``n_verified``
+    the vectors whose cosines they have taken.
     """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, search: CollisionSearch):
@@ -140,28 +157,30 @@ class CollisionIndex:
         projected = self._lines @ (vectors / self._norms[:, None]).T
         order = np.argsort(projected, axis=1)
         self._sorted = order.astype(np.min_scalar_type(len(ids))).ravel()
-        self._page_size = math.ceil(len(ids) / _PAGES)
-        self._pages = np.empty(order.shape, np.uint8)
-        np.put_along_axis(self._pages, order, np.arange(len(ids))[None] // self._page_size, axis=1)
         # Shifting each line into a lane of its own lets one binary search serve all of them.
         lane_width = 2 * (_norms(self._lines).max() + _HALF_WINDOW * _DIAMETER)
         self._lanes = lane_width * np.arange(search.projections)
-        lowest = np.take_along_axis(projected, order[:, :: self._page_size], axis=1)
-        self._page_values = lowest + self._lanes[:, None]
-        self.n_verified = 0
+        self._values = (np.take_along_axis(projected, order, axis=1) + self._lanes[:, None]).ravel()
+        self.n_read = self.n_verified = 0
 
     def nearest(self, query: np.ndarray, k: int, skip: int | None) -> tuple[np.ndarray, np.ndarray]:
         """The ids and cosines of the ``k`` nearest vectors found, without the id ``skip``."""
+        *_, (_, ids, cosines) = self.widen(query, k, skip)
+        return ids, cosines
+
+    def widen(self, query: np.ndarray, k: int, skip: int | None) -> Iterator[tuple]:
+        """After each step, its radius and the best ids and cosines, until ``k`` lie within it."""
         norm = _norms(query[None])[0]
         centres = self._lines @ (query / norm) + self._lanes
-        windows = self._windows(centres, 0)[[0, 0]]
+        firsts = ends = np.searchsorted(self._values, centres)
         collisions, unverified = np.zeros(len(self._ids), np.int64), self._ids != skip
-        ids, cosines, kth_distance = self._ids[:0], np.zeros(0), _DIAMETER
-        for step in (*_RADII, _DIAMETER):
-            radius = min(step, kth_distance)
+        ids, cosines = self._ids[:0], np.zeros(0)
+        for radius in (*_RADII, _DIAMETER):
             if radius < _DIAMETER:
-                wider = self._windows(centres, radius)
-                collisions, windows = self._widen(collisions, windows, wider), wider
+                lower = np.searchsorted(self._values, centres - _HALF_WINDOW * radius)
+                upper = np.searchsorted(self._values, centres + _HALF_WINDOW * radius, "right")
+                collisions += self._count(np.append(lower, ends), np.append(firsts, upper))
+                firsts, ends = lower, upper
             else:
                 collisions[:] = self._min_collisions
             fresh = np.flatnonzero(unverified & (collisions >= self._min_collisions))
@@ -170,35 +189,15 @@ class CollisionIndex:
             # Summed row by row, as a matrix product may give equal rows different last bits.
             exact = np.einsum("ij,j->i", self._vectors[fresh], query) / (self._norms[fresh] * norm)
             ids, cosines = _best(np.append(ids, self._ids[fresh]), np.append(cosines, exact), k)
-            if len(ids) == k:
-                kth_distance = math.sqrt(max(2 - 2 * cosines[-1], 0))
-            if kth_distance <= radius:
-                break
-        return ids, cosines
+            yield radius, ids, cosines
+            if len(ids) == k and 2 - 2 * cosines[-1] <= radius * radius:
+                return
 
-    def _windows(self, centres: np.ndarray, radius: float) -> np.ndarray:
-        """For every line the first page of its window, and in a second row the page after it."""
-        values, reach = self._page_values.ravel(), _HALF_WINDOW * radius
-        origins = np.arange(len(centres)) * self._page_values.shape[1]
-        firsts = np.maximum(np.searchsorted(values, centres - reach) - 1, origins)
-        return np.array([firsts, np.searchsorted(values, centres + reach, "right")]) - origins
-
-    def _widen(self, collisions: np.ndarray, old: np.ndarray, new: np.ndarray) -> np.ndarray:
-        """The collision counts once the windows have grown.
-
-        Only the new parts are read, unless it is cheaper to test every vector's pages afresh.
-        """
-        n_lines, n_vectors = self._pages.shape
-        bounds = np.minimum(np.array([new[0], old[1], old[0], new[1]]) * self._page_size, n_vectors)
-        starts, ends = (bounds + np.arange(n_lines) * n_vectors).reshape(2, -1)
-        if (ends - starts).sum() * _TESTS_PER_COUNT < self._pages.size:
-            parts = [self._sorted[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
-            return collisions + np.bincount(np.concatenate(parts), minlength=n_vectors)
-        firsts, afters = new.astype(np.uint8)[:, :, None]
-        # Unsigned, so a page below its window wraps around to one far above it.
-        inside = self._pages - firsts
-        np.less(inside, afters - firsts, out=inside.view(bool))
-        return inside.sum(axis=0, dtype=np.min_scalar_type(n_lines))
+    def _count(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """How often each vector occurs in these ranges of the sorted arrays."""
+        parts = [self._sorted[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+        self.n_read += (ends - starts).sum()
+        return np.bincount(np.concatenate(parts), minlength=len(self._ids))
 
 
 def _best(ids: np.ndarray, cosines: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -233,5 +232,5 @@ def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     )
 
 
-def _cuts(rows: DataFrame, rows_per_cut: int, name: str) -> DataFrame:
-    return rows.groupBy("dims").agg(F.ceil(F.count("*") / rows_per_cut).alias(name))
+def _counted(rows: DataFrame, name: str) -> DataFrame:
+    return rows.groupBy("dims").agg(F.count("*").alias(name))

@@ -3,7 +3,6 @@
 import numpy as np
 import pytest
 
-from metricrank.llm import neighbours
 from metricrank.llm.neighbours import CollisionIndex, CollisionSearch, nearest_neighbours
 from metricrank.runtime import small_table
 from tests.helpers import sorted_rows
@@ -45,14 +44,28 @@ def test_few_vectors_are_verified_when_neighbours_stand_out():
 
 
 @pytest.mark.parametrize("n_vectors", [1, 7, 255, 256, 1000])
-def test_reading_the_new_parts_counts_what_testing_all_pages_does(n_vectors, monkeypatch):
-    vectors, outcomes = np.random.default_rng(3).normal(size=(n_vectors, 8)), []
-    for cost in (0, 10**9):
-        monkeypatch.setattr(neighbours, "_TESTS_PER_COUNT", cost)
-        index = CollisionIndex(np.arange(n_vectors), vectors, CollisionSearch())
-        lists = [index.nearest(query, 5, None)[0].tolist() for query in vectors[:20]]
-        outcomes.append((lists, index.n_verified))
-    assert outcomes[0] == outcomes[1]
+def test_reading_the_new_parts_counts_what_testing_all_projections_does(n_vectors):
+    vectors, search = np.random.default_rng(3).normal(size=(n_vectors, 8)), CollisionSearch()
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    projected = units @ np.random.default_rng(search.seed).standard_normal((128, 8)).T
+    for query in range(min(n_vectors, 20)):
+        index = CollisionIndex(np.arange(n_vectors), vectors, search)
+        for radius, ids, _ in index.widen(vectors[query], 5, None):
+            collides = np.abs(projected - projected[query]) <= 1.15 * radius
+            passed = np.flatnonzero((collides.sum(axis=1) >= search.min_collisions) | (radius == 2))
+            assert ids.tolist() == passed[np.argsort(-units[passed] @ units[query])[:5]].tolist()
+            assert index.n_verified == len(passed)
+            assert index.n_read == collides.sum() or radius == 2
+
+
+def test_even_the_misses_do_not_depend_on_the_size_of_the_shards(spark):
+    vectors = np.random.default_rng(4).normal(size=(1500, 16))
+    table = vectors_table(spark, list(enumerate(vectors.tolist())))
+    whole, sharded = (
+        sorted_rows(nearest_neighbours(table.where("vec_id % 15 = 0"), table, 5, search))
+        for search in (CollisionSearch(16, 0.4), CollisionSearch(16, 0.4, 90, 30))
+    )
+    assert whole == sharded and recall(whole, vectors, 5) < 0.95
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
