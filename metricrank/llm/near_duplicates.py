@@ -6,8 +6,8 @@ when a band of their signatures agrees. No bucket is ever expanded into pairs:
 1. Every member is compared with its bucket's leader. That is linear, and unites groups of near
    copies of any size.
 2. In buckets that still span several components, the members outside the largest component are
-   compared with all others, so that no link is lost. Crowds that merely share some boilerplate
-   are first thinned by an exact bound.
+   compared with all others, so that no link is lost. Crowds that merely share boilerplate or a
+   template are first broken up by an exact prefix filter.
 
 Both steps run in tiles of bounded size, which return only the links that join two components.
 Signatures, links and components stay in tables. Only plain ids are ever broadcast, when they are
@@ -45,6 +45,7 @@ from metricrank.runtime import scratch_table
 
 # A document weighs this many shingles more than it has, which bounds the documents in a tile.
 _DOCUMENT_WEIGHT = 800
+_MEMBER = ("grp", "doc_id", "weight", "component")
 
 
 @dataclass(frozen=True)
@@ -159,7 +160,7 @@ def _components(texts: DataFrame, signed: DataFrame, similarity: Similarity) ->
 
     around_leaders = unite(copies, scratch_table(_leader_groups(members)))
     still_open = scratch_table(_open_buckets(members, around_leaders))
-    return unite(around_leaders, _without_loners(still_open, sets, similarity))
+    return unite(around_leaders, _break_up_crowds(still_open, sets, similarity))
 
 
 def _leaders(entries: DataFrame) -> DataFrame:
@@ -187,13 +188,18 @@ def _leader_groups(members: DataFrame) -> DataFrame:
 
 
 def _open_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
-    """A group per bucket whose followers span several components. The largest need not probe."""
+    """A group per bucket whose followers span several components."""
     followers = members.where("doc_id != leader")
     placed = scratch_table(
         salted_join(followers, components.toDF("doc_id", "root"), ["doc_id"], "left").selectExpr(
             "bucket AS grp", "doc_id", "weight", "coalesce(root, doc_id) AS component"
         )
     )
+    return _open_groups(placed)
+
+
+def _open_groups(placed: DataFrame) -> DataFrame:
+    """The groups of stored members that span several components. The largest need not probe."""
     parts = placed.groupBy("grp", "component").agg(
         F.expr("sum(weight) AS weight"), F.expr("sum(CAST(xxhash64(doc_id) AS DECIMAL(19))) AS ids")
     )
@@ -202,7 +208,7 @@ def _open_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
         F.expr("max(struct(weight, component)).component AS largest"),
         F.expr("sum(ids) AS ids"),
     )
-    # The same documents often meet in many bands, and need to be compared in one of them only.
+    # The same documents often meet in many groups, and need to be compared in one of them only.
     different = buckets.where("n_components > 1").dropDuplicates(["ids", "largest"])
     different = scratch_table(different.select("grp", "largest"))
     return salted_join(placed, different, ["grp"]).selectExpr(
@@ -210,42 +216,74 @@ def _open_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
     )
 
 
-def _without_loners(groups: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Take out the members of crowded buckets that provably link with nobody there.
+def _break_up_crowds(groups: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Replace the crowded buckets by groups that hold the same links in fewer tiles.
 
-    A common passage draws many unrelated documents into one bucket, whose tiles would grow with
-    the square of their number. But a document can overlap another only in shingles that someone
-    else in the crowds has too, and counting those takes one aggregation.
+    A common passage or template draws many unrelated documents into one bucket, whose tiles would
+    grow with the square of their number. But two of them can link only if they meet in one of the
+    ``_prefix_groups``. Those groups take the buckets' place. If that would be more work, as it is
+    for long texts that share their rare wording too, they only say who can be left out.
     """
     weights = groups.where("probes").groupBy("grp").agg(F.sum("weight").alias("weight"))
     crowded = weights.where(f"weight > {similarity.block_shingles}")
     if crowded.isEmpty():
         return groups
     marked = lookup(groups, scratch_table(crowded.selectExpr("grp", "true crowd")), ["grp"], "left")
-    in_crowds = lookup(sets, marked.where("crowd").select("doc_id").distinct(), ["doc_id"], "semi")
+    others, crowds = (marked.where(test).drop("crowd") for test in ("crowd IS NULL", "crowd"))
+    members = scratch_table(
+        crowds.groupBy("doc_id", "component").agg(F.max("weight").alias("weight"))
+    )
+    own_sets = sets.join(members.hint("merge"), "doc_id")
+    by_prefix = scratch_table(_open_groups(_prefix_groups(own_sets, similarity.fraction)))
+    still_linkable = by_prefix.select("doc_id").distinct().hint("merge")
+    by_bucket = scratch_table(crowds.join(still_linkable, "doc_id", "semi"))
+    if _tiled_weight(by_bucket, similarity) < _tiled_weight(by_prefix, similarity):
+        return scratch_table(others.unionByName(by_bucket))
+    # The prefix groups hold all links among the members, also those of their other buckets.
+    with_outsiders = others.join(members.hint("merge"), "doc_id", "anti").select("grp").distinct()
+    others = salted_join(others, with_outsiders, ["grp"], "semi")
+    return scratch_table(others.unionByName(by_prefix))
+
+
+def _prefix_groups(members: DataFrame, threshold: Fraction) -> DataFrame:
+    """A stored group for each shingle that can be the rarest one which two linked sets share.
+
+    With every set ordered rarest first, the shingles before that one are not shared, so the
+    threshold limits how late it can come: in both sets, and more tightly in the smaller one.
+    """
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "shingles"):
             data, offsets = flat_bytes(batch["shingles"])
-            holders = batch["doc_id"].take(row_numbers(offsets // 8))
-            yield pa.record_batch({"doc_id": holders, "shingle": data.view(np.int64)})
-
-    private = (
-        in_crowds.mapInArrow(explode, "doc_id BIGINT, shingle BIGINT")
-        .groupBy("shingle")
-        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_holders"))
-        .where("n_holders = 1")
-        .selectExpr("doc_id", "-1 AS n_shared", "NULL AS size")
+            holders = batch["set_id"].take(row_numbers(offsets // 8))
+            yield pa.record_batch({"set_id": holders, "grp": data.view(np.int64)})
+
+    sets = scratch_table(members.withColumn("set_id", F.monotonically_increasing_id()))
+    entries = sets.select("set_id", "shingles").mapInArrow(explode, "set_id BIGINT, grp BIGINT")
+    shared = scratch_table(entries.groupBy("grp").count().where("count > 1"))
+    rarest_first = F.expr("sort_array(collect_list(struct(count, grp))).grp AS shared")
+    least, scale = threshold.as_integer_ratio()
+    # The shingles that nobody else has come first, so this many are left from ``place`` on.
+    n_left, size = "(n_shared - place)", "length(shingles) DIV 8"
+    prefixes = scratch_table(
+        salted_join(entries, shared, ["grp"])
+        .groupBy("set_id")
+        .agg(rarest_first, F.count("*").alias("n_shared"))
+        .join(sets.selectExpr("* EXCEPT (shingles)", f"{size} AS size").hint("merge"), "set_id")
+        .selectExpr("* EXCEPT (shared)", "posexplode(shared) AS (place, grp)")
+        .where(f"{n_left} * {scale} >= size * {least}")
+        .selectExpr(*_MEMBER, f"{n_left} * {least + scale} >= size * {2 * least} AS as_smaller")
     )
-    least, scale = similarity.fraction.as_integer_ratio()
-    loners = scratch_table(
-        in_crowds.selectExpr("doc_id", "length(shingles) DIV 8 AS n_shared", "n_shared AS size")
-        .union(private)
-        .groupBy("doc_id")
-        .agg(F.expr(f"sum(n_shared) * {scale} < min(size) * {least} AS loner"))
-    )
-    judged = salted_join(marked, loners, ["doc_id"], "left")
-    return scratch_table(judged.where("(crowd AND loner) IS NOT TRUE").select(*groups.columns))
+    possible = prefixes.where("as_smaller").select("grp").distinct()
+    grouped = salted_join(prefixes, possible, ["grp"], "semi")
+    return scratch_table(grouped.select(*_MEMBER).distinct())
+
+
+def _tiled_weight(groups: DataFrame, similarity: Similarity) -> int:
+    """About how much weight ``_tiles`` would shuffle for these groups."""
+    n_probing = f"ceil(sum(IF(probes, weight, 0)) / {similarity.block_shingles})"
+    per_group = groups.groupBy("grp").agg(F.expr(f"sum(weight) * {n_probing} AS weight"))
+    return per_group.selectExpr("coalesce(sum(weight), 0)").first()[0]
 
 
 def _tiles(groups: DataFrame, block_shingles: int) -> DataFrame:

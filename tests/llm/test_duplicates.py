@@ -13,7 +13,7 @@ from metricrank.llm.frames import ascii_lower
 from metricrank.llm.near_duplicates import Similarity, near_duplicate_groups
 from metricrank.runtime import small_table
 from tests.helpers import sorted_rows
-from tests.llm.corpus import docs_table, prose, spaced_words
+from tests.llm.corpus import VOCABULARY, docs_table, prose, spaced_words
 
 
 @pytest.mark.parametrize("trie_bytes", [1, 2**20])
@@ -107,6 +107,23 @@ def test_a_crowd_that_only_shares_a_passage_is_not_compared_tile_by_tile(spark,
     assert n_members[0] > 300 > 100 > n_members[1]
 
 
+def test_the_tiles_of_templated_texts_grow_like_the_texts(spark, monkeypatch):
+    n_rows, confirm = [], near_duplicates._confirm
+
+    def counting(tiles, *arguments):
+        n_rows.append(tiles.count())
+        return confirm(tiles, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_confirm", counting)
+    # No text has wording of its own: each is one template and 16 words out of 40.
+    texts = [f"{prose(0, 70)} {prose(n, 16, VOCABULARY[:40])}" for n in range(1, 2001)]
+    texts[1::50] = (f"{text.rsplit(' ', 7)[0]} w1 w2 w3 w4" for text in texts[::50])
+    similarity = Similarity(shingle_words=2, block_shingles=50_000)
+    few, _ = (near_duplicate_groups(docs_table(spark, texts[:n]), similarity) for n in (500, 2000))
+    assert sorted_rows(few) == plain_groups(texts[:500], 2)
+    assert n_rows[3] <= 5 * n_rows[1]
+
+
 def test_rows_that_share_an_id_are_one_document_and_rows_without_stand_alone(spark):
     rows = [(1, "a b"), (5, "a b"), (5, "c d"), (7, "c d"), (8, "e"), (8, "e"), (None, "a b")]
     found = near_duplicate_groups(docs_table(spark, rows)).drop("n_shingles")
