@@ -3,5 +3,8 @@
 Operators read an integer id and a text, from the columns named by ``id_col`` and ``text_col``, and
 call the id ``doc_id`` in their reports. Other columns are ignored by reports and passed through by
 filters, whatever their names. A null text counts as empty, and an empty table gives an empty
-result. Nothing else in the library depends on this package.
+result. A very long text is never cut short. One task holds it whole, and needs some tens of times
+its size in memory for its words, shingles or tokens.
+
+Nothing else in the library depends on this package.
 """

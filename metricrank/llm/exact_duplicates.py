@@ -4,7 +4,7 @@ A text is keyed by its hash, its length and then all of its bytes. Each scanning
 own copies in a trie and spills the heaviest subtrees into the shuffle when the trie is full, so a
 text with billions of copies travels about once per task. The shuffle partitions by hash and
 length, and a second trie merges what the tasks sent. Rows are then matched to their terminal node
-by its SHA-256, so that no text is shuffled a second time.
+by its SHA-256, so that the report shuffles no text a second time.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from metricrank.llm.arrays import python_rows
 from metricrank.llm.frames import in_small_batches, text_or_empty, wrapped
 from metricrank.llm.radix_trie import RadixTrie
-from metricrank.operators.skew import repeat_rows, salted_join
-from metricrank.runtime import scratch_table
+from metricrank.operators.skew import lookup, repeat_rows, row_bytes, salted_join
+from metricrank.runtime import scratch_table, store_observed
 
 Normalizer = Callable[[Column], Column]
 Entry = tuple[bytes, int | None, int]
@@ -74,18 +74,32 @@ def drop_exact_duplicates(
 ) -> DataFrame:
     """The rows that ``exact_duplicate_groups`` keeps, with all their columns.
 
-    Of rows that agree in both id and text, any one stays.
+    Of rows that agree in both id and text, any one stays. The rows to drop are named by their id
+    and a hash of their text. As long as those names fit a broadcast, the others are not shuffled.
     """
     content = _content(text_col, normalize)
     doc_id = F.col(id_col).cast("long")
-    owners = _owners(docs, doc_id, content, keep, trie_bytes)
-    rows = wrapped(docs, owner=F.struct(_digest(content).alias("key"), doc_id.alias("keep_id")))
-    # Keyed by text and id together, copies spread over all tasks. One shuffle serves both steps.
-    return (
-        rows.dropDuplicates(["owner"])
-        .join(owners.selectExpr("struct(key, keep_id) AS owner").hint("merge"), "owner")
-        .select("row.*")
+    name = F.struct(doc_id.alias("id"), F.xxhash64(text_or_empty(text_col)).alias("hash"))
+    claim = F.struct(_digest(content).alias("key"), doc_id.alias("keep_id"))
+    owners = _owners(docs, doc_id, content, keep, trie_bytes).selectExpr(
+        "struct(key, keep_id) AS claim", "true AS owns"
+    )
+    contested, counted = store_observed(
+        docs.groupBy(claim.alias("claim"), name.alias("name"))
+        .count()
+        .join(owners.hint("merge"), "claim", "left")
+        .selectExpr("name", "claim", "owns", "sum(count) OVER (PARTITION BY claim) AS n_claims")
+        .where("owns IS NULL OR n_claims > 1"),
+        scratch_table,
+        n_names="count(*)",
+        n_repeated="count(owns)",
     )
+    rows, names = wrapped(docs, name=name), contested.select("name")
+    kept = lookup(rows, names, ["name"], "anti", counted["n_names"] * row_bytes(4)).select("row")
+    if counted["n_repeated"]:
+        repeated = lookup(rows, contested.where("owns").select("name", "claim"), ["name"])
+        kept = kept.union(repeated.dropDuplicates(["claim"]).select("row"))
+    return kept.select("row.*")
 
 
 def _content(text_col: str, normalize: Normalizer | None) -> Column:
