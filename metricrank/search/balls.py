@@ -20,8 +20,10 @@ _MOST_PARTS, _LEAST_MEMBERS_PER_PART = 32, 24
 _MOST_LEVELS = 16
 # Opening a leaf costs as much as measuring this many members, and smaller ones are not split.
 _LEAF_MEMBERS = 96
+# Up to this many vectors are measured faster all at once than by any tree.
+_FLAT_MEMBERS = 4096
 # A split is undone unless it lowers the cost to this share.
-_USEFUL_SAVING = 0.7
+_USEFUL_SAVING = 0.65
 _LIMITS_AT_ONCE = 2**17
 _RELATIVE_ERROR = 1e-9
 # Lengths whose squares neither vanish nor overflow.
@@ -91,17 +93,18 @@ def _outposts(coordinates: np.ndarray, from_centre: np.ndarray) -> np.ndarray:
 
 
 class BallTree:
-    """The balls of one or more vectors. Vectors without clusters stay in a single leaf.
+    """The balls of one or more vectors. Vectors without clusters stay in few, large leaves.
 
     All probes of a batch descend together, so each ball is handled once, by one matrix product.
     ``n_distances`` counts the distances taken so far, to centres and to members.
     """
 
     def __init__(self, coordinates: np.ndarray):
-        self._root = _grow(coordinates, np.arange(coordinates.shape[1]), _MOST_LEVELS)
+        members = np.arange(coordinates.shape[1])
+        self._root = _grow(coordinates, members, _MOST_LEVELS * (len(members) > _FLAT_MEMBERS))
         # A leaf is known by its first member.
         self._screens: dict[int, Screen] = {}
-        self._leaf_of = np.empty(coordinates.shape[1], np.intp)
+        self._leaf_of = np.empty_like(members)
         pending = [self._root]
         while pending:
             node = pending.pop()

@@ -48,6 +48,7 @@ def test_a_deep_tree_is_exact_for_ties_near_ties_and_extreme_lengths(members, pr
     targets = [np.arange(n % 2, len(members), 2) for n in range(len(probes))]
     with pytest.MonkeyPatch.context() as patch, np.errstate(over="ignore", invalid="ignore"):
         patch.setattr(balls, "_LEAF_MEMBERS", 1)
+        patch.setattr(balls, "_FLAT_MEMBERS", 1)
         search_and_compare(np.array(members), np.array(probes), targets)
 
 
@@ -67,14 +68,7 @@ def test_vectors_without_clusters_are_not_measured_more_than_once_per_search():
     assert tree.n_distances == 2 * len(items) * len(users)
 
 
-@pytest.mark.parametrize("margin", [0, 40])
-def test_regions_spare_most_visits_and_change_no_rank(spark, margin, monkeypatch):
-    rng = np.random.default_rng(1)
-    centres = np.array([(x, y, 0) for x in range(0, 20, 4) for y in range(0, 16, 4)], float)
-    (items, kinds), (users, tastes) = (clustered(rng, n, centres, 0.1) for n in (3000, 60))
-    # A third of the items are equal, which is more than a tile holds.
-    items[::3], kinds[::3] = items[0], kinds[0]
-    used = [{*rng.choice(np.flatnonzero(kinds == own), 3), rng.integers(3000)} for own in tastes]
+def plain_ranks(users, items, used, margin=0):
     expected = []
     for user, own in enumerate(used):
         distances = plain_distances(users[user], items)
@@ -83,6 +77,28 @@ def test_regions_spare_most_visits_and_change_no_rank(spark, margin, monkeypatch
             rivals = others[others <= distances[item] + margin]
             nearest = min(rivals, default=None)
             expected.append((user, item, 1, distances[item], len(rivals), nearest))
+    return expected
+
+
+def test_ranks_through_the_tree_of_a_broadcast_catalogue_count_ties(spark):
+    rng = np.random.default_rng(2)
+    centres = rng.normal(0, 3, (30, 3))
+    items, users = (clustered(rng, n, centres, 0.2)[0].round(1) for n in (6000, 50))
+    expected = plain_ranks(users, items, [set(rng.integers(6000, size=12)) for _ in users])
+    factors = factors_of(spark, dict(enumerate(users)), dict(enumerate(items)))
+    counts = pair_counts(pairs_table(spark, [row[:2] for row in expected]))
+    assert sorted_rows(training_ranks(counts, factors)) == expected
+
+
+@pytest.mark.parametrize("margin", [0, 40])
+def test_regions_spare_most_visits_and_change_no_rank(spark, margin, monkeypatch):
+    rng = np.random.default_rng(1)
+    centres = np.array([(x, y, 0) for x in range(0, 20, 4) for y in range(0, 16, 4)], float)
+    (items, kinds), (users, tastes) = (clustered(rng, n, centres, 0.1) for n in (3000, 60))
+    # A third of the items are equal, which is more than a tile holds.
+    items[::3], kinds[::3] = items[0], kinds[0]
+    used = [{*rng.choice(np.flatnonzero(kinds == own), 3), rng.integers(3000)} for own in tastes]
+    expected = plain_ranks(users, items, used, margin)
 
     session = spark.newSession()
     session.conf.set(BROADCAST_BYTES, str(250 * row_bytes(4)))
