@@ -66,7 +66,8 @@ def scan_secrets(
     """
     if min_token_length < 2:
         raise ValueError("min_token_length must be at least 2")
-    tokens = _locate(F.col("text"), Pattern(RANDOM, f"[A-Za-z0-9+/_-]{{{min_token_length},}}"))
+    runs = _locate(F.col("text"), Pattern(RANDOM, f"[A-Za-z0-9+/_-]{{{min_token_length},}}"))
+    tokens = F.flatten(F.transform(runs, lambda run: _in_one_encoding(run, min_token_length)))
     mixed = F.filter(tokens, lambda token: ~token.value.rlike(_ONE_CLASS))
     tested = F.filter(F.transform(mixed, _tested), lambda token: token.p_value.isNotNull())
     accepted = bind(tested, lambda tokens: discoveries(tokens, false_discovery_rate))
@@ -86,6 +87,22 @@ def scan_secrets(
     )
 
 
+def _in_one_encoding(run: Column, min_length: int) -> Column:
+    """The run itself or, if it mixes the signs of both base64 alphabets, its parts in either.
+
+    That is how a key looks at the end of a path such as ``api_v2/``.
+    """
+
+    def shifted(part: Column) -> Column:
+        start, end = (run.start + part.start).alias("start"), (run.start + part.end).alias("end")
+        return F.struct(start, end, part.value.alias("value"))
+
+    patterns = (Pattern(RANDOM, f"[A-Za-z0-9{signs}]{{{min_length},}}") for signs in ("+/", "_-"))
+    parts = F.array_distinct(F.concat(*(_locate(run.value, pattern) for pattern in patterns)))
+    is_mixed = run.value.rlike("[+/]") & run.value.rlike("[_-]")
+    return F.when(is_mixed, F.transform(parts, shifted)).otherwise(F.array(run))
+
+
 def _tested(token: Column) -> Column:
     def describe(tests: Column) -> Column:
         return F.struct(

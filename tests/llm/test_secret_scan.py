@@ -64,6 +64,14 @@ def test_random_tokens_are_found_and_written_ones_are_not(spark):
     assert flagged.count([(3, 43)]) >= 0.97 * len(tokens)
 
 
+def test_a_key_is_found_next_to_signs_of_another_encoding(spark):
+    key = random_token(5, ENCODINGS["base62"], 40)
+    texts = [f"é /api_v2/{key}", "docs/release_notes/Version2-Overview"]
+    found = by_id(scan_secrets(docs_table(spark, texts)))
+    assert {"kind": "random", "start": 10, "end": 50} in found[0]["spans"]
+    assert found[1]["spans"] == []
+
+
 def test_the_statistics_are_the_textbook_ones(spark):
     tokens = {name: random_token(1, alphabet, 300) for name, alphabet in ENCODINGS.items()}
     tested = docs_table(spark, tokens.values()).select("doc_id", battery(F.col("text")).alias("t"))
