@@ -8,10 +8,12 @@ into a count table that is partitioned by their hash, the table is joined back t
 n-grams, and the log scores are summed per document. A corpus has several n-grams for every word,
 so a Spark row for each would be mostly overhead. Instead a row holds a *run*: the sorted n-grams
 that one block of documents has in one partition, as variable-length differences.
+``NgramCounts.rows`` and ``ngram_rows`` give both sides as plain rows, for joins of your own.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -28,9 +30,11 @@ from metricrank.llm.varints import pack, pack_sorted, unpack, unpack_sorted
 from metricrank.llm.words import NON_ALPHANUMERIC, extend_grams, hashed_words, split_words
 from metricrank.runtime import scratch_table
 
+_log = logging.getLogger(__name__)
+
 BLOCK_WORDS = 1_000_000
-_SPARE_KEY_BITS = 19
-_FEWEST_KEY_BITS, _MOST_KEY_BITS = 48, 63
+KEY_BITS = 62
+_TOLERABLE_COLLISIONS = 1e-4
 _RUNS = "part INT, block INT, grams BINARY, counts BINARY"
 _SCORES = "doc_id BIGINT, n_words BIGINT, n_unknown BIGINT, n_backoffs BIGINT, log10_score DOUBLE"
 
@@ -40,17 +44,13 @@ class NgramLayout:
     """How the n-grams of a corpus of ``n_words`` words are keyed and partitioned."""
 
     order: int
+    key_bits: int
     n_words: int
     n_parts: int
 
-    @property
-    def key_bits(self) -> int:
-        """The width of an n-gram's hash, at which at most two in a million collide with another.
-
-        Beyond some six trillion words it stays at 63 bits, and collisions grow in proportion.
-        """
-        wanted = (self.order * self.n_words).bit_length() + _SPARE_KEY_BITS
-        return min(max(wanted, _FEWEST_KEY_BITS), _MOST_KEY_BITS)
+    def order_of(self, gram_col: str) -> Column:
+        """The number of words in an n-gram, which is part of its key."""
+        return (F.col(gram_col) % self.order + 1).cast("int").alias("order")
 
 
 @dataclass(frozen=True)
@@ -60,11 +60,23 @@ class NgramCounts:
     table: DataFrame
     layout: NgramLayout
 
+    def rows(self) -> DataFrame:
+        """``(order, gram, count)``, one row per n-gram."""
+
+        def unpack_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for runs in slices(batches, "grams"):
+                grams, counts = unpack_sorted(runs["grams"])[0], unpack(runs["counts"])[0]
+                yield pa.record_batch({"gram": grams, "count": counts})
+
+        unpacked = self.table.mapInArrow(unpack_runs, "gram BIGINT, count BIGINT")
+        return unpacked.select(self.layout.order_of("gram"), "gram", "count")
+
 
 def count_ngrams(
     corpus: DataFrame,
     order: int = 3,
     *,
+    key_bits: int = KEY_BITS,
     block_words: int = BLOCK_WORDS,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -72,9 +84,10 @@ def count_ngrams(
     """Count all n-grams of up to ``order`` words in a corpus. Repeated rows count again.
 
     Words are split at ASCII characters other than letters and digits, with A to Z lower-cased.
-    ``block_words`` bounds the work of one group of rows and does not change any score.
+    ``block_words`` bounds the work of one group of rows and does not change any score. N-grams
+    are told apart by a hash of ``key_bits`` bits. Fewer make the shuffles smaller, and merge more.
     """
-    blocks, layout = _blocks(id_and_text(corpus, id_col, text_col), order, block_words)
+    blocks, layout = _blocks(id_and_text(corpus, id_col, text_col), order, key_bits, block_words)
     return NgramCounts(scratch_table(_sum_runs(_explode(blocks, layout), min_count=1)), layout)
 
 
@@ -95,8 +108,9 @@ def backoff_scores(
     and an unknown one as if seen once. A text without words scores 0 and has a null perplexity.
     Ids are only passed through, so they may be null or repeat.
     """
-    blocks, _ = _blocks(id_and_text(docs, id_col, text_col), model.layout.order, block_words)
-    return _score(blocks, _explode(blocks, model.layout), model, discount, leave_out=False)
+    texts, layout = id_and_text(docs, id_col, text_col), model.layout
+    blocks, _ = _blocks(texts, layout.order, layout.key_bits, block_words)
+    return _score(blocks, _explode(blocks, layout), model, discount, leave_out=False)
 
 
 def leave_one_out_scores(
@@ -104,6 +118,7 @@ def leave_one_out_scores(
     order: int = 3,
     *,
     discount: float = 0.4,
+    key_bits: int = KEY_BITS,
     block_words: int = BLOCK_WORDS,
     id_col: str = "doc_id",
     text_col: str = "text",
@@ -112,17 +127,36 @@ def leave_one_out_scores(
 
     With its own n-grams counted no text would ever back off, and junk would score best.
     """
-    blocks, layout = _blocks(id_and_text(docs, id_col, text_col), order, block_words)
+    blocks, layout = _blocks(id_and_text(docs, id_col, text_col), order, key_bits, block_words)
     runs = _explode(blocks, layout)
     # An n-gram that occurs once is unseen for the only row that asks, so it needs no entry.
     model = NgramCounts(_sum_runs(runs, min_count=2), layout)
     return _score(blocks, runs, model, discount, leave_out=True)
 
 
-def _blocks(texts: DataFrame, order: int, block_words: int) -> tuple[DataFrame, NgramLayout]:
+def ngram_rows(
+    docs: DataFrame, layout: NgramLayout, *, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """``(doc_id, position, order, gram)``: the n-grams that end in each word, counted from 0."""
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            offsets, keys = _ngram_keys(batch, layout)
+            words = {"doc_id": batch["doc_id"].take(row_numbers(offsets))}
+            words["position"] = _places(offsets)
+            yield from (pa.record_batch(words | {"gram": key}).filter(key >= 0) for key in keys)
+
+    texts = id_and_text(docs, id_col, text_col)
+    exploded = texts.mapInArrow(explode, "doc_id BIGINT, position BIGINT, gram BIGINT")
+    return exploded.select("doc_id", "position", layout.order_of("gram"), "gram")
+
+
+def _blocks(
+    texts: DataFrame, order: int, key_bits: int, block_words: int
+) -> tuple[DataFrame, NgramLayout]:
     """Deal the texts to blocks of about ``block_words`` words, the same way on every attempt."""
-    if order < 1:
-        raise ValueError("order must be at least 1")
+    if order < 1 or not 32 <= key_bits <= KEY_BITS:
+        raise ValueError(f"order must be at least 1, and key_bits from 32 to {KEY_BITS}")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -144,7 +178,9 @@ def _blocks(texts: DataFrame, order: int, block_words: int) -> tuple[DataFrame,
     def dealt(by: Column) -> DataFrame:
         return texts.withColumn("block", F.pmod(by, F.lit(n_blocks)).cast("int"))
 
-    layout = NgramLayout(order, n_words, n_blocks)
+    if order * n_words > _TOLERABLE_COLLISIONS * 2**key_bits:
+        _log.warning("key_bits=%d merges many n-grams of %d words; raise it", key_bits, n_words)
+    layout = NgramLayout(order, key_bits, n_words, n_blocks)
     if most_repeated <= block_words:
         return dealt(draw), layout
     # Only their position tells identical rows apart, and it has to be stored to stay the same.
@@ -162,7 +198,9 @@ def _ngram_keys(texts: pa.Table, layout: NgramLayout) -> tuple[np.ndarray, list[
     for n_before in range(layout.order):
         if n_before:
             grams = extend_grams(np.roll(grams, 1), word)
-        key = (grams >> np.uint64(64 - layout.key_bits)).view(np.int64)
+        key = (grams >> np.uint64(64 - layout.key_bits)).view(np.int64) // layout.order
+        key *= layout.order
+        key += n_before
         key[place < n_before] = -1
         keys.append(key)
     return offsets, keys

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from metricrank.llm.backoff import backoff_scores, count_ngrams, leave_one_out_scores
+from metricrank.llm.backoff import backoff_scores, count_ngrams, leave_one_out_scores, ngram_rows
 from tests.llm.corpus import VOCABULARY, by_id, docs_table, plain_words, prose
 
 TEXTS = [prose(n, n % 50, VOCABULARY[:12]) for n in range(90)]
@@ -52,6 +52,22 @@ def test_a_counted_model_scores_another_corpus(spark, trusted):
         assert_scored(found[doc_id], text, counts, 3)
 
 
+def test_a_plain_join_of_the_rows_gives_the_same_scores(spark):
+    docs, model = docs_table(spark, TEXTS), count_ngrams(docs_table(spark, TEXTS[:45]), key_bits=48)
+    counted = Counter((len(gram), n) for gram, n in count(TEXTS[:45], 3).items())
+    assert Counter(map(tuple, model.rows().drop("gram").collect())) == counted
+    joined = ngram_rows(docs, model.layout).join(model.rows(), ["order", "gram"], "left")
+    words = joined.groupBy("doc_id", "position").pivot("order", [1, 2, 3]).sum("count")
+    before = "OVER (PARTITION BY doc_id ORDER BY position)"
+    score = f"""coalesce(
+        `3` / lag(`2`) {before},
+        `2` / lag(`1`) {before} * pow(0.4, least(position, 2) - 1),
+        coalesce(`1`, 1) / {model.layout.n_words + 1} * pow(0.4, least(position, 2)))"""
+    summed = words.selectExpr("doc_id", f"log10({score}) AS score").groupBy("doc_id").sum("score")
+    found = backoff_scores(docs, model).where("n_words > 0").select("doc_id", "log10_score")
+    assert dict(summed.collect()) == pytest.approx(dict(found.collect()))
+
+
 def test_a_row_that_repeats_beyond_one_block_is_scored_by_several_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
