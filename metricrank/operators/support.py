@@ -49,9 +49,9 @@ class SupportFilter:
         self._rows, self._least = rows, {"user": max(1, min_user), "item": max(1, min_item)}
         # A user and an item with the same id share a row, so that the key is a single number.
         counts = (
-            rows.selectExpr("stack(2, user_id, true, item_id, false) AS (id, is_user)")
+            rows.selectExpr("posexplode(array(bigint(user_id), bigint(item_id))) AS (side, id)")
             .groupBy("id")
-            .agg(F.expr("count_if(is_user) AS as_user"), F.expr("count_if(NOT is_user) AS as_item"))
+            .agg(F.expr("count_if(side = 0) AS as_user"), F.expr("count_if(side = 1) AS as_item"))
         )
         wanted, limit = {"rows_before": "coalesce(sum(as_user), 0L)"}, group_rows(rows.sparkSession)
         for side, least in self._least.items():

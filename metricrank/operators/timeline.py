@@ -23,9 +23,10 @@ _SO_FAR = "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows under a ``key`` that is never null, in an ``order`` that ascends with nulls first.
+    """Rows under a ``key``, in an ``order`` that ascends with nulls first.
 
     Rows that are equal in key and order may come in any order, and may lie in several stretches.
+    Nothing is handed on between the stretches of a null key.
     """
 
     key: str
@@ -90,6 +91,7 @@ class Timeline:
             self.stretches.selectExpr("*", f"{over(*place)} AS _own"),
             summaries.selectExpr(*place, f"{earlier} AS _inherited"),
             place,
+            "left",
         )
         stretches = joined.selectExpr(*self.stretches.columns, f"{stitched} AS {name}")
         return replace(self, ordinary=ordinary, stretches=stretches)
@@ -108,11 +110,9 @@ def asof_join(
     Both sides are merged into one timeline, so the work is that of a sort, however many versions
     a key has. A join on ``since <= time`` would pair each row with all of the earlier ones.
     """
-    has_key, added = F.col(key).isNotNull(), [name for name in versions.columns if name != key]
-    asking = rows.where(has_key).selectExpr(
-        f"{key} AS key", f"{time} AS time", "true AS asks", "struct(*) AS row"
-    )
-    offered = versions.where(has_key).selectExpr(
+    added = [name for name in versions.columns if name != key]
+    asking = rows.selectExpr(f"{key} AS key", f"{time} AS time", "true AS asks", "struct(*) AS row")
+    offered = versions.where(f"{key} IS NOT NULL").selectExpr(
         f"{key} AS key",
         f"{since} AS time",
         "false AS asks",
@@ -122,5 +122,4 @@ def asof_join(
     merged = asking.unionByName(offered, allowMissingColumns=True)
     timeline = Timeline.of(merged, "key", ["time", "asks", "tie"])
     matched = timeline.with_previous("in_force", "version").rows().where("asks")
-    keyless = rows.where(~has_key)
-    return matched.select("row.*", "in_force.*").unionByName(keyless, allowMissingColumns=True)
+    return matched.select("row.*", "in_force.*")
