@@ -1,75 +1,207 @@
-"""One shard of a BM25 inverted index, weighted by statistics of the whole corpus."""
+"""One shard of a BM25 inverted index, and its exact scores for a block of seed documents.
+
+A seed asks with all of its distinct terms. The weight of a term in a text, its *impact*, is rounded
+up to a whole number of 64ths. So scores are integers, and the same however texts are sharded.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import io
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from metricrank.llm.arrays import offsets_of, ranges, row_numbers, starts_run
+from metricrank.llm.arrays import binary_rows, find, flat_bytes, offsets_of, row_numbers, starts_run
 from metricrank.llm.words import hashed_words
 
-TERM_SLOTS = 2**18
 # The customary saturation of term frequency and strength of length normalisation.
 _K1, _B = 1.2, 0.75
+_IMPACT_UNITS = 64
+_CHANCE_DEVIATIONS, _CHANCE_RARE_TERMS = 4, 2
+# A term of one in this many seeds and texts is cheaper as a row of a matrix than as a list.
+_DENSE_ONE_IN = 14
+_SEEDS_AT_ONCE, _POSTINGS_AT_ONCE = 128, 2**16
 
 
-@dataclass(frozen=True)
-class TermStatistics:
-    """Corpus totals. Terms are hashed to a fixed number of slots, which bounds the size."""
+class Corpus(NamedTuple):
+    """The totals of the whole corpus."""
 
     n_docs: int
     n_words: int
-    docs_by_slot: np.ndarray
 
-    def idf(self, term_hashes: np.ndarray) -> np.ndarray:
-        """The inverse document frequency of terms, which is always positive."""
-        holders = np.minimum(self.docs_by_slot[slot_of(term_hashes)], self.n_docs)
+    def idf(self, holders: np.ndarray | int) -> np.ndarray:
+        """The inverse document frequency of terms with that many holders. It is always positive."""
         return np.log1p((self.n_docs - holders + 0.5) / (holders + 0.5))
 
 
-def slot_of(hashes: np.ndarray) -> np.ndarray:
-    """The slot in which a term is counted."""
-    return (hashes % np.uint64(TERM_SLOTS)).view(np.int64)
-
-
-def term_frequencies(words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The terms' hashes, and the text, term and frequency of every posting, ordered by text."""
-    pairs, hashes = pd.factorize(words)
-    pairs |= row_numbers(offsets) << 32
-    pairs.sort()
-    firsts = np.flatnonzero(starts_run(pairs))
-    frequency, pairs = np.diff(firsts, append=len(pairs)).astype(np.int32), pairs[firsts]
-    return hashes, (pairs >> 32).astype(np.int32), pairs.astype(np.int32), frequency
-
+class TermCounts(NamedTuple):
+    """Text after text, the hashes of its ``n_terms`` distinct terms and their frequencies."""
 
-class Bm25Index:
-    """The postings of some texts, which can be asked for the neighbours of any one of them."""
+    n_words: np.ndarray
+    n_terms: np.ndarray
+    terms: np.ndarray
+    frequencies: np.ndarray
 
-    def __init__(self, texts: pa.Array, statistics: TermStatistics):
+    @classmethod
+    def of(cls, texts: pa.Array) -> TermCounts:
+        """Count the alphanumeric words of texts, with A to Z lower-cased."""
         words, offsets = hashed_words(texts)
-        hashes, text, term, frequency = term_frequencies(words, offsets)
-        # A term of a single text leads to no neighbour.
-        shared = np.bincount(term)[term] > 1
-        text, term, frequency = text[shared], term[shared], frequency[shared]
-        relative_length = np.diff(offsets) * (statistics.n_docs / max(statistics.n_words, 1))
-        damping = _K1 * (1 - _B + _B * relative_length)
-        weight = statistics.idf(hashes)[term] * frequency * (_K1 + 1) / (frequency + damping[text])
-        self._n_texts = len(texts)
-        self._terms, self._term_weights = term, weight
-        self._text_offsets = offsets_of(np.bincount(text, minlength=len(texts)))
-        by_term = np.sort(term.astype(np.int64) << 32 | np.arange(len(term))) & 0xFFFFFFFF
-        self._postings, self._posting_weights = text[by_term], weight[by_term]
-        self._term_offsets = offsets_of(np.bincount(term, minlength=len(hashes)))
-
-    def scores(self, seed: int, query_terms: int) -> np.ndarray:
-        """Every text's BM25 score for a query of the seed's ``query_terms`` heaviest terms."""
-        own = slice(*self._text_offsets[seed : seed + 2])
-        terms = self._terms[own]
-        if len(terms) > query_terms:
-            terms = terms[np.argpartition(self._term_weights[own], -query_terms)[-query_terms:]]
-        starts = self._term_offsets[terms]
-        postings = ranges(starts, self._term_offsets[terms + 1] - starts)
-        return np.bincount(self._postings[postings], self._posting_weights[postings], self._n_texts)
+        pairs, hashes = pd.factorize(words.view(np.int64))
+        pairs |= row_numbers(offsets) << 32
+        pairs.sort()
+        firsts = np.flatnonzero(starts_run(pairs))
+        frequencies, pairs = np.diff(firsts, append=len(pairs)).astype(np.int32), pairs[firsts]
+        n_terms = np.bincount(pairs >> 32, minlength=len(texts))
+        return cls(np.diff(offsets), n_terms, hashes[pairs.astype(np.int32)], frequencies)
+
+
+class Postings(NamedTuple):
+    """For each of the ascending ``terms``, a list of ``sizes`` text ``slots`` and frequencies."""
+
+    n_words: np.ndarray
+    terms: np.ndarray
+    sizes: np.ndarray
+    slots: np.ndarray
+    frequencies: np.ndarray
+
+    @classmethod
+    def of(cls, counted: Sequence[TermCounts]) -> Postings:
+        """Invert the counts of at most 65,536 texts."""
+        n_words, n_terms, terms, frequencies = map(np.concatenate, zip(*counted))
+        by_term = np.argsort(terms)
+        terms = terms[by_term]
+        firsts = np.flatnonzero(starts_run(terms))
+        slots = np.repeat(np.arange(len(n_terms), dtype=np.uint16), n_terms)
+        sizes = np.diff(firsts, append=len(terms))
+        return cls(n_words, terms[firsts], sizes, slots[by_term], frequencies[by_term])
+
+    def only(self, slots: np.ndarray) -> Postings:
+        """The postings of some texts, which are numbered anew in this order. All terms stay."""
+        renumbered = np.full(len(self.n_words), -1, np.int32)
+        renumbered[slots] = np.arange(len(slots))
+        own = renumbered.take(self.slots)
+        kept = np.flatnonzero(own >= 0)
+        sizes = np.diff(np.searchsorted(kept, offsets_of(self.sizes)))
+        return Postings(self.n_words[slots], self.terms, sizes, own[kept], self.frequencies[kept])
+
+    def impacts(self, holders: np.ndarray, corpus: Corpus) -> np.ndarray:
+        """The impact of every posting, given how many texts of the corpus hold each term."""
+        relative_length = self.n_words * (corpus.n_docs / max(corpus.n_words, 1))
+        weights = np.repeat(_IMPACT_UNITS * (_K1 + 1) * corpus.idf(holders), self.sizes)
+        weights *= self.frequencies
+        weights /= (_K1 * (1 - _B + _B * relative_length)).take(self.slots) + self.frequencies
+        return np.ceil(weights, out=weights).astype(np.uint16)
+
+    def questions(self, holders: np.ndarray, corpus: Corpus) -> tuple[pa.Array, np.ndarray]:
+        """Each text's terms that another text holds too, and its *chance score*.
+
+        That is about the most that an unrelated text would score for it: four deviations above
+        the mean if terms occurred independently, and two of the rarest terms more.
+        """
+        term = row_numbers(offsets_of(self.sizes))
+        shared = holders[term] > 1
+        term, slots, n_texts = term[shared], self.slots[shared], len(self.n_words)
+        idf, share = corpus.idf(holders[term]), holders[term] / corpus.n_docs
+        mean = np.bincount(slots, idf * share, n_texts)
+        deviation = np.sqrt(np.bincount(slots, idf**2 * share * (1 - share), n_texts))
+        chance = mean + _CHANCE_DEVIATIONS * deviation + _CHANCE_RARE_TERMS * corpus.idf(1)
+        by_text = self.terms[term[np.argsort(slots, kind="stable")]]
+        terms = binary_rows(by_text, offsets_of(np.bincount(slots, minlength=n_texts)))
+        return terms, np.ceil(_IMPACT_UNITS * chance).astype(np.int64)
+
+
+class Seeds(NamedTuple):
+    """A block of seeds. Each asks with ``sizes`` of the ``numbers`` of the ascending ``terms``."""
+
+    keys: np.ndarray
+    chance_scores: np.ndarray
+    terms: np.ndarray
+    sizes: np.ndarray
+    numbers: np.ndarray
+
+    @classmethod
+    def of(cls, keys: np.ndarray, terms: pa.Array, chance_scores: np.ndarray) -> Seeds:
+        """Gather the results of ``Postings.questions`` under one vocabulary."""
+        data, offsets = flat_bytes(terms)
+        numbers, hashes = pd.factorize(data.view(np.int64), sort=True)
+        return cls(keys, chance_scores, hashes, np.diff(offsets) // hashes.itemsize, numbers)
+
+
+def to_bytes(arrays: Postings | Seeds) -> bytes:
+    """The arrays one after the other. All but the hashes take the narrowest type that fits."""
+    stream = io.BytesIO()
+    for name, values in arrays._asdict().items():
+        narrowest = np.int64 if name == "terms" else np.min_scalar_type(values.max(initial=0))
+        np.save(stream, values.astype(narrowest, copy=False))
+    return stream.getvalue()
+
+
+def from_bytes(kind: type[Postings | Seeds], data: bytes) -> Postings | Seeds:
+    """The inverse of ``to_bytes``."""
+    stream = io.BytesIO(data)
+    return kind(*(np.load(stream) for _ in kind._fields))
+
+
+def scores(postings: Postings, impacts: np.ndarray, seeds: Seeds) -> Iterator[np.ndarray]:
+    """The score of every text, in columns, for a few seeds at a time, in rows."""
+    n_texts, n_seeds, sizes = len(postings.n_words), len(seeds.keys), postings.sizes.astype(np.intp)
+    fits_single = np.bincount(postings.slots, impacts).max(initial=0) < 2**24
+    exact = np.float32 if fits_single else np.float64
+    pairs = np.column_stack([postings.slots.astype(np.uint16), impacts])
+    lists = binary_rows(pairs.ravel(), 2 * offsets_of(sizes))
+
+    def add_lists(matrix: np.ndarray, rows: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        lengths = sizes[terms]
+        cuts = np.flatnonzero(starts_run(offsets_of(lengths)[:-1] // _POSTINGS_AT_ONCE))
+        for run in map(slice, cuts, [*cuts[1:], len(terms)]):
+            found = flat_bytes(lists.take(terms[run]))[0].view(np.uint16)
+            cells = np.repeat(rows[run] * n_texts, lengths[run])
+            cells += found[::2]
+            np.add.at(matrix.ravel(), cells, found[1::2].astype(exact))
+        return matrix
+
+    term_of = find(postings.terms, seeds.terms)
+    n_holding = np.append(sizes, 0)[term_of]
+    n_asking = np.bincount(seeds.numbers, minlength=len(term_of))
+    is_dense = (_DENSE_ONE_IN * n_holding > n_texts) & (_DENSE_ONE_IN * n_asking > n_seeds)
+    is_listed, dense_row = (n_holding > 0) & ~is_dense, np.cumsum(is_dense) - 1
+    dense = np.zeros((is_dense.sum(), n_texts), exact)
+    add_lists(dense, np.arange(len(dense)), term_of[is_dense])
+    offsets = offsets_of(seeds.sizes)
+    for first in range(0, n_seeds, _SEEDS_AT_ONCE):
+        bounds = offsets[first : first + _SEEDS_AT_ONCE + 1]
+        rows, numbers = row_numbers(bounds), seeds.numbers[bounds[0] : bounds[-1]].astype(np.intp)
+        common, listed = np.flatnonzero(is_dense[numbers]), np.flatnonzero(is_listed[numbers])
+        asked = np.zeros((len(bounds) - 1, len(dense)), exact)
+        asked[rows[common], dense_row[numbers[common]]] = 1
+        yield add_lists(asked @ dense, rows[listed], term_of[numbers[listed]])
+
+
+def strongest_claims(
+    postings: Postings, impacts: np.ndarray, keys: np.ndarray, seeds: Seeds
+) -> dict[str, np.ndarray]:
+    """For the text of each key, the ``seed`` with the strongest claim, and its ``score``.
+
+    The ``strength`` of a claim is the score over the seed's chance score. That keeps each seed's
+    own ranking, and stops long seeds from winning every text. A tie goes to the least exclusive or
+    of the two keys, so that equal seeds share the texts out.
+    """
+    strength, tie = np.full(len(keys), -1, np.float32), np.zeros(len(keys), np.int64)
+    score, first = np.zeros(len(keys), np.int64), 0
+    for scored in scores(postings, impacts, seeds):
+        own, first = slice(first, first + len(scored)), first + len(scored)
+        chance = seeds.chance_scores[own, None].astype(np.float32)
+        claims = (scored / chance).astype(np.float32, copy=False)
+        best = claims.max(axis=0)
+        texts = np.flatnonzero(best >= strength)
+        ties = seeds.keys[own, None].astype(np.int64) ^ keys[texts]
+        ties[claims[:, texts] < best[texts]] = np.iinfo(np.int64).max
+        rows, least = ties.argmin(axis=0), ties.min(axis=0)
+        wins = (best[texts] > strength[texts]) | (least < tie[texts])
+        texts = texts[wins]
+        strength[texts], tie[texts] = best[texts], least[wins]
+        score[texts] = scored[rows[wins], texts]
+    return {"key": keys, "seed": tie ^ keys, "score": score, "strength": strength}

@@ -1,13 +1,14 @@
 """Packing documents into training sequences in which they have something to do with each other.
 
-A seed document opens a window, a BM25 index returns its unused neighbours, and these fill the
-window, best first. The document that overflows is cut, and its remainder seeds the next window, so
-only the last window of an index is not full.
-
-The index is sharded by document, and a shard packs its own documents, so that no two tasks can
-claim the same one. To have neighbours meet, a document is routed by a min-hash of its longer
-words: two documents get the same route with the Jaccard similarity of those words as chance. The
-routes are laid end to end by their bytes and cut into equal shards, which splits a hot route.
+A document first fills the whole windows that it can fill alone. What is left is packed in rounds:
+
+1. Some unused documents become seeds. Each asks every shard of a BM25 index with all of its terms.
+2. A document that several seeds find goes to the one with the strongest claim (see ``bm25``).
+3. A seed opens a window, and its neighbours fill it, best first. The one that overflows is cut. Its
+   remainder stays unused, as do the later neighbours, and all of a seed that found too little.
+
+In the last round a seed keeps all of its neighbours, and these runs are laid end to end, so that
+hardly any padding remains. Rounds move keys and lengths. The tokens wait in a table until the end.
 """
 
 from __future__ import annotations
@@ -15,48 +16,80 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from metricrank.llm.arrays import binary_rows, offsets_of, python_rows, row_numbers, slices
-from metricrank.llm.bm25 import TERM_SLOTS, Bm25Index, TermStatistics, slot_of, term_frequencies
-from metricrank.llm.frames import id_and_text, open_unit
+from metricrank.llm.arrays import binary_rows, offsets_of, slices, starts_run
+from metricrank.llm.bm25 import Corpus, Postings, TermCounts, to_bytes
+from metricrank.llm.frames import id_and_text
+from metricrank.llm.text_index import TextIndex
 from metricrank.llm.tokenizing import TextEncoder
-from metricrank.llm.words import NON_ALPHANUMERIC, Words, split_words
+from metricrank.operators.numbering import number_table, with_position
+from metricrank.operators.skew import lookup, row_bytes
+from metricrank.runtime import cut_lineage, scratch_scope, scratch_table, store_observed
 
-_ROUTING_WORD_BYTES = 6
-# A document weighs this many bytes more than its text, which bounds the documents in a shard.
-_DOCUMENT_BYTES = 200
+# A text counts as this share of a shard at least, and a seed as this many terms more than it has.
+_TEXTS_PER_SHARD, _SEED_TERMS = 2**14, 16
 _TASK_BYTES = 128 * 2**20
-_SEQUENCES_PER_SHARD = 2**32
+# Before the last round, there is one seed for this many windows, so that it has a choice.
+_WINDOWS_PER_SEED = 2
+# Rows are laid end to end in lanes, of which only the last window is not full.
+_LANE_ROWS = 2**16
+# A row of the stored corpus is a document, or the postings of a shard.
+_STORED = (
+    "shard BIGINT, slot BIGINT, doc_id BIGINT, digest BIGINT, n_words BIGINT, n_terms BIGINT, "
+    "doc_tokens BIGINT, ids BINARY, postings BINARY"
+)
 _PIECES = (
     "doc_id BIGINT, copy BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, "
     "sequence_id BIGINT, offset BIGINT, ids BINARY"
 )
+_DOCUMENT = ("key", "copy", "shard", "slot", "n_terms")
+_BEST_FIRST = ("follows", "remoteness", "key")
+# A sequence's id tells, modulo their number, in which of these ways it was made.
+_ALONE, _FILLED, _LAST_ROUND = _WAYS = range(3)
 
 
 @dataclass(frozen=True)
 class Packing:
     """How to pack. ``tokenizer_file`` is read once and sent to the executors.
 
-    ``end_id`` follows every document. A seed asks with its ``query_terms`` heaviest terms, among
-    about ``shard_bytes`` of text. Larger shards find closer neighbours and need more memory.
+    ``end_id`` follows every document. More ``rounds`` leave less to the last one, whose windows
+    need not begin with their seed. A shard indexes about ``shard_bytes`` of text, and is asked by
+    seeds with about ``block_terms`` terms at a time. These two bound memory and change no result.
     """
 
     tokenizer_file: str
     end_id: int
     window: int = 4096
-    query_terms: int = 48
-    shard_bytes: int = 6 * 2**20
+    rounds: int = 4
+    shard_bytes: int = 16 * 2**20
+    block_terms: int = 2**21
 
     def __post_init__(self) -> None:
-        if min(self.window, self.query_terms, self.shard_bytes) < 1:
-            raise ValueError("window, query_terms and shard_bytes must be positive")
+        if min(self.window, self.rounds, self.shard_bytes, self.block_terms) < 1:
+            raise ValueError("window, rounds, shard_bytes and block_terms must be positive")
+
+
+class _Unused(NamedTuple):
+    """The documents that have ``n_left`` tokens to place from ``start`` on, and their totals."""
+
+    rows: DataFrame
+    n_docs: int
+    n_tokens: int
+    n_terms: int
+    n_keys: int
 
 
 def pack_by_retrieval(
@@ -66,47 +99,31 @@ def pack_by_retrieval(
 
     A piece has ``length`` of its document's ``doc_tokens`` ids, from ``start``, and lies in
     ``sequence_id`` at ``offset``. ``ids`` holds them as little-endian unsigned 32-bit numbers. An
-    empty text is just the end id. Every row is packed, also with a null id. Rows that repeat an id
-    and its text are numbered in ``copy`` and packed in separate passes, so that a document is not
-    retrieved as its own neighbour. Ties are settled by a hash, so the result does not depend on
-    the order of the input. Sequence ids are unique but not consecutive.
+    empty text is just the end id, and a very long one is indexed whole. Every row is packed, also
+    with a null id. Rows that repeat an id and its text are numbered in ``copy``, and a seed finds
+    only rows of its own number, so that a document is not its own neighbour. Ties are settled by a
+    hash, so the result does not depend on the order of the input. Sequence ids are unique but not
+    consecutive. The search is exact, so its work grows with seeds times documents.
     """
-    texts = id_and_text(docs, id_col, text_col)
-    texts = texts.select(
-        open_unit(F.xxhash64("doc_id", "text")).alias("draw"),
-        "doc_id",
-        F.col("text").cast("binary").alias("text"),
+    stored, totals = store_observed(
+        _encode_and_invert(id_and_text(docs, id_col, text_col), packing),
+        scratch_table,
+        n_docs="count(slot)",
+        n_words="coalesce(sum(n_words), 0)",
+        n_tokens="coalesce(sum(doc_tokens), 0)",
     )
-    statistics, offsets = _measure_corpus(texts)
-    tokenizer_json = Path(packing.tokenizer_file).read_text(encoding="utf-8")
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            words = split_words(batch["text"], NON_ALPHANUMERIC)
-            routes = _routes(words, words.hashes())
-            within = batch["draw"].to_numpy() * (offsets[routes + 1] - offsets[routes])
-            shard = (offsets[routes] + within.astype(np.int64)) // packing.shard_bytes
-            yield batch.add_column(0, "shard", pa.array(shard, pa.int32()))
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for shard, rows in groupby(python_rows(batches, "text"), key=lambda row: row[0]):
-            encoder = encoder or TextEncoder(tokenizer_json)
-            next_sequence = shard * _SEQUENCES_PER_SHARD
-            for part in _bounded_parts(rows, 2 * packing.shard_bytes):
-                pieces = _pack_part(part, next_sequence, encoder, statistics, packing)
-                next_sequence = pieces["sequence_id"][-1].as_py() + 1
-                yield pieces
-
-    # Tasks are long so that their tokenizer caches pay off, and come in whole waves.
-    n_cores = docs.sparkSession.sparkContext.defaultParallelism
-    n_tasks = n_cores * max(1, math.ceil(offsets[-1] / (_TASK_BYTES * n_cores)))
-    return (
-        texts.mapInArrow(route, "shard INT, draw DOUBLE, doc_id BIGINT, text BINARY")
-        .repartitionById(n_tasks, "shard")
-        .sortWithinPartitions("shard", "draw", "doc_id")
-        .mapInArrow(pack, _PIECES)
+    corpus, documents = Corpus(totals["n_docs"], totals["n_words"]), stored.where("slot >= 0")
+    index = TextIndex(stored.where("slot IS NULL").select("shard", "postings"), corpus)
+    cuts = (
+        reduce(DataFrame.unionByName, _plan(_keyed(documents), index, packing))
+        .groupBy("shard", "slot", "copy")
+        .agg(F.expr("sort_array(collect_list(struct(start, length, sequence_id, offset))) AS cuts"))
     )
+    # A piece ends with its document or with its window.
+    most_pieces = corpus.n_docs + totals["n_tokens"] // packing.window
+    cuts_bytes = (corpus.n_docs + most_pieces) * row_bytes(4)
+    tokens = documents.select("shard", "slot", "doc_id", "doc_tokens", "ids")
+    return lookup(tokens, cuts, ["shard", "slot"], table_bytes=cuts_bytes).mapInArrow(_cut, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame:
@@ -128,107 +145,190 @@ def assemble_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame
     )
 
 
-def fill_windows(
-    index: Bm25Index, n_tokens: np.ndarray, copy: np.ndarray, packing: Packing
-) -> Iterator[tuple[int, int, int]]:
-    """``(text, start, length)`` of the pieces that, laid end to end, fill window after window."""
-    room = packing.window
-    for number in np.unique(copy):
-        unused = copy == number
-        seed = scores = None
-        for _ in range(unused.sum()):
-            if seed is None:
-                text = seed = int(unused.argmax())
-            else:
-                if scores is None:
-                    scores = np.where(unused, index.scores(seed, packing.query_terms), -1)
-                text = int(scores.argmax())
-                scores[text] = -1
-            unused[text] = False
-            start, end = 0, int(n_tokens[text])
-            while start < end:
-                length = min(end - start, room)
-                yield text, start, length
-                start, room = start + length, room - length
-                if not room:
-                    room, seed, scores = packing.window, text if start < end else None, None
-
-
-def _routes(words: Words, hashes: np.ndarray) -> np.ndarray:
-    telling = np.flatnonzero(words.ends - words.starts >= _ROUTING_WORD_BYTES)
-    lowest = np.full(len(words.counts), np.iinfo(np.uint64).max)
-    np.minimum.at(lowest, row_numbers(words.offsets)[telling], hashes[telling])
-    return slot_of(lowest)
-
-
-def _measure_corpus(texts: DataFrame) -> tuple[TermStatistics, np.ndarray]:
-    """The corpus's term statistics and the byte at which each route starts, both of fixed size."""
-    names = ("holders", "n_docs", "n_words", "n_bytes")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        holders, n_docs, n_words, n_bytes = totals = np.zeros((len(names), TERM_SLOTS), np.int64)
-        for batch in slices(batches):
-            words = split_words(batch["text"], NON_ALPHANUMERIC)
-            hashes = words.hashes()
-            terms, _, term, _ = term_frequencies(hashes, words.offsets)
-            routes = _routes(words, hashes)
-            np.add.at(holders, slot_of(terms), np.bincount(term))
-            np.add.at(n_docs, routes, 1)
-            np.add.at(n_words, routes, words.counts)
-            sizes = np.diff(words.text_starts, append=len(words.raw))
-            np.add.at(n_bytes, routes, sizes + _DOCUMENT_BYTES)
-        slots = np.flatnonzero(totals.any(axis=0))
-        yield pa.record_batch({"slot": slots, **dict(zip(names, totals[:, slots]))})
-
-    table = (
-        texts.select("text")
-        .mapInArrow(count, ", ".join(f"{name} BIGINT" for name in ("slot", *names)))
-        .groupBy("slot")
-        .agg(*(F.sum(name).alias(name) for name in names))
-        .toArrow()
+def _encode_and_invert(texts: DataFrame, packing: Packing) -> DataFrame:
+    """The rows of ``_STORED``. Token ids are kept in the narrowest type that fits them."""
+    tokenizer_json = Path(packing.tokenizer_file).read_text(encoding="utf-8")
+    schema = to_arrow_schema(StructType.fromDDL(_STORED))
+
+    def rows(shard: int, n_rows: int, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+        nulls = {field.name: pa.nulls(n_rows, field.type) for field in schema}
+        return pa.record_batch(nulls | columns | {"shard": np.full(n_rows, shard)}, schema)
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = None
+        for number, parts in groupby(_in_shards(batches, packing.shard_bytes), lambda own: own[0]):
+            encoder = encoder or TextEncoder(tokenizer_json)
+            shard, counted, n_texts = TaskContext.get().partitionId() << 32 | number, [], 0
+            for _, batch in parts:
+                ids, offsets = encoder.encode(batch["text"])
+                ids, n_tokens = np.insert(ids, offsets[1:], packing.end_id), np.diff(offsets) + 1
+                narrow_ids = ids.astype(np.min_scalar_type(ids.max()))
+                counted.append(TermCounts.of(batch["text"]))
+                yield rows(
+                    shard,
+                    len(batch),
+                    slot=n_texts + np.arange(len(batch)),
+                    doc_id=batch["doc_id"],
+                    digest=batch["digest"],
+                    n_words=counted[-1].n_words,
+                    n_terms=counted[-1].n_terms,
+                    doc_tokens=n_tokens,
+                    ids=binary_rows(narrow_ids, offsets_of(n_tokens)),
+                )
+                n_texts += len(batch)
+            yield rows(shard, 1, postings=pa.array([to_bytes(Postings.of(counted))]))
+
+    # Tasks are long so that their tokenizer caches pay off, and come in whole waves.
+    by_task = texts.groupBy(F.spark_partition_id()).agg(F.expr("sum(octet_length(text) + 1L) AS n"))
+    n_bytes, largest = by_task.selectExpr("coalesce(sum(n), 1)", "coalesce(max(n), 1)").first()
+    n_cores = texts.sparkSession.sparkContext.defaultParallelism
+    n_tasks = n_cores * math.ceil(n_bytes / (_TASK_BYTES * n_cores))
+    n_tasks = min(n_tasks, math.ceil(n_cores * n_bytes / packing.shard_bytes))
+    texts = texts.selectExpr("doc_id", "xxhash64(doc_id, text) AS digest", "binary(text) AS text")
+    is_spread = largest * n_tasks <= n_bytes
+    dealt = texts.coalesce(n_tasks) if is_spread else texts.repartition(n_tasks)
+    return dealt.mapInArrow(encode, _STORED)
+
+
+def _in_shards(
+    batches: Iterable[pa.RecordBatch], shard_bytes: int
+) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """A task's texts in small batches, each with the number of the shard that it belongs to."""
+    n_before = 0
+    for batch in slices(batches):
+        sizes = pc.binary_length(batch["text"]).to_numpy()
+        offsets = n_before + offsets_of(np.maximum(sizes, shard_bytes // _TEXTS_PER_SHARD + 1))
+        numbers, n_before = offsets[:-1] // shard_bytes, offsets[-1]
+        cuts = [*np.flatnonzero(starts_run(numbers)), len(batch)]
+        for first, end in zip(cuts, cuts[1:]):
+            yield int(numbers[first]), batch.slice(first, end - first)
+
+
+def _keyed(documents: DataFrame) -> DataFrame:
+    """The documents with their ``copy``, and a ``key`` that counts them in a hashed order."""
+    named = cut_lineage(documents.drop("n_words", "ids", "postings"))
+    copies = with_position(named, "copy", ["digest", "doc_id"], ["shard", "slot"])
+    return number_table(copies, "key", ["copy", "digest", "doc_id"])[0]
+
+
+def _plan(documents: DataFrame, index: TextIndex, packing: Packing) -> Iterator[DataFrame]:
+    """Tables of pieces without their ids: those of whole windows, and then those of each round."""
+    window, last_turn = packing.window, packing.rounds - 1
+    whole = f"doc_tokens - doc_tokens % {window} AS length"
+    placed, unused = _take(
+        documents.selectExpr(*_DOCUMENT, "0L AS start", "doc_tokens AS n_left", whole)
+    )
+    yield _end_to_end(placed, "key", window, _ALONE)
+    for turn in range(last_turn):
+        if unused.n_tokens <= window:
+            break
+        claimed = _claim(unused, index, turn, _WINDOWS_PER_SEED * window, packing.block_terms)
+        placed, unused = _take(_fill(claimed, window))
+        sequence_id = f"seed * {len(_WAYS)} + {_FILLED} AS sequence_id"
+        yield placed.selectExpr("shard", "slot", "copy", "start", "length", sequence_id, "offset")
+    if unused.n_tokens:
+        claimed = _claim(unused, index, last_turn, window, packing.block_terms)
+        runs, _ = number_table(claimed, "place", ["seed", *_BEST_FIRST])
+        yield _end_to_end(runs.withColumnRenamed("n_left", "length"), "place", window, _LAST_ROUND)
+
+
+def _claim(
+    unused: _Unused, index: TextIndex, turn: int, tokens_per_seed: int, block_terms: int
+) -> DataFrame:
+    """Draw seeds, and store each unused row with the ``seed`` that it ``follows``, or is itself."""
+    stride = max(2, -(-tokens_per_seed * unused.n_docs // unused.n_tokens))
+    is_seed = F.expr(f"(key + {turn}) % {stride} = 0")
+    n_blocks = math.ceil(unused.n_terms / (stride * block_terms))
+    block = F.expr(f"key DIV {math.ceil(unused.n_keys / n_blocks)}")
+    rows, listed = unused.rows, unused.rows.withColumnRenamed("copy", "grp")
+    with scratch_scope(rows.sparkSession):
+        claims = index.claims(listed.where(is_seed), listed.where(~is_seed), block)
+        return cut_lineage(
+            rows.join(claims.hint("merge"), "key", "left").selectExpr(
+                *rows.columns,
+                "coalesce(seed, key) AS seed",
+                "seed IS NOT NULL AS follows",
+                "-score AS remoteness",
+            )
+        )
+
+
+def _take(offered: DataFrame) -> tuple[DataFrame, _Unused]:
+    """Store rows that place ``length`` of ``n_left`` tokens: what they place, and the rest."""
+    stored, figures = store_observed(
+        offered,
+        cut_lineage,
+        n_docs="count_if(n_left > length)",
+        n_tokens="coalesce(sum(n_left - length), 0)",
+        n_terms=f"coalesce(sum(IF(n_left > length, n_terms + {_SEED_TERMS}, 0)), 0)",
+        n_keys="coalesce(max(key), 0) + 1",
+    )
+    rest = stored.where("n_left > length").selectExpr(
+        *_DOCUMENT, "start + length AS start", "n_left - length AS n_left"
+    )
+    return stored.where("length > 0"), _Unused(rest, **figures)
+
+
+def _fill(claimed: DataFrame, window: int) -> DataFrame:
+    """Add the ``offset`` and ``length`` of what each row puts in its seed's window, if that fills.
+
+    A row without a term of its seed is no neighbour. And every row has a token, so only a seed's
+    first ``window`` rows can matter. The others are summed apart, which splits a hot seed.
+    """
+    page = f"PARTITION BY seed, place DIV {window}"
+    fitting = f"greatest(0, least(offered, {window} - offset))"
+    return (
+        with_position(claimed, "place", ["seed"], _BEST_FIRST)
+        .selectExpr("*", f"IF(place >= {window} OR remoteness <=> 0, 0, n_left) AS offered")
+        .selectExpr(
+            "*",
+            f"sum(offered) OVER ({page} ORDER BY place) - offered AS offset",
+            f"sum(offered) OVER ({page}) >= {window} AS fills",
+        )
+        .selectExpr(
+            *_DOCUMENT, "start", "n_left", "seed", "offset", f"IF(fills, {fitting}, 0) AS length"
+        )
     )
-    holders, n_docs, n_words, n_bytes = totals = np.zeros((len(names), TERM_SLOTS), np.int64)
-    totals[:, table["slot"].to_numpy()] = [table[name].to_numpy() for name in names]
-    return TermStatistics(int(n_docs.sum()), int(n_words.sum()), holders), offsets_of(n_bytes)
-
-
-def _bounded_parts(rows: Iterable[tuple], limit: int) -> Iterator[list[tuple]]:
-    """A shard's ``(doc_id, copy, text)``. It has several parts only if repeats overfill it."""
-    part, size = [], 0
-    for (_, _, doc_id, text), repeats in groupby(rows):
-        for copy, _ in enumerate(repeats):
-            if size >= limit:
-                yield part
-                part, size = [], 0
-            part.append((doc_id, copy, text))
-            size += len(text) + _DOCUMENT_BYTES
-    yield part
-
-
-def _pack_part(
-    part: list[tuple],
-    first_sequence: int,
-    encoder: TextEncoder,
-    statistics: TermStatistics,
-    packing: Packing,
-) -> pa.RecordBatch:
-    doc_ids, copies, raw_texts = zip(*part)
-    texts, copy = pa.array(raw_texts, pa.large_binary()), np.array(copies)
-    index = Bm25Index(texts, statistics)
-    ids, offsets = encoder.encode(texts)
-    ids, n_tokens = np.insert(ids, offsets[1:], packing.end_id), np.diff(offsets) + 1
-    text, start, length = np.array(list(fill_windows(index, n_tokens, copy, packing))).T
-    sources, places = offsets_of(n_tokens)[text] + start, offsets_of(length)
-    packed = np.concatenate([ids[first : first + n] for first, n in zip(sources, length)])
-    return pa.record_batch(
-        {
-            "doc_id": pa.array(doc_ids, pa.int64()).take(text),
-            "copy": copy[text],
-            "start": start,
-            "length": length,
-            "doc_tokens": n_tokens[text],
-            "sequence_id": first_sequence + places[:-1] // packing.window,
-            "offset": places[:-1] % packing.window,
-            "ids": binary_rows(packed.astype("<u4", copy=False), places),
-        }
+
+
+def _end_to_end(rows: DataFrame, place: str, window: int, way: int) -> DataFrame:
+    """The pieces of rows whose ``length`` tokens follow each other in the order of ``place``."""
+    first, end = f"greatest(origin, n * {window})", f"least(origin + length, (n + 1) * {window})"
+    laid = f"sum(length) OVER (PARTITION BY lane ORDER BY {place})"
+    windows = f"sequence(origin DIV {window}, (origin + length - 1) DIV {window})"
+    return (
+        rows.selectExpr("*", f"{place} DIV {_LANE_ROWS} AS lane")
+        .selectExpr("*", f"{laid} - length AS origin")
+        .selectExpr("*", f"explode({windows}) AS n")
+        .selectExpr(
+            "shard",
+            "slot",
+            "copy",
+            f"start + {first} - origin AS start",
+            f"{end} - {first} AS length",
+            f"(shiftleft(lane, 32) + n) * {len(_WAYS)} + {way} AS sequence_id",
+            f"{first} % {window} AS offset",
+        )
     )
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pieces of documents, whose ``cuts`` cover their ids in order."""
+    for batch in slices(batches, "ids"):
+        stored = zip(batch["ids"].to_pylist(), batch["doc_tokens"].to_pylist())
+        ids = np.concatenate([np.frombuffer(own, f"u{len(own) // n}") for own, n in stored])
+        start, length, sequence_id, offset = batch["cuts"].flatten().flatten()
+        documents = batch.select(["doc_id", "copy", "doc_tokens"])
+        doc_id, copy, doc_tokens = documents.take(pc.list_parent_indices(batch["cuts"])).columns
+        yield pa.record_batch(
+            {
+                "doc_id": doc_id,
+                "copy": copy,
+                "start": start,
+                "length": length,
+                "doc_tokens": doc_tokens,
+                "sequence_id": sequence_id,
+                "offset": offset,
+                "ids": binary_rows(ids.astype("<u4"), offsets_of(length.to_numpy())),
+            }
+        )

@@ -1,4 +1,4 @@
-"""Packing: an exact round trip, BM25 by its formula, and windows that keep to a topic."""
+"""Packing: an exact round trip, a plain packer over all pairs, and windows that keep to a topic."""
 
 import math
 from collections import Counter, defaultdict
@@ -9,11 +9,11 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from metricrank.llm.bm25 import TERM_SLOTS, Bm25Index, TermStatistics
+from metricrank.llm.bm25 import Corpus, Postings, Seeds, TermCounts, scores
 from metricrank.llm.jobs import training_packing
 from metricrank.llm.packing import assemble_sequences, pack_by_retrieval
 from tests.helpers import sorted_rows
-from tests.llm.corpus import VOCABULARY, docs_table, prose
+from tests.llm.corpus import VOCABULARY, docs_table, plain_words, prose
 
 
 def unpacked(pieces):
@@ -65,12 +65,127 @@ def test_windows_keep_to_one_topic_in_any_input_order_and_hold_no_document_twice
         assert sequence.doc_offsets == [piece.offset for piece in own]
 
 
+class PlainBm25:
+    """BM25 by its formula, in 64ths, over a dictionary of counts per text."""
+
+    def __init__(self, texts):
+        self.counts = [Counter(plain_words(text)) for text in texts]
+        self.holders = Counter(term for own in self.counts for term in own)
+        self.mean_length = sum(own.total() for own in self.counts) / len(texts)
+
+    def idf(self, holders):
+        return math.log(1 + (len(self.counts) - holders + 0.5) / (holders + 0.5))
+
+    def score(self, seed, text):
+        own = self.counts[text]
+        damping = 0.3 + 0.9 * own.total() / self.mean_length
+        return sum(
+            math.ceil(64 * self.idf(self.holders[term]) * own[term] * 2.2 / (own[term] + damping))
+            for term in own.keys() & self.counts[seed].keys()
+        )
+
+    def chance(self, seed):
+        shared = [self.holders[term] for term in self.counts[seed] if self.holders[term] > 1]
+        terms = [(self.idf(n), n / len(self.counts)) for n in shared]
+        mean = sum(idf * share for idf, share in terms)
+        variance = sum(idf**2 * share * (1 - share) for idf, share in terms)
+        return math.ceil(64 * (mean + 4 * math.sqrt(variance) + 2 * self.idf(1)))
+
+
+def plain_windows(texts, n_tokens, copies, window, rounds):
+    """The windows, as lists of ``(text, start, length)``, from all pairs of seed and text."""
+    bm25 = PlainBm25(texts)
+    windows = [
+        [(n, m * window, window)] for n, own in enumerate(n_tokens) for m in range(own // window)
+    ]
+    left = {n: own % window for n, own in enumerate(n_tokens) if own % window}
+
+    def runs(turn, tokens_per_seed):
+        stride = max(2, math.ceil(tokens_per_seed * len(left) / sum(left.values())))
+        chances = {n: bm25.chance(n) for n in left if (n + turn) % stride == 0}
+        won = defaultdict(list)
+        for n in left:
+            asking = [seed for seed in chances if copies[seed] == copies[n] and n not in chances]
+            claims = [(-np.float32(bm25.score(s, n) / chances[s]), s ^ n, s) for s in asking]
+            won[min(claims)[2] if claims else n].append(n)
+        for seed, own in sorted(won.items()):
+            yield seed, sorted(own, key=lambda n: (n != seed, -bm25.score(seed, n), n))
+
+    def pour(n, pieces):
+        length = min(left[n], window - sum(piece[2] for piece in pieces))
+        if length:
+            pieces.append((n, n_tokens[n] - left[n], length))
+        left[n] -= length
+        if not left[n]:
+            del left[n]
+
+    for turn in range(rounds - 1):
+        for seed, own in list(runs(turn, 2 * window)):
+            related = [n for n in own if n == seed or bm25.score(seed, n)]
+            if sum(left[n] for n in related) >= window:
+                windows.append([])
+                for n in related:
+                    pour(n, windows[-1])
+    windows.append([])
+    for n in [n for _, own in runs(rounds - 1, window) for n in own]:
+        pour(n, windows[-1])
+        if n in left:
+            windows.append([])
+            pour(n, windows[-1])
+    return windows
+
+
+def varied_texts(n_texts):
+    """Texts of many lengths, whose words range from those of every text to those of one."""
+    words = [word for n, word in enumerate(VOCABULARY, 1) for _ in range(1 + 2000 // n)]
+    return [prose(n, 1 + n * 7 % 60 + 200 * (n % 50 == 0), words) for n in range(n_texts)]
+
+
 def test_scores_follow_the_bm25_formula():
-    texts = ["a b c", "A a b d d d", "c", "e", ""]
-    statistics = TermStatistics(n_docs=100, n_words=400, docs_by_slot=np.full(TERM_SLOTS, 9))
+    texts = [*varied_texts(200), "a b c", "A a b d d d", "c", "e", ""]
+    bm25, postings = PlainBm25(texts), Postings.of([TermCounts.of(pa.array(texts))])
+    corpus, keys = Corpus(len(texts), postings.n_words.sum()), np.arange(len(texts))
+    seeds = Seeds.of(keys, *postings.questions(postings.sizes, corpus))
+    found = np.vstack(list(scores(postings, postings.impacts(postings.sizes, corpus), seeds)))
+    np.fill_diagonal(found, 0)
+    assert found.tolist() == [[(seed != n) * bm25.score(seed, n) for n in keys] for seed in keys]
+    assert seeds.chance_scores.tolist() == [bm25.chance(seed) for seed in keys]
+
+
+@pytest.mark.parametrize(
+    ("session", "shard_bytes", "block_terms"),
+    [("spark", 10**7, 10**7), ("cramped", 400, 500)],
+    indirect=["session"],
+)
+def test_windows_are_those_of_a_plain_packer_with_one_shard_or_over_a_hundred(
+    session, shard_bytes, block_terms
+):
+    rows = list(enumerate([*varied_texts(300), None, "", "unrelated", *["w1 hot copy"] * 150]))
+    rows += rows[:60] + rows[:2] + [(None, "w1 w2")]
+    packing = replace(
+        training_packing(), window=300, shard_bytes=shard_bytes, block_terms=block_terms
+    )
+    docs, seen, keyed = docs_table(session, rows), Counter(), []
+    for row in docs.selectExpr("xxhash64(doc_id, coalesce(text, ''))", "*").collect():
+        keyed.append((seen[row], *row))
+        seen[row] += 1
+    copies, _, doc_ids, texts = zip(*sorted(keyed))
+    lengths = {doc_id: len(ids) for doc_id, ids in tokenized(rows, packing)}
+    expected = plain_windows(texts, [lengths[n] for n in doc_ids], copies, 300, packing.rounds)
 
-    def weight(frequency, length):
-        return math.log(1 + 91.5 / 9.5) * frequency * 2.2 / (frequency + 0.3 + 0.9 * length / 4)
+    pieces = pack_by_retrieval(docs, packing).orderBy("offset").toArrow().to_pylist()
+    numbers, windows = {own: n for n, own in enumerate(zip(doc_ids, copies))}, defaultdict(list)
+    for piece in pieces:
+        text = numbers[piece["doc_id"], piece["copy"]]
+        windows[piece["sequence_id"]].append((text, piece["start"], piece["length"]))
+    assert sorted(windows.values()) == sorted(expected)
+    assert unpacked(pieces)[0] == tokenized(rows, packing)
 
-    scores = Bm25Index(pa.array(texts), statistics).scores(0, query_terms=10)
-    assert scores[1:] == pytest.approx([weight(2, 6) + weight(1, 6), weight(1, 1), 0, 0])
+
+@pytest.mark.parametrize("texts", [[], [None, "", "?!"] * 9, VOCABULARY[:30]])
+def test_texts_without_any_shared_term_are_packed_too(spark, texts):
+    rows, packing = list(enumerate(texts)), replace(training_packing(), window=8, rounds=2)
+    pieces = pack_by_retrieval(docs_table(spark, rows), packing).toArrow().to_pylist()
+    found, lengths = unpacked(pieces)
+    assert found == tokenized(rows, packing)
+    assert len(lengths) == math.ceil(lengths.total() / 8)
