@@ -92,14 +92,15 @@ class RollingCut:
             self._newest = None
 
 
-def scratch_table(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def scratch_table(rows: DataFrame, partition_by: str | None = None, **options: str) -> DataFrame:
     """As ``cut_lineage``, for many rows: slower to start, but compressed and read by column.
 
     The table is removed when its ``scratch_scope`` ends, or else when the application does.
+    ``options`` go to the Parquet writer.
     """
     spark = rows.sparkSession
     path = run_folder(spark, "scratch")
-    rows.write.parquet(path, partitionBy=partition_by)
+    rows.write.options(**options).parquet(path, partitionBy=partition_by)
     Files(spark, path).remove_at_exit(path)
     _scoped_tables.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
