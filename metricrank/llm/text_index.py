@@ -21,6 +21,22 @@ from metricrank.operators.numbering import first_places
 from metricrank.operators.skew import lookup, row_bytes, store_and_lookup
 from metricrank.runtime import broadcast_bytes, parallelism, scratch_table, store_observed
 
+# By default Parquet would gather many long values in one page, and Snappy would keep buffers of
+# that size outside the heap.
+_LONG_ROW_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.enable.dictionary": "false",
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "16",
+    "parquet.block.size": str(16 * 2**20),
+}
+
+
+def store_long_rows(rows: DataFrame) -> DataFrame:
+    """A scratch table in which some rows are megabytes long, as a shard or a block of seeds is."""
+    return scratch_table(rows, **_LONG_ROW_OPTIONS)
+
 
 class TextIndex:
     """Searches stored rows ``(shard, postings)``, which between them hold the ``corpus``."""
@@ -118,7 +134,7 @@ def _visits(shards: DataFrame, blocks: DataFrame) -> DataFrame:
     """Each shard beside each block of its group. No shard moves if the blocks can be broadcast."""
     spark = shards.sparkSession
     n_bytes = f"coalesce(sum(length(seeds) + {row_bytes(3)}L), 0)"
-    blocks, size = store_observed(blocks, scratch_table, n_bytes=n_bytes, n_blocks="count(*)")
+    blocks, size = store_observed(blocks, store_long_rows, n_bytes=n_bytes, n_blocks="count(*)")
     if size["n_bytes"] <= broadcast_bytes(spark):
         return shards.join(F.broadcast(blocks), "grp")
     n_salts = -(-parallelism(spark) // size["n_blocks"])
@@ -131,7 +147,10 @@ def _visits(shards: DataFrame, blocks: DataFrame) -> DataFrame:
 
 
 def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(n, 1) for batch in batches for n in range(len(batch)))
+    """Row after row. Arrow would keep what earlier ones took, where NumPy cannot use it."""
+    for batch in batches:
+        pa.default_memory_pool().release_unused()
+        yield from (batch.slice(n, 1) for n in range(len(batch)))
 
 
 def _opened(row: pa.RecordBatch) -> tuple[Postings, np.ndarray, np.ndarray]:
