@@ -22,8 +22,8 @@ _K1, _B = 1.2, 0.75
 _IMPACT_UNITS = 64
 _CHANCE_DEVIATIONS, _CHANCE_RARE_TERMS = 4, 2
 # A term of one in this many seeds and texts is cheaper as a row of a matrix than as a list.
-_DENSE_ONE_IN = 14
-_SEEDS_AT_ONCE, _POSTINGS_AT_ONCE = 128, 2**16
+_DENSE_ONE_IN = 12
+_SEEDS_AT_ONCE = 256
 
 
 class Corpus(NamedTuple):
@@ -151,16 +151,13 @@ def scores(postings: Postings, impacts: np.ndarray, seeds: Seeds) -> Iterator[np
     fits_single = np.bincount(postings.slots, impacts).max(initial=0) < 2**24
     exact = np.float32 if fits_single else np.float64
     pairs = np.column_stack([postings.slots.astype(np.uint16), impacts])
-    lists = binary_rows(pairs.ravel(), 2 * offsets_of(sizes))
+    lists = binary_rows(pairs.ravel(), 2 * offsets_of(sizes)).to_numpy(zero_copy_only=False)
 
     def add_lists(matrix: np.ndarray, rows: np.ndarray, terms: np.ndarray) -> np.ndarray:
-        lengths = sizes[terms]
-        cuts = np.flatnonzero(starts_run(offsets_of(lengths)[:-1] // _POSTINGS_AT_ONCE))
-        for run in map(slice, cuts, [*cuts[1:], len(terms)]):
-            found = flat_bytes(lists.take(terms[run]))[0].view(np.uint16)
-            cells = np.repeat(rows[run] * n_texts, lengths[run])
-            cells += found[::2]
-            np.add.at(matrix.ravel(), cells, found[1::2].astype(exact))
+        wanted, ends = lists[terms].tolist(), np.cumsum(np.bincount(rows)).tolist()
+        for row, first, end in zip(matrix, [0, *ends], ends):
+            found = np.frombuffer(b"".join(wanted[first:end]), np.uint16)
+            np.add.at(row, found[::2].astype(np.intp), found[1::2].astype(exact))
         return matrix
 
     term_of = find(postings.terms, seeds.terms)
