@@ -24,6 +24,7 @@ _CHANCE_DEVIATIONS, _CHANCE_RARE_TERMS = 4, 2
 # A term of one in this many seeds and texts is cheaper as a row of a matrix than as a list.
 _DENSE_ONE_IN = 12
 _SEEDS_AT_ONCE = 256
+_CHUNK_BYTES = 2**18
 
 
 class Corpus(NamedTuple):
@@ -130,18 +131,18 @@ class Seeds(NamedTuple):
         return cls(keys, chance_scores, hashes, np.diff(offsets) // hashes.itemsize, numbers)
 
 
-def to_bytes(arrays: Postings | Seeds) -> bytes:
-    """The arrays one after the other. All but the hashes take the narrowest type that fits."""
+def to_chunks(arrays: Postings | Seeds) -> pa.Array:
+    """One row with the arrays' bytes in chunks. All but hashes take their narrowest type."""
     stream = io.BytesIO()
     for name, values in arrays._asdict().items():
         narrowest = np.int64 if name == "terms" else np.min_scalar_type(values.max(initial=0))
         np.save(stream, values.astype(narrowest, copy=False))
-    return stream.getvalue()
+    stream.seek(0)
+    return pa.array([list(iter(lambda: stream.read(_CHUNK_BYTES), b""))])
 
 
-def from_bytes(kind: type[Postings | Seeds], data: bytes) -> Postings | Seeds:
-    """The inverse of ``to_bytes``."""
-    stream = io.BytesIO(data)
+def read_arrays(kind: type[Postings | Seeds], stream: io.BytesIO) -> Postings | Seeds:
+    """The arrays whose chunks come next in the stream."""
     return kind(*(np.load(stream) for _ in kind._fields))
 
 

@@ -31,7 +31,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from metricrank.llm.arrays import binary_rows, offsets_of, slices, starts_run
-from metricrank.llm.bm25 import Corpus, Postings, TermCounts, to_bytes
+from metricrank.llm.bm25 import Corpus, Postings, TermCounts, to_chunks
 from metricrank.llm.frames import id_and_text
 from metricrank.llm.text_index import TextIndex
 from metricrank.llm.tokenizing import TextEncoder
@@ -49,7 +49,7 @@ _LANE_ROWS = 2**16
 # A row of the stored corpus is a document, or the postings of a shard.
 _STORED = (
     "shard BIGINT, slot BIGINT, doc_id BIGINT, digest BIGINT, n_words BIGINT, n_terms BIGINT, "
-    "doc_tokens BIGINT, ids BINARY, postings BINARY"
+    "doc_tokens BIGINT, ids BINARY, postings ARRAY<BINARY>"
 )
 _PIECES = (
     "doc_id BIGINT, copy BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, "
@@ -176,7 +176,7 @@ def _encode_and_invert(texts: DataFrame, packing: Packing) -> DataFrame:
                     ids=binary_rows(narrow_ids, offsets_of(n_tokens)),
                 )
                 n_texts += len(batch)
-            yield rows(shard, 1, postings=pa.array([to_bytes(Postings.of(counted))]))
+            yield rows(shard, 1, postings=to_chunks(Postings.of(counted)))
 
     # Tasks are long so that their tokenizer caches pay off, and come in whole waves.
     by_task = texts.groupBy(F.spark_partition_id()).agg(F.expr("sum(octet_length(text) + 1L) AS n"))

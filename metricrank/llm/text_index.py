@@ -8,7 +8,8 @@ shards, and only one row per text and block comes back.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import io
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metricrank.llm import varints
-from metricrank.llm.bm25 import Corpus, Postings, Seeds, from_bytes, strongest_claims, to_bytes
+from metricrank.llm.bm25 import Corpus, Postings, Seeds, read_arrays, strongest_claims, to_chunks
 from metricrank.operators.numbering import first_places
 from metricrank.operators.skew import lookup, row_bytes, store_and_lookup
 from metricrank.runtime import broadcast_bytes, parallelism, scratch_table, store_observed
 
-# By default Parquet would gather many long values in one page, and Snappy would keep buffers of
-# that size outside the heap.
+_LISTING = ("grp", "slots", "keys", "elsewhere")
+# By default Parquet would gather many long values in one page, which a reader has to hold whole.
 _LONG_ROW_OPTIONS = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": "1",
@@ -53,15 +54,16 @@ class TextIndex:
         """
         corpus = self._corpus
 
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in _single_rows(batches):
-                postings, holders, keys = _opened(row)
-                asking = from_bytes(Seeds, row["seeds"][0].as_py())
-                impacts = postings.impacts(holders, corpus)
-                yield pa.record_batch(strongest_claims(postings, impacts, keys, asking))
+        def search(row: pa.RecordBatch, stream: io.BytesIO) -> pa.RecordBatch:
+            with stream:
+                postings, holders, keys = _opened(row, stream)
+                asking = read_arrays(Seeds, stream)
+            impacts = postings.impacts(holders, corpus)
+            return pa.record_batch(strongest_claims(postings, impacts, keys, asking))
 
         visits = _visits(self._holding(texts), self._blocks(seeds, block))
-        found = visits.mapInArrow(search, "key BIGINT, seed BIGINT, score BIGINT, strength FLOAT")
+        schema = "key BIGINT, seed BIGINT, score BIGINT, strength FLOAT"
+        found = _map_chunked(visits, "concat(postings, seeds)", _LISTING, search, schema)
         strongest = first_places(found, ["key"], ["strength DESC", "seed ^ key"], 1)
         return strongest.select("key", "seed", "score")
 
@@ -79,41 +81,39 @@ class TextIndex:
         """``(grp, block, seeds)``, with the terms of the seeds read back from their shards."""
         corpus = self._corpus
 
-        def read_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for row in _single_rows(batches):
-                postings, holders, keys = _opened(row)
-                terms, chance = postings.questions(holders, corpus)
-                group = pa.repeat(row["grp"][0], len(keys))
-                yield pa.record_batch({"grp": group, "key": keys, "terms": terms, "chance": chance})
+        def read_terms(row: pa.RecordBatch, stream: io.BytesIO) -> pa.RecordBatch:
+            postings, holders, keys = _opened(row, stream)
+            terms, chance = postings.questions(holders, corpus)
+            group = pa.repeat(row["grp"][0], len(keys))
+            return pa.record_batch({"grp": group, "key": keys, "terms": terms, "chance": chance})
 
         def gather(rows: pa.Table) -> pa.Table:
             gathered = Seeds.of(rows["key"].to_numpy(), rows["terms"], rows["chance"].to_numpy())
             name = rows.select(["grp", "block"]).slice(0, 1)
-            return name.append_column("seeds", pa.array([to_bytes(gathered)]))
+            return name.append_column("seeds", to_chunks(gathered))
 
+        schema = "grp BIGINT, key BIGINT, terms BINARY, chance BIGINT"
         return (
-            self._holding(seeds)
-            .mapInArrow(read_terms, "grp BIGINT, key BIGINT, terms BINARY, chance BIGINT")
+            _map_chunked(self._holding(seeds), "postings", _LISTING, read_terms, schema)
             .withColumn("block", block)
             .groupBy("grp", "block")
-            .applyInArrow(gather, "grp BIGINT, block BIGINT, seeds BINARY")
+            .applyInArrow(gather, "grp BIGINT, block BIGINT, seeds ARRAY<BINARY>")
         )
 
 
 def _holders_elsewhere(shards: DataFrame) -> DataFrame:
     """``(shard, elsewhere)``: term by term, how many texts of the other shards hold it."""
 
-    def vocabulary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _single_rows(batches):
-            postings = from_bytes(Postings, row["postings"][0].as_py())
-            yield pa.record_batch(
-                {
-                    "shard": pa.repeat(row["shard"][0], len(postings.terms)),
-                    "term": postings.terms,
-                    "place": np.arange(len(postings.terms), dtype=np.int32),
-                    "here": postings.sizes.astype(np.int32),
-                }
-            )
+    def vocabulary(row: pa.RecordBatch, stream: io.BytesIO) -> pa.RecordBatch:
+        postings = read_arrays(Postings, stream)
+        return pa.record_batch(
+            {
+                "shard": pa.repeat(row["shard"][0], len(postings.terms)),
+                "term": postings.terms,
+                "place": np.arange(len(postings.terms), dtype=np.int32),
+                "here": postings.sizes.astype(np.int32),
+            }
+        )
 
     def gather(rows: pa.Table) -> pa.Table:
         counts = np.bincount(rows["place"], rows["elsewhere"]).astype(np.int64)
@@ -121,8 +121,9 @@ def _holders_elsewhere(shards: DataFrame) -> DataFrame:
         return rows.select(["shard"]).slice(0, 1).append_column("elsewhere", packed)
 
     # However many texts hold a term, it has one row per shard at most.
+    schema = "shard BIGINT, term BIGINT, place INT, here INT"
     return (
-        shards.mapInArrow(vocabulary, "shard BIGINT, term BIGINT, place INT, here INT")
+        _map_chunked(shards, "postings", ["shard"], vocabulary, schema)
         .selectExpr("shard", "place", "sum(here) OVER (PARTITION BY term) - here AS elsewhere")
         .where("elsewhere > 0")
         .groupBy("shard")
@@ -133,7 +134,8 @@ def _holders_elsewhere(shards: DataFrame) -> DataFrame:
 def _visits(shards: DataFrame, blocks: DataFrame) -> DataFrame:
     """Each shard beside each block of its group. No shard moves if the blocks can be broadcast."""
     spark = shards.sparkSession
-    n_bytes = f"coalesce(sum(length(seeds) + {row_bytes(3)}L), 0)"
+    block_bytes = f"aggregate(seeds, {row_bytes(8)}L, (total, chunk) -> total + length(chunk))"
+    n_bytes = f"coalesce(sum({block_bytes}), 0)"
     blocks, size = store_observed(blocks, store_long_rows, n_bytes=n_bytes, n_blocks="count(*)")
     if size["n_bytes"] <= broadcast_bytes(spark):
         return shards.join(F.broadcast(blocks), "grp")
@@ -146,16 +148,43 @@ def _visits(shards: DataFrame, blocks: DataFrame) -> DataFrame:
     return salted.join(repeated.hint("merge"), ["grp", "block", "salt"])
 
 
-def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Row after row. Arrow would keep what earlier ones took, where NumPy cannot use it."""
-    for batch in batches:
+def _map_chunked(
+    rows: DataFrame,
+    chunks: str,
+    columns: Sequence[str],
+    function: Callable[[pa.RecordBatch, io.BytesIO], pa.RecordBatch],
+    schema: str,
+) -> DataFrame:
+    """Apply a function to each row's ``columns`` and a stream of its array of ``chunks``.
+
+    The chunks travel as rows of their own. Handing Python a row takes several times its size
+    outside the heap, which would be too much for a whole shard.
+    """
+
+    def reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pa.default_memory_pool().release_unused()
-        yield from (batch.slice(n, 1) for n in range(len(batch)))
+        stream = io.BytesIO()
+        for batch in batches:
+            for n, is_last in enumerate(batch["is_last"].to_pylist()):
+                stream.write(batch["chunk"][n].as_buffer())
+                if is_last:
+                    stream.seek(0)
+                    yield function(batch.slice(n, 1), stream)
+                    stream = io.BytesIO()
+
+    once = (f"IF(is_last, {name}, NULL) AS {name}" for name in columns)
+    return (
+        rows.selectExpr(*columns, f"{chunks} AS chunks")
+        .selectExpr(*columns, "size(chunks) AS n_chunks", "posexplode(chunks) AS (n, chunk)")
+        .withColumn("is_last", F.expr("n + 1 = n_chunks"))
+        .selectExpr("chunk", "is_last", *once)
+        .mapInArrow(reassemble, schema)
+    )
 
 
-def _opened(row: pa.RecordBatch) -> tuple[Postings, np.ndarray, np.ndarray]:
+def _opened(row: pa.RecordBatch, stream: io.BytesIO) -> tuple[Postings, np.ndarray, np.ndarray]:
     """The postings of a shard's listed texts, each term's holders in the corpus, and the keys."""
-    postings = from_bytes(Postings, row["postings"][0].as_py())
+    postings = read_arrays(Postings, stream)
     elsewhere, _ = varints.unpack(row["elsewhere"].drop_null())
     holders = postings.sizes.astype(np.int64)
     holders[: len(elsewhere)] += elsewhere
