@@ -98,12 +98,18 @@ def scratch_table(rows: DataFrame, partition_by: str | None = None, **options: s
     The table is removed when its ``scratch_scope`` ends, or else when the application does.
     ``options`` go to the Parquet writer.
     """
-    spark = rows.sparkSession
+    with scratch_folder(rows.sparkSession) as path:
+        rows.write.options(**options).parquet(path, partitionBy=partition_by)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """An unused path for a block to write to. What it writes lasts as long as a scratch table."""
     path = run_folder(spark, "scratch")
-    rows.write.options(**options).parquet(path, partitionBy=partition_by)
+    yield path
     Files(spark, path).remove_at_exit(path)
     _scoped_tables.get([]).append(path)
-    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

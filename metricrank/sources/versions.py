@@ -38,12 +38,14 @@ _own_files: dict[str, set[str]] = {}
 class Buckets:
     """A layout in which a table can be joined on its ``keys`` without being shuffled.
 
-    There are ``count`` buckets, by default one per task, each sorted by ``order``.
+    There are ``count`` buckets, by default one per task, each sorted by ``order``. Without
+    ``shuffle``, every task writes its own files, which suits tasks that hold only a few keys.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
     count: int | None = None
+    shuffle: bool = True
 
 
 def union_in_buckets(parts: Sequence[DataFrame]) -> DataFrame:
@@ -93,14 +95,19 @@ class Version:
         rows: DataFrame,
         partition_by: str | None = None,
         buckets: Buckets | None = None,
+        **options: str,
     ) -> DataFrame:
-        """Store a table, partitioned or in buckets, and return the stored copy."""
+        """Store a table, partitioned or in buckets, and return the stored copy.
+
+        ``options`` go to the Parquet writer.
+        """
         path = f"{self.path}/{table}"
         if buckets is None:
-            rows.write.parquet(path, partitionBy=partition_by)
+            rows.write.options(**options).parquet(path, partitionBy=partition_by)
         else:
             n, keys = buckets.count or parallelism(self.spark), buckets.keys
-            writer = rows.repartition(n, *keys).write.bucketBy(n, *keys).sortBy(*buckets.order)
+            dealt = rows.repartition(n, *keys) if buckets.shuffle else rows
+            writer = dealt.write.options(**options).bucketBy(n, *keys).sortBy(*buckets.order)
             with _passing_table_name(self.spark) as name:
                 writer.saveAsTable(name, "parquet", path=Files(self.spark, path).qualified(path))
             self.clustering[table] = f"CLUSTERED BY ({', '.join(keys)}) INTO {n} BUCKETS"
