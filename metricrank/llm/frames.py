@@ -4,22 +4,21 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _FRACTION_BITS = 52
 _BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * 2**20
 
 
-def in_small_batches(docs: DataFrame) -> DataFrame:
-    """The same rows, after telling their session to hand Python a few megabytes at a time.
+def use_small_batches(spark: SparkSession) -> None:
+    """Tell a session to hand Python a few megabytes at a time, unless it has set a size itself.
 
     Spark's default suits narrow rows. With whole documents it costs an executor some hundred
-    megabytes outside the heap for every task. A size that the session has set itself is kept.
+    megabytes outside the heap for every task. No operator changes the setting on its own.
     """
-    if docs.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        docs.sparkSession.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
-    return docs
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
 
 def text_or_empty(text_col: str) -> Column:
@@ -29,7 +28,7 @@ def text_or_empty(text_col: str) -> Column:
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``(doc_id, text)`` and nothing else, so that no other column can clash with a working one."""
-    return in_small_batches(docs).select(
+    return docs.select(
         F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text")
     )
 

@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from metricrank.llm.arrays import binary_rows, offsets_of, slices, starts_run
-from metricrank.llm.frames import id_and_text, in_small_batches
+from metricrank.llm.frames import id_and_text
 from metricrank.llm.token_blocks import DamagedBlock, Documents, decode_block, encode_block
 from metricrank.llm.tokenizing import TextEncoder
 from metricrank.operators.skew import lookup, row_bytes
@@ -173,7 +173,7 @@ def _stored_blocks(spark: SparkSession, folder: str) -> DataFrame:
 
 def _placed_blocks(spark: SparkSession, path: str) -> DataFrame:
     version = VersionedFolder(spark, path).current()
-    blocks, files = in_small_batches(_stored_blocks(spark, version.path)), version.read("files")
+    blocks, files = _stored_blocks(spark, version.path), version.read("files")
     placed = lookup(blocks, files, ["file_no"], table_bytes=version.facts["n_files"] * row_bytes(2))
     return placed.withColumn("start", F.expr("file_start + offset"))
 
