@@ -13,7 +13,9 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
+from metricrank.llm import varints
 from metricrank.llm.arrays import binary_rows, find, flat_bytes, offsets_of, row_numbers, starts_run
 from metricrank.llm.words import hashed_words
 
@@ -25,6 +27,7 @@ _CHANCE_DEVIATIONS, _CHANCE_RARE_TERMS = 4, 2
 _DENSE_ONE_IN = 12
 _SEEDS_AT_ONCE = 256
 _CHUNK_BYTES = 2**18
+_PAIR_BYTES = 4
 
 
 class Corpus(NamedTuple):
@@ -59,6 +62,15 @@ class TermCounts(NamedTuple):
         return cls(np.diff(offsets), n_terms, hashes[pairs.astype(np.int32)], frequencies)
 
 
+class ImpactLists(NamedTuple):
+    """For each of the ascending ``terms``, 16-bit pairs of a text's slot and the term's impact."""
+
+    n_texts: int
+    highest_score: int
+    terms: np.ndarray
+    pairs: pa.Array
+
+
 class Postings(NamedTuple):
     """For each of the ascending ``terms``, a list of ``sizes`` text ``slots`` and frequencies."""
 
@@ -88,13 +100,17 @@ class Postings(NamedTuple):
         sizes = np.diff(np.searchsorted(kept, offsets_of(self.sizes)))
         return Postings(self.n_words[slots], self.terms, sizes, own[kept], self.frequencies[kept])
 
-    def impacts(self, holders: np.ndarray, corpus: Corpus) -> np.ndarray:
-        """The impact of every posting, given how many texts of the corpus hold each term."""
+    def impacts(self, holders: np.ndarray, corpus: Corpus) -> ImpactLists:
+        """The lists that a seed can ask for, given how many texts of the corpus hold each term."""
         relative_length = self.n_words * (corpus.n_docs / max(corpus.n_words, 1))
         weights = np.repeat(_IMPACT_UNITS * (_K1 + 1) * corpus.idf(holders), self.sizes)
         weights *= self.frequencies
         weights /= (_K1 * (1 - _B + _B * relative_length)).take(self.slots) + self.frequencies
-        return np.ceil(weights, out=weights).astype(np.uint16)
+        highest = np.bincount(self.slots, np.ceil(weights, out=weights)).max(initial=0)
+        pairs = np.column_stack([self.slots.astype(np.uint16), weights.astype(np.uint16)])
+        shared = (self.sizes > 0) & (holders > 1)
+        lists = binary_rows(pairs.ravel(), 2 * offsets_of(self.sizes)).filter(shared)
+        return ImpactLists(len(self.n_words), int(highest), self.terms[shared], lists)
 
     def questions(self, holders: np.ndarray, corpus: Corpus) -> tuple[pa.Array, np.ndarray]:
         """Each text's terms that another text holds too, and its *chance score*.
@@ -130,6 +146,16 @@ class Seeds(NamedTuple):
         numbers, hashes = pd.factorize(data.view(np.int64), sort=True)
         return cls(keys, chance_scores, hashes, np.diff(offsets) // hashes.itemsize, numbers)
 
+    def packed(self) -> Seeds:
+        """The block as it travels, at half the size: ``numbers`` and ``sizes`` are in bytes."""
+        data, offsets = flat_bytes(varints.pack_sorted(self.numbers, offsets_of(self.sizes)))
+        return self._replace(sizes=np.diff(offsets), numbers=data)
+
+    def unpacked(self) -> Seeds:
+        """The inverse of ``packed``."""
+        numbers, offsets = varints.unpack_sorted(binary_rows(self.numbers, offsets_of(self.sizes)))
+        return self._replace(sizes=np.diff(offsets), numbers=numbers)
+
 
 def to_chunks(arrays: Postings | Seeds) -> pa.Array:
     """One row with the arrays' bytes in chunks. All but hashes take their narrowest type."""
@@ -142,64 +168,74 @@ def to_chunks(arrays: Postings | Seeds) -> pa.Array:
 
 
 def read_arrays(kind: type[Postings | Seeds], stream: io.BytesIO) -> Postings | Seeds:
-    """The arrays whose chunks come next in the stream."""
-    return kind(*(np.load(stream) for _ in kind._fields))
+    """The arrays whose chunks are in the stream, which is closed to free them."""
+    with stream:
+        return kind(*(np.load(stream) for _ in kind._fields))
 
 
-def scores(postings: Postings, impacts: np.ndarray, seeds: Seeds) -> Iterator[np.ndarray]:
+def scores(shard: ImpactLists, seeds: Seeds) -> Iterator[np.ndarray]:
     """The score of every text, in columns, for a few seeds at a time, in rows."""
-    n_texts, n_seeds, sizes = len(postings.n_words), len(seeds.keys), postings.sizes.astype(np.intp)
-    fits_single = np.bincount(postings.slots, impacts).max(initial=0) < 2**24
-    exact = np.float32 if fits_single else np.float64
-    pairs = np.column_stack([postings.slots.astype(np.uint16), impacts])
-    lists = binary_rows(pairs.ravel(), 2 * offsets_of(sizes)).to_numpy(zero_copy_only=False)
-
-    def add_lists(matrix: np.ndarray, rows: np.ndarray, terms: np.ndarray) -> np.ndarray:
-        wanted, ends = lists[terms].tolist(), np.cumsum(np.bincount(rows)).tolist()
+    n_texts, n_seeds = shard.n_texts, len(seeds.keys)
+    exact = np.float32 if shard.highest_score < 2**24 else np.float64
+    term_of = find(shard.terms, seeds.terms)
+    pairs = shard.pairs.take(pa.array(term_of, mask=term_of < 0))
+    lists = pairs.to_numpy(zero_copy_only=False)
+
+    def add_lists(matrix: np.ndarray, rows: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+        wanted, ends = lists[numbers].tolist(), np.cumsum(np.bincount(rows)).tolist()
         for row, first, end in zip(matrix, [0, *ends], ends):
             found = np.frombuffer(b"".join(wanted[first:end]), np.uint16)
             np.add.at(row, found[::2].astype(np.intp), found[1::2].astype(exact))
         return matrix
 
-    term_of = find(postings.terms, seeds.terms)
-    n_holding = np.append(sizes, 0)[term_of]
+    n_holding = pc.binary_length(pairs).fill_null(0).to_numpy() // _PAIR_BYTES
     n_asking = np.bincount(seeds.numbers, minlength=len(term_of))
     is_dense = (_DENSE_ONE_IN * n_holding > n_texts) & (_DENSE_ONE_IN * n_asking > n_seeds)
     is_listed, dense_row = (n_holding > 0) & ~is_dense, np.cumsum(is_dense) - 1
     dense = np.zeros((is_dense.sum(), n_texts), exact)
-    add_lists(dense, np.arange(len(dense)), term_of[is_dense])
+    add_lists(dense, np.arange(len(dense)), np.flatnonzero(is_dense))
     offsets = offsets_of(seeds.sizes)
     for first in range(0, n_seeds, _SEEDS_AT_ONCE):
         bounds = offsets[first : first + _SEEDS_AT_ONCE + 1]
-        rows, numbers = row_numbers(bounds), seeds.numbers[bounds[0] : bounds[-1]].astype(np.intp)
+        rows, numbers = row_numbers(bounds), seeds.numbers[bounds[0] : bounds[-1]]
         common, listed = np.flatnonzero(is_dense[numbers]), np.flatnonzero(is_listed[numbers])
         asked = np.zeros((len(bounds) - 1, len(dense)), exact)
         asked[rows[common], dense_row[numbers[common]]] = 1
-        yield add_lists(asked @ dense, rows[listed], term_of[numbers[listed]])
+        yield add_lists(asked @ dense, rows[listed], numbers[listed])
 
 
-def strongest_claims(
-    postings: Postings, impacts: np.ndarray, keys: np.ndarray, seeds: Seeds
-) -> dict[str, np.ndarray]:
-    """For the text of each key, the ``seed`` with the strongest claim, and its ``score``.
+class Contest:
+    """The strongest claim so far to each text of a shard, as one block of seeds after another asks.
 
-    The ``strength`` of a claim is the score over the seed's chance score. That keeps each seed's
-    own ranking, and stops long seeds from winning every text. A tie goes to the least exclusive or
-    of the two keys, so that equal seeds share the texts out.
+    The strength of a claim is the score over the seed's chance score. That keeps each seed's own
+    ranking, and stops long seeds from winning every text. A tie goes to the least exclusive or of
+    the two keys, so that equal seeds share the texts out. The order of the blocks changes nothing.
     """
-    strength, tie = np.full(len(keys), -1, np.float32), np.zeros(len(keys), np.int64)
-    score, first = np.zeros(len(keys), np.int64), 0
-    for scored in scores(postings, impacts, seeds):
-        own, first = slice(first, first + len(scored)), first + len(scored)
-        chance = seeds.chance_scores[own, None].astype(np.float32)
-        claims = (scored / chance).astype(np.float32, copy=False)
-        best = claims.max(axis=0)
-        texts = np.flatnonzero(best >= strength)
-        ties = seeds.keys[own, None].astype(np.int64) ^ keys[texts]
-        ties[claims[:, texts] < best[texts]] = np.iinfo(np.int64).max
-        rows, least = ties.argmin(axis=0), ties.min(axis=0)
-        wins = (best[texts] > strength[texts]) | (least < tie[texts])
-        texts = texts[wins]
-        strength[texts], tie[texts] = best[texts], least[wins]
-        score[texts] = scored[rows[wins], texts]
-    return {"key": keys, "seed": tie ^ keys, "score": score, "strength": strength}
+
+    def __init__(self, shard: ImpactLists, keys: np.ndarray):
+        self._shard, self._keys = shard, keys
+        self._strength = np.full(len(keys), -1, np.float32)
+        self._tie, self._score = np.zeros((2, len(keys)), np.int64)
+
+    def hear(self, seeds: Seeds) -> None:
+        """Let every seed of a block claim every text."""
+        first = 0
+        for scored in scores(self._shard, seeds):
+            own, first = slice(first, first + len(scored)), first + len(scored)
+            chance = seeds.chance_scores[own, None].astype(np.float32)
+            claims = (scored / chance).astype(np.float32, copy=False)
+            best = claims.max(axis=0)
+            texts = np.flatnonzero(best >= self._strength)
+            ties = seeds.keys[own, None].astype(np.int64) ^ self._keys[texts]
+            ties[claims[:, texts] < best[texts]] = np.iinfo(np.int64).max
+            rows, least = ties.argmin(axis=0), ties.min(axis=0)
+            wins = (best[texts] > self._strength[texts]) | (least < self._tie[texts])
+            texts = texts[wins]
+            self._strength[texts], self._tie[texts] = best[texts], least[wins]
+            self._score[texts] = scored[rows[wins], texts]
+
+    def winners(self) -> dict[str, np.ndarray]:
+        """The ``key`` of each text that has been claimed, its ``seed`` and that one's ``score``."""
+        claimed = self._strength >= 0
+        keys = self._keys[claimed]
+        return {"key": keys, "seed": self._tie[claimed] ^ keys, "score": self._score[claimed]}

@@ -8,7 +8,8 @@ A document first fills the whole windows that it can fill alone. What is left is
    remainder stays unused, as do the later neighbours, and all of a seed that found too little.
 
 In the last round a seed keeps all of its neighbours, and these runs are laid end to end, so that
-hardly any padding remains. Rounds move keys and lengths. The tokens wait in a table until the end.
+hardly any padding remains. Rounds move keys, lengths and the terms of seeds. Tokens and postings are
+stored once, in lanes, and are never shuffled.
 """
 
 from __future__ import annotations
@@ -33,29 +34,29 @@ from pyspark.sql.types import StructType
 from metricrank.llm.arrays import binary_rows, offsets_of, slices, starts_run
 from metricrank.llm.bm25 import Corpus, Postings, TermCounts, to_chunks
 from metricrank.llm.frames import id_and_text
+from metricrank.llm.lanes import Lanes
 from metricrank.llm.text_index import TextIndex
 from metricrank.llm.tokenizing import TextEncoder
 from metricrank.operators.numbering import number_table, with_position
-from metricrank.operators.skew import lookup, row_bytes
-from metricrank.runtime import cut_lineage, scratch_scope, scratch_table, store_observed
+from metricrank.runtime import cut_lineage, store_observed
 
-# A text counts as this share of a shard at least, and a seed as this many terms more than it has.
-_TEXTS_PER_SHARD, _SEED_TERMS = 2**14, 16
+# A text counts as this share of a shard at least.
+_TEXTS_PER_SHARD = 2**14
 _TASK_BYTES = 128 * 2**20
 # Before the last round, there is one seed for this many windows, so that it has a choice.
 _WINDOWS_PER_SEED = 2
-# Rows are laid end to end in lanes, of which only the last window is not full.
-_LANE_ROWS = 2**16
+# Rows are laid end to end in strips, of which only the last window is not full.
+_STRIP_ROWS = 2**16
 # A row of the stored corpus is a document, or the postings of a shard.
 _STORED = (
-    "shard BIGINT, slot BIGINT, doc_id BIGINT, digest BIGINT, n_words BIGINT, n_terms BIGINT, "
-    "doc_tokens BIGINT, ids BINARY, postings ARRAY<BINARY>"
+    "shard BIGINT, slot BIGINT, doc_id BIGINT, digest BIGINT, n_words BIGINT, doc_tokens BIGINT, "
+    "ids BINARY, postings ARRAY<BINARY>"
 )
 _PIECES = (
     "doc_id BIGINT, copy BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, "
     "sequence_id BIGINT, offset BIGINT, ids BINARY"
 )
-_DOCUMENT = ("key", "copy", "shard", "slot", "n_terms")
+_DOCUMENT = ("key", "copy", "shard", "slot")
 _BEST_FIRST = ("follows", "remoteness", "key")
 # A sequence's id tells, modulo their number, in which of these ways it was made.
 _ALONE, _FILLED, _LAST_ROUND = _WAYS = range(3)
@@ -88,8 +89,6 @@ class _Unused(NamedTuple):
     rows: DataFrame
     n_docs: int
     n_tokens: int
-    n_terms: int
-    n_keys: int
 
 
 def pack_by_retrieval(
@@ -105,25 +104,32 @@ def pack_by_retrieval(
     hash, so the result does not depend on the order of the input. Sequence ids are unique but not
     consecutive. The search is exact, so its work grows with seeds times documents.
     """
-    stored, totals = store_observed(
-        _encode_and_invert(id_and_text(docs, id_col, text_col), packing),
-        scratch_table,
-        n_docs="count(slot)",
+    texts, n_tasks = _in_long_tasks(id_and_text(docs, id_col, text_col), packing.shard_bytes)
+    lanes = Lanes(docs.sparkSession, n_tasks)
+    stored = lanes.store(_encode_and_invert(texts, n_tasks, packing))
+    documents, totals = store_observed(
+        stored.where("slot >= 0").drop("lane", "ids", "postings"),
+        cut_lineage,
+        n_docs="count(*)",
         n_words="coalesce(sum(n_words), 0)",
-        n_tokens="coalesce(sum(doc_tokens), 0)",
+        n_shards="count_if(slot = 0)",
     )
-    corpus, documents = Corpus(totals["n_docs"], totals["n_words"]), stored.where("slot >= 0")
-    index = TextIndex(stored.where("slot IS NULL").select("shard", "postings"), corpus)
-    cuts = (
+    shards = stored.where("slot IS NULL").select("lane", "shard", "postings")
+    corpus = Corpus(totals["n_docs"], totals["n_words"])
+    index = TextIndex(shards, totals["n_shards"], lanes, corpus)
+    plans = (
         reduce(DataFrame.unionByName, _plan(_keyed(documents), index, packing))
         .groupBy("shard", "slot", "copy")
         .agg(F.expr("sort_array(collect_list(struct(start, length, sequence_id, offset))) AS cuts"))
+        .groupBy("shard")
+        .agg(F.expr("sort_array(collect_list(struct(slot, copy, cuts))) AS by_slot"))
+    )
+    return (
+        lanes.attach(stored.where("slot >= 0"), plans, "by_slot")
+        .selectExpr("doc_id", "doc_tokens", "ids", "by_slot[slot] AS own")
+        .select("doc_id", "doc_tokens", "ids", "own.copy", "own.cuts")
+        .mapInArrow(_cut, _PIECES)
     )
-    # A piece ends with its document or with its window.
-    most_pieces = corpus.n_docs + totals["n_tokens"] // packing.window
-    cuts_bytes = (corpus.n_docs + most_pieces) * row_bytes(4)
-    tokens = documents.select("shard", "slot", "doc_id", "doc_tokens", "ids")
-    return lookup(tokens, cuts, ["shard", "slot"], table_bytes=cuts_bytes).mapInArrow(_cut, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame:
@@ -145,7 +151,18 @@ def assemble_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame
     )
 
 
-def _encode_and_invert(texts: DataFrame, packing: Packing) -> DataFrame:
+def _in_long_tasks(texts: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """The texts in whole waves of tasks whose tokenizer caches pay off, and the number of tasks."""
+    by_task = texts.groupBy(F.spark_partition_id()).agg(F.expr("sum(octet_length(text) + 1L) AS n"))
+    n_bytes, largest = by_task.selectExpr("coalesce(sum(n), 1)", "coalesce(max(n), 1)").first()
+    n_cores = texts.sparkSession.sparkContext.defaultParallelism
+    n_tasks = n_cores * math.ceil(n_bytes / (_TASK_BYTES * n_cores))
+    n_tasks = min(n_tasks, math.ceil(n_cores * n_bytes / shard_bytes))
+    is_spread = largest * n_tasks <= n_bytes
+    return texts.coalesce(n_tasks) if is_spread else texts.repartition(n_tasks), n_tasks
+
+
+def _encode_and_invert(texts: DataFrame, n_tasks: int, packing: Packing) -> DataFrame:
     """The rows of ``_STORED``. Token ids are kept in the narrowest type that fits them."""
     tokenizer_json = Path(packing.tokenizer_file).read_text(encoding="utf-8")
     schema = to_arrow_schema(StructType.fromDDL(_STORED))
@@ -158,7 +175,9 @@ def _encode_and_invert(texts: DataFrame, packing: Packing) -> DataFrame:
         encoder = None
         for number, parts in groupby(_in_shards(batches, packing.shard_bytes), lambda own: own[0]):
             encoder = encoder or TextEncoder(tokenizer_json)
-            shard, counted, n_texts = TaskContext.get().partitionId() << 32 | number, [], 0
+            # A task's shards go to one lane after another, which evens out tasks of unequal size.
+            shard = number * n_tasks + (TaskContext.get().partitionId() + number) % n_tasks
+            counted, n_texts = [], 0
             for _, batch in parts:
                 ids, offsets = encoder.encode(batch["text"])
                 ids, n_tokens = np.insert(ids, offsets[1:], packing.end_id), np.diff(offsets) + 1
@@ -171,23 +190,14 @@ def _encode_and_invert(texts: DataFrame, packing: Packing) -> DataFrame:
                     doc_id=batch["doc_id"],
                     digest=batch["digest"],
                     n_words=counted[-1].n_words,
-                    n_terms=counted[-1].n_terms,
                     doc_tokens=n_tokens,
                     ids=binary_rows(narrow_ids, offsets_of(n_tokens)),
                 )
                 n_texts += len(batch)
             yield rows(shard, 1, postings=to_chunks(Postings.of(counted)))
 
-    # Tasks are long so that their tokenizer caches pay off, and come in whole waves.
-    by_task = texts.groupBy(F.spark_partition_id()).agg(F.expr("sum(octet_length(text) + 1L) AS n"))
-    n_bytes, largest = by_task.selectExpr("coalesce(sum(n), 1)", "coalesce(max(n), 1)").first()
-    n_cores = texts.sparkSession.sparkContext.defaultParallelism
-    n_tasks = n_cores * math.ceil(n_bytes / (_TASK_BYTES * n_cores))
-    n_tasks = min(n_tasks, math.ceil(n_cores * n_bytes / packing.shard_bytes))
-    texts = texts.selectExpr("doc_id", "xxhash64(doc_id, text) AS digest", "binary(text) AS text")
-    is_spread = largest * n_tasks <= n_bytes
-    dealt = texts.coalesce(n_tasks) if is_spread else texts.repartition(n_tasks)
-    return dealt.mapInArrow(encode, _STORED)
+    named = texts.selectExpr("doc_id", "xxhash64(doc_id, text) AS digest", "binary(text) AS text")
+    return named.mapInArrow(encode, _STORED)
 
 
 def _in_shards(
@@ -206,7 +216,7 @@ def _in_shards(
 
 def _keyed(documents: DataFrame) -> DataFrame:
     """The documents with their ``copy``, and a ``key`` that counts them in a hashed order."""
-    named = cut_lineage(documents.drop("n_words", "ids", "postings"))
+    named = documents.drop("n_words")
     copies = with_position(named, "copy", ["digest", "doc_id"], ["shard", "slot"])
     return number_table(copies, "key", ["copy", "digest", "doc_id"])[0]
 
@@ -238,19 +248,16 @@ def _claim(
     """Draw seeds, and store each unused row with the ``seed`` that it ``follows``, or is itself."""
     stride = max(2, -(-tokens_per_seed * unused.n_docs // unused.n_tokens))
     is_seed = F.expr(f"(key + {turn}) % {stride} = 0")
-    n_blocks = math.ceil(unused.n_terms / (stride * block_terms))
-    block = F.expr(f"key DIV {math.ceil(unused.n_keys / n_blocks)}")
     rows, listed = unused.rows, unused.rows.withColumnRenamed("copy", "grp")
-    with scratch_scope(rows.sparkSession):
-        claims = index.claims(listed.where(is_seed), listed.where(~is_seed), block)
-        return cut_lineage(
-            rows.join(claims.hint("merge"), "key", "left").selectExpr(
-                *rows.columns,
-                "coalesce(seed, key) AS seed",
-                "seed IS NOT NULL AS follows",
-                "-score AS remoteness",
-            )
+    claims = index.claims(listed.where(is_seed), listed.where(~is_seed), block_terms)
+    return cut_lineage(
+        rows.join(claims.hint("merge"), "key", "left").selectExpr(
+            *rows.columns,
+            "coalesce(seed, key) AS seed",
+            "seed IS NOT NULL AS follows",
+            "-score AS remoteness",
         )
+    )
 
 
 def _take(offered: DataFrame) -> tuple[DataFrame, _Unused]:
@@ -260,8 +267,6 @@ def _take(offered: DataFrame) -> tuple[DataFrame, _Unused]:
         cut_lineage,
         n_docs="count_if(n_left > length)",
         n_tokens="coalesce(sum(n_left - length), 0)",
-        n_terms=f"coalesce(sum(IF(n_left > length, n_terms + {_SEED_TERMS}, 0)), 0)",
-        n_keys="coalesce(max(key), 0) + 1",
     )
     rest = stored.where("n_left > length").selectExpr(
         *_DOCUMENT, "start + length AS start", "n_left - length AS n_left"
@@ -294,10 +299,10 @@ def _fill(claimed: DataFrame, window: int) -> DataFrame:
 def _end_to_end(rows: DataFrame, place: str, window: int, way: int) -> DataFrame:
     """The pieces of rows whose ``length`` tokens follow each other in the order of ``place``."""
     first, end = f"greatest(origin, n * {window})", f"least(origin + length, (n + 1) * {window})"
-    laid = f"sum(length) OVER (PARTITION BY lane ORDER BY {place})"
+    laid = f"sum(length) OVER (PARTITION BY strip ORDER BY {place})"
     windows = f"sequence(origin DIV {window}, (origin + length - 1) DIV {window})"
     return (
-        rows.selectExpr("*", f"{place} DIV {_LANE_ROWS} AS lane")
+        rows.selectExpr("*", f"{place} DIV {_STRIP_ROWS} AS strip")
         .selectExpr("*", f"{laid} - length AS origin")
         .selectExpr("*", f"explode({windows}) AS n")
         .selectExpr(
@@ -306,7 +311,7 @@ def _end_to_end(rows: DataFrame, place: str, window: int, way: int) -> DataFrame
             "copy",
             f"start + {first} - origin AS start",
             f"{end} - {first} AS length",
-            f"(shiftleft(lane, 32) + n) * {len(_WAYS)} + {way} AS sequence_id",
+            f"(shiftleft(strip, 32) + n) * {len(_WAYS)} + {way} AS sequence_id",
             f"{first} % {window} AS offset",
         )
     )

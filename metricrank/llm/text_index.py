@@ -1,192 +1,187 @@
 """A BM25 index of a whole corpus, in shards that every seed document asks.
 
 Shards are inverted where their texts are read, and hold plain term frequencies. Document
-frequencies are exact: the shards' vocabularies are summed by 64-bit term hash, and each shard gets
-back how many texts elsewhere hold each of its terms. A search sends bounded blocks of seeds to all
-shards, and only one row per text and block comes back.
+frequencies are exact: the shards' vocabularies are summed by ranges of their 64-bit term hashes,
+and each shard gets back how many texts of the corpus hold each of its terms. In a search, a task
+opens the shards of one lane, and the blocks of seeds stream past them. One row per text comes back.
 """
 
 from __future__ import annotations
 
 import io
-from collections.abc import Callable, Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricrank.llm import varints
-from metricrank.llm.bm25 import Corpus, Postings, Seeds, read_arrays, strongest_claims, to_chunks
-from metricrank.operators.numbering import first_places
-from metricrank.operators.skew import lookup, row_bytes, store_and_lookup
-from metricrank.runtime import broadcast_bytes, parallelism, scratch_table, store_observed
+from metricrank.llm.arrays import binary_rows, flat_bytes, starts_run
+from metricrank.llm.bm25 import Contest, Corpus, Postings, Seeds, read_arrays, to_chunks
+from metricrank.llm.lanes import LONG_ROW_OPTIONS, Lanes
+from metricrank.runtime import parallelism, scratch_table
 
-_LISTING = ("grp", "slots", "keys", "elsewhere")
-# By default Parquet would gather many long values in one page, which a reader has to hold whole.
-_LONG_ROW_OPTIONS = {
-    "compression": "zstd",
-    "parquet.compression.codec.zstd.level": "1",
-    "parquet.enable.dictionary": "false",
-    "parquet.page.size.row.check.min": "1",
-    "parquet.page.size.row.check.max": "16",
-    "parquet.block.size": str(16 * 2**20),
-}
-
-
-def store_long_rows(rows: DataFrame) -> DataFrame:
-    """A scratch table in which some rows are megabytes long, as a shard or a block of seeds is."""
-    return scratch_table(rows, **_LONG_ROW_OPTIONS)
+_HASH_BYTES = 8
+# A range of term hashes has about as many entries as the vocabularies of this many shards.
+_SHARDS_PER_RANGE = 2
 
 
 class TextIndex:
-    """Searches stored rows ``(shard, postings)``, which between them hold the ``corpus``."""
+    """Searches the stored rows ``(lane, shard, postings)`` of about ``n_shards`` shards."""
 
-    def __init__(self, shards: DataFrame, corpus: Corpus):
-        self._corpus = corpus
-        self._shards = store_and_lookup(shards, _holders_elsewhere(shards), ["shard"], "left")
+    def __init__(self, shards: DataFrame, n_shards: int, lanes: Lanes, corpus: Corpus):
+        n_ranges = max(parallelism(shards.sparkSession), n_shards // _SHARDS_PER_RANGE)
+        holders = scratch_table(_count_holders(shards, n_ranges), **LONG_ROW_OPTIONS)
+        self._shards = lanes.attach(shards, holders, "holders")
+        self._lanes, self._corpus = lanes, corpus
 
-    def claims(self, seeds: DataFrame, texts: DataFrame, block: Column) -> DataFrame:
+    def claims(self, seeds: DataFrame, texts: DataFrame, block_terms: int) -> DataFrame:
         """``(key, seed, score)``: the seed of its group with the strongest claim to each text.
 
-        Seeds and texts are rows ``(key, grp, shard, slot)``. Seeds that are equal in ``block``
-        travel together, which changes no result. A group without a seed gives no rows.
+        Seeds and texts are rows ``(key, grp, shard, slot)``. Seeds travel in blocks of about
+        ``block_terms`` terms, which changes no result. A group without a seed gives no rows.
         """
         corpus = self._corpus
 
-        def search(row: pa.RecordBatch, stream: io.BytesIO) -> pa.RecordBatch:
-            with stream:
-                postings, holders, keys = _opened(row, stream)
-                asking = read_arrays(Seeds, stream)
-            impacts = postings.impacts(holders, corpus)
-            return pa.record_batch(strongest_claims(postings, impacts, keys, asking))
-
-        visits = _visits(self._holding(texts), self._blocks(seeds, block))
-        schema = "key BIGINT, seed BIGINT, score BIGINT, strength FLOAT"
-        found = _map_chunked(visits, "concat(postings, seeds)", _LISTING, search, schema)
-        strongest = first_places(found, ["key"], ["strength DESC", "seed ^ key"], 1)
-        return strongest.select("key", "seed", "score")
-
-    def _holding(self, texts: DataFrame) -> DataFrame:
-        """The shards of some texts, once for each group, with those texts' slots and keys."""
-        listed = (
-            texts.groupBy("shard", "grp")
-            .agg(F.expr("collect_list(struct(slot, key)) AS own"))
-            .selectExpr("shard", "grp", "own.slot AS slots", "own.key AS keys")
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            contests = defaultdict(list)
+            for row, stream in _reassembled(batches):
+                if not row["visits"][0].as_py():
+                    for group, keys, postings, holders in _opened(row, stream):
+                        contests[group].append(Contest(postings.impacts(holders, corpus), keys))
+                elif asked := contests.get(row["grp"][0].as_py()):
+                    block = read_arrays(Seeds, stream).unpacked()
+                    for contest in asked:
+                        contest.hear(block)
+            for contest in chain.from_iterable(contests.values()):
+                yield pa.record_batch(contest.winners())
+
+        shards = self._listing(texts).selectExpr(
+            "lane", "shard AS name", "bigint(NULL) AS grp", "own", "postings AS chunks"
+        )
+        unlisted = F.lit(None).cast(shards.schema["own"].dataType)
+        blocks = self._blocks(seeds, block_terms).withColumn("own", unlisted)
+        lanes = self._lanes.visited(_in_chunks(shards), _in_chunks(blocks), ["name", "n"])
+        return lanes.applyInArrow(search, "key BIGINT, seed BIGINT, score BIGINT")
+
+    def _listing(self, texts: DataFrame) -> DataFrame:
+        """The shards of some texts. ``own`` lists those texts, and the holders of every term."""
+        listed = texts.groupBy("shard").agg(F.expr("collect_list(struct(grp, slot, key)) AS texts"))
+        return (
+            self._lanes.attach(self._shards, listed, "texts")
+            .where("texts IS NOT NULL")
+            .selectExpr("lane", "shard", "struct(texts, holders) AS own", "postings")
         )
-        most_bytes = self._corpus.n_docs * row_bytes(6)
-        return lookup(self._shards, listed, ["shard"], table_bytes=most_bytes)
 
-    def _blocks(self, seeds: DataFrame, block: Column) -> DataFrame:
-        """``(grp, block, seeds)``, with the terms of the seeds read back from their shards."""
+    def _blocks(self, seeds: DataFrame, block_terms: int) -> DataFrame:
+        """``(name, grp, chunks)``, with the terms of the seeds read back from their shards."""
         corpus = self._corpus
 
-        def read_terms(row: pa.RecordBatch, stream: io.BytesIO) -> pa.RecordBatch:
-            postings, holders, keys = _opened(row, stream)
-            terms, chance = postings.questions(holders, corpus)
-            group = pa.repeat(row["grp"][0], len(keys))
-            return pa.record_batch({"grp": group, "key": keys, "terms": terms, "chance": chance})
+        def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            waiting = defaultdict(list)
+            for row, stream in _reassembled(batches):
+                for group, keys, postings, holders in _opened(row, stream):
+                    terms, chance = postings.questions(holders, corpus)
+                    waiting[group].append(pa.table({"key": keys, "terms": terms, "chance": chance}))
+                    if sum(part.nbytes for part in waiting[group]) >= _HASH_BYTES * block_terms:
+                        yield _block(group, waiting.pop(group))
+            for group, parts in waiting.items():
+                yield _block(group, parts)
 
-        def gather(rows: pa.Table) -> pa.Table:
-            gathered = Seeds.of(rows["key"].to_numpy(), rows["terms"], rows["chance"].to_numpy())
-            name = rows.select(["grp", "block"]).slice(0, 1)
-            return name.append_column("seeds", to_chunks(gathered))
+        shards = self._listing(seeds).selectExpr("own", "postings AS chunks")
+        schema = "name BIGINT, grp BIGINT, chunks ARRAY<BINARY>"
+        return _in_chunks(shards).mapInArrow(gather, schema)
 
-        schema = "grp BIGINT, key BIGINT, terms BINARY, chance BIGINT"
-        return (
-            _map_chunked(self._holding(seeds), "postings", _LISTING, read_terms, schema)
-            .withColumn("block", block)
-            .groupBy("grp", "block")
-            .applyInArrow(gather, "grp BIGINT, block BIGINT, seeds ARRAY<BINARY>")
-        )
 
+def _block(group: int, questions: list[pa.Table]) -> pa.RecordBatch:
+    """One row with the questions of some seeds, named after the first of them."""
+    keys, terms, chance = pa.concat_tables(questions).columns
+    seeds = Seeds.of(keys.to_numpy(), terms, chance.to_numpy()).packed()
+    return pa.record_batch({"name": seeds.keys[:1], "grp": [group], "chunks": to_chunks(seeds)})
 
-def _holders_elsewhere(shards: DataFrame) -> DataFrame:
-    """``(shard, elsewhere)``: term by term, how many texts of the other shards hold it."""
 
-    def vocabulary(row: pa.RecordBatch, stream: io.BytesIO) -> pa.RecordBatch:
-        postings = read_arrays(Postings, stream)
-        return pa.record_batch(
-            {
-                "shard": pa.repeat(row["shard"][0], len(postings.terms)),
-                "term": postings.terms,
-                "place": np.arange(len(postings.terms), dtype=np.int32),
-                "here": postings.sizes.astype(np.int32),
-            }
-        )
+def _count_holders(shards: DataFrame, n_ranges: int) -> DataFrame:
+    """``(shard, holders)``: term by term, how many texts of the whole corpus hold it.
 
-    def gather(rows: pa.Table) -> pa.Table:
-        counts = np.bincount(rows["place"], rows["elsewhere"]).astype(np.int64)
-        packed = varints.pack(counts, np.array([0, len(counts)]))
-        return rows.select(["shard"]).slice(0, 1).append_column("elsewhere", packed)
+    A row in between is a shard's part of a range. However many texts hold a term, it has one entry
+    per shard at most.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, stream in _reassembled(batches):
+            postings = read_arrays(Postings, stream)
+            parts = ((postings.terms >> 32) + 2**31) * n_ranges >> 32
+            offsets = np.append(np.flatnonzero(starts_run(parts)), len(parts))
+            yield pa.record_batch(
+                {
+                    "shard": pa.repeat(row["shard"][0], len(offsets) - 1),
+                    "part": parts[offsets[:-1]],
+                    "terms": binary_rows(postings.terms, offsets),
+                    "here": varints.pack(postings.sizes, offsets),
+                }
+            )
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        numbers, _ = pd.factorize(flat_bytes(rows["terms"])[0].view(np.int64))
+        here, offsets = varints.unpack(rows["here"])
+        holders = varints.pack(np.bincount(numbers, here).astype(np.int64)[numbers], offsets)
+        return rows.select(["shard", "part"]).append_column("holders", holders)
 
-    # However many texts hold a term, it has one row per shard at most.
-    schema = "shard BIGINT, term BIGINT, place INT, here INT"
     return (
-        _map_chunked(shards, "postings", ["shard"], vocabulary, schema)
-        .selectExpr("shard", "place", "sum(here) OVER (PARTITION BY term) - here AS elsewhere")
-        .where("elsewhere > 0")
+        _in_chunks(shards.selectExpr("shard", "postings AS chunks"))
+        .mapInArrow(cut, "shard BIGINT, part BIGINT, terms BINARY, here BINARY")
+        .groupBy("part")
+        .applyInArrow(add_up, "shard BIGINT, part BIGINT, holders BINARY")
         .groupBy("shard")
-        .applyInArrow(gather, "shard BIGINT, elsewhere BINARY")
+        .agg(F.expr("sort_array(collect_list(struct(part, holders))).holders AS holders"))
     )
 
 
-def _visits(shards: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Each shard beside each block of its group. No shard moves if the blocks can be broadcast."""
-    spark = shards.sparkSession
-    block_bytes = f"aggregate(seeds, {row_bytes(8)}L, (total, chunk) -> total + length(chunk))"
-    n_bytes = f"coalesce(sum({block_bytes}), 0)"
-    blocks, size = store_observed(blocks, store_long_rows, n_bytes=n_bytes, n_blocks="count(*)")
-    if size["n_bytes"] <= broadcast_bytes(spark):
-        return shards.join(F.broadcast(blocks), "grp")
-    n_salts = -(-parallelism(spark) // size["n_blocks"])
-    names, names_bytes = blocks.select("grp", "block"), size["n_blocks"] * row_bytes(2)
-    salted = lookup(shards, names, ["grp"], table_bytes=names_bytes).selectExpr(
-        "*", f"pmod(xxhash64(shard), {n_salts}) AS salt"
-    )
-    repeated = blocks.selectExpr("*", f"explode(sequence(0L, {n_salts - 1})) AS salt")
-    return salted.join(repeated.hint("merge"), ["grp", "block", "salt"])
-
+def _in_chunks(rows: DataFrame) -> DataFrame:
+    """A row ``(n, chunk, is_last)`` for each of a row's ``chunks``. The last has its other columns.
 
-def _map_chunked(
-    rows: DataFrame,
-    chunks: str,
-    columns: Sequence[str],
-    function: Callable[[pa.RecordBatch, io.BytesIO], pa.RecordBatch],
-    schema: str,
-) -> DataFrame:
-    """Apply a function to each row's ``columns`` and a stream of its array of ``chunks``.
-
-    The chunks travel as rows of their own. Handing Python a row takes several times its size
-    outside the heap, which would be too much for a whole shard.
+    Handing Python a row takes several times its size outside the heap, which would be too much for
+    a whole shard. Columns of plain numbers are repeated, so that chunks can be sorted by them.
     """
-
-    def reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pa.default_memory_pool().release_unused()
-        stream = io.BytesIO()
-        for batch in batches:
-            for n, is_last in enumerate(batch["is_last"].to_pylist()):
-                stream.write(batch["chunk"][n].as_buffer())
-                if is_last:
-                    stream.seek(0)
-                    yield function(batch.slice(n, 1), stream)
-                    stream = io.BytesIO()
-
-    once = (f"IF(is_last, {name}, NULL) AS {name}" for name in columns)
+    kinds = {name: kind for name, kind in rows.dtypes if name != "chunks"}
+    others = (
+        name if kind == "bigint" else f"IF(is_last, {name}, NULL) AS {name}"
+        for name, kind in kinds.items()
+    )
     return (
-        rows.selectExpr(*columns, f"{chunks} AS chunks")
-        .selectExpr(*columns, "size(chunks) AS n_chunks", "posexplode(chunks) AS (n, chunk)")
+        rows.selectExpr("*", "size(chunks) AS n_chunks")
+        .selectExpr(*kinds, "n_chunks", "posexplode(chunks) AS (n, chunk)")
         .withColumn("is_last", F.expr("n + 1 = n_chunks"))
-        .selectExpr("chunk", "is_last", *once)
-        .mapInArrow(reassemble, schema)
+        .selectExpr("n", "chunk", "is_last", *others)
     )
 
 
-def _opened(row: pa.RecordBatch, stream: io.BytesIO) -> tuple[Postings, np.ndarray, np.ndarray]:
-    """The postings of a shard's listed texts, each term's holders in the corpus, and the keys."""
+def _reassembled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, io.BytesIO]]:
+    """Each row that ``_in_chunks`` has taken apart, with a stream of its chunks."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+    stream = io.BytesIO()
+    for batch in batches:
+        for n, is_last in enumerate(batch["is_last"].to_pylist()):
+            stream.write(batch["chunk"][n].as_buffer())
+            if is_last:
+                stream.seek(0)
+                yield batch.slice(n, 1), stream
+                stream = io.BytesIO()
+
+
+def _opened(
+    row: pa.RecordBatch, stream: io.BytesIO
+) -> Iterator[tuple[int, np.ndarray, Postings, np.ndarray]]:
+    """Each group of a shard's listed texts, their keys and postings, and each term's holders."""
     postings = read_arrays(Postings, stream)
-    elsewhere, _ = varints.unpack(row["elsewhere"].drop_null())
-    holders = postings.sizes.astype(np.int64)
-    holders[: len(elsewhere)] += elsewhere
-    slots, keys = (row[name].flatten().to_numpy() for name in ("slots", "keys"))
-    return postings.only(slots), holders, keys
+    texts, packed = (column.flatten() for column in row["own"].flatten())
+    holders, _ = varints.unpack(packed)
+    groups, slots, keys = (column.to_numpy() for column in texts.flatten())
+    order = np.lexsort((slots, groups))
+    for own in np.split(order, np.flatnonzero(starts_run(groups[order]))[1:]):
+        yield int(groups[own[0]]), keys[own], postings.only(slots[own]), holders

@@ -36,3 +36,14 @@ def by_id(frame):
 
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def exchanges_of(frame):
+    """For each shuffle or broadcast of a plan, the names of the columns that it moves."""
+    found, nodes = [], [frame._jdf.queryExecution().executedPlan().initialPlan()]
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(n) for n in range(node.children().size())]
+        if node.nodeName().endswith("Exchange"):
+            found.append(set(node.schema().fieldNames()))
+    return found

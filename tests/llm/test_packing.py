@@ -12,8 +12,9 @@ from tokenizers import Tokenizer
 from metricrank.llm.bm25 import Corpus, Postings, Seeds, TermCounts, scores
 from metricrank.llm.jobs import training_packing
 from metricrank.llm.packing import assemble_sequences, pack_by_retrieval
+from metricrank.llm.text_index import TextIndex
 from tests.helpers import sorted_rows
-from tests.llm.corpus import VOCABULARY, docs_table, plain_words, prose
+from tests.llm.corpus import VOCABULARY, docs_table, exchanges_of, plain_words, plan_of, prose
 
 
 def unpacked(pieces):
@@ -146,7 +147,7 @@ def test_scores_follow_the_bm25_formula():
     bm25, postings = PlainBm25(texts), Postings.of([TermCounts.of(pa.array(texts))])
     corpus, keys = Corpus(len(texts), postings.n_words.sum()), np.arange(len(texts))
     seeds = Seeds.of(keys, *postings.questions(postings.sizes, corpus))
-    found = np.vstack(list(scores(postings, postings.impacts(postings.sizes, corpus), seeds)))
+    found = np.vstack(list(scores(postings.impacts(postings.sizes, corpus), seeds)))
     np.fill_diagonal(found, 0)
     assert found.tolist() == [[(seed != n) * bm25.score(seed, n) for n in keys] for seed in keys]
     assert seeds.chance_scores.tolist() == [bm25.chance(seed) for seed in keys]
@@ -189,3 +190,20 @@ def test_texts_without_any_shared_term_are_packed_too(spark, texts):
     found, lengths = unpacked(pieces)
     assert found == tokenized(rows, packing)
     assert len(lengths) == math.ceil(lengths.total() / 8)
+
+
+def test_tokens_and_postings_stay_in_their_lanes_and_nothing_is_broadcast(spark, monkeypatch):
+    searches, claims = [], TextIndex.claims
+
+    def recorded(*arguments):
+        searches.append(claims(*arguments))
+        return searches[-1]
+
+    monkeypatch.setattr(TextIndex, "claims", recorded)
+    packing = replace(training_packing(), window=300, rounds=1, shard_bytes=30_000)
+    pieces = pack_by_retrieval(docs_table(spark, varied_texts(300)), packing)
+    (search,) = searches
+    assert "Broadcast" not in plan_of(search) + plan_of(pieces)
+    moved = exchanges_of(search) + exchanges_of(pieces)
+    assert not any(columns & {"ids", "postings", "chunks"} for columns in moved)
+    assert sum("chunk" in columns for columns in moved) == 1
