@@ -27,7 +27,7 @@ _CHANCE_DEVIATIONS, _CHANCE_RARE_TERMS = 4, 2
 _DENSE_ONE_IN = 12
 _SEEDS_AT_ONCE = 256
 _CHUNK_BYTES = 2**18
-_PAIR_BYTES = 4
+_PAIR_BYTES, _SLOT_BITS = 4, 16
 
 
 class Corpus(NamedTuple):
@@ -63,7 +63,7 @@ class TermCounts(NamedTuple):
 
 
 class ImpactLists(NamedTuple):
-    """For each of the ascending ``terms``, 16-bit pairs of a text's slot and the term's impact."""
+    """For each of the ascending ``terms``, 32-bit pairs of an impact (high) and a slot (low)."""
 
     n_texts: int
     highest_score: int
@@ -107,9 +107,9 @@ class Postings(NamedTuple):
         weights *= self.frequencies
         weights /= (_K1 * (1 - _B + _B * relative_length)).take(self.slots) + self.frequencies
         highest = np.bincount(self.slots, np.ceil(weights, out=weights)).max(initial=0)
-        pairs = np.column_stack([self.slots.astype(np.uint16), weights.astype(np.uint16)])
+        pairs = weights.astype(np.int32) << _SLOT_BITS | self.slots
         shared = (self.sizes > 0) & (holders > 1)
-        lists = binary_rows(pairs.ravel(), 2 * offsets_of(self.sizes)).filter(shared)
+        lists = binary_rows(pairs, offsets_of(self.sizes)).filter(shared)
         return ImpactLists(len(self.n_words), int(highest), self.terms[shared], lists)
 
     def questions(self, holders: np.ndarray, corpus: Corpus) -> tuple[pa.Array, np.ndarray]:
@@ -147,21 +147,23 @@ class Seeds(NamedTuple):
         return cls(keys, chance_scores, hashes, np.diff(offsets) // hashes.itemsize, numbers)
 
     def packed(self) -> Seeds:
-        """The block as it travels, at half the size: ``numbers`` and ``sizes`` are in bytes."""
-        data, offsets = flat_bytes(varints.pack_sorted(self.numbers, offsets_of(self.sizes)))
-        return self._replace(sizes=np.diff(offsets), numbers=data)
+        """The block as it travels: terms and numbers as packed differences, sizes in bytes."""
+        terms, _ = flat_bytes(varints.pack_sorted(self.terms, offsets_of([len(self.terms)])))
+        numbers, offsets = flat_bytes(varints.pack_sorted(self.numbers, offsets_of(self.sizes)))
+        return self._replace(terms=terms, sizes=np.diff(offsets), numbers=numbers)
 
     def unpacked(self) -> Seeds:
-        """The inverse of ``packed``."""
+        """The inverse of ``packed``, for terms that are not negative."""
+        terms, _ = varints.unpack_sorted(binary_rows(self.terms, offsets_of([len(self.terms)])))
         numbers, offsets = varints.unpack_sorted(binary_rows(self.numbers, offsets_of(self.sizes)))
-        return self._replace(sizes=np.diff(offsets), numbers=numbers)
+        return self._replace(terms=terms, sizes=np.diff(offsets), numbers=numbers)
 
 
 def to_chunks(arrays: Postings | Seeds) -> pa.Array:
-    """One row with the arrays' bytes in chunks. All but hashes take their narrowest type."""
+    """One row with the arrays' bytes in chunks. All but the terms take their narrowest type."""
     stream = io.BytesIO()
     for name, values in arrays._asdict().items():
-        narrowest = np.int64 if name == "terms" else np.min_scalar_type(values.max(initial=0))
+        narrowest = values.dtype if name == "terms" else np.min_scalar_type(values.max(initial=0))
         np.save(stream, values.astype(narrowest, copy=False))
     stream.seek(0)
     return pa.array([list(iter(lambda: stream.read(_CHUNK_BYTES), b""))])
@@ -184,8 +186,9 @@ def scores(shard: ImpactLists, seeds: Seeds) -> Iterator[np.ndarray]:
     def add_lists(matrix: np.ndarray, rows: np.ndarray, numbers: np.ndarray) -> np.ndarray:
         wanted, ends = lists[numbers].tolist(), np.cumsum(np.bincount(rows)).tolist()
         for row, first, end in zip(matrix, [0, *ends], ends):
-            found = np.frombuffer(b"".join(wanted[first:end]), np.uint16)
-            np.add.at(row, found[::2].astype(np.intp), found[1::2].astype(exact))
+            found = np.frombuffer(b"".join(wanted[first:end]), np.int32)
+            slots, impacts = found & 2**_SLOT_BITS - 1, found >> _SLOT_BITS
+            np.add.at(row, slots.astype(np.intp), impacts.astype(exact))
         return matrix
 
     n_holding = pc.binary_length(pairs).fill_null(0).to_numpy() // _PAIR_BYTES

@@ -2,8 +2,9 @@
 
 Shards are inverted where their texts are read, and hold plain term frequencies. Document
 frequencies are exact: the shards' vocabularies are summed by ranges of their 64-bit term hashes,
-and each shard gets back how many texts of the corpus hold each of its terms. In a search, a task
-opens the shards of one lane, and the blocks of seeds stream past them. One row per text comes back.
+and each shard gets back how many texts of the corpus hold each of its terms, with a serial number
+that packs far better than the hash. In a search, a task opens the shards of one lane, and the
+blocks of seeds stream past them. One row per text comes back.
 """
 
 from __future__ import annotations
@@ -35,8 +36,8 @@ class TextIndex:
 
     def __init__(self, shards: DataFrame, n_shards: int, lanes: Lanes, corpus: Corpus):
         n_ranges = max(parallelism(shards.sparkSession), n_shards // _SHARDS_PER_RANGE)
-        holders = scratch_table(_count_holders(shards, n_ranges), **LONG_ROW_OPTIONS)
-        self._shards = lanes.attach(shards, holders, "holders")
+        lexicon = scratch_table(_lexicon(shards, n_ranges), **LONG_ROW_OPTIONS)
+        self._shards = lanes.attach(shards, lexicon, "lexicon")
         self._lanes, self._corpus = lanes, corpus
 
     def claims(self, seeds: DataFrame, texts: DataFrame, block_terms: int) -> DataFrame:
@@ -69,12 +70,12 @@ class TextIndex:
         return lanes.applyInArrow(search, "key BIGINT, seed BIGINT, score BIGINT")
 
     def _listing(self, texts: DataFrame) -> DataFrame:
-        """The shards of some texts. ``own`` lists those texts, and the holders of every term."""
+        """The shards of some texts. ``own`` holds a list of those texts, and the lexicon."""
         listed = texts.groupBy("shard").agg(F.expr("collect_list(struct(grp, slot, key)) AS texts"))
         return (
             self._lanes.attach(self._shards, listed, "texts")
             .where("texts IS NOT NULL")
-            .selectExpr("lane", "shard", "struct(texts, holders) AS own", "postings")
+            .selectExpr("lane", "shard", "struct(texts, lexicon) AS own", "postings")
         )
 
     def _blocks(self, seeds: DataFrame, block_terms: int) -> DataFrame:
@@ -104,11 +105,11 @@ def _block(group: int, questions: list[pa.Table]) -> pa.RecordBatch:
     return pa.record_batch({"name": seeds.keys[:1], "grp": [group], "chunks": to_chunks(seeds)})
 
 
-def _count_holders(shards: DataFrame, n_ranges: int) -> DataFrame:
-    """``(shard, holders)``: term by term, how many texts of the whole corpus hold it.
+def _lexicon(shards: DataFrame, n_ranges: int) -> DataFrame:
+    """``(shard, lexicon)``: for each term its serial number, and how many texts of all hold it.
 
-    A row in between is a shard's part of a range. However many texts hold a term, it has one entry
-    per shard at most.
+    Serial numbers ascend as the hashes do. A row in between is a shard's part of a range. However
+    many texts hold a term, it has one entry per shard at most.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,18 +127,23 @@ def _count_holders(shards: DataFrame, n_ranges: int) -> DataFrame:
             )
 
     def add_up(rows: pa.Table) -> pa.Table:
-        numbers, _ = pd.factorize(flat_bytes(rows["terms"])[0].view(np.int64))
+        numbers, _ = pd.factorize(flat_bytes(rows["terms"])[0].view(np.int64), sort=True)
         here, offsets = varints.unpack(rows["here"])
-        holders = varints.pack(np.bincount(numbers, here).astype(np.int64)[numbers], offsets)
-        return rows.select(["shard", "part"]).append_column("holders", holders)
+        holders = np.bincount(numbers, here).astype(np.int64)[numbers]
+        serials = rows["part"][0].as_py() << 32 | numbers
+        return (
+            rows.select(["shard", "part"])
+            .append_column("serials", varints.pack_sorted(serials, offsets))
+            .append_column("holders", varints.pack(holders, offsets))
+        )
 
     return (
         _in_chunks(shards.selectExpr("shard", "postings AS chunks"))
         .mapInArrow(cut, "shard BIGINT, part BIGINT, terms BINARY, here BINARY")
         .groupBy("part")
-        .applyInArrow(add_up, "shard BIGINT, part BIGINT, holders BINARY")
+        .applyInArrow(add_up, "shard BIGINT, part BIGINT, serials BINARY, holders BINARY")
         .groupBy("shard")
-        .agg(F.expr("sort_array(collect_list(struct(part, holders))).holders AS holders"))
+        .agg(F.expr("sort_array(collect_list(struct(part, serials, holders))) AS lexicon"))
     )
 
 
@@ -178,9 +184,10 @@ def _opened(
     row: pa.RecordBatch, stream: io.BytesIO
 ) -> Iterator[tuple[int, np.ndarray, Postings, np.ndarray]]:
     """Each group of a shard's listed texts, their keys and postings, and each term's holders."""
-    postings = read_arrays(Postings, stream)
-    texts, packed = (column.flatten() for column in row["own"].flatten())
-    holders, _ = varints.unpack(packed)
+    texts, lexicon = (column.flatten() for column in row["own"].flatten())
+    serials, _ = varints.unpack_sorted(lexicon.field("serials"))
+    holders, _ = varints.unpack(lexicon.field("holders"))
+    postings = read_arrays(Postings, stream)._replace(terms=serials)
     groups, slots, keys = (column.to_numpy() for column in texts.flatten())
     order = np.lexsort((slots, groups))
     for own in np.split(order, np.flatnonzero(starts_run(groups[order]))[1:]):
