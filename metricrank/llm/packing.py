@@ -8,8 +8,8 @@ A document first fills the whole windows that it can fill alone. What is left is
    remainder stays unused, as do the later neighbours, and all of a seed that found too little.
 
 In the last round a seed keeps all of its neighbours, and these runs are laid end to end, so that
-hardly any padding remains. Rounds move keys, lengths and the terms of seeds. Tokens and postings are
-stored once, in lanes, and are never shuffled.
+hardly any padding remains. Rounds move keys, lengths and the terms of seeds. Tokens and postings
+are stored once, in lanes, and are never shuffled.
 """
 
 from __future__ import annotations
