@@ -29,9 +29,9 @@ HARMLESS = [
 ]
 
 
-def known_spans(text):
+def known_spans(text, whole_matches=False):
     found = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(0 if whole_matches else group), rank, kind, match.end(group))
         for rank, (kind, (regex, group, least)) in enumerate(RULES.items())
         for match in re.finditer(regex, text or "")
         if len(match[group]) >= least
@@ -56,6 +56,12 @@ def test_known_patterns_are_placed_as_plain_matching_places_them(spark):
     assert not re.search("Python|Arrow|Pandas", plan_of(scanned))
 
 
+def test_a_whole_match_begins_with_its_name_and_still_needs_a_long_enough_value(spark):
+    docs = docs_table(spark, ["é😀 Token: 'abcdef' password=short"])
+    found = by_id(scan_secrets(docs, whole_matches=True))
+    assert found[0]["spans"] == [{"kind": "assign", "start": 3, "end": 17}]
+
+
 def test_random_tokens_are_found_and_written_ones_are_not(spark):
     tokens = [random_token(n, alphabet, 40) for alphabet in ENCODINGS.values() for n in range(25)]
     found = by_id(scan_secrets(docs_table(spark, [f"né {t}." for t in (*HARMLESS, *tokens)])))
