@@ -3,7 +3,7 @@
 A window function puts all rows of a key into one task. Here that happens only to ordinary keys.
 The rows of hot keys are sorted into *stretches* of even size, and the window runs in each of those.
 What a stretch inherits from those before it comes from a second window, over one summary row per
-key and stretch.
+key and stretch. The number of tasks follows the number of rows, so a task's memory does not.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from metricrank.operators.skew import HotKeys, store_and_lookup
-from metricrank.runtime import parallelism, scratch_table
+from metricrank.runtime import in_bounded_tasks, scratch_table, tasks_for
 
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _SO_FAR = "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -37,17 +37,23 @@ class Timeline:
     @classmethod
     def of(cls, rows: DataFrame, key: str, order: Sequence[str]) -> Timeline:
         """The timeline of some rows, which are read more than once."""
-        hot = HotKeys.of(rows, [key])
+        hot, n_rows = HotKeys.of(rows, [key]), rows.count()
         if hot is None:
-            return cls(key, tuple(order), rows)
+            return cls(key, tuple(order), in_bounded_tasks(rows, n_rows, key))
         ordinary, crowded = hot.split(rows)
+        n_crowded = crowded.count()
         # Range bounds are sampled, so summaries and windows must come from one stored assignment.
         stretches = scratch_table(
             crowded.selectExpr("*", "spark_partition_id() AS _origin")
-            .repartitionByRange(parallelism(rows.sparkSession), key, *order, "_origin")
+            .repartitionByRange(tasks_for(rows.sparkSession, n_crowded), key, *order, "_origin")
             .selectExpr(*rows.columns, "spark_partition_id() AS _stretch")
         )
-        return cls(key, tuple(order), ordinary, stretches)
+        return cls(
+            key,
+            tuple(order),
+            in_bounded_tasks(ordinary, n_rows - n_crowded, key),
+            in_bounded_tasks(stretches, n_crowded, key, "_stretch"),
+        )
 
     def with_previous(self, name: str, value: str) -> Timeline:
         """Add the last ``value`` that is not null among the key's earlier rows."""

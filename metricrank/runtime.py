@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import time
 import uuid
@@ -20,6 +21,7 @@ from metricrank.sources.files import Files
 
 BROADCAST_BYTES = "spark.metricrank.broadcastBytes"
 GROUP_ROWS = "spark.metricrank.groupRows"
+TASK_ROWS = "spark.metricrank.taskRows"
 
 _SECONDS_TO_AWAIT_FIGURES = 10
 _scoped_tables: ContextVar[list[str]] = ContextVar("scoped_tables")
@@ -41,6 +43,25 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
+def task_rows(spark: SparkSession) -> int:
+    """About the most narrow rows that one task should sort or group."""
+    return int(spark.conf.get(TASK_ROWS, "500000"))
+
+
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """As ``parallelism``, or as many more tasks as keep each one within ``task_rows``."""
+    return max(parallelism(spark), math.ceil(n_rows / task_rows(spark)))
+
+
+def in_bounded_tasks(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Deal ``n_rows`` rows by their keys to tasks whose number grows, instead of their size.
+
+    Spark itself only merges the partitions of a window or an aggregate, by their compressed size.
+    """
+    spark = rows.sparkSession
+    return rows.repartition(tasks_for(spark, n_rows), *keys) if n_rows > task_rows(spark) else rows
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 

@@ -9,7 +9,7 @@ import pytest
 
 from metricrank.operators import sessions
 from metricrank.operators.timeline import Timeline, asof_join
-from metricrank.runtime import small_table
+from metricrank.runtime import GROUP_ROWS, TASK_ROWS, small_table
 from metricrank.sources.tables import SCHEMAS
 from tests.helpers import sorted_rows
 from tests.test_skew import largest_task, plan_of
@@ -80,6 +80,29 @@ def test_ordinary_users_are_shuffled_once(spark):
     assert plan_of(sessions.sessions(usage_table(spark))).count("Exchange") == 1
 
 
+def short_visits(spark, n_rows):
+    """Users with two rows each, in a session that allows a task 200 rows."""
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS, "200")
+    columns = "id DIV 2 AS user_id", "7L AS item_id", "timestamp_seconds(id) AS used_at"
+    return session.range(n_rows).selectExpr(*columns)
+
+
+@pytest.mark.parametrize("n_rows", [2000, 8000])
+def test_more_usage_gives_more_tasks_and_not_larger_ones(spark, n_rows):
+    found = sessions.sessions(short_visits(spark, n_rows))
+    assert plan_of(found).count("Exchange") == 1
+    assert found.count() == n_rows / 2 and largest_task(found) < 150
+
+
+def test_sessions_of_hot_users_are_the_same_in_many_small_tasks(spark):
+    session = spark.newSession()
+    session.conf.set(GROUP_ROWS, "100")
+    session.conf.set(TASK_ROWS, "40")
+    few, many = (tuples(sessions.sessions(usage_table(each))) for each in (spark, session))
+    assert many == few
+
+
 @pytest.mark.parametrize("time", ["id", "0"])
 def test_no_task_gets_a_whole_hot_key_even_if_its_rows_are_equal(cramped, time):
     rows = cramped.range(4000, numPartitions=8).selectExpr("7 AS key", f"{time} AS time")
