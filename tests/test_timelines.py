@@ -95,6 +95,12 @@ def test_more_usage_gives_more_tasks_and_not_larger_ones(spark, n_rows):
     assert found.count() == n_rows / 2 and largest_task(found) < 150
 
 
+def test_pairs_are_counted_in_tasks_of_bounded_size_too(spark):
+    found = sessions.pair_sessions(short_visits(spark, 4000))
+    assert tuples(found) == [(user, 7, 2, 1) for user in range(2000)]
+    assert largest_task(found) < 150
+
+
 def test_sessions_of_hot_users_are_the_same_in_many_small_tasks(spark):
     session = spark.newSession()
     session.conf.set(GROUP_ROWS, "100")
