@@ -12,13 +12,16 @@ from metricrank.settings import Settings
 from metricrank.sources.versions import VersionedFolder
 from metricrank.training.layers import STATE_BUCKETS, StepLayers
 
+# Each step sends a small state through the driver twice, so a run's steps share the limit.
+_BROADCASTS_PER_LIMIT = 32
+
 
 def is_large(spark: SparkSession, n_ids: int, rank: int) -> bool:
-    """Whether a state has too many users and items to broadcast.
+    """Whether a state has too many users and items to broadcast in every step.
 
     Such a state is stored in buckets by id, so that no step has to shuffle it.
     """
-    return n_ids * row_bytes(rank + 1) > broadcast_bytes(spark)
+    return _BROADCASTS_PER_LIMIT * n_ids * row_bytes(rank + 1) > broadcast_bytes(spark)
 
 
 @dataclass(frozen=True)

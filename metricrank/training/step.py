@@ -11,7 +11,7 @@ from metricrank.factors import Factors
 from metricrank.operators.adagrad import adagrad_update
 from metricrank.operators.interactions import PAIR
 from metricrank.operators.sampling import block_of_run
-from metricrank.operators.skew import row_bytes
+from metricrank.operators.skew import row_bytes, salted_join
 from metricrank.operators.triplets import (
     gradient_terms,
     hardest_negatives,
@@ -22,6 +22,7 @@ from metricrank.operators.triplets import (
 from metricrank.runtime import group_rows
 from metricrank.search.tiles import Catalog, tile_capacity
 from metricrank.settings import Settings
+from metricrank.training.checkpoints import is_large
 from metricrank.training.draws import draw_key
 from metricrank.training.kernel import mine_fetched_terms, mine_terms, needed_items
 from metricrank.training.pages import ItemPages
@@ -83,7 +84,7 @@ def drawn_terms(
         "n_copies",
         draw_key(settings.seed),
     )
-    with_users = factors.join_vectors(runs, "user", "features")
+    with_users = _with_user_vectors(runs, factors)
     if candidates.catalog:
         return candidates.catalog.scan(with_users, partial(mine_terms, settings=settings), _TERMS)
 
@@ -104,6 +105,13 @@ def drawn_terms(
     )
 
 
+def _with_user_vectors(runs: DataFrame, factors: Factors) -> DataFrame:
+    """A few users are broadcast to their runs. For more, the runs go to the users' buckets."""
+    if not is_large(runs.sparkSession, factors.n_users or factors.users.count(), factors.rank):
+        return factors.join_vectors(runs, "user", "features")
+    return salted_join(runs, factors.users.select("user_id", "features"), ["user_id"])
+
+
 def apply_terms(
     state: DataFrame,
     terms: DataFrame,

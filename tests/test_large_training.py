@@ -11,7 +11,7 @@ from metricrank import Settings
 from metricrank.operators.sampling import pack_samples
 from metricrank.operators.skew import row_bytes
 from metricrank.runtime import BROADCAST_BYTES, GROUP_ROWS
-from metricrank.training import pages, step, trainer
+from metricrank.training import pages, refresh, step, trainer
 from metricrank.training.checkpoints import Checkpoints
 from metricrank.training.kernel import needed_items
 from tests.helpers import (
@@ -22,6 +22,7 @@ from tests.helpers import (
     sorted_rows,
     state_of,
 )
+from tests.test_skew import plan_of
 
 # Starting vectors are longer than this bound, so users are clipped whether they are drawn or not.
 SETTINGS = Settings(
@@ -103,3 +104,29 @@ def test_a_block_gets_each_vector_that_it_needs_once(spark, n_blocks):
         positions, used = needs(runs.where(f"block = {block}").toArrow().to_batches())
         assert sorted(entries["id"]) == sorted({*ids[positions], *used})
         assert entries["features"].tolist() == [vectors[key] for key in ids[entries["position"]]]
+
+
+ONE_STEP = replace(SETTINGS, batches_per_epoch=1)
+
+
+@pytest.fixture
+def step_plans(monkeypatch):
+    """The plan of every step that a run takes."""
+    plans = []
+
+    def recorded(*arguments):
+        stepped = step.apply_terms(*arguments)
+        plans.append(plan_of(stepped))
+        return stepped
+
+    monkeypatch.setattr(trainer, "apply_terms", recorded)
+    return plans
+
+
+def test_a_state_that_could_be_broadcast_once_is_not_in_every_step(spark, folder, step_plans):
+    small, large = (
+        trainer.fit(pairs_table(each, PAIRS), ONE_STEP, f"{folder}/{n}")
+        for n, each in enumerate((spark, session_for(spark, 5000)))
+    )
+    assert ["Broadcast" in plan for plan in step_plans] == [True, False]
+    assert_same_state(state_of(large.stacked()), state_of(small.stacked()))
