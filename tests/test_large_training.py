@@ -130,3 +130,9 @@ def test_a_state_that_could_be_broadcast_once_is_not_in_every_step(spark, folder
     )
     assert ["Broadcast" in plan for plan in step_plans] == [True, False]
     assert_same_state(state_of(large.stacked()), state_of(small.stacked()))
+
+
+def test_a_batch_that_draws_every_user_broadcasts_no_gradients(spark, folder, step_plans):
+    settings = replace(ONE_STEP, samples_per_stratum=10_000)
+    trainer.fit(pairs_table(session_for(spark, 5000), PAIRS), settings, folder)
+    assert ["Broadcast" in plan for plan in step_plans] == [False]
