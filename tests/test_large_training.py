@@ -136,3 +136,8 @@ def test_a_batch_that_draws_every_user_broadcasts_no_gradients(spark, folder, st
     settings = replace(ONE_STEP, samples_per_stratum=10_000)
     trainer.fit(pairs_table(session_for(spark, 5000), PAIRS), settings, folder)
     assert ["Broadcast" in plan for plan in step_plans] == [False]
+
+
+def test_shorter_vectors_do_not_bring_many_users_back_to_the_driver(spark, folder, step_plans):
+    trainer.fit(pairs_table(session_for(spark, 1500), PAIRS), replace(ONE_STEP, rank=1), folder)
+    assert ["Broadcast" in plan for plan in step_plans] == [False]
