@@ -141,3 +141,11 @@ def test_a_batch_that_draws_every_user_broadcasts_no_gradients(spark, folder, st
 def test_shorter_vectors_do_not_bring_many_users_back_to_the_driver(spark, folder, step_plans):
     trainer.fit(pairs_table(session_for(spark, 1500), PAIRS), replace(ONE_STEP, rank=1), folder)
     assert ["Broadcast" in plan for plan in step_plans] == [False]
+
+
+def test_folding_in_many_users_broadcasts_none_of_them(spark, folder, step_plans):
+    session = session_for(spark, 5000)
+    stored = factors_of(session, {0: np.ones(3)}, {n: np.full(3, n / 99) for n in range(30)})
+    users = refresh.fold_in_users(pairs_table(session, PAIRS), stored, ONE_STEP, folder)
+    assert ["Broadcast" in plan for plan in step_plans] == [False]
+    assert users.count() == 1999
