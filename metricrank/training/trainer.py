@@ -45,8 +45,6 @@ class Run:
         self._batch_size = len(data.strata.sizes) * settings.stratum_samples(data.strata.n_users)
         n_ids = data.strata.n_users + self._n_items
         self._is_large = is_large(spark, n_ids, settings.rank)
-        # A sample has terms for one user and two items.
-        self._has_few_terms = not is_large(spark, min(n_ids, 3 * self._batch_size), settings.rank)
         self._batches = DrawnBatches(data, settings, f"{folder}/batches")
         self._candidates: Candidates | None = None
 
@@ -87,7 +85,7 @@ class Run:
         elif self._fixed_items is None:
             self._candidates.follow(factors)
         terms = drawn_terms(samples, factors, self._candidates, self._settings, step)
-        return apply_terms(state, terms, self._settings, self._has_few_terms, only_changed)
+        return apply_terms(state, terms, self._settings, not self._is_large, only_changed)
 
     def _factors(self, state: DataFrame) -> Factors:
         sizes = self._data.strata.n_users, self._n_items
