@@ -180,10 +180,11 @@ class VersionedFolder:
         facts: dict | None = None,
         partition_by: str | None = None,
         buckets: Buckets | None = None,
+        **options: str,
     ) -> DataFrame:
         """Replace the content with one table, and return the stored copy."""
         with self.replace(facts) as version:
-            return version.write(_ONLY_TABLE, rows, partition_by, buckets)
+            return version.write(_ONLY_TABLE, rows, partition_by, buckets, **options)
 
     def discard_own(self, keep: Collection[str] = ()) -> None:
         """Remove the versions that this run wrote, except those named in ``keep``."""

@@ -10,7 +10,7 @@ from metricrank.operators.skew import row_bytes
 from metricrank.runtime import RollingCut, broadcast_bytes
 from metricrank.settings import Settings
 from metricrank.sources.versions import VersionedFolder
-from metricrank.training.layers import STATE_BUCKETS, StepLayers
+from metricrank.training.layers import STATE_BUCKETS, STATE_OPTIONS, StepLayers
 
 # Each step sends a small state through the driver twice, so a run's steps share the limit.
 _BROADCASTS_PER_LIMIT = 32
@@ -41,13 +41,32 @@ class Checkpoint:
     source: str
 
 
+class HeldState:
+    """The whole state after a step that no checkpoint follows. Only the newest one is kept."""
+
+    def __init__(self, spark: SparkSession, run_folder: str):
+        self._small = RollingCut()
+        self._large = VersionedFolder(spark, f"{run_folder}/held_state")
+
+    def hold(self, state: DataFrame, in_buckets: bool) -> DataFrame:
+        """Store the state, and return the stored copy."""
+        if in_buckets:
+            return self._large.publish(state, buckets=STATE_BUCKETS, **STATE_OPTIONS)
+        return self._small.cut(state)
+
+    def discard(self) -> None:
+        """Remove the state, once a checkpoint has taken its place."""
+        self._small.discard()
+        self._large.discard_own()
+
+
 class Checkpoints:
     """A folder of checkpoints. The last complete one is kept until the next is complete."""
 
     def __init__(self, spark: SparkSession, run_folder: str):
         self._folder = VersionedFolder(spark, f"{run_folder}/checkpoints")
         self._layers = StepLayers(spark, f"{run_folder}/between_checkpoints")
-        self._held = RollingCut()
+        self._held = HeldState(spark, run_folder)
 
     def save(self, checkpoint: Checkpoint, in_buckets: bool = False) -> DataFrame:
         """Store the state together with the progress, and return the stored state."""
@@ -57,14 +76,14 @@ class Checkpoints:
             "source": checkpoint.source,
         }
         buckets = STATE_BUCKETS if in_buckets else None
-        stored = self._folder.publish(checkpoint.state, facts, buckets=buckets)
+        stored = self._folder.publish(checkpoint.state, facts, buckets=buckets, **STATE_OPTIONS)
         self._layers.discard()
         self._held.discard()
         return stored
 
-    def hold(self, state: DataFrame) -> DataFrame:
-        """Store a small state between two checkpoints, until the next one is stored."""
-        return self._held.cut(state)
+    def hold(self, state: DataFrame, in_buckets: bool = False) -> DataFrame:
+        """Store a whole state between two checkpoints, until the next one is stored."""
+        return self._held.hold(state, in_buckets)
 
     def hold_changes(self, state: DataFrame, changes: DataFrame) -> DataFrame:
         """As ``hold``, for a large state of which a step has changed only some rows."""

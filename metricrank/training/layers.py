@@ -1,8 +1,8 @@
 """A large state between two checkpoints: the first of them, with each step's changes on top.
 
-A batch touches few of a large model's vectors, so a step stores only those, as a *layer*. Layers
-are bucketed like the checkpoint. Laying them over it is therefore a join within each bucket, and
-a step neither shuffles the state nor writes more than its batch has changed.
+If a batch touches few of a large model's vectors, a step stores only those, as a *layer*.
+Layers are bucketed like the checkpoint. Laying them over it is therefore a join within each bucket,
+and a step neither shuffles the state nor writes more than its batch has changed.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from metricrank.sources.versions import Buckets, VersionedFolder, union_in_bucke
 
 # Sorted by side first, so that reading the items skips the pages of the users.
 STATE_BUCKETS = Buckets(keys=("id",), order=("side", "id"))
+# Coordinates do not repeat, so Parquet would build their dictionary only to throw it away.
+STATE_OPTIONS = {"parquet.enable.dictionary": "false", "parquet.enable.dictionary#side": "true"}
 
 
 class StepLayers:

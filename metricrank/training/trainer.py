@@ -14,6 +14,9 @@ from metricrank.training.checkpoints import Checkpoint, Checkpoints, is_large
 from metricrank.training.data import DrawnBatches, TrainingSet
 from metricrank.training.step import Candidates, apply_terms, drawn_terms
 
+# Every later step reads the layers again, so they pay only with this many ids or more per sample.
+_IDS_PER_LAYERED_SAMPLE = 8
+
 EpochListener = Callable[[int, Factors], None]
 """Gets the number of finished epochs and the model, before each epoch and after the last one.
 
@@ -45,6 +48,7 @@ class Run:
         self._batch_size = len(data.strata.sizes) * settings.stratum_samples(data.strata.n_users)
         n_ids = data.strata.n_users + self._n_items
         self._is_large = is_large(spark, n_ids, settings.rank)
+        self._is_layered = self._is_large and n_ids >= _IDS_PER_LAYERED_SAMPLE * self._batch_size
         self._batches = DrawnBatches(data, settings, f"{folder}/batches")
         self._candidates: Candidates | None = None
 
@@ -66,11 +70,11 @@ class Run:
             ends_epoch = batch == settings.batches_per_epoch - 1
             if ends_epoch or batch % settings.checkpoint_interval == 0:
                 state = self._save(self._step(state, step), step + 1)
-            elif self._is_large:
+            elif self._is_layered:
                 changes = self._step(state, step, only_changed=True)
                 state = self._checkpoints.hold_changes(state, changes)
             else:
-                state = self._checkpoints.hold(self._step(state, step))
+                state = self._checkpoints.hold(self._step(state, step), self._is_large)
         self._batches.discard()
         if self._candidates:
             self._candidates.release()

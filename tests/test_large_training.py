@@ -149,3 +149,13 @@ def test_folding_in_many_users_broadcasts_none_of_them(spark, folder, step_plans
     users = refresh.fold_in_users(pairs_table(session, PAIRS), stored, ONE_STEP, folder)
     assert ["Broadcast" in plan for plan in step_plans] == [False]
     assert users.count() == 1999
+
+
+DENSE = replace(SETTINGS, batches_per_epoch=3, samples_per_stratum=None)
+
+
+def test_steps_that_draw_most_users_store_one_whole_state_and_no_layers(spark, folder):
+    stopped = trainer.fit(pairs_table(session_for(spark, 50), PAIRS), DENSE, folder, stop_after=2)
+    small = trainer.fit(pairs_table(spark, PAIRS), DENSE, f"{folder}/small", stop_after=2)
+    assert "Join" not in plan_of(stopped.stacked())
+    assert_same_state(state_of(stopped.stacked()), state_of(small.stacked()))
