@@ -159,3 +159,11 @@ def test_steps_that_draw_most_users_store_one_whole_state_and_no_layers(spark, f
     small = trainer.fit(pairs_table(spark, PAIRS), DENSE, f"{folder}/small", stop_after=2)
     assert "Join" not in plan_of(stopped.stacked())
     assert_same_state(state_of(stopped.stacked()), state_of(small.stacked()))
+
+
+def test_a_held_state_is_gone_once_the_model_is_finished(spark, folder):
+    session = session_for(spark, 50)
+    trainer.fit(pairs_table(session, PAIRS), DENSE, folder, stop_after=2)
+    assert len(glob.glob(f"{folder}/held_state/*")) == 1
+    assert trainer.resume_fit(session, folder).users.count() == 2000
+    assert not glob.glob(f"{folder}/held_state/*")
