@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from metricrank.factors import Factors
 from metricrank.functions.draws import keyed_hash, pick
 from metricrank.operators.numbering import number_table
-from metricrank.operators.skew import settle, store_and_lookup
+from metricrank.operators.skew import lookup, settle, store_and_lookup
+from metricrank.runtime import parallelism
 from metricrank.search.rivals import RIVAL_COLUMNS, BallCatalog, Rivalry, count_rivals
 from metricrank.search.tiles import Tiles, columns_ddl, gather_probes, tile_capacity
 
@@ -27,6 +28,8 @@ COUNTS_ONLY = Rivalry(with_nearest=False)
 _TARGETS_PER_LIST = 4096
 _TARGET = "struct(id, bigint(n_held_out) AS n_rows)"
 _TARGET_WITH_VECTOR = "struct(id, bigint(n_held_out) AS n_rows, features)"
+_GATHERED = "collect_list(target) AS targets", "max(n_seen) > 0 AS has_seen"
+_IS_RANKED = "has_seen AND size(targets) > 0"
 
 
 def heldout_ranks(
@@ -41,14 +44,19 @@ def heldout_ranks(
 
     ``nearest_rival`` is a distance, and null at rank 0. ``key`` is the column that links the
     entries to ``factors.users``. Calls that rank against the same items can share a ``catalog``.
-    With ``rank_seen``, a held-out pair is ranked even if it is seen too.
+    With ``rank_seen``, a held-out pair is ranked even if it is seen too. The entries may also be
+    those of ``listed_entries``.
     """
-    catalog = catalog or BallCatalog.of(factors)
-    queries, pairs = _keyed(entries, factors, key)
+    catalog, is_listed = catalog or BallCatalog.of(factors), "targets" in entries.columns
     if catalog.is_shared:
-        probes = _whole_probes(queries, pairs, catalog, with_vectors=False)
+        if is_listed:
+            vectors = factors.users.select(key, "features").hint("merge")
+            probes = entries.join(vectors, key).withColumnRenamed(key, "key")
+        else:
+            probes = _whole_probes(*_keyed(entries, factors, key), catalog, with_vectors=False)
         counted = _count_rivals(catalog, probes, rivalry, skip_excluded=not rank_seen)
     else:
+        queries, pairs = _keyed(_unlisted(entries) if is_listed else entries, factors, key)
         pairs = settle(pairs)
         probes = queries.join(_target_lists(pairs, catalog, rank_seen).hint("merge"), "key")
         counted = catalog.count_across_regions(probes, pairs.select("key", "id"), rivalry)
@@ -61,11 +69,50 @@ def training_ranks(
     catalog: BallCatalog | None = None,
     rivalry: Rivalry = Rivalry(),
 ) -> DataFrame:
-    """As ``heldout_ranks``, for every pair of ``pair_counts`` among its user's unused items."""
-    entries = counts.selectExpr("*", "n_rows AS n_seen", "n_rows AS n_held_out")
+    """As ``heldout_ranks``, for every pair of ``pair_counts`` among its user's unused items.
+
+    The counts may also be those of ``listed_counts``.
+    """
+    entries = counts
+    if "targets" not in counts.columns:
+        entries = counts.selectExpr("*", "n_rows AS n_seen", "n_rows AS n_held_out")
     return heldout_ranks(entries, factors, catalog=catalog, rank_seen=True, rivalry=rivalry)
 
 
+def listed_entries(entries: DataFrame, item_ids: DataFrame) -> DataFrame:
+    """``(user_id, excluded, targets)``: entries gathered once, to rank one model after another.
+
+    All those models must have just the items in the column ``id``, few enough to broadcast.
+    """
+    pairs = entries.selectExpr("user_id AS key", "bigint(item_id) AS id", "n_seen", "n_held_out")
+    located = lookup(pairs, item_ids.selectExpr("id", "0L AS tile"), ["id"], "left")
+    return (
+        _listable(located, _TARGET)
+        .groupBy(F.col("key").alias("user_id"))
+        .agg(F.expr("collect_set(id) AS excluded"), *map(F.expr, _GATHERED))
+        .where(_IS_RANKED)
+        .drop("has_seen")
+    )
+
+
+def listed_counts(counts: DataFrame) -> DataFrame:
+    """As ``listed_entries``, for ``pair_counts`` all of whose items the models have."""
+    return (
+        counts.repartition(parallelism(counts.sparkSession), "user_id")
+        .groupBy("user_id")
+        .agg(F.expr("collect_list(struct(bigint(item_id) AS id, n_rows)) AS targets"))
+        .selectExpr("user_id", "CAST(array() AS ARRAY<BIGINT>) AS excluded", "targets")
+    )
+
+
+def _unlisted(lists: DataFrame) -> DataFrame:
+    """Flat entries again. Every listed user has seen something, if only an item without an id."""
+    seen = lists.selectExpr(
+        "user_id", "explode_outer(excluded) AS item_id", "0L AS n_held_out", "1L AS n_seen"
+    )
+    return seen.union(lists.selectExpr("user_id", "inline(targets)", "0L"))
+
+
 def sampled_heldout_ranks(
     entries: DataFrame, factors: Factors, n_drawn: int = 200, seed: int = 42
 ) -> DataFrame:
@@ -126,17 +173,18 @@ def _whole_probes(
     Both lists hold distinct items of a catalogue that was small enough to broadcast.
     """
     target = _TARGET_WITH_VECTOR if with_vectors else _TARGET
+    located = _listable(shared.locate(pairs, "left", with_vectors), target)
+    return gather_probes(queries, located, *_GATHERED).where(_IS_RANKED).drop("has_seen")
+
+
+def _listable(located: DataFrame, target: str) -> DataFrame:
     # An item without a vector is not listed, but its row still shows that the user saw something.
-    located = shared.locate(pairs, "left", with_vectors).selectExpr(
+    return located.selectExpr(
         "key",
         "n_seen",
         "IF(tile IS NOT NULL AND n_seen > 0, id, NULL) AS id",
         f"IF(tile IS NOT NULL AND n_held_out > 0, {target}, NULL) AS target",
     )
-    probes = gather_probes(
-        queries, located, "collect_list(target) AS targets", "max(n_seen) > 0 AS has_seen"
-    )
-    return probes.where("has_seen AND size(targets) > 0").drop("has_seen")
 
 
 def _target_lists(pairs: DataFrame, tiles: Tiles, rank_seen: bool = False) -> DataFrame:

@@ -25,6 +25,8 @@ _FLAT_MEMBERS = 4096
 # A split is undone unless it lowers the cost to this share.
 _USEFUL_SAVING = 0.65
 _LIMITS_AT_ONCE = 2**17
+# Sorting a row of distances costs as much as comparing it with this many limits.
+_LIMITS_PER_SORT = 10
 _RELATIVE_ERROR = 1e-9
 # Lengths whose squares neither vanish nor overflow.
 _SHORTEST, _LONGEST = 1e-150, 1e150
@@ -195,11 +197,16 @@ class BallTree:
         """All estimates that may be within a limit, less the near ties that turn out not to be."""
         counts, members = np.empty(len(rows), np.int64), self._screens[leaf.members[0]].coordinates
         for first, own, estimates, slack in self._blocks(leaf, vectors, rows):
-            ascending, local, limit = np.sort(estimates, axis=1), rows[own] - first, limits[own]
-            low, high = limit - slack[local], limit + slack[local]
-            most = _count_at_most(ascending, local, high)
-            last_unknown = most - n_known[own] - 1
-            in_doubt = np.flatnonzero((last_unknown >= 0) & (ascending[local, last_unknown] > low))
+            local, limit = rows[own] - first, limits[own]
+            # Single precision halves the work. Rounding keeps the order, and only adds near ties.
+            with np.errstate(over="ignore"):
+                estimates, low, high = (
+                    values.astype(np.float32)
+                    for values in (estimates, limit - slack[local], limit + slack[local])
+                )
+            low = np.nextafter(low, np.float32(-np.inf))
+            least, most = _count_in_rows(estimates, local, low, high)
+            in_doubt = np.flatnonzero(most - least > n_known[own])
             if len(in_doubt) > len(vectors) * len(estimates):
                 # With more doubts per row than coordinates, measuring whole rows is cheaper.
                 exact = squared_distances(vectors[:, first : first + len(estimates), None], members)
@@ -236,6 +243,16 @@ class BallTree:
         return least
 
 
+def _count_in_rows(values: np.ndarray, rows: np.ndarray, *limits: np.ndarray) -> list[np.ndarray]:
+    """For each array of limits, how many values of their ``rows`` are within them."""
+    if len(rows) > _LIMITS_PER_SORT * len(values):
+        ascending = np.sort(values, axis=1)
+        return [_count_at_most(ascending, rows, own) for own in limits]
+    theirs = values.take(rows, axis=0)
+    flags = (np.packbits(theirs <= own[:, None], axis=1) for own in limits)
+    return [np.bitwise_count(own).sum(axis=1, dtype=np.intp) for own in flags]
+
+
 def _count_at_most(ascending: np.ndarray, rows: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """How many values of a sorted row are within a limit: one binary search per limit, in step."""
     width, values = ascending.shape[1], ascending.ravel()

@@ -8,16 +8,21 @@ from dataclasses import asdict, astuple
 from pyspark.sql import DataFrame, SparkSession
 
 from metricrank.evaluation.metrics import Progress, measure_progress
+from metricrank.evaluation.ranks import listed_counts, listed_entries
 from metricrank.factors import Factors
 from metricrank.operators.interactions import pair_counts
-from metricrank.runtime import small_table
+from metricrank.runtime import small_table, store_counted
+from metricrank.search.tiles import tile_capacity
 from metricrank.settings import Settings
-from metricrank.sources.versions import VersionedFolder
+from metricrank.sources.versions import Buckets, Version, VersionedFolder
+from metricrank.training.checkpoints import is_large
 from metricrank.training.data import TrainingSet
 from metricrank.training.trainer import fit, resume_fit
 
 _log = logging.getLogger(__name__)
 
+_USER_BUCKETS = Buckets(keys=("user_id",), order=("user_id",))
+
 
 def fit_with_history(
     rows: DataFrame,
@@ -35,8 +40,7 @@ def fit_with_history(
     spark = rows.sparkSession
     data = TrainingSet.store(rows, folder, settings.n_strata)
     with VersionedFolder(spark, f"{folder}/measured").replace() as version:
-        version.write("pair_counts", pair_counts(data.rows))
-        version.write("validation", validation)
+        _store_measured(version, data, validation, settings.rank)
     recorder = _Recorder(spark, folder)
     return fit(data, settings, folder, recorder, start, stop_after), recorder.history
 
@@ -58,6 +62,23 @@ def history_table(spark: SparkSession, history: list[Progress]) -> DataFrame:
     )
 
 
+def _store_measured(version: Version, data: TrainingSet, validation: DataFrame, rank: int) -> None:
+    """Store what every epoch is measured on.
+
+    For many users and a catalogue that can be broadcast, that is a row per user, in the buckets of
+    the state. Measuring then shuffles neither pairs nor vectors.
+    """
+    tables = {"pair_counts": pair_counts(data.rows), "validation": validation}
+    if is_large(version.spark, data.strata.n_users, rank):
+        item_ids, n_items = store_counted(data.item_ids())
+        if n_items <= tile_capacity(item_ids, rank):
+            tables["pair_counts"] = listed_counts(tables["pair_counts"])
+            if "set_id" not in validation.columns:
+                tables["validation"] = listed_entries(validation, item_ids)
+    for name, rows in tables.items():
+        version.write(name, rows, buckets=_USER_BUCKETS if "targets" in rows.columns else None)
+
+
 class _Recorder:
     """An epoch listener. Measuring an epoch again replaces its figures and all later ones."""
 
