@@ -33,3 +33,9 @@ def test_measuring_an_epoch_shuffles_neither_pairs_nor_vectors(spark, expected,
     stored = VersionedFolder(session, f"{folder}/measured").current()
     assert not scans_below_a_shuffle(training_ranks(stored.read("pair_counts"), factors))
     assert not scans_below_a_shuffle(heldout_ranks(stored.read("validation"), factors))
+
+
+def test_a_run_resumes_from_its_lists_even_if_the_items_no_longer_fit(spark, expected, folder):
+    measured_run(session_for(spark, 50), folder, stop_after=0)
+    assert VersionedFolder(spark, f"{folder}/measured").current().read("pair_counts").count() == 100
+    assert history.resume_with_history(session_for(spark, 20), folder)[1] == expected
