@@ -13,13 +13,13 @@ from metricrank.functions.dates import utc_day
 from metricrank.operators.embeddings import init_embeddings
 from metricrank.operators.interactions import by_side, count_rows, interactions
 from metricrank.operators.sampling import pack_samples
-from metricrank.runtime import RollingCut, parallelism, small_table
+from metricrank.runtime import parallelism, small_table
 from metricrank.settings import Settings
 from metricrank.sources.merged import MergedTable
-from metricrank.sources.versions import VersionedFolder
+from metricrank.sources.versions import VersionedFolder, union_in_buckets
 from metricrank.streaming.jobs import StreamJob, is_merged
-from metricrank.training.checkpoints import is_large
-from metricrank.training.layers import STATE_BUCKETS
+from metricrank.training.checkpoints import HeldState, is_large
+from metricrank.training.layers import STATE_BUCKETS, STATE_OPTIONS
 from metricrank.training.step import Candidates, apply_terms, drawn_terms
 
 _BEFORE_ANY_DAY = -(2**31) + 1
@@ -47,6 +47,7 @@ class OnlineTraining(StreamJob):
         )
         self._model = VersionedFolder(spark, f"{folder}/model")
         self._batches = VersionedFolder(spark, f"{folder}/batches")
+        self._between_saves = HeldState(spark, folder)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Put one micro-batch in the inbox, unless it is there, and train on the complete dates."""
@@ -99,7 +100,6 @@ class OnlineTraining(StreamJob):
         samples, newcomers = self._lay_out(days, state)
         n_new = {(day, side): n for day, side, n in count_rows(newcomers, "day", "side").collect()}
         n_ids = Counter(self._facts()["n_ids"])
-        between_saves = RollingCut()
         for n_done, day in enumerate(days, start=1):
             n_ids.update({side: n_new.get((day, side), 0) for side in ("user", "item")})
             large = is_large(self.spark, n_ids.total(), settings.rank)
@@ -107,16 +107,16 @@ class OnlineTraining(StreamJob):
             if large:
                 # Dealt like the buckets of the state, which the union then keeps.
                 joining = joining.repartition(parallelism(self.spark), *STATE_BUCKETS.keys)
-            state = state.unionByName(joining)
+            state = union_in_buckets([state, joining])
             factors = Factors.from_stacked(state, settings.rank, n_ids["user"], n_ids["item"])
             candidates = Candidates(factors)
             terms = drawn_terms(samples, factors, candidates, settings, step=day)
             state = apply_terms(state, terms, settings, is_small=not large)
-            if large or day == days[-1] or n_done % settings.checkpoint_interval == 0:
+            if day == days[-1] or n_done % settings.checkpoint_interval == 0:
                 state = self._save(state, samples, day, n_ids)
-                between_saves.discard()
+                self._between_saves.discard()
             else:
-                state = between_saves.cut(state)
+                state = self._between_saves.hold(state, large)
             candidates.release()
         self._batches.discard_own()
 
@@ -145,4 +145,5 @@ class OnlineTraining(StreamJob):
         with self._model.replace({"last_day": day, "n_ids": dict(n_ids)}) as version:
             version.write("counts", counts)
             large = is_large(self.spark, n_ids.total(), self._settings.rank)
-            return version.write("state", state, buckets=STATE_BUCKETS if large else None)
+            buckets = STATE_BUCKETS if large else None
+            return version.write("state", state, buckets=buckets, **STATE_OPTIONS)

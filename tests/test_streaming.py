@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from metricrank import Settings
 from metricrank.runtime import small_table
 from metricrank.sources.tables import read_table
+from metricrank.sources.versions import VersionedFolder
 from metricrank.streaming import online
 from metricrank.streaming.ingest import UsageIngest, landing_lines
 from metricrank.streaming.monitoring import SupportCounts
@@ -109,6 +110,13 @@ def test_online_training_trains_no_date_twice_after_a_crash(spark, daily, folder
     assert_trained_on(job, daily)
 
 
+def test_a_large_model_is_committed_no_more_often_than_a_small_one(cramped, daily, folder):
+    job = OnlineTraining(cramped, folder, SETTINGS)
+    job.process(arrivals(cramped, {day: daily[day] for day in (-1, 0, 1)}), 0)
+    assert VersionedFolder(cramped, f"{folder}/model").current().name.startswith("v00000000")
+    assert_trained_on(job, {day: daily[day] for day in (-1, 0)})
+
+
 def test_a_row_of_a_finished_date_joins_the_next_date(spark, folder):
     job = OnlineTraining(spark, folder, SETTINGS)
     job.process(arrivals(spark, {0: [(1, 1), (2, 2)], 1: [(1, 2)]}), 0)
