@@ -4,6 +4,7 @@ A sample of the members serves as *pivots*, each with a *cell* of a few dozen me
 only in the cell of its nearest pivot, and a member is copied to the cells of its ``reach`` nearest
 pivots, so one task writes a query's whole list. Finding the nearest of many pivots is the same
 problem on a smaller catalogue, and is solved the same way. The work so grows as ``n log n``.
+Cells that are too many to broadcast are shuffled in ``districts``, which share their vectors.
 
 ``reach`` is the least that gives a sample of the queries the wanted share of their true
 neighbours. Any query that its cell cannot give a full list is searched exactly. The lists depend
@@ -21,9 +22,10 @@ from pyspark.sql import functions as F
 
 from metricrank.functions.draws import keyed_hash, uniform
 from metricrank.functions.vectors import double
-from metricrank.operators.skew import lookup, row_bytes
-from metricrank.runtime import cut_lineage, parallelism
+from metricrank.operators.skew import lookup, reads_little, row_bytes
+from metricrank.runtime import cut_lineage, parallelism, scratch_table, store_counted
 from metricrank.search import kernels
+from metricrank.search.districts import scan_districts
 from metricrank.search.exact import LIST_COLUMNS, merge_lists, nearest
 from metricrank.search.rivals import RIVAL_COLUMNS, count_rivals
 from metricrank.search.tiles import Catalog, Tiles, columns_ddl, gather_probes, tile_capacity
@@ -32,6 +34,7 @@ from metricrank.search.tiles import Catalog, Tiles, columns_ddl, gather_probes,
 _CELLS_PER_ROOT = 4
 _MOST_MEMBERS_PER_PIVOT = 32
 _PIVOT_RECALL = 0.99
+_MOST_HUBS = 4096
 
 
 @dataclass(frozen=True)
@@ -79,13 +82,12 @@ def approx_nearest(
     spread = queries.repartition(parallelism(queries.sparkSession), "key")
     homed = cut_lineage(_in_cells(spread, pivots, 1, accuracy))
     reach = _reach_for_recall(homed, catalog, pivots, k, accuracy, excluded)
-    vectors = catalog.members.selectExpr("id AS key", "features")
-    members = _in_cells(vectors, pivots, reach, accuracy).withColumnRenamed("key", "id")
-    lists = cut_lineage(_search_cells(homed, members, catalog, reach, k, excluded))
-    unanswered = cut_lineage(queries.join(lists.where(f"place = {k}"), "key", "anti"))
-    if unanswered.isEmpty():
+    store = cut_lineage if reads_little(queries) else scratch_table
+    lists = store(_search_cells(homed, catalog, pivots, reach, k, accuracy, excluded))
+    unanswered, n_left = store_counted(queries.join(lists.where(f"place = {k}"), "key", "anti"))
+    if not n_left:
         return lists
-    answered = lists.join(unanswered, "key", "anti")
+    answered = lookup(lists, unanswered.select("key"), ["key"], "anti", n_left * row_bytes(1))
     return answered.unionByName(nearest(unanswered, catalog, k, excluded))
 
 
@@ -106,8 +108,15 @@ def _in_cells(vectors: DataFrame, pivots: Catalog, reach: int, accuracy: Accurac
         whole = vectors.selectExpr("struct(*) AS key", "features")
         return nearest(whole, pivots, reach).selectExpr("key.*", "id AS cell")
     bare = vectors.select("key", "features")
-    cells = approx_nearest(bare, pivots, reach, replace(accuracy, recall=_PIVOT_RECALL))
-    return vectors.join(cells.selectExpr("key", "id AS cell"), "key")
+    return vectors.join(_cells_of(bare, pivots, reach, accuracy), "key")
+
+
+def _cells_of(vectors: DataFrame, pivots: Catalog, reach: int, accuracy: Accuracy) -> DataFrame:
+    """As ``_in_cells``, but only ``(key, cell)``, and read from a stored table."""
+    if pivots.size <= accuracy.flat_pivots:
+        return scratch_table(nearest(vectors, pivots, reach).selectExpr("key", "id AS cell"))
+    lists = approx_nearest(vectors, pivots, reach, replace(accuracy, recall=_PIVOT_RECALL))
+    return lists.selectExpr("key", "id AS cell")
 
 
 def _reach_for_recall(
@@ -141,47 +150,87 @@ def _reach_for_recall(
 
 def _search_cells(
     homed: DataFrame,
-    members: DataFrame,
     catalog: Catalog,
+    pivots: Catalog,
     reach: int,
     k: int,
+    accuracy: Accuracy,
+    excluded: DataFrame | None,
+) -> DataFrame:
+    """Each query's ``k`` nearest members of its cell, or fewer if the cell has no more."""
+    size, vectors = catalog.size * reach, catalog.members.selectExpr("id AS key", "features")
+    kernel = partial(kernels.nearest_members, k=k)
+    schema = f"{columns_ddl(homed, 'key')}, {LIST_COLUMNS}"
+    if size <= tile_capacity(vectors, catalog.rank):
+        members = _in_cells(vectors, pivots, reach, accuracy).withColumnRenamed("key", "id")
+        members = members if excluded is None else cut_lineage(members)
+        members, visits = (rows.selectExpr("*", "cell AS tile") for rows in (members, homed))
+        probes = _probes(visits, homed, members, size, excluded)
+        return Tiles(members, catalog.rank, size).scan(probes, kernel, schema)
+
+    spread = vectors.repartition(parallelism(vectors.sparkSession), "key")
+    seats = _cells_of(spread, pivots, reach, accuracy).withColumnRenamed("key", "id")
+    layout, n_cells = store_counted(_lay_out(seats, size, pivots, accuracy.seed))
+    seats = _in_tiles(seats, layout, n_cells, "pmod(xxhash64(id), n_pieces)")
+    visits = _in_tiles(homed, layout, n_cells, "explode(sequence(0L, n_pieces - 1))")
+    probes = _probes(visits, homed, seats, size, excluded, "max(district) AS district")
+    found = scan_districts(probes, seats, size, catalog, kernel, schema)
+    return found if layout.where("n_pieces > 1").isEmpty() else merge_lists(found, k)
+
+
+def _probes(
+    visits: DataFrame,
+    homed: DataFrame,
+    seats: DataFrame,
+    n_seats: int,
     excluded: DataFrame | None,
+    *aggregates: str,
 ) -> DataFrame:
-    """Each query's ``k`` nearest members of its cell, or fewer if the cell has no more.
+    """The queries' visits, each with what it excludes in its tile.
 
     Exclusions stay flat rows until they are cut down to one tile, however many a query has.
     """
-    size, capacity = catalog.size * reach, tile_capacity(members, catalog.rank)
-    if size > capacity or excluded is not None:
-        members = cut_lineage(members)
-    pieces = _overfull_cells(members, capacity) if size > capacity else None
-    members = _in_tiles(members, pieces, "pmod(xxhash64(id), n_pieces)")
-    probes = _in_tiles(homed, pieces, "explode(sequence(0L, n_pieces - 1))").drop("cell")
+    visits = visits.drop("cell")
     if excluded is not None:
         at_home = lookup(excluded, homed.select("key", "cell"), ["key"])
-        tiles = members.select("cell", "id", "tile")
-        pairs = lookup(at_home, tiles, ["cell", "id"], table_bytes=size * row_bytes(3))
-        probes = gather_probes(probes, pairs.drop("cell"))
-    elif "excluded" not in probes.columns:
-        probes = probes.selectExpr("*", "CAST(array() AS ARRAY<BIGINT>) AS excluded")
-    found = Tiles(members, catalog.rank, size).scan(
-        probes,
-        partial(kernels.nearest_members, k=k),
-        f"{columns_ddl(probes, 'key')}, {LIST_COLUMNS}",
-    )
-    return found if pieces is None else merge_lists(found, k)
+        tiles = seats.select("cell", "id", "tile")
+        pairs = lookup(at_home, tiles, ["cell", "id"], table_bytes=n_seats * row_bytes(3))
+        return gather_probes(visits, pairs.drop("cell"), *aggregates)
+    if "excluded" in visits.columns:
+        return visits
+    return visits.selectExpr("*", "CAST(array() AS ARRAY<BIGINT>) AS excluded")
+
 
+def _lay_out(seats: DataFrame, n_seats: int, pivots: Catalog, seed: int) -> DataFrame:
+    """``(cell, n_pieces, district)``, which decides where work is done and changes no list.
 
-def _overfull_cells(members: DataFrame, capacity: int) -> DataFrame | None:
-    overfull = members.groupBy("cell").count().where(f"count > {capacity}")
-    pieces = cut_lineage(overfull.selectExpr("cell", f"ceil(2 * count / {capacity}) AS n_pieces"))
-    return None if pieces.isEmpty() else pieces
+    A cell joins the nearest of a few *hubs*, whose cells are cut into districts of bounded size.
+    """
+    capacity = tile_capacity(seats, pivots.rank)
+    n_cores = seats.sparkSession.sparkContext.defaultParallelism
+    wanted = max(2 * n_cores, math.ceil(n_seats / capacity))
+    n_hubs, order = min(wanted, _MOST_HUBS), F.expr(keyed_hash(seed, "hub", "id"))
+    hubs = Catalog(cut_lineage(pivots.members.orderBy(order, "id").limit(n_hubs)), pivots.rank)
+    joined = nearest(pivots.members.selectExpr("id AS key", "features"), hubs, 1)
+    before = "sum(count) OVER (PARTITION BY hub ORDER BY cell) - count"
+    return (
+        seats.groupBy("cell")
+        .count()
+        .join(joined.selectExpr("key AS cell", "id AS hub").hint("merge"), "cell", "left")
+        .selectExpr(
+            "cell",
+            f"IF(count > {capacity}, ceil(2 * count / {capacity}), 1L) AS n_pieces",
+            f"xxhash64(hub, ({before}) DIV {2 * capacity}) AS district",
+        )
+    )
 
 
-def _in_tiles(rows: DataFrame, pieces: DataFrame | None, piece: str) -> DataFrame:
-    """Add the ``tile``. An overfull cell is hashed into several, and its queries visit them all."""
-    if pieces is None:
-        return rows.selectExpr("*", "cell AS tile")
-    sized = lookup(rows, pieces, ["cell"], "left").fillna(1, ["n_pieces"])
-    placed = sized.selectExpr("*", f"{piece} AS piece")
-    return placed.selectExpr(*rows.columns, "xxhash64(cell, piece) AS tile")
+def _in_tiles(rows: DataFrame, layout: DataFrame, n_cells: int, piece: str) -> DataFrame:
+    """Add the ``tile`` and its ``district``.
+
+    An overfull cell is hashed into several tiles, and its queries visit them all.
+    """
+    sized = lookup(rows, layout, ["cell"], table_bytes=n_cells * row_bytes(3))
+    return sized.selectExpr("*", f"{piece} AS piece").selectExpr(
+        *rows.columns, "xxhash64(cell, piece) AS tile", "xxhash64(district, piece) AS district"
+    )

@@ -28,6 +28,8 @@ Kernel = Callable[[Batches, Tile], Batches]
 # A probe holds a vector and a list, so it weighs about as much as ten flat rows.
 _FLAT_ROWS_PER_PROBE = 10
 _MOST_ROWS_PER_BLOCK = 20_000_000
+# Every block gets its own copy of a tile, which a handful of probes is not worth.
+_MOST_CUTS_PER_BLOCK = 25
 
 
 def tile_capacity(vectors: DataFrame, rank: int) -> int:
@@ -91,11 +93,14 @@ class Tiles:
         """
         if self.is_shared:
             return self._scan_shared(probes, kernel, schema)
-        block_size = min(
-            group_rows(probes.sparkSession) // _FLAT_ROWS_PER_PROBE,
-            _MOST_ROWS_PER_BLOCK // max(1, rows_per_probe),
+        rank, n_tasks = self.rank, parallelism(probes.sparkSession)
+
+        def scan_tile(batches: Batches, members: pa.Table) -> Batches:
+            return kernel(batches, Tile.of(members, rank))
+
+        return scan_in_blocks(
+            probes, self.members, scan_tile, schema, n_tasks, 2 * n_tasks, rows_per_probe
         )
-        return self._scan_shuffled(probes, kernel, schema, max(1, block_size))
 
     def _scan_shared(self, probes: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
         shared, empty = self._shared, _empty_tile(self.rank)
@@ -106,39 +111,50 @@ class Tiles:
 
         return probes.sortWithinPartitions("tile").mapInArrow(scan_each_tile, schema)
 
-    def _scan_shuffled(
-        self, probes: DataFrame, kernel: Kernel, schema: str, block_size: int
-    ) -> DataFrame:
-        spark, rank = probes.sparkSession, self.rank
-        result = to_arrow_schema(StructType.fromDDL(schema))
-
-        def scan_block(block, members):
-            batches = iter(block.to_batches(max_chunksize=10_000) if len(block) else [])
-            tile = Tile.of(members.rename_columns(["tile", "block", "id", "features"]), rank)
-            found = [batch.cast(result) for batch in kernel(batches, tile)]
-            return pa.Table.from_batches(found, result)
-
-        probes = cut_lineage(probes)
-        visited, n_visited = store_counted(probes.groupBy("tile").count())
-        n_tasks = parallelism(spark)
-        # A few large tiles are cut into more blocks than memory asks for, to keep every task busy.
-        least_blocks = f"least(count, {math.ceil(2 * n_tasks / max(1, n_visited))})"
-        n_blocks = f"greatest(ceil(count / {block_size}), {least_blocks}) AS n_blocks"
-        demand, demand_bytes = visited.selectExpr("tile", n_blocks), n_visited * row_bytes(2)
-        blocks = lookup(probes, demand, ["tile"], table_bytes=demand_bytes).selectExpr(
-            *probes.columns, "pmod(xxhash64(key), n_blocks) AS block"
-        )
-        copies = lookup(self.members, demand, ["tile"], table_bytes=demand_bytes).selectExpr(
-            "tile AS member_tile",
-            "explode(sequence(0L, n_blocks - 1)) AS member_block",
-            "id AS member_id",
-            "features AS member_features",
-        )
-        left = blocks.repartition(n_tasks, "tile", "block").groupBy("tile", "block")
-        right = copies.repartition(n_tasks, "member_tile", "member_block")
-        return left.cogroup(right.groupBy("member_tile", "member_block")).applyInArrow(
-            scan_block, schema
-        )
+
+def scan_in_blocks(
+    probes: DataFrame,
+    members: DataFrame,
+    kernel: Callable[[Batches, pa.Table], Batches],
+    schema: str,
+    n_tasks: int,
+    wanted_blocks: int,
+    rows_per_probe: int = 1,
+) -> DataFrame:
+    """Shuffle both sides, and run the kernel on each block of a ``tile``'s probes and its members.
+
+    A block's result is held in memory, so blocks shrink as ``rows_per_probe`` grows.
+    """
+    result = to_arrow_schema(StructType.fromDDL(schema))
+    held = [name for name in members.columns if name != "tile"]
+    most_probes = group_rows(probes.sparkSession) // _FLAT_ROWS_PER_PROBE
+    block_size = max(1, min(most_probes, _MOST_ROWS_PER_BLOCK // max(1, rows_per_probe)))
+
+    def scan_block(block, tile):
+        batches = iter(block.to_batches(max_chunksize=10_000) if len(block) else [])
+        found = kernel(batches, tile.rename_columns(["tile", "block", *held]))
+        return pa.Table.from_batches([batch.cast(result) for batch in found], result)
+
+    probes = cut_lineage(probes)
+    visited, n_visited = store_counted(probes.groupBy("tile").count())
+    # A few large tiles are cut into more blocks than memory asks for, to keep every task busy.
+    worthwhile = f"ceil(count / {max(1, block_size // _MOST_CUTS_PER_BLOCK)})"
+    least_blocks = f"least({worthwhile}, {math.ceil(wanted_blocks / max(1, n_visited))})"
+    n_blocks = f"greatest(ceil(count / {block_size}), {least_blocks}) AS n_blocks"
+    demand, demand_bytes = visited.selectExpr("tile", n_blocks), n_visited * row_bytes(2)
+    blocks = lookup(probes, demand, ["tile"], table_bytes=demand_bytes).selectExpr(
+        *probes.columns, "pmod(xxhash64(key), n_blocks) AS block"
+    )
+    copies = lookup(members, demand, ["tile"], table_bytes=demand_bytes).selectExpr(
+        "tile AS member_tile",
+        "explode(sequence(0L, n_blocks - 1)) AS member_block",
+        *(f"{name} AS member_{name}" for name in held),
+    )
+    left = blocks.repartition(n_tasks, "tile", "block").groupBy("tile", "block")
+    right = copies.repartition(n_tasks, "member_tile", "member_block")
+    return left.cogroup(right.groupBy("member_tile", "member_block")).applyInArrow(
+        scan_block, schema
+    )
 
 
 def gather_probes(visits: DataFrame, pairs: DataFrame, *aggregates: str) -> DataFrame:
