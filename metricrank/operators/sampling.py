@@ -16,12 +16,20 @@ from metricrank.functions.draws import keyed_hash, pick
 from metricrank.functions.vectors import array
 from metricrank.operators.interactions import PAIR, count_rows
 from metricrank.operators.numbering import with_position, with_position_of_copies
-from metricrank.operators.skew import cut_into_runs, lookup, row_bytes, salted_join, settle
-from metricrank.runtime import cut_lineage
+from metricrank.operators.skew import (
+    cut_into_runs,
+    join_around,
+    lookup,
+    row_bytes,
+    salted_join,
+    settle,
+)
+from metricrank.runtime import cut_lineage, group_rows, in_bounded_tasks
 
 _LEAST_SAMPLES_PER_TASK = 20_000
 _MOST_SAMPLES_PER_TASK = 4_000_000
 _LONGEST_RUN = 1024
+_PAGE_ROWS = 4096
 _RUN_HASH = "hash(user_id, item_id, first_copy)"
 
 
@@ -61,6 +69,23 @@ def numbered_histories(rows: DataFrame) -> DataFrame:
     return with_position_of_copies(rows.select(*PAIR), "position", ["user_id"], ["item_id"])
 
 
+def drawn_items(draws: DataFrame, histories: DataFrame, n_rows: int) -> DataFrame:
+    """``(step, user_id, item_id)`` for draws of a ``position`` in ``numbered_histories``.
+
+    Both tables together have ``n_rows`` rows, and no user may be a hot key of the draws. Items
+    ascend within a history, so its rows travel without their positions, and are sorted into pages.
+    """
+    keys, page = ["user_id", "page"], f"position DIV {_PAGE_ROWS} AS page"
+    asked = draws.selectExpr("step", "user_id", page, f"int(position % {_PAGE_ROWS}) AS line")
+    pages = (
+        in_bounded_tasks(histories.selectExpr("user_id", page, "item_id"), n_rows, *keys)
+        .groupBy(keys)
+        .agg(F.expr("sort_array(collect_list(item_id)) AS items"))
+    )
+    found = in_bounded_tasks(asked, n_rows, *keys).join(pages.hint("shuffle_hash"), keys)
+    return found.selectExpr("step", "user_id", "items[line] AS item_id")
+
+
 @dataclass(frozen=True)
 class Strata:
     """Users grouped by id modulo ``n_strata``, and numbered within each group.
@@ -101,11 +126,16 @@ class Strata:
         """The number of users of all strata."""
         return sum(self.sizes.values())
 
-    def draw(self, n_samples: int, seed: int, steps: range) -> DataFrame:
+    def has_hot_user(self, n_samples: int) -> bool:
+        """Whether that many draws per stratum would give some user too many for one task."""
+        return n_samples > group_rows(self.users.sparkSession) * min(self.sizes.values(), default=1)
+
+    def draw(self, n_samples: int, seed: int, steps: range, shuffle: bool = False) -> DataFrame:
         """``(step, stratum, sample_no, user_id, position)``: the batches of consecutive steps.
 
         Every stratum draws ``n_samples`` users, uniformly and with replacement, and for each a
         uniform position in their history. So heavy users are drawn no more often than light ones.
+        With ``shuffle``, which is for draws without a hot user, the users are never broadcast.
         """
         spark = self.users.sparkSession
         n_strata_in_use = max(1, len(self.sizes))
@@ -123,7 +153,10 @@ class Strata:
             )
             .selectExpr(*identity, f"{number} * {self.n_strata} + stratum AS seat")
         )
-        drawn = lookup(seats, self.users, ["seat"], table_bytes=self.n_users * row_bytes(3))
+        if shuffle:
+            drawn = join_around(None, seats, self.users, ["seat"], n_rows=n_draws + self.n_users)
+        else:
+            drawn = lookup(seats, self.users, ["seat"], table_bytes=self.n_users * row_bytes(3))
         position = pick(keyed_hash(seed, "row", *identity), "n_rows")
         return drawn.selectExpr(*identity, "user_id", f"{position} AS position")
 

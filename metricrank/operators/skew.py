@@ -17,6 +17,7 @@ from metricrank.runtime import (
     broadcast_bytes,
     cut_lineage,
     group_rows,
+    in_bounded_tasks,
     parallelism,
     scratch_table,
     store_counted,
@@ -127,10 +128,11 @@ def _n_salts(rows: DataFrame, n_tasks: str) -> str:
 
 
 def _spread(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, n_salts: str
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, n_salts: str, n_rows: int = 0
 ) -> DataFrame:
     salted = rows.selectExpr("*", f"spark_partition_id() % {n_salts} AS _salt")
     repeated = table.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS _salt")
+    salted, repeated = (in_bounded_tasks(own, n_rows, *keys, "_salt") for own in (salted, repeated))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -147,14 +149,23 @@ def salted_join(
 
 
 def join_around(
-    hot: HotKeys | None, rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    hot: HotKeys | None,
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    n_rows: int = 0,
 ) -> DataFrame:
-    """As ``salted_join``, for a caller that knows the hot keys of the rows."""
+    """As ``salted_join``, for a caller that knows the hot keys of the rows.
+
+    One that knows their number too passes ``n_rows``, and gets tasks of bounded size.
+    """
     # The hint keeps Spark from broadcasting a table that only looks small because it is compressed.
     if hot is None:
+        rows, table = (in_bounded_tasks(own, n_rows, *keys) for own in (rows, table))
         return rows.join(table.hint("merge"), list(keys), how)
-    marked = hot.mark(table).hint("merge")
-    return _spread(hot.mark(rows), marked, keys, how, "coalesce(_n_salts, 1)").drop("_n_salts")
+    marked, n_salts = hot.mark(table).hint("merge"), "coalesce(_n_salts, 1)"
+    return _spread(hot.mark(rows), marked, keys, how, n_salts, n_rows).drop("_n_salts")
 
 
 def lookup(

@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from metricrank.operators.interactions import PAIR, interactions
-from metricrank.operators.sampling import Strata, numbered_histories, pack_samples
+from metricrank.operators.sampling import Strata, drawn_items, numbered_histories, pack_samples
 from metricrank.operators.skew import lookup, row_bytes
 from metricrank.settings import Settings
 from metricrank.sources.versions import VersionedFolder
+from metricrank.training.checkpoints import is_large
 
 
 @dataclass(frozen=True)
@@ -57,16 +58,28 @@ class TrainingSet:
         """``(side, id)`` of every user and item."""
         return self.user_ids().union(self.item_ids())
 
+    def draws_by_user(self, settings: Settings, steps: range) -> bool:
+        """Whether the users are too many for the driver, and these steps draw none too often."""
+        n_users = self.strata.n_users
+        is_even = not self.strata.has_hot_user(settings.stratum_samples(n_users) * len(steps))
+        return is_even and is_large(self.histories.sparkSession, n_users, settings.rank)
+
     def batches(self, settings: Settings, steps: range) -> DataFrame:
         """The samples of some steps, as from ``pack_samples``.
 
         They do not depend on the model, so one pass over the rows serves many steps.
         """
         n_samples = settings.stratum_samples(self.strata.n_users)
-        draws = self.strata.draw(n_samples, settings.seed, steps)
+        batch_size = len(self.strata.sizes) * n_samples
+        by_user = self.draws_by_user(settings, steps)
+        draws = self.strata.draw(n_samples, settings.seed, steps, shuffle=by_user)
+        if by_user:
+            n_draws = batch_size * len(steps)
+            samples = drawn_items(draws, self.histories, n_draws + self.strata.n_rows)
+            return pack_samples(samples, batch_size)
         size = self.strata.n_rows * row_bytes(3)
         samples = lookup(draws, self.histories, ["user_id", "position"], table_bytes=size)
-        return pack_samples(samples, len(self.strata.sizes) * n_samples)
+        return pack_samples(samples, batch_size)
 
 
 class DrawnBatches:
