@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from metricrank.functions.vectors import array
 from metricrank.operators.skew import HotKeys, lookup, reads_little, repeat_rows
-from metricrank.runtime import cut_lineage, parallelism
+from metricrank.runtime import cut_lineage, in_bounded_tasks, parallelism
 
 # monotonically_increasing_id is the partition's number times this, plus the row's number in it.
 _IDS_PER_PARTITION = 2**33
@@ -50,15 +50,18 @@ def with_position(rows: DataFrame, name: str, by: Sequence[str], order: Sequence
 
 
 def with_position_of_copies(
-    rows: DataFrame, name: str, by: Sequence[str], order: Sequence[str]
+    rows: DataFrame, name: str, by: Sequence[str], order: Sequence[str], n_rows: int = 0
 ) -> DataFrame:
-    """As ``with_position``, for rows that repeat and have no other columns than those named."""
+    """As ``with_position``, for rows that repeat and have no other columns than those named.
+
+    A caller that knows their number passes ``n_rows``, and gets tasks of bounded size.
+    """
 
     def number_hot(hot: DataFrame) -> DataFrame:
         copies = repeat_rows(cut_lineage(hot.groupBy(*by, *order).count()), "count")
         return _number_hot_groups(copies, name, by, [*order, "copy_no"]).drop("copy_no")
 
-    return _number(rows, name, by, order, number_hot)
+    return _number(rows, name, by, order, number_hot, n_rows)
 
 
 def first_places(rows: DataFrame, by: Sequence[str], order: Sequence[str], k: int) -> DataFrame:
@@ -80,13 +83,15 @@ def _number(
     by: Sequence[str],
     order: Sequence[str],
     number_hot: Callable[[DataFrame], DataFrame],
+    n_rows: int = 0,
 ) -> DataFrame:
     position = f"{_row_number(by, order)} - 1L AS {name}"
     hot = HotKeys.of(rows, by)
     if hot is None:
-        return rows.selectExpr("*", position)
+        return in_bounded_tasks(rows, n_rows, *by).selectExpr("*", position)
     ordinary, crowded = hot.split(rows)
-    return ordinary.selectExpr("*", position).unionByName(number_hot(crowded))
+    numbered = in_bounded_tasks(ordinary, n_rows, *by).selectExpr("*", position)
+    return numbered.unionByName(number_hot(crowded))
 
 
 def _number_hot_groups(

@@ -64,9 +64,9 @@ def block_of_run(spark: SparkSession, batch_size: int, block_samples: int) -> tu
     return f"pmod({_RUN_HASH}, {n_blocks})", n_blocks
 
 
-def numbered_histories(rows: DataFrame) -> DataFrame:
+def numbered_histories(rows: DataFrame, n_rows: int = 0) -> DataFrame:
     """Every row with its ``position``, from 0, in its user's history ordered by item."""
-    return with_position_of_copies(rows.select(*PAIR), "position", ["user_id"], ["item_id"])
+    return with_position_of_copies(rows.select(*PAIR), "position", ["user_id"], ["item_id"], n_rows)
 
 
 def drawn_items(draws: DataFrame, histories: DataFrame, n_rows: int) -> DataFrame:

@@ -6,7 +6,7 @@ is not the case when one of them is an aggregate. These helpers do not rely on i
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -22,6 +22,7 @@ from metricrank.runtime import (
     scratch_table,
     store_counted,
     store_observed,
+    task_rows,
 )
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
@@ -127,6 +128,27 @@ def _n_salts(rows: DataFrame, n_tasks: str) -> str:
     return f"int(least(ceil({n_tasks}), {parallelism(rows.sparkSession)})) AS _n_salts"
 
 
+def key_by_key(
+    rows: DataFrame,
+    key: str,
+    work: Callable[[DataFrame], DataFrame],
+    work_in_place: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
+    """The result of ``work``, which treats every key by itself, and copes with hot ones.
+
+    Of many rows, those of ordinary keys are first dealt to tasks of bounded size. However they are
+    then grouped within a key, they need no other shuffle, and a key's rows come out together, which
+    compresses far better. ``work_in_place`` is a cheaper way to the same result for those rows.
+    """
+    n_rows = rows.count()
+    if n_rows <= task_rows(rows.sparkSession):
+        return work(rows)
+    hot = HotKeys.of(rows, [key])
+    ordinary, crowded = (rows, None) if hot is None else hot.split(rows)
+    done = (work_in_place or work)(in_bounded_tasks(ordinary, n_rows, key))
+    return done if hot is None else done.unionByName(work(crowded))
+
+
 def _spread(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, n_salts: str, n_rows: int = 0
 ) -> DataFrame:

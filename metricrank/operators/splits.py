@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from metricrank.functions.draws import keyed_hash, uniform
 from metricrank.functions.vectors import double
 from metricrank.operators.interactions import PAIR, item_list, pair_counts
-from metricrank.operators.skew import HotKeys, repeat_rows, salted_join, settle, store_and_lookup
+from metricrank.operators.skew import (
+    HotKeys,
+    key_by_key,
+    repeat_rows,
+    salted_join,
+    settle,
+    store_and_lookup,
+)
 
 TRAIN_FRACTION = 0.8
 
@@ -24,12 +31,20 @@ def holdout_split(
     if not 0 <= train_fraction <= 1:
         raise ValueError(f"train_fraction must be from 0 to 1, not {train_fraction}")
     draw = uniform(keyed_hash(seed, "split", str(repeat), "user_id", "item_id", "copy_no"))
-    copies = repeat_rows(pair_counts(rows), "n_rows", _has_hot_pair(rows))
+    copies = key_by_key(rows.select(*PAIR), "user_id", _numbered_copies, _numbered_copies_in_place)
     return copies.selectExpr(
         "*", f"IF({draw} < {double(train_fraction)}, 'train', 'valid') AS split_name"
     )
 
 
+def _numbered_copies(rows: DataFrame) -> DataFrame:
+    return repeat_rows(pair_counts(rows), "n_rows", _has_hot_pair(rows))
+
+
+def _numbered_copies_in_place(rows: DataFrame) -> DataFrame:
+    return repeat_rows(pair_counts(rows).sortWithinPartitions("user_id"), "n_rows", False)
+
+
 def _has_hot_pair(rows: DataFrame) -> bool:
     return HotKeys.of(rows, PAIR) is not None
 
@@ -56,18 +71,25 @@ def tally_pairs(train: DataFrame, valid: DataFrame) -> DataFrame:
     ``n_seen`` counts the pair's training rows. ``n_held_out`` counts its validation rows, and is 0
     for a pair that training has too.
     """
+    return _tally(_stacked(train, valid))
+
+
+def _stacked(train: DataFrame, valid: DataFrame) -> DataFrame:
+    seen = train.selectExpr(*PAIR, "true AS is_train")
+    return seen.union(valid.selectExpr(*PAIR, "false AS is_train"))
+
+
+def _tally(stacked: DataFrame) -> DataFrame:
     return (
-        train.selectExpr(*PAIR, "true AS is_train")
-        .union(valid.selectExpr(*PAIR, "false AS is_train"))
-        .groupBy(*PAIR)
+        stacked.groupBy(*PAIR)
         .agg(F.expr("count_if(is_train) AS n_seen"), F.expr("count(*) AS n_rows"))
         .selectExpr(*PAIR, "n_seen", "IF(n_seen = 0, n_rows, 0L) AS n_held_out")
     )
 
 
-def _tally_trained_items(train: DataFrame, valid: DataFrame) -> DataFrame:
+def _of_trained_items(train: DataFrame, valid: DataFrame) -> DataFrame:
     trained = train.select("item_id").distinct()
-    return tally_pairs(train, store_and_lookup(valid, trained, ["item_id"], "semi"))
+    return store_and_lookup(valid, trained, ["item_id"], "semi")
 
 
 def eval_entries(train: DataFrame, valid: DataFrame) -> DataFrame:
@@ -76,7 +98,22 @@ def eval_entries(train: DataFrame, valid: DataFrame) -> DataFrame:
     A validation row is held out if training has its user and its item, but not its pair. A user
     has a set if they have a held-out row. In this form a set of any size spreads over many tasks.
     """
-    tally = settle(_tally_trained_items(train, valid))
+    stacked = _stacked(train, _of_trained_items(train, valid))
+    return key_by_key(stacked, "user_id", _entries, _entries_in_place)
+
+
+def _entries_in_place(stacked: DataFrame) -> DataFrame:
+    own = "OVER (PARTITION BY user_id)"
+    return (
+        _tally(stacked)
+        .selectExpr("*", f"max(n_seen) {own} > 0 AND max(n_held_out) {own} > 0 AS has_set")
+        .where("has_set AND user_id IS NOT NULL")
+        .drop("has_set")
+    )
+
+
+def _entries(stacked: DataFrame) -> DataFrame:
+    tally = settle(_tally(stacked))
     users = (
         tally.groupBy("user_id")
         .agg(F.expr("max(n_seen) > 0 AND max(n_held_out) > 0 AS has_set"))
@@ -92,7 +129,7 @@ def eval_sets(train: DataFrame, valid: DataFrame) -> DataFrame:
     Both lists ascend and keep repeats.
     """
     return (
-        _tally_trained_items(train, valid)
+        tally_pairs(train, _of_trained_items(train, valid))
         .groupBy("user_id")
         .agg(
             F.expr(f"{item_list('n_seen')} AS seen"),

@@ -62,7 +62,9 @@ class SupportFilter:
 
     def kept_rows(self) -> DataFrame:
         """The rows whose user and item both qualify."""
-        return self._keep(self._keep(self._rows, "item"), "user").select(*self._rows.columns)
+        n_rows = self.figures["rows_before"]
+        kept = self._keep(self._keep(self._rows, "item", n_rows), "user", n_rows)
+        return kept.select(*self._rows.columns)
 
     def report(self) -> DataFrame:
         """The figures of ``support_report``. Only counts per user are shuffled for it."""
@@ -72,14 +74,14 @@ class SupportFilter:
             "coalesce(sum(n_rows), 0L) AS rows_after",
         )
 
-    def _keep(self, rows: DataFrame, side: str) -> DataFrame:
+    def _keep(self, rows: DataFrame, side: str, n_rows: int = 0) -> DataFrame:
         key = [f"{side}_id"]
         counts = self._counts.selectExpr(f"id AS {side}_id", f"as_{side} AS n_rows")
         qualified = counts.where(f"n_rows >= {self._least[side]}").select(key)
         if self._seen[f"n_{side}s"] * row_bytes(1) <= broadcast_bytes(rows.sparkSession):
             return rows.join(F.broadcast(qualified), key, "semi")
         hot = HotKeys.of_counts(counts, key, self._seen[f"n_hot_{side}s"])
-        return join_around(hot, rows, qualified, key, "semi")
+        return join_around(hot, rows, qualified, key, "semi", n_rows)
 
 
 def filter_min_support(

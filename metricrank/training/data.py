@@ -31,8 +31,9 @@ class TrainingSet:
     @classmethod
     def store(cls, rows: DataFrame, folder: str, n_strata: int) -> TrainingSet:
         """Write interactions to ``folder``, so that every step draws from the same rows."""
+        pairs = interactions(rows)
         with VersionedFolder(rows.sparkSession, f"{folder}/training_rows").replace() as version:
-            histories = version.write("rows", numbered_histories(interactions(rows)))
+            histories = version.write("rows", numbered_histories(pairs, pairs.count()))
         return cls(histories, Strata.of(histories, n_strata), f"{version.path}/rows")
 
     @classmethod

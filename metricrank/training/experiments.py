@@ -18,7 +18,7 @@ from metricrank.sources.settings_xml import ELEMENTS, check_configs, read_settin
 from metricrank.sources.snapshots import save_model
 from metricrank.sources.versions import publish
 from metricrank.training.data import TrainingSet
-from metricrank.training.history import fit_with_history
+from metricrank.training.history import fit_with_history, gathered_entries
 from metricrank.training.preparation import StoredSplit, prepare_training_data
 from metricrank.training.trainer import fit
 
@@ -99,7 +99,8 @@ def repeated_holdout(
         own = f"{folder}/repeat_{repeat}"
         split = StoredSplit.store(rows, own, settings.seed, repeat=repeat)
         data = TrainingSet.store(split.train, own, settings.n_strata)
-        trial = _run_trial(data, split.entries, settings, own)
+        entries = gathered_entries(split.entries, data, settings.rank, f"{own}/eval_lists")
+        trial = _run_trial(data, entries, settings, own)
         return repeat, n_rows, data.strata.n_rows, trial.start_score, trial.final_score
 
     return small_table(

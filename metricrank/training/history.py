@@ -62,6 +62,26 @@ def history_table(spark: SparkSession, history: list[Progress]) -> DataFrame:
     )
 
 
+def gathered_entries(entries: DataFrame, data: TrainingSet, rank: int, path: str) -> DataFrame:
+    """Stored entries, in the form in which models trained on ``data`` are scored most cheaply.
+
+    For many users that is a row per user, which is stored at ``path`` in the buckets of the state.
+    """
+    item_ids = _items_to_list(data, rank)
+    if item_ids is None:
+        return entries
+    folder = VersionedFolder(entries.sparkSession, path)
+    return folder.publish(listed_entries(entries, item_ids), buckets=_USER_BUCKETS)
+
+
+def _items_to_list(data: TrainingSet, rank: int) -> DataFrame | None:
+    """The ids of the items, if there are many users and the catalogue can be broadcast."""
+    if not is_large(data.histories.sparkSession, data.strata.n_users, rank):
+        return None
+    item_ids, n_items = store_counted(data.item_ids())
+    return item_ids if n_items <= tile_capacity(item_ids, rank) else None
+
+
 def _store_measured(version: Version, data: TrainingSet, validation: DataFrame, rank: int) -> None:
     """Store what every epoch is measured on.
 
@@ -69,12 +89,11 @@ def _store_measured(version: Version, data: TrainingSet, validation: DataFrame,
     the state. Measuring then shuffles neither pairs nor vectors.
     """
     tables = {"pair_counts": pair_counts(data.rows), "validation": validation}
-    if is_large(version.spark, data.strata.n_users, rank):
-        item_ids, n_items = store_counted(data.item_ids())
-        if n_items <= tile_capacity(item_ids, rank):
-            tables["pair_counts"] = listed_counts(tables["pair_counts"])
-            if "set_id" not in validation.columns:
-                tables["validation"] = listed_entries(validation, item_ids)
+    item_ids = _items_to_list(data, rank)
+    if item_ids is not None:
+        tables["pair_counts"] = listed_counts(tables["pair_counts"])
+        if "set_id" not in validation.columns:
+            tables["validation"] = listed_entries(validation, item_ids)
     for name, rows in tables.items():
         version.write(name, rows, buckets=_USER_BUCKETS if "targets" in rows.columns else None)
 

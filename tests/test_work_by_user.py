@@ -2,11 +2,17 @@
 
 from dataclasses import replace
 
-from metricrank.operators import sampling
-from metricrank.runtime import GROUP_ROWS, TASK_ROWS
+import pytest
+
+from metricrank.evaluation.metrics import evaluate
+from metricrank.evaluation.ranks import heldout_ranks
+from metricrank.operators import sampling, splits
+from metricrank.operators.support import filter_min_support
+from metricrank.runtime import BROADCAST_BYTES, GROUP_ROWS, TASK_ROWS
+from metricrank.training import experiments
 from metricrank.training.data import TrainingSet
-from tests.helpers import pairs_table, sorted_rows
-from tests.test_large_training import SETTINGS, session_for
+from tests.helpers import pairs_table, scans_below_a_shuffle, sorted_rows
+from tests.test_large_training import ONE_STEP, SETTINGS, session_for
 from tests.test_skew import plan_of
 
 ORDINARY = [(user, user * n % 30) for user in range(300) for n in (1, 2, 7, 7, 11)]
@@ -30,3 +36,58 @@ def test_drawing_for_many_users_broadcasts_neither_them_nor_their_rows(spark, fo
     assert "Broadcast" not in plan_of(drawn)
     assert sorted_rows(drawn) == sorted_rows(expected)
     assert not many.draws_by_user(replace(settings, samples_per_stratum=6000), range(1, 4))
+
+
+def split_and_entries(session, pairs):
+    split = splits.holdout_split(pairs_table(session, pairs), seed=1)
+    rows = split.collect()
+    sides = ([row[:2] for row in rows if row.split_name == name] for name in ("train", "valid"))
+    return split, splits.eval_entries(*(pairs_table(session, side) for side in sides))
+
+
+def test_a_split_and_its_entries_shuffle_once_into_bounded_tasks(spark):
+    for table in split_and_entries(narrow(spark), ORDINARY):
+        plan = table.select("*")._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1
+        assert table.rdd.getNumPartitions() >= len(ORDINARY) / 150
+
+
+def test_a_split_and_its_entries_are_the_same_with_hot_and_null_users(spark):
+    pairs = WITH_SHARED_ACCOUNT + [(None, n) for n in range(30)] + [(4, None)] * 9
+    whole, dealt = (split_and_entries(each, pairs) for each in (spark, narrow(spark)))
+    assert list(map(sorted_rows, dealt)) == list(map(sorted_rows, whole))
+
+
+@pytest.mark.parametrize("pairs", [ORDINARY, WITH_SHARED_ACCOUNT])
+def test_rows_are_filtered_and_numbered_in_bounded_tasks(spark, pairs):
+    def tables(session):
+        rows = pairs_table(session, pairs)
+        return filter_min_support(rows, 5, 40), sampling.numbered_histories(rows, len(pairs))
+
+    session = narrow(spark)
+    session.conf.set(BROADCAST_BYTES, "1500")
+    for dealt, whole in zip(tables(session), tables(spark)):
+        assert sorted_rows(dealt) == sorted_rows(whole)
+        assert dealt.rdd.getNumPartitions() >= len(pairs) / 150
+
+
+@pytest.fixture
+def shuffled_to_score(monkeypatch):
+    """For every score of an experiment, the tables that are shuffled to rank its items."""
+    scans = []
+
+    def recorded(entries, factors):
+        scans.append(scans_below_a_shuffle(heldout_ranks(entries, factors)))
+        return evaluate(entries, factors)
+
+    monkeypatch.setattr(experiments, "evaluate", recorded)
+    return scans
+
+
+def test_a_repeat_is_scored_without_shuffling_pairs_or_vectors(spark, folder, shuffled_to_score):
+    whole, dealt = (
+        experiments.repeated_holdout(pairs_table(each, ORDINARY), ONE_STEP, f"{folder}/{n}", 1)
+        for n, each in enumerate((spark, narrow(spark)))
+    )
+    assert sorted_rows(dealt) == sorted_rows(whole) and whole.first().final_score > 0
+    assert shuffled_to_score[2:] == [[], []]
