@@ -19,7 +19,6 @@ from metricrank.factors import Factors
 from metricrank.functions.draws import keyed_hash, pick
 from metricrank.operators.numbering import number_table
 from metricrank.operators.skew import lookup, settle, store_and_lookup
-from metricrank.runtime import parallelism
 from metricrank.search.rivals import RIVAL_COLUMNS, BallCatalog, Rivalry, count_rivals
 from metricrank.search.tiles import Tiles, columns_ddl, gather_probes, tile_capacity
 
@@ -98,8 +97,7 @@ def listed_entries(entries: DataFrame, item_ids: DataFrame) -> DataFrame:
 def listed_counts(counts: DataFrame) -> DataFrame:
     """As ``listed_entries``, for ``pair_counts`` all of whose items the models have."""
     return (
-        counts.repartition(parallelism(counts.sparkSession), "user_id")
-        .groupBy("user_id")
+        counts.groupBy("user_id")
         .agg(F.expr("collect_list(struct(bigint(item_id) AS id, n_rows)) AS targets"))
         .selectExpr("user_id", "CAST(array() AS ARRAY<BIGINT>) AS excluded", "targets")
     )

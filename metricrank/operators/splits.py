@@ -65,13 +65,15 @@ def holdout_entries(train: DataFrame, valid: DataFrame) -> DataFrame:
     return seen.union(pair_counts(valid).selectExpr(*PAIR, "0L", "n_rows"))
 
 
-def tally_pairs(train: DataFrame, valid: DataFrame) -> DataFrame:
+def tally_pairs(train: DataFrame, valid: DataFrame, by_user: bool = False) -> DataFrame:
     """``(user_id, item_id, n_seen, n_held_out)`` for every pair of either side.
 
     ``n_seen`` counts the pair's training rows. ``n_held_out`` counts its validation rows, and is 0
-    for a pair that training has too.
+    for a pair that training has too. ``by_user`` brings each user's pairs together, which spares
+    a shuffle if they are gathered into lists next.
     """
-    return _tally(_stacked(train, valid))
+    stacked = _stacked(train, valid)
+    return key_by_key(stacked, "user_id", _tally) if by_user else _tally(stacked)
 
 
 def _stacked(train: DataFrame, valid: DataFrame) -> DataFrame:

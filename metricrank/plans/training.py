@@ -39,6 +39,10 @@ def _supported_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return settle(filter_min_support(logged_rows(spark, data_dir)))
 
 
+def _holdout_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tally_pairs(*both_sides(spark, data_dir), by_user=True)
+
+
 def fit_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn vectors from the log, so that users lie nearer to the items they use than to others."""
     factors = trainer.fit(_supported_rows(spark, data_dir), SETTINGS, run_folder(spark, "fit"))
@@ -47,7 +51,7 @@ def fit_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training loss and validation score of a run, before each epoch and at its end."""
-    rows, entries = _supported_rows(spark, data_dir), tally_pairs(*both_sides(spark, data_dir))
+    rows, entries = _supported_rows(spark, data_dir), _holdout_entries(spark, data_dir)
     _, epochs = history.fit_with_history(rows, entries, SETTINGS, run_folder(spark, "history"))
     return history.history_table(spark, epochs)
 
@@ -55,7 +59,7 @@ def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a run shortly before its end, and finish it from its folder as if it had not stopped."""
     folder = run_folder(spark, "resume-fit")
-    rows, entries = _supported_rows(spark, data_dir), tally_pairs(*both_sides(spark, data_dir))
+    rows, entries = _supported_rows(spark, data_dir), _holdout_entries(spark, data_dir)
     history.fit_with_history(rows, entries, SETTINGS, folder, stop_after=STEPS_BEFORE_STOP)
     resumed_after = Checkpoints(spark, folder).latest().n_steps
     factors, epochs = history.resume_with_history(spark, folder)

@@ -11,6 +11,7 @@ from metricrank.evaluation.metrics import Progress, measure_progress
 from metricrank.evaluation.ranks import listed_counts, listed_entries
 from metricrank.factors import Factors
 from metricrank.operators.interactions import pair_counts
+from metricrank.operators.skew import key_by_key
 from metricrank.runtime import small_table, store_counted
 from metricrank.search.tiles import tile_capacity
 from metricrank.settings import Settings
@@ -91,7 +92,7 @@ def _store_measured(version: Version, data: TrainingSet, validation: DataFrame,
     tables = {"pair_counts": pair_counts(data.rows), "validation": validation}
     item_ids = _items_to_list(data, rank)
     if item_ids is not None:
-        tables["pair_counts"] = listed_counts(tables["pair_counts"])
+        tables["pair_counts"] = listed_counts(key_by_key(data.rows, "user_id", pair_counts))
         if "set_id" not in validation.columns:
             tables["validation"] = listed_entries(validation, item_ids)
     for name, rows in tables.items():

@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 
 from metricrank.evaluation.metrics import evaluate
-from metricrank.evaluation.ranks import heldout_ranks
+from metricrank.evaluation.ranks import heldout_ranks, listed_entries
 from metricrank.operators import sampling, splits
 from metricrank.operators.support import filter_min_support
 from metricrank.runtime import BROADCAST_BYTES, GROUP_ROWS, TASK_ROWS
@@ -91,3 +91,15 @@ def test_a_repeat_is_scored_without_shuffling_pairs_or_vectors(spark, folder, sh
     )
     assert sorted_rows(dealt) == sorted_rows(whole) and whole.first().final_score > 0
     assert shuffled_to_score[2:] == [[], []]
+
+
+def test_pairs_are_tallied_and_gathered_into_lists_in_one_shuffle(spark):
+    def lists(session, pairs):
+        held_out = pairs_table(session, [(user, user % 7) for user in range(-1, 310)])
+        tally = splits.tally_pairs(pairs_table(session, pairs), held_out, by_user=True)
+        listed = listed_entries(tally, session.range(30))
+        return listed.selectExpr("user_id", "sort_array(excluded)", "sort_array(targets)")
+
+    assert plan_of(lists(narrow(spark), ORDINARY)).count("Exchange hashpartitioning") == 1
+    whole, dealt = (lists(each, WITH_SHARED_ACCOUNT) for each in (spark, narrow(spark)))
+    assert sorted_rows(dealt) == sorted_rows(whole)
