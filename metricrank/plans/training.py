@@ -138,7 +138,7 @@ def config_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     swept = experiments.config_sweep(
         read_table(spark, data_dir, "run_configs"),
         _supported_rows(spark, data_dir),
-        tally_pairs(*both_sides(spark, data_dir)),
+        _holdout_entries(spark, data_dir),
         ONE_EPOCH,
         run_folder(spark, "config-sweep"),
     )

@@ -96,6 +96,11 @@ class DrawnBatches:
         self._steps = range(0)
         self._stored: DataFrame | None = None
 
+    @property
+    def by_user(self) -> bool:
+        """Whether the stored batches are those of many users, of whom none is a hot key."""
+        return self._data.draws_by_user(self._settings, self._steps)
+
     def including(self, step: int) -> DataFrame:
         """The stored batches of several steps, this one among them."""
         if step not in self._steps:

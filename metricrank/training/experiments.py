@@ -137,6 +137,8 @@ def config_sweep(
     if valid:
         data = TrainingSet.store(rows, folder, defaults.n_strata)
         entries = publish(entries, f"{folder}/eval_sets")
+        longest = max(settings.rank for settings in valid.values())
+        entries = gathered_entries(entries, data, longest, f"{folder}/eval_lists")
 
         def run(config_id: int) -> _Trial:
             return _run_trial(data, entries, valid[config_id], f"{folder}/config_{config_id}")

@@ -11,7 +11,7 @@ from metricrank.factors import Factors
 from metricrank.operators.adagrad import adagrad_update
 from metricrank.operators.interactions import PAIR
 from metricrank.operators.sampling import block_of_run
-from metricrank.operators.skew import row_bytes, salted_join
+from metricrank.operators.skew import HotKeys, join_around, row_bytes
 from metricrank.operators.triplets import (
     gradient_terms,
     hardest_negatives,
@@ -36,11 +36,12 @@ class Candidates:
     """The items that steps draw from: broadcast if they fit, and otherwise cut into pages once.
 
     A caller that knows the ``batch_size``, in samples, saves each step a job that counts them.
+    Unless a user ``may_be_hot`` in a batch, the job that looks for such users is left out too.
     """
 
-    def __init__(self, factors: Factors, batch_size: int | None = None):
+    def __init__(self, factors: Factors, batch_size: int | None = None, may_be_hot: bool = True):
         self.catalog = self.pages = None
-        self.batch_size = batch_size
+        self.batch_size, self.may_be_hot = batch_size, may_be_hot
         if factors.n_items <= tile_capacity(factors.items, factors.rank):
             self.catalog = Catalog.of(factors)
         else:
@@ -84,7 +85,7 @@ def drawn_terms(
         "n_copies",
         draw_key(settings.seed),
     )
-    with_users = _with_user_vectors(runs, factors)
+    with_users = _with_user_vectors(runs, factors, candidates.may_be_hot)
     if candidates.catalog:
         return candidates.catalog.scan(with_users, partial(mine_terms, settings=settings), _TERMS)
 
@@ -105,11 +106,12 @@ def drawn_terms(
     )
 
 
-def _with_user_vectors(runs: DataFrame, factors: Factors) -> DataFrame:
+def _with_user_vectors(runs: DataFrame, factors: Factors, may_be_hot: bool) -> DataFrame:
     """A few users are broadcast to their runs. For more, the runs go to the users' buckets."""
     if not is_large(runs.sparkSession, factors.n_users or factors.users.count(), factors.rank):
         return factors.join_vectors(runs, "user", "features")
-    return salted_join(runs, factors.users.select("user_id", "features"), ["user_id"])
+    hot = HotKeys.of(runs, ["user_id"]) if may_be_hot else None
+    return join_around(hot, runs, factors.users.select("user_id", "features"), ["user_id"])
 
 
 def apply_terms(

@@ -85,7 +85,7 @@ class Run:
     def _step(self, state: DataFrame, step: int, only_changed: bool = False) -> DataFrame:
         factors, samples = self._factors(state), self._batches.including(step)
         if self._candidates is None:
-            self._candidates = Candidates(factors, self._batch_size)
+            self._candidates = Candidates(factors, self._batch_size, not self._batches.by_user)
         elif self._fixed_items is None:
             self._candidates.follow(factors)
         terms = drawn_terms(samples, factors, self._candidates, self._settings, step)

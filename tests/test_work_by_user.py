@@ -8,8 +8,8 @@ from metricrank.evaluation.metrics import evaluate
 from metricrank.evaluation.ranks import heldout_ranks, listed_entries
 from metricrank.operators import sampling, splits
 from metricrank.operators.support import filter_min_support
-from metricrank.runtime import BROADCAST_BYTES, GROUP_ROWS, TASK_ROWS
-from metricrank.training import experiments
+from metricrank.runtime import BROADCAST_BYTES, GROUP_ROWS, TASK_ROWS, small_table
+from metricrank.training import experiments, step
 from metricrank.training.data import TrainingSet
 from tests.helpers import pairs_table, scans_below_a_shuffle, sorted_rows
 from tests.test_large_training import ONE_STEP, SETTINGS, session_for
@@ -103,3 +103,19 @@ def test_pairs_are_tallied_and_gathered_into_lists_in_one_shuffle(spark):
     assert plan_of(lists(narrow(spark), ORDINARY)).count("Exchange hashpartitioning") == 1
     whole, dealt = (lists(each, WITH_SHARED_ACCOUNT) for each in (spark, narrow(spark)))
     assert sorted_rows(dealt) == sorted_rows(whole)
+
+
+def test_a_sweep_gathers_entries_once_and_its_steps_seek_no_hot_users(
+    spark, folder, shuffled_to_score, monkeypatch
+):
+    def swept(session, name):
+        bodies = [(rank, f"<config><rank>{rank}</rank></config>") for rank in (2, 3)]
+        configs = small_table(session, bodies, "config_id BIGINT, body STRING")
+        rows = pairs_table(session, ORDINARY)
+        entries = splits.tally_pairs(rows, rows.selectExpr("user_id", "user_id % 7 AS item_id"))
+        return experiments.config_sweep(configs, rows, entries, ONE_STEP, f"{folder}/{name}")
+
+    expected = sorted_rows(swept(spark, "whole"))
+    monkeypatch.setattr(step, "HotKeys", None)
+    assert sorted_rows(swept(narrow(spark), "dealt")) == expected
+    assert shuffled_to_score[4:] == [[]] * 4
