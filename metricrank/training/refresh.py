@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from metricrank.factors import Factors
 from metricrank.operators.embeddings import init_embeddings
-from metricrank.operators.skew import lookup, settle
+from metricrank.operators.skew import lookup, settle, store_and_lookup
 from metricrank.settings import Settings
 from metricrank.training.data import TrainingSet
 from metricrank.training.trainer import Run, fit
@@ -44,8 +45,21 @@ def fold_in_users(rows: DataFrame, stored: Factors, settings: Settings, folder:
     """
     _require_rank(stored, settings)
     known_items = lookup(rows, stored.items.select("item_id"), ["item_id"], "semi")
-    taken = lookup(known_items, stored.users.select("user_id"), ["user_id"], "anti")
+    # The model's users far outnumber the new ones, so it is the new ones that go to the rows.
+    taken = store_and_lookup(known_items, _new_users(rows, stored), ["user_id"], "semi")
     data = TrainingSet.store(settle(taken), folder, settings.n_strata)
     start = init_embeddings(data.user_ids(), settings.rank, settings.seed)
     users = Run(data, settings, folder, fixed_items=stored.items).start(start).users
-    return users.join(data.strata.users.select("user_id", "n_rows"), "user_id")
+    return users.join(data.strata.users.select("user_id", "n_rows").hint("merge"), "user_id")
+
+
+def _new_users(rows: DataFrame, stored: Factors) -> DataFrame:
+    """The users of the rows that the model lacks. An anti-join would shuffle every row for it."""
+    return (
+        rows.selectExpr("user_id", "false AS is_known")
+        .union(stored.users.selectExpr("user_id", "true"))
+        .groupBy("user_id")
+        .agg(F.expr("bool_or(is_known) AS is_known"))
+        .where("NOT is_known")
+        .select("user_id")
+    )

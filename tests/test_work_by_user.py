@@ -2,16 +2,18 @@
 
 from dataclasses import replace
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from metricrank.evaluation.metrics import evaluate
 from metricrank.evaluation.ranks import heldout_ranks, listed_entries
 from metricrank.operators import sampling, splits
 from metricrank.operators.support import filter_min_support
 from metricrank.runtime import BROADCAST_BYTES, GROUP_ROWS, TASK_ROWS, small_table
-from metricrank.training import experiments, step
+from metricrank.training import experiments, refresh, step
 from metricrank.training.data import TrainingSet
-from tests.helpers import pairs_table, scans_below_a_shuffle, sorted_rows
+from tests.helpers import factors_of, pairs_table, scans_below_a_shuffle, sorted_rows
 from tests.test_large_training import ONE_STEP, SETTINGS, session_for
 from tests.test_skew import plan_of
 
@@ -119,3 +121,19 @@ def test_a_sweep_gathers_entries_once_and_its_steps_seek_no_hot_users(
     monkeypatch.setattr(step, "HotKeys", None)
     assert sorted_rows(swept(narrow(spark), "dealt")) == expected
     assert shuffled_to_score[4:] == [[]] * 4
+
+
+def test_folding_in_does_not_broadcast_the_users_of_the_model(spark, folder, monkeypatch):
+    sizes, broadcast = [], F.broadcast
+
+    def recorded(table):
+        sizes.append(table.count())
+        return broadcast(table)
+
+    monkeypatch.setattr(F, "broadcast", recorded)
+    known = {user: np.ones(3) for user in range(5, 2000)}
+    stored = factors_of(spark, known, {n: np.full(3, n / 99) for n in range(30)})
+    rows = pairs_table(spark, [*ORDINARY, (None, 1), (-7, 99), (2, None)])
+    users = refresh.fold_in_users(rows, stored, ONE_STEP, folder)
+    assert sorted_rows(users.select("user_id", "n_rows")) == [(user, 5) for user in range(5)]
+    assert max(sizes) < 100 and "Broadcast" not in plan_of(users)
