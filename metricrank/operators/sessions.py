@@ -7,6 +7,8 @@ no limit on its length, and that of a shared account may span many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from metricrank.runtime import scratch_table
 GAP_MINUTES = 30
 
 _USE = "struct(used_at, item_id)"
+_SESSION_AND_ITEM = ("session_no", "item_id")
 
 
 def _with_row_before(usage: DataFrame) -> Timeline:
@@ -40,6 +43,19 @@ def _numbered(usage: DataFrame, gap_minutes: int) -> Timeline:
     return _with_row_before(usage).with_running_count("session_no", starts)
 
 
+def _per_session_and_item(
+    numbered: Timeline, dealt_by: Sequence[str], summarise: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    return numbered.totals(
+        _SESSION_AND_ITEM,
+        dealt_by,
+        summarise,
+        first_use=("min", "used_at"),
+        last_use=("max", "used_at"),
+        n_rows=("sum", "1L"),
+    )
+
+
 def sessions(usage: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     """One row per ``user_id`` and ``session_no``, which counts from 1 in order of time.
 
@@ -47,12 +63,7 @@ def sessions(usage: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
     ``n_items``, the number of distinct items.
     """
 
-    def summarise(rows: DataFrame) -> DataFrame:
-        per_item = rows.groupBy("user_id", "session_no", "item_id").agg(
-            F.expr("min(used_at) AS first_use"),
-            F.expr("max(used_at) AS last_use"),
-            F.expr("count(*) AS n_rows"),
-        )
+    def summarise(per_item: DataFrame) -> DataFrame:
         return per_item.groupBy("user_id", "session_no").agg(
             F.expr("min(first_use) AS started_at"),
             F.expr("max(last_use) AS ended_at"),
@@ -62,7 +73,7 @@ def sessions(usage: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
             F.expr("count(*) AS n_items"),
         )
 
-    return _numbered(usage, gap_minutes).rows(summarise)
+    return _per_session_and_item(_numbered(usage, gap_minutes), _SESSION_AND_ITEM, summarise)
 
 
 def pair_sessions(usage: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
@@ -71,11 +82,11 @@ def pair_sessions(usage: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame
     Training weighs a pair by its rows. This tells a habit from one burst of use.
     """
 
-    def summarise(rows: DataFrame) -> DataFrame:
-        per_session = count_rows(rows, *PAIR, "session_no").groupBy(*PAIR)
-        return per_session.agg(F.expr("sum(n_rows) AS n_rows"), F.expr("count(*) AS n_sessions"))
+    def summarise(per_session: DataFrame) -> DataFrame:
+        pairs = per_session.groupBy(*PAIR)
+        return pairs.agg(F.expr("sum(n_rows) AS n_rows"), F.expr("count(*) AS n_sessions"))
 
-    return _numbered(usage, gap_minutes).rows(summarise)
+    return _per_session_and_item(_numbered(usage, gap_minutes), ["item_id"], summarise)
 
 
 def item_transitions(usage: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:

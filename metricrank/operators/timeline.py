@@ -33,6 +33,7 @@ class Timeline:
     order: tuple[str, ...]
     ordinary: DataFrame
     stretches: DataFrame | None = None
+    n_crowded: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, key: str, order: Sequence[str]) -> Timeline:
@@ -53,6 +54,7 @@ class Timeline:
             tuple(order),
             in_bounded_tasks(ordinary, n_rows - n_crowded, key),
             in_bounded_tasks(stretches, n_crowded, key, "_stretch"),
+            n_crowded,
         )
 
     def with_previous(self, name: str, value: str) -> Timeline:
@@ -76,6 +78,27 @@ class Timeline:
             return finish(self.ordinary)
         return finish(self.ordinary).unionByName(finish(self.stretches.drop("_stretch")))
 
+    def totals(
+        self,
+        groups: Sequence[str],
+        dealt_by: Sequence[str],
+        finish: Callable[[DataFrame], DataFrame],
+        **totals: tuple[str, str],
+    ) -> DataFrame:
+        """As ``rows``, where ``finish`` gets one row for each of a key's ``groups``.
+
+        A total is one of min, max and sum, with the value that it is taken of. Hot keys are
+        totalled in their stretches, and then ``dealt_by`` some groups to tasks of bounded size.
+        """
+        first = [F.expr(f"{how}({value}) AS {name}") for name, (how, value) in totals.items()]
+        ordinary = finish(self.ordinary.groupBy(self.key, *groups).agg(*first))
+        if self.stretches is None:
+            return ordinary
+        parts = self.stretches.groupBy(self.key, "_stretch", *groups).agg(*first)
+        dealt = in_bounded_tasks(parts, self.n_crowded, self.key, *dealt_by)
+        merged = (F.expr(f"{how}({name}) AS {name}") for name, (how, _) in totals.items())
+        return ordinary.unionByName(finish(dealt.groupBy(self.key, *groups).agg(*merged)))
+
     def _with(
         self, name: str, own: str, frame: str, summary: str, inherited: str, stitched: str
     ) -> Timeline:

@@ -101,6 +101,16 @@ def test_pairs_are_counted_in_tasks_of_bounded_size_too(spark):
     assert largest_task(found) < 150
 
 
+def test_pairs_of_hot_users_are_counted_in_tasks_of_bounded_size(spark):
+    session = spark.newSession()
+    session.conf.set(GROUP_ROWS, "100")
+    session.conf.set(TASK_ROWS, "200")
+    columns = "id % 2 AS user_id", "id % 2000 AS item_id", "timestamp_seconds(id * 999) AS used_at"
+    found = sessions.pair_sessions(session.range(4000).selectExpr(*columns))
+    assert tuples(found) == sorted((item % 2, item, 2, 2) for item in range(2000))
+    assert largest_task(found) < 150
+
+
 def test_sessions_of_hot_users_are_the_same_in_many_small_tasks(spark):
     session = spark.newSession()
     session.conf.set(GROUP_ROWS, "100")
