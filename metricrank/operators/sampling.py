@@ -24,7 +24,7 @@ from metricrank.operators.skew import (
     salted_join,
     settle,
 )
-from metricrank.runtime import cut_lineage, group_rows, in_bounded_tasks
+from metricrank.runtime import cut_lineage, group_rows, in_bounded_tasks, parallelism, tasks_for
 
 _LEAST_SAMPLES_PER_TASK = 20_000
 _MOST_SAMPLES_PER_TASK = 4_000_000
@@ -47,13 +47,27 @@ def pack_samples(samples: DataFrame, batch_size: int) -> DataFrame:
     runs of a step, of about ``batch_size`` samples, are dealt to as many tasks as they keep busy.
     """
     spark = samples.sparkSession
-    runs = cut_into_runs(count_rows(samples, "step", *PAIR), "n_rows", _LONGEST_RUN)
+    runs = _runs(samples)
     per_step = _n_tasks(spark, batch_size)
     n_partitions = max(per_step, spark.sparkContext.defaultParallelism)
     task = f"bigint(step) * {per_step} + pmod({_RUN_HASH}, {per_step})"
     return runs.repartitionById(n_partitions, F.expr(f"int(pmod({task}, {n_partitions}))"))
 
 
+def pack_samples_by_user(samples: DataFrame, n_samples: int) -> DataFrame:
+    """As ``pack_samples``, in tasks of bounded size that each hold users of a single bucket.
+
+    That is so because their number is a multiple of the default number of buckets.
+    """
+    n_buckets = parallelism(samples.sparkSession)
+    n_tasks = n_buckets * math.ceil(tasks_for(samples.sparkSession, n_samples) / n_buckets)
+    return _runs(samples.repartition(n_tasks, "user_id"))
+
+
+def _runs(samples: DataFrame) -> DataFrame:
+    return cut_into_runs(count_rows(samples, "step", *PAIR), "n_rows", _LONGEST_RUN)
+
+
 def block_of_run(spark: SparkSession, batch_size: int, block_samples: int) -> tuple[str, int]:
     """The SQL for the block of a step's run, and the number of blocks.
 

@@ -7,12 +7,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from metricrank.operators.interactions import PAIR, interactions
-from metricrank.operators.sampling import Strata, drawn_items, numbered_histories, pack_samples
+from metricrank.operators.sampling import (
+    Strata,
+    drawn_items,
+    numbered_histories,
+    pack_samples,
+    pack_samples_by_user,
+)
 from metricrank.operators.skew import lookup, row_bytes
 from metricrank.settings import Settings
-from metricrank.sources.versions import VersionedFolder
+from metricrank.sources.versions import Buckets, VersionedFolder
 from metricrank.training.checkpoints import is_large
 
+# The buckets of the state. They are sorted by step, so that a step skips the pages of the others.
+_BATCH_BUCKETS = Buckets(keys=("user_id",), order=("step",), shuffle=False)
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -77,7 +86,7 @@ class TrainingSet:
         if by_user:
             n_draws = batch_size * len(steps)
             samples = drawn_items(draws, self.histories, n_draws + self.strata.n_rows)
-            return pack_samples(samples, batch_size)
+            return pack_samples_by_user(samples, n_draws)
         size = self.strata.n_rows * row_bytes(3)
         samples = lookup(draws, self.histories, ["user_id", "position"], table_bytes=size)
         return pack_samples(samples, batch_size)
@@ -87,7 +96,8 @@ class DrawnBatches:
     """A run's batches, drawn ahead and stored by step.
 
     Drawing joins all training rows, so it is done for at least an epoch at a time, and for as many
-    steps as have about as many samples as there are rows.
+    steps as have about as many samples as there are rows. The batches of many users are stored in
+    the buckets of their vectors, so that no step has to shuffle them.
     """
 
     def __init__(self, data: TrainingSet, settings: Settings, path: str):
@@ -109,7 +119,8 @@ class DrawnBatches:
             n_ahead = max(settings.batches_per_epoch, strata.n_rows // batch_size)
             self._steps = range(step, min(step + n_ahead, settings.n_steps))
             drawn = self._data.batches(settings, self._steps)
-            self._stored = self._folder.publish(drawn, partition_by="step")
+            layout = {"buckets": _BATCH_BUCKETS} if self.by_user else {"partition_by": "step"}
+            self._stored = self._folder.publish(drawn, **layout)
         return self._stored
 
     def discard(self) -> None:

@@ -11,7 +11,7 @@ from metricrank.evaluation.ranks import heldout_ranks, listed_entries
 from metricrank.operators import sampling, splits
 from metricrank.operators.support import filter_min_support
 from metricrank.runtime import BROADCAST_BYTES, GROUP_ROWS, TASK_ROWS, small_table
-from metricrank.training import experiments, refresh, step
+from metricrank.training import experiments, refresh, step, trainer
 from metricrank.training.data import TrainingSet
 from tests.helpers import factors_of, pairs_table, scans_below_a_shuffle, sorted_rows
 from tests.test_large_training import ONE_STEP, SETTINGS, session_for
@@ -137,3 +137,19 @@ def test_folding_in_does_not_broadcast_the_users_of_the_model(spark, folder, mon
     users = refresh.fold_in_users(rows, stored, ONE_STEP, folder)
     assert sorted_rows(users.select("user_id", "n_rows")) == [(user, 5) for user in range(5)]
     assert max(sizes) < 100 and "Broadcast" not in plan_of(users)
+
+
+def test_a_step_meets_its_samples_in_the_buckets_of_the_users(spark, folder, monkeypatch):
+    shuffled = []
+
+    def recorded(*arguments):
+        terms = step.drawn_terms(*arguments)
+        shuffled.append(scans_below_a_shuffle(terms))
+        return terms
+
+    settings = replace(SETTINGS, batches_per_epoch=2, samples_per_stratum=400)
+    whole = trainer.fit(pairs_table(spark, WITH_SHARED_ACCOUNT), settings, f"{folder}/whole")
+    monkeypatch.setattr(trainer, "drawn_terms", recorded)
+    dealt = trainer.fit(pairs_table(narrow(spark), WITH_SHARED_ACCOUNT), settings, folder)
+    assert shuffled == [[], []]
+    assert sorted_rows(dealt.stacked()) == sorted_rows(whole.stacked())
