@@ -14,7 +14,7 @@ from metricrank.runtime import RollingCut, parallelism, small_table, store_count
 from metricrank.sources.files import Files
 from metricrank.sources.versions import Buckets, Version, VersionedFolder, union_in_buckets
 
-# A merge rewrites stored rows only for at least one new row in this many.
+# By default, a merge rewrites stored rows only for at least one new row in this many.
 _STORED_PER_NEW_ROW = 32
 # How Spark names the file of a bucket.
 _BUCKET_FILE = re.compile(r"part-.*_(\d+)\..*parquet")
@@ -42,7 +42,8 @@ class MergedTable:
     per key, and must not mind in what portions it gets them. A merge shuffles only its load, and
     rewrites only buckets that the load touches. A load that is tiny beside those is stored next to
     them instead, where later loads join it until the rewrite pays. Until then, reading combines
-    both within each bucket.
+    both within each bucket. The rewrite pays from one new row in ``stored_per_new_row``: a high
+    number favours readers, and a low one a table that takes large loads again and again.
 
     The caller's progress is committed with the rows, so a stop can neither lose nor double a load.
     The first merge fixes ``n_buckets``, by default one per task.
@@ -56,12 +57,14 @@ class MergedTable:
         keys: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
         n_buckets: int | None = None,
+        stored_per_new_row: int = _STORED_PER_NEW_ROW,
     ):
         self._spark = spark
         self._folder = VersionedFolder(spark, path)
         self._empty = small_table(spark, [], schema)
         self._keys, self._combine = tuple(keys), combine
         self._n_buckets = n_buckets or parallelism(spark)
+        self._stored_per_new_row = stored_per_new_row
 
     def progress(self) -> dict[str, Any]:
         """What the last completed merge recorded, or nothing for an empty table."""
@@ -87,7 +90,7 @@ class MergedTable:
         segments, n_buckets = list(map(_Segment._make, facts["segments"])), facts["n_buckets"]
         load = held_load.cut(rows.to(self._empty.schema))
         touched = dict(load.groupBy(F.pmod(F.hash(*self._keys), n_buckets)).count().collect())
-        rewritten, kept = _choose_rewritten(segments, touched)
+        rewritten, kept = _choose_rewritten(segments, touched, self._stored_per_new_row)
         dealt = load.repartition(n_buckets, *self._keys)
         merged = self._combined([*map(self._bucketed, rewritten), dealt])
         # Replaced buckets stay until the next merge, so that a reader who has begun can finish.
@@ -121,15 +124,17 @@ class MergedTable:
 
 
 def _choose_rewritten(
-    segments: list[_Segment], load: dict[int, int]
+    segments: list[_Segment], load: dict[int, int], stored_per_new_row: int
 ) -> tuple[list[_Segment], list[_Segment]]:
-    """What a load with this many rows per bucket rewrites, from the newest back, and what stays."""
-    rewritten, kept, n_rows = [], list(segments), sum(load.values())
-    for place in reversed(range(len(segments))):
-        touched, rest = segments[place].split(load)
-        if touched.n_rows > _STORED_PER_NEW_ROW * n_rows:
-            break
-        if touched.files:
-            rewritten.append(touched)
-            kept[place], n_rows = rest, n_rows + touched.n_rows
-    return rewritten, kept
+    """What a load with this many rows per bucket rewrites, and what stays.
+
+    A segment is due once enough rows have come after it, and is rewritten together with them all.
+    """
+    parts = [segment.split(load) for segment in segments]
+    first_due, n_newer = len(segments), sum(load.values())
+    for place, (touched, _) in reversed(list(enumerate(parts))):
+        if touched.files and touched.n_rows <= stored_per_new_row * n_newer:
+            first_due = place
+        n_newer += touched.n_rows
+    rewritten = [touched for touched, _ in reversed(parts[first_due:]) if touched.files]
+    return rewritten, [*segments[:first_due], *(rest for _, rest in parts[first_due:])]

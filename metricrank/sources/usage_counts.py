@@ -28,10 +28,14 @@ def _combine(counts: DataFrame) -> DataFrame:
 
 
 class UsageCounts:
-    """Per pair: its rows, its first and last use, and the number of loads that held it."""
+    """Per pair: its rows, its first and last use, and the number of loads that held it.
+
+    A load of usage touches every bucket. So that it does not copy the whole history each time,
+    stored rows are rewritten only once as many have come after them.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = MergedTable(spark, path, _SCHEMA, PAIR, _combine)
+        self._table = MergedTable(spark, path, _SCHEMA, PAIR, _combine, stored_per_new_row=1)
 
     def done_loads(self) -> list[str]:
         """The names of the loads that are in the table."""

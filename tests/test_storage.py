@@ -2,6 +2,7 @@
 
 import os
 import shutil
+from collections import defaultdict
 from datetime import datetime, timezone
 from types import SimpleNamespace
 
@@ -146,6 +147,48 @@ def test_small_loads_rewrite_little_of_a_large_table_and_shuffle_none_of_it(
     assert shuffled == ["Scan ExistingRDD"] * 4
 
 
+def test_loads_of_usage_do_not_copy_the_whole_history_each_time(spark, folder):
+    counts, files, n_written, n_pairs = UsageCounts(spark, folder), set(), 0, 0
+    for week in range(8):
+        # Every load is smaller than the one before, so none outweighs a stored one by itself.
+        users = spark.range(n_pairs, n_pairs := n_pairs + 1000 - week)
+        load = users.selectExpr("id AS user_id", "1 AS item_id", "timestamp(NULL) AS used_at")
+        counts.merge(f"week {week}", load)
+        before, files = files, set(counts.read().inputFiles())
+        n_written += spark.read.parquet(*(files - before)).count()
+        assert counts.read().count() == n_pairs
+        assert len(set(map(os.path.dirname, files))) <= 3
+    assert n_written < 2.5 * n_pairs
+
+
+def test_usage_counts_are_current_after_every_load_whether_it_waits_or_not(spark, folder):
+    loads = [
+        [(user, 1, 50) for user in range(60)],
+        [(user, 1, 70) for user in range(20)] * 2 + [(None, 1, 1), (1, None, 1), (1, 2, None)],
+        [],
+        [(user, 1, 10) for user in range(10, 20)] + [(1, 2, None)],
+        [(None, None, None)],
+        [(user, 1, None) for user in range(100)] + [(1, 2, 30)],
+    ]
+    uses = defaultdict(list)
+    for week, rows in enumerate(loads):
+        load = small_table(spark, rows, "user_id BIGINT, item_id BIGINT, second BIGINT")
+        load = load.selectExpr("*", "timestamp_seconds(second) AS used_at")
+        restarted = UsageCounts(spark, folder)
+        assert [restarted.merge(f"week {week}", load) for _ in range(2)] == [True, False]
+        for user, item, second in rows:
+            if None not in (user, item):
+                uses[user, item].append((week, second))
+        expected = []
+        for pair, own in sorted(uses.items()):
+            times = [second for _, second in own if second is not None] or [None]
+            expected.append((*pair, len(own), min(times), max(times), len(dict(own))))
+        stored = restarted.read().selectExpr(
+            "user_id", "item_id", "n_rows", "bigint(first_used)", "bigint(last_used)", "n_loads"
+        )
+        assert sorted_rows(stored) == expected
+
+
 def cluster_session(conf):
     """Just enough of a session on a cluster to look up the shared folder."""
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
