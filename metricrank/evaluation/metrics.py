popularity_baseline: shuffle the usage once for the popularity ranks

Symptom: The query shuffled 233 MB for 63 MB of input.
Evidence: The popularity ranks moved nearly every user-item pair three times: by pair (62 MB), by user and popularity (59 MB), and by user (56 MB).
Fix: Deal the rows by user once, into tasks whose number grows with the rows, and tally and rank them there. Hot users are split off and keep the route that spreads them. No new table is broadcast but the list of hot users.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 633 -> 565 s, shuffle 2.42 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.92 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 638 -> 201 MB; at 6 GB of input CPU 2531 -> 2235 s, shuffle 14.77 -> 6.92 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 8.08 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 671 -> 336 MB; with hot keys, at 1 GB of input CPU 597 -> 595 s, shuffle 1.92 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 1.33 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 403 -> 168 MB.

@@ -16,14 +16,16 @@ from metricrank.factors import Factors
 from metricrank.functions.sums import stable_sum
 from metricrank.functions.vectors import squared_distance
 from metricrank.operators.interactions import count_rows, pair_counts
-from metricrank.operators.skew import lookup, settle, store_and_lookup
+from metricrank.operators.skew import HotKeys, lookup, settle, store_and_lookup
 from metricrank.operators.splits import entries_of_sets, holdout_entries, tally_pairs
-from metricrank.runtime import scratch_table
+from metricrank.runtime import cut_lineage, in_bounded_tasks, scratch_table, store_observed
 from metricrank.search.rivals import BallCatalog, Rivalry
 from metricrank.settings import Settings
 
 _TOTAL_GAIN = stable_sum("n_rows / log2(item_rank + 2)")
 _MEAN_SCORE = f"{stable_sum('score')} / count(*) AS score"
+# A task that ranks by popularity holds a pair twice to tally it, and once more to sort it.
+_COPIES_PER_PAIR = 3
 
 
 def _side_by_side(*figures: DataFrame) -> DataFrame:
@@ -179,31 +181,55 @@ def popularity_ranks(train: DataFrame, valid: DataFrame, factors: Factors) -> Da
     """``(user_id, n_rows, item_rank)`` of the held-out rows, ranking the items by training rows.
 
     That order is the same for everyone. So an item's rivals are counted once, and each user's own
-    items are subtracted. Both windows run over distinct row counts, of which a table of ``n`` rows
-    has fewer than ``sqrt(2n)``.
+    items are subtracted. For that the rows are shuffled once, by user, into tasks of bounded size.
+    A hot user's rows stay spread until they are reduced to one per distinct row count, of which a
+    table of ``n`` rows has fewer than ``sqrt(2n)``.
     """
-    counts = factors.items.select("item_id").join(count_rows(train, "item_id"), "item_id", "left")
+    uses, total = store_observed(count_rows(train, "item_id"), cut_lineage, n_rows="sum(n_rows)")
+    counts = factors.items.select("item_id").join(uses, "item_id", "left")
     counts = scratch_table(counts.fillna(0, ["n_rows"]))
     levels = counts.groupBy("n_rows").count()
     levels = levels.selectExpr("n_rows", "sum(count) OVER (ORDER BY n_rows DESC) AS n_as_popular")
     places = lookup(counts, levels, ["n_rows"]).select("item_id", "n_as_popular")
-    own = "sum(n_items) OVER (PARTITION BY user_id ORDER BY n_as_popular NULLS LAST)"
+
+    n_copies = _COPIES_PER_PAIR * ((total["n_rows"] or 0) + valid.count())
+    hot = HotKeys.of(train.select("user_id").union(valid.select("user_id")), ["user_id"])
+    if hot:
+        (train, hot_train), (valid, hot_valid) = hot.split(train), hot.split(valid)
+    train, valid = (in_bounded_tasks(rows, n_copies, "user_id") for rows in (train, valid))
+    ranks = _subtract_own_items(_placed_pairs(train, valid, places))
+    if hot:
+        by_place = _placed_pairs(hot_train, hot_valid, places).groupBy("user_id", "n_as_popular")
+        sums = (F.sum(name).alias(name) for name in ("n_items", "n_seen", "n_held_out"))
+        ranks = ranks.union(_subtract_own_items(by_place.agg(*sums)))
+    # The few pairs that are left are summed in tasks of their own, which spares the others' memory.
     return (
-        lookup(tally_pairs(train, valid), places, ["item_id"], "left")
-        .groupBy("user_id", "n_as_popular")
-        .agg(
-            F.expr("count(*) AS n_items"),
-            F.expr("sum(n_seen) AS n_seen"),
-            F.expr("sum(n_held_out) AS n_rows"),
-        )
-        .selectExpr(
+        ranks.join(factors.users.select("user_id").hint("merge"), "user_id", "semi")
+        .hint("rebalance", F.col("user_id"))
+        .groupBy("user_id", "n_as_popular", "item_rank")
+        .agg(F.expr("sum(n_held_out) AS n_rows"))
+        .select("user_id", "n_rows", "item_rank")
+    )
+
+
+def _placed_pairs(train: DataFrame, valid: DataFrame, places: DataFrame) -> DataFrame:
+    placed = lookup(tally_pairs(train, valid), places, ["item_id"], "left")
+    return placed.selectExpr("user_id", "n_as_popular", "1L AS n_items", "n_seen", "n_held_out")
+
+
+def _subtract_own_items(placed: DataFrame) -> DataFrame:
+    """The rows with something held out, with the ``item_rank`` that their user's items leave."""
+    by_place = "PARTITION BY user_id ORDER BY n_as_popular NULLS LAST"
+    all_places = f"{by_place} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    return (
+        placed.selectExpr(
             "user_id",
-            "n_rows",
-            f"n_as_popular - {own} AS item_rank",
-            "max(n_seen) OVER (PARTITION BY user_id) > 0 AS is_trained",
+            "n_as_popular",
+            "n_held_out",
+            f"n_as_popular - sum(n_items) OVER ({by_place}) AS item_rank",
+            f"max(n_seen) OVER ({all_places}) > 0 AS is_trained",
         )
-        .where("is_trained AND n_rows > 0 AND item_rank IS NOT NULL")
-        .join(factors.users.select("user_id").hint("merge"), "user_id", "semi")
+        .where("is_trained AND n_held_out > 0 AND item_rank IS NOT NULL")
         .drop("is_trained")
     )
 

@@ -46,6 +46,19 @@ def scans_below_a_shuffle(frame):
     return list(visit(frame._jdf.queryExecution().executedPlan().initialPlan(), False))
 
 
+def plan_nodes(frame, name, below=None):
+    """The operators of a plan that have this name, or only those ``below`` one of another name."""
+
+    def visit(plan, is_below):
+        if is_below and plan.nodeName() == name:
+            yield plan
+        children = plan.children()
+        for n in range(children.size()):
+            yield from visit(children.apply(n), is_below or plan.nodeName() == below)
+
+    return list(visit(frame._jdf.queryExecution().executedPlan().initialPlan(), below is None))
+
+
 def state_of(stacked):
     """``{(side, id): (vector, sum)}`` of a stacked model."""
     return {(r.side, r.id): (np.array(r.features), r.grad_sq_sum) for r in stacked.collect()}
