@@ -23,8 +23,11 @@ from metricrank.runtime import (
     store_counted,
     store_observed,
     task_rows,
+    tasks_for,
 )
 
+Widen = Callable[[DataFrame], DataFrame]
+
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _ROW_OVERHEAD_BYTES = 16
 
@@ -149,25 +152,44 @@ def key_by_key(
     return done if hot is None else done.unionByName(work(crowded))
 
 
+def _widened(table: DataFrame, keys: Sequence[str], n_rows: int, widen: Widen | None) -> DataFrame:
+    if widen is None:
+        return table
+    # Left to itself, Spark would merge tasks by the size that the rows have before they grow.
+    return widen(table.repartition(tasks_for(table.sparkSession, n_rows), *keys)).hint("merge")
+
+
 def _spread(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, n_salts: str, n_rows: int = 0
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    n_salts: str,
+    n_rows: int = 0,
+    widen: Widen | None = None,
 ) -> DataFrame:
     salted = rows.selectExpr("*", f"spark_partition_id() % {n_salts} AS _salt")
     repeated = table.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS _salt")
     salted, repeated = (in_bounded_tasks(own, n_rows, *keys, "_salt") for own in (salted, repeated))
+    repeated = _widened(repeated, [*keys, "_salt"], n_rows, widen)
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    widen: Widen | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table with one row per key, spreading each hot key over many tasks.
 
     A hot row is salted with the number of the partition that it comes from. That separates even
     identical copies, and a retried task sends its rows where the first attempt did. The table's
     rows for the hot keys are repeated for every salt. ``how`` is inner, left, semi or anti.
+    ``widen`` is applied to the table between its shuffle and the join, so what it adds never moves.
     """
-    return join_around(HotKeys.of(rows, keys), rows, table, keys, how)
+    return join_around(HotKeys.of(rows, keys), rows, table, keys, how, widen=widen)
 
 
 def join_around(
@@ -177,6 +199,7 @@ def join_around(
     keys: Sequence[str],
     how: str = "inner",
     n_rows: int = 0,
+    widen: Widen | None = None,
 ) -> DataFrame:
     """As ``salted_join``, for a caller that knows the hot keys of the rows.
 
@@ -185,9 +208,9 @@ def join_around(
     # The hint keeps Spark from broadcasting a table that only looks small because it is compressed.
     if hot is None:
         rows, table = (in_bounded_tasks(own, n_rows, *keys) for own in (rows, table))
-        return rows.join(table.hint("merge"), list(keys), how)
+        return rows.join(_widened(table.hint("merge"), keys, n_rows, widen), list(keys), how)
     marked, n_salts = hot.mark(table).hint("merge"), "coalesce(_n_salts, 1)"
-    return _spread(hot.mark(rows), marked, keys, how, n_salts, n_rows).drop("_n_salts")
+    return _spread(hot.mark(rows), marked, keys, how, n_salts, n_rows, widen).drop("_n_salts")
 
 
 def lookup(

@@ -35,24 +35,29 @@ def triplet_margins(
     )
     masked_gap = V.require_rank(gap, rank, "user_vector", "item_vector")
 
+    samples = samples.select("sample_id", "user_id", "item_id", "dropped")
     with_users = factors.join_vectors(samples, "user", "user_vector")
-    with_vectors = factors.join_vectors(with_users, "item", "item_vector")
-    positives = (
-        with_computed(with_vectors, p=masked_gap)
-        .select("sample_id", "user_id", "item_id", "user_vector", "p")
-        .selectExpr("*", f"{V.squared_length('p', rank)} AS pos_distance")
-    )
-    narrow = candidates.select("sample_id", "draw_no", "neg_id", "dropped")
+    # Null drops as little as an empty list does, and takes no room in a shuffled or sorted row.
+    dropped = "nullif(dropped, array()) AS dropped"
+    narrow = candidates.selectExpr("sample_id", "draw_no", "neg_id", dropped)
+
+    def with_p(rows: DataFrame) -> DataFrame:
+        return (
+            with_computed(factors.join_vectors(rows, "item", "item_vector"), p=masked_gap)
+            .selectExpr(*rows.columns, "p", f"{V.squared_length('p', rank)} AS pos_distance")
+            .drop("dropped")
+        )
 
     def with_items(rows: DataFrame) -> DataFrame:
         return factors.join_vectors(rows, "item", "item_vector", key="neg_id")
 
-    # Candidates are shuffled as narrow as they can be: a broadcast catalogue is joined last, and a
+    # Both sides are shuffled as narrow as they can be: a broadcast catalogue is joined last, and a
     # larger one first. Either way the rows end up grouped by sample, for hardest_negatives.
     if factors.n_items * row_bytes(rank + 1) <= broadcast_bytes(samples.sparkSession):
-        negatives = with_items(salted_join(narrow, positives, ["sample_id"]))
+        negatives = with_items(salted_join(narrow, with_users, ["sample_id"], widen=with_p))
     else:
-        negatives = salted_join(scratch_table(with_items(narrow)), positives, ["sample_id"])
+        stored = scratch_table(with_items(narrow))
+        negatives = salted_join(stored, with_p(with_users), ["sample_id"])
     return (
         with_computed(negatives, q=masked_gap)
         .selectExpr("*", f"{V.squared_length('q', rank)} AS neg_distance")

@@ -7,10 +7,10 @@ import pytest
 
 from metricrank import Settings
 from metricrank.operators import triplets
-from metricrank.runtime import small_table
+from metricrank.runtime import BROADCAST_BYTES, GROUP_ROWS, small_table
 from metricrank.sources.tables import SCHEMAS
 from metricrank.training.step import apply_terms, logged_terms
-from tests.helpers import assert_same_state, factors_of, sorted_rows, state_of
+from tests.helpers import assert_same_state, factors_of, plan_nodes, sorted_rows, state_of
 
 USERS = {1: [0, 0], 2: [0.5, 0.5], 3: [0, -1]}
 ITEMS = {10: [0.5, 0], 11: [0, 0.5], 12: [-0.5, 0], 13: [0.25, 0.25], 14: [1, 0]}
@@ -101,3 +101,65 @@ def test_terms_are_the_gradient_of_the_weighted_violations(spark):
             for h in np.eye(2) * 1e-6
         ]
         np.testing.assert_allclose(gradients[key], slopes, atol=1e-6)
+
+
+def session_with(spark, limits):
+    session = spark.newSession()
+    for name, limit in limits.items():
+        session.conf.set(name, limit)
+    return session
+
+
+@pytest.mark.parametrize("limits", [{}, {GROUP_ROWS: "2"}], ids=["ordinary", "hot samples"])
+def test_a_sample_travels_to_its_candidates_with_only_its_users_vector(spark, limits):
+    session = session_with(spark, limits)
+    hardest = weighted_hardest(batch_tables(session), factors_of(session, USERS, ITEMS))
+    shuffles = plan_nodes(hardest, "Exchange", below="SortMergeJoin")
+    shuffled = [shuffle.schema().catalogString() for shuffle in shuffles]
+    assert sorted(columns.count("array<double>") for columns in shuffled) == [0, 1]
+    assert all(("_salt" in columns) == bool(limits) for columns in shuffled)
+    # Only the salts of a sample have to be brought together again.
+    assert len(plan_nodes(hardest, "Exchange")) == (3 if limits else 2)
+
+
+@pytest.mark.parametrize(
+    "limits",
+    [{}, {GROUP_ROWS: "2"}, {BROADCAST_BYTES: "100"}],
+    ids=["ordinary", "hot samples", "large catalogue"],
+)
+def test_margins_of_rows_with_null_missing_and_repeated_ids(spark, limits):
+    session, masks = session_with(spark, limits), ([], None, [0], [None, 1], [0, 0, 7])
+    ids = [(0, 1, 10), (0, 2, 11), (1, 3, 14), (2, 9, 10), (3, 1, 99), (4, None, None)]
+    samples = [(n, 0, user, item, mask) for n, user, item in ids for mask in masks]
+    samples.append((None, 0, 1, 10, []))
+    candidates = [
+        (n, draw, item, mask)
+        for n in (0, 1, 1, 2, 3, 4, 5, None)
+        for item in (12, 14, 99, None)
+        for draw, mask in enumerate(masks)
+    ]
+    model = factors_of(session, USERS, ITEMS)
+    model = replace(model, items=model.items.union(model.items.where("item_id = 14")))
+
+    def distances(user, item, mask):
+        if user not in USERS or item not in ITEMS:
+            return []
+        gaps = [USERS[user][dim] - ITEMS[item][dim] for dim in (0, 1) if dim not in (mask or [])]
+        return [sum(gap**2 for gap in gaps)] * (2 if item == 14 else 1)
+
+    expected = [
+        (n, draw, user, item, drawn, near, SETTINGS.margin + near - far)
+        for n, _, user, item, mask in samples
+        for own, draw, drawn, drawn_mask in candidates
+        if n is not None and own == n
+        for near in distances(user, item, mask)
+        for far in distances(user, drawn, drawn_mask)
+    ]
+    margins = triplets.triplet_margins(
+        small_table(session, samples, SCHEMAS["batch_samples"]),
+        small_table(session, candidates, SCHEMAS["batch_candidates"]),
+        model,
+        SETTINGS.margin,
+    )
+    columns = "sample_id", "draw_no", "user_id", "item_id", "neg_id", "pos_distance", "violation"
+    assert sorted_rows(margins.select(*columns)) == sorted(expected)
