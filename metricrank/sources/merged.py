@@ -10,7 +10,7 @@ from typing import Any, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from metricrank.runtime import RollingCut, parallelism, small_table, store_counted
+from metricrank.runtime import RollingCut, parallelism, small_table, store_counted, store_observed
 from metricrank.sources.files import Files
 from metricrank.sources.versions import Buckets, Version, VersionedFolder, union_in_buckets
 
@@ -88,9 +88,13 @@ class MergedTable:
         """Update and insert ``rows``, and record ``progress``."""
         facts, held_load = self._facts(), RollingCut()
         segments, n_buckets = list(map(_Segment._make, facts["segments"])), facts["n_buckets"]
-        load = held_load.cut(rows.to(self._empty.schema))
-        touched = dict(load.groupBy(F.pmod(F.hash(*self._keys), n_buckets)).count().collect())
-        rewritten, kept = _choose_rewritten(segments, touched, self._stored_per_new_row)
+        load, extent = store_observed(
+            rows.to(self._empty.schema),
+            held_load.cut,
+            n_rows="count(*)",
+            buckets=f"collect_set(pmod(hash({', '.join(self._keys)}), {n_buckets}))",
+        )
+        rewritten, kept = _choose_rewritten(segments, self._stored_per_new_row, **extent)
         dealt = load.repartition(n_buckets, *self._keys)
         merged = self._combined([*map(self._bucketed, rewritten), dealt])
         # Replaced buckets stay until the next merge, so that a reader who has begun can finish.
@@ -124,14 +128,14 @@ class MergedTable:
 
 
 def _choose_rewritten(
-    segments: list[_Segment], load: dict[int, int], stored_per_new_row: int
+    segments: list[_Segment], stored_per_new_row: int, n_rows: int, buckets: list[int]
 ) -> tuple[list[_Segment], list[_Segment]]:
-    """What a load with this many rows per bucket rewrites, and what stays.
+    """What a load of ``n_rows`` in these ``buckets`` rewrites, and what stays.
 
     A segment is due once enough rows have come after it, and is rewritten together with them all.
     """
-    parts = [segment.split(load) for segment in segments]
-    first_due, n_newer = len(segments), sum(load.values())
+    parts = [segment.split(set(buckets)) for segment in segments]
+    first_due, n_newer = len(segments), n_rows
     for place, (touched, _) in reversed(list(enumerate(parts))):
         if touched.files and touched.n_rows <= stored_per_new_row * n_newer:
             first_due = place

@@ -17,6 +17,7 @@ from metricrank.sources.tables import SCHEMAS, read_table
 from metricrank.sources.usage_counts import UsageCounts
 from metricrank.sources.versions import Version, publish, read_published
 from tests.helpers import factors_of, pairs_table, scans_below_a_shuffle, sorted_rows
+from tests.test_observed_sizes import recorded_jobs
 
 
 def failing(rows):
@@ -147,6 +148,19 @@ def test_small_loads_rewrite_little_of_a_large_table_and_shuffle_none_of_it(
     assert shuffled == ["Scan ExistingRDD"] * 4
 
 
+def test_a_merge_does_not_read_its_load_again_to_measure_it(spark, folder):
+    table = MergedTable(spark, folder, "id BIGINT", ["id"], lambda rows: rows.distinct())
+    load = spark.range(100).selectExpr("nullif(id % 50, 0) AS id")
+    with recorded_jobs(spark) as jobs:
+        table.merge(load)
+    # One job holds the load, one deals it into buckets and one writes them.
+    assert len(jobs) == 3
+    table.merge(load.where("id IS NULL"))
+    table.merge(load.where("id < 0"))
+    stored = spark.read.parquet(*table.read().inputFiles())
+    assert sorted_rows(stored) == [(key,) for key in (*range(1, 50), None)]
+
+
 def test_loads_of_usage_do_not_copy_the_whole_history_each_time(spark, folder):
     counts, files, n_written, n_pairs = UsageCounts(spark, folder), set(), 0, 0
     for week in range(8):
