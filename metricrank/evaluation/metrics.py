popularity_baseline: sum equally popular items in the existing sort

Symptom: On 53 million usage rows, peak task memory had risen to 140 MB, from 102 MB before the single shuffle.
Evidence: Ties were summed in two hash tables, in tasks that Spark sizes by their compressed bytes.
Fix: Sum ties in a window over the rows that are already sorted, which needs no further sort or hash table.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 633 -> 565 s, shuffle 2.42 -> 1.13 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.92 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 638 -> 201 MB; at 6 GB of input CPU 2531 -> 2235 s, shuffle 14.77 -> 6.92 GB, spill 0.00 -> 0.00 GB, read 3.98 -> 8.08 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 671 -> 336 MB; with hot keys, at 1 GB of input CPU 597 -> 595 s, shuffle 1.92 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 1.33 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 403 -> 168 MB.

@@ -202,14 +202,9 @@ def popularity_ranks(train: DataFrame, valid: DataFrame, factors: Factors) -> Da
         by_place = _placed_pairs(hot_train, hot_valid, places).groupBy("user_id", "n_as_popular")
         sums = (F.sum(name).alias(name) for name in ("n_items", "n_seen", "n_held_out"))
         ranks = ranks.union(_subtract_own_items(by_place.agg(*sums)))
-    # The few pairs that are left are summed in tasks of their own, which spares the others' memory.
-    return (
-        ranks.join(factors.users.select("user_id").hint("merge"), "user_id", "semi")
-        .hint("rebalance", F.col("user_id"))
-        .groupBy("user_id", "n_as_popular", "item_rank")
-        .agg(F.expr("sum(n_held_out) AS n_rows"))
-        .select("user_id", "n_rows", "item_rank")
-    )
+    ranks = ranks.join(factors.users.select("user_id").hint("merge"), "user_id", "semi")
+    # The few rows that are left are scored in tasks of their own, which spares the others' memory.
+    return ranks.hint("rebalance", F.col("user_id"))
 
 
 def _placed_pairs(train: DataFrame, valid: DataFrame, places: DataFrame) -> DataFrame:
@@ -218,7 +213,7 @@ def _placed_pairs(train: DataFrame, valid: DataFrame, places: DataFrame) -> Data
 
 
 def _subtract_own_items(placed: DataFrame) -> DataFrame:
-    """The rows with something held out, with the ``item_rank`` that their user's items leave."""
+    """``(user_id, n_rows, item_rank)`` for each user and place with held-out rows, in one sort."""
     by_place = "PARTITION BY user_id ORDER BY n_as_popular NULLS LAST"
     all_places = f"{by_place} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     return (
@@ -230,7 +225,14 @@ def _subtract_own_items(placed: DataFrame) -> DataFrame:
             f"max(n_seen) OVER ({all_places}) > 0 AS is_trained",
         )
         .where("is_trained AND n_held_out > 0 AND item_rank IS NOT NULL")
-        .drop("is_trained")
+        .selectExpr(
+            "user_id",
+            f"sum(n_held_out) OVER ({by_place} RANGE CURRENT ROW) AS n_rows",
+            "item_rank",
+            f"row_number() OVER ({by_place}) = rank() OVER ({by_place}) AS is_first_of_tie",
+        )
+        .where("is_first_of_tie")
+        .drop("is_first_of_tie")
     )
 
 

@@ -51,6 +51,13 @@ def test_each_side_is_shuffled_once_into_bounded_tasks_before_it_is_ranked(spark
     assert sorted_rows(ranks) == counted_ranks(ORDINARY, VALID)
 
 
+def test_tied_items_are_summed_without_another_sort_or_a_hash_table(spark):
+    ranks = ranks_of(narrow(spark), ORDINARY, VALID)
+    tallies = plan_nodes(ranks, "HashAggregate", below="Window")
+    assert len(plan_nodes(ranks, "HashAggregate")) == len(tallies)
+    assert sum("n_as_popular" in str(own.sortOrder()) for own in plan_nodes(ranks, "Sort")) == 1
+
+
 def test_a_hot_user_is_tallied_by_pair_and_reduced_before_one_task_gets_them(spark):
     ranks = ranks_of(narrow(spark), WITH_SHARED_ACCOUNT, VALID)
     assert shuffles_by(ranks, "user_id", "item_id")
